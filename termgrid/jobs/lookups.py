@@ -3,13 +3,14 @@
 from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termgrid.operators import rooms
 from termgrid.operators.search import search_text
 from termgrid.session import run_together
-from termgrid.sources.tables import gather_terms, write_table
+from termgrid.sources.tables import gather_terms, read_table, write_table
 
 # Stores a table under a name, with one folder per term or not, and returns it read back.
 TableWriter = Callable[[str, DataFrame, bool], DataFrame]
@@ -50,6 +51,13 @@ def build_lookup_tables(schedule: DataFrame, folder: str) -> dict[str, DataFrame
     return write_lookups(schedule, partial(write_table, folder))
 
 
+def read_room_lookups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rooms and days, with which the room finder reads only the term that it is asked about."""
+    profile = StructType.fromDDL("room string, campus string, flex bigint, capacity int")
+    days = StructType.fromDDL("weekday string")
+    return read_table(spark, f"{folder}/rooms", profile), read_table(spark, f"{folder}/days", days)
+
+
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with `n_rows` and `n_terms`, which is null for a table without terms."""
 

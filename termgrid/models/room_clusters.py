@@ -29,7 +29,8 @@ def usage_clusters(schedule: DataFrame, clusters: int = 4, seed: int = 1) -> Dat
     profiles, rooms = materialise_counting(usage_profiles(schedule))
     points = profiles.withColumn("features", array_to_vector("profile"))
     if rooms:
-        assigned = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points).transform(points)
+        # The default solver fails when there are fewer distinct profiles than clusters.
+        assigned = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id").fit(points).transform(points)
     else:
         assigned = points.withColumn("cluster_id", F.lit(0))
     mean_profile = ", ".join(f"avg(profile[{slot}])" for slot in range(SLOTS_PER_DAY))

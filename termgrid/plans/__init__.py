@@ -7,11 +7,32 @@ Beside most queries lies a `.sql` file that states the same result in the plaine
 scale. The tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
 import re
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, by names such as `rooms.free_rooms`."""
+    queries = {}
+    for area in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{area.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                queries[f"{area.name}.{name}"] = function
+    return queries
+
+
+def sql_files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
 
 def plain_sql(name: str) -> str:
     """The SQL statement of a query's result. `{{other}}` in a file stands for the statement of that name."""
-    (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{plain_sql(include[1])})", path.read_text(encoding="utf-8"))
+    text = sql_files()[name].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{plain_sql(include[1])})", text)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
@@ -10,6 +11,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termgrid import schemas
 from termgrid.functions.terms import chosen_terms
 from termgrid.session import portable
 from termgrid.sources import files
@@ -64,3 +66,8 @@ def scan_pages(spark: SparkSession, folder: str, terms: str | Iterable[str] = "a
         "length AS n_bytes",
         "modificationTime AS landed_at",
     )
+
+
+def as_crawl(scanned: DataFrame) -> DataFrame:
+    """Scanned files as a table of pages that all belong to one crawl, stamped with the present time."""
+    return scanned.withColumn("fetched_at", F.lit(datetime.now(UTC))).select(*schemas.PAGES.names)

@@ -1,6 +1,6 @@
 """Text output for other tools: CSV reports, JSON lines and the semicolon-separated timetable export."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid import schemas
@@ -11,6 +11,9 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 # The export format: fields joined by `;`, null written as `None`, and an empty string as nothing.
 EXPORT_FORMAT = {"sep": ";", "nullValue": "None", "emptyValue": "", "lineSep": "\n"}
 
+# The CSV writer quotes a record that starts with its comment character, so give it one that needs quotes anyway.
+_NO_COMMENTS = {"comment": "\r"}
+
 # About 40 MB a file, which ordinary tools can open and one task can read whole.
 EXPORT_RECORDS_PER_FILE = 200_000
 
@@ -27,10 +30,23 @@ def write_json(folder: str, name: str, df: DataFrame, keep_nulls: bool = True) -
     df.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=not keep_nulls)
 
 
+def _plain_decimal(name: str) -> Column:
+    """A number's shortest decimal form. Spark would write very small and very large ones with an exponent."""
+    mantissa, exponent = f"split_part(abs({name}), 'E', 1)", f"try_cast(split_part({name}, 'E', 2) AS int)"
+    digits, sign = f"trim(TRAILING '0' FROM replace({mantissa}, '.'))", f"if({name} < 0, '-', '')"
+    padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
+    return F.expr(
+        f"""CASE WHEN {name} = 0 OR abs({name}) BETWEEN 1e-3 AND 1e6 OR {exponent} IS NULL THEN string({name})
+                 WHEN {exponent} < 0 THEN {sign} || '0.' || repeat('0', -{exponent} - 1) || {digits}
+                 ELSE {sign} || overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0) END"""
+    )
+
+
 def write_export(folder: str, name: str, schedule: DataFrame) -> None:
     """Write the 22 timetable columns in `EXPORT_FORMAT`. Only values with a `;`, a quote or a line break are quoted."""
-    writer = schedule.selectExpr(*schemas.SCHEDULE.names).write.options(**_CSV, **EXPORT_FORMAT)
-    writer.option("maxRecordsPerFile", EXPORT_RECORDS_PER_FILE).csv(f"{folder}/{name}", mode="overwrite")
+    records = schedule.selectExpr(*schemas.SCHEDULE.names).withColumn("credits", _plain_decimal("credits"))
+    writer = records.write.options(**_CSV, **EXPORT_FORMAT, **_NO_COMMENTS, maxRecordsPerFile=EXPORT_RECORDS_PER_FILE)
+    writer.csv(f"{folder}/{name}", mode="overwrite")
 
 
 def read_export_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
