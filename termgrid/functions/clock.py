@@ -14,7 +14,8 @@ WORKING_DAYS = WEEK[:5]
 TYPED_TIME = r"([0-9]{1,2}):([0-9]{1,2})"
 TWELVE_HOUR_TIME = r"(1[0-2]|0?[1-9]):([0-5]?[0-9])\s+([ap])m"
 TIME_RANGE = rf"(?iU)\A{TWELVE_HOUR_TIME}\s*-\s*{TWELVE_HOUR_TIME}\z"
-LISTED_DATE = r"\A[A-Z][a-z]{2} [0-9]{2}, [0-9]{4}\z"
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+LISTED_DATE = rf"\A(?:{'|'.join(MONTHS)}) [0-9]{{2}}, [0-9]{{4}}\z"
 
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
@@ -73,8 +74,13 @@ def weekday_ordinal(weekday: ColumnOrName = "weekday", other: int = 6) -> Column
 
 
 def listed_date(text: ColumnOrName) -> Column:
-    """A valid date written like `Sep 08, 2016`; null for anything else."""
-    return F.when(as_column(text).rlike(LISTED_DATE), F.try_to_date(text, "MMM dd, yyyy"))
+    """A valid date written like `Sep 08, 2016`; null for anything else.
+
+    Rearranging the text for a cast is several times faster than parsing it with a date format.
+    """
+    month = F.find_in_set(F.substring(text, 1, 3), F.lit(",".join(MONTHS)))
+    iso = F.concat_ws("-", F.substring(text, 9, 4), month, F.substring(text, 5, 2))
+    return F.when(as_column(text).rlike(LISTED_DATE), iso).try_cast("date")
 
 
 def utc_date(instant: ColumnOrName) -> Column:

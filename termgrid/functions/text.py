@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termgrid.functions import ColumnOrName, as_column
+from termgrid.functions import ColumnOrName
 
 # The characters with Unicode's White_Space property, which is what `(?U)\s` matches in a pattern.
 WHITE_SPACE = (
@@ -24,12 +24,12 @@ def squeeze(text: ColumnOrName) -> Column:
 
 def capture(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the first match, or null without a match. `regexp_extract` cannot tell that from an empty group."""
-    return F.when(as_column(text).rlike(pattern), F.regexp_extract(text, pattern, group))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def capture_int(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the first match as a number; null without a match or beyond 32 bits."""
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+    return capture(text, pattern, group).try_cast("int")
 
 
 def is_missing(text: ColumnOrName) -> Column:

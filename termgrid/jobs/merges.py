@@ -25,10 +25,13 @@ def _with_origin(rows: DataFrame) -> DataFrame:
 
 
 def _rewrite_terms(draft: Draft, initial: DataFrame, terms: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
-    if "schedule" not in draft.tables:
-        draft.write("schedule", gather_terms(_with_origin(initial)), by_term=True)
-    stored = _with_origin(draft.read("schedule")).where(F.col("semester").isin(terms))
-    draft.replace_terms("schedule", gather_terms(change(stored)), terms)
+    is_new, is_touched = "schedule" not in draft.tables, F.col("semester").isin(terms)
+    stored = _with_origin(initial if is_new else draft.read("schedule"))
+    changed = change(stored.where(is_touched))
+    if is_new:
+        draft.write("schedule", gather_terms(changed.unionByName(stored.where(~is_touched))), by_term=True)
+    else:
+        draft.replace_terms("schedule", gather_terms(changed), terms)
 
 
 def upsert_sections(

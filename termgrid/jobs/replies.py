@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators import search
-from termgrid.operators.room_requests import answer_requests
+from termgrid.operators.room_requests import answer_requests, replies_with_windows
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
 from termgrid.sources.text_files import write_json
@@ -25,9 +25,10 @@ def error_text(total: Column | None = None) -> Column:
 
 def reply_to_room_requests(requests: DataFrame, schedule: DataFrame, folder: str) -> DataFrame:
     """Write one JSON reply per request to `folder/room_replies`: its total and ordered windows, or an error."""
-    replies = materialise(answer_requests(requests, schedule))
-    write_json(folder, "room_replies", replies.select("*", error_text(F.col("total"))), keep_nulls=False)
-    return replies
+    answers = answer_requests(requests, schedule)
+    complete = replies_with_windows(answers).select("*", error_text(F.col("total")))
+    write_json(folder, "room_replies", complete, keep_nulls=False)
+    return answers.replies
 
 
 def reply_to_searches(requests: DataFrame, schedule: DataFrame, folder: str, strict: bool = False) -> DataFrame:
@@ -36,7 +37,8 @@ def reply_to_searches(requests: DataFrame, schedule: DataFrame, folder: str, str
     Many searches find the same courses, so their meetings are written once per term, to `folder/course_meetings`.
     """
     hits = materialise(search.request_hits(requests, schedule, strict))
-    meetings = materialise(search.course_meetings(schedule, hits.select("semester", "code").distinct()))
+    courses = materialise(hits.select("semester", "code").distinct())
+    meetings = materialise(search.course_meetings(schedule, courses))
 
     def write_replies() -> DataFrame:
         replies = materialise(search.request_replies(requests, hits, meetings))

@@ -33,32 +33,21 @@ def chebyshev_weights(damping: float, tolerance: float) -> list[float]:
     weights = [1.0, 2 / (2 - damping**2)]
     while 2 * rate ** len(weights) > tolerance:
         weights.append(4 / (4 - damping**2 * weights[-1]))
-    return weights
+    # The weights soon settle. Rounded up they repeat exactly, which lets Spark reuse the code that it compiled.
+    return [math.ceil(weight * 10_000) / 10_000 for weight in weights]
 
 
 def _routes(links: DataFrame, people: DataFrame, damping: float) -> DataFrame:
     """How much of each hub's total share flows to each instructor, as `gain`. The hubs are the courses.
 
-    Each instructor also has a hub of their `own`. It takes back the share that their courses returned to them, and it
-    carries their state through a step, so that the state is read once and steps can be chained in one plan.
+    Each instructor also has a hub of their own, with a negative number. It takes back the share that their courses
+    returned to them, and it carries their state through a step, so that steps can be chained in one plan.
     """
-    courses = links.join(people, "instructor").selectExpr(
-        "instructor",
-        "code AS hub",
-        "false AS own",
-        f"{damping}D / strength AS gain",
-        "0D AS base",
-        "colleagues AS fan_out",
+    hubs = materialise(links.select("code").distinct().selectExpr("code", "monotonically_increasing_id() AS hub"))
+    courses = links.join(people, "instructor").join(hubs, "code")
+    return courses.selectExpr("id", "hub", f"{damping}D / strength AS gain", "0D AS base", "colleagues AS fan_out").union(
+        people.selectExpr("id", "-1 - id", f"-{damping}D * courses / strength", f"(1 - {damping}D) / strength", "courses")
     )
-    own = people.selectExpr(
-        "instructor",
-        "instructor AS hub",
-        "true AS own",
-        f"-{damping}D * courses / strength AS gain",
-        f"(1 - {damping}D) / strength AS base",
-        "courses AS fan_out",
-    )
-    return courses.union(own)
 
 
 def instructor_centrality(members: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -67,22 +56,19 @@ def instructor_centrality(members: DataFrame, damping: float = DAMPING, toleranc
         raise ValueError("The damping factor must lie between 0 and 1, and the tolerance above 0")
     links = materialise(shared(members))
     people, head_count = materialise_counting(
-        links.groupBy("instructor").agg(F.sum("colleagues").alias("strength"), F.count("*").alias("courses"))
+        links.groupBy("instructor")
+        .agg(F.sum("colleagues").alias("strength"), F.count("*").alias("courses"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    routes, hot = materialise_counting(_routes(links, people, damping), F.col("fan_out") > _HOT_MEMBERSHIPS)
-    join = join_summary if hot else DataFrame.join
+    routes, hot = materialise_counting(_routes(links, people, damping), f"fan_out > {_HOT_MEMBERSHIPS}")
+    join = join_summary if hot else lambda rows, summary, key: rows.join(summary, key)
 
-    state = people.selectExpr("instructor", "1 / strength AS share", "1 / strength AS earlier")
+    state = people.selectExpr("id", "1 / strength AS share", "1 / strength AS earlier")
     for weights in batched(chebyshev_weights(damping, tolerance), _STEPS_PER_TABLE):
         for weight in weights:
-            hubs = join(routes, state, "instructor").groupBy("hub", "own")
-            totals = hubs.agg(F.expr("sum(share) AS share"), F.expr("sum(earlier) AS earlier"))
-            received = join(routes, totals, ["hub", "own"]).groupBy("instructor")
-            state = received.agg(
-                F.expr(f"sum({weight}D * (base + gain * share) + if(own, (1 - {weight}D) * earlier, 0)) AS share"),
-                F.expr("sum(if(own, share, 0)) AS earlier"),
-            )
+            totals = join(routes, state, "id").groupBy("hub").sum("share", "earlier").toDF("hub", "share", "earlier")
+            extrapolated = f"{weight}D * (base + gain * share) + if(hub < 0, (1 - {weight}D) * earlier, 0)"
+            received = join(routes, totals, "hub").groupBy("id")
+            state = received.agg(F.expr(f"sum({extrapolated}) AS share"), F.expr("sum(if(hub < 0, share, 0)) AS earlier"))
         state = materialise(state)
-    return people.join(state, "instructor").selectExpr(
-        "instructor", "strength", f"share * strength / {max(head_count, 1)} AS score"
-    )
+    return people.join(state, "id").selectExpr("instructor", "strength", f"share * strength / {head_count or 1} AS score")

@@ -7,7 +7,7 @@ from termgrid.functions.clock import listed_date
 from termgrid.functions.codes import cohort_of, named_courses
 from termgrid.functions.labels import is_lecture, is_named_instructor, is_real_room
 from termgrid.operators.intervals import SPAN, concurrency, overlapping_pairs, timed
-from termgrid.operators.skew import ordered_pairs, tiled_join
+from termgrid.operators.skew import join_summary, ordered_pairs, tiled_join
 from termgrid.sources.scratch import materialise
 
 
@@ -19,9 +19,8 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
     room_day = ["semester", "room", "weekday"]
     bookings = (
         timed(schedule.where(is_real_room()))
-        .select(*room_day, "crn", *SPAN, "datestart", "dateend")
-        .distinct()
         .select(*room_day, "crn", *SPAN, listed_date("datestart").alias("first"), listed_date("dateend").alias("last"))
+        .distinct()
     )
     undated = " OR ".join(f"{name} IS NULL" for name in ("first_a", "last_a", "first_b", "last_b"))
     overlap = F.least("end_minute_a", "end_minute_b") - F.greatest("start_minute_a", "start_minute_b")
@@ -37,8 +36,11 @@ def cross_listed_courses(schedule: DataFrame) -> DataFrame:
     """The pairs of codes taught as one class: by the same person, in the same room, at the same time."""
     sitting = ["semester", "room", "weekday", *SPAN, "instructor"]
     codes = timed(schedule.where(is_real_room() & is_named_instructor())).select(*sitting, "code").distinct()
+    # Nearly all sittings have one code. Counting by hash finds the others cheaply; a collision only lets one more pass.
+    hashed = codes.withColumn("hash", F.xxhash64(*sitting))
+    shared = materialise(join_summary(hashed, hashed.groupBy("hash").count().where("count > 1"), "hash", "left_semi"))
     return (
-        ordered_pairs(codes, sitting, "code", ("code_a", "code_b"))
+        ordered_pairs(shared.drop("hash"), sitting, "code", ("code_a", "code_b"))
         .groupBy("code_a", "code_b")
         .agg(
             F.countDistinct("semester").alias("n_terms"),
@@ -78,7 +80,7 @@ def _lecture_patterns(schedule: DataFrame) -> DataFrame:
         .groupBy("semester", "code", "crn")
         .agg(F.sort_array(F.collect_set(F.struct("weekday", *SPAN))).alias("pattern"))
         .groupBy("semester", "code", "pattern")
-        .agg(F.count("*").alias("sections"))
+        .agg(F.count("*").alias("sections"), F.min("crn").alias("first_crn"))
     )
 
 
@@ -86,10 +88,10 @@ def course_clashes(schedule: DataFrame) -> DataFrame:
     """The same-year courses of a subject whose lectures clash. It is `unavoidable` if every choice of sections does."""
     patterns = materialise(_lecture_patterns(schedule.where(cohort_of().isNotNull())))
     totals = patterns.groupBy("semester", "code").agg(F.sum("sections").alias("total"))
-    lectures = patterns.select("*", cohort_of().alias("cohort"), F.inline("pattern"))
+    lectures = patterns.select("*", cohort_of().alias("cohort"), F.inline("pattern")).drop("pattern")
     clashing = (
         overlapping_pairs(lectures, ["semester", "cohort", "weekday"], "code")
-        .select("semester", "code_a", "code_b", "pattern_a", "pattern_b", F.expr("sections_a * sections_b AS pairs"))
+        .selectExpr("semester", "code_a", "code_b", "first_crn_a", "first_crn_b", "sections_a * sections_b AS pairs")
         .distinct()
         .groupBy("semester", "code_a", "code_b")
         .agg(F.sum("pairs").alias("clashing_pairs"))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions.codes import NAMED_COURSE, named_courses
+from termgrid.operators.skew import join_summary
 from termgrid.sources.scratch import materialise, materialise_counting
 
 EDGE = ["code", "required_code"]
@@ -45,20 +46,17 @@ def course_history(schedule: DataFrame) -> DataFrame:
 
 
 def _rules(schedule: DataFrame) -> DataFrame:
-    return schedule.select("semester", "code", "prereq").distinct()
+    return materialise(schedule.select("semester", "code", "prereq").distinct())
 
 
 def prerequisite_edges(schedule: DataFrame) -> DataFrame:
     """Which courses each course names as prerequisites in its latest term, and when those were last offered."""
     rules = _rules(schedule)
     last_offered = rules.groupBy("code").agg(F.max("semester").alias("semester"))
-    return (
-        rules.join(last_offered, ["code", "semester"], "left_semi")
-        .select("code", F.explode(named_courses("prereq")).alias("required_code"), F.col("semester").alias("as_of_term"))
-        .distinct()
-        .join(last_offered.toDF("required_code", "required_last_offered"), "required_code", "left")
-        .select(*EDGE, "as_of_term", "required_last_offered")
-    )
+    current = rules.join(last_offered, ["code", "semester"], "left_semi").withColumnRenamed("semester", "as_of_term")
+    edges = current.select("code", F.explode(named_courses("prereq")).alias("required_code"), "as_of_term").distinct()
+    dated = join_summary(edges, last_offered.toDF("required_code", "required_last_offered"), "required_code", "left")
+    return dated.select(*EDGE, "as_of_term", "required_last_offered")
 
 
 def prerequisite_closure(edges: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def prerequisite_closure(edges: DataFrame) -> DataFrame:
         )
         reach *= 2
         shortest = paths.union(extended).groupBy(*EDGE).agg(F.min("hops").alias("hops"))
-        paths, longest = materialise_counting(shortest, F.col("hops") == reach)
+        paths, longest = materialise_counting(shortest, f"hops = {reach}")
     return paths
 
 
@@ -109,8 +107,8 @@ def prerequisite_depth(schedule: DataFrame) -> DataFrame:
     )
 
 
-def _evaluate(rule: Column) -> Column:
-    """The truth of a rule spelt in `0 1 & | ( )`; null if it is malformed. Each `)` collapses the bracket it closes."""
+def _judge(rule: Column) -> Column:
+    """The verdict on a rule spelt in `0 1 & | ( )`. Reading from the left, each `)` collapses the bracket it closes."""
     innermost = rf"\(({_FLAT_RULE})\)\z"
 
     def collapse(seen: Column, piece: Column) -> Column:
@@ -118,8 +116,11 @@ def _evaluate(rule: Column) -> Column:
         value = F.when(F.regexp_extract(text, innermost, 1).rlike(_TRUE_RULE), "1").otherwise("0")
         return F.regexp_replace(text, F.lit(innermost), value)
 
-    flat = F.aggregate(F.split(rule, r"(?<=\))"), F.lit(""), collapse)
-    return F.when(flat.rlike(rf"\A{_FLAT_RULE}\z"), flat.rlike(_TRUE_RULE))
+    def verdict(flat: Column) -> Column:
+        is_readable = flat.rlike(rf"\A{_FLAT_RULE}\z")
+        return F.when(~is_readable, "unreadable").when(flat.rlike(_TRUE_RULE), "met").otherwise("unmet")
+
+    return F.aggregate(F.split(rule, r"(?<=\))"), F.lit(""), collapse, verdict)
 
 
 def unmeetable_prerequisites(schedule: DataFrame) -> DataFrame:
@@ -149,6 +150,5 @@ def unmeetable_prerequisites(schedule: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("code", "first_term"))).alias("first_offered"))
     )
     spelt = F.array_join(F.transform(F.regexp_extract_all("prereq", F.lit(RULE_TOKEN), 0), symbol), "")
-    verdict = "CASE met WHEN true THEN 'met' WHEN false THEN 'unmet' ELSE 'unreadable' END AS verdict"
-    evaluated = stated.join(first_terms, "prereq", "left").withColumn("met", _evaluate(spelt))
-    return evaluated.selectExpr("semester", "code", "prereq", verdict)
+    dated = join_summary(stated, first_terms, "prereq", "left")
+    return dated.select("semester", "code", "prereq", _judge(spelt).alias("verdict"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgrid.operators.skew import broadcast_if_small, join_summary
+
 SECTION = ["semester", "crn"]
 
 # What can change about a section between crawls, and the columns that make it up.
@@ -24,7 +26,8 @@ def merge_sections(stored: DataFrame, crawled: DataFrame) -> DataFrame:
         stored = stored.withColumn("fetched_at", F.lit(None).cast("timestamp"))
     candidates = stored.withColumn("_new", F.lit(False)).unionByName(crawled.withColumn("_new", F.lit(True)))
     newest = candidates.groupBy(*SECTION).agg(F.max(F.struct("fetched_at", "_new")).alias("_newest"))
-    return candidates.join(newest, SECTION).where("_newest = struct(fetched_at, _new)").selectExpr(*stored.columns)
+    winners = join_summary(candidates, newest, SECTION).where("_newest = struct(fetched_at, _new)")
+    return winners.selectExpr(*stored.columns)
 
 
 def crawl_changes(crawled: DataFrame, pages: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def crawl_changes(crawled: DataFrame, pages: DataFrame) -> DataFrame:
     values = F.array(*(F.to_json(F.struct(*columns)) for columns in ASPECTS.values()))
     flags = [f"{aspect}_changed" for aspect in ASPECTS]
     return (
-        crawled.join(comparisons, ["semester", "fetched_at"])
+        crawled.join(broadcast_if_small(comparisons), ["semester", "fetched_at"])
         .select(*SECTION, "later", "is_new", F.posexplode(values).alias("aspect", "value"))
         .groupBy(*SECTION, "later", "aspect", "value")
         .agg(F.expr("bool_or(NOT is_new) AS before"), F.expr("bool_or(is_new) AS after"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.codes import cohort_of
 from termgrid.functions.labels import is_lecture, is_named_instructor
 from termgrid.operators.first_fit import RESULT_SCHEMA, WORD_BITS, first_fit
-from termgrid.operators.skew import join_summary, set_fingerprint, spread, tiled_join
+from termgrid.operators.skew import join_summary, set_fingerprint, tiled_join
 from termgrid.session import portable
 from termgrid.sources.scratch import materialise, materialise_counting
 
@@ -43,7 +43,7 @@ def _memberships(lectures: DataFrame, block_courses: int) -> DataFrame:
             f"xxhash64(home.circle, pmod(xxhash64(code), ceil(home.size / {block_courses}))) AS block",
         )
     )
-    return materialise(members.drop("size").join(courses, _COURSE))
+    return materialise(join_summary(members.drop("size"), courses, _COURSE))
 
 
 def _conflicts(members: DataFrame) -> DataFrame:
@@ -58,39 +58,39 @@ def _conflicts(members: DataFrame) -> DataFrame:
         .groupBy("semester", "profile")
         .agg(F.countDistinct("code").alias("elsewhere"))
     )
-    counted = members.where("circle = home").join(elsewhere, ["semester", "profile"], "left")
+    counted = join_summary(members.where("circle = home"), elsewhere, ["semester", "profile"], "left")
     return counted.selectExpr(*_COURSE, "home_size - 1 + coalesce(elsewhere, 0) AS conflicts")
 
 
-def _place_ready_courses(state: DataFrame) -> DataFrame:
-    """One pass: the `period` of every waiting course whose block has the turn in all of its circles."""
-    waiting = state.where("period IS NULL").drop("period")
+def _place_ready_courses(waiting: DataFrame, used: DataFrame) -> DataFrame:
+    """One pass: the memberships, with a `period`, of the waiting courses whose block has the turn in all their circles."""
     turns = waiting.groupBy(*_CIRCLE).agg(F.min("block").alias("turn"))
     held_back = join_summary(waiting, turns, _CIRCLE).where("block != turn").select(*_COURSE)
     ready = waiting.join(held_back, _COURSE, "left_anti").selectExpr("*", "0L AS word", "0L AS bits")
-    used = (
-        state.where("period IS NOT NULL")
-        .groupBy(*_CIRCLE, F.expr(f"(period - 1) div {WORD_BITS} AS word"))
+    used_periods = (
+        used.groupBy(*_CIRCLE, F.expr(f"(period - 1) div {WORD_BITS} AS word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, (period - 1) % {WORD_BITS})) AS bits"))
         .join(turns.withColumnRenamed("turn", "block"), _CIRCLE)
     )
-    blocks = spread(ready.unionByName(used, allowMissingColumns=True), "semester", "block")
-    return blocks.sortWithinPartitions("semester", "block", "code").mapInPandas(portable(first_fit), RESULT_SCHEMA)
+    blocks = ready.unionByName(used_periods, allowMissingColumns=True).repartition("semester", "block")
+    in_order = blocks.sortWithinPartitions("semester", "block", "code", "word")
+    return in_order.mapInPandas(portable(first_fit), RESULT_SCHEMA)
 
 
 def exam_periods(schedule: DataFrame, block_courses: int = BLOCK_COURSES) -> DataFrame:
     """Each lecture course's number of `conflicts` and its exam `period`, from 1. No course could sit earlier."""
     lectures = schedule.where(is_lecture())
     members = _memberships(lectures, block_courses)
-    state, waiting = members.selectExpr(*_COURSE, "circle", "block", "int(NULL) AS period"), True
-    while waiting:
-        placed = _place_ready_courses(state).withColumnRenamed("period", "placed")
-        updated = state.join(placed, _COURSE, "left").withColumn("period", F.coalesce("period", "placed"))
-        state, waiting = materialise_counting(updated.drop("placed"), F.isnull("period"))
+    waiting, remaining = members.select(*_COURSE, "circle", "block"), True
+    used = members.selectExpr(*_COURSE, "circle", "0 AS period").limit(0)
+    while remaining:
+        placed = materialise(_place_ready_courses(waiting, used))
+        used = used.union(placed)
+        waiting, remaining = materialise_counting(waiting.join(placed, [*_COURSE, "circle"], "left_anti"))
     return (
         lectures.select(*_COURSE)
         .distinct()
         .join(_conflicts(members), _COURSE, "left")
-        .join(state.groupBy(*_COURSE).agg(F.max("period").alias("period")), _COURSE, "left")
+        .join(used.groupBy(*_COURSE).agg(F.max("period").alias("period")), _COURSE, "left")
         .fillna({"conflicts": 0, "period": 1})
     )

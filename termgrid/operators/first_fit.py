@@ -1,37 +1,54 @@
 """The task-side step of exam scheduling: giving courses, one after another, their earliest open period."""
 
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, count, groupby
 
 import pandas as pd
 
 WORD_BITS = 63
-RESULT_SCHEMA = "semester string, code string, period int"
+RESULT_SCHEMA = "semester string, code string, circle string, period int"
+
+
+class _UsedPeriods:
+    """The periods that a circle has used: all below `first_open`, and the `later` ones."""
+
+    def __init__(self):
+        self.first_open, self.later = 1, set()
+
+    def add(self, period: int) -> None:
+        self.later.add(period)
+        while self.first_open in self.later:
+            self.later.remove(self.first_open)
+            self.first_open += 1
+
+
+def _place_block(rows: Iterable[tuple]) -> Iterator[tuple[str, str, str, int]]:
+    used = defaultdict(_UsedPeriods)
+    for code, entries in groupby(rows, lambda row: row.code):
+        if pd.isna(code):
+            for entry in entries:
+                for bit in range(entry.bits.bit_length()):
+                    if entry.bits >> bit & 1:
+                        used[entry.circle].add(entry.word * WORD_BITS + bit + 1)
+            continue
+        memberships = list(entries)
+        circles = [used[entry.circle] for entry in memberships]
+        candidates = count(max(circle.first_open for circle in circles))
+        period = next(period for period in candidates if all(period not in circle.later for circle in circles))
+        for entry, circle in zip(memberships, circles):
+            circle.add(period)
+            yield entry.semester, code, entry.circle, period
 
 
 def first_fit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For `mapInPandas`, over rows sorted by `semester`, `block` and `code`.
+    """For `mapInPandas`, over rows sorted by `semester`, `block`, `code` and `word`. One block is held at a time.
 
     A block opens with rows that have no code; their `bits`, in `word`s of 63, are the periods that a `circle` has
-    already used. Then come its courses, with one row for each circle that they are in. Only one block is held at a time.
+    already used. Then come its courses, with one row for each circle that they are in. These rows are returned with the
+    course's `period`.
     """
-
-    def periods() -> Iterator[tuple[str, str, int]]:
-        rows = (row for frame in frames for row in frame.itertuples(index=False))
-        for (semester, _), block in groupby(rows, lambda row: (row.semester, row.block)):
-            used = defaultdict(int)
-            for code, entries in groupby(block, lambda row: row.code):
-                circles, blocked = [], 0
-                for entry in entries:
-                    used[entry.circle] |= entry.bits << (entry.word * WORD_BITS)
-                    blocked |= used[entry.circle]
-                    circles.append(entry.circle)
-                if code is not None:
-                    earliest = ~blocked & (blocked + 1)
-                    for circle in circles:
-                        used[circle] |= earliest
-                    yield semester, code, earliest.bit_length()
-
-    for batch in batched(periods(), 10_000):
-        yield pd.DataFrame(batch, columns=["semester", "code", "period"])
+    rows = (row for frame in frames for row in frame.itertuples(index=False))
+    blocks = groupby(rows, lambda row: (row.semester, row.block))
+    for placed in batched((row for _, block in blocks for row in _place_block(block)), 10_000):
+        yield pd.DataFrame(placed, columns=["semester", "code", "circle", "period"])

@@ -4,16 +4,20 @@ The graph is kept as *memberships*: distinct rows of instructor and code. A cour
 but k(k-1)/2 links, so links are only spelt out where they are the result or cannot be avoided.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.labels import is_named_instructor, is_placeholder_instructor
-from termgrid.operators.skew import join_summary, ordered_pairs, set_fingerprint
+from termgrid.operators.local_components import RESULT_SCHEMA, local_leaders
+from termgrid.operators.skew import join_summary, ordered_pairs
+from termgrid.session import portable
 from termgrid.sources.scratch import materialise, materialise_counting
 
 GRAPH_SINCE = "201109"
+EDGES_AT_ONCE = 500_000
 
 
 def memberships(schedule: DataFrame, since: str = GRAPH_SINCE, keep_blank: bool = False) -> DataFrame:
@@ -39,11 +43,12 @@ def connected_instructors(members: DataFrame) -> DataFrame:
     return shared(members).agg(F.countDistinct("instructor").alias("instructors"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:
     """Give each `node` a `label` that it shares exactly with the nodes it can reach over the edges (`a`, `b`).
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the neighbour with the
-    least hash, and the edges shrink by a constant share per pass whatever the shape of the graph.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into a connected one of lesser
+    hash, and the graph shrinks by a constant share per pass whatever its shape. A task first joins up the edges that it
+    happens to hold, `edges_at_once` at a time, like a partial aggregate; that saves passes.
     """
     labels = nodes.selectExpr("node", "node AS label")
     for seed in count():
@@ -53,9 +58,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if not remaining:
             return labels
         merges = materialise(
-            edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (label, near)")
+            edges.selectExpr(f"xxhash64({seed}, a) AS rank_a", "a", f"xxhash64({seed}, b) AS rank_b", "b")
+            .mapInPandas(partial(portable(local_leaders), edges_at_once=edges_at_once), RESULT_SCHEMA)
             .groupBy("label")
-            .agg(F.expr(f"min(struct(xxhash64({seed}, near), near)).near AS merged"))
+            .agg(F.expr("min(struct(rank, leader)).leader AS merged"))
         )
         labels = labels.join(merges, "label", "left").selectExpr("node", "coalesce(merged, label) AS label")
         edges = (
@@ -80,54 +86,3 @@ def instructor_components(members: DataFrame) -> DataFrame:
         members.selectExpr("instructor AS node").distinct(), spokes.selectExpr("instructor AS a", "hub AS b")
     )
     return name_groups(materialise(labels.withColumnRenamed("node", "instructor")), "component")
-
-
-def instructor_triangles(members: DataFrame) -> DataFrame:
-    """Each linked instructor's `degree`, the `triangles` through them, and their `clustering` coefficient.
-
-    Instructors with the same set of shared courses are twins and form one weighted node, which collapses the bulk of a
-    very large course. Each triangle of such nodes is then found once, from its corner with the fewest neighbours.
-    """
-    links = materialise(shared(members))
-    twins = materialise(links.groupBy("instructor").agg(set_fingerprint("code").alias("node")))
-    node_courses = links.join(twins, "instructor").select("code", "node").distinct()
-    edges = materialise(ordered_pairs(node_courses, ["code"], "node", ("a", "b")).select("a", "b").distinct())
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
-
-    sizes = twins.groupBy("node").agg(F.count("*").alias("size"))
-    around = (
-        both_ways.join(sizes.toDF("other", "size"), "other")
-        .groupBy("node")
-        .agg(
-            F.count("*").alias("adjacent"),
-            F.sum("size").alias("neighbours"),
-            F.expr("sum(size * (size - 1) div 2) AS twin_pairs"),
-        )
-    )
-    nodes = materialise(sizes.join(around, "node", "left").fillna(0))
-
-    corners = nodes.selectExpr("node", "struct(adjacent, node, size) AS corner")
-    upward = materialise(
-        edges.join(corners.toDF("a", "corner_a"), "a")
-        .join(corners.toDF("b", "corner_b"), "b")
-        .selectExpr("least(corner_a, corner_b) AS low", "greatest(corner_a, corner_b) AS high")
-    )
-    spanning = (
-        ordered_pairs(upward, ["low"], "high", ("middle", "high"))
-        .join(upward.toDF("middle", "high"), ["middle", "high"], "left_semi")
-        .selectExpr(
-            """stack(3, low.node, middle.size * high.size, middle.node, low.size * high.size,
-                        high.node, low.size * middle.size) AS (node, pairs)"""
-        )
-        .groupBy("node")
-        .agg(F.sum("pairs").alias("spanning_pairs"))
-    )
-    with_own_twins = "(size - 1) * (size - 2) div 2 + (size - 1) * neighbours"
-    counts = nodes.join(spanning, "node", "left").selectExpr(
-        "node",
-        "size - 1 + neighbours AS degree",
-        f"{with_own_twins} + twin_pairs + coalesce(spanning_pairs, 0) AS triangles",
-    )
-    return join_summary(twins, counts, "node").selectExpr(
-        "instructor", "degree", "triangles", "if(degree > 1, triangles / (degree * (degree - 1) / 2), 0D) AS clustering"
-    )

@@ -96,36 +96,27 @@ def staff_meeting_times(schedule: DataFrame, places: int = 3) -> DataFrame:
 
     An hour is slots `i` and `i + 1` of a weekday. Ties go to the earlier one; `staff` is the head count.
     """
-    group = ["semester", "subject"]
     rows = schedule.where(is_named_instructor())
     staff = rows.select("semester", subject_of().alias("subject"), "instructor").distinct()
-    blocked_hours = (
-        staff.join(busy_weeks(rows, ["semester", "instructor"]), ["semester", "instructor"])
-        .select(*group, F.posexplode("week").alias("day", "taken"))
-        .where("taken != 0")
-        .selectExpr(*group, "day", "taken | shiftright(taken, 1) AS slots")
-    )
-    busy = (
-        expand_slots(blocked_hours)
-        .groupBy(*group, "day", "i")
-        .count()
-        .groupBy(*group)
-        .agg(F.expr(f"map_from_entries(collect_list(struct(day * {slots.SLOTS_PER_DAY} + i, count))) AS busy"))
+    week_length = len(WORKING_DAYS) * slots.SLOTS_PER_DAY
+    # One number per hour, which sorts by how many are busy and then by the hour's position in the week.
+    hours = ", ".join(
+        f"count_if(week[{day}] & {0b11 << i} != 0) * {week_length} + {day * slots.SLOTS_PER_DAY + i}"
+        for day in range(len(WORKING_DAYS))
+        for i in range(slots.LAST_SLOT)
     )
-    week = f"sequence(0, {len(WORKING_DAYS) * slots.SLOTS_PER_DAY - 1})"
-    hours = f"filter({week}, hour -> hour % {slots.SLOTS_PER_DAY} < {slots.LAST_SLOT})"
-    ranked = F.expr(f"sort_array(transform({hours}, hour -> struct(coalesce(busy[hour], 0) AS busy, hour)))")
     return (
-        staff.groupBy(*group)
-        .agg(F.count("*").alias("staff"))
-        .join(busy, group, "left")
-        .select(*group, "staff", F.posexplode(F.slice(ranked, 1, places)).alias("index", "best"))
-        .select(
-            *group,
-            F.expr("index + 1 AS place"),
-            F.get(F.lit(list(WORKING_DAYS)), F.expr(f"int(best.hour div {slots.SLOTS_PER_DAY})")).alias("weekday"),
-            F.expr(f"best.hour % {slots.SLOTS_PER_DAY} AS i"),
-            "best.busy",
+        staff.join(busy_weeks(rows, ["semester", "instructor"]), ["semester", "instructor"])
+        .groupBy("semester", "subject")
+        .agg(F.count("*").alias("staff"), F.expr(f"slice(sort_array(array({hours})), 1, {places}) AS best"))
+        .selectExpr("*", "posexplode(best) AS (index, hour)")
+        .selectExpr(
+            "semester",
+            "subject",
+            "index + 1 AS place",
+            f"array{WORKING_DAYS}[int(hour % {week_length} div {slots.SLOTS_PER_DAY})] AS weekday",
+            f"int(hour % {slots.SLOTS_PER_DAY}) AS i",
+            f"hour div {week_length} AS busy",
             "staff",
         )
     )

@@ -12,7 +12,7 @@ from termgrid.functions.clock import end_minute, start_minute
 from termgrid.operators.skew import tiled_join
 
 SPAN = ("start_minute", "end_minute")
-OVERLAP_BUCKET_MINUTES = 120
+OVERLAP_BUCKET_MINUTES = 240
 
 
 def with_minutes(schedule: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], member: str) -> DataFr
 
 
 def not_overlapping(wanted: DataFrame, booked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `wanted` rows that share no minute with any `booked` row of equal `keys`."""
-    busy = booked.selectExpr(*(f"{name} AS _busy_{name}" for name in (*keys, *SPAN))).distinct()
+    """The `wanted` rows that share no minute with any of the distinct `booked` rows of equal `keys`."""
+    busy = booked.selectExpr(*(f"{name} AS _busy_{name}" for name in (*keys, *SPAN)))
     same_keys = " AND ".join(f"{name} = _busy_{name}" for name in keys)
     overlap = "start_minute < _busy_end_minute AND _busy_start_minute < end_minute"
     return wanted.join(busy, F.expr(f"{same_keys} AND {overlap}"), "left_anti")

@@ -68,7 +68,7 @@ def with_attributes(sections: DataFrame, campus_prefix: str = CAMPUS_PREFIX) ->
     return sections.withColumns(
         {
             "campus": F.trim(capture("detail", rf"(?U){re.escape(campus_prefix)}([\S ]*)")),
-            "credits": F.regexp_extract("detail", CREDITS, 1).try_cast("double"),
+            "credits": capture("detail", CREDITS).cast("double"),
             "levels": strip(capture("detail", LEVELS)),
         }
     )
@@ -170,8 +170,8 @@ def rejects(sections: DataFrame) -> DataFrame:
 
 def meeting_dates(dates: Column) -> dict[str, Column]:
     """`datestart` and `dateend`: the two sides of the first hyphen, still as text. Both are null without one."""
-    halves = F.when(dates.contains("-"), F.split(dates, "-", 2))
-    return {"datestart": strip(F.get(halves, 0)), "dateend": strip(F.get(halves, 1))}
+    halves = F.when(dates.contains("-"), F.split(dates, r"(?U)\s*-\s*", 2))
+    return {"datestart": F.get(halves, 0), "dateend": F.get(halves, 1)}
 
 
 def instructor_names(staff: Column) -> Column:
@@ -209,7 +209,7 @@ def meetings(sections: DataFrame) -> DataFrame:
 def timetable_rows(sections: DataFrame, *extra: str) -> DataFrame:
     """The timetable of the loadable sections: one row per meeting, instructor and letter of its days."""
     return (
-        meetings(sections.where("reason IS NULL"))
+        meetings(sections.withColumn("meeting_tables", F.expr("if(reason IS NULL, meeting_tables, NULL)")))
         .withColumn("instructor", F.explode("instructors"))
         .withColumn("weekday", F.explode(F.regexp_extract_all("days", F.lit("(?s)."), 0)))
         .selectExpr(*schemas.SCHEDULE.names, *extra)

@@ -7,35 +7,31 @@ then checked against the whole text of each candidate, so the result is exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import longest_literal, wildcard_regex
 
 # Length 0 lets a pattern without any literal text find every candidate.
-FRAGMENT_LENGTHS = [0, 1, 2, 3, 4, 6, 8, 12]
-
-
-def _lengths_within(text: Column) -> Column:
-    return F.filter(F.lit(FRAGMENT_LENGTHS), lambda length: length <= F.length(text))
-
-
-def _candidates(needles: DataFrame, literal: Column, texts: DataFrame, text: Column, keys: Sequence[str]) -> DataFrame:
-    """Pair each needle with the texts that hold a fragment of its `literal`, each pair once."""
-
-    def fragments(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.when(length == 0, 1).otherwise(F.length(text) - length + 1))
-        return F.transform(starts, lambda start: F.substring(text, start, length))
-
-    all_fragments = F.array_distinct(F.flatten(F.transform(_lengths_within(text), fragments)))
-    index = texts.withColumn("_fragment", F.explode(all_fragments))
-    lookups = needles.withColumn("_fragment", F.left(literal, F.array_max(_lengths_within(literal))))
+FRAGMENT_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12)
+
+
+def _candidates(needles: DataFrame, literal: str, texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Pair each needle with the texts that hold a fragment of its `literal` column, each pair once."""
+    longest_fit = f"array_max(filter(array{FRAGMENT_LENGTHS}, n -> n <= length({literal})))"
+    lookups = needles.selectExpr("*", f"left({literal}, {longest_fit}) AS _fragment")
+    lengths_in_use = lookups.agg(F.expr("collect_set(length(_fragment))")).scalar()
+    starts = f"sequence(1, if(n = 0, 1, greatest(length({text}) - n + 1, 1)))"
+    fragments = f"flatten(transform(_lengths, n -> transform({starts}, start -> substring({text}, start, n))))"
+    index = texts.withColumn("_lengths", lengths_in_use).selectExpr(
+        *texts.columns, f"explode(array_distinct({fragments})) AS _fragment"
+    )
     return index.join(lookups, [*keys, "_fragment"]).drop("_fragment")
 
 
 def substring_join(needles: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:
     """The pairs of rows in which the `text` column contains the `needle` column."""
-    return _candidates(needles, F.col(needle), texts, F.col(text), []).where(F.contains(text, needle))
+    return _candidates(needles, needle, texts, text, []).where(F.contains(text, needle))
 
 
 def wildcard_join(patterns: DataFrame, pattern: str, texts: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -45,5 +41,5 @@ def wildcard_join(patterns: DataFrame, pattern: str, texts: DataFrame, text: str
     """
     lowered = F.lower(pattern)
     needles = patterns.withColumns({"_literal": longest_literal(lowered), "_regex": wildcard_regex(lowered)})
-    pairs = _candidates(needles, F.col("_literal"), texts.withColumn("_text", F.lower(text)), F.col("_text"), keys)
+    pairs = _candidates(needles, "_literal", texts.withColumn("_text", F.lower(text)), "_text", keys)
     return pairs.where(F.rlike("_text", "_regex")).drop("_literal", "_regex", "_text")

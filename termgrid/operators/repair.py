@@ -1,17 +1,15 @@
 """Repairing a timetable: removing clashes and badly oversized rooms while moving few classes.
 
 A *class* is one weekly meeting in a real room. Sections that sit together under one instructor are one class and move
-together. Dates are ignored, so the result holds in every week. The repair has three steps:
+together. Its *parties* are its instructors and sections. Dates are ignored, so the result holds in every week.
 
-1. Each instructor keeps as many of their classes as fit a day. The others move to a time that suits all involved.
+1. Each instructor keeps as many of their classes as fit a day. The others move to a time that suits all their parties.
 2. Each room keeps as many of its classes as fit a day. The others move to a free room on the same campus.
 3. A class that leaves most of a large room empty moves to a snug one, if one is free.
 
 Each step keeps the most that it can, but the whole is a heuristic: the exact problem is NP-hard.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ from termgrid.functions.terms import Terms, in_terms
 from termgrid.operators.intervals import SPAN, most_that_fit, timed
 from termgrid.operators.room_assignment import ANY_SIZE, allocate_rooms
 from termgrid.operators.rooms import by_weekday, combined_week, expand_slots, week_of
-from termgrid.sources.scratch import materialise, materialise_counting
+from termgrid.operators.skew import join_summary, spread
+from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 # A move for size alone must be worth it: the room is at least this many times too large, by at least this many seats.
 WASTE_FACTOR = 4
@@ -31,6 +30,9 @@ WASTE_SEATS = 200
 SNUG_FACTOR = 2
 
 _TIME = ["weekday", *SPAN]
+_MEETING = ["semester", "code", "crn", *_TIME, "room"]
+_CLASS = ["semester", *_TIME, "room", "lead"]
+_PARTY = ["semester", "party"]
 
 
 def _room_catalog(schedule: DataFrame) -> DataFrame:
@@ -44,11 +46,16 @@ def _room_catalog(schedule: DataFrame) -> DataFrame:
 
 
 def _meetings(rows: DataFrame) -> DataFrame:
-    """The distinct meetings of sections, each with the `class_id` that it shares with those that it sits with."""
+    """The distinct meetings of sections. Those with one time, room and `lead` sit together."""
     lead = F.coalesce(F.min(F.when(is_named_instructor(), F.col("instructor"))), F.concat(F.lit("section "), "crn"))
-    class_id = F.md5(F.to_json(F.struct("semester", *_TIME, "room", lead)))
-    by_meeting = rows.groupBy("semester", "code", "crn", *_TIME, "room")
-    return by_meeting.agg(F.max("capacity").alias("seats"), class_id.alias("class_id"))
+    return rows.groupBy(*_MEETING).agg(F.max("capacity").alias("seats"), lead.alias("lead"))
+
+
+def _classes(meetings: DataFrame) -> DataFrame:
+    """The classes with their `seats` and a `class_id`, which is the same in every run with the same partitioning."""
+    classes = meetings.groupBy(*_CLASS).agg(F.max("seats").alias("seats"))
+    ordered = spread(classes, F.xxhash64(*_CLASS)).sortWithinPartitions(*_CLASS)
+    return ordered.withColumn("class_id", F.monotonically_increasing_id())
 
 
 def _crowded_out(claims: DataFrame, holder: str) -> DataFrame:
@@ -58,55 +65,52 @@ def _crowded_out(claims: DataFrame, holder: str) -> DataFrame:
     return claims.join(kept, ["class_id", holder], "left_anti").select("class_id")
 
 
-def _proposed_times(movers: DataFrame, parties: DataFrame, settled: DataFrame, attempt: int) -> DataFrame:
-    """For each mover that has one, a time at which all its parties are free. It keeps its length and minute offset.
+def _proposed_times(movers: DataFrame, busy: DataFrame, attempt: int) -> DataFrame:
+    """For each moving class that has one, a time at which all its parties are free, with the slots `taken` there.
 
-    The first attempt takes the nearest such time. Later ones choose by hash, so that rivals stop wanting the same one.
+    A class keeps its length and its minutes past the half hour. The first attempt takes the nearest time, on the same
+    day if possible. Later ones choose by hash, so that rivals stop wanting the same one.
     """
-    taken = slots.overlapped_slots("start_minute", "end_minute")
-    busy = parties.join(settled, "class_id").withColumn("taken", taken).groupBy("semester", "party").agg(week_of())
     blocked = (
-        movers.join(parties, "class_id")
-        .join(busy, ["semester", "party"], "left")
-        .groupBy("class_id", "semester", F.col("weekday").alias("old_weekday"), *SPAN)
+        movers.join(busy, _PARTY, "left")
+        .groupBy("class_id", F.col("weekday").alias("old_weekday"), *SPAN)
         .agg(combined_week())
-        .withColumn("offset", F.pmod("start_minute", F.lit(slots.SLOT_MINUTES)))
+        .selectExpr("*", f"pmod(start_minute, {slots.SLOT_MINUTES}) AS offset", "end_minute - start_minute AS minutes")
     )
-    length = F.expr(f"ceil((offset + end_minute - start_minute) / {slots.SLOT_MINUTES})")
-    starts = expand_slots(by_weekday(blocked).withColumn("free", slots.window_starts("free", length)), "free")
-    nearness = "weekday != old_weekday, abs(new_start - start_minute)"
-    preference = nearness if attempt == 0 else f"xxhash64({attempt}, class_id, weekday, i)"
+    length = F.expr(f"ceil((offset + minutes) / {slots.SLOT_MINUTES})")
+    days = by_weekday(spread(blocked, "class_id")).withColumn("free", slots.window_starts("free", length))
+    new_start = f"{slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * i + offset"
+    nearness = f"weekday != old_weekday, abs({new_start} - start_minute)"
+    preference = nearness if attempt == 0 else f"hash({attempt}, class_id, weekday, i)"
     return (
-        starts.withColumn("new_start", F.expr(f"{slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * i + offset"))
-        .groupBy("class_id", "semester", F.expr("end_minute - start_minute AS minutes"))
-        .agg(F.expr(f"min(struct({preference}, weekday, new_start)) AS best"))
-        .selectExpr(
-            "class_id",
-            "semester",
-            "best.weekday",
-            "best.new_start AS start_minute",
-            "best.new_start + minutes AS end_minute",
-        )
+        days.withColumn("starts", slots.slot_list("free"))
+        .groupBy("class_id", "minutes")
+        .agg(F.expr(f"min(array_min(transform(starts, i -> struct({preference}, weekday, {new_start} AS start)))) AS best"))
+        .where("best IS NOT NULL")
+        .selectExpr("class_id", "best.weekday", "best.start AS start_minute", "best.start + minutes AS end_minute")
+        .withColumn("taken", slots.overlapped_slots(*SPAN))
     )
 
 
-def _retime(classes: DataFrame, parties: DataFrame) -> DataFrame:
-    """The time of every class once no instructor is due in two at once. A class for which no time is left is missing."""
-    times = classes.select("class_id", "semester", *_TIME)
-    clashing = materialise(_crowded_out(times.join(parties.where("is_staff"), "class_id"), "party"))
-    settled = materialise(times.join(clashing, "class_id", "left_anti"))
-    for attempt in count():
-        movers = times.join(clashing, "class_id", "left_semi")
-        proposed = materialise(_proposed_times(movers, parties, settled, attempt))
-        claims = expand_slots(
-            proposed.join(parties, "class_id").withColumn("slots", slots.overlapped_slots("start_minute", "end_minute"))
-        )
-        cell = ["semester", "party", "weekday", "i"]
+def _retime(times: DataFrame, parties: DataFrame) -> DataFrame:
+    """The classes' times once no instructor is due in two at once. A class for which no time is left is missing."""
+    clashing = materialise(_crowded_out(parties.where("is_staff"), "party").distinct())
+    settled = times.join(clashing, "class_id", "left_anti")
+    movers, waiting = materialise_counting(parties.join(clashing, "class_id", "left_semi"))
+    staying = parties.join(clashing, "class_id", "left_anti").withColumn("taken", slots.overlapped_slots(*SPAN))
+    busy = materialise(staying.join(movers.select(*_PARTY), _PARTY, "left_semi").groupBy(*_PARTY).agg(week_of()))
+    attempt = 0
+    while waiting:
+        proposed = materialise(_proposed_times(movers, busy, attempt).join(movers.drop(*_TIME), "class_id"))
+        claims, cell = expand_slots(proposed, "taken"), [*_PARTY, "weekday", "i"]
         winners = claims.groupBy(*cell).agg(F.min("class_id").alias("winner"))
-        clashing, outbid = materialise_counting(claims.join(winners, cell).where("class_id != winner").select("class_id"))
-        settled = settled.union(materialise(proposed.join(clashing, "class_id", "left_anti")))
-        if not outbid:
-            return settled
+        outbid = join_summary(claims, winners, cell).where("class_id != winner").select("class_id")
+        movers, waiting = materialise_counting(movers.join(outbid, "class_id", "left_semi"))
+        accepted = proposed.join(movers, "class_id", "left_anti")
+        settled = settled.unionByName(accepted.select(*times.columns).distinct())
+        busy = materialise(busy.union(accepted.groupBy(*_PARTY).agg(week_of())).groupBy(*_PARTY).agg(combined_week()))
+        attempt += 1
+    return settled
 
 
 def repair_timetable(
@@ -119,19 +123,18 @@ def repair_timetable(
     "wasted_seats". Placed classes never share an instructor or a room. Room sizes come from all terms.
     """
     rows = timed(schedule.where(is_real_room() & in_terms(terms)))
-    rooms = materialise(_room_catalog(schedule))
-    meetings = materialise(_meetings(rows))
-    classes = materialise(
-        meetings.groupBy("class_id", "semester", *_TIME, "room").agg(F.max("seats").alias("seats")).join(rooms, "room")
-    )
-    staff = rows.where(is_named_instructor()).join(meetings, ["semester", "code", "crn", *_TIME, "room"])
+    rooms, meetings = materialise_all(_room_catalog(schedule), _meetings(rows))
+    classes = materialise(_classes(meetings))
+    meetings = materialise(meetings.join(classes.drop("seats"), _CLASS))
+    staff = rows.where(is_named_instructor()).select(*_MEETING, "instructor").distinct().join(meetings, _MEETING)
     parties = materialise(
-        staff.selectExpr("class_id", "'staff ' || instructor AS party", "true AS is_staff")
-        .union(meetings.selectExpr("class_id", "'section ' || crn", "false"))
-        .distinct()
+        staff.selectExpr("class_id", "semester", *_TIME, "'staff ' || instructor AS party", "true AS is_staff").union(
+            meetings.selectExpr("class_id", "semester", *_TIME, "'section ' || crn", "false")
+        )
     )
 
-    retimed = materialise(classes.drop("semester", *_TIME).join(_retime(classes, parties), "class_id"))
+    times = _retime(classes.select("class_id", "semester", *_TIME), parties)
+    retimed = materialise(times.join(classes.select("class_id", "room", "seats"), "class_id").join(rooms, "room"))
     evicted = _crowded_out(retimed, "room").withColumn("evicted", F.lit(True))
     retimed = materialise(retimed.join(evicted, "class_id", "left").fillna({"evicted": False}))
     wasteful = F.expr(f"seats > 0 AND size >= {waste_factor}D * seats AND size - seats >= {waste_seats}")

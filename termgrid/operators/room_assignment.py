@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import TO_BE_ANNOUNCED, is_real_room
 from termgrid.operators.intervals import SPAN, most_that_fit, not_overlapping, timed
-from termgrid.operators.room_planning import room_sizes
+from termgrid.operators.room_planning import ROOM_DAY, room_sizes
 from termgrid.operators.skew import numbered, spread
-from termgrid.sources.scratch import materialise, materialise_counting
+from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 ANY_SIZE = 2**31 - 1
 FIRST_PROBES = 32
 PROBE_GROWTH = 8
 
-_ROOM_DAY = ["semester", "weekday", "room"]
 _DEMAND = ["semester", "weekday", *SPAN, "pool", "seats", "max_size"]
 
 
@@ -59,14 +58,16 @@ def _proposals(demands: DataFrame, rooms: DataFrame, bookings: DataFrame, probes
         .selectExpr(*_DEMAND, "lane", "first + lane + step * missing AS number")
         .join(rooms, ["pool", "number"])
     )
-    free = not_overlapping(probed, bookings, _ROOM_DAY)
-    return free.groupBy(*_DEMAND, "lane").agg(F.min_by("room", "number").alias("room")).drop("lane")
+    free = not_overlapping(probed, bookings, ROOM_DAY)
+    # Equal rooms are told apart by a hash of the demand, so that rival demands seldom propose the same one.
+    smallest = F.expr(f"min_by(number, shiftleft(bigint(size), 32) + hash({demand}, number)) AS number")
+    return free.groupBy(*_DEMAND, "lane").agg(smallest).join(rooms, ["pool", "number"]).select(*_DEMAND, "room")
 
 
 def _granted(proposals: DataFrame) -> DataFrame:
     """As many proposals as fit each room's day. For one and the same time, the largest class comes first."""
     claims = proposals.withColumn("claimant", F.expr("struct(-seats, pool, seats, max_size)"))
-    return most_that_fit(claims, _ROOM_DAY, "claimant").select("*", "claimant.*").select(*_DEMAND, "room")
+    return most_that_fit(claims, ROOM_DAY, "claimant").select("*", "claimant.*").select(*_DEMAND, "room")
 
 
 def allocate_rooms(
@@ -81,16 +82,18 @@ def allocate_rooms(
         bookings: When rooms are already taken: `semester`, `weekday`, `room`, `start_minute` and `end_minute`.
         first_probes: How many rooms a lane looks at in the first pass.
     """
-    needs = materialise(numbered(needs, _DEMAND, needs.columns))
-    rooms = materialise(numbered(pools, ["pool"], ["room"], by=F.col("size")))
-    bookings = materialise(bookings.select(*_ROOM_DAY, *SPAN).distinct())
+    needs, rooms, bookings = materialise_all(
+        numbered(needs, _DEMAND, needs.columns),
+        numbered(pools, ["pool"], ["room"], by=F.col("size")),
+        bookings.select(*ROOM_DAY, *SPAN).distinct(),
+    )
     demands, unmet = materialise_counting(_demands(needs, rooms))
     grants = needs.selectExpr(*_DEMAND, "string(NULL) AS room").limit(0)
     probes = first_probes
     while unmet:
         proposals = materialise(_proposals(demands, rooms, bookings, probes))
         granted = materialise(_granted(proposals))
-        grants, bookings = grants.union(granted), bookings.union(granted.select(*_ROOM_DAY, *SPAN))
+        grants, bookings = grants.union(granted), bookings.union(granted.select(*ROOM_DAY, *SPAN))
         outcomes = proposals.withColumn("won", F.lit(0)).unionByName(granted.withColumn("won", F.lit(1)))
         demands, unmet = materialise_counting(
             demands.join(outcomes.groupBy(*_DEMAND).agg(F.sum("won").alias("won")), _DEMAND, "left")
@@ -113,5 +116,6 @@ def assign_missing_rooms(schedule: DataFrame, first_probes: int = FIRST_PROBES)
         .withColumns({"pool": subject_of(), "max_size": F.lit(ANY_SIZE)})
     )
     in_rooms = schedule.where(is_real_room())
-    pools = in_rooms.select(subject_of().alias("pool"), "room").distinct().join(room_sizes(schedule), "room")
+    usage = materialise(in_rooms.groupBy(subject_of().alias("pool"), "room").agg(F.max("capacity").alias("capacity")))
+    pools = usage.select("pool", "room").join(room_sizes(usage), "room")
     return allocate_rooms(needs, pools, timed(in_rooms), first_probes).select(*meeting, "seats", "new_room")

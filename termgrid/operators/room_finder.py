@@ -61,6 +61,11 @@ class RoomSearch:
         return math.floor(exact) if self.truncate else math.ceil(exact)
 
 
+def window_order() -> list[Column | str]:
+    """The order in which windows are offered: by weekday from Monday, start, room and campus."""
+    return [weekday_ordinal(), "i", "room", "campus"]
+
+
 def _minute(bound: str | None) -> Column:
     if not bound:
         return F.lit(None).cast("int")
@@ -124,13 +129,13 @@ def free_rooms(
         .transform(avoiding, schedule.where(F.col("semester") == search.semester), search.avoid)
         .transform(contiguous_windows, search.length)
         .select("semester", *WINDOW_COLUMNS)
-        .orderBy(weekday_ordinal(), "i", "room", "campus")
+        .orderBy(*window_order())
     )
 
 
 def earliest_free_slots(schedule: DataFrame, semester: str, limit: int = 5000) -> DataFrame:
     """The first `limit` free slots of a term by weekday, time, room and campus, with their `place`."""
-    order = [weekday_ordinal(), "i", "room", "campus"]
+    order = window_order()
     earliest = free_slots(room_days(schedule, semester)).orderBy(*order).limit(limit)
     place = F.row_number().over(Window.partitionBy("semester").orderBy(*order))
     return earliest.select(place.alias("place"), "semester", "weekday", "i", "room", "campus", "flex", "capacity")

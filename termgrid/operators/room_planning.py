@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from termgrid.functions.labels import building_of, is_full, is_real_room
 from termgrid.operators.intervals import SPAN, concurrency, not_overlapping, timed
 from termgrid.operators.skew import tiled_join
+from termgrid.sources.scratch import materialise
+
+ROOM_DAY = ["semester", "weekday", "room"]
 
 
 def room_sizes(schedule: DataFrame) -> DataFrame:
@@ -13,6 +16,11 @@ def room_sizes(schedule: DataFrame) -> DataFrame:
     return schedule.where(is_real_room()).groupBy("room").agg(F.max("capacity").alias("size"))
 
 
+def room_bookings(schedule: DataFrame) -> DataFrame:
+    """The distinct times at which each real room is taken."""
+    return timed(schedule.where(is_real_room())).select(*ROOM_DAY, *SPAN).distinct()
+
+
 def peak_room_demand(schedule: DataFrame) -> DataFrame:
     """The most rooms in use at once per term, campus and weekday, when that first happens, and for how many minutes."""
     campus_day = ["semester", "campus", "weekday"]
@@ -36,14 +44,13 @@ def larger_room_options(schedule: DataFrame) -> DataFrame:
     """
     meeting = ["semester", "crn", "room", "weekday", *SPAN]
     building_time = ["building", "semester", "weekday", *SPAN]
-    bookings = timed(schedule.where(is_real_room()))
-    rooms = room_sizes(schedule).withColumn("building", building_of())
-    full = bookings.where(is_full()).select(*meeting).distinct().join(rooms, "room")
+    rooms = materialise(room_sizes(schedule).withColumn("building", building_of()))
+    full = materialise(timed(schedule.where(is_full())).select(*meeting).distinct().join(rooms, "room"))
 
     times = full.groupBy(*building_time).agg(F.min("size").alias("smallest"))
     larger = tiled_join(times, rooms, ["building"]).where("size > smallest")
     options = (
-        not_overlapping(larger, bookings, ["semester", "weekday", "room"])
+        not_overlapping(larger, room_bookings(schedule), ROOM_DAY)
         .groupBy(*building_time, "size")
         .agg(F.min("room").alias("room"))
         .groupBy(*building_time)

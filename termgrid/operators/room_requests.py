@@ -9,7 +9,9 @@ Requests and rooms both grow, and many requests name no room, so a request is ne
 4. Only requests whose windows fit a reply go back to the rooms, and only to runs that are known to hold a window.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions import slots
@@ -18,9 +20,10 @@ from termgrid.functions.codes import typed_courses
 from termgrid.functions.text import capture_int, is_missing, wildcard_regex
 from termgrid.operators import rooms as room_grid
 from termgrid.operators.matching import wildcard_join
-from termgrid.operators.room_finder import WINDOW_COLUMNS, label_windows
-from termgrid.operators.skew import tiled_join
-from termgrid.sources.scratch import materialise
+from termgrid.operators.room_finder import WINDOW_COLUMNS, label_windows, window_order
+from termgrid.operators.skew import spread, tiled_join
+from termgrid.sources.scratch import materialise, materialise_all
+from termgrid.sources.tables import term_list
 
 MAX_REPLY_WINDOWS = 1000
 
@@ -79,7 +82,7 @@ def _scoped_runs(valid: DataFrame, schedule: DataFrame, rooms: DataFrame, days:
         .agg(F.collect_set("min_flex").alias("flex_steps"), F.collect_set("min_capacity").alias("capacity_steps"))
         .join(room_grid.observed_terms(schedule), "semester", "left_semi")
     )
-    named_rooms = wildcard_join(valid.select("room_pattern").distinct(), "room_pattern", rooms, "room")
+    named_rooms = wildcard_join(valid.select("room_pattern").distinct(), "room_pattern", spread(rooms, "room"), "room")
     scoped_rooms = (
         named_rooms.join(scopes.withColumn("campus_regex", wildcard_regex("campus_pattern")), "room_pattern")
         .where(F.rlike(F.lower("campus"), "campus_regex"))
@@ -122,54 +125,72 @@ def _offers(wanted: DataFrame, supply: DataFrame) -> DataFrame:
     )
 
 
+class Answers(NamedTuple):
+    """The outcome of a table of requests.
+
+    Attributes:
+        replies: One row per distinct request with its `status` and, if it is valid, the exact `total` of its windows.
+        offers: For the requests whose status is "ok", the rooms and days that suit, with a mask of window `starts`.
+    """
+
+    replies: DataFrame
+    offers: DataFrame
+
+
 def answer_requests(
     requests: DataFrame,
     schedule: DataFrame,
     rooms: DataFrame | None = None,
     days: DataFrame | None = None,
     max_windows: int = MAX_REPLY_WINDOWS,
-) -> DataFrame:
-    """One reply per distinct request: its `status`, the exact `total` of its windows, and the ordered `windows`.
+) -> Answers:
+    """Answer every request. One with more than `max_windows` gets the status "too_many" and its total only.
 
-    A request with more than `max_windows` gets the status "too_many" and its total only. `windows` is null unless the
-    status is "ok". `rooms` and `days` may be the stored lookups of the timetable.
+    With the stored `rooms` and `days` lookups, only the requested terms of the timetable are read.
     """
     rooms = room_grid.room_profile(schedule) if rooms is None else rooms
     days = room_grid.observed_days(schedule) if days is None else days
     patterns = {f"{name}_pattern": F.expr(f"'%' || lower(coalesce({name}, '')) || '%'") for name in ("room", "campus")}
     parsed = materialise(parse_requests(requests).withColumns(patterns).drop("room", "campus"))
     valid = parsed.where("status = 'ok'")
+    term_rows = schedule.where(F.col("semester").isin(term_list(valid)))
 
-    runs = materialise(_scoped_runs(valid, schedule, rooms, days))
-    wanted = materialise(_wanted_days(valid, schedule))
-    supply = runs.groupBy(*_RUN).agg(F.count("*").alias("rooms"))
+    runs, wanted = materialise_all(_scoped_runs(valid, term_rows, rooms, days), _wanted_days(valid, term_rows))
+    supply = materialise(runs.groupBy(*_RUN).agg(F.count("*").alias("rooms")))
     counted = _offers(wanted, supply).groupBy("request_id").agg(F.expr("sum(rooms * bit_count(starts)) AS total"))
-    totals = materialise(counted)
-
-    listable = wanted.join(totals.where(F.col("total") <= max_windows), "request_id", "left_semi")
-    windows = label_windows(room_grid.expand_slots(_offers(listable, supply).join(runs, _RUN), "starts"), F.col("slots"))
-    in_order = F.sort_array(
-        F.collect_list(F.struct(weekday_ordinal(), "i", "room", "campus", F.struct(*WINDOW_COLUMNS).alias("window")))
+    replies = materialise(
+        parsed.join(counted, "request_id", "left").selectExpr(
+            "request_id",
+            "semester",
+            f"if(total > {max_windows}, 'too_many', status) AS status",
+            "if(status = 'ok', coalesce(total, 0), NULL) AS total",
+        )
     )
-    listed = windows.groupBy("request_id").agg(in_order["window"].alias("windows"))
+    listable = wanted.join(replies.where("status = 'ok' AND total > 0"), "request_id", "left_semi")
+    return Answers(replies, _offers(listable, supply).join(runs, _RUN))
 
-    return (
-        parsed.join(totals, "request_id", "left")
-        .join(listed, "request_id", "left")
-        .withColumn("total", F.expr("if(status = 'ok', coalesce(total, 0), NULL)"))
-        .withColumn("status", F.when(F.col("total") > max_windows, "too_many").otherwise(F.col("status")))
-        .withColumn("windows", F.expr("if(status = 'ok', coalesce(windows, array()), NULL)"))
-        .select("request_id", "semester", "status", "total", "windows")
-    )
+
+def _windows(answers: Answers) -> DataFrame:
+    return label_windows(room_grid.expand_slots(answers.offers, "starts"), F.col("slots"))
 
 
-def reply_windows(replies: DataFrame) -> DataFrame:
-    """One row per window of each reply, with its `place` from 1."""
-    numbered = replies.select("request_id", F.posexplode("windows").alias("index", "entry"))
-    return numbered.selectExpr("request_id", "index + 1 AS place", "entry.*")
+def request_windows(answers: Answers) -> DataFrame:
+    """One row per window of each "ok" request, with its `place` in order of weekday, start, room and campus."""
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy(*window_order()))
+    return _windows(answers).select("request_id", place.alias("place"), *WINDOW_COLUMNS)
+
+
+def replies_with_windows(answers: Answers) -> DataFrame:
+    """The replies with an ordered array of their `windows`, which is null unless the status is "ok"."""
+    entry = F.struct(F.col("place"), F.struct(*WINDOW_COLUMNS).alias("window"))
+    listed = request_windows(answers).groupBy("request_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return answers.replies.join(listed, "request_id", "left").selectExpr(
+        *answers.replies.columns, "if(status = 'ok', coalesce(entries.window, array()), NULL) AS windows"
+    )
 
 
-def first_offers(replies: DataFrame) -> DataFrame:
-    """Each reply with only its earliest window; those columns are null if it lists none."""
-    earliest = (f"get(windows, 0).{name} AS {name}" for name in ("weekday", "start_time", "room", "campus"))
-    return replies.selectExpr("request_id", "status", "total", *earliest)
+def first_offers(answers: Answers) -> DataFrame:
+    """The replies with only their earliest window; those columns are null if there is none to offer."""
+    earliest = request_windows(answers).where("place = 1")
+    offered = answers.replies.join(earliest, "request_id", "left")
+    return offered.select("request_id", "status", "total", "weekday", "start_time", "room", "campus")

@@ -15,6 +15,7 @@ from termgrid.functions.clock import WEEK, WORKING_DAYS, listed_date
 from termgrid.functions.labels import is_physical_room, short_room
 from termgrid.functions.terms import MAX_TERMS
 from termgrid.functions.text import wildcard_regex
+from termgrid.operators.skew import spread
 
 MAIN_CAMPUS = "north"
 
@@ -120,7 +121,7 @@ def room_days(
     rooms = room_profile(schedule) if rooms is None else rooms
     days = observed_days(schedule) if days is None else days
     rows = schedule if semester is None else schedule.where(F.col("semester") == semester)
-    return free_days(in_each_term(rooms, observed_terms(rows)), rows, days)
+    return free_days(in_each_term(spread(rooms, "room"), observed_terms(rows)), rows, days)
 
 
 def expand_slots(df: DataFrame, mask: str = "slots") -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from termgrid.functions.clock import clock_label, meeting_id, weekday_ordinal
 from termgrid.functions.text import is_missing
 from termgrid.operators.matching import substring_join
-from termgrid.operators.skew import top
+from termgrid.operators.skew import join_summary, top
 from termgrid.sources.scratch import materialise
+from termgrid.sources.tables import term_list
 
 MAX_COURSES = 100
 
@@ -35,13 +36,16 @@ MEETING_COLUMNS = (
     "coreq",
 )
 
+# What a row is searched by. The code loses its space, so that `csci1060` finds `CSCI 1060U`.
+SEARCHED = ("replace(code, ' ')", "title", "room", "instructor", "schtype")
+
 # Every row is indexed under this token, which nobody can type. A search without words looks it up.
 _ANY_ROW = "*"
 
 
 def search_text(schedule: DataFrame) -> DataFrame:
-    """The searchable text of each row. The code loses its space, so that `csci1060` finds `CSCI 1060U`."""
-    text = "replace(code, ' ') || ' ' || title || ' ' || room || ' ' || instructor || ' ' || schtype"
+    """The `SEARCHED` values of each row, joined by spaces."""
+    text = " || ' ' || ".join(SEARCHED)
     return schedule.selectExpr("semester", "code", "title", f"{text} AS search_text")
 
 
@@ -60,10 +64,6 @@ def keyword_clauses(keywords: Column, strict: bool = False) -> Column:
     return F.when(F.size(alternatives) > 0, clauses).otherwise(F.array(F.sort_array(F.array_distinct(required))))
 
 
-def _holds_all(clause: Column | str, text: Column) -> Column:
-    return F.forall(clause, lambda word: text.contains(word))
-
-
 def keyword_match(texts: DataFrame, keywords: str, strict: bool = False) -> DataFrame:
     """The rows of `search_text` that match the keywords. No words match everything."""
     # The clauses are worked out once, on a single row, so that the scan is left with plain `contains` tests.
@@ -121,31 +121,35 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "semester", "keywords").distinct().withColumn("status", status)
 
 
+def _with_tokens(texts: DataFrame) -> DataFrame:
+    """One row per `token` of each lower-case `text`."""
+    return texts.selectExpr("*", f"explode(array_append(regexp_extract_all(text, '{WORD}', 0), '{_ANY_ROW}')) AS token")
+
+
+def _vocabulary(schedule: DataFrame) -> DataFrame:
+    """The distinct tokens with their `frequency`. Titles, rooms and names repeat, so each is split only once."""
+    values = schedule.selectExpr(f"stack({len(SEARCHED)}, {', '.join(SEARCHED)}) AS value").groupBy("value").count()
+    tokens = _with_tokens(values.selectExpr("lower(value) AS text", "count"))
+    return tokens.groupBy("token").agg(F.sum("count").alias("frequency"))
+
+
 def _clause_courses(clauses: DataFrame, schedule: DataFrame, max_courses: int) -> DataFrame:
     """The first matching codes of each distinct (semester, clause).
 
     Words never span a separator, so a text contains a word exactly when one of its own tokens does. Words are matched
     with the distinct tokens, and a clause is checked only against the rows that contain its rarest word.
     """
-    texts = (
-        search_text(schedule.join(clauses.select("semester").distinct(), "semester", "left_semi"))
-        .select("semester", "code", F.lower("search_text").alias("text"))
-        .distinct()
-    )
-    tokens = F.array_union(F.regexp_extract_all("text", F.lit(WORD), 0), F.lit([_ANY_ROW]))
-    postings = texts.withColumn("token", F.explode(tokens))
+    term_rows = schedule.where(F.col("semester").isin(term_list(clauses)))
     words = clauses.withColumn("word", F.explode_outer("clause")).fillna({"word": _ANY_ROW})
-    word_tokens = materialise(
-        substring_join(words.select("word").distinct(), "word", postings.groupBy("token").count(), "token")
-    )
-    frequencies = word_tokens.groupBy("word").agg(F.sum("count").alias("frequency"))
+    word_tokens = materialise(substring_join(words.select("word").distinct(), "word", _vocabulary(term_rows), "token"))
     rarest = (
-        words.join(frequencies, "word", "left")
+        join_summary(words, word_tokens.groupBy("word").agg(F.sum("frequency").alias("frequency")), "word", "left")
         .groupBy("semester", "clause")
-        .agg(F.min(F.struct("frequency", "word"))["word"].alias("word"))
+        .agg(F.expr("min(struct(frequency, word)).word AS word"))
     )
     lookups = materialise(rarest.join(word_tokens, "word").select("semester", "token", "clause"))
-    matching = postings.join(lookups, ["semester", "token"]).where(_holds_all("clause", F.col("text")))
+    texts = search_text(term_rows).selectExpr("semester", "code", "lower(search_text) AS text").distinct()
+    matching = _with_tokens(texts).join(lookups, ["semester", "token"]).where("forall(clause, w -> contains(text, w))")
     return top(matching.select("semester", "clause", "code").distinct(), ["semester", "clause"], ["code"], max_courses)
 
 
@@ -155,7 +159,7 @@ def _found_courses(validated: DataFrame, schedule: DataFrame, strict: bool, max_
     clauses = materialise(searches.withColumn("clause", F.explode(keyword_clauses(F.col("keywords"), strict))))
     # A code among a search's first few is among the first few of the clause that found it.
     found = _clause_courses(clauses.select("semester", "clause").distinct(), schedule, max_courses)
-    codes = clauses.join(found, ["semester", "clause"]).select("semester", "keywords", "code").distinct()
+    codes = join_summary(clauses, found, ["semester", "clause"]).select("semester", "keywords", "code").distinct()
     return top(codes, ["semester", "keywords"], ["code"], max_courses)
 
 
@@ -165,7 +169,7 @@ def request_hits(
     """One row per valid request and course found, with the course's `place` among the first `max_courses` by code."""
     validated = validate_requests(requests)
     found = _found_courses(validated, schedule, strict, max_courses)
-    return validated.join(found, ["semester", "keywords"]).select("request_id", "semester", "code", "place")
+    return join_summary(validated, found, ["semester", "keywords"]).select("request_id", "semester", "code", "place")
 
 
 def request_replies(requests: DataFrame, hits: DataFrame, meetings: DataFrame) -> DataFrame:

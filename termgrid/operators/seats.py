@@ -12,6 +12,7 @@ from termgrid.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, utc_date
 from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import is_full
 from termgrid.functions.terms import first_day
+from termgrid.operators.skew import join_summary
 
 SECTION = ["semester", "crn"]
 CHECKPOINT_DAYS = (-42, -28, -14, 0, 14)
@@ -49,7 +50,7 @@ def apply_polls(stored: DataFrame, polls: DataFrame) -> DataFrame:
     latest = latest_seats(polls).select(*SECTION, F.struct(*updated).alias("poll"))
     is_newer = F.struct("poll.polled_at", "poll.poll_id") > F.struct("polled_at", "poll_id")
     return (
-        stored.join(latest, SECTION, "left")
+        join_summary(stored, latest, SECTION, "left")
         .withColumn("poll", F.when(is_newer, F.col("poll")))
         .withColumns({name: F.coalesce(f"poll.{name}", name) for name in updated})
         .selectExpr(*stored.columns)

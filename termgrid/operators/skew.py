@@ -41,33 +41,52 @@ def set_fingerprint(member: str) -> Column:
     return F.expr(f"concat_ws(':', hex(bit_xor(xxhash64(1, {member}))), hex(bit_xor(xxhash64(2, {member}))))")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """A many-to-many inner join in which no task meets much more than `tile_rows` rows of one key from either side.
+def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:
+    """For the hashes of the large keys, the `_rows` and `_columns` of tiles to cut them into.
 
-    A large key is cut into a grid of tiles. A left row goes to one row of the grid and a right row to one column, so
-    each pair meets in exactly one tile. Both sides should be distinct, since equal rows share a tile.
+    The sizes only steer the partitioning, so they are gauged from about twenty rows per tile. At most `BROADCAST_ROWS`
+    keys are listed; any other key holds less than that fraction of the work and is joined in one piece.
     """
-    keys = list(keys)
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
-    grids = (
-        sides.groupBy(*keys)
+    one_in = max(tile_rows // 20, 1)
+
+    def gauge(side: DataFrame, is_left: bool) -> DataFrame:
+        counted = side.where(f"pmod(hash({', '.join(side.columns)}), {one_in}) = 0")
+        return counted.selectExpr(f"xxhash64({', '.join(keys)}) AS _key", f"{is_left} AS is_left")
+
+    return (
+        gauge(left, True)
+        .union(gauge(right, False))
+        .groupBy("_key")
         .agg(
-            F.expr(f"ceil(count_if(_left) / {tile_rows})").alias("_rows"),
-            F.expr(f"ceil(count_if(NOT _left) / {tile_rows})").alias("_columns"),
+            F.expr(f"1 + count_if(is_left) * {one_in} div {tile_rows} AS _rows"),
+            F.expr(f"1 + count_if(NOT is_left) * {one_in} div {tile_rows} AS _columns"),
         )
         .where("_rows * _columns > 1")
+        .orderBy(F.expr("-_rows * _columns"), "_key")
+        .limit(BROADCAST_ROWS)
     )
 
+
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """A many-to-many inner join in which a large key is shared out in tiles of about `tile_rows` rows a side.
+
+    A left row goes to one row of its key's grid of tiles and a right row to one column, so each pair meets in exactly
+    one tile. Both sides should be distinct, since equal rows share a tile.
+    """
+    grids = F.broadcast(_tile_grids(left, right, keys, tile_rows))
+    tile = [*keys, "_rows_at", "_columns_at"]
+
     def to_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        return side.join(grids, keys, "left").select(
+        sized = side.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _key").join(grids, "_key", "left")
+        placed = sized.selectExpr(
             *side.columns,
-            F.pmod(F.xxhash64(*side.columns), F.coalesce(own, F.lit(1))).alias(f"{own}_at"),
-            F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1)).alias(f"{other}_at"),
+            f"if({own} IS NULL, 0, pmod(xxhash64({', '.join(side.columns)}), {own})) AS {own}_at",
+            f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}_at",
         )
+        return spread(placed, *tile)
 
-    tile = [*keys, "_rows_at", "_columns_at"]
-    left_tiles, right_tiles = to_tiles(left, "_rows", "_columns"), to_tiles(right, "_columns", "_rows")
-    return spread(left_tiles, *tile).join(spread(right_tiles, *tile), tile).drop("_rows_at", "_columns_at")
+    joined = to_tiles(left, "_rows", "_columns").join(to_tiles(right, "_columns", "_rows"), tile)
+    return joined.drop("_rows_at", "_columns_at")
 
 
 def ordered_pairs(members: DataFrame, keys: Sequence[str], member: str, names: tuple[str, str]) -> DataFrame:

@@ -7,6 +7,7 @@ from termgrid.functions.codes import subject_of
 from termgrid.functions.terms import calendar_year
 from termgrid.operators.enrolment import GROWTH_SINCE, undergraduate_lectures
 from termgrid.operators.matching import wildcard_join
+from termgrid.sources.scratch import materialise
 
 _PERSON = ["subject", "instructor"]
 
@@ -15,7 +16,8 @@ def listed_instructors(rows: DataFrame, patterns: DataFrame, staff_list: str) ->
     """The distinct (subject, instructor) of `rows` whose name matches a pattern on that subject's `staff_list`."""
     on_list = patterns.where(F.col("staff_list") == staff_list).select("subject", "name_pattern").distinct()
     names = rows.select(*_PERSON).distinct()
-    return wildcard_join(on_list, "name_pattern", names, "instructor", ["subject"]).select(*_PERSON).distinct()
+    matched = wildcard_join(on_list, "name_pattern", names, "instructor", ["subject"])
+    return materialise(matched.select(*_PERSON).distinct())
 
 
 def cohort_students(schedule: DataFrame, patterns: DataFrame, staff_list: str = "cohort") -> DataFrame:

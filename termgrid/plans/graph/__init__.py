@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrid.operators import centrality, communities, graph
+from termgrid.operators import centrality, communities, graph, triangles
 from termgrid.sources.tables import load_schedule
 
 
@@ -33,4 +33,4 @@ def instructor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instructor_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly knit each instructor's circle is; a low value marks those who bridge separate groups."""
-    return graph.instructor_triangles(graph.memberships(load_schedule(spark, data_dir)))
+    return triangles.instructor_triangles(graph.memberships(load_schedule(spark, data_dir)))

@@ -97,4 +97,4 @@ def room_request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def room_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that answer each request, in order."""
     requests, schedule = load(spark, data_dir, "room_requests"), load_schedule(spark, data_dir)
-    return room_requests.reply_windows(room_requests.answer_requests(requests, schedule))
+    return room_requests.request_windows(room_requests.answer_requests(requests, schedule))

@@ -4,18 +4,23 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-T = TypeVar("T")
+K, T = TypeVar("K"), TypeVar("T")
 
 # None of these changes a result, so the library also runs on a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Timetables and listings compress about twentyfold, so Spark's usual minimum sizes would leave cores idle.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,10 +32,13 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
+        }
         return {name: future.result() for name, future in running.items()}
 
 

@@ -1,32 +1,34 @@
 """Small file operations through Hadoop's file system API, so that every path Spark can read works here too."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, with the scheme of the file system that Spark would use for it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -34,7 +36,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,11 +46,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that readers see whole or not at all: it is written under a hidden name and then renamed."""
-    file_system, hidden = _locate(spark, f"{folder}/_{name}")
+    file_system, hidden = locate(spark, f"{folder}/_{name}")
     stream = file_system.create(hidden)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(hidden, _locate(spark, f"{folder}/{name}")[1]):
+    if not file_system.rename(hidden, locate(spark, f"{folder}/{name}")[1]):
         raise OSError(f"Could not create {folder}/{name}")

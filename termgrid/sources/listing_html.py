@@ -6,7 +6,10 @@ rules for tables and only returns text; Spark expressions interpret it (see `ope
 
 import html
 import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 
@@ -29,117 +32,119 @@ SECTION_TYPE = pa.struct(
 )
 _SECTIONS_PER_BATCH = 2_000
 
-_CELLS = {"td", "th", "caption"}
-_ROW_BREAKS = {"thead", "tbody", "tfoot", "colgroup", "col"}
+# The element that each part of a table belongs in. Row groups only matter because they end the open row.
+_PARENTS = {"tr": "table", "caption": "table", "td": "tr", "th": "tr"}
+_ROW_GROUPS = ("thead", "tbody", "tfoot", "colgroup", "col")
 _RAW_TEXT = ("script", "style", "textarea", "title")
+
 _MARKUP = re.compile(
-    "(<(?:"
+    "(<(?:/[a-z]++>|"
     + "".join(rf"{tag}(?=[\s/>])[^>]*>.*?(?=</{tag}[\s/>]|\Z)|" for tag in _RAW_TEXT)
-    + r"""/?[a-z](?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
+    + r"""/?[a-z][^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?)?+[^>=]*+)*+>?"""
     + r"|!--(?:-?>|.*?(?:--!?>|\Z))"
     + r"|(?:[!?]|/(?!\Z))[^>]*+>?))",
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_TAG_NAME = re.compile(r"<(/?)([^\s/>]*)")
+_TAG_NAME = re.compile(rf"<(/?)({'|'.join(['table', *_PARENTS, *_ROW_GROUPS, *_RAW_TEXT])})(?=[\s/>])", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
+@dataclass(slots=True)
 class _Element:
-    """A table part. Its text is `texts[start:stop]` and its descendants are `elements[first:last]` of the page."""
-
-    __slots__ = ("tag", "classes", "start", "stop", "first", "last")
+    """A part of a table. It spans the page's `texts[start:stop]`; `stop` stays None if the page ends inside it."""
 
-    def __init__(self, tag: str, classes: list[str], start: int, first: int):
-        self.tag, self.classes, self.start, self.first = tag, classes, start, first
-        self.stop = self.last = None
+    tag: str
+    classes: list[str]
+    start: int
+    stop: int | None = None
 
 
 def _read_tag(markup: str) -> tuple[str, bool, list[str]] | None:
-    """Name, whether it is an end tag, and classes; None for markup that has no bearing on tables."""
+    """Name, whether it is an end tag, and classes; None for markup that has no bearing on tables or is cut off."""
     opening = _TAG_NAME.match(markup)
-    tag, is_end = opening[2].lower(), bool(opening[1])
-    if tag in _RAW_TEXT and not is_end:
-        return tag, False, []
-    if tag not in {"table", "tr", *_CELLS, *_ROW_BREAKS} or not markup.endswith(">"):
+    if not opening or ">" not in markup:
         return None
     attributes = _ATTRIBUTE.findall(markup, opening.end())
-    return tag, is_end, next(("".join(value).split() for name, *value in attributes if name.lower() == "class"), [])
+    classes = next(("".join(value).split() for name, *value in attributes if name.lower() == "class"), [])
+    return opening[2].lower(), bool(opening[1]), classes
 
 
 class _Page:
-    """The tables, rows and cells of a page in document order, with the texts between its tags."""
+    """The tables, rows and cells of a page, by tag and in document order, with the texts between its tags."""
 
     def __init__(self, source: str):
         pieces = _MARKUP.split(source.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
-        self.texts = [html.unescape(text) if "&" in text else text for text in pieces[::2]]
-        self.elements: list[_Element] = []
-        self._open: list[_Element] = []
-        tags = {markup: _read_tag(markup) for markup in set(pieces[1::2])}
-        for at, markup in enumerate(pieces[1::2], start=1):
-            if tags[markup]:
-                tag, is_end, classes = tags[markup]
-                if is_end and tag not in _ROW_BREAKS:
+        self.texts = texts = [html.unescape(text) if "&" in text else text for text in pieces[::2]]
+        self.root = _Element("html", [], 0)
+        self._elements: dict[str, list[_Element]] = defaultdict(list)
+        self._open = path = [self.root]
+        markups = pieces[1::2]
+        tags = {markup: _read_tag(markup) for markup in set(markups)}
+        for at, found in enumerate(map(tags.get, markups), start=1):
+            if found:
+                tag, is_end, classes = found
+                if is_end and path[-1].tag == tag:
+                    path.pop().stop = at
+                elif is_end:
                     self._end(tag, at)
                 elif tag in _RAW_TEXT:
-                    self.texts[at] = markup.partition(">")[2]
-                else:
-                    self._start(tag, classes, at)
-            if self.texts[at] and self._open and self._open[-1].tag not in _CELLS:
+                    texts[at] = markups[at - 1].partition(">")[2]
+                elif path[-1].tag == _PARENTS.get(tag) or self._make_room(tag, at):
+                    path.append(_Element(tag, classes, at))
+                    self._elements[tag].append(path[-1])
+            if texts[at] and path[-1].tag in ("tr", "table") and texts[at].strip(" \t\n\f"):
                 self._move_before_table(at)
+        self._starts = {tag: [element.start for element in found] for tag, found in self._elements.items()}
 
-    def _start(self, tag: str, classes: list[str], at: int) -> None:
-        """Open an element, first closing those that it cannot be inside and adding a row that a cell lacks."""
+    def _make_room(self, tag: str, at: int) -> bool:
+        """Close what a start tag cannot be inside, and add a row that a cell lacks. False if the tag opens nothing."""
         if tag == "table":
-            if self._open and self._open[-1].tag not in _CELLS:
+            if self._open[-1].tag in ("tr", "table"):
                 self._end("table", at)
-        elif not self._open:
-            return
-        else:
-            parent = "tr" if tag in ("td", "th") else "table"
-            while self._open[-1].tag not in (parent, "table"):
-                self._close(at)
-            if self._open[-1].tag != parent:
-                self._start(parent, [], at)
-        if tag not in _ROW_BREAKS:
-            self.elements.append(_Element(tag, classes, at, len(self.elements) + 1))
-            self._open.append(self.elements[-1])
+            return True
+        if self._open[-1] is self.root:
+            return False
+        parent = _PARENTS.get(tag, "table")
+        while self._open[-1].tag not in (parent, "table"):
+            self._open.pop().stop = at
+        if self._open[-1].tag != parent:
+            self._open.append(_Element(parent, [], at))
+            self._elements[parent].append(self._open[-1])
+        return tag in _PARENTS
 
     def _end(self, tag: str, at: int) -> None:
         """Close the innermost table's open `tag` with all that it holds. A stray end tag does nothing."""
-        for element in reversed(self._open):
-            if element.tag == tag:
-                while element.stop is None:
-                    self._close(at)
-            if element.tag in (tag, "table"):
-                return
-
-    def _close(self, at: int) -> None:
-        element = self._open.pop()
-        element.stop, element.last = at, len(self.elements)
+        if tag in _ROW_GROUPS:
+            self._make_room(tag, at)
+        nearest = next((element for element in reversed(self._open) if element.tag in (tag, "table")), self.root)
+        while nearest.tag == tag and nearest.stop is None:
+            self._open.pop().stop = at
 
     def _move_before_table(self, at: int) -> None:
         """Text in a table but outside its cells belongs in front of the table."""
-        if self.texts[at].strip(" \t\n\f"):
-            table = next(element for element in reversed(self._open) if element.tag == "table")
-            self.texts[table.start - 1] += self.texts[at]
-            self.texts[at] = ""
+        table = next(element for element in reversed(self._open) if element.tag == "table")
+        self.texts[table.start - 1] += self.texts[at]
+        self.texts[at] = ""
 
     def text(self, element: _Element) -> str:
         return "".join(self.texts[element.start : element.stop]).strip(WHITE_SPACE)
 
     def find(self, within: _Element, tag: str, css_class: str | None = None) -> list[_Element]:
-        found = [element for element in self.elements[within.first : within.last] if element.tag == tag]
+        """The elements with another tag than `within` that lie inside it, at any depth."""
+        starts = self._starts.get(tag, [])
+        first, last = bisect_left(starts, within.start), bisect_left(starts, within.stop or len(self.texts))
+        found = self._elements[tag][first:last]
         return [element for element in found if css_class in element.classes] if css_class else found
 
 
 def split_page(source: str | None) -> list[dict]:
     """The sections of a page. A row holding a `th` opens one; the next row is its detail and the rest are notes."""
     page = _Page(source or "")
-    listing = next((e for e in page.elements if e.tag == "table" and LISTING_CLASS in e.classes), None)
-    if listing is None:
+    listings = page.find(page.root, "table", LISTING_CLASS)
+    if not listings:
         return [{"pos": NO_LISTING, "notes": [], "captioned": []}]
     sections = []
-    for row in page.find(listing, "tr"):
+    for row in page.find(listings[0], "tr"):
         if headers := page.find(row, "th"):
             sections.append({"pos": len(sections), "header": page.text(headers[0]), "notes": [], "captioned": []})
         elif sections and "detail" in sections[-1]:

@@ -6,12 +6,22 @@ result, so that Spark broadcasts it only when it really is small.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from termgrid.session import run_together
+from termgrid.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session without one falls back to a temporary folder."""
@@ -30,16 +40,42 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/termgrid-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. A stream would otherwise pile them up."""
+    made: list[str] = []
+    token = _temporary_paths.set(made)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+        for path in made:
+            file_system, location = files.locate(spark, path)
+            file_system.delete(location, True)
+
+
 def materialise(df: DataFrame) -> DataFrame:
     """Compute `df` once, and return it as a scan of a scratch table."""
     path = new_folder(df.sparkSession, "step")
-    df.write.parquet(path)
+    # Dictionary encoding would make a table with many rows look small enough to broadcast.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    _temporary_paths.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialise_counting(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """`materialise`, and count the rows that meet `condition` in the same job: the stop test of an iteration."""
+def materialise_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialise` independent tables side by side."""
+    actions = {index: partial(materialise, table) for index, table in enumerate(tables)}
+    return list(run_together(tables[0].sparkSession, actions).values())
+
+
+def materialise_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """`materialise`, and compute one aggregate of the rows in the same job: the stop test of an iteration."""
     observation = Observation()
-    matches = F.count_if(F.lit(True) if condition is None else condition)
-    stored = materialise(df.observe(observation, matches.alias("matches")))
-    return stored, observation.get["matches"]
+    stored = materialise(df.observe(observation, measure.alias("measure")))
+    return stored, observation.get["measure"]
+
+
+def materialise_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """`materialise`, and count the rows that meet `condition` in the same job."""
+    return materialise_measuring(df, F.expr(f"count_if({condition})"))

@@ -32,11 +32,11 @@ def write_json(folder: str, name: str, df: DataFrame, keep_nulls: bool = True) -
 
 def _plain_decimal(name: str) -> Column:
     """A number's shortest decimal form. Spark would write very small and very large ones with an exponent."""
-    mantissa, exponent = f"split_part(abs({name}), 'E', 1)", f"try_cast(split_part({name}, 'E', 2) AS int)"
+    mantissa, exponent = f"split_part(abs({name}), 'E', 1)", f"int(get(split({name}, 'E'), 1))"
     digits, sign = f"trim(TRAILING '0' FROM replace({mantissa}, '.'))", f"if({name} < 0, '-', '')"
     padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
     return F.expr(
-        f"""CASE WHEN {name} = 0 OR abs({name}) BETWEEN 1e-3 AND 1e6 OR {exponent} IS NULL THEN string({name})
+        f"""CASE WHEN {exponent} IS NULL THEN string({name})
                  WHEN {exponent} < 0 THEN {sign} || '0.' || repeat('0', -{exponent} - 1) || {digits}
                  ELSE {sign} || overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0) END"""
     )

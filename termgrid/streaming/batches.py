@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from termgrid.operators.skew import join_summary
 from termgrid.sources import files
 from termgrid.sources.snapshots import Draft
 from termgrid.sources.tables import gather_terms, read_table, term_list, write_table
@@ -68,16 +69,15 @@ def keep_summary(
 
     The summary of one value of `keys`, which include the term, must depend only on input rows with that value.
     """
-    keys = list(keys)
 
     def update(batch: DataFrame, batch_id: int, draft: Draft) -> None:
         arrived = append_to_log(root, "log", batch, batch_id)
         terms, touched = term_list(arrived), arrived.select(*keys).distinct()
         history = read_log(batch.sparkSession, root, "log", arrived.schema, before=batch_id)
-        earlier = history.where(F.col("semester").isin(terms)).join(touched, keys, "left_semi")
+        earlier = join_summary(history.where(F.col("semester").isin(terms)), touched, keys, "left_semi")
         rows = summarise(arrived.unionByName(earlier))
         if (stored := stored_terms(draft, name, terms)) is not None:
-            rows = rows.unionByName(stored.join(touched, keys, "left_anti"))
+            rows = rows.unionByName(join_summary(stored, touched, keys, "left_anti"))
         draft.replace_terms(name, gather_terms(rows), terms)
 
     return start(stream, root, publishing(root, update), interval)

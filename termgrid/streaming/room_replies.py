@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from termgrid.jobs.replies import error_text
 from termgrid.operators.room_requests import answer_requests, first_offers
 from termgrid.operators.rooms import observed_days, room_profile
-from termgrid.sources.scratch import materialise
+from termgrid.sources.scratch import materialise, temporary_tables
 from termgrid.streaming.batches import append_to_log, read_log, start
 
 REPLY_SCHEMA = (
@@ -32,7 +32,8 @@ def keep_replying(requests: DataFrame, schedule: DataFrame, root: str, interval:
     def reply(batch: DataFrame, batch_id: int) -> None:
         answered = read_replies(batch.sparkSession, root, before=batch_id).select("request_id")
         unanswered = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
-        offers = first_offers(answer_requests(unanswered, schedule, rooms, days))
-        append_to_log(root, "replies", offers.select("*", error_text(F.col("total"))), batch_id)
+        with temporary_tables(batch.sparkSession):
+            offers = first_offers(answer_requests(unanswered, schedule, rooms, days))
+            append_to_log(root, "replies", offers.select("*", error_text(F.col("total"))), batch_id)
 
     return start(requests, root, reply, interval)

@@ -4,7 +4,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from termgrid.operators import centrality, communities, graph
+from termgrid.operators import centrality, communities, graph, triangles
 from termgrid.plans import graph as queries
 from termgrid.plans import plain_sql
 from tests.builders import row, write_tables
@@ -45,6 +45,13 @@ def test_awkward_shapes(spark, shapes_dir, name):
     assert_matches_sql(getattr(queries, name)(spark, shapes_dir), shapes_dir, plain_sql(name))
 
 
+def test_components_when_no_task_sees_more_than_a_few_edges(spark):
+    nodes = spark.range(120).selectExpr("string(id) AS node")
+    edges = spark.range(119).where("id % 40 != 39").selectExpr("string(id) AS a", "string(id + 1) AS b")
+    labels = {(int(node) // 40, label) for node, label in graph.connected_components(nodes, edges, 2).collect()}
+    assert len(labels) == len({label for _, label in labels}) == 3
+
+
 def test_edges_come_heaviest_first(spark, tiny_dir):
     weights = [edge.weight for edge in queries.instructor_edges(spark, tiny_dir).collect()]
     assert len(set(weights)) > 1 and weights == sorted(weights, reverse=True)
@@ -91,6 +98,6 @@ def test_a_course_with_very_many_instructors_is_never_expanded_to_pairs(spark):
     members = spark.range(heads).selectExpr("concat('Name ', id) AS instructor", "'CSCI 1060U' AS code")
     assert graph.connected_instructors(members).first().instructors == heads
     assert graph.instructor_components(members).first().component_size == heads
-    assert graph.instructor_triangles(members).first().triangles == (heads - 1) * (heads - 2) // 2
+    assert triangles.instructor_triangles(members).first().triangles == (heads - 1) * (heads - 2) // 2
     assert communities.instructor_communities(members).first().community_size == heads
     assert centrality.instructor_centrality(members, tolerance=0.1).first().score == pytest.approx(1 / heads)

@@ -116,7 +116,8 @@ def test_durations_are_read_exactly_however_long(spark):
 
 @pytest.mark.parametrize(("limit", "status"), [(80, "ok"), (79, "too_many")])
 def test_the_reply_limit_never_changes_the_total(spark, week, limit, status):
-    (reply,) = room_requests.answer_requests(requests_of(spark, {}), week, max_windows=limit).collect()
+    answers = room_requests.answer_requests(requests_of(spark, {}), week, max_windows=limit)
+    (reply,) = room_requests.replies_with_windows(answers).collect()
     assert (reply.status, reply.total, reply.windows is None) == (status, 80, status != "ok")
 
 
