@@ -77,7 +77,11 @@ def _scan(spark: SparkSession, folder: str, out: str, terms: str = "all") -> Non
 
 @_command("ingest")
 def _ingest(
-    pages: DataFrame, out: str, terms: str | None = None, subjects: str | None = None, campus_prefix: str = CAMPUS_PREFIX
+    pages: DataFrame,
+    out: str,
+    terms: str | None = None,
+    subjects: str | None = None,
+    campus_prefix: str = CAMPUS_PREFIX,
 ) -> None:
     """Load the newest crawl of each term into a timetable."""
     ingest.ingest_schedule(pages, out, terms, subjects, campus_prefix)

@@ -21,10 +21,13 @@ _ORIGIN = {"fetched_at": "timestamp", "polled_at": "timestamp", "poll_id": "bigi
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items() if name not in rows.columns})
+    absent = {name: F.lit(None).cast(kind) for name, kind in _ORIGIN.items() if name not in rows.columns}
+    return rows.withColumns(absent)
 
 
-def _rewrite_terms(draft: Draft, initial: DataFrame, terms: list[str], change: Callable[[DataFrame], DataFrame]) -> None:
+def _rewrite_terms(
+    draft: Draft, initial: DataFrame, terms: list[str], change: Callable[[DataFrame], DataFrame]
+) -> None:
     is_new, is_touched = "schedule" not in draft.tables, F.col("semester").isin(terms)
     stored = _with_origin(initial if is_new else draft.read("schedule"))
     changed = change(stored.where(is_touched))

@@ -25,7 +25,7 @@ def workload_reports(
     since: str = workload.WORKLOAD_SINCE,
     per_section: bool = False,
 ) -> dict[str, DataFrame]:
-    """Match the roster to the timetable once, and write the CSV reports details, by_person, labs, courses and students."""
+    """Match the roster once, and write the CSV reports details, by_person, labs, courses and students."""
     details = materialise(workload.workload_details(schedule, roster, academic_years, since, per_section))
     years = materialise(workload.workload_year_totals(details))
     reports = {

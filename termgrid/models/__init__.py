@@ -1,3 +1,3 @@
-"""Models learnt from the timetable. Each returns its predictions beside the truth, and can be scored against a baseline."""
+"""Models learnt from the timetable. Those that predict can be scored on held-out terms against a baseline."""
 
 HELD_OUT_FROM = "202101"

@@ -14,7 +14,9 @@ MIN_EXAMPLES = 30
 _RIDGE = 1e-4
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: Column, fallback: Column, family: str = "gaussian") -> Column:
+def fit(
+    examples: DataFrame, features: Sequence[str], label: Column, fallback: Column, family: str = "gaussian"
+) -> Column:
     """Fit a linear or, with `family="binomial"`, a logistic model, and return its prediction from the same features."""
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     training = examples.select(vector.alias("features"), label.cast("double").alias("label"))

@@ -11,7 +11,7 @@ from termgrid.sources.scratch import materialise_counting
 
 
 def usage_profiles(schedule: DataFrame) -> DataFrame:
-    """Each used real room's `busy_slots` over all terms and days, and its `profile`: their share per slot of the day."""
+    """Each used real room's `busy_slots` over all terms and days, and its `profile`: their share per time of day."""
     per_slot = ", ".join(f"sum(bit_get(taken, {slot}))" for slot in range(SLOTS_PER_DAY))
     return (
         schedule.where(is_real_room())

@@ -50,7 +50,8 @@ def suggest_instructors(schedule: DataFrame, before: str = HISTORY_BEFORE, place
         .groupBy(*_PAIR)
         .agg(F.max("score").alias("score"))
     )
-    return top(candidates, ["code"], [F.desc("score"), "instructor"], places).select("code", "place", "instructor", "score")
+    best = top(candidates, ["code"], [F.desc("score"), "instructor"], places)
+    return best.select("code", "place", "instructor", "score")
 
 
 def score(suggestions: DataFrame, schedule: DataFrame, before: str = HISTORY_BEFORE) -> DataFrame:

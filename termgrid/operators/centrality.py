@@ -45,9 +45,11 @@ def _routes(links: DataFrame, people: DataFrame, damping: float) -> DataFrame:
     """
     hubs = materialise(links.select("code").distinct().selectExpr("code", "monotonically_increasing_id() AS hub"))
     courses = links.join(people, "instructor").join(hubs, "code")
-    return courses.selectExpr("id", "hub", f"{damping}D / strength AS gain", "0D AS base", "colleagues AS fan_out").union(
-        people.selectExpr("id", "-1 - id", f"-{damping}D * courses / strength", f"(1 - {damping}D) / strength", "courses")
+    course_routes = courses.selectExpr("id", "hub", f"{damping}D / strength", "0D", "colleagues")
+    own_routes = people.selectExpr(
+        "id", "-1 - id", f"-{damping}D * courses / strength", f"(1 - {damping}D) / strength", "courses"
     )
+    return course_routes.union(own_routes).toDF("id", "hub", "gain", "base", "fan_out")
 
 
 def instructor_centrality(members: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -69,6 +71,8 @@ def instructor_centrality(members: DataFrame, damping: float = DAMPING, toleranc
             totals = join(routes, state, "id").groupBy("hub").sum("share", "earlier").toDF("hub", "share", "earlier")
             extrapolated = f"{weight}D * (base + gain * share) + if(hub < 0, (1 - {weight}D) * earlier, 0)"
             received = join(routes, totals, "hub").groupBy("id")
-            state = received.agg(F.expr(f"sum({extrapolated}) AS share"), F.expr("sum(if(hub < 0, share, 0)) AS earlier"))
+            carried = F.expr("sum(if(hub < 0, share, 0)) AS earlier")
+            state = received.agg(F.expr(f"sum({extrapolated}) AS share"), carried)
         state = materialise(state)
-    return people.join(state, "id").selectExpr("instructor", "strength", f"share * strength / {head_count or 1} AS score")
+    score = f"share * strength / {head_count or 1} AS score"
+    return people.join(state, "id").selectExpr("instructor", "strength", score)

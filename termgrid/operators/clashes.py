@@ -112,7 +112,7 @@ def corequisite_conflicts(schedule: DataFrame) -> DataFrame:
         .where("coreq_code != code")
         .distinct()
     )
-    patterns = materialise(_lecture_patterns(schedule).drop("sections"))
+    patterns = materialise(_lecture_patterns(schedule).select("semester", "code", "pattern"))
     collide = """exists(pattern, a -> exists(coreq_pattern, b ->
         a.weekday = b.weekday AND a.start_minute < b.end_minute AND b.start_minute < a.end_minute))"""
     compared = (

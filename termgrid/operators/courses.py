@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from termgrid.functions.codes import NAMED_COURSE, named_courses
 from termgrid.operators.skew import join_summary
-from termgrid.sources.scratch import materialise, materialise_counting
-
-EDGE = ["code", "required_code"]
+from termgrid.sources.scratch import materialise
 
 # The parts of a prerequisite rule: a quoted course, a connective, or any other visible character.
 RULE_TOKEN = rf'(?U)"{NAMED_COURSE}"|(?i:and|or)|\S'
@@ -56,55 +54,7 @@ def prerequisite_edges(schedule: DataFrame) -> DataFrame:
     current = rules.join(last_offered, ["code", "semester"], "left_semi").withColumnRenamed("semester", "as_of_term")
     edges = current.select("code", F.explode(named_courses("prereq")).alias("required_code"), "as_of_term").distinct()
     dated = join_summary(edges, last_offered.toDF("required_code", "required_last_offered"), "required_code", "left")
-    return dated.select(*EDGE, "as_of_term", "required_last_offered")
-
-
-def prerequisite_closure(edges: DataFrame) -> DataFrame:
-    """Every course reachable from each course along the edges, with the fewest `hops`. Cycles are allowed.
-
-    Each pass extends the longest known paths by all known paths, which doubles the distance covered.
-    """
-    reach = 1
-    paths, longest = materialise_counting(edges.selectExpr(*EDGE, "1 AS hops"))
-    while longest:
-        extended = (
-            paths.where(F.col("hops") == reach)
-            .selectExpr("code", "required_code AS via")
-            .join(paths.withColumnRenamed("code", "via"), "via")
-            .selectExpr(*EDGE, f"hops + {reach} AS hops")
-        )
-        reach *= 2
-        shortest = paths.union(extended).groupBy(*EDGE).agg(F.min("hops").alias("hops"))
-        paths, longest = materialise_counting(shortest, f"hops = {reach}")
-    return paths
-
-
-def prerequisite_depth(schedule: DataFrame) -> DataFrame:
-    """The `depth` of the longest chain below each course; null where `status` is "on_cycle" or "behind_cycle".
-
-    Courses are peeled off as their last requirement is settled, which needs no more rows than there are edges. What
-    cannot be peeled leads into a cycle, and only that remainder is searched for the cycles themselves.
-    """
-    edges, unsettled = materialise_counting(prerequisite_edges(schedule).select(*EDGE))
-    chains = schedule.selectExpr("code", "0 AS depth")
-    depth, before = 0, None
-    while unsettled not in (0, before):
-        depth, before = depth + 1, unsettled
-        chains = chains.union(edges.selectExpr("code", f"{depth} AS depth"))
-        waiting = edges.selectExpr("code AS required_code")
-        edges, unsettled = materialise_counting(edges.join(waiting, "required_code", "left_semi"))
-
-    circular = (
-        prerequisite_closure(edges)
-        .groupBy("code")
-        .agg(F.expr("if(bool_or(code = required_code), 'on_cycle', 'behind_cycle') AS status"))
-    )
-    return (
-        chains.groupBy("code")
-        .agg(F.max("depth").alias("depth"))
-        .join(circular, "code", "left")
-        .selectExpr("code", "coalesce(status, 'ok') AS status", "if(status IS NULL, depth, NULL) AS depth")
-    )
+    return dated.select("code", "required_code", "as_of_term", "required_last_offered")
 
 
 def _judge(rule: Column) -> Column:

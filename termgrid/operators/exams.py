@@ -63,7 +63,7 @@ def _conflicts(members: DataFrame) -> DataFrame:
 
 
 def _place_ready_courses(waiting: DataFrame, used: DataFrame) -> DataFrame:
-    """One pass: the memberships, with a `period`, of the waiting courses whose block has the turn in all their circles."""
+    """One pass: give a `period` to the memberships of each course whose block has the turn in all its circles."""
     turns = waiting.groupBy(*_CIRCLE).agg(F.min("block").alias("turn"))
     held_back = join_summary(waiting, turns, _CIRCLE).where("block != turn").select(*_COURSE)
     ready = waiting.join(held_back, _COURSE, "left_anti").selectExpr("*", "0L AS word", "0L AS bits")

@@ -67,7 +67,8 @@ def resolve_identities(schedule: DataFrame, roster: DataFrame) -> DataFrame:
     `source` is "timetable" or "roster", and `n_rows` counts the timetable rows spelt exactly like `name`. `person_id`
     is the same for all records of one person, and `person_name` is their roster name or else their commonest spelling.
     """
-    taught = materialise(schedule.where(is_named_instructor()).groupBy("instructor", subject_of().alias("subject")).count())
+    named = schedule.where(is_named_instructor())
+    taught = materialise(named.groupBy("instructor", subject_of().alias("subject")).count())
     spellings = taught.groupBy(F.col("instructor").alias("name")).agg(F.sum("count").alias("n_rows"))
     entries = roster.withColumn("name", full_name()).join(spellings, "name", "left").fillna({"n_rows": 0})
     records = materialise(
@@ -75,9 +76,9 @@ def resolve_identities(schedule: DataFrame, roster: DataFrame) -> DataFrame:
         .unionByName(entries.withColumn("source", F.lit("roster")), allowMissingColumns=True)
         .withColumn("form", name_form(F.col("name")))
     )
-    evidence = taught.select(name_form(F.col("instructor")).alias("form"), F.lit("subject").alias("kind"), "subject").union(
-        records.where("trim(email) != ''").selectExpr("form", "'email'", "lower(trim(email))")
-    )
+    subjects = taught.select(name_form(F.col("instructor")), F.lit("subject"), "subject")
+    addresses = records.where("trim(email) != ''").selectExpr("form", "'email'", "lower(trim(email))")
+    evidence = subjects.union(addresses).toDF("form", "kind", "value")
 
     forms = records.select("form").distinct()
     links = _unambiguous(materialise(_supported(materialise(_candidate_links(forms)), evidence)))

@@ -9,7 +9,7 @@ from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import is_named_instructor
 from termgrid.functions.terms import STANDARD_MONTHS, calendar_year, is_six_digits, term_month
 from termgrid.operators.intervals import disjoint_spans, timed
-from termgrid.operators.rooms import busy_weeks, expand_slots, matches
+from termgrid.operators.rooms import busy_weeks, matches
 
 
 def instructor_timetable(schedule: DataFrame, subject: str | None = None, name: str | None = None) -> DataFrame:

@@ -34,7 +34,9 @@ def substring_join(needles: DataFrame, needle: str, texts: DataFrame, text: str)
     return _candidates(needles, needle, texts, text, []).where(F.contains(text, needle))
 
 
-def wildcard_join(patterns: DataFrame, pattern: str, texts: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
+def wildcard_join(
+    patterns: DataFrame, pattern: str, texts: DataFrame, text: str, keys: Sequence[str] = ()
+) -> DataFrame:
     """The pairs of rows with equal `keys` in which the whole `text` matches the `pattern`, ignoring case.
 
     `%` is any text, `_` is one character, and nothing escapes.

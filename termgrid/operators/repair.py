@@ -82,10 +82,11 @@ def _proposed_times(movers: DataFrame, busy: DataFrame, attempt: int) -> DataFra
     new_start = f"{slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * i + offset"
     nearness = f"weekday != old_weekday, abs({new_start} - start_minute)"
     preference = nearness if attempt == 0 else f"hash({attempt}, class_id, weekday, i)"
+    option = f"struct({preference}, weekday, {new_start} AS start)"
     return (
         days.withColumn("starts", slots.slot_list("free"))
         .groupBy("class_id", "minutes")
-        .agg(F.expr(f"min(array_min(transform(starts, i -> struct({preference}, weekday, {new_start} AS start)))) AS best"))
+        .agg(F.expr(f"min(array_min(transform(starts, i -> {option}))) AS best"))
         .where("best IS NOT NULL")
         .selectExpr("class_id", "best.weekday", "best.start AS start_minute", "best.start + minutes AS end_minute")
         .withColumn("taken", slots.overlapped_slots(*SPAN))

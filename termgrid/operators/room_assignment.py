@@ -26,12 +26,13 @@ _DEMAND = ["semester", "weekday", *SPAN, "pool", "seats", "max_size"]
 
 
 def _demands(needs: DataFrame, rooms: DataFrame) -> DataFrame:
-    """The demands, each with its `missing` rooms and its `eligible` ones, which are numbered from `first` in the pool."""
+    """The demands, with how many rooms are `missing` and how many are `eligible`, from number `first` in the pool."""
 
     def rooms_where(condition: str) -> str:
         return f"aggregate(sizes, 0L, (total, step) -> total + if({condition}, step.count, 0))"
 
-    sizes = rooms.groupBy("pool", "size").count().groupBy("pool").agg(F.expr("collect_list(struct(size, count)) AS sizes"))
+    per_size = rooms.groupBy("pool", "size").count()
+    sizes = per_size.groupBy("pool").agg(F.expr("collect_list(struct(size, count)) AS sizes"))
     return (
         needs.groupBy(*_DEMAND)
         .agg(F.count("*").alias("missing"))
@@ -107,7 +108,7 @@ def allocate_rooms(
 
 
 def assign_missing_rooms(schedule: DataFrame, first_probes: int = FIRST_PROBES) -> DataFrame:
-    """Find a `new_room` for each meeting whose room is `TBA`: one that is free, large enough and known to its subject."""
+    """Find each meeting in room `TBA` a `new_room` that is free, large enough and known to its subject."""
     meeting = ["semester", "code", "crn", "weekday", *SPAN]
     needs = (
         timed(schedule.where(F.col("room") == TO_BE_ANNOUNCED))

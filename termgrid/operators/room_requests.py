@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions import slots
-from termgrid.functions.clock import typed_minute, weekday_ordinal
+from termgrid.functions.clock import typed_minute
 from termgrid.functions.codes import typed_courses
 from termgrid.functions.text import capture_int, is_missing, wildcard_regex
 from termgrid.operators import rooms as room_grid

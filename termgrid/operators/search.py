@@ -88,7 +88,7 @@ def course_meetings(schedule: DataFrame, courses: DataFrame) -> DataFrame:
 def found_meetings(
     schedule: DataFrame, semester: str, keywords: str, strict: bool = False, max_courses: int = MAX_COURSES
 ) -> DataFrame:
-    """All meetings, matching or not, of the first `max_courses` courses by code that have a matching row in the term."""
+    """All the term's meetings, matching or not, of the first `max_courses` courses by code with a matching row."""
     if not semester:
         raise ValueError("A term is required")
     if not keywords:

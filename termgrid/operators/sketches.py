@@ -35,7 +35,8 @@ def estimate_terms(summaries: DataFrame, terms: Terms) -> DataFrame:
 def estimate_periods(summaries: DataFrame) -> DataFrame:
     """The estimates for each term, each calendar year and all time, told apart by `grain`."""
     periods = F.expr("stack(3, 'term', semester, 'year', year, 'all', 'all') AS (grain, period)")
-    return summaries.withColumn("year", calendar_year()).select("*", periods).groupBy("grain", "period").agg(*_estimates())
+    in_periods = summaries.withColumn("year", calendar_year()).select("*", periods)
+    return in_periods.groupBy("grain", "period").agg(*_estimates())
 
 
 def class_size_quantiles(schedule: DataFrame) -> DataFrame:

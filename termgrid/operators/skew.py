@@ -37,7 +37,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str],
 
 
 def set_fingerprint(member: str) -> Column:
-    """An aggregate that names a set of distinct members with 128 bits, so equal sets are found without collecting them."""
+    """An aggregate that names a set of distinct members in 128 bits, to find equal sets without collecting them."""
     return F.expr(f"concat_ws(':', hex(bit_xor(xxhash64(1, {member}))), hex(bit_xor(xxhash64(2, {member}))))")
 
 

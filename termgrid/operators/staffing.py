@@ -39,7 +39,7 @@ def distinct_offerings(schedule: DataFrame, after: str = GROWTH_SINCE) -> DataFr
 
 
 def with_staff_class(offerings: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Add `staff_class`: "core" for names on the subject's core list, and "sessional" for all others, `TBA` included."""
+    """Add `staff_class`: "core" for names on the subject's core list, and "sessional" for all others, even `TBA`."""
     core = listed_instructors(offerings, patterns, "core").withColumn("staff_class", F.lit("core"))
     return offerings.join(core, _PERSON, "left").fillna({"staff_class": "sessional"})
 

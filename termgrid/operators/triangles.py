@@ -1,7 +1,7 @@
 """Triangles in the instructor graph, counted without listing those inside a course.
 
 A course with k instructors holds about k³/6 triangles. So each instructor is given a *home*, their largest course, and
-housemates are known to be linked. Only the *bridges*, the links between different homes, are listed. A triangle then has
+housemates are known to be linked. Only the *bridges*, the links between different homes, are listed. A triangle has
 
 * three housemates: these follow from the size of the home;
 * two housemates: these follow from how many bridges the third person has into their home;
@@ -21,7 +21,8 @@ def _bridges(housed: DataFrame) -> DataFrame:
 
     Every bridge has an end outside the home that is commonest on its course, so only those ends look for partners.
     """
-    commonest = housed.groupBy("code", "home").count().groupBy("code").agg(F.expr("max(struct(count, home)).home AS home"))
+    head_counts = housed.groupBy("code", "home").count()
+    commonest = head_counts.groupBy("code").agg(F.expr("max(struct(count, home)).home AS home"))
     outsiders = join_summary(housed, commonest, ["code", "home"], "left_anti").toDF("code", "guest_home", "guest")
     return (
         tiled_join(materialise(outsiders), housed, ["code"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termgrid.operators import courses
+from termgrid.operators import courses, prerequisite_graph
 from termgrid.sources.tables import load_schedule
 
 
@@ -18,12 +18,12 @@ def prerequisite_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prerequisite_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """All direct and indirect prerequisites of every course, with their distance."""
-    return courses.prerequisite_closure(prerequisite_edges(spark, data_dir))
+    return prerequisite_graph.prerequisite_closure(prerequisite_edges(spark, data_dir))
 
 
 def prerequisite_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """The longest prerequisite chain below each course, and the courses caught in circular prerequisites."""
-    return courses.prerequisite_depth(load_schedule(spark, data_dir))
+    return prerequisite_graph.prerequisite_depth(load_schedule(spark, data_dir), prerequisite_edges(spark, data_dir))
 
 
 def unmeetable_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:

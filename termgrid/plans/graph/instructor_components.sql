@@ -2,7 +2,8 @@ WITH RECURSIVE links AS MATERIALIZED {{instructor_neighbours}},
 reached(instructor, origin) AS (
     SELECT DISTINCT instructor, instructor
     FROM {{described_rows}}
-    WHERE semester >= '201109' AND is_named AND instructor NOT IN (SELECT instructor FROM links WHERE neighbour < instructor)
+    WHERE semester >= '201109' AND is_named
+      AND instructor NOT IN (SELECT instructor FROM links WHERE neighbour < instructor)
     UNION
     SELECT neighbour, origin FROM reached JOIN links USING (instructor) WHERE origin < neighbour
 )

@@ -57,7 +57,8 @@ def earliest_free_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def free_room_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maximal unbroken free stretches of every room, day and term."""
     runs = rooms.free_runs(rooms.room_days(load_schedule(spark, data_dir)))
-    return runs.selectExpr("semester", "room", "campus", "weekday", "i", "j", f"(j - i + 1) * {SLOT_MINUTES} AS minutes")
+    minutes = f"(j - i + 1) * {SLOT_MINUTES} AS minutes"
+    return runs.selectExpr("semester", "room", "campus", "weekday", "i", "j", minutes)
 
 
 def free_rooms_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

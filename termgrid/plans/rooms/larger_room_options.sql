@@ -1,5 +1,5 @@
 WITH booked AS (FROM {{described_rows}} WHERE in_real_room),
-rooms AS (SELECT room, max(capacity) AS size, regexp_replace(room, ' [^ ]*$', '') AS building FROM booked GROUP BY room),
+rooms AS (SELECT room, max(capacity) AS size, regexp_replace(room, ' [^ ]*$', '') AS building FROM booked GROUP BY ALL),
 full_meetings AS (
     SELECT DISTINCT semester, crn, room, weekday, start_minute, end_minute
     FROM booked WHERE is_timed AND actual >= capacity AND capacity > 0

@@ -1,6 +1,8 @@
 WITH pairs AS (
     SELECT DISTINCT *
-    FROM (SELECT semester, code, unnest(regexp_extract_all(coreq, '[A-Z]+ [0-9]{4}U')) AS coreq_code FROM class_schedule)
+    FROM (
+        SELECT semester, code, unnest(regexp_extract_all(coreq, '[A-Z]+ [0-9]{4}U')) AS coreq_code FROM class_schedule
+    )
     WHERE coreq_code != code
 ), lectures AS (FROM {{described_rows}} WHERE is_timed AND schtype = 'Lecture'),
 section_pairs AS (

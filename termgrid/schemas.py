@@ -1,6 +1,15 @@
 """Declared schemas of the input tables. Nothing in the library infers a schema."""
 
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 _TEXT, _INT, _LONG, _DOUBLE, _INSTANT = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
 

@@ -4,7 +4,7 @@
     <root>/versions/<version>.json    names the folders of each table; written last
 
 A job that stops before the last step leaves unlisted folders and nothing else. A snapshot that replaces a few terms
-lists the earlier folders for the rest, so its cost follows the change, not the table. A root takes one writer at a time.
+lists the earlier folders for the rest, so its cost follows the change, not the table. A root has one writer at a time.
 """
 
 import json

@@ -83,5 +83,5 @@ def keep_timetable_current(
     interval: str | None = None,
     campus_prefix: str = listings.CAMPUS_PREFIX,
 ) -> StreamingQuery:
-    """Publish the timetable and its lookups at `root` as pages land. Terms without a crawl keep their `initial` rows."""
+    """Publish the timetable and its lookups at `root` as pages land. Uncrawled terms keep their `initial` rows."""
     return start(pages, root, partial(refresh, initial=initial, root=root, campus_prefix=campus_prefix), interval)

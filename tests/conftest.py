@@ -14,7 +14,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
         "spark.log.level": "ERROR",
     }
     return start_session("local[*]", settings)

@@ -1,4 +1,4 @@
-"""Random input tables crowded with odd values. All names and addresses, and all corruption, are made up for the tests."""
+"""Random input tables crowded with odd values. All names, and all the damage to texts, are made up for the tests."""
 
 from random import Random
 
@@ -13,9 +13,10 @@ ODD_ROOMS = ["TBA", "TBA", "TBA", "tba", "", "Virtual Room", "VIRTUAL 2", "Hall\
 CAMPUSES = ["North Campus"] * 5 + ["NORTH SITE", "Downtown", "", None]
 FIRST_NAMES = ["Ann", "Bo", "Cy", "Élo", "Mary Jo", "Dee", "Eve"]
 LAST_NAMES = ["Ash", "Birch", "D'Oak", "van Elm", "Rotbart"]
-ODD_NAMES = ["TBA", "", "X Staff", "x staff", "Xi Ash", "ANN ASH", "Ann  Ash", "Ann B. Ash", "Ash Ann", "Bo\xa0Birch", "Z"]
+PLACEHOLDERS = ["TBA", "", "X Staff", "x staff"]
+ODD_NAMES = [*PLACEHOLDERS, "Xi Ash", "ANN ASH", "Ann  Ash", "Ann B. Ash", "Ash Ann", "Bo\xa0Birch", "Z"]
 TYPES = ["Lecture"] * 6 + ["Laboratory", "Tutorial", "Lecture & Lab", "LECTURE", ""]
-TITLES = ["Systems", "Theory; and Practice", 'The "C++" Lab', "Café 100%", " padded ", "two\nlines", "#1\r\n", "None", ""]
+TITLES = ["Systems", "Theory; Practice", 'The "C++" Lab', "Café 100%", " padded ", "two\nlines", "#1\r\n", "None", ""]
 DATES = ["Sep 08, 2016", "Dec 05, 2016", "Sep 08, 2021", "Oct 19, 2021", "Oct 21, 2021", "Dec 06, 2021"]
 ODD_DATES = [None, "TBA", "Feb 30, 2021", "Sep 8, 2016", "sep 08, 2016", "Sep 08, 2016\n", "Abc 08, 2016"]
 RULES = [
@@ -32,7 +33,7 @@ RULES = [
     "()",
     "",
 ]
-KEYWORDS = ["csci1060", "+lab", "+Hall", "+ash", "ash", "C++", "+", "++", "a", "10", "?!", "café", "systems/theory", "zz"]
+KEYWORDS = "csci1060 +lab +Hall +ash ash C++ + ++ a 10 ?! café systems/theory zz".split()
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -78,9 +79,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
         header = mostly([f"{pick(TITLES[:4])} - {random.randrange(95, 105)} - {pick(CODES)} - 00{pick('123')}"], ["?"])
         seats = mostly([seats_table(pick([20, 40]), pick([5, 20]))], ["", seats_table("n/a"), seats_table(2**31)])
         time = pick(["8:10 am - 9:30 am", "12:40 PM-2:00  pm", "12:00 am - 12:30 pm", "TBA", "8:10 am - noon"])
-        meeting = meeting_table(time, pick(["MW", "F", "TBA", "\xa0"]), pick(ROOMS), staff=pick(["A B (P), C D", "", ","]))
+        days, staff = pick(["MW", "F", "TBA", "\xa0"]), pick(["A B (P), C D", "", ",", "A\nB ( P )\xa0,(x y)"])
+        dates = pick(["Sep 08, 2016 - Dec 05, 2016", "TBA", "-", "a\xa0-b - c"])
+        meeting = meeting_table(time, days, pick(ROOMS), dates, staff=staff)
         nested = random.sample([seats, mostly([meeting, meeting * 2], ["", nested_table("Scheduled", *range(8))])], 2)
-        notes = random.sample(["** PRERQ: (CSCI 1030 min D)", "** PRERQ: or (PHY 1010)", "** COREQ: MATH 1020 x", "Hi"], 2)
+        notes = random.sample(["** PRERQ: (CSCI 1030 D)", "** PRERQ: or (PHY 1010)", "** COREQ: MATH 1020 x", "Hi"], 2)
         return mostly([section_html(header, "".join(nested), notes=notes)] * 4, [f"<tr><th>{header}</th></tr>"])
 
     def listing(page_id: int) -> dict:
@@ -121,7 +124,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
     def search_request(request_id: int) -> dict:
         keywords = " ".join(random.choices(KEYWORDS, k=random.randrange(5)))
         semester = mostly(TERMS, [None, "199909", *ODD_TERMS])
-        return {"request_id": request_id, "received_at": day(0), "semester": semester, "keywords": mostly([keywords], [None, " "])}
+        typed = mostly([keywords], [None, " "])
+        return {"request_id": request_id, "received_at": day(0), "semester": semester, "keywords": typed}
 
     def upload(upload_id: int) -> dict:
         extras = ["", "Teaching", '"a, b"', '"say ""hi"""', '"two\r\nlines"', 'in"side', '""', " x "]
@@ -143,7 +147,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "room_requests": with_copies([room_request(request_id) for request_id in range(300)]),
         "search_requests": with_copies([search_request(request_id) for request_id in range(200)]),
         "staff_roster": [
-            {"lastname": last, "firstname": first, "category": pick(["Teaching", None]), "faculty": pick(["Arts", None])}
+            {"lastname": last, "firstname": first, "category": pick(["Teaching", None]), "faculty": pick(["Law", None])}
             for last, first in people
         ],
         "roster_uploads": [upload(upload_id) for upload_id in range(60)],

@@ -46,7 +46,10 @@ def test_from_landed_files_to_answers(run, tmp_path):
         ("room-replies --room-requests @room_requests --schedule @class_schedule --out ./x", "room_replies"),
         ("search-replies --search-requests @search_requests --schedule @class_schedule --out ./x", "search_replies"),
         ("load-roster --uploads @roster_uploads --out ./x", "roster_records"),
-        ("workload --schedule @class_schedule --roster @staff_roster --academic-years @academic_years --out ./x", "labs"),
+        (
+            "workload --schedule @class_schedule --roster @staff_roster --academic-years @academic_years --out ./x",
+            "labs",
+        ),
         ("refresh --incoming-pages @listing_pages --schedule @class_schedule --store ./x", "versions"),
         ("watch-intake --incoming-pages @listing_pages --store ./x", "versions"),
         ("watch-seats --incoming-polls @seat_polls --store ./x", "versions"),

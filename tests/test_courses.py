@@ -1,10 +1,11 @@
 import ast
 import re
 from itertools import product
+from random import Random
 
 import pytest
 
-from termgrid.operators import courses
+from termgrid.operators import courses, prerequisite_graph
 from termgrid.plans import courses as queries
 from termgrid.plans import plain_sql
 from tests.builders import bag, read_rows, row, timetable, write_tables
@@ -57,6 +58,19 @@ def test_long_chains_shortcuts_and_cycles(spark, tmp_path, name):
     edges = [(n + 1, n) for n in range(1000, 1020)] + [(1020, 1003), (1010, 9999)]
     edges += [(2000 + n, 2000 + (n + 1) % 5) for n in range(5)] + [(2002, 1005), (3000, 3000)]
     edges += [(3000, 3500), (3500, 2001), (4000, 3000), (4000, 1020)]
+    random = Random(2)
+    edges += [(random.randrange(5000, 5100), random.randrange(5000, 5100)) for _ in range(125)]
     rows = [row(code=f"ART {code}U", prereq=f'("ART {required}U")') for code, required in edges]
     data_dir = write_tables(tmp_path, {"class_schedule": rows})
     assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, plain_sql(name))
+
+
+def test_depth_does_not_need_the_closure_of_a_large_tangle(spark):
+    spokes = spark.range(30_000)
+    edges = spokes.selectExpr("string(id) AS code", "'hub' AS required_code").union(
+        spokes.where("id % 3 = 0").selectExpr("'hub'", "string(id)")
+    )
+    assert bag(prerequisite_graph.prerequisite_depth(edges, edges), "status") == {
+        ("on_cycle",): 10_001,
+        ("behind_cycle",): 20_000,
+    }

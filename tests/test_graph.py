@@ -79,12 +79,13 @@ def test_communities_rival_the_grouping_by_subject(spark, sample_dir):
               FROM ({plain_sql("described_rows")}) WHERE semester >= '201109' GROUP BY ALL)
         GROUP BY ALL"""
     by_subject, links = dict(connect(sample_dir).sql(main_subjects).fetchall()), links_of(sample_dir)
-    found = {person.instructor: person.community for person in queries.instructor_communities(spark, sample_dir).collect()}
+    found = {name: community for name, community, _ in queries.instructor_communities(spark, sample_dir).collect()}
     assert modularity(links, found) >= 0.95 * modularity(links, by_subject)
 
 
 def test_communities_are_well_named_and_stay_within_components(spark, shapes_dir):
-    component = {name: piece for name, piece, _ in connect(shapes_dir).sql(plain_sql("instructor_components")).fetchall()}
+    components = connect(shapes_dir).sql(plain_sql("instructor_components")).fetchall()
+    component = {name: piece for name, piece, _ in components}
     groups = {}
     for person in queries.instructor_communities(spark, shapes_dir).collect():
         groups.setdefault((person.community, person.community_size), []).append(person.instructor)

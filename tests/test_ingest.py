@@ -37,7 +37,8 @@ def read_sections(spark, *sections):
 
 
 def assert_same(result, expected):
-    assert sorted(map(repr, dicts(result))) == sorted(repr({name: e[name] for name in result.columns}) for e in expected)
+    wanted = ({name: entry[name] for name in result.columns} for entry in expected)
+    assert sorted(map(repr, dicts(result))) == sorted(map(repr, wanted))
 
 
 @pytest.mark.parametrize("name", ["page_sections", "section_catalog", "section_requisites", "section_seats"])
@@ -109,7 +110,7 @@ def test_a_rendered_timetable_loads_back_exactly(spark, tiny_dir, tmp_path):
 
     rows = [entry | {"prereq": None, "coreq": None} for entry in read_rows(tiny_dir, "class_schedule")]
     terms = sorted({entry["semester"] for entry in rows})
-    pages = [page(n, *(render(r) for r in rows if r["semester"] == term), semester=term) for n, term in enumerate(terms)]
+    pages = [page(n, *(render(r) for r in rows if r["semester"] == t), semester=t) for n, t in enumerate(terms)]
     assert bag(ingest.ingest_schedule(pages_of(spark, *pages), str(tmp_path))) == bag(rows)
 
 

@@ -68,7 +68,7 @@ def test_any_text_survives_escaping(text):
     assert outline(f"{OPEN}<tr><th>{html.escape(text)}") == [(text.strip(WHITE_SPACE), None, [])]
 
 
-@given(st.lists(st.sampled_from([OPEN, "</table>", "<tr>", "</tr>", "<td>", "<th>", "</th>", "<caption>", "<", "x", '"'])))
+@given(st.lists(st.sampled_from([OPEN, *'</table> <tr> </tr> <td> <th> </th> <caption> </tbody> < x "'.split()])))
 def test_any_tag_soup_is_read_without_error(pieces):
     positions = [section["pos"] for section in split_page("".join(pieces))]
     assert positions in ([NO_LISTING], list(range(len(positions))))

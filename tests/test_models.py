@@ -43,7 +43,9 @@ def test_enrolment_forecast(spark, sample_dir, tmp_path):
 
 
 def test_full_risk(spark, sample_dir):
-    sql = "SELECT semester, code, crn, max(actual) >= max(capacity) FROM class_schedule GROUP BY ALL HAVING max(capacity) > 0"
+    sql = """
+        SELECT semester, code, crn, max(actual) >= max(capacity)
+        FROM class_schedule GROUP BY ALL HAVING max(capacity) > 0"""
     sections = connect(sample_dir).sql(sql).fetchall()
     share = mean(section[3] for section in sections if section[0] < "202101")
     result = predictions.section_full_risk(spark, sample_dir)
@@ -95,7 +97,7 @@ def test_models_answer_even_without_training_terms(spark):
 
 
 def test_suggestions_are_complete_new_and_ordered(spark, data_dir):
-    sql = f"SELECT DISTINCT code, instructor FROM ({plain_sql('described_rows')}) WHERE is_named AND semester < '201709'"
+    sql = f"SELECT code, instructor FROM ({plain_sql('described_rows')}) WHERE is_named AND semester < '201709'"
     history = set(connect(data_dir).sql(sql).fetchall())
     people, suggested = {person for _, person in history}, defaultdict(list)
     for suggestion in sorted(predictions.instructor_course_suggestions(spark, data_dir).collect()):
@@ -132,7 +134,8 @@ def test_room_clusters_are_tight_and_measured_from_their_means(spark, sample_dir
         usage[room][slot] = days
     result = predictions.room_usage_clusters(spark, sample_dir).collect()
     assert sorted((r.room, r.busy_slots) for r in result) == sorted((room, days.sum()) for room, days in usage.items())
-    profiles, labels = np.array([usage[r.room] / r.busy_slots for r in result]), np.array([r.cluster_id for r in result])
+    profiles = np.array([usage[r.room] / r.busy_slots for r in result])
+    labels = np.array([r.cluster_id for r in result])
     distances = np.linalg.norm(profiles - [profiles[labels == label].mean(axis=0) for label in labels], axis=1)
     np.testing.assert_allclose([r.distance for r in result], distances, atol=1e-12)
     assert set(labels) == {0, 1, 2, 3}
@@ -148,7 +151,9 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark):
 def test_distinct_counts_are_close(spark, data_dir):
     counts = "count(*), count(DISTINCT code), count(DISTINCT instructor), count(DISTINCT room)"
     periods = {"term": "semester", "year": "left(semester, 4)", "all": "'all'"}
-    sql = " UNION ALL ".join(f"SELECT '{g}', {p}, {counts} FROM class_schedule GROUP BY ALL" for g, p in periods.items())
+    sql = " UNION ALL ".join(
+        f"SELECT '{grain}', {period}, {counts} FROM class_schedule GROUP BY ALL" for grain, period in periods.items()
+    )
     estimates = sorted(timetable_queries.approx_distinct_counts(spark, data_dir).collect())
     for estimate, exact in zip(estimates, sorted(connect(data_dir).sql(sql).fetchall()), strict=True):
         assert estimate[:3] == exact[:3]

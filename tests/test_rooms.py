@@ -60,7 +60,9 @@ def test_each_argument_of_the_finder(week, changes, windows):
     assert free_rooms(week, replace(ONE_HOUR, **changes)).count() == windows
 
 
-@pytest.mark.parametrize("changes", [{"semester": ""}, {"hours": 0}, {"hours": 0.4, "truncate": True}, {"after": "noon"}])
+@pytest.mark.parametrize(
+    "changes", [{"semester": ""}, {"hours": 0}, {"hours": 0.4, "truncate": True}, {"after": "noon"}]
+)
 def test_senseless_searches_are_refused(changes):
     with pytest.raises(ValueError):
         replace(ONE_HOUR, **changes)

@@ -53,7 +53,8 @@ def greatest_capacity(rows, *key):
 
 def assert_rooms_are_well_assigned(result, rows):
     in_rooms = [r for r in rows if r["in_real_room"]]
-    sizes, pools, booked, given = greatest_capacity(in_rooms, "room"), defaultdict(set), defaultdict(list), defaultdict(list)
+    sizes = greatest_capacity(in_rooms, "room")
+    pools, booked, given = defaultdict(set), defaultdict(list), defaultdict(list)
     for r in in_rooms:
         pools[r["subject"]].add(r["room"])
         booked[r["semester"], r["weekday"], r["room"]] += [r] if r["is_timed"] else []

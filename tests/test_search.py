@@ -22,7 +22,8 @@ CASES = [
 
 
 def requests_of(spark, keywords):
-    rows = ({"request_id": n, "received_at": day(0), "semester": "201609", "keywords": k} for n, k in enumerate(keywords))
+    asked = {"received_at": day(0), "semester": "201609"}
+    rows = (asked | {"request_id": n, "keywords": typed} for n, typed in enumerate(keywords))
     return frame(spark, "search_requests", rows)
 
 
@@ -53,7 +54,8 @@ def test_words_match_deep_inside_long_texts_and_only_in_full(spark):
 def test_the_first_courses_by_code_are_kept_across_alternatives(spark):
     schedule = timetable(spark, *(row(code=f"ART {n}U", title="odd" if n % 2 else "even") for n in range(100, 250)))
     first = [f"ART {n}U" for n in range(100, 200)]
-    assert sorted({meeting.code for meeting in search.search_courses(schedule, "201609", "odd even").collect()}) == first
+    meetings = search.search_courses(schedule, "201609", "odd even").collect()
+    assert sorted({meeting.code for meeting in meetings}) == first
     hits = search.request_hits(requests_of(spark, ["odd even"]), schedule)
     assert sorted(bag(hits, "place", "code")) == list(enumerate(first, start=1))
 

@@ -66,7 +66,8 @@ def test_merged_roster_matches_applying_the_files_in_order(spark, data_dir):
     after = {key: person | {"upload_id": None, "outcome": "unchanged"} for key, person in before.items()}
     for record in sound_records(read_rows(data_dir, "roster_uploads")):
         key, details = (record["lastname"], record["firstname"]), {name: record[name] or None for name in FIELDS[2:]}
-        outcome = "inserted" if key not in before else "unchanged" if before[key] | details == before[key] else "updated"
+        old = before.get(key)
+        outcome = "inserted" if old is None else "unchanged" if old | details == old else "updated"
         after[key] = record | details | {"outcome": outcome}
     merged = queries.upsert_roster(spark, data_dir)
     assert bag(merged, *merged.columns) == bag(after.values(), *merged.columns)
