@@ -1,4 +1,7 @@
-"""Run the timetable jobs on paths. Commands that return rows print the first few, or write all of them with --out."""
+"""Run the timetable jobs on paths.
+
+A command that writes prints where its outputs are. One that finds rows prints the first few, or writes all with --out.
+"""
 
 import argparse
 import inspect
@@ -16,7 +19,7 @@ from termgrid.operators.listings import CAMPUS_PREFIX
 from termgrid.operators.workload import WORKLOAD_SINCE
 from termgrid.session import start_session
 from termgrid.sources import landing, snapshots
-from termgrid.sources.tables import read_table, stream_table, write_table
+from termgrid.sources.tables import read_table, stream_table
 from termgrid.sources.text_files import write_json
 from termgrid.streaming import intake, refresh, room_replies, seats
 
@@ -37,12 +40,11 @@ _TABLES = {
 }
 
 _HELP = {
-    **{name: "path of a Parquet table" for name in _TABLES},
+    **{name: "a Parquet table, or the output folder of a job that wrote it" for name in _TABLES},
     **{f"incoming_{name}": "folder in which Parquet files land" for name in _TABLES},
-    "schedule": "the timetable: a Parquet table or a snapshot store",
     "uploads": "a Parquet table of uploads, or a path or glob ending in .csv",
     "out": "output folder",
-    "store": "root folder of a snapshot store",
+    "store": "output folder that holds the snapshots",
     "terms": "comma-separated terms, or 'all' for winter and autumn of 2007 to 2021",
     "subjects": "comma-separated subjects; all if left out",
     "since": "first year or term",
@@ -50,7 +52,7 @@ _HELP = {
     "avoid": "comma-separated courses whose meetings to keep clear of, like 'csci3030, chem1010'",
     "flex": "least number of subjects that have used the room",
     "truncate": "drop a part slot from --hours instead of completing it",
-    "lookup_tables": "output folder of the lookups command, to avoid reading other terms",
+    "lookup_tables": "output folder of lookups or publish, to avoid reading other terms",
     "strict": "make +words bind all alternatives, not only the first",
     "per_section": "count each section once instead of each weekly meeting",
 }
@@ -72,7 +74,8 @@ def _land(pages: DataFrame, out: str) -> str:
 @_command("scan")
 def _scan(spark: SparkSession, folder: str, out: str, terms: str = "all") -> None:
     """Collect the HTML files in per-term folders into a table of pages, as one crawl."""
-    write_table(out, "pages", landing.as_crawl(landing.scan_pages(spark, folder, terms)))
+    with snapshots.publication(spark, out) as draft:
+        draft.write("pages", landing.as_crawl(landing.scan_pages(spark, folder, terms)))
 
 
 @_command("ingest")
@@ -101,6 +104,24 @@ def _version(spark: SparkSession, store: str) -> str:
     return snapshots.current_snapshot(spark, store).version
 
 
+@_command("path")
+def _path(spark: SparkSession, store: str, name: str) -> str:
+    """Print the folder that holds the current files of one of a job's outputs."""
+    return snapshots.current_snapshot(spark, store).path(name)
+
+
+@_command("show")
+def _show(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Read one of a job's output tables."""
+    return snapshots.current_snapshot(spark, store).read(name)
+
+
+@_command("superseded")
+def _superseded(spark: SparkSession, store: str) -> str:
+    """List the paths that only earlier snapshots use, for a retention job to expire."""
+    return "\n".join(snapshots.superseded_paths(spark, store))
+
+
 @_command("lookups")
 def _lookups(schedule: DataFrame, out: str) -> None:
     """Rebuild the six lookup tables."""
@@ -149,8 +170,10 @@ def _free_rooms(
 ) -> DataFrame:
     """Find rooms that are free for a duration."""
     wanted = room_finder.RoomSearch(term, hours, avoid, room, campus, weekdays, flex, capacity, after, before, truncate)
-    stored = lookups.read_room_lookups(schedule.sparkSession, lookup_tables) if lookup_tables else ()
-    return room_finder.free_rooms(schedule, wanted, *stored)
+    if not lookup_tables:
+        return room_finder.free_rooms(schedule, wanted)
+    stored = snapshots.current_snapshot(schedule.sparkSession, lookup_tables)
+    return room_finder.free_rooms(schedule, wanted, stored.read("rooms"), stored.read("days"))
 
 
 @_command("search")
@@ -298,10 +321,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _open(spark: SparkSession, option: str, value: object) -> object:
     """What a command receives for an option: the table or stream that a path stands for, or the value itself."""
-    if option == "schedule" and snapshots.latest_version(spark, value):
-        return snapshots.current_snapshot(spark, value).read("schedule").select(*schemas.SCHEDULE.names)
     if option == "uploads" and value.endswith(".csv"):
         return roster_jobs.read_roster_files(spark, value)
+    if option in _TABLES and snapshots.latest_version(spark, value):
+        return snapshots.current_snapshot(spark, value).read(option).select(*_TABLES[option].names)
     if option.startswith("incoming_"):
         return stream_table(spark, value, _TABLES[option.removeprefix("incoming_")])
     return read_table(spark, value, _TABLES[option]) if option in _TABLES else value
@@ -320,8 +343,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and given["out"]:
-        write_json(given["out"], given["command"].replace("-", "_"), result)
+        with snapshots.publication(spark, given["out"]) as draft:
+            write_json(draft.new_path(given["command"]), result)
+        print(draft.path(given["command"]))
     elif isinstance(result, DataFrame):
         result.show(PREVIEW_ROWS, truncate=False)
-    elif result is not None:
+    elif result is None:
+        published = snapshots.current_snapshot(spark, given.get("out") or given["store"])
+        print("\n".join(f"{published.root}/{folder}" for folder in sorted(published.folders())))
+    else:
         print(result)

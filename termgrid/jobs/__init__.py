@@ -1,5 +1,6 @@
 """Whole batch jobs: operators together with the tables and files that they write.
 
-A job takes DataFrames and an output folder, in which it owns a few named sub-folders and touches nothing else. It can
-be run again at any time, also after a stop. `python -m termgrid` runs the jobs on paths.
+A job takes DataFrames and an output folder, and publishes its named outputs there as one snapshot (see
+`sources.snapshots`). A rerun replaces them all at once, and a stop leaves the earlier ones in force.
+`python -m termgrid` runs the jobs on paths.
 """

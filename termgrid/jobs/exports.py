@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
 from termgrid.functions.terms import in_terms
-from termgrid.sources.tables import gather_terms, write_table
+from termgrid.sources.snapshots import publication
+from termgrid.sources.tables import gather_terms
 from termgrid.sources.text_files import read_export_records, write_export
 
 
 def export_schedule(schedule: DataFrame, folder: str) -> DataFrame:
-    """Write the whole timetable to `folder/export` as semicolon-separated text, and return its records read back."""
-    write_export(folder, "export", schedule)
-    return read_export_records(schedule.sparkSession, folder, "export")
+    """Write the whole timetable as the semicolon-separated text `export`, and return its records read back."""
+    with publication(schedule.sparkSession, folder) as draft:
+        write_export(draft.new_path("export"), schedule)
+    return read_export_records(schedule.sparkSession, draft.path("export"))
 
 
 def extract_subjects(
     schedule: DataFrame, folder: str, subjects: Subjects = None, terms: str | Iterable[str] = "all"
 ) -> DataFrame:
-    """Write the rows of the chosen subjects and terms to the table `folder/extract`, and return it read back."""
+    """Write the rows of the chosen subjects and terms as the table `extract`, and return it read back."""
     chosen = schedule.where(in_terms(terms) & in_subjects(subjects))
-    return write_table(folder, "extract", gather_terms(chosen), by_term=True)
+    with publication(schedule.sparkSession, folder) as draft:
+        return draft.write("extract", gather_terms(chosen), by_term=True)

@@ -7,23 +7,29 @@ from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
 from termgrid.functions.terms import Terms, in_terms
-from termgrid.jobs.lookups import TableWriter, write_lookups
+from termgrid.jobs.lookups import write_lookups
 from termgrid.operators import listings
 from termgrid.session import cached, run_together
-from termgrid.sources.snapshots import Draft, Snapshot
-from termgrid.sources.tables import gather_terms, write_table
+from termgrid.sources.snapshots import Draft, Snapshot, publication
+from termgrid.sources.tables import gather_terms
 
 
-def _load(pages: DataFrame, terms: Terms, subjects: Subjects, campus_prefix: str, write: TableWriter) -> DataFrame:
+def write_rejects(draft: Draft, sections: DataFrame) -> DataFrame:
+    """Write the pages and sections that cannot be loaded, each with its reason, as the table `rejects`."""
+    return draft.write("rejects", listings.rejects(sections).hint("rebalance"))
+
+
+def _load(draft: Draft, pages: DataFrame, terms: Terms, subjects: Subjects, campus_prefix: str) -> DataFrame:
     """Parse each term's newest crawl once, write its `schedule` and its `rejects`, and return the schedule."""
+    # Whatever the folder held was derived from the timetable that this load replaces.
+    draft.outputs.clear()
     newest = listings.latest_crawls(pages.where(in_terms(terms)))
     with cached(listings.read_sections(newest, campus_prefix)) as sections:
         rows = gather_terms(listings.timetable_rows(sections.where(in_subjects(subjects))))
-        writes = {
-            "schedule": partial(write, "schedule", rows, True),
-            "rejects": partial(write, "rejects", listings.rejects(sections).hint("rebalance"), False),
-        }
-        return run_together(pages.sparkSession, writes)["schedule"]
+        schedule, _ = run_together(
+            draft.spark, partial(draft.write, "schedule", rows, by_term=True), partial(write_rejects, draft, sections)
+        )
+    return schedule
 
 
 def ingest_schedule(
@@ -33,11 +39,12 @@ def ingest_schedule(
     subjects: Subjects = None,
     campus_prefix: str = listings.CAMPUS_PREFIX,
 ) -> DataFrame:
-    """Load the newest crawl of each term into `folder/schedule`, and return that table.
+    """Load the newest crawl of each term as the table `schedule`, and return it read back.
 
-    What cannot be read goes to `folder/rejects` with its reason instead of failing the load.
+    What cannot be read goes to the table `rejects` instead of failing the load.
     """
-    return _load(pages, terms, subjects, campus_prefix, partial(write_table, folder))
+    with publication(pages.sparkSession, folder) as draft:
+        return _load(draft, pages, terms, subjects, campus_prefix)
 
 
 def publish_snapshot(
@@ -48,11 +55,12 @@ def publish_snapshot(
     campus_prefix: str = listings.CAMPUS_PREFIX,
 ) -> Snapshot:
     """Build the timetable, its rejects and its six lookups aside, then make them current together."""
-    draft = Draft(pages.sparkSession, root)
-    write_lookups(_load(pages, terms, subjects, campus_prefix, draft.write), draft.write)
-    return draft.publish()
+    with publication(pages.sparkSession, root) as draft:
+        write_lookups(draft, _load(draft, pages, terms, subjects, campus_prefix))
+    return draft
 
 
 def quarantine(pages: DataFrame, folder: str) -> DataFrame:
-    """Check the pages of every crawl, not only the newest, and write what cannot be loaded to `folder/rejects`."""
-    return write_table(folder, "rejects", listings.rejects(listings.read_sections(pages)).hint("rebalance"))
+    """Check the pages of every crawl, not only the newest, and write and return the `rejects`."""
+    with publication(pages.sparkSession, folder) as draft:
+        return write_rejects(draft, listings.read_sections(pages))

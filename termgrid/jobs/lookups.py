@@ -1,61 +1,54 @@
 """Building the six lookup tables behind the room finder and the course search."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from termgrid.operators import rooms
 from termgrid.operators.search import search_text
 from termgrid.session import run_together
-from termgrid.sources.tables import gather_terms, read_table, write_table
+from termgrid.sources.snapshots import Draft, publication
+from termgrid.sources.tables import gather_terms
 
-# Stores a table under a name, with one folder per term or not, and returns it read back.
-TableWriter = Callable[[str, DataFrame, bool], DataFrame]
+LOOKUP_TABLES = ("slots", "days", "rooms", "availability", "search_text", "occupancy")
 
 
-def row_lookups(schedule: DataFrame) -> dict[str, DataFrame]:
-    """The two lookups whose rows for a term depend on that term alone."""
-    return {
-        "search_text": gather_terms(search_text(schedule)),
-        "occupancy": rooms.expand_slots(gather_terms(rooms.occupancy_masks(schedule))),
-    }
-
-
-def write_grid_lookups(schedule: DataFrame, write: TableWriter) -> dict[str, DataFrame]:
-    """Write the four lookups that describe the bookable grid. Rooms and days are judged over all terms."""
-    spark = schedule.sparkSession
-    tables = run_together(
-        spark,
-        {
-            "slots": lambda: write("slots", rooms.slot_table(spark), False),
-            "days": lambda: write("days", rooms.observed_days(schedule), False),
-            "rooms": lambda: write("rooms", rooms.room_profile(schedule), False),
-        },
+def _write_grid(draft: Draft, schedule: DataFrame) -> None:
+    """Write the four lookups that describe the bookable grid."""
+    _, days, profile = run_together(
+        draft.spark,
+        partial(draft.write, "slots", rooms.slot_table(draft.spark)),
+        partial(draft.write, "days", rooms.observed_days(schedule)),
+        partial(draft.write, "rooms", rooms.room_profile(schedule)),
+    )
+    cells = gather_terms(rooms.availability_masks(schedule, profile, days))
+    draft.write("availability", rooms.expand_slots(cells), by_term=True)
+
+
+def write_lookups(draft: Draft, schedule: DataFrame, changed: Sequence[str] | None = None) -> None:
+    """Bring the draft's lookups in line with `schedule`, of which only the `changed` terms differ if these are given.
+
+    The search text and occupancy of other terms can stay. Rooms and days span all terms, so the grid is always rebuilt.
+    """
+    if changed is None or "occupancy" not in draft.outputs:
+        rows, store = schedule, partial(draft.write, by_term=True)
+    else:
+        rows, store = schedule.where(F.col("semester").isin(changed)), partial(draft.replace_terms, terms=changed)
+    run_together(
+        draft.spark,
+        partial(_write_grid, draft, schedule),
+        partial(store, "search_text", gather_terms(search_text(rows))),
+        partial(store, "occupancy", rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))),
     )
-    cells = rooms.availability_masks(schedule, tables["rooms"], tables["days"])
-    return {**tables, "availability": write("availability", rooms.expand_slots(gather_terms(cells)), True)}
-
-
-def write_lookups(schedule: DataFrame, write: TableWriter) -> dict[str, DataFrame]:
-    """Write all six lookups, and return them read back."""
-    actions = {name: partial(write, name, table, True) for name, table in row_lookups(schedule).items()}
-    tables = run_together(schedule.sparkSession, {"grid": partial(write_grid_lookups, schedule, write), **actions})
-    return {**tables.pop("grid"), **tables}
 
 
 def build_lookup_tables(schedule: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Replace the tables slots, days, rooms, availability, search_text and occupancy in `folder`."""
-    return write_lookups(schedule, partial(write_table, folder))
-
-
-def read_room_lookups(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The stored rooms and days, with which the room finder reads only the term that it is asked about."""
-    profile = StructType.fromDDL("room string, campus string, flex bigint, capacity int")
-    days = StructType.fromDDL("weekday string")
-    return read_table(spark, f"{folder}/rooms", profile), read_table(spark, f"{folder}/days", days)
+    """Rebuild all six lookup tables in `folder`, and return them read back."""
+    with publication(schedule.sparkSession, folder) as draft:
+        write_lookups(draft, schedule)
+    return {name: draft.read(name) for name in LOOKUP_TABLES}
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:

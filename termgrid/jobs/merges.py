@@ -9,11 +9,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.jobs.ingest import write_rejects
+from termgrid.jobs.lookups import write_lookups
 from termgrid.operators import listings
 from termgrid.operators.crawls import merge_sections
 from termgrid.operators.seats import apply_polls, usable
-from termgrid.session import cached, run_together
-from termgrid.sources.snapshots import Draft
+from termgrid.session import cached
+from termgrid.sources.scratch import materialise
+from termgrid.sources.snapshots import Draft, publication
 from termgrid.sources.tables import gather_terms, term_list
 
 # Where a stored row came from: its crawl, and the poll that set its seats. Both are null in the initial rows.
@@ -28,36 +31,30 @@ def _with_origin(rows: DataFrame) -> DataFrame:
 def _rewrite_terms(
     draft: Draft, initial: DataFrame, terms: list[str], change: Callable[[DataFrame], DataFrame]
 ) -> None:
-    is_new, is_touched = "schedule" not in draft.tables, F.col("semester").isin(terms)
+    """Apply `change` to the stored rows of `terms`. If the store has lookup tables, they follow."""
+    is_new, is_touched = "schedule" not in draft.outputs, F.col("semester").isin(terms)
     stored = _with_origin(initial if is_new else draft.read("schedule"))
     changed = change(stored.where(is_touched))
-    if is_new:
-        draft.write("schedule", gather_terms(changed.unionByName(stored.where(~is_touched))), by_term=True)
-    else:
-        draft.replace_terms("schedule", gather_terms(changed), terms)
+    rows = changed.unionByName(stored.where(~is_touched)) if is_new else changed
+    draft.replace_terms("schedule", gather_terms(rows), terms)
+    if "rooms" in draft.outputs:
+        write_lookups(draft, draft.read("schedule"), terms)
 
 
 def upsert_sections(
     initial: DataFrame, pages: DataFrame, root: str, campus_prefix: str = listings.CAMPUS_PREFIX
 ) -> DataFrame:
     """Merge every crawl into the store section by section, so that a broken or partial crawl deletes nothing."""
-    draft = Draft(pages.sparkSession, root)
-    with cached(listings.read_sections(pages, campus_prefix)) as sections:
-        crawled = _with_origin(listings.timetable_rows(sections, "fetched_at"))
-        run_together(
-            pages.sparkSession,
-            {
-                "rejects": lambda: draft.write("rejects", listings.rejects(sections).hint("rebalance")),
-                "schedule": lambda: _rewrite_terms(
-                    draft, initial, term_list(pages), lambda stored: merge_sections(stored, crawled)
-                ),
-            },
-        )
-    return draft.publish().read("schedule")
+    spark = pages.sparkSession
+    with publication(spark, root) as draft, cached(listings.read_sections(pages, campus_prefix)) as sections:
+        write_rejects(draft, sections)
+        crawled = _with_origin(materialise(listings.timetable_rows(sections, "fetched_at")))
+        _rewrite_terms(draft, initial, term_list(crawled), lambda stored: merge_sections(stored, crawled))
+    return draft.read("schedule")
 
 
 def apply_seat_polls(initial: DataFrame, polls: DataFrame, root: str) -> DataFrame:
     """Give every section in the store the seats of its latest usable poll. Polls of unknown sections add nothing."""
-    draft = Draft(polls.sparkSession, root)
-    _rewrite_terms(draft, initial, term_list(usable(polls)), lambda stored: apply_polls(stored, polls))
-    return draft.publish().read("schedule")
+    with publication(polls.sparkSession, root) as draft:
+        _rewrite_terms(draft, initial, term_list(usable(polls)), lambda stored: apply_polls(stored, polls))
+    return draft.read("schedule")

@@ -1,5 +1,7 @@
 """Answering tables of requests with JSON replies."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from termgrid.operators import search
 from termgrid.operators.room_requests import answer_requests, replies_with_windows
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
+from termgrid.sources.snapshots import publication
 from termgrid.sources.text_files import write_json
 
 ERRORS = {
@@ -24,33 +27,35 @@ def error_text(total: Column | None = None) -> Column:
 
 
 def reply_to_room_requests(requests: DataFrame, schedule: DataFrame, folder: str) -> DataFrame:
-    """Write one JSON reply per request to `folder/room_replies`: its total and ordered windows, or an error."""
+    """Write `room_replies`: one JSON reply per request, with its total and ordered windows or with an error."""
     answers = answer_requests(requests, schedule)
     complete = replies_with_windows(answers).select("*", error_text(F.col("total")))
-    write_json(folder, "room_replies", complete, keep_nulls=False)
+    with publication(requests.sparkSession, folder) as draft:
+        write_json(draft.new_path("room_replies"), complete, keep_nulls=False)
     return answers.replies
 
 
 def reply_to_searches(requests: DataFrame, schedule: DataFrame, folder: str, strict: bool = False) -> DataFrame:
-    """Write one JSON reply per search to `folder/search_replies`, with its course codes or an error.
+    """Write `search_replies`: one JSON reply per search, with its course codes or with an error.
 
-    Many searches find the same courses, so their meetings are written once per term, to `folder/course_meetings`.
+    Many searches find the same courses, so their meetings are written once per term, as `course_meetings`.
     """
     hits = materialise(search.request_hits(requests, schedule, strict))
     courses = materialise(hits.select("semester", "code").distinct())
     meetings = materialise(search.course_meetings(schedule, courses))
-
-    def write_replies() -> DataFrame:
-        replies = materialise(search.request_replies(requests, hits, meetings))
-        write_json(folder, "search_replies", replies.select("*", error_text()), keep_nulls=False)
-        return replies
-
-    writes = {"replies": write_replies, "meetings": lambda: write_json(folder, "course_meetings", meetings)}
-    return run_together(requests.sparkSession, writes)["replies"]
+    replies = materialise(search.request_replies(requests, hits, meetings))
+    with publication(requests.sparkSession, folder) as draft:
+        run_together(
+            draft.spark,
+            partial(write_json, draft.new_path("search_replies"), replies.select("*", error_text()), keep_nulls=False),
+            partial(write_json, draft.new_path("course_meetings"), meetings),
+        )
+    return replies
 
 
 def search_to_json(schedule: DataFrame, semester: str, keywords: str, folder: str, strict: bool = False) -> DataFrame:
-    """Run one search, write its meetings in weekly order to `folder/search_results`, and return them."""
+    """Run one search, write its meetings in weekly order as `search_results`, and return them."""
     meetings = search.in_weekly_order(materialise(search.found_meetings(schedule, semester, keywords, strict)))
-    write_json(folder, "search_results", meetings)
+    with publication(schedule.sparkSession, folder) as draft:
+        write_json(draft.new_path("search_results"), meetings)
     return meetings

@@ -11,7 +11,7 @@ from termgrid.operators.calendar import dated_classes
 from termgrid.operators.sketches import term_summaries
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
-from termgrid.sources.tables import write_table
+from termgrid.sources.snapshots import publication
 from termgrid.sources.text_files import write_csv
 
 logger = logging.getLogger(__name__)
@@ -35,23 +35,27 @@ def workload_reports(
         "courses": years.select("academic_year", "courses").orderBy("academic_year"),
         "students": years.select("academic_year", "students").orderBy("academic_year"),
     }
-    run_together(schedule.sparkSession, {name: partial(write_csv, folder, name, df) for name, df in reports.items()})
+    with publication(schedule.sparkSession, folder) as draft:
+        run_together(draft.spark, *(partial(write_csv, draft.new_path(name), rows) for name, rows in reports.items()))
     return reports
 
 
 def write_class_calendar(schedule: DataFrame, folder: str) -> DataFrame:
-    """Write every dated class to the table `folder/calendar`, and return it read back."""
-    return write_table(folder, "calendar", dated_classes(schedule))
+    """Write every dated class as the table `calendar`, and return it read back."""
+    with publication(schedule.sparkSession, folder) as draft:
+        return draft.write("calendar", dated_classes(schedule))
 
 
 def write_term_summaries(schedule: DataFrame, folder: str) -> DataFrame:
-    """Write the mergeable per-term sketches to the table `folder/term_summaries`, and return it read back."""
-    return write_table(folder, "term_summaries", term_summaries(schedule))
+    """Write the mergeable per-term sketches as the table `term_summaries`, and return it read back."""
+    with publication(schedule.sparkSession, folder) as draft:
+        return draft.write("term_summaries", term_summaries(schedule))
 
 
 def write_predictions(predictions: DataFrame, score: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
-    """Write a model's `predictions` and its one-row held-out `score` as tables in `folder`, and log that score."""
-    stored = write_table(folder, "predictions", predictions)
-    result = write_table(folder, "score", score(stored)).first()
+    """Write a model's `predictions` and its one-row held-out `score` as tables, and log that score."""
+    with publication(predictions.sparkSession, folder) as draft:
+        stored = draft.write("predictions", predictions)
+        result = draft.write("score", score(stored)).first()
     logger.info("%s on %s held-out examples: model %s, baseline %s", *result)
     return stored

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from termgrid.operators.roster import accepted_records, merge_roster, refused_files, upload_records
 from termgrid.session import cached
-from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import write_table
+from termgrid.sources.snapshots import publication
 
 
 def read_roster_files(spark: SparkSession, path: str) -> DataFrame:
@@ -23,17 +22,15 @@ def read_roster_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_roster(uploads: DataFrame, folder: str) -> DataFrame:
-    """Write the records of the sound files to `folder/roster_records`, and the others to `folder/refused_files`."""
-    with cached(upload_records(uploads)) as records:
-        refused = write_table(folder, "refused_files", refused_files(records))
-        return write_table(folder, "roster_records", accepted_records(records, refused))
+    """Write the records of the sound files as `roster`, and the others with a reason as `refused_files`."""
+    with publication(uploads.sparkSession, folder) as draft, cached(upload_records(uploads)) as records:
+        refused = draft.write("refused_files", refused_files(records))
+        return draft.write("roster", accepted_records(records, refused))
 
 
 def upsert_roster(initial: DataFrame, uploads: DataFrame, root: str) -> DataFrame:
-    """Merge the sound files into the roster stored at `root`, which starts as `initial`, and return the new roster."""
-    draft = Draft(uploads.sparkSession, root)
-    stored = draft.read("roster") if "roster" in draft.tables else initial
-    with cached(upload_records(uploads)) as records:
+    """Merge the sound files into the `roster` stored at `root`, which starts as `initial`, and return it."""
+    with publication(uploads.sparkSession, root) as draft, cached(upload_records(uploads)) as records:
+        stored = draft.read("roster") if "roster" in draft.outputs else initial
         refused = draft.write("refused_files", refused_files(records))
-        draft.write("roster", merge_roster(stored, accepted_records(records, refused)))
-    return draft.publish().read("roster")
+        return draft.write("roster", merge_roster(stored, accepted_records(records, refused)))

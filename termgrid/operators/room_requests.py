@@ -77,8 +77,11 @@ def _scoped_runs(valid: DataFrame, schedule: DataFrame, rooms: DataFrame, days:
     def band(thresholds: str, value: str) -> Column:
         return F.array_max(F.filter(thresholds, lambda least: least <= F.col(value)))
 
+    # Thresholds that no room meets are left out, which bounds a scope's lists of them by the largest room.
+    attainable = valid.withColumn("most", rooms.selectExpr("struct(max(flex) AS flex, max(capacity) AS cap)").scalar())
     scopes = (
-        valid.groupBy(*_SCOPE)
+        attainable.where("min_flex <= most.flex AND min_capacity <= most.cap")
+        .groupBy(*_SCOPE)
         .agg(F.collect_set("min_flex").alias("flex_steps"), F.collect_set("min_capacity").alias("capacity_steps"))
         .join(room_grid.observed_terms(schedule), "semester", "left_semi")
     )
@@ -151,7 +154,7 @@ def answer_requests(
     rooms = room_grid.room_profile(schedule) if rooms is None else rooms
     days = room_grid.observed_days(schedule) if days is None else days
     patterns = {f"{name}_pattern": F.expr(f"'%' || lower(coalesce({name}, '')) || '%'") for name in ("room", "campus")}
-    parsed = materialise(parse_requests(requests).withColumns(patterns).drop("room", "campus"))
+    parsed, rooms = materialise_all(parse_requests(requests).withColumns(patterns).drop("room", "campus"), rooms)
     valid = parsed.where("status = 'ok'")
     term_rows = schedule.where(F.col("semester").isin(term_list(valid)))
 

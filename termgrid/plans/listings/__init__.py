@@ -27,7 +27,7 @@ def ingest_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the standard terms' timetable with its lookups, and list the size of each table of that snapshot."""
     snapshot = ingest.publish_snapshot(_pages(spark, data_dir), new_folder(spark, "store"))
-    tables = {name: snapshot.read(name) for name in snapshot.tables if name != "rejects"}
+    tables = {name: snapshot.read(name) for name in ("schedule", *lookups.LOOKUP_TABLES)}
     return lookups.table_sizes(tables).withColumn("version", F.lit(snapshot.version))
 
 

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-K, T = TypeVar("K"), TypeVar("T")
+T = TypeVar("T")
 
 # None of these changes a result, so the library also runs on a session made elsewhere.
 DEFAULT_SETTINGS = {
@@ -32,14 +32,11 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
+def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = {
-            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-            for name, action in actions.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
 
 
 @contextmanager

@@ -52,5 +52,11 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(hidden, locate(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"Could not create {folder}/{name}")
+    rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, which must still be free."""
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not create {new_path}")

@@ -32,20 +32,21 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             file_system.create_dir(_term_folder(root, semester))
         for page_id, semester, html in zip(*batch.columns):
             folder = _term_folder(root, semester.as_py())
-            hidden = f"{folder}/_{uuid.uuid4().hex}"
-            with file_system.open_output_stream(hidden) as file:
-                file.write(html.as_buffer())
-            file_system.move(hidden, f"{folder}/{page_id.as_py()}.html")
+            hidden, final = f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{page_id.as_py()}.html"
+            if not file_system.get_file_info(final).is_file:
+                with file_system.open_output_stream(hidden) as file:
+                    file.write(html.as_buffer())
+                file_system.move(hidden, final)
         yield pa.record_batch({"files": [batch.num_rows]})
 
 
 def land_pages(pages: DataFrame, folder: str) -> int:
-    """Write each distinct page that has content as one UTF-8 file, from the executors. Returns the number of files.
+    """Write each distinct page that has content as one UTF-8 file, and return their number.
 
-    Spark's own writers cannot name a file after a row. Landing a page again replaces its file.
+    Spark's own writers cannot name a file after a row, so the tasks write them. A page already there is left alone.
     """
     distinct = pages.where("html != ''").select("page_id", "semester", "html").dropDuplicates(["page_id"])
-    write = partial(portable(_write_files), files.qualified(pages.sparkSession, folder))
+    write = partial(portable(_write_files), files.qualified(pages.sparkSession, folder).replace("s3a://", "s3://"))
     return distinct.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 

@@ -65,8 +65,7 @@ def materialise(df: DataFrame) -> DataFrame:
 
 def materialise_all(*tables: DataFrame) -> list[DataFrame]:
     """`materialise` independent tables side by side."""
-    actions = {index: partial(materialise, table) for index, table in enumerate(tables)}
-    return list(run_together(tables[0].sparkSession, actions).values())
+    return run_together(tables[0].sparkSession, *(partial(materialise, table) for table in tables))
 
 
 def materialise_measuring(df: DataFrame, measure: Column) -> tuple[DataFrame, Any]:

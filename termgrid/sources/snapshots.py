@@ -1,15 +1,17 @@
-"""Publishing several Parquet tables at once, so that readers see all of a change or none of it.
+"""Publishing a job's outputs together, so that readers see all of a change or none of it.
 
-    <root>/data/<unique id>/<table>/  Parquet, never changed once written
-    <root>/versions/<version>.json    names the folders of each table; written last
+    <root>/<output>/<time and id>/    files that are never changed once written
+    <root>/versions/<version>.json    names the current folders of each output; written last
 
-A job that stops before the last step leaves unlisted folders and nothing else. A snapshot that replaces a few terms
-lists the earlier folders for the rest, so its cost follows the change, not the table. A root has one writer at a time.
+A rerun replaces an output by writing it aside and then naming it, so the earlier one stays readable until then, and a
+job that stops midway changes nothing. A snapshot that replaces a few terms keeps the earlier folders for the rest, so
+its cost follows the change, not the table. A root has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -24,18 +26,33 @@ VERSION_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
 
 class Snapshot:
-    """A published set of tables. `batch_id` is the last stream batch that it reflects, or -1."""
+    """A published set of outputs. `batch_id` is the last stream batch that it reflects, or -1."""
 
-    def __init__(self, spark: SparkSession, root: str, version: str | None, tables: dict, batch_id: int = -1):
-        self.spark, self.root, self.version, self.tables, self.batch_id = spark, root, version, tables, batch_id
+    def __init__(self, spark: SparkSession, root: str, version: str | None, outputs: dict, batch_id: int = -1):
+        self.spark, self.root, self.version, self.outputs, self.batch_id = spark, root, version, outputs, batch_id
+
+    def _entry(self, name: str) -> dict:
+        if name not in self.outputs:
+            raise FileNotFoundError(f"{self.root} has no output {name}, only: {', '.join(self.outputs)}")
+        return self.outputs[name]
+
+    def path(self, name: str) -> str:
+        """The folder of an output that was written in one piece, for tools that read its files directly."""
+        if self._entry(name)["terms"]:
+            raise ValueError(f"Some terms of {name} have been replaced, so it spans several folders")
+        return f"{self.root}/{self.outputs[name]['base']}"
+
+    def folders(self) -> set[str]:
+        """All folders that the snapshot uses, relative to the root."""
+        return {folder for entry in self.outputs.values() for folder in (entry["base"], *entry["terms"].values())}
 
     def read(self, name: str) -> DataFrame:
         """A table: the terms that were replaced from their own folders, and the rest from its base folder."""
-        entry = self.tables[name]
+        entry = self._entry(name)
         schema, replaced = StructType.fromJson(entry["schema"]), entry["terms"]
 
         def scan(folder: str) -> DataFrame:
-            return read_table(self.spark, f"{self.root}/{folder}/{name}", schema)
+            return read_table(self.spark, f"{self.root}/{folder}", schema)
 
         if not replaced:
             return scan(entry["base"])
@@ -47,42 +64,53 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next snapshot, invisible to readers until `publish`. It starts with the tables of the current one."""
+    """The next snapshot, invisible to readers until `publish`. It starts with the outputs of the current one."""
 
     def __init__(self, spark: SparkSession, root: str):
-        base = current_snapshot(spark, root) if latest_version(spark, root) else Snapshot(spark, root, None, {})
-        super().__init__(spark, root, base.version, base.tables, base.batch_id)
+        version = latest_version(spark, root)
+        base = open_snapshot(spark, root, version) if version else Snapshot(spark, root, None, {})
+        super().__init__(spark, root, version, base.outputs, base.batch_id)
 
-    def _store(self, name: str, rows: DataFrame, by_term: bool) -> tuple[str, DataFrame]:
-        folder = f"data/{uuid.uuid4().hex}"
-        return folder, write_table(f"{self.root}/{folder}", name, rows, by_term)
+    def new_path(self, name: str) -> str:
+        """Where to write the output `name`, in any format, so that it takes the place of an earlier one."""
+        self.outputs[name] = {"base": _new_folder(name), "terms": {}}
+        return self.path(name)
 
     def write(self, name: str, rows: DataFrame, by_term: bool = False) -> DataFrame:
         """Set a whole table, and return it read back."""
-        folder, stored = self._store(name, rows, by_term)
-        self.tables[name] = {"schema": stored.schema.jsonValue(), "base": folder, "terms": {}}
+        stored = write_table(self.new_path(name), rows, by_term)
+        self.outputs[name]["schema"] = stored.schema.jsonValue()
         return stored
 
     def replace_terms(self, name: str, rows: DataFrame, terms: Collection[str]) -> None:
-        """Make `rows` the whole content of `terms`, even where that is nothing.
+        """Make `rows` the whole content of `terms`, even where that is nothing. A missing table is created from them.
 
         Other terms keep their files, in which a column that `rows` adds reads as null.
         """
-        if name not in self.tables:
+        if name not in self.outputs:
             self.write(name, rows, by_term=True)
             return
-        folder, stored = self._store(name, rows, by_term=True)
-        self.tables[name]["schema"] = stored.schema.jsonValue()
-        self.tables[name]["terms"].update(dict.fromkeys(terms, folder))
+        folder = _new_folder(name)
+        stored = write_table(f"{self.root}/{folder}", rows, by_term=True)
+        self.outputs[name]["schema"] = stored.schema.jsonValue()
+        self.outputs[name]["terms"].update(dict.fromkeys(terms, folder))
 
-    def publish(self, batch_id: int | None = None) -> Snapshot:
-        """Make the draft current in one step, stamped with the time."""
+    def publish(self) -> None:
+        """Make the draft current in one step, and stamp its `version` with the time."""
         if latest_version(self.spark, self.root) != self.version:
             raise RuntimeError(f"Another job published to {self.root} while this one was running")
         version = _version_after(self.version)
-        listing = {"tables": self.tables, "batch_id": self.batch_id if batch_id is None else batch_id}
-        files.create_text(self.spark, f"{self.root}/versions", f"{version}.json", json.dumps(listing))
-        return Snapshot(self.spark, self.root, version, **listing)
+        listing = json.dumps({"outputs": self.outputs, "batch_id": self.batch_id})
+        files.create_text(self.spark, f"{self.root}/versions", f"{version}.json", listing)
+        self.version = version
+
+
+@contextmanager
+def publication(spark: SparkSession, root: str) -> Iterator[Draft]:
+    """A draft that is published when the block ends without an error."""
+    draft = Draft(spark, root)
+    yield draft
+    draft.publish()
 
 
 def versions(spark: SparkSession, root: str) -> list[str]:
@@ -105,6 +133,18 @@ def current_snapshot(spark: SparkSession, root: str) -> Snapshot:
     return open_snapshot(spark, root, version)
 
 
+def superseded_paths(spark: SparkSession, root: str) -> list[str]:
+    """The earlier versions and the folders that only they use. These can be expired once nobody reads them."""
+    snapshots = [open_snapshot(spark, root, version) for version in versions(spark, root)]
+    unused = {folder for earlier in snapshots[:-1] for folder in earlier.folders() - snapshots[-1].folders()}
+    stamps = [f"versions/{earlier.version}.json" for earlier in snapshots[:-1]]
+    return [f"{root}/{path}" for path in (*stamps, *sorted(unused))]
+
+
+def _new_folder(name: str) -> str:
+    return f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 def _version_after(previous: str | None) -> str:
     """The time as text, moved past the previous stamp if this machine's clock is behind."""
     moment = datetime.now(UTC).replace(tzinfo=None)

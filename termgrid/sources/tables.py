@@ -34,13 +34,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return table if table.columns == schema.names else table.selectExpr(*schema.names)
 
 
-def write_table(folder: str, name: str, df: DataFrame, by_term: bool = False) -> DataFrame:
-    """Write `df` as the table `name` in `folder`, in place of an earlier one, and return it read back.
+def write_table(path: str, df: DataFrame, by_term: bool = False) -> DataFrame:
+    """Write a new table and return it read back.
 
     With `by_term` there is one folder per term, so that a query about one term reads nothing else.
     """
-    path = f"{folder}/{name}"
-    df.write.parquet(path, mode="overwrite", partitionBy="semester" if by_term else None)
+    df.write.parquet(path, partitionBy="semester" if by_term else None)
     return read_table(df.sparkSession, path, df.schema)
 
 

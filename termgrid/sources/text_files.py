@@ -20,14 +20,14 @@ EXPORT_RECORDS_PER_FILE = 200_000
 _EXPORT_RECORD = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
-def write_csv(folder: str, name: str, df: DataFrame) -> None:
-    """Write the report `name` in place of an earlier one. Every file starts with a header."""
-    df.write.options(**_CSV).csv(f"{folder}/{name}", mode="overwrite")
+def write_csv(path: str, df: DataFrame) -> None:
+    """Write a report in which every file starts with a header."""
+    df.write.options(**_CSV).csv(path)
 
 
-def write_json(folder: str, name: str, df: DataFrame, keep_nulls: bool = True) -> None:
-    """Write one JSON object per row, in place of an earlier `name`."""
-    df.write.json(f"{folder}/{name}", mode="overwrite", ignoreNullFields=not keep_nulls)
+def write_json(path: str, df: DataFrame, keep_nulls: bool = True) -> None:
+    """Write one JSON object per row."""
+    df.write.json(path, ignoreNullFields=not keep_nulls)
 
 
 def _plain_decimal(name: str) -> Column:
@@ -42,14 +42,14 @@ def _plain_decimal(name: str) -> Column:
     )
 
 
-def write_export(folder: str, name: str, schedule: DataFrame) -> None:
+def write_export(path: str, schedule: DataFrame) -> None:
     """Write the 22 timetable columns in `EXPORT_FORMAT`. Only values with a `;`, a quote or a line break are quoted."""
     records = schedule.selectExpr(*schemas.SCHEDULE.names).withColumn("credits", _plain_decimal("credits"))
     writer = records.write.options(**_CSV, **EXPORT_FORMAT, **_NO_COMMENTS, maxRecordsPerFile=EXPORT_RECORDS_PER_FILE)
-    writer.csv(f"{folder}/{name}", mode="overwrite")
+    writer.csv(path)
 
 
-def read_export_records(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_export_records(spark: SparkSession, path: str) -> DataFrame:
     """Each data record of an export as a `line`, exactly as written. A quoted line break does not end a record."""
     records = F.posexplode(F.regexp_extract_all("value", F.lit(_EXPORT_RECORD), 1)).alias("index", "line")
-    return spark.read.text(f"{folder}/{name}", wholetext=True).select(records).where("index > 0").select("line")
+    return spark.read.text(path, wholetext=True).select(records).where("index > 0").select("line")

@@ -5,6 +5,7 @@ records the last batch that it reflects, so a second delivery changes nothing. T
 same root as its output: batch ids mean nothing without it.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from termgrid.operators.skew import join_summary
 from termgrid.sources import files
 from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import gather_terms, read_table, term_list, write_table
+from termgrid.sources.tables import gather_terms, read_table, term_list
 
 
 def start(
@@ -34,14 +35,19 @@ def publishing(root: str, update: Callable[[DataFrame, int, Draft], None]) -> Ca
         draft = Draft(batch.sparkSession, root)
         if batch_id > draft.batch_id:
             update(batch, batch_id, draft)
-            draft.publish(batch_id)
+            draft.batch_id = batch_id
+            draft.publish()
 
     return process
 
 
 def append_to_log(root: str, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's rows to a log, in place of those of an earlier attempt, and return them read back."""
-    return write_table(f"{root}/{name}", f"batch_id={batch_id}", rows)
+    """Add a batch's rows to a log in one step, unless an earlier attempt did, and return them read back."""
+    entry, pending = f"{root}/{name}/batch_id={batch_id}", f"{root}/{name}/_pending-{uuid.uuid4().hex}"
+    if not files.exists(rows.sparkSession, entry):
+        rows.write.parquet(pending)
+        files.rename(rows.sparkSession, pending, entry)
+    return read_table(rows.sparkSession, entry, rows.schema)
 
 
 def read_log(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
@@ -54,7 +60,7 @@ def read_log(spark: SparkSession, root: str, name: str, schema: StructType, befo
 
 def stored_terms(draft: Draft, name: str, terms: Sequence[str]) -> DataFrame | None:
     """The rows that a table holds for `terms`; None before its first batch."""
-    return draft.read(name).where(F.col("semester").isin(terms)) if name in draft.tables else None
+    return draft.read(name).where(F.col("semester").isin(terms)) if name in draft.outputs else None
 
 
 def keep_summary(

@@ -11,69 +11,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termgrid.jobs.lookups import row_lookups, write_grid_lookups
+from termgrid.jobs.lookups import write_lookups
 from termgrid.operators import listings
 from termgrid.session import cached, run_together
-from termgrid.sources.scratch import materialise
+from termgrid.sources.scratch import materialise, temporary_tables
 from termgrid.sources.snapshots import Draft
 from termgrid.sources.tables import gather_terms, term_list
 from termgrid.streaming.batches import start
 
 
-def refresh(
-    pages: DataFrame, batch_id: int, initial: DataFrame, root: str, campus_prefix: str = listings.CAMPUS_PREFIX
-) -> None:
-    """Publish a snapshot that takes in one batch of pages. A batch with nothing new publishes nothing."""
-    spark = pages.sparkSession
-    draft = Draft(spark, root)
-    is_first = "loaded_pages" not in draft.tables
-    arrived = pages.select(*listings.PAGE_COLUMNS)
-    loaded = arrived.limit(0) if is_first else draft.read("loaded_pages")
-    known = (
-        arrived.withColumn("is_loaded", F.lit(False))
-        .unionByName(loaded.withColumn("is_loaded", F.lit(True)))
-        .groupBy(*listings.PAGE_COLUMNS)
-        .agg(F.bool_or("is_loaded").alias("is_loaded"))
-    )
-    current = listings.latest_crawls(materialise(known))
-    wanted = current.where("NOT is_loaded")
-    changed = term_list(wanted)
-    if not changed and not is_first:
-        return
-    in_changed = F.col("semester").isin(changed)
-    continued = [] if is_first else term_list(current.where(F.col("is_loaded") & in_changed))
+def _current_pages(draft: Draft, pages: DataFrame) -> DataFrame:
+    """The known pages of each term's newest crawl, with whether each `is_loaded` already."""
+    known = pages.selectExpr(*listings.PAGE_COLUMNS, "false AS is_loaded")
+    if "loaded_pages" in draft.outputs:
+        known = known.unionByName(draft.read("loaded_pages").withColumn("is_loaded", F.lit(True)))
+    distinct = known.groupBy(*listings.PAGE_COLUMNS).agg(F.bool_or("is_loaded").alias("is_loaded"))
+    return listings.latest_crawls(materialise(distinct))
 
-    def replace(name: str, rows: DataFrame) -> None:
-        """Replace the changed terms, keeping their rows where these came from earlier pages of the same crawl."""
-        if continued:
-            rows = rows.unionByName(draft.read(name).where(F.col("semester").isin(continued)))
-        store(name, gather_terms(rows))
+
+def _load_pages(
+    draft: Draft, pages: DataFrame, current: DataFrame, changed: list[str], initial: DataFrame, campus_prefix: str
+) -> None:
+    """Replace the `changed` terms of the timetable and its rejects. Earlier pages of the same crawl keep their rows."""
+    is_changed = F.col("semester").isin(changed)
+    continued = term_list(current.where(F.col("is_loaded") & is_changed))
 
     def store(name: str, rows: DataFrame) -> None:
-        if is_first:
-            draft.write(name, rows, by_term=True)
-        else:
-            draft.replace_terms(name, rows, changed)
+        if continued:
+            kept = draft.read(name).where(F.col("semester").isin(continued))
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        draft.replace_terms(name, gather_terms(rows), changed)
 
-    new_pages = pages.join(wanted.select("page_id"), "page_id", "left_semi")
-    with cached(listings.read_sections(new_pages, campus_prefix)) as sections:
+    unloaded = current.where("NOT is_loaded").drop("is_loaded")
+    with cached(listings.read_sections(pages.join(unloaded, "page_id", "left_semi"), campus_prefix)) as sections:
         rows = listings.timetable_rows(sections)
-        if is_first:
-            rows = rows.unionByName(initial.where(~in_changed))
+        if "schedule" not in draft.outputs:
+            rows = rows.unionByName(initial.where(~is_changed))
         run_together(
-            spark,
-            {
-                "schedule": partial(replace, "schedule", rows),
-                "rejects": partial(replace, "rejects", listings.rejects(sections)),
-                "pages": partial(store, "loaded_pages", gather_terms(current.where(in_changed).drop("is_loaded"))),
-            },
+            draft.spark,
+            partial(store, "schedule", rows),
+            partial(store, "rejects", listings.rejects(sections)),
+            partial(store, "loaded_pages", unloaded),
         )
 
-    schedule = draft.read("schedule")
-    per_row = row_lookups(schedule if is_first else schedule.where(in_changed))
-    lookups = {name: partial(store, name, table) for name, table in per_row.items()}
-    run_together(spark, {"grid": partial(write_grid_lookups, schedule, draft.write), **lookups})
-    draft.publish(batch_id)
+
+def refresh(pages: DataFrame, initial: DataFrame, root: str, campus_prefix: str = listings.CAMPUS_PREFIX) -> None:
+    """Publish a snapshot that takes in one batch of pages. A batch with nothing new, such as a replay, does nothing."""
+    draft = Draft(pages.sparkSession, root)
+    with temporary_tables(draft.spark):
+        current = _current_pages(draft, pages)
+        changed = term_list(current.where("NOT is_loaded"))
+        if changed or "schedule" not in draft.outputs:
+            _load_pages(draft, pages, current, changed, initial, campus_prefix)
+            write_lookups(draft, draft.read("schedule"), changed)
+            draft.publish()
 
 
 def keep_timetable_current(
@@ -83,5 +74,5 @@ def keep_timetable_current(
     interval: str | None = None,
     campus_prefix: str = listings.CAMPUS_PREFIX,
 ) -> StreamingQuery:
-    """Publish the timetable and its lookups at `root` as pages land. Uncrawled terms keep their `initial` rows."""
-    return start(pages, root, partial(refresh, initial=initial, root=root, campus_prefix=campus_prefix), interval)
+    """Publish the timetable and its lookups at `root` as pages land. An empty store starts from `initial`."""
+    return start(pages, root, lambda batch, _: refresh(batch, initial, root, campus_prefix), interval)

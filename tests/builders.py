@@ -1,6 +1,7 @@
 """Building small tables for tests. All people, courses and rooms here are made up."""
 
 import html
+import json
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from termgrid import schemas
+from termgrid.sources.snapshots import current_snapshot
 
 _LECTURE = {
     "semester": "201609",
@@ -71,6 +73,20 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def output_table(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    return current_snapshot(spark, str(folder)).read(name)
+
+
+def output_files(spark: SparkSession, folder: Path, name: str) -> list[list[str]]:
+    """The lines of each file of a job's current text output, in file order."""
+    paths = sorted(Path(current_snapshot(spark, str(folder)).path(name)).glob("part-*"))
+    return [path.read_text().splitlines() for path in paths]
+
+
+def output_json(spark: SparkSession, folder: Path, name: str) -> list[dict]:
+    return [json.loads(line) for lines in output_files(spark, folder, name) for line in lines]
+
+
 def dicts(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 

@@ -35,8 +35,9 @@ def _same(left: object, right: object) -> bool:
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """The same column names, types and rows, in any row order."""
     expected = connect(data_dir).sql(sql).to_arrow_table()
-    assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    types, expected_types = result.schema.simpleString(), from_arrow_schema(expected.schema).simpleString()
+    assert types == expected_types, f"{types} != {expected_types}"
     actual_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
     for actual, wanted in zip(actual_rows, expected_rows):
-        assert all(map(_same, actual, wanted)), f"{actual} != {wanted}"
-    assert len(actual_rows) == len(expected_rows)
+        assert all(map(_same, actual, wanted)), f"{actual} != {wanted} in {data_dir}"
+    assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} != {len(expected_rows)} rows in {data_dir}"

@@ -1,8 +1,11 @@
-"""Every query whose result SQL can state gives exactly that result, on sample tables and on messy ones."""
+"""Every query whose result SQL can state gives exactly that result, on sample, messy and empty tables."""
+
+from functools import partial
 
 import pytest
 
 from termgrid import plans
+from termgrid.session import run_together
 from tests.comparison import assert_matches_sql
 
 QUERIES = {name.partition(".")[2]: query for name, query in plans.catalog().items()}
@@ -26,16 +29,19 @@ STATEMENTS = {name: name for name in QUERIES if name in plans.sql_files()} | STA
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plans.plain_sql(STATEMENTS[name]))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, empty_dir, plans.plain_sql(STATEMENTS[name]))
-    elif name == "publish_snapshot":
-        assert sorted(row.n_rows for row in result.collect()) == [0, 0, 0, 0, 0, 0, 24]
-    else:
-        assert result.collect() == []
+def test_query_matches_its_statement(spark, sample_dir, messy_dir, empty_dir, name):
+    def compare(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plans.plain_sql(STATEMENTS[name]))
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in (sample_dir, messy_dir, empty_dir)))
+
+
+def test_the_other_queries_cope_with_empty_tables(spark, empty_dir):
+    def check(name):
+        rows = QUERIES[name](spark, empty_dir).collect()
+        if name == "publish_snapshot":
+            assert sorted(row.n_rows for row in rows) == [0, 0, 0, 0, 0, 0, 24]
+        else:
+            assert rows == [], name
+
+    run_together(spark, *(partial(check, name) for name in QUERIES if name not in STATEMENTS))

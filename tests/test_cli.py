@@ -1,9 +1,10 @@
-import json
+from pathlib import Path
 
 import pytest
 
 from termgrid.cli import main
 from termgrid.sources.snapshots import current_snapshot
+from tests.builders import output_json
 
 
 @pytest.fixture
@@ -22,17 +23,17 @@ def run(spark, tiny_dir, tmp_path, capsys):
     return run_line
 
 
-def test_from_landed_files_to_answers(run, tmp_path):
+def test_from_landed_files_to_answers(spark, run, tmp_path):
     assert "pages landed" in run("land --pages @listing_pages --out ./landing")
     run("scan --folder ./landing --terms 202109 --out ./crawl")
-    version = run("publish --pages ./crawl/pages --store ./store --subjects csci,chem")
+    version = run("publish --pages ./crawl --store ./store --subjects csci,chem")
     assert run("version --store ./store") == version
     assert "CSCI 1060U" in run("search --schedule ./store --term 202109 --keywords csci1060")
 
     run("lookups --schedule ./store --out ./lookups")
     run("free-rooms --schedule ./store --lookup-tables ./lookups --term 202109 --hours 2 --weekdays f --out ./found")
-    lines = [line for path in tmp_path.glob("found/free_rooms/*.json") for line in path.read_text().splitlines()]
-    assert {(window["weekday"], window["j"] - window["i"]) for window in map(json.loads, lines)} == {("F", 3)}
+    windows = output_json(spark, tmp_path / "found", "free-rooms")
+    assert {(window["weekday"], window["j"] - window["i"]) for window in windows} == {("F", 3)}
 
 
 @pytest.mark.parametrize(
@@ -45,7 +46,7 @@ def test_from_landed_files_to_answers(run, tmp_path):
         ("apply-polls --schedule @class_schedule --polls @seat_polls --store ./x", "versions"),
         ("room-replies --room-requests @room_requests --schedule @class_schedule --out ./x", "room_replies"),
         ("search-replies --search-requests @search_requests --schedule @class_schedule --out ./x", "search_replies"),
-        ("load-roster --uploads @roster_uploads --out ./x", "roster_records"),
+        ("load-roster --uploads @roster_uploads --out ./x", "roster"),
         (
             "workload --schedule @class_schedule --roster @staff_roster --academic-years @academic_years --out ./x",
             "labs",
@@ -77,6 +78,13 @@ def test_commands_that_print(run, line, shown):
     assert shown in run(line)
 
 
+def test_finding_the_current_and_the_superseded_outputs(run):
+    first, second = (run("extract --schedule @class_schedule --subjects phy --out ./x") for _ in range(2))
+    assert run("path --store ./x --name extract") == second and Path(second.strip()).is_dir()
+    assert run("superseded --store ./x").endswith(first)
+    assert "PHY " in run("show --store ./x --name extract")
+
+
 def test_ready_made_queries_run_by_name(run, tiny_dir):
     assert "utilisation" in run(f"query --name rooms.room_utilisation --data {tiny_dir}")
 

@@ -19,6 +19,7 @@ from tests.builders import (
     frame,
     meeting_table,
     nested_table,
+    output_table,
     page,
     read_rows,
     row,
@@ -159,7 +160,8 @@ def test_ingest_selects_terms_and_subjects_and_replaces_its_earlier_output(spark
     assert ingest.ingest_schedule(pages, str(tmp_path)).count() == 3
     narrowed = ingest.ingest_schedule(pages, str(tmp_path), "all", "phy,math", campus_prefix="Site (main): ")
     assert list(bag(narrowed, "semester", "code", "campus").elements()) == [("201609", "PHY 1010U", "Harbour")]
-    assert [reject.reason for reject in spark.read.parquet(str(tmp_path / "rejects")).collect()] == ["no_table"]
+    assert [reject.reason for reject in output_table(spark, tmp_path, "rejects").collect()] == ["no_table"]
+    assert bag(output_table(spark, tmp_path, "schedule")) == bag(narrowed)
     assert (tmp_path / "notes.txt").exists()
 
 
@@ -169,12 +171,12 @@ def test_upserts_in_any_order_or_twice_give_one_table_and_leave_other_terms_alon
     new = page(2, section_html(tables=seats_table(9, 8) + meeting_table() * 2), crawl=2)
     root = str(tmp_path)
     merges.upsert_sections(stored, pages_of(spark, new), root)
-    first_base = current_snapshot(spark, root).tables["schedule"]["base"]
+    first_base = current_snapshot(spark, root).outputs["schedule"]["base"]
     merges.upsert_sections(stored, pages_of(spark, old), root)
     merged = merges.upsert_sections(stored, pages_of(spark, new, new), root)
     expected = {("201609", "40001", 8): 2, ("201609", "5", 90): 1, ("201609", "7", 90): 1, ("201509", "40001", 90): 1}
     assert bag(merged, "semester", "crn", "actual") == expected
-    layout = current_snapshot(spark, root).tables["schedule"]
+    layout = current_snapshot(spark, root).outputs["schedule"]
     assert (layout["base"], list(layout["terms"])) == (first_base, ["201609"])
 
 

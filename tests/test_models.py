@@ -13,7 +13,7 @@ from termgrid.operators import sketches
 from termgrid.plans import enrolment, plain_sql, predictions
 from termgrid.plans import timetable as timetable_queries
 from termgrid.sources.tables import load, load_schedule
-from tests.builders import bag, row, timetable
+from tests.builders import bag, output_table, row, timetable
 from tests.comparison import connect
 
 
@@ -38,7 +38,7 @@ def test_enrolment_forecast(spark, sample_dir, tmp_path):
     rerun = write_predictions(enrolment_forecast.forecast(blind), enrolment_forecast.score, str(tmp_path))
     key = ("predicted", "semester", "code")
     assert values_by(rerun, *key) == pytest.approx(values_by(result, *key))
-    score = spark.read.parquet(str(tmp_path / "score")).first()
+    score = output_table(spark, tmp_path, "score").first()
     assert score.examples == len(held_out) and score.model > 0 and score.baseline > 0
 
 

@@ -1,4 +1,3 @@
-import json
 from dataclasses import replace
 from datetime import date
 
@@ -7,7 +6,7 @@ import pytest
 from termgrid.jobs import lookups, replies
 from termgrid.operators import room_requests, rooms
 from termgrid.operators.room_finder import RoomSearch, earliest_free_slots, free_rooms
-from tests.builders import bag, day, frame, row, timetable
+from tests.builders import bag, day, frame, output_json, output_table, row, timetable
 
 ONE_HOUR = RoomSearch("201609")
 
@@ -88,7 +87,7 @@ def test_stored_lookups_give_the_same_windows_and_are_replaced_by_a_rerun(spark,
     tables = lookups.build_lookup_tables(week, str(tmp_path))
     sizes = {"slots": 24, "days": 2, "rooms": 2, "search_text": 7, "occupancy": 17, "availability": 102}
     assert {name: table.count() for name, table in tables.items()} == sizes
-    stored = lookups.read_room_lookups(spark, str(tmp_path))
+    stored = [output_table(spark, tmp_path, name) for name in ("rooms", "days")]
     assert free_rooms(week, ONE_HOUR, *stored).collect() == free_rooms(week, ONE_HOUR).collect()
 
 
@@ -127,8 +126,8 @@ def test_every_request_gets_one_json_reply(spark, tmp_path):
     schedule = timetable(spark, *(row(room=f"Hall {n}", weekday="MTWRF"[n % 5]) for n in range(10)))
     typed = [{"room": "hall 0", "duration": "11"}, {}, {"semester": None}, {"cap": "lots"}, {"duration": "9" * 18}]
     replies.reply_to_room_requests(requests_of(spark, *typed), schedule, str(tmp_path))
-    lines = [line for path in tmp_path.glob("room_replies/*.json") for line in path.read_text().splitlines()]
-    ok, too_many, no_term, invalid, too_long = sorted(map(json.loads, lines), key=lambda reply: reply["request_id"])
+    written = output_json(spark, tmp_path, "room_replies")
+    ok, too_many, no_term, invalid, too_long = sorted(written, key=lambda reply: reply["request_id"])
     starts = [(window["weekday"], window["start_time"]) for window in ok["windows"]]
     assert starts == [(weekday, time) for weekday in "TWRF" for time in ("08:00", "08:30", "09:00")]
     assert ok["total"] == 12 and "error" not in ok

@@ -1,10 +1,8 @@
-import json
-
 import pytest
 
 from termgrid.jobs import replies
 from termgrid.operators import search
-from tests.builders import bag, day, frame, row, timetable
+from tests.builders import bag, day, frame, output_json, row, timetable
 
 ALL = ["CSCI 1060U", "MATH 1010U", "PHY 1010U"]
 
@@ -27,10 +25,6 @@ def requests_of(spark, keywords):
     return frame(spark, "search_requests", rows)
 
 
-def json_lines(folder):
-    return [json.loads(line) for path in sorted(folder.glob("*.json")) for line in path.read_text().splitlines()]
-
-
 @pytest.mark.parametrize("strict", [False, True])
 def test_single_searches_and_request_tables_agree(spark, week, strict):
     hits = search.request_hits(requests_of(spark, [case[0] for case in CASES]), week, strict).collect()
@@ -66,17 +60,17 @@ def test_a_missing_argument_is_refused(week, semester, keywords):
         search.search_courses(week, semester, keywords)
 
 
-def test_results_are_written_in_weekly_order_with_their_nulls(week, tmp_path):
+def test_results_are_written_in_weekly_order_with_their_nulls(spark, week, tmp_path):
     returned = replies.search_to_json(week, "201609", "lecture", str(tmp_path))
-    written = json_lines(tmp_path / "search_results")
+    written = output_json(spark, tmp_path, "search_results")
     order = ["M8:10:9:30", "M8:10:9:30", "M11:0:12:0", "M18:40:21:30", None, "W8:10:9:30", "W8:10:9:30"]
     assert [meeting["slot_id"] for meeting in written] == [meeting.slot_id for meeting in returned.collect()] == order
 
 
 def test_replies_and_the_meetings_that_they_share(spark, week, tmp_path):
     replies.reply_to_searches(requests_of(spark, ["physics", "cedar", ""]), week, str(tmp_path))
-    first, second, blank = sorted(json_lines(tmp_path / "search_replies"), key=lambda reply: reply["request_id"])
+    first, second, blank = sorted(output_json(spark, tmp_path, "search_replies"), key=lambda reply: reply["request_id"])
     assert first["codes"] == second["codes"] == ["PHY 1010U"]
     assert blank["error"] and "codes" not in blank
-    (meeting,) = json_lines(tmp_path / "course_meetings")
+    (meeting,) = output_json(spark, tmp_path, "course_meetings")
     assert (meeting["semester"], meeting["code"], meeting["start_time"]) == ("201609", "PHY 1010U", None)

@@ -11,7 +11,7 @@ from termgrid.jobs import reports
 from termgrid.jobs import roster as roster_jobs
 from termgrid.operators import identity, instructors, roster, workload
 from termgrid.plans import staff as queries
-from tests.builders import bag, day, dicts, frame, read_rows, row, timetable
+from tests.builders import bag, day, dicts, frame, output_files, output_table, read_rows, row, timetable
 
 FIELDS = schemas.ROSTER.names
 
@@ -57,7 +57,7 @@ def test_refused_files_are_written_with_their_reason(spark, tmp_path):
     uploads = uploads_of(spark, "a,b,c,d,e\n\n", "a,b,,,\na,b,x,y,z", "a,b,c,d,e\na,B,c,d,e", "")
     for _ in range(2):
         assert roster_jobs.load_roster(uploads, str(tmp_path)).count() == 2
-    refused = spark.read.parquet(str(tmp_path / "refused_files"))
+    refused = output_table(spark, tmp_path, "refused_files")
     assert sorted(bag(refused, "upload_id", "reason").elements()) == [(0, "bad_field_count"), (1, "repeated_person")]
 
 
@@ -97,7 +97,7 @@ def test_the_five_workload_reports(spark, tmp_path):
         reports.workload_reports(schedule, roster_of(spark, ("Ann", "Ash")), years, str(tmp_path))
 
     def lines(name):
-        files = [path.read_text().splitlines() for path in sorted(tmp_path.glob(f"{name}/*.csv"))]
+        files = output_files(spark, tmp_path, name)
         assert all(file[0].startswith("academic_year,") for file in files)
         return [line for file in files for line in file[1:]]
 

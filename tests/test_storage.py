@@ -3,16 +3,16 @@ from types import SimpleNamespace
 import pytest
 
 from termgrid import schemas
-from termgrid.jobs import exports, ingest
-from termgrid.sources import scratch, snapshots, text_files
+from termgrid.jobs import exports, ingest, merges
+from termgrid.sources import files, scratch, snapshots, text_files
 from termgrid.sources.snapshots import Draft, current_snapshot
 from termgrid.sources.tables import read_table, write_table
-from tests.builders import bag, frame, page, row, section_html, timetable
+from tests.builders import bag, day, frame, output_files, page, row, section_html, timetable
 
 
 def test_terms_stay_text_through_folder_names(spark, tmp_path):
     rows = [row(semester=term, levels=None, room="") for term in ("201609", "0099", "", "a/b=c %41", "1e3")]
-    assert bag(write_table(str(tmp_path), "t", timetable(spark, *rows), by_term=True)) == bag(rows)
+    assert bag(write_table(str(tmp_path / "t"), timetable(spark, *rows), by_term=True)) == bag(rows)
 
 
 def test_a_missing_table_or_store_is_named_in_the_error(spark, tmp_path):
@@ -25,7 +25,7 @@ def test_a_missing_table_or_store_is_named_in_the_error(spark, tmp_path):
 def test_every_export_file_has_a_header_and_a_rerun_replaces_them(spark, week, tmp_path, monkeypatch):
     monkeypatch.setattr(text_files, "EXPORT_RECORDS_PER_FILE", 2)
     assert exports.export_schedule(week.coalesce(1), str(tmp_path)).count() == 7
-    headers = [path.read_text().splitlines()[0] for path in tmp_path.glob("export/*.csv")]
+    headers = [lines[0] for lines in output_files(spark, tmp_path, "export")]
     assert len(headers) >= 4 and set(headers) == {";".join(schemas.SCHEDULE.names)}
 
     odd = row(None, semester="#1", title=' a;"b"\n', crn="", levels="back\\slash ", credits=0.0001, room="\tx")
@@ -64,7 +64,7 @@ def test_a_stopped_publication_leaves_the_earlier_snapshot_current(spark, tmp_pa
 
     second = ingest.publish_snapshot(two, root)
     assert snapshots.versions(spark, root) == [first.version, second.version]
-    sizes = {name: current_snapshot(spark, root).read(name).count() for name in second.tables}
+    sizes = {name: current_snapshot(spark, root).read(name).count() for name in second.outputs}
     lookups = {"slots": 24, "days": 1, "rooms": 1, "search_text": 2, "occupancy": 6, "availability": 27}
     assert sizes == {"schedule": 2, "rejects": 0, **lookups}
     assert first.read("occupancy").count() == 3
@@ -77,10 +77,36 @@ def test_replacing_terms_keeps_the_others_and_can_empty_one(spark, tmp_path):
     for terms, rows in ((["1", "2"], [row(semester="1", crn="a")]), ([""], [row(semester="", crn="b")])):
         draft = Draft(spark, str(tmp_path))
         draft.replace_terms("t", timetable(spark, *rows), terms)
-        snapshot = draft.publish()
+        draft.publish()
+    snapshot = current_snapshot(spark, str(tmp_path))
     assert sorted(bag(snapshot.read("t"), "semester", "crn").elements()) == [("", "b"), ("1", "a"), ("3", "40001")]
 
 
+def test_superseded_files_are_listed_but_never_removed(spark, week, tmp_path):
+    root = str(tmp_path)
+    exports.extract_subjects(week, root)
+    exports.export_schedule(week, root)
+    earlier, earlier_files = current_snapshot(spark, root), set(tmp_path.rglob("*"))
+    exports.export_schedule(week, root)
+    stamps = [f"{root}/versions/{version}.json" for version in snapshots.versions(spark, root)[:2]]
+    assert snapshots.superseded_paths(spark, root) == [*stamps, earlier.path("export")]
+    assert earlier_files < set(tmp_path.rglob("*"))
+
+
+def test_polls_apply_in_any_order_and_the_lookups_follow(spark, tmp_path):
+    root = str(tmp_path)
+    pages = frame(spark, "listing_pages", [page(1, section_html()), page(2, section_html(), semester="201509")])
+    published = ingest.publish_snapshot(pages, root).read("schedule")
+    reading = {"semester": "201609", "crn": "40001", "code": "CSCI 1060U", "polled_at": day(0), "landed_at": day(0)}
+    for poll_id in (2, 1, 2):
+        polls = frame(spark, "seat_polls", [reading | {"poll_id": poll_id, "capacity": 100 + poll_id, "actual": 7}])
+        updated = merges.apply_seat_polls(published, polls, root)
+        assert bag(updated, "semester", "capacity", "poll_id") == {("201609", 102, 2): 1, ("201509", 100, None): 1}
+    snapshot = current_snapshot(spark, root)
+    assert snapshot.read("rooms").first().capacity == 102
+    assert list(snapshot.outputs["schedule"]["terms"]) == ["201609"]
+
+
 def test_a_draft_that_was_overtaken_is_not_published(spark, tmp_path):
     slow = Draft(spark, str(tmp_path))
     Draft(spark, str(tmp_path)).publish()
@@ -90,13 +116,22 @@ def test_a_draft_that_was_overtaken_is_not_published(spark, tmp_path):
 
 def test_versions_increase_even_if_the_clock_is_behind(spark, tmp_path):
     (tmp_path / "versions").mkdir()
-    (tmp_path / "versions" / "29990101T000000.000000Z.json").write_text('{"tables": {}, "batch_id": -1}')
-    assert Draft(spark, str(tmp_path)).publish().version == "29990101T000000.000001Z"
+    (tmp_path / "versions" / "29990101T000000.000000Z.json").write_text('{"outputs": {}, "batch_id": -1}')
+    Draft(spark, str(tmp_path)).publish()
+    assert snapshots.latest_version(spark, str(tmp_path)) == "29990101T000000.000001Z"
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark, week):
-    files = scratch.materialise(week).inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
+    paths = scratch.materialise(week).inputFiles()
+    assert paths and all(spark.conf.get("spark.checkpoint.dir") in path for path in paths)
+
+
+def test_only_the_scratch_tables_of_a_block_are_removed(spark, week):
+    earlier = scratch.materialise(week)
+    with scratch.temporary_tables(spark):
+        paths = [path for table in scratch.materialise_all(week, earlier) for path in table.inputFiles()]
+    assert paths and not any(files.exists(spark, path) for path in paths)
+    assert earlier.count() == 7
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
