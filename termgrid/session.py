@@ -17,12 +17,16 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Timetables and listings compress about twentyfold, so Spark's usual minimum sizes would leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A writing task holds few terms, so it can keep a file open for each instead of sorting its rows by term.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One batch of a stream compiles more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

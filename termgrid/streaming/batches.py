@@ -70,20 +70,27 @@ def keep_summary(
     keys: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
     interval: str | None = None,
+    time_key: str | None = None,
 ) -> StreamingQuery:
     """Keep the table `name` equal to `summarise` of everything that the stream has delivered.
 
-    The summary of one value of `keys`, which include the term, must depend only on input rows with that value.
+    The summary of one value of `keys`, which include the term, must depend only on input rows with that value. If one
+    key is a `time_key`, the log files that end before a batch's earliest value are skipped.
     """
 
     def update(batch: DataFrame, batch_id: int, draft: Draft) -> None:
         arrived = append_to_log(root, "log", batch, batch_id)
-        terms, touched = term_list(arrived), arrived.select(*keys).distinct()
-        history = read_log(batch.sparkSession, root, "log", arrived.schema, before=batch_id)
-        earlier = join_summary(history.where(F.col("semester").isin(terms)), touched, keys, "left_semi")
-        rows = summarise(arrived.unionByName(earlier))
-        if (stored := stored_terms(draft, name, terms)) is not None:
-            rows = rows.unionByName(join_summary(stored, touched, keys, "left_anti"))
-        draft.replace_terms(name, gather_terms(rows), terms)
+        terms = term_list(arrived)
+        stored = stored_terms(draft, name, terms)
+        if stored is None:
+            draft.write(name, gather_terms(summarise(arrived)), by_term=True)
+            return
+        history = read_log(draft.spark, root, "log", arrived.schema, batch_id).where(F.col("semester").isin(terms))
+        if time_key:
+            history = history.where(F.col(time_key) >= arrived.agg(F.min(time_key)).first()[0])
+        touched = arrived.select(*keys).distinct()
+        redone = summarise(arrived.unionByName(join_summary(history, touched, keys, "left_semi")))
+        untouched = join_summary(stored, touched, keys, "left_anti")
+        draft.replace_terms(name, gather_terms(redone.unionByName(untouched)), terms)
 
     return start(stream, root, publishing(root, update), interval)

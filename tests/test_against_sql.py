@@ -1,11 +1,10 @@
 """Every query whose result SQL can state gives exactly that result, on sample, messy and empty tables."""
 
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from termgrid import plans
-from termgrid.session import run_together
 from tests.comparison import assert_matches_sql
 
 QUERIES = {name.partition(".")[2]: query for name, query in plans.catalog().items()}
@@ -28,20 +27,30 @@ STATEMENT_NAMES = {
 STATEMENTS = {name: name for name in QUERIES if name in plans.sql_files()} | STATEMENT_NAMES
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, sample_dir, messy_dir, empty_dir, name):
-    def compare(data_dir):
-        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plans.plain_sql(STATEMENTS[name]))
-
-    run_together(spark, *(partial(compare, data_dir) for data_dir in (sample_dir, messy_dir, empty_dir)))
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, messy_dir, empty_dir):
+    """The running check of each selected query. On tables this small one alone would leave most cores idle."""
 
-
-def test_the_other_queries_cope_with_empty_tables(spark, empty_dir):
     def check(name):
-        rows = QUERIES[name](spark, empty_dir).collect()
-        if name == "publish_snapshot":
-            assert sorted(row.n_rows for row in rows) == [0, 0, 0, 0, 0, 0, 24]
+        if name in STATEMENTS:
+            for data_dir in (sample_dir, messy_dir, empty_dir):
+                assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, plans.plain_sql(STATEMENTS[name]))
+        elif name == "publish_snapshot":
+            assert sorted(row.n_rows for row in QUERIES[name](spark, empty_dir).collect()) == [0, 0, 0, 0, 0, 0, 24]
         else:
-            assert rows == [], name
+            assert QUERIES[name](spark, empty_dir).collect() == []
+
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(check, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_statement(checks, name):
+    checks[name].result()
+
 
-    run_together(spark, *(partial(check, name) for name in QUERIES if name not in STATEMENTS))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_a_statement_copes_with_empty_tables(checks, name):
+    checks[name].result()
