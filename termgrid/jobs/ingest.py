@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
 from termgrid.functions.terms import Terms, in_terms
-from termgrid.jobs.lookups import write_lookups
+from termgrid.jobs.lookups import LOOKUP_TABLES, write_lookups
 from termgrid.operators import listings
 from termgrid.session import cached, run_together
 from termgrid.sources.snapshots import Draft, Snapshot, publication
@@ -20,9 +20,12 @@ def write_rejects(draft: Draft, sections: DataFrame) -> DataFrame:
 
 
 def _load(draft: Draft, pages: DataFrame, terms: Terms, subjects: Subjects, campus_prefix: str) -> DataFrame:
-    """Parse each term's newest crawl once, write its `schedule` and its `rejects`, and return the schedule."""
-    # Whatever the folder held was derived from the timetable that this load replaces.
-    draft.outputs.clear()
+    """Parse each term's newest crawl once, write its `schedule` and its `rejects`, and return the schedule.
+
+    Tables that describe an earlier timetable in the same folder are left out of the new snapshot.
+    """
+    for derived in (*LOOKUP_TABLES, "loaded_pages"):
+        draft.outputs.pop(derived, None)
     newest = listings.latest_crawls(pages.where(in_terms(terms)))
     with cached(listings.read_sections(newest, campus_prefix)) as sections:
         rows = gather_terms(listings.timetable_rows(sections.where(in_subjects(subjects))))

@@ -1,6 +1,6 @@
 """Building the six lookup tables behind the room finder and the course search."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -15,32 +15,55 @@ from termgrid.sources.tables import gather_terms
 LOOKUP_TABLES = ("slots", "days", "rooms", "availability", "search_text", "occupancy")
 
 
-def _write_grid(draft: Draft, schedule: DataFrame) -> None:
-    """Write the four lookups that describe the bookable grid."""
+def _write_by_term(
+    draft: Draft, name: str, derive: Callable[[DataFrame], DataFrame], schedule: DataFrame, terms: Sequence[str] | None
+) -> None:
+    """Derive a lookup from the timetable: all of it, or only the given `terms`."""
+    if terms is None:
+        draft.write(name, derive(schedule), by_term=True)
+    else:
+        draft.replace_terms(name, derive(schedule.where(F.col("semester").isin(terms))), terms)
+
+
+def _grid_axes(draft: Draft) -> DataFrame:
+    """The bookable rooms and days, as one set of rows."""
+    return draft.read("rooms").select("room", "campus").unionByName(draft.read("days"), allowMissingColumns=True)
+
+
+def _write_grid(draft: Draft, schedule: DataFrame, changed: Sequence[str] | None) -> None:
+    """Write the four lookups that describe the bookable grid. A room or day that comes or goes affects every term."""
+    earlier_axes = None if changed is None else _grid_axes(draft)
     _, days, profile = run_together(
         draft.spark,
         partial(draft.write, "slots", rooms.slot_table(draft.spark)),
         partial(draft.write, "days", rooms.observed_days(schedule)),
         partial(draft.write, "rooms", rooms.room_profile(schedule)),
     )
-    cells = gather_terms(rooms.availability_masks(schedule, profile, days))
-    draft.write("availability", rooms.expand_slots(cells), by_term=True)
+    if earlier_axes is not None:
+        differences = earlier_axes.union(_grid_axes(draft)).groupBy(*earlier_axes.columns).count().where("count = 1")
+        changed = changed if differences.isEmpty() else None
+
+    def availability(rows: DataFrame) -> DataFrame:
+        return rooms.expand_slots(gather_terms(rooms.availability_masks(rows, profile, days)))
+
+    _write_by_term(draft, "availability", availability, schedule, changed)
 
 
 def write_lookups(draft: Draft, schedule: DataFrame, changed: Sequence[str] | None = None) -> None:
-    """Bring the draft's lookups in line with `schedule`, of which only the `changed` terms differ if these are given.
+    """Bring the draft's lookups in line with `schedule`. If only the `changed` terms differ, the others are kept."""
 
-    The search text and occupancy of other terms can stay. Rooms and days span all terms, so the grid is always rebuilt.
-    """
-    if changed is None or "occupancy" not in draft.outputs:
-        rows, store = schedule, partial(draft.write, by_term=True)
-    else:
-        rows, store = schedule.where(F.col("semester").isin(changed)), partial(draft.replace_terms, terms=changed)
+    def texts(rows: DataFrame) -> DataFrame:
+        return gather_terms(search_text(rows))
+
+    def occupancy(rows: DataFrame) -> DataFrame:
+        return rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))
+
+    changed = changed if all(name in draft.outputs for name in LOOKUP_TABLES) else None
     run_together(
         draft.spark,
-        partial(_write_grid, draft, schedule),
-        partial(store, "search_text", gather_terms(search_text(rows))),
-        partial(store, "occupancy", rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))),
+        partial(_write_grid, draft, schedule, changed),
+        partial(_write_by_term, draft, "search_text", texts, schedule, changed),
+        partial(_write_by_term, draft, "occupancy", occupancy, schedule, changed),
     )
 
 

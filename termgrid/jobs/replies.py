@@ -40,10 +40,10 @@ def reply_to_searches(requests: DataFrame, schedule: DataFrame, folder: str, str
 
     Many searches find the same courses, so their meetings are written once per term, as `course_meetings`.
     """
-    hits = materialise(search.request_hits(requests, schedule, strict))
-    courses = materialise(hits.select("semester", "code").distinct())
+    found = search.found_courses(requests, schedule, strict)
+    courses = materialise(found.select("semester", "code").distinct())
     meetings = materialise(search.course_meetings(schedule, courses))
-    replies = materialise(search.request_replies(requests, hits, meetings))
+    replies = materialise(search.request_replies(requests, found, meetings))
     with publication(requests.sparkSession, folder) as draft:
         run_together(
             draft.spark,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import is_named_instructor
 from termgrid.functions.terms import calendar_year
-from termgrid.operators.skew import numbered, top
+from termgrid.operators.skew import count_out, numbered, top
 from termgrid.sources.scratch import materialise
 
 HISTORY_BEFORE = "201709"
@@ -42,9 +42,9 @@ def suggest_instructors(schedule: DataFrame, before: str = HISTORY_BEFORE, place
     ranked = numbered(activity, ["pool"], ["instructor"], by=-F.col("score"))
 
     taught = history.select(*_PAIR).distinct()
-    reach = taught.groupBy("code").count().select("code", "count", pools)
+    reach = taught.groupBy("code").agg((F.count("*") + places).alias("depth")).select("*", pools)
     candidates = (
-        reach.withColumn("number", F.expr(f"explode(sequence(0, count + {places} - 1))"))
+        count_out(reach, "depth", "number")
         .join(ranked, ["pool", "number"])
         .join(taught, _PAIR, "left_anti")
         .groupBy(*_PAIR)

@@ -15,7 +15,7 @@ from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import TO_BE_ANNOUNCED, is_real_room
 from termgrid.operators.intervals import SPAN, most_that_fit, not_overlapping, timed
 from termgrid.operators.room_planning import ROOM_DAY, room_sizes
-from termgrid.operators.skew import numbered, spread
+from termgrid.operators.skew import count_out, numbered
 from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 ANY_SIZE = 2**31 - 1
@@ -50,13 +50,18 @@ def _demands(needs: DataFrame, rooms: DataFrame) -> DataFrame:
 def _proposals(demands: DataFrame, rooms: DataFrame, bookings: DataFrame, probes: int) -> DataFrame:
     """For each lane of each demand, the smallest free `room` among at most `probes` of the lane's rooms."""
     demand = ", ".join(_DEMAND)
-    lanes = demands.withColumn("lane", F.expr("explode(sequence(0, least(missing, eligible) - 1))"))
+    planned = demands.selectExpr(
+        "*",
+        "least(missing, eligible) AS lanes",
+        f"ceil(eligible / lanes / {probes}) AS stride",
+        "lanes * ceil(eligible / lanes / stride) AS n_probes",
+    )
     probed = (
-        spread(lanes, *_DEMAND, "lane")
-        .withColumn("length", F.expr("ceil((eligible - lane) / missing)"))
-        .withColumn("stride", F.expr(f"ceil(length / {probes})"))
-        .withColumn("step", F.expr(f"explode(sequence(pmod(xxhash64({demand}, lane), stride), length - 1, stride))"))
-        .selectExpr(*_DEMAND, "lane", "first + lane + step * missing AS number")
+        count_out(planned, "n_probes", "probe")
+        .withColumn("lane", F.expr("probe % lanes"))
+        .withColumn("step", F.expr(f"probe div lanes * stride + pmod(xxhash64({demand}, lane), stride)"))
+        .where("lane + step * lanes < eligible")
+        .selectExpr(*_DEMAND, "lane", "first + lane + step * lanes AS number")
         .join(rooms, ["pool", "number"])
     )
     free = not_overlapping(probed, bookings, ROOM_DAY)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termgrid.functions.clock import clock_label, meeting_id, weekday_ordinal
 from termgrid.functions.text import is_missing
 from termgrid.operators.matching import substring_join
-from termgrid.operators.skew import join_summary, top
+from termgrid.operators.skew import join_summary, tiled_join, top
 from termgrid.sources.scratch import materialise
 from termgrid.sources.tables import term_list
 
@@ -42,6 +42,8 @@ SEARCHED = ("replace(code, ' ')", "title", "room", "instructor", "schtype")
 # Every row is indexed under this token, which nobody can type. A search without words looks it up.
 _ANY_ROW = "*"
 
+_SEARCH = ["semester", "keywords"]
+
 
 def search_text(schedule: DataFrame) -> DataFrame:
     """The `SEARCHED` values of each row, joined by spaces."""
@@ -111,14 +113,13 @@ def search_courses(
     return in_weekly_order(found_meetings(schedule, semester, keywords, strict, max_courses))
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """The distinct search requests with their `status`."""
+def _with_status(requests: DataFrame) -> DataFrame:
     status = (
         F.when(is_missing("semester"), "missing_semester")
         .when(is_missing("keywords"), "missing_keywords")
         .otherwise("ok")
     )
-    return requests.select("request_id", "semester", "keywords").distinct().withColumn("status", status)
+    return requests.withColumn("status", status)
 
 
 def _with_tokens(texts: DataFrame) -> DataFrame:
@@ -153,52 +154,54 @@ def _clause_courses(clauses: DataFrame, schedule: DataFrame, max_courses: int) -
     return top(matching.select("semester", "clause", "code").distinct(), ["semester", "clause"], ["code"], max_courses)
 
 
-def _found_courses(validated: DataFrame, schedule: DataFrame, strict: bool, max_courses: int) -> DataFrame:
-    """The first matching codes, with their `place`, of each distinct (semester, keywords) among the valid requests."""
-    searches = validated.where("status = 'ok'").select("semester", "keywords").distinct()
+def found_courses(
+    requests: DataFrame, schedule: DataFrame, strict: bool = False, max_courses: int = MAX_COURSES
+) -> DataFrame:
+    """The first `max_courses` matching codes, with their `place`, of each distinct valid (semester, keywords).
+
+    A search that many people typed is answered once.
+    """
+    searches = _with_status(requests).where("status = 'ok'").select(*_SEARCH).distinct()
     clauses = materialise(searches.withColumn("clause", F.explode(keyword_clauses(F.col("keywords"), strict))))
     # A code among a search's first few is among the first few of the clause that found it.
     found = _clause_courses(clauses.select("semester", "clause").distinct(), schedule, max_courses)
-    codes = join_summary(clauses, found, ["semester", "clause"]).select("semester", "keywords", "code").distinct()
-    return top(codes, ["semester", "keywords"], ["code"], max_courses)
+    codes = join_summary(clauses, found, ["semester", "clause"]).select(*_SEARCH, "code").distinct()
+    return materialise(top(codes, _SEARCH, ["code"], max_courses))
 
 
 def request_hits(
     requests: DataFrame, schedule: DataFrame, strict: bool = False, max_courses: int = MAX_COURSES
 ) -> DataFrame:
-    """One row per valid request and course found, with the course's `place` among the first `max_courses` by code."""
-    validated = validate_requests(requests)
-    found = _found_courses(validated, schedule, strict, max_courses)
-    return join_summary(validated, found, ["semester", "keywords"]).select("request_id", "semester", "code", "place")
+    """One row per distinct valid request and course found, with the course's `place`."""
+    found = found_courses(requests, schedule, strict, max_courses)
+    hits = tiled_join(requests.select("request_id", *_SEARCH).distinct(), found, _SEARCH)
+    return hits.select("request_id", "code", "place")
 
 
-def request_replies(requests: DataFrame, hits: DataFrame, meetings: DataFrame) -> DataFrame:
-    """One reply per distinct request, from its `request_hits` and their `course_meetings`.
+def request_replies(requests: DataFrame, found: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One reply per distinct request, from the `found_courses` and their `course_meetings`.
 
     `codes` lists the courses found and `n_meetings` counts their meetings; both are null unless `status` is "ok".
     """
-    found = (
-        hits.join(meetings.groupBy("semester", "code").count(), ["semester", "code"])
-        .groupBy("request_id")
+    answers = (
+        join_summary(found, meetings.groupBy("semester", "code").count(), ["semester", "code"])
+        .groupBy(*_SEARCH)
         .agg(F.sort_array(F.collect_list("code")).alias("codes"), F.sum("count").alias("n_meetings"))
     )
-    return (
-        validate_requests(requests)
-        .join(found, "request_id", "left")
-        .selectExpr(
-            "request_id",
-            "semester",
-            "status",
-            "if(status = 'ok', coalesce(codes, array()), NULL) AS codes",
-            "if(status = 'ok', coalesce(n_meetings, 0), NULL) AS n_meetings",
-        )
+    distinct = _with_status(requests.select("request_id", *_SEARCH).distinct())
+    return join_summary(distinct, answers, _SEARCH, "left").selectExpr(
+        "request_id",
+        "semester",
+        "status",
+        "if(status = 'ok', coalesce(codes, array()), NULL) AS codes",
+        "if(status = 'ok', coalesce(n_meetings, 0), NULL) AS n_meetings",
     )
 
 
 def frequent_words(requests: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The words in at least `min_share` of the distinct requests that have keywords, with their number of `requests`.
 
-    Counts are summed before the shuffle, so exact ones cost no more than a sketch would.
+    The counts are exact. They are summed before the shuffle, so a sketch would save little.
     """
     searches = requests.where("keywords IS NOT NULL").select("request_id", "keywords").distinct()
     words = F.array_distinct(F.regexp_extract_all(F.lower("keywords"), F.lit("[a-z0-9]+"), 0))

@@ -28,6 +28,13 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def count_out(df: DataFrame, size: str, name: str, chunk: int = TILE_ROWS) -> DataFrame:
+    """Repeat each row with `name` counting from 0 to below its positive `size`. A long count is shared among tasks."""
+    chunks = df.withColumn("_from", F.expr(f"explode(sequence(0L, {size} - 1, {chunk}))"))
+    counted = F.expr(f"explode(sequence(_from, least(_from + {chunk}, {size}) - 1))")
+    return spread(chunks, *chunks.columns).withColumn(name, counted).drop("_from")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys, in a way that lets adaptive execution split a hot key.
 

@@ -24,9 +24,9 @@ def cohort_students(schedule: DataFrame, patterns: DataFrame, staff_list: str =
     """The students taught per subject and year by the listed instructors. A shared section counts for each of them."""
     rows = schedule.withColumn("subject", subject_of())
     return (
-        rows.join(listed_instructors(rows, patterns, staff_list), _PERSON, "left_semi")
-        .groupBy(*_PERSON, "semester", "crn")
+        rows.groupBy(*_PERSON, "semester", "crn")
         .agg(F.max("actual").alias("actual"))
+        .join(listed_instructors(rows, patterns, staff_list), _PERSON, "left_semi")
         .groupBy("subject", calendar_year().alias("calendar_year"))
         .agg(F.sum("actual").alias("undergrads"))
     )

@@ -28,7 +28,7 @@ def search_request_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_hits_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The courses found for every search when its required words bind all alternatives."""
     requests, schedule = load(spark, data_dir, "search_requests"), load_schedule(spark, data_dir)
-    return search.request_hits(requests, schedule, strict=True).drop("semester")
+    return search.request_hits(requests, schedule, strict=True)
 
 
 def frequent_search_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from termgrid.jobs.replies import error_text
 from termgrid.operators.room_requests import answer_requests, first_offers
 from termgrid.operators.rooms import observed_days, room_profile
-from termgrid.sources.scratch import materialise, temporary_tables
+from termgrid.sources.scratch import materialise, materialise_all, temporary_tables
 from termgrid.streaming.batches import append_to_log, read_log, start
 
 REPLY_SCHEMA = (
@@ -27,12 +27,14 @@ def keep_replying(requests: DataFrame, schedule: DataFrame, root: str, interval:
 
     Offers book nothing, so requests do not affect each other. The rooms are profiled once, when the stream starts.
     """
-    rooms, days = materialise(room_profile(schedule)), materialise(observed_days(schedule))
+    rooms, days = materialise_all(room_profile(schedule), observed_days(schedule))
 
     def reply(batch: DataFrame, batch_id: int) -> None:
-        answered = read_replies(batch.sparkSession, root, before=batch_id).select("request_id")
-        unanswered = batch.dropDuplicates(["request_id"]).join(answered, "request_id", "left_anti")
         with temporary_tables(batch.sparkSession):
+            arrived = materialise(batch.dropDuplicates(["request_id"]))
+            # Narrowing the log to the batch's ids first spares shuffling all earlier replies for the anti join.
+            repeats = read_replies(batch.sparkSession, root, before=batch_id).join(arrived, "request_id", "left_semi")
+            unanswered = arrived.join(repeats, "request_id", "left_anti")
             offers = first_offers(answer_requests(unanswered, schedule, rooms, days))
             append_to_log(root, "replies", offers.select("*", error_text(F.col("total"))), batch_id)
 

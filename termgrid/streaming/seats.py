@@ -33,4 +33,4 @@ def keep_daily_registration(polls: DataFrame, root: str, interval: str | None =
     """Keep `daily_registration`. A late poll corrects the figures of the day on which it was read."""
     dated = seats.with_poll_day(polls).drop("remaining")
     day = ["poll_date", "semester", "subject"]
-    return keep_summary(dated, root, "daily_registration", day, seats.daily_registration, interval, time_key="poll_date")
+    return keep_summary(dated, root, "daily_registration", day, seats.daily_registration, interval, time_key=day[0])

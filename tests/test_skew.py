@@ -25,6 +25,11 @@ def test_ordered_pairs(spark):
     assert sorted(bag(pairs, "a", "b").elements()) == [(a, b) for a, b in combinations(range(9), 2) if a % 2 == b % 2]
 
 
+def test_counting_out_across_chunks(spark):
+    counted = skew.count_out(spark.range(1, 9), "id", "n", chunk=3)
+    assert bag(counted, "id", "n") == {(size, n): 1 for size in range(1, 9) for n in range(size)}
+
+
 def test_numbering_is_dense_and_follows_the_order(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, id % 30, 0) AS key", "id", "id * 7 % 5 AS size")
     groups = {}

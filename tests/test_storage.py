@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from termgrid import schemas
-from termgrid.jobs import exports, ingest, merges
+from termgrid.jobs import exports, ingest, lookups, merges
 from termgrid.sources import files, scratch, snapshots, text_files
 from termgrid.sources.snapshots import Draft, current_snapshot
 from termgrid.sources.tables import read_table, write_table
@@ -93,6 +93,14 @@ def test_superseded_files_are_listed_but_never_removed(spark, week, tmp_path):
     assert earlier_files < set(tmp_path.rglob("*"))
 
 
+def test_a_new_load_drops_stale_lookups_but_keeps_other_outputs(spark, week, tmp_path):
+    root, pages = str(tmp_path), frame(spark, "listing_pages", [page(1, section_html())])
+    exports.export_schedule(week, root)
+    lookups.build_lookup_tables(week, root)
+    ingest.ingest_schedule(pages, root)
+    assert set(current_snapshot(spark, root).outputs) == {"export", "schedule", "rejects"}
+
+
 def test_polls_apply_in_any_order_and_the_lookups_follow(spark, tmp_path):
     root = str(tmp_path)
     pages = frame(spark, "listing_pages", [page(1, section_html()), page(2, section_html(), semester="201509")])
@@ -104,7 +112,9 @@ def test_polls_apply_in_any_order_and_the_lookups_follow(spark, tmp_path):
         assert bag(updated, "semester", "capacity", "poll_id") == {("201609", 102, 2): 1, ("201509", 100, None): 1}
     snapshot = current_snapshot(spark, root)
     assert snapshot.read("rooms").first().capacity == 102
-    assert list(snapshot.outputs["schedule"]["terms"]) == ["201609"]
+    for name in ("schedule", "availability", "occupancy", "search_text"):
+        assert list(snapshot.outputs[name]["terms"]) == ["201609"]
+    assert bag(snapshot.read("availability"), "semester") == {("201509",): 24, ("201609",): 24}
 
 
 def test_a_draft_that_was_overtaken_is_not_published(spark, tmp_path):

@@ -7,13 +7,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termgrid import schemas
+from termgrid.jobs import ingest
 from termgrid.operators import rooms, search
 from termgrid.plans import plain_sql, streams
 from termgrid.sources import snapshots
 from termgrid.sources.tables import load_schedule, stream_table
 from termgrid.streaming import intake, refresh, room_replies, seats
 from tests import plain_listing
-from tests.builders import arrow_table, bag, page, read_rows, row, section_html, timetable
+from tests.builders import (
+    arrow_table,
+    bag,
+    frame,
+    meeting_table,
+    page,
+    read_rows,
+    row,
+    seats_table,
+    section_html,
+    timetable,
+)
 from tests.comparison import assert_matches_sql
 
 
@@ -129,6 +141,15 @@ def test_stale_pages_publish_nothing_and_an_empty_crawl_empties_its_term(spark,
     assert set(bag(feed.read("availability"), "semester")) == {("201509",)}
 
 
+def test_refresh_takes_over_a_published_store_and_a_new_room_appears_in_every_term(spark, tmp_path):
+    feed, first = Feed(spark, tmp_path, "listing_pages"), [page(1, section_html(), semester="201509")]
+    published = ingest.publish_snapshot(frame(spark, "listing_pages", first), feed.root).read("schedule")
+    feed.land([page(2, section_html(tables=seats_table() + meeting_table(room="Annex 1")))])
+    feed.run(refresh.keep_timetable_current, published)
+    cells = {(term, room): 24 for term in ("201509", "201609") for room in ("Hall UA1350", "Annex 1")}
+    assert bag(feed.read("availability"), "semester", "room") == cells
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, messy_dir, tmp_path):
     feed, polls = Feed(spark, tmp_path, "seat_polls"), read_rows(messy_dir, "seat_polls")
     query = seats.keep_latest_seats(stream_table(spark, str(feed.folder), schemas.POLLS), feed.root, "1 second")
