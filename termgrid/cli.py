@@ -49,6 +49,16 @@ _HELP = {
     "subjects": "comma-separated subjects; all if left out",
     "since": "first year or term",
     "interval": "how often to look for new files, like '2 hours'; runs once if left out",
+    "term": "a term, like 202109",
+    "hours": "how long the room is needed",
+    "room": "text in the room's name; %% is any text and _ one character",
+    "campus": "text in the campus label",
+    "weekdays": "allowed days, like MWF; R is Thursday",
+    "capacity": "least number of seats",
+    "after": "earliest start, like 9:30",
+    "before": "latest end, like 17:00",
+    "keywords": "words to look for; +word is required",
+    "campus_prefix": "the text in front of the campus in a listing",
     "avoid": "comma-separated courses whose meetings to keep clear of, like 'csci3030, chem1010'",
     "flex": "least number of subjects that have used the room",
     "truncate": "drop a part slot from --hours instead of completing it",
@@ -215,9 +225,9 @@ def _cohorts(schedule: DataFrame, patterns: DataFrame) -> DataFrame:
 
 
 @_command("staffing")
-def _staffing(schedule: DataFrame, patterns: DataFrame, after: str = enrolment.GROWTH_SINCE) -> DataFrame:
+def _staffing(schedule: DataFrame, patterns: DataFrame, after_term: str = enrolment.GROWTH_SINCE) -> DataFrame:
     """Count the courses taught by core staff and by sessionals."""
-    return staffing.staffing_mix(schedule, patterns, after).orderBy("subject", "semester", "staff_class")
+    return staffing.staffing_mix(schedule, patterns, after_term).orderBy("subject", "semester", "staff_class")
 
 
 @_command("edges")

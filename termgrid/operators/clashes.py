@@ -17,7 +17,7 @@ def room_double_bookings(schedule: DataFrame) -> DataFrame:
     Bookings whose date ranges do not meet are no clash. If a date of either is unreadable, they are assumed to meet.
     """
     room_day = ["semester", "room", "weekday"]
-    bookings = (
+    bookings = materialise(
         timed(schedule.where(is_real_room()))
         .select(*room_day, "crn", *SPAN, listed_date("datestart").alias("first"), listed_date("dateend").alias("last"))
         .distinct()

@@ -25,9 +25,13 @@ _BASE_LETTERS = {
 
 
 def name_form(name: Column) -> Column:
-    """A name as lower-case words without accents or punctuation. A name without any letter or digit is its own form."""
+    """A name as lower-case words without accents, punctuation or remarks such as `(on leave)`.
+
+    A name of which nothing would be left is its own form.
+    """
     plain = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    words = F.trim(F.regexp_replace(F.regexp_replace(plain, r"['’\p{M}]", ""), r"[^\p{L}\p{N}]+", " "))
+    bare = F.regexp_replace(plain, r"['’\p{M}]|\([^()]*\)", "")
+    words = F.trim(F.regexp_replace(bare, r"[^\p{L}\p{N}]+", " "))
     return F.coalesce(F.nullif(words, F.lit("")), name)
 
 

@@ -128,7 +128,7 @@ def test_identities_need_a_matching_name_and_supporting_history(spark):
     teaching = {
         "CSCI": ["Ann Ash", "ANN  ASH", "Ann B. Ash", "Ash Ann", "A. Ash", "Élo D'Oak", "Elo DOak", "TBA", "X Staff"],
         "MATH": ["Bo Birch", "Bea Birch", "B. Birch", "Cy Cedar", "Cy D. Cedar", "Cy E. Cedar", "Dee Fir", "Eve Yew"],
-        "ART": ["Dee K. Fir", "Yew Eve"],
+        "ART": ["Dee K. Fir", "Yew Eve", "Yew Eve (on leave)"],
     }
     schedule = timetable(spark, *(row(code=f"{s} 1U", instructor=n) for s, names in teaching.items() for n in names))
     people = roster_of(spark, ("Bo J.", "Birch"), ("Gil", "Elm", "g@staff.example"), ("Elm", "Gil", "g@staff.example"))
@@ -139,6 +139,7 @@ def test_identities_need_a_matching_name_and_supporting_history(spark):
         "A. Ash": {"Ann Ash", "ANN  ASH", "Ann B. Ash", "Ash Ann", "A. Ash"},
         "Elo DOak": {"Élo D'Oak", "Elo DOak"},
         "Bo J. Birch": {"Bo Birch", "Bo J. Birch"},
+        "Yew Eve": {"Yew Eve", "Yew Eve (on leave)"},
         "Elm Gil": {"Gil Elm", "Elm Gil"},
     }
     assert len(groups) == 13
