@@ -19,6 +19,7 @@ from termgrid.operators.listings import CAMPUS_PREFIX
 from termgrid.operators.workload import WORKLOAD_SINCE
 from termgrid.session import start_session
 from termgrid.sources import landing, snapshots
+from termgrid.sources.scratch import temporary_tables
 from termgrid.sources.tables import read_table, stream_table
 from termgrid.sources.text_files import write_json
 from termgrid.streaming import intake, refresh, room_replies, seats
@@ -340,16 +341,8 @@ def _open(spark: SparkSession, option: str, value: object) -> object:
     return read_table(spark, value, _TABLES[option]) if option in _TABLES else value
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    given = vars(_parser().parse_args(argv))
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("termgrid").setLevel(logging.INFO)
-    function = _COMMANDS[given["command"]]
-    spark = given["spark"] = SparkSession.getActiveSession() or start_session()
-    try:
-        result = function(**{name: _open(spark, name, given[name]) for name in inspect.signature(function).parameters})
-    except (FileNotFoundError, ValueError) as error:
-        raise SystemExit(f"termgrid: {error}") from error
+def _deliver(spark: SparkSession, result: StreamingQuery | DataFrame | str | None, given: dict) -> None:
+    """Finish a command according to what it returned; None means that it has published its outputs."""
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame) and given["out"]:
@@ -363,3 +356,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         print("\n".join(f"{published.root}/{folder}" for folder in sorted(published.folders())))
     else:
         print(result)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    given = vars(_parser().parse_args(argv))
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("termgrid").setLevel(logging.INFO)
+    function = _COMMANDS[given["command"]]
+    spark = given["spark"] = SparkSession.getActiveSession() or start_session()
+    try:
+        with temporary_tables(spark):
+            arguments = {name: _open(spark, name, given[name]) for name in inspect.signature(function).parameters}
+            _deliver(spark, function(**arguments), given)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"termgrid: {error}") from error

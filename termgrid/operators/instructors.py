@@ -8,8 +8,9 @@ from termgrid.functions.clock import WEEK, WORKING_DAYS, clock_label, weekday_or
 from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import is_named_instructor
 from termgrid.functions.terms import STANDARD_MONTHS, calendar_year, is_six_digits, term_month
+from termgrid.functions.text import matches
 from termgrid.operators.intervals import disjoint_spans, timed
-from termgrid.operators.rooms import busy_weeks, matches
+from termgrid.operators.weeks import busy_weeks
 
 
 def instructor_timetable(schedule: DataFrame, subject: str | None = None, name: str | None = None) -> DataFrame:

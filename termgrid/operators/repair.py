@@ -13,14 +13,14 @@ Each step keeps the most that it can, but the whole is a heuristic: the exact pr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions import slots
 from termgrid.functions.labels import is_named_instructor, is_real_room
 from termgrid.functions.terms import Terms, in_terms
-from termgrid.operators.intervals import SPAN, most_that_fit, timed
+from termgrid.operators.intervals import most_that_fit, not_overlapping, timed
 from termgrid.operators.room_assignment import ANY_SIZE, allocate_rooms
-from termgrid.operators.rooms import by_weekday, combined_week, expand_slots, week_of
-from termgrid.operators.skew import join_summary, spread
-from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
+from termgrid.operators.room_planning import ROOM_DAY
+from termgrid.operators.skew import spread
+from termgrid.operators.time_assignment import TIME, allocate_times
+from termgrid.sources.scratch import materialise, materialise_all
 
 # A move for size alone must be worth it: the room is at least this many times too large, by at least this many seats.
 WASTE_FACTOR = 4
@@ -29,9 +29,8 @@ WASTE_SEATS = 200
 # The room that such a class moves to is at most this many times its size.
 SNUG_FACTOR = 2
 
-_TIME = ["weekday", *SPAN]
-_MEETING = ["semester", "code", "crn", *_TIME, "room"]
-_CLASS = ["semester", *_TIME, "room", "lead"]
+_MEETING = ["semester", "code", "crn", *TIME, "room"]
+_CLASS = ["semester", *TIME, "room", "lead"]
 _PARTY = ["semester", "party"]
 
 
@@ -58,62 +57,53 @@ def _classes(meetings: DataFrame) -> DataFrame:
     return ordered.withColumn("class_id", F.monotonically_increasing_id())
 
 
-def _crowded_out(claims: DataFrame, holder: str) -> DataFrame:
-    """The `class_id`s that do not fit into some day of a `holder`, which is an instructor or a room."""
-    day = ["semester", holder, "weekday"]
-    kept = most_that_fit(claims, day, "class_id").select("class_id", holder)
-    return claims.join(kept, ["class_id", holder], "left_anti").select("class_id")
+def _parties(rows: DataFrame, meetings: DataFrame) -> DataFrame:
+    """One row per class and `party`, with the class's time."""
+    staff = rows.where(is_named_instructor()).select(*_MEETING, "instructor").distinct().join(meetings, _MEETING)
+    placed = ["class_id", "semester", *TIME]
+    instructors = staff.selectExpr(*placed, "'staff ' || instructor AS party", "true AS is_staff")
+    return instructors.union(meetings.selectExpr(*placed, "'section ' || crn", "false"))
+
+
+def _fitting(claims: DataFrame, holder: str) -> DataFrame:
+    """The claims, as (`class_id`, `holder`), that fit into the day of their holder: an instructor or a room."""
+    return most_that_fit(claims, ["semester", holder, "weekday"], "class_id").select("class_id", holder)
 
 
-def _proposed_times(movers: DataFrame, busy: DataFrame, attempt: int) -> DataFrame:
-    """For each moving class that has one, a time at which all its parties are free, with the slots `taken` there.
+def _settle_times(classes: DataFrame, parties: DataFrame) -> DataFrame:
+    """The classes at times at which no instructor is due in two, and whether each `keeps_room` then.
 
-    A class keeps its length and its minutes past the half hour. The first attempt takes the nearest time, on the same
-    day if possible. Later ones choose by hash, so that rivals stop wanting the same one.
+    Classes that stay put have the first claim on their room, so that one move does not cause another.
     """
-    blocked = (
-        movers.join(busy, _PARTY, "left")
-        .groupBy("class_id", F.col("weekday").alias("old_weekday"), *SPAN)
-        .agg(combined_week())
-        .selectExpr("*", f"pmod(start_minute, {slots.SLOT_MINUTES}) AS offset", "end_minute - start_minute AS minutes")
-    )
-    length = F.expr(f"ceil((offset + minutes) / {slots.SLOT_MINUTES})")
-    days = by_weekday(spread(blocked, "class_id")).withColumn("free", slots.window_starts("free", length))
-    new_start = f"{slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * i + offset"
-    nearness = f"weekday != old_weekday, abs({new_start} - start_minute)"
-    preference = nearness if attempt == 0 else f"hash({attempt}, class_id, weekday, i)"
-    option = f"struct({preference}, weekday, {new_start} AS start)"
+    teaching = parties.where("is_staff")
+    clashing = teaching.join(_fitting(teaching, "party"), ["class_id", "party"], "left_anti")
+    clashing = materialise(clashing.select("class_id"))
+    moving, staying = (parties.join(clashing, "class_id", how) for how in ("left_semi", "left_anti"))
+    moved = materialise(classes.drop(*TIME).join(allocate_times(moving, staying), "class_id"))
+
+    def with_claim(all_claims: DataFrame, competing: DataFrame) -> DataFrame:
+        granted = _fitting(competing, "room").selectExpr("class_id", "true AS keeps_room")
+        return materialise(all_claims.join(granted, "class_id", "left").fillna({"keeps_room": False}))
+
+    unmoved = classes.join(clashing, "class_id", "left_anti")
+    unmoved = with_claim(unmoved, unmoved)
+    return unmoved.unionByName(with_claim(moved, not_overlapping(moved, unmoved.where("keeps_room"), ROOM_DAY)))
+
+
+def _settle_rooms(classes: DataFrame, rooms: DataFrame, waste_factor: float, waste_seats: int) -> DataFrame:
+    """The new time and room of each class. The room is null if the class lost its own and no other is free."""
+    is_wasteful = f"seats > 0 AND size >= {waste_factor}D * seats AND size - seats >= {waste_seats}"
+    max_size = f"if(keeps_room, {SNUG_FACTOR}L * seats, {ANY_SIZE}) AS max_size"
+    seeking = classes.join(rooms, "room").where(f"NOT keeps_room OR {is_wasteful}")
+    needs = seeking.selectExpr("class_id", "semester", *TIME, "pool", "seats", max_size)
+    found = allocate_rooms(needs, rooms, classes.where("keeps_room")).select("class_id", "new_room")
     return (
-        days.withColumn("starts", slots.slot_list("free"))
-        .groupBy("class_id", "minutes")
-        .agg(F.expr(f"min(array_min(transform(starts, i -> {option}))) AS best"))
-        .where("best IS NOT NULL")
-        .selectExpr("class_id", "best.weekday", "best.start AS start_minute", "best.start + minutes AS end_minute")
-        .withColumn("taken", slots.overlapped_slots(*SPAN))
+        classes.join(found, "class_id", "left")
+        .withColumn("new_room", F.expr("coalesce(new_room, if(keeps_room, room, NULL))"))
+        .selectExpr("class_id", "keeps_room", *(f"{name} AS new_{name}" for name in TIME), "new_room")
     )
 
 
-def _retime(times: DataFrame, parties: DataFrame) -> DataFrame:
-    """The classes' times once no instructor is due in two at once. A class for which no time is left is missing."""
-    clashing = materialise(_crowded_out(parties.where("is_staff"), "party").distinct())
-    settled = times.join(clashing, "class_id", "left_anti")
-    movers, waiting = materialise_counting(parties.join(clashing, "class_id", "left_semi"))
-    staying = parties.join(clashing, "class_id", "left_anti").withColumn("taken", slots.overlapped_slots(*SPAN))
-    busy = materialise(staying.join(movers.select(*_PARTY), _PARTY, "left_semi").groupBy(*_PARTY).agg(week_of()))
-    attempt = 0
-    while waiting:
-        proposed = materialise(_proposed_times(movers, busy, attempt).join(movers.drop(*_TIME), "class_id"))
-        claims, cell = expand_slots(proposed, "taken"), [*_PARTY, "weekday", "i"]
-        winners = claims.groupBy(*cell).agg(F.min("class_id").alias("winner"))
-        outbid = join_summary(claims, winners, cell).where("class_id != winner").select("class_id")
-        movers, waiting = materialise_counting(movers.join(outbid, "class_id", "left_semi"))
-        accepted = proposed.join(movers, "class_id", "left_anti")
-        settled = settled.unionByName(accepted.select(*times.columns).distinct())
-        busy = materialise(busy.union(accepted.groupBy(*_PARTY).agg(week_of())).groupBy(*_PARTY).agg(combined_week()))
-        attempt += 1
-    return settled
-
-
 def repair_timetable(
     schedule: DataFrame, terms: Terms = None, waste_factor: float = WASTE_FACTOR, waste_seats: int = WASTE_SEATS
 ) -> DataFrame:
@@ -121,57 +111,25 @@ def repair_timetable(
 
     `action` is "kept", "new_time", "new_room", "new_time_and_room", or "unplaced" if the week has no time or the
     campus no room left for it; the new columns are then null. `reason` is "instructor_clash", "room_clash" or
-    "wasted_seats". Placed classes never share an instructor or a room. Room sizes come from all terms.
+    "wasted_seats". Placed classes never need the same instructor or room at once. Room sizes come from all terms.
     """
     rows = timed(schedule.where(is_real_room() & in_terms(terms)))
     rooms, meetings = materialise_all(_room_catalog(schedule), _meetings(rows))
     classes = materialise(_classes(meetings))
     meetings = materialise(meetings.join(classes.drop("seats"), _CLASS))
-    staff = rows.where(is_named_instructor()).select(*_MEETING, "instructor").distinct().join(meetings, _MEETING)
-    parties = materialise(
-        staff.selectExpr("class_id", "semester", *_TIME, "'staff ' || instructor AS party", "true AS is_staff").union(
-            meetings.selectExpr("class_id", "semester", *_TIME, "'section ' || crn", "false")
-        )
-    )
-
-    times = _retime(classes.select("class_id", "semester", *_TIME), parties)
-    retimed = materialise(times.join(classes.select("class_id", "room", "seats"), "class_id").join(rooms, "room"))
-    evicted = _crowded_out(retimed, "room").withColumn("evicted", F.lit(True))
-    retimed = materialise(retimed.join(evicted, "class_id", "left").fillna({"evicted": False}))
-    wasteful = F.expr(f"seats > 0 AND size >= {waste_factor}D * seats AND size - seats >= {waste_seats}")
-    needs = retimed.where(F.col("evicted") | wasteful).selectExpr(
-        "class_id", "semester", *_TIME, "pool", "seats", f"if(evicted, {ANY_SIZE}, {SNUG_FACTOR}L * seats) AS max_size"
-    )
-    rehoused = allocate_rooms(needs, rooms, retimed.where("NOT evicted")).select("class_id", "new_room")
-    outcomes = retimed.join(rehoused, "class_id", "left").selectExpr(
-        "class_id",
-        "evicted",
-        *(f"{name} AS new_{name}" for name in _TIME),
-        "coalesce(new_room, if(evicted, NULL, room)) AS new_room",
-    )
+    retimed = _settle_times(classes, materialise(_parties(rows, meetings)))
 
     same_time = "new_weekday = weekday AND new_start_minute = start_minute"
+    action = f"""CASE WHEN new_room IS NULL THEN 'unplaced'
+                      WHEN {same_time} THEN if(new_room = room, 'kept', 'new_room')
+                      ELSE if(new_room = room, 'new_time', 'new_time_and_room') END AS action"""
+    reason = f"""CASE WHEN ({same_time}) IS NOT TRUE THEN 'instructor_clash'
+                      WHEN NOT keeps_room THEN 'room_clash'
+                      WHEN new_room != room THEN 'wasted_seats' END AS reason"""
+    new_time = (f"if(new_room IS NULL, NULL, new_{name}) AS new_{name}" for name in TIME)
     return (
-        meetings.join(outcomes, "class_id", "left")
+        meetings.join(_settle_rooms(retimed, rooms, waste_factor, waste_seats), "class_id", "left")
         .join(rooms.select("room", "size"), "room")
         .join(rooms.selectExpr("room AS new_room", "size AS new_size"), "new_room", "left")
-        .selectExpr(
-            "semester",
-            "code",
-            "crn",
-            "class_id",
-            "seats",
-            *_TIME,
-            "room",
-            "size",
-            *(f"if(new_room IS NULL, NULL, new_{name}) AS new_{name}" for name in _TIME),
-            "new_room",
-            "new_size",
-            f"""CASE WHEN new_room IS NULL THEN 'unplaced'
-                     WHEN {same_time} THEN if(new_room = room, 'kept', 'new_room')
-                     ELSE if(new_room = room, 'new_time', 'new_time_and_room') END AS action""",
-            f"""CASE WHEN ({same_time}) IS NOT TRUE THEN 'instructor_clash'
-                     WHEN evicted THEN 'room_clash'
-                     WHEN new_room != room THEN 'wasted_seats' END AS reason""",
-        )
+        .selectExpr(*_MEETING, "class_id", "seats", "size", *new_time, "new_room", "new_size", action, reason)
     )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from termgrid.functions import slots
 from termgrid.functions.clock import TYPED_TIME, weekday_ordinal
 from termgrid.functions.codes import typed_courses
-from termgrid.operators.rooms import busy_weeks, expand_slots, free_slots, matches, room_days
+from termgrid.functions.text import matches
+from termgrid.operators.rooms import free_slots, room_days
+from termgrid.operators.weeks import busy_weeks, expand_slots
 
 WINDOW_COLUMNS = ("weekday", "room", "campus", "flex", "capacity", "i", "j", "start_time", "end_time")
 

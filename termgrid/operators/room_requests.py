@@ -21,7 +21,8 @@ from termgrid.functions.text import capture_int, is_missing, wildcard_regex
 from termgrid.operators import rooms as room_grid
 from termgrid.operators.matching import wildcard_join
 from termgrid.operators.room_finder import WINDOW_COLUMNS, label_windows, window_order
-from termgrid.operators.skew import spread, tiled_join
+from termgrid.operators.skew import join_summary, spread, tiled_join
+from termgrid.operators.weeks import busy_weeks, by_weekday, combined_week, expand_slots
 from termgrid.sources.scratch import materialise, materialise_all
 from termgrid.sources.tables import term_list
 
@@ -102,13 +103,13 @@ def _wanted_days(valid: DataFrame, schedule: DataFrame) -> DataFrame:
     """One row per request and allowed weekday, with the mask of `starts` that suit its bounds and avoided courses."""
     avoided = (
         valid.select("request_id", "semester", F.explode("avoid_codes").alias("code"))
-        .join(room_grid.busy_weeks(schedule, ["semester", "code"]), ["semester", "code"])
+        .transform(join_summary, busy_weeks(schedule, ["semester", "code"]), ["semester", "code"])
         .groupBy("request_id")
-        .agg(room_grid.combined_week())
+        .agg(combined_week())
     )
     allowed = slots.slots_within("after_minute", "before_minute").bitwiseAND(F.col("free"))
     return (
-        room_grid.by_weekday(valid.join(avoided, "request_id", "left"))
+        by_weekday(valid.join(avoided, "request_id", "left"))
         .where(is_missing("weekdays") | F.contains(F.upper("weekdays"), "weekday"))
         .withColumn("starts", allowed)
         .withColumn("starts", slots.window_starts("starts", F.col("slots")))
@@ -174,7 +175,7 @@ def answer_requests(
 
 
 def _windows(answers: Answers) -> DataFrame:
-    return label_windows(room_grid.expand_slots(answers.offers, "starts"), F.col("slots"))
+    return label_windows(expand_slots(answers.offers, "starts"), F.col("slots"))
 
 
 def request_windows(answers: Answers) -> DataFrame:

@@ -4,7 +4,7 @@ The working unit is the room-day: one row per term, room and weekday, with a mas
 Rows are only expanded to single slots after the last shuffle.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,17 +14,13 @@ from termgrid.functions import slots
 from termgrid.functions.clock import WEEK, WORKING_DAYS, listed_date
 from termgrid.functions.labels import is_physical_room, short_room
 from termgrid.functions.terms import MAX_TERMS
-from termgrid.functions.text import wildcard_regex
+from termgrid.functions.text import matches
 from termgrid.operators.skew import spread
+from termgrid.operators.weeks import busy_weeks, by_weekday, expand_slots
 
 MAIN_CAMPUS = "north"
 
 
-def matches(column: str, pattern: str) -> Column:
-    """Whether a whole value matches a pattern, ignoring case. `%` is any text and `_` one character."""
-    return F.rlike(F.lower(column), wildcard_regex(F.lower(F.lit(pattern))))
-
-
 def slot_table(spark: SparkSession) -> DataFrame:
     """The slots of a day: their number `i` and the clock times at which they start and end."""
     start = f"({slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * id)"
@@ -82,27 +78,6 @@ def in_each_term(rooms: DataFrame, terms: DataFrame) -> DataFrame:
     return with_terms.withColumn("semester", F.explode("semester"))
 
 
-def week_of() -> Column:
-    """The aggregate `week`: the `taken` masks of a group's rows, combined for each day from Monday to Friday."""
-    return F.array(*(F.expr(f"bit_or(if(weekday = '{day}', taken, 0))") for day in WORKING_DAYS)).alias("week")
-
-
-def combined_week() -> Column:
-    """The aggregate `week` that holds every slot of a group's weeks."""
-    return F.array(*(F.expr(f"bit_or(week[{day}])") for day in range(len(WORKING_DAYS)))).alias("week")
-
-
-def busy_weeks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per `keys` with the `week` of slots that its timetable rows take."""
-    return rows.withColumn("taken", slots.taken_slots()).groupBy(*keys).agg(week_of())
-
-
-def by_weekday(weeks: DataFrame) -> DataFrame:
-    """Turn `week` into five rows with `weekday` and the mask of its `free` slots. A null week is all free."""
-    days = weeks.select("*", F.posexplode(F.lit(list(WORKING_DAYS))).alias("_day", "weekday"))
-    return days.withColumn("free", F.expr(f"{slots.WHOLE_DAY} & ~coalesce(week[_day], 0)")).drop("week", "_day")
-
-
 def free_days(room_terms: DataFrame, schedule: DataFrame, days: DataFrame) -> DataFrame:
     """Expand rows of room and term to room-days. A booking blocks its room's name whatever campus it is listed on."""
     busy = busy_weeks(schedule.where(is_physical_room()), ["semester", "room"])
@@ -124,12 +99,6 @@ def room_days(
     return free_days(in_each_term(spread(rooms, "room"), observed_terms(rows)), rows, days)
 
 
-def expand_slots(df: DataFrame, mask: str = "slots") -> DataFrame:
-    """Replace a mask column by one row per slot in it, numbered `i`."""
-    expanded = df.withColumn("i", F.explode(slots.all_slots())).where(slots.has_slot(mask, "i"))
-    return expanded.selectExpr(*("i" if name == mask else name for name in df.columns))
-
-
 def occupancy_masks(schedule: DataFrame) -> DataFrame:
     """`occupancy` before its slots are expanded."""
     return schedule.select("code", "room", "weekday", slots.taken_slots().alias("slots"), "semester")

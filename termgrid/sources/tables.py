@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no stored table at {path}")
     table = spark.read.schema(schema).parquet(path)
-    if files.exists(spark, f"{path}/{_EMPTY_TERM_FOLDER}"):
+    if not files.is_file(spark, path) and files.exists(spark, f"{path}/{_EMPTY_TERM_FOLDER}"):
         table = table.fillna({"semester": ""})
     return table if table.columns == schema.names else table.selectExpr(*schema.names)
 

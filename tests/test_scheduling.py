@@ -128,8 +128,7 @@ def test_a_repaired_timetable_has_no_clashes(spark, any_dir):
 
     before = clashing_classes("")
     assert before and not clashing_classes("new_")
-    assert {m["class_id"] for m in result if m["reason"] == "instructor_clash"} <= before
-    assert len({m["class_id"] for m in result if m["reason"] in ("instructor_clash", "room_clash")}) < len(before)
+    assert {m["class_id"] for m in result if m["reason"] in ("instructor_clash", "room_clash")} < before
     for m in (m for m in result if m["action"] != "unplaced"):
         assert m["new_end_minute"] - m["new_start_minute"] == m["end_minute"] - m["start_minute"]
         assert m["new_size"] >= m["seats"]
