@@ -313,6 +313,7 @@ def _query(spark: SparkSession, name: str, data: str) -> DataFrame:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="termgrid", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in _COMMANDS.items():
         options = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -363,7 +364,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("termgrid").setLevel(logging.INFO)
     function = _COMMANDS[given["command"]]
-    spark = given["spark"] = SparkSession.getActiveSession() or start_session()
+    settings = dict(setting.partition("=")[::2] for setting in given["conf"])
+    spark = given["spark"] = SparkSession.getActiveSession() or start_session(settings=settings)
     try:
         with temporary_tables(spark):
             arguments = {name: _open(spark, name, given[name]) for name in inspect.signature(function).parameters}

@@ -59,7 +59,8 @@ def forecast(schedule: DataFrame, held_out_from: str = HELD_OUT_FROM) -> DataFra
         )
     )
     training = described.where(is_training)
-    levels = training.groupBy("level").agg(F.expr("avg(known - log_sections) AS section_size"))
+    # A level is one digit or none, so there are at most eleven rows to broadcast.
+    levels = F.broadcast(training.groupBy("level").agg(F.expr("avg(known - log_sections) AS section_size")))
     any_level = training.agg(F.expr("avg(known - log_sections)")).scalar()
     examples = (
         described.join(levels, "level", "left")

@@ -108,7 +108,7 @@ def with_seats(sections: DataFrame) -> DataFrame:
 
 def carry_forward(sections: DataFrame) -> DataFrame:
     """Fill unreadable headers from the nearest earlier section of the page, and add the `earlier_seats` in force."""
-    so_far = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*PAGE_COLUMNS).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     course = F.last("course", ignorenulls=True).over(so_far)
     earlier_seats = F.last("seats", ignorenulls=True).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
     inherited = F.isnull("course") & course.isNotNull()

@@ -51,7 +51,10 @@ def land_pages(pages: DataFrame, folder: str) -> int:
 
 
 def scan_pages(spark: SparkSession, folder: str, terms: str | Iterable[str] = "all") -> DataFrame:
-    """One row per landed file of the chosen terms, with its whole text. Other terms' folders are not even listed."""
+    """One row per landed file of the chosen terms, with its whole text. Other terms' folders are not even listed.
+
+    A file whose name is not a number gets the hash of its path as `page_id`.
+    """
     present = set(files.list_names(spark, folder))
     term_folders = [_term_folder(folder, term) for term in chosen_terms(terms)]
     term_folders = [path for path in term_folders if path.rpartition("/")[2] in present]
@@ -61,7 +64,7 @@ def scan_pages(spark: SparkSession, folder: str, terms: str | Iterable[str] = "a
     else:
         found = spark.createDataFrame([], _FILE_SCHEMA)
     return found.selectExpr(
-        r"bigint(regexp_extract(path, r'([^/]*)\.html\z', 1)) AS page_id",
+        r"coalesce(try_cast(regexp_extract(path, r'([^/]*)\.html\z', 1) AS bigint), xxhash64(path)) AS page_id",
         "semester",
         "string(content) AS html",
         "length AS n_bytes",

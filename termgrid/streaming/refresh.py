@@ -43,7 +43,8 @@ def _load_pages(
         draft.replace_terms(name, gather_terms(rows), changed)
 
     unloaded = current.where("NOT is_loaded").drop("is_loaded")
-    with cached(listings.read_sections(pages.join(unloaded, "page_id", "left_semi"), campus_prefix)) as sections:
+    new_pages = pages.join(unloaded, list(listings.PAGE_COLUMNS), "left_semi")
+    with cached(listings.read_sections(new_pages, campus_prefix)) as sections:
         rows = listings.timetable_rows(sections)
         if "schedule" not in draft.outputs:
             rows = rows.unionByName(initial.where(~is_changed))

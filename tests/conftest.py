@@ -14,8 +14,14 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-        "spark.driver.memory": "2g",
         "spark.log.level": "ERROR",
+        # Thousands of small jobs would otherwise crowd the JVM with their history and their compiled code.
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
     }
     return start_session("local[*]", settings)
 

@@ -190,3 +190,13 @@ def test_landed_files_keep_every_character_and_can_be_loaded(spark, tmp_path):
     assert bag(scanned, "page_id", "semester", "html") == bag(pages, "page_id", "semester", "html")
     assert landing.scan_pages(spark, folder, "all").count() == 0
     assert bag(ingest.ingest_schedule(landing.as_crawl(scanned), str(tmp_path))) == bag([row(semester="0123/é")])
+
+
+def test_files_of_another_crawler_may_share_names_across_terms(spark, tmp_path):
+    listings_by_path = {"201509/1": section_html(), "201609/1": section_html("?"), "201609/CSCI": section_html()}
+    for name, section in listings_by_path.items():
+        path = tmp_path / f"semester={name}.html"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text(page(0, section, section)["html"])
+    sections = listings.read_sections(landing.as_crawl(landing.scan_pages(spark, str(tmp_path))))
+    assert bag(sections, "semester", "reason") == {("201509", None): 2, ("201609", "no_header"): 2, ("201609", None): 2}
