@@ -7,7 +7,7 @@ import pytest
 from termgrid.operators import centrality, communities, graph, triangles
 from termgrid.plans import graph as queries
 from termgrid.plans import plain_sql
-from tests.builders import row, write_tables
+from tests.builders import read_rows, row, write_tables
 from tests.comparison import assert_matches_sql, connect
 
 
@@ -72,15 +72,25 @@ def test_centrality_solves_the_pagerank_equations(spark, graph_dir):
     assert sum(person.score for person in result) == pytest.approx(1, abs=1e-9)
 
 
-def test_communities_rival_the_grouping_by_subject(spark, sample_dir):
+@pytest.fixture(scope="module")
+def common_course_dir(tmp_path_factory, sample_dir):
+    """The sample with every third row moved to one course, which nearly everybody has then taught."""
+    rows = read_rows(sample_dir, "class_schedule")
+    rows[::3] = [entry | {"code": "CSCI 1060U"} for entry in rows[::3]]
+    return write_tables(tmp_path_factory.mktemp("common_course"), {"class_schedule": rows})
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "common_course_dir"])
+def test_communities_rival_the_grouping_by_subject(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     main_subjects = f"""
         SELECT instructor, first(subject ORDER BY courses DESC, subject)
         FROM (SELECT instructor, subject, count(DISTINCT code) AS courses
               FROM ({plain_sql("described_rows")}) WHERE semester >= '201109' GROUP BY ALL)
         GROUP BY ALL"""
-    by_subject, links = dict(connect(sample_dir).sql(main_subjects).fetchall()), links_of(sample_dir)
-    found = {name: community for name, community, _ in queries.instructor_communities(spark, sample_dir).collect()}
-    assert modularity(links, found) >= 0.95 * modularity(links, by_subject)
+    by_subject, links = dict(connect(data_dir).sql(main_subjects).fetchall()), links_of(data_dir)
+    found = {name: community for name, community, _ in queries.instructor_communities(spark, data_dir).collect()}
+    assert modularity(links, found) >= 0.95 * modularity(links, by_subject) > 0
 
 
 def test_communities_are_well_named_and_stay_within_components(spark, shapes_dir):
