@@ -15,7 +15,7 @@ from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import TO_BE_ANNOUNCED, is_real_room
 from termgrid.operators.intervals import SPAN, most_that_fit, not_overlapping, timed
 from termgrid.operators.room_planning import ROOM_DAY, room_sizes
-from termgrid.operators.skew import count_out, numbered
+from termgrid.operators.skew import count_out, join_summary, numbered
 from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 ANY_SIZE = 2**31 - 1
@@ -36,7 +36,7 @@ def _demands(needs: DataFrame, rooms: DataFrame) -> DataFrame:
     return (
         needs.groupBy(*_DEMAND)
         .agg(F.count("*").alias("missing"))
-        .join(sizes, "pool")
+        .transform(join_summary, sizes, "pool")
         .selectExpr(
             *_DEMAND,
             "missing",

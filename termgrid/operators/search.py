@@ -76,7 +76,8 @@ def keyword_match(texts: DataFrame, keywords: str, strict: bool = False) -> Data
 
 def course_meetings(schedule: DataFrame, courses: DataFrame) -> DataFrame:
     """The distinct meetings of the given (semester, code) pairs, labelled for display."""
-    meetings = schedule.join(courses, ["semester", "code"], "left_semi").select("semester", *MEETING_COLUMNS).distinct()
+    # Removing repeats after the join would tie it to the join's partitioning, and a large course could not be split.
+    meetings = schedule.select("semester", *MEETING_COLUMNS).distinct().join(courses, ["semester", "code"], "left_semi")
     return meetings.select(
         "semester",
         meeting_id().alias("slot_id"),
