@@ -51,6 +51,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int
     happens to hold, `edges_at_once` at a time, like a partial aggregate; that saves passes.
     """
     labels = nodes.selectExpr("node", "node AS label")
+    schema = RESULT_SCHEMA.format(node=dict(nodes.dtypes)["node"])
     for seed in count():
         edges, remaining = materialise_counting(
             edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -59,7 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int
             return labels
         merges = materialise(
             edges.selectExpr(f"xxhash64({seed}, a) AS rank_a", "a", f"xxhash64({seed}, b) AS rank_b", "b")
-            .mapInPandas(partial(portable(local_leaders), edges_at_once=edges_at_once), RESULT_SCHEMA)
+            .mapInPandas(partial(portable(local_leaders), edges_at_once=edges_at_once), schema)
             .groupBy("label")
             .agg(F.expr("min(struct(rank, leader)).leader AS merged"))
         )

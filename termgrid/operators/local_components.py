@@ -5,7 +5,7 @@ from itertools import batched
 
 import pandas as pd
 
-RESULT_SCHEMA = "label string, rank bigint, leader string"
+RESULT_SCHEMA = "label {node}, rank bigint, leader {node}"
 
 
 def local_leaders(frames: Iterator[pd.DataFrame], edges_at_once: int) -> Iterator[pd.DataFrame]:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termgrid.session import shuffle_partitions
+
 BROADCAST_ROWS = 100_000
 TILE_ROWS = 2_000
 NUMBERING_SHARDS = 256
@@ -25,7 +27,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Partition by `keys` over all shuffle partitions, before a step whose work is far larger than its input."""
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
 
 
 def count_out(df: DataFrame, size: str, name: str, chunk: int = TILE_ROWS) -> DataFrame:

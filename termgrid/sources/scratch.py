@@ -54,11 +54,11 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once, and return it as a scan of a scratch table."""
     path = new_folder(df.sparkSession, "step")
     # Dictionary encoding would make a table with many rows look small enough to broadcast.
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
+    df.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     _temporary_paths.get([]).append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
