@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.llm import decontamination, language_id, packing, quality
+from termgrid.llm import decontamination, jaccard_join, kneser_ney, language_id, packing, quality, warc
+from termgrid.sources.scratch import new_folder
 from termgrid.sources.tables import table_path
 
 TABLES = {
@@ -63,3 +64,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = quality.assess_quality(load(spark, data_dir, "documents"))
     return verdicts.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the corpus. A seventh is held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(2, 7)
+    model = kneser_ney.train_ngram_model(docs.where(~held_out), new_folder(spark, "ngram-model"))
+    return kneser_ney.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.levels[1].occurrences).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles with a Jaccard similarity of 0.75 or more."""
+    return jaccard_join.near_duplicate_classes(load(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, and index what reading those archives finds."""
+    folder = new_folder(spark, "archives")
+    warc.write_archives(load(spark, data_dir, "pages"), folder)
+    return warc.archived_pages(warc.read_archives(spark, folder))
