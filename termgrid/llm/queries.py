@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.llm import decontamination, jaccard_join, kneser_ney, language_id, packing, quality, warc
+from termgrid.llm import decontamination, html_extraction, jaccard_join, kneser_ney, language_id, packing, quality, warc
 from termgrid.sources.scratch import new_folder
 from termgrid.sources.tables import table_path
 
@@ -92,3 +92,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "archives")
     warc.write_archives(load(spark, data_dir, "pages"), folder)
     return warc.archived_pages(warc.read_archives(spark, folder))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_main_text(load(spark, data_dir, "pages"))
