@@ -6,13 +6,14 @@ sees as text (scripts, styles, comments, form controls) is left out.
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 ARTICLE, FURNITURE, PLAIN = "article", "furniture", ""
 
-# Groups of HTML elements, and for each start tag the open elements that it ends.
+# Groups of HTML elements, and the open elements that a start tag ends. Any other block ends just a paragraph.
 BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table td th tr ul""".split()
@@ -20,15 +21,16 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = "script|style|title|textarea|noscript|template|iframe|select|button|svg"
 IMPLIED_ENDS = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+    "li": ("p", "li"),
+    "dt": ("p", "dt", "dd"),
+    "dd": ("p", "dt", "dd"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 
-# The tags, and the words in classes, ids and roles, by which authors mark what surrounds an article.
+# The tags, and the words in classes, ids and roles, by which authors mark an article and what surrounds it.
+# A name with a qualifier, like "has-sidebar", marks neither.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
@@ -36,8 +38,12 @@ FURNITURE_WORDS = frozenset(
     navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar
     signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+ARTICLE_WORDS = frozenset("article content entry main post story".split())
 QUALIFIERS = frozenset("category has no tag with without".split())
 
+_TELLING_TAGS = FURNITURE_TAGS | {"article", "header", "main"}
+_TELLING_ATTRIBUTES = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
+_NEVER_MUTED = VOID | {"html", "body"}
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
@@ -66,54 +72,52 @@ class Text(NamedTuple):
 
 def tokens(page: str) -> Iterator[Start | Text | None]:
     """The page's starts, texts and ends (as None). Texts are decoded, and their white space is collapsed."""
-    parts, link_chars = [], 0
-    for event in _events(page):
-        if isinstance(event, Text):
-            parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", event.text)) if "&" in event.text else event.text)
-            link_chars += event.link_chars
-            continue
-        if parts and (text := " ".join("".join(parts).split())):
+    open_blocks, n_open = [], defaultdict(int)
+    for text, link_chars, is_end, tag, attributes in _blocks(page):
+        if text:
             yield Text(text, min(link_chars, len(text)))
-        parts, link_chars = [], 0
-        if event != "break":
-            yield event
+        if tag in VOID:
+            continue
+        stay_open, ended = n_open[tag] - 1, IMPLIED_ENDS.get(tag, ("p",))
+        while open_blocks and (0 <= stay_open < n_open[tag] if is_end else open_blocks[-1] in ended):
+            n_open[open_blocks.pop()] -= 1
+            yield None
+        if not is_end:
+            yield _start(tag, attributes, in_article=n_open["article"] + n_open["main"] > 0)
+            open_blocks.append(tag)
+            n_open[tag] += 1
+    yield from [None] * len(open_blocks)
 
 
-def _events(page: str) -> Iterator[Start | Text | str | None]:
-    """Like `tokens`, but with raw stretches of text, and "break" where a block ends without an end tag."""
-    open_blocks, n_open = [], Counter()
-    position, in_link, muted_tag, muted_depth = 0, False, None, 0
-    for markup in _MARKUP.finditer(f"{page}<br>"):
-        text, position = page[position : markup.start()], markup.end()
+def _blocks(page: str) -> Iterator[tuple[str, int, str, str, str]]:
+    """Each block's text and its characters in links, and the tag after it: its slash, name and attributes."""
+    # Splitting gives each stretch of text followed by the four groups of the markup after it.
+    pieces = [*_MARKUP.split(page), None, "", "br", ""]
+    parts, link_chars, in_link, muted_tag, muted_depth = [], 0, False, None, 0
+    for text, _, is_end, tag, attributes in batched(pieces, 5):
         if text and not muted_depth:
-            yield Text(text, len(text) * in_link)
-        _, is_end, tag, attributes = markup.groups("")
-        tag = tag.lower()
-        if tag in BLOCKS or "-" in tag:
-            muted_depth, in_link = 0, in_link and not is_end
-            yield "break"
-            stay_open = n_open[tag] - 1
-            ended = ("p", *IMPLIED_ENDS.get(tag, ()))
-            while open_blocks and (0 <= stay_open < n_open[tag] if is_end else open_blocks[-1] in ended):
-                n_open[open_blocks.pop()] -= 1
-                yield None
-            if not is_end:
-                yield _start(tag, attributes, in_article=n_open["article"] + n_open["main"] > 0)
-                open_blocks.append(tag)
-                n_open[tag] += 1
-        elif tag in ("br", "hr"):
-            yield "break"
+            parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
+            link_chars += len(text) * in_link
+        tag = tag.lower() if tag else ""
+        if tag in BLOCKS or tag in ("br", "hr") or "-" in tag:
+            yield parts and _collapsed("".join(parts)), link_chars, is_end, tag, attributes
+            parts, link_chars, muted_depth, in_link = [], 0, 0, in_link and not is_end
         elif muted_depth:
             muted_depth += (tag == muted_tag) * (-1 if is_end else 1)
-        elif attributes and tag not in VOID | {"html", "body"} and _start(tag, attributes, True).role == FURNITURE:
+        elif attributes and tag not in _NEVER_MUTED and _start(tag, attributes, in_article=True).role == FURNITURE:
             muted_tag, muted_depth = tag, 1
         elif tag == "a":
             in_link = not is_end
-    yield "break"
-    yield from [None] * len(open_blocks)
+
+
+def _collapsed(text: str) -> str:
+    """Trim and collapse white space. The only printable kind is the plain space, so most texts need no splitting."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _start(tag: str, attribute_text: str, in_article: bool) -> Start:
+    if tag not in _TELLING_TAGS and not _TELLING_ATTRIBUTES.search(attribute_text):
+        return Start(tag, tag, PLAIN)
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     names = [name for attribute in ("class", "id", "role", "itemprop") for name in attributes.get(attribute, "").split()]
     words = {tag}
@@ -125,5 +129,5 @@ def _start(tag: str, attribute_text: str, in_article: bool) -> Start:
     if is_hidden or tag in FURNITURE_TAGS or words & FURNITURE_WORDS or ("header" in words and not in_article):
         role = FURNITURE
     else:
-        role = ARTICLE if words & {"article", "main", "content", "entry", "post", "story"} else PLAIN
+        role = ARTICLE if words & ARTICLE_WORDS else PLAIN
     return Start(tag, f"{tag}.{re.sub(r'[0-9]{3,}|(?<=[-_])[0-9]+', '', names[0])[:40]}" if names else tag, role)

@@ -5,7 +5,6 @@ if they copy their neighbours, and an optional one otherwise. Texts that mismatc
 as a wrapper and a page do, so tasks can infer them apart and merge them. For use inside tasks.
 """
 
-import hashlib
 import json
 import zlib
 from collections.abc import Iterator
@@ -60,7 +59,7 @@ class Term:
 
 
 def text_hash(text: str) -> int:
-    return int.from_bytes(hashlib.blake2s(text.encode(errors="replace"), digest_size=4).digest())
+    return zlib.crc32(text.encode(errors="replace"))
 
 
 def page_wrapper(page: str, keep_blocks: bool = False) -> Term:
@@ -100,20 +99,26 @@ def generalise(wrapper: Term, other: Term, same_pages: bool = False) -> None:
         wrapper.sample = sorted({*wrapper.sample, *other.sample})[:SAMPLED_TEXTS]
         agreed = (set.union if same_pages else set.intersection)(set(wrapper.constants), other.constants)
         wrapper.constants = sorted(agreed)[:SAMPLED_TEXTS]
-        return
-    sequence = []
-    for own, others in align(wrapper.children, other.children):
-        if own and others:
+    elif _labels(wrapper.children) == _labels(other.children):
+        for own, others in zip(wrapper.children, other.children):
             generalise(own, others, same_pages)
-        else:
-            (own or others).optional = True
-        _append(sequence, own or others)
-    wrapper.children = sequence
+    else:
+        pairs, wrapper.children = list(align(wrapper.children, other.children)), []
+        for own, others in pairs:
+            if own and others:
+                generalise(own, others, same_pages)
+            else:
+                (own or others).optional = True
+            _append(wrapper.children, own or others)
+
+
+def _labels(sequence: list[Term]) -> list[str]:
+    return [term.label for term in sequence]
 
 
 def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
     """Pair up the terms of two sequences in order. A term that mismatches is paired with None."""
-    left_labels, right_labels = [term.label for term in left], [term.label for term in right]
+    left_labels, right_labels = _labels(left), _labels(right)
     if left_labels == right_labels:
         yield from zip(left, right)
         return
@@ -129,8 +134,10 @@ def _append(sequence: list[Term], term: Term) -> None:
     """Add a term. If the sequence now ends in two copies of some terms, they become one repeated group."""
     sequence.append(term)
     for length in range(1, min(MAX_GROUP, len(sequence) // 2) + 1):
+        if sequence[-1 - length].label != term.label:
+            continue
         group, copy = sequence[-2 * length : -length], sequence[-length:]
-        if all(first.label == second.label for first, second in zip(group, copy)):
+        if _labels(group) == _labels(copy):
             del sequence[-length:]
             for first, second in zip(group, copy):
                 generalise(first, second, same_pages=True)
