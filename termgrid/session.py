@@ -39,9 +39,9 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the actions inside the block. They hold for the whole session, so none may alter results."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    for name in before:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
