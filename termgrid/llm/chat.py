@@ -74,24 +74,25 @@ def expand_conversations(
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select("conv_id", F.transform("turns", render_turn).alias("rendered"), F.expr(ends).alias("ends"))
+        .withColumn("last", F.size("rendered"))
     )
     is_long = F.size("ends") > examples_per_task
     shares = (
         conversations.where(is_long)
         .withColumn("first", F.expr(f"explode(sequence(1, size(ends), {examples_per_task}))"))
         .withColumn("ends", F.slice("ends", F.col("first"), examples_per_task))
-        .selectExpr("conv_id", "slice(rendered, 1, array_max(ends)) AS rendered", "ends")
+        .selectExpr("conv_id", "slice(rendered, 1, array_max(ends)) AS rendered", "ends", "last")
     )
     examples = (
         conversations.where(~is_long)
         .union(spread(shares, "conv_id", "ends"))
-        .selectExpr("conv_id", "rendered", "explode(ends) AS n_turns")
+        .selectExpr("conv_id", "rendered", "last", "explode(ends) AS n_turns")
         .selectExpr(
             "conv_id",
             "n_turns",
             "concat_ws('', slice(rendered, 1, n_turns)) AS text",
             "rendered[n_turns - 1] AS last_turn",
-            "n_turns = size(rendered) AS is_whole",
+            "n_turns = last AS is_whole",
         )
     )
     prompt = f"{TURN_START}{TARGET_ROLE}\n"

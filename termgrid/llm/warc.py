@@ -65,7 +65,8 @@ def write_archives(
     are ignored, and an empty table leaves a folder without archives.
     """
     spark = pages.sparkSession
-    payloads = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload", "sha1(payload) AS digest")
+    payloads = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
+    payloads = payloads.withColumn("digest", F.sha1("payload"))
     repeated = (
         payloads.where(f"length(payload) >= {min_revisit_bytes}")
         .groupBy("digest")
