@@ -9,13 +9,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from termgrid.llm.html_tokens import ARTICLE, FURNITURE
-from termgrid.llm.wrappers import TEXT, Term, align, page_wrapper, text_hash
+from termgrid.llm.wrappers import PROSE_TAGS, TEXT, Term, align, page_wrapper, text_hash
 
-PROSE_TAGS = frozenset(f"{TEXT} address blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 MARKED_WEIGHT = 4
 MAX_LINK_SHARE = 0.7
+MAX_SIGNATURE_CHARS = 40
 MIN_PROSE_SHARE = 0.15
-MIN_RELATIVE_VARIETY = 0.2
+MIN_RELATIVE_VARIETY = 0.5
 MIN_AGREEING_PAGES = 3
 
 
@@ -26,8 +26,8 @@ class _Part(NamedTuple):
     known: Term
     parts: list["_Part"]
     weight: float
-    has_headline: bool
-    is_marked: bool
+    has_headline: bool = False
+    is_marked: bool = False
 
     def appeal(self) -> float:
         return self.weight * MARKED_WEIGHT ** (self.has_headline + self.is_marked)
@@ -41,52 +41,64 @@ class _Part(NamedTuple):
 def article_blocks(page: str, wrapper: Term | None) -> list[str]:
     """The blocks of the page's article in page order: its body, and what leads from the headline to it."""
     own = page_wrapper(page, keep_blocks=True)
-    root = _weigh(own, wrapper or own, sum(term.chars for term in own.walk()))
+    root = _weigh(own, wrapper or own, own, with_records=False)
+    if not any(holder.tag != "h1" and not _is_links(holder, text.known) for holder, text in root.texts()):
+        root = _weigh(own, wrapper or own, own, with_records=True)
     body = [text for part in _body(root) for text in part.texts()]
     if not body:
         return []
     main = max((text for _, text in body), key=lambda text: text.weight).known
     blocks = dict(block for holder, text in body for block in _content(holder, text, main))
-    first = min(blocks, default=0)
-    before = [(*block, holder.tag) for holder, text in root.texts() for block in _content(holder, text, main)]
-    headline = max((place for place, _, tag in before if tag == "h1" and (place < first or place in blocks)), default=first)
-    blocks |= {place: text for place, text, _ in before if headline <= place < first}
+    if blocks and not any(holder.tag == "h1" for holder, _ in body):
+        everything = sorted((*block, holder.tag) for holder, text in root.texts() for block in _content(holder, text, main))
+        first = min(blocks)
+        headline = max((place for place, _, tag in everything if tag == "h1" and place < first), default=first)
+        blocks |= {place: text for place, text, _ in everything if headline <= place < first}
     return [blocks[place] for place in sorted(blocks)]
 
 
-def _weigh(term: Term, known: Term, page_chars: int) -> _Part:
+def _weigh(term: Term, known: Term, page: Term, with_records: bool) -> _Part:
+    """Align a term with what is known of it, leaving out the furniture inside."""
     if term.tag == TEXT:
-        return _Part(term, known, [], (known.chars - known.link_chars) / known.pages * known.variety(), False, False)
-    by_label = {child.label: child for child in known.children}
-    parts = [
-        _weigh(child, match or by_label.get(child.label, child), page_chars)
-        for child, match in align(term.children, known.children)
-        if child and not _is_furniture(child, page_chars)
-    ]
-    weight = sum(part.weight for part in parts)
-    if len(parts) > 1 and term.tag not in PROSE_TAGS:
-        # A list of records, such as comments or teasers, weighs as much as one of them.
-        weight *= known.pages / known.occurrences
+        return _Part(term, known, [], (known.chars - known.link_chars) / known.pages * known.variety())
+    parts = []
+    for child, match in align(term.children, known.children):
+        if child and not _is_furniture(child, page):
+            match = match or next((other for other in known.children if other.label == child.label), child)
+            if with_records or not _is_record(match):
+                parts.append(_weigh(child, match, page, with_records))
     is_headline = term.tag == "h1" and any(not _is_constant(part.known) for part in parts)
     has_headline = is_headline or any(part.has_headline for part in parts)
-    return _Part(term, known, parts, weight, has_headline, term.role == ARTICLE or any(part.is_marked for part in parts))
+    is_marked = term.role == ARTICLE or any(part.is_marked for part in parts)
+    return _Part(term, known, parts, sum(part.weight for part in parts), has_headline, is_marked)
 
 
-def _is_furniture(term: Term, page_chars: int) -> bool:
+def _is_furniture(term: Term, page: Term) -> bool:
     """Marked as furniture, and not just a box of that name, or a form, around the headline and most of the page."""
     if term.role != FURNITURE:
         return False
-    inside = list(term.walk())
-    tags = {part.tag for part in inside}
-    is_box = term.tag in ("div", "form") and ("main" in tags or {"h1", "p"} <= tags)
-    return not (is_box and 2 * sum(part.chars for part in inside) > page_chars)
+    tags = {part.tag for part in term.walk()} if term.tag in ("div", "form") else set()
+    return not (("main" in tags or {"h1", "p"} <= tags) and 2 * _chars(term) > _chars(page))
+
+
+def _chars(term: Term) -> int:
+    return sum(part.chars for part in term.walk())
+
+
+def _is_record(known: Term) -> bool:
+    """A box that repeats and has a short line, such as a name, that is no heading: a reader comment or a teaser."""
+    if known.tag not in ("div", "article") or known.occurrences == known.pages or len(known.children) < 2:
+        return False
+    lines = [child for child in known.children if child.occurrences == known.occurrences and child.tag not in ("h2", "h3")]
+    is_signed = any(_chars(line) < MAX_SIGNATURE_CHARS * line.occurrences for line in lines)
+    return is_signed and not any(part.tag == "h1" for part in known.walk())
 
 
 def _body(region: _Part) -> list[_Part]:
     """Descend into the most appealing box, until the region is an article element or has prose of its own."""
     while region.parts and region.term.tag != "article":
         best = max(region.parts, key=lambda part: part.appeal() * (part.term.tag != "h1"))
-        prose = sum(part.weight for part in region.parts if part.term.tag in PROSE_TAGS - {"h1"})
+        prose = sum(part.weight for part in region.parts if part.term.tag in PROSE_TAGS and part.term.tag != "h1")
         if best.term.tag in PROSE_TAGS or (prose > MIN_PROSE_SHARE * best.appeal() and best.term.tag != "article"):
             break
         # Boxes of the same class are one body that something, often an advert, has interrupted.
@@ -98,7 +110,11 @@ def _body(region: _Part) -> list[_Part]:
 
 
 def _is_constant(known: Term) -> bool:
-    return known.pages >= MIN_AGREEING_PAGES and known.constants == known.sample
+    return known.pages >= MIN_AGREEING_PAGES and known.is_constant()
+
+
+def _is_links(holder: Term, known: Term) -> bool:
+    return known.link_chars > MAX_LINK_SHARE * known.chars and holder.tag != "h1" and holder.label not in ("h2", "h3", "p")
 
 
 def _content(holder: Term, text: _Part, main: Term) -> list[tuple[int, str]]:
@@ -107,12 +123,11 @@ def _content(holder: Term, text: _Part, main: Term) -> list[tuple[int, str]]:
     Template and stock are judged against the `main` slot, so a host whose pages are all copies keeps its text.
     """
     known = text.known
-    if known.link_chars > MAX_LINK_SHARE * known.chars and holder.label not in ("h1", "h2", "h3", "p"):
+    if _is_links(holder, known):
         return []
-    if _is_constant(main) or known.pages < max(MIN_AGREEING_PAGES, main.pages / 2):
+    if holder.tag == "h1" or _is_constant(main) or known.pages < max(MIN_AGREEING_PAGES, main.pages / 2):
         return text.term.blocks
-    is_boxed = holder.tag == "div" or "." in holder.label
+    is_boxed = holder.tag == "div" or holder.label.startswith("p.")
     if is_boxed and known.variety() < MIN_RELATIVE_VARIETY * main.variety():
         return []
-    is_copied = known is main and 2 * len(known.constants) * known.pages >= known.occurrences
-    return [block for block in text.term.blocks if is_copied or text_hash(block[1]) not in known.constants]
+    return [block for block in text.term.blocks if text_hash(block[1]) not in known.constants]

@@ -10,18 +10,21 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
+from itertools import repeat
 
 from termgrid.llm.html_tokens import FURNITURE, PLAIN, Start, Text, tokens
 
 TEXT = "#text"
 LAYOUT_TAGS = frozenset({"div", "section", "table", "tr", "td"})
+PROSE_TAGS = frozenset(f"{TEXT} address blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 
 # These bound the size of a wrapper. None of them limits the text that is extracted.
 MAX_DEPTH = 60
 MAX_GROUP = 4
 MAX_SEQUENCE = 24
 MAX_TERMS = 600
-SAMPLED_TEXTS = 16
+SAMPLED_TEXTS = 32
+EDGE_TEXTS = 4
 
 
 @dataclass
@@ -52,6 +55,10 @@ class Term:
         for child in self.children:
             yield from child.walk()
 
+    def is_constant(self) -> bool:
+        """Whether the pages agree on more than half of what is remembered of this text."""
+        return 2 * len(self.constants) > min(self.occurrences / self.pages, 2 * EDGE_TEXTS)
+
     def variety(self) -> float:
         """The share of a text's occurrences that differ, estimated from its least hashes."""
         distinct = len(self.sample) if len(self.sample) < SAMPLED_TEXTS else SAMPLED_TEXTS * 2**32 / (self.sample[-1] + 1)
@@ -96,14 +103,19 @@ def generalise(wrapper: Term, other: Term, same_pages: bool = False) -> None:
         wrapper.chars += other.chars
         wrapper.link_chars += other.link_chars
         wrapper.blocks += other.blocks
-        wrapper.sample = sorted({*wrapper.sample, *other.sample})[:SAMPLED_TEXTS]
-        agreed = (set.union if same_pages else set.intersection)(set(wrapper.constants), other.constants)
-        wrapper.constants = sorted(agreed)[:SAMPLED_TEXTS]
+        if len(wrapper.sample) < SAMPLED_TEXTS or other.sample[0] < wrapper.sample[-1]:
+            wrapper.sample = sorted({*wrapper.sample, *other.sample})[:SAMPLED_TEXTS]
+        if same_pages:
+            # Template text stands at the ends of a run of texts, so the middle of a long run need not be remembered.
+            both = wrapper.constants + other.constants
+            wrapper.constants = both if len(both) <= 2 * EDGE_TEXTS else both[:EDGE_TEXTS] + both[-EDGE_TEXTS:]
+        else:
+            wrapper.constants = [value for value in wrapper.constants if value in other.constants]
     elif _labels(wrapper.children) == _labels(other.children):
         for own, others in zip(wrapper.children, other.children):
             generalise(own, others, same_pages)
     else:
-        pairs, wrapper.children = list(align(wrapper.children, other.children)), []
+        pairs, wrapper.children = align(wrapper.children, other.children), []
         for own, others in pairs:
             if own and others:
                 generalise(own, others, same_pages)
@@ -116,47 +128,51 @@ def _labels(sequence: list[Term]) -> list[str]:
     return [term.label for term in sequence]
 
 
-def align(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None, Term | None]]:
+def align(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
     """Pair up the terms of two sequences in order. A term that mismatches is paired with None."""
     left_labels, right_labels = _labels(left), _labels(right)
     if left_labels == right_labels:
-        yield from zip(left, right)
-        return
+        return list(zip(left, right))
+    pairs = []
     for kind, *bounds in SequenceMatcher(None, left_labels, right_labels, autojunk=False).get_opcodes():
         lefts, rights = left[slice(*bounds[:2])], right[slice(*bounds[2:])]
-        if kind == "equal":
-            yield from zip(lefts, rights)
-        else:
-            yield from [*((term, None) for term in lefts), *((None, term) for term in rights)]
+        pairs += zip(lefts, rights) if kind == "equal" else [*zip(lefts, repeat(None)), *zip(repeat(None), rights)]
+    # The members of a repeated group can come in any order, so there a term also matches out of turn.
+    unmatched = {own.label: place for place, (own, other) in enumerate(pairs) if not other}
+    for place, (own, other) in enumerate(pairs):
+        if not own and other.label in unmatched and (other.repeated or pairs[unmatched[other.label]][0].repeated):
+            partner = unmatched.pop(other.label)
+            pairs[partner], pairs[place] = (pairs[partner][0], other), (None, None)
+    return [pair for pair in pairs if any(pair)]
 
 
 def _append(sequence: list[Term], term: Term) -> None:
-    """Add a term. If the sequence now ends in two copies of some terms, they become one repeated group."""
-    sequence.append(term)
-    for length in range(1, min(MAX_GROUP, len(sequence) // 2) + 1):
-        if sequence[-1 - length].label != term.label:
+    """Add a term. If the sequence now ends in two copies of some terms, they become one repeated group.
+
+    Prose is too irregular for exact copies. Where a paragraph recurs, all since its first occurrence is one repeated
+    group of optional terms. The same holds for any term of an overlong sequence.
+    """
+    is_irregular = term.tag in PROSE_TAGS or len(sequence) >= MAX_SEQUENCE
+    for length in range(1, min(len(sequence), MAX_SEQUENCE if is_irregular else MAX_GROUP) + 1):
+        if sequence[-length].label != term.label:
             continue
-        group, copy = sequence[-2 * length : -length], sequence[-length:]
+        split = len(sequence) - length + 1
+        group, copy = sequence[max(split - length, 0) : split], [*sequence[split:], term]
         if _labels(group) == _labels(copy):
-            del sequence[-length:]
+            del sequence[split:]
             for first, second in zip(group, copy):
                 generalise(first, second, same_pages=True)
-            _mark_repeated(group)
-            return
-    if len(sequence) > MAX_SEQUENCE:
-        # A long irregular mixture, like the body of an article, becomes one repeated group of optional terms.
-        kinds: dict[str, Term] = {}
-        for member in sequence[-MAX_SEQUENCE:]:
-            if kinds.setdefault(member.label, member) is not member:
-                generalise(kinds[member.label], member, same_pages=True)
-        if len(kinds) < MAX_SEQUENCE:
-            sequence[-MAX_SEQUENCE:] = kinds.values()
-            _mark_repeated(list(kinds.values()), optional=True)
+            return _mark_repeated(group)
+        if is_irregular:
+            generalise(sequence[-length], term, same_pages=True)
+            return _mark_repeated(sequence[-length:], optional=True)
+    sequence.append(term)
 
 
 def _mark_repeated(group: list[Term], optional: bool = False) -> None:
-    for place, term in enumerate(group):
-        term.repeated, term.joined, term.optional = True, term.joined or place > 0, term.optional or optional
+    group[0].repeated = True
+    for term in group[1:]:
+        term.repeated, term.joined, term.optional = True, True, term.optional or optional
 
 
 def expression(wrapper: Term) -> str:
@@ -168,7 +184,7 @@ def expression(wrapper: Term) -> str:
         groups[-1].append(term)
 
     def spell(term: Term) -> str:
-        text = "#constant" if term.sample == term.constants else "#slot"
+        text = "#constant" if term.is_constant() else "#slot"
         return (text if term.tag == TEXT else f"<{term.tag}>{expression(term)}</{term.tag}>") + "?" * term.optional
 
     return " ".join(("({})+" if group[-1].repeated else "{}").format(" ".join(map(spell, group))) for group in groups)
