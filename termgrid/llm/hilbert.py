@@ -1,26 +1,42 @@
-"""Placing texts on a Hilbert curve, so that texts with similar words get similar keys. For use inside tasks."""
+"""Placing documents on a Hilbert curve, so that documents with similar tokens get similar keys."""
 
 import numpy as np
 
-from termgrid.llm.text_arrays import Words, owners
+from termgrid.llm.text_arrays import owners
 
+FEATURE_BITS = 7
+FEATURES = 1 << FEATURE_BITS
 KEY_BITS = 63
-_FEATURE_BITS = 40
+_MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def project(words: Words, dimensions: int) -> np.ndarray:
-    """Each text as a point of the unit cube, one row per axis.
+def hashed_vectors(ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each non-empty run of token ids, the root of the share of its tokens that hash to each feature, in bytes."""
+    cells = owners(counts) << FEATURE_BITS | ids * _MULTIPLIER >> 32 - FEATURE_BITS
+    shares = np.bincount(cells, minlength=len(counts) * FEATURES).reshape(-1, FEATURES) / counts[:, None]
+    return np.rint(255 * np.sqrt(shares)).astype(np.uint8)
 
-    A text's vector has the root of each hashed word's frequency, so its length is 1. The bits of the hash are that
-    word's signs in a random projection. The projected values are roughly normal, and a logistic curve evens them out.
-    """
-    cells = owners(words.counts) << _FEATURE_BITS | (words.hashes >> 64 - _FEATURE_BITS).astype(np.int64)
-    cells, counts = np.unique(cells, return_counts=True)
-    texts = cells >> _FEATURE_BITS
-    weights = np.sqrt(counts / words.counts[texts])
-    signs = (2 * (cells >> axis & 1) - 1 for axis in range(dimensions))
-    projected = np.stack([np.bincount(texts, weights * sign, len(words.counts)) for sign in signs])
-    return 1 / (1 + np.exp(-1.7 * projected))
+
+def moments(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sums of all products of features, with a constant feature last. Those of several parts add up."""
+    extended = _with_constant(vectors)
+    return extended.T @ (extended * weights[:, None])
+
+
+def principal_projection(summed_moments: np.ndarray, dimensions: int) -> np.ndarray:
+    """The affine map onto the directions in which the vectors vary most, to coordinates of mean 0 and variance 1."""
+    means = summed_moments / max(summed_moments[-1, -1], 1)
+    centre = means[-1, :-1]
+    variances, directions = np.linalg.eigh(means[:-1, :-1] - np.outer(centre, centre))
+    axes = (directions / np.sqrt(np.maximum(variances, 1)))[:, ::-1][:, :dimensions]
+    return np.vstack([axes, -centre @ axes])
+
+
+def curve_keys(vectors: np.ndarray, projection: np.ndarray) -> np.ndarray:
+    """Project the vectors, spread them evenly over the unit cube with an S-curve, and find their place on the curve."""
+    bits = min(KEY_BITS // projection.shape[1], 16)
+    points = (1 + np.tanh(0.85 * _with_constant(vectors) @ projection)) / 2
+    return hilbert_index(np.minimum(points.T * 2**bits, 2**bits - 1), bits)
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -41,6 +57,5 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def curve_keys(words: Words, dimensions: int) -> np.ndarray:
-    bits = min(KEY_BITS // dimensions, 31)
-    return hilbert_index(np.minimum(project(words, dimensions) * 2**bits, 2**bits - 1), bits)
+def _with_constant(vectors: np.ndarray) -> np.ndarray:
+    return np.column_stack([vectors, np.ones(len(vectors))])

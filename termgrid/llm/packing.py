@@ -1,7 +1,8 @@
 """Packing documents into token sequences in space-filling-curve order.
 
-Each document's hashed word vector is projected to a few dimensions and given its Hilbert key. Documents are range-sorted
-by that key and laid end to end, so a sequence holds related documents. Texts are read once and tokens shuffled once.
+Each document's hashed token vector is projected to the corpus's few principal directions and given its Hilbert key.
+Documents are range-sorted by that key and laid end to end, so a sequence holds related documents. Texts are read once
+and tokens are shuffled once.
 """
 
 import math
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termgrid.llm.hilbert import curve_keys
+from termgrid.llm.hilbert import FEATURES, curve_keys, hashed_vectors, moments, principal_projection
 from termgrid.llm.steps import stored
-from termgrid.llm.text_arrays import chunks, owners, runs, split_words
+from termgrid.llm.text_arrays import chunks, owners, runs
 from termgrid.llm.tokens import TextEncoder, WordEncoder
 from termgrid.sources import files
 
@@ -35,7 +36,7 @@ _SEQUENCES = pa.schema(
 class Packing(NamedTuple):
     """How to pack.
 
-    `end_id` closes every document. `by_word` is much faster, and right for tokenizers that drop white space. One task
+    `end_id` closes every document. `by_word` is much faster, and right for uncased word-level tokenizers. One task
     packs a range of the curve with about `tokens_per_range` tokens, and only its last sequence can need padding.
     """
 
@@ -44,7 +45,7 @@ class Packing(NamedTuple):
     pad_id: int = 0
     sequence_length: int = 4096
     by_word: bool = False
-    dimensions: int = 6
+    dimensions: int = 4
     tokens_per_range: int = 1 << 23
 
 
@@ -66,13 +67,20 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     segments = stored(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             partial(_encode, spark.sparkContext.broadcast(definition), packing, id_type),
-            "curve_key long, doc_id long, start long, length long, doc_tokens long, ids binary",
+            "doc_id long, start long, length long, doc_tokens long, vector binary, ids binary",
         )
     )
-    total = segments.agg(F.sum("length")).first()[0] or 1
+    summed = _summed_moments(segments)
+    projection, n_tokens = principal_projection(summed, packing.dimensions), max(summed[-1, -1], 1)
+
+    @F.arrow_udf("long")
+    def curve_key(vectors: pa.Array) -> pa.Array:
+        return pa.array(curve_keys(_as_matrix(vectors), projection))
+
     order = ["curve_key", "doc_id", "start"]
     return (
-        segments.repartitionByRange(math.ceil(total / packing.tokens_per_range), *order)
+        segments.select(curve_key("vector").alias("curve_key"), "doc_id", "start", "doc_tokens", "ids")
+        .repartitionByRange(math.ceil(n_tokens / packing.tokens_per_range), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_pack_range, packing, id_type), from_arrow_schema(_SEQUENCES))
     )
@@ -85,6 +93,23 @@ def sequence_pieces(sequences: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", pieces).select("sequence_id", "piece.*", "ids")
 
 
+def _summed_moments(segments: DataFrame) -> np.ndarray:
+    """The moments of all vectors, each weighted by its tokens. Their size is fixed, whatever that of the corpus."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (moments(_as_matrix(batch["vector"]), batch["length"].to_numpy()) for batch in batches)
+        total = sum(parts, np.zeros((FEATURES + 1, FEATURES + 1))).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total > 0]})
+
+    cells = segments.select("vector", "length").mapInArrow(add_up, "cell long, value double")
+    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), (FEATURES + 1) ** 2).reshape(FEATURES + 1, -1)
+
+
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(vectors.to_pylist()), np.uint8).reshape(-1, FEATURES)
+
+
 def _encode(
     definition: Broadcast, packing: Packing, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -99,11 +124,11 @@ def _encode(
         lengths = np.minimum(counts[doc] - starts, packing.sequence_length)
         yield pa.record_batch(
             {
-                "curve_key": curve_keys(split_words(chunk["text"]), packing.dimensions)[doc],
                 "doc_id": chunk["doc_id"].take(doc),
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": counts[doc],
+                "vector": [vector.tobytes() for vector in hashed_vectors(ids, counts)[doc]],
                 "ids": [segment.tobytes() for segment in np.split(ids, np.cumsum(lengths)[:-1])],
             }
         )

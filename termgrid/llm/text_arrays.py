@@ -17,13 +17,10 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """The words of several texts, in order: their 64-bit `hashes`, their place in `data`, and how many each text has."""
+    """The words of several texts, in order: their 64-bit `hashes`, and how many each text has."""
 
     hashes: np.ndarray
     counts: np.ndarray
-    data: bytes
-    starts: np.ndarray
-    ends: np.ndarray
 
 
 class Letters(NamedTuple):
@@ -70,19 +67,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def split_words(texts: pa.Array, fold_case: bool = True) -> Words:
-    """Split at ASCII white space, after lower-casing A-Z if `fold_case`. A null text has no words."""
+def split_words(texts: pa.Array) -> Words:
+    """Lower-case A-Z and split at ASCII white space. A null text has no words."""
+    octets, starts, sizes, counts = word_spans(texts, fold_case=True)
+    return Words(hash_spans(octets, starts, sizes), counts)
+
+
+def word_spans(texts: pa.Array, fold_case: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts, the start and size of each word in them, and how many words each text has."""
     encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
-    data = b" ".join([*encoded, b" " * 8])
-    data = data.lower() if fold_case else data
-    octets = np.frombuffer(data, np.uint8)
+    data = bytearray(b" ").join([*encoded, b" " * 8])
+    octets = np.frombuffer(data.lower() if fold_case else data, np.uint8)
     in_word = (octets != SPACE) & ((octets < 0x09) | (octets > 0x0D))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
     counts = np.diff(np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in encoded)])))
-    return Words(_hash_spans(data, starts, ends - starts), counts, data, starts, ends)
+    return octets, starts, ends - starts, counts
 
 
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte spans eight bytes at a time. `data` must go on for eight bytes after the last span."""
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
