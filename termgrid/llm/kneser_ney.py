@@ -23,7 +23,7 @@ from termgrid.llm.hash_arrays import MappedTable, write_shard
 from termgrid.llm.hash_counts import TEXT_BYTES_PER_SHARD, Tally, shard_count, sum_by_hash
 from termgrid.llm.steps import STEP_SETTINGS
 from termgrid.llm.task_files import locate, new_output_folder
-from termgrid.llm.text_arrays import chunks, mix, ngram_hashes, owners, runs, split_words
+from termgrid.llm.text_arrays import chunks, hash_spans, ngram_hashes, owners, runs, split_words
 from termgrid.session import configured
 from termgrid.sources import files
 
@@ -36,7 +36,8 @@ FOLLOWERS = slice(3, 6)
 # For an order whose counts of counts are too few to estimate discounts from.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_START, _END = mix(np.array([1, 2], np.uint64))
+# The start and end tokens are hashed like a tab and a line break, which no word can be.
+_START, _END = hash_spans(np.frombuffer(b"\t\n".ljust(10), np.uint8), np.array([0, 1]), np.array([1, 1]))
 _DESCRIPTION = "model.json"
 _SUMS = ("grams", "occurrences", "total", "once", "twice", "thrice", "four_times")
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
