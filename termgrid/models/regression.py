@@ -1,5 +1,6 @@
 """Fitting linear models with MLlib and applying them as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -7,23 +8,29 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this a fit is noise, and the caller's rule of thumb is used instead.
-MIN_EXAMPLES = 30
+logger = logging.getLogger(__name__)
 
-# Just enough ridge penalty to keep the equations solvable when a feature is constant or repeats another.
-_RIDGE = 1e-4
+# The ridge penalty. Its fixed part keeps the equations solvable when a feature is constant or repeats another. The
+# other part is shared among the examples, so it steadies a fit to few of them and fades as they grow in number.
+_FIXED_RIDGE = 1e-4
+_SHARED_RIDGE = 0.05
 
 
 def fit(
     examples: DataFrame, features: Sequence[str], label: Column, fallback: Column, family: str = "gaussian"
 ) -> Column:
-    """Fit a linear or, with `family="binomial"`, a logistic model, and return its prediction from the same features."""
+    """Fit a linear or, with `family="binomial"`, a logistic model, and return its prediction from the same features.
+
+    Nothing can be fitted unless two examples differ in their label. Only then is `fallback` returned, with a warning.
+    """
     vector = array_to_vector(F.array(*features).cast("array<double>"))
     training = examples.select(vector.alias("features"), label.cast("double").alias("label"))
     size, varies = training.agg(F.count("*"), F.min("label") < F.max("label")).first()
-    if size < MIN_EXAMPLES or not varies:
+    if not varies:
+        logger.warning("No two of %d training examples differ in outcome; predicting by rule of thumb", size)
         return fallback
-    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(training)
+    ridge = _FIXED_RIDGE + _SHARED_RIDGE / size
+    model = GeneralizedLinearRegression(family=family, regParam=ridge, tol=1e-3).fit(training)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     linear = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

@@ -23,6 +23,9 @@ YEARLY_DECAY = 0.5
 _ALL_SUBJECTS = "all subjects"
 _PAIR = ["code", "instructor"]
 
+# Activity on a log scale, in steps of a thousandth: few distinct values, yet as fine for the busiest as for the rest.
+_ACTIVITY = "round(ln(1 + sum(weight)), 3)"
+
 
 def suggest_instructors(schedule: DataFrame, before: str = HISTORY_BEFORE, places: int = 5) -> DataFrame:
     """For each course taught before a term, the best `places` instructors of that time who have never taught it.
@@ -37,7 +40,7 @@ def suggest_instructors(schedule: DataFrame, before: str = HISTORY_BEFORE, place
     activity = (
         history.select("instructor", pools, F.pow(F.lit(YEARLY_DECAY), age).alias("weight"))
         .groupBy("pool", "instructor")
-        .agg(F.expr(f"int(pool != '{_ALL_SUBJECTS}') + floor(999 * sum(weight) / (1 + sum(weight))) / 1000 AS score"))
+        .agg(F.expr(f"int(pool != '{_ALL_SUBJECTS}') + 1 - 1 / (1 + {_ACTIVITY}) AS score"))
     )
     ranked = numbered(activity, ["pool"], ["instructor"], by=-F.col("score"))
 

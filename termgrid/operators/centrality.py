@@ -23,9 +23,6 @@ TOLERANCE = 1e-8
 
 _STEPS_PER_TABLE = 4
 
-# A course or instructor with more memberships than this makes a join partition worth splitting.
-_HOT_MEMBERSHIPS = 1_000_000
-
 
 def chebyshev_weights(damping: float, tolerance: float) -> list[float]:
     """The extrapolation weight of each step, for enough steps to shrink the first error by `tolerance`."""
@@ -45,11 +42,9 @@ def _routes(links: DataFrame, people: DataFrame, damping: float) -> DataFrame:
     """
     hubs = materialise(links.select("code").distinct().selectExpr("code", "monotonically_increasing_id() AS hub"))
     courses = links.join(people, "instructor").join(hubs, "code")
-    course_routes = courses.selectExpr("id", "hub", f"{damping}D / strength", "0D", "colleagues")
-    own_routes = people.selectExpr(
-        "id", "-1 - id", f"-{damping}D * courses / strength", f"(1 - {damping}D) / strength", "courses"
-    )
-    return course_routes.union(own_routes).toDF("id", "hub", "gain", "base", "fan_out")
+    course_routes = courses.selectExpr("id", "hub", f"{damping}D / strength", "0D")
+    own_routes = people.selectExpr("id", "-1 - id", f"-{damping}D * courses / strength", f"(1 - {damping}D) / strength")
+    return course_routes.union(own_routes).toDF("id", "hub", "gain", "base")
 
 
 def instructor_centrality(members: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -62,15 +57,14 @@ def instructor_centrality(members: DataFrame, damping: float = DAMPING, toleranc
         .agg(F.sum("colleagues").alias("strength"), F.count("*").alias("courses"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    routes, hot = materialise_counting(_routes(links, people, damping), f"fan_out > {_HOT_MEMBERSHIPS}")
-    join = join_summary if hot else lambda rows, summary, key: rows.join(summary, key)
+    routes = materialise(_routes(links, people, damping))
 
     state = people.selectExpr("id", "1 / strength AS share", "1 / strength AS earlier")
     for weights in batched(chebyshev_weights(damping, tolerance), _STEPS_PER_TABLE):
         for weight in weights:
-            totals = join(routes, state, "id").groupBy("hub").sum("share", "earlier").toDF("hub", "share", "earlier")
+            totals = join_summary(routes, state, "id").groupBy("hub").sum("share", "earlier")
             extrapolated = f"{weight}D * (base + gain * share) + if(hub < 0, (1 - {weight}D) * earlier, 0)"
-            received = join(routes, totals, "hub").groupBy("id")
+            received = join_summary(routes, totals.toDF("hub", "share", "earlier"), "hub").groupBy("id")
             carried = F.expr("sum(if(hub < 0, share, 0)) AS earlier")
             state = received.agg(F.expr(f"sum({extrapolated}) AS share"), carried)
         state = materialise(state)

@@ -6,7 +6,7 @@ join will fan out to, and it cannot split a window partition; these helpers cove
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from termgrid.session import shuffle_partitions
@@ -40,14 +40,17 @@ def count_out(df: DataFrame, size: str, name: str, chunk: int = TILE_ROWS) -> Da
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys, in a way that lets adaptive execution split a hot key.
 
-    Spark would otherwise join in the stage that finishes the aggregate, and it never splits such a join.
+    Spark would otherwise join in the stage that finishes the aggregate, and it never splits such a join. Nor would it
+    split one at the price of a further shuffle, so that is switched on for the session; it changes no result.
     """
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def set_fingerprint(member: str) -> Column:
+def set_fingerprint(member: str, over: WindowSpec | None = None) -> Column:
     """An aggregate that names a set of distinct members in 128 bits, to find equal sets without collecting them."""
-    return F.expr(f"concat_ws(':', hex(bit_xor(xxhash64(1, {member}))), hex(bit_xor(xxhash64(2, {member}))))")
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2))
+    return F.concat_ws(":", *(F.hex(half.over(over) if over else half) for half in halves))
 
 
 def _tile_grids(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int) -> DataFrame:

@@ -19,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
         "spark.sql.ui.explainMode": "simple",
-        "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.ui.retainedExecutions": "150",
         "spark.ui.retainedJobs": "100",
         "spark.ui.retainedStages": "100",
     }
@@ -27,13 +27,20 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def tables_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(tables_dir) -> str:
+    return f"{tables_dir}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_dir(tables_dir) -> str:
+    return f"{tables_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -90,10 +90,21 @@ def test_predictions_stay_in_range_on_messy_tables(spark, messy_dir, name, colum
     assert values and all(0 <= value <= highest for value in values)
 
 
-def test_models_answer_even_without_training_terms(spark):
+@pytest.mark.parametrize("sections", [12, 29])
+def test_final_seats_are_learnt_from_few_sections(spark, sample_dir, caplog, sections):
+    polls, schedule = load(spark, sample_dir, "seat_polls"), load_schedule(spark, sample_dir)
+    usable = final_seats._examples(polls, schedule, predictions.WINTER_2021).orderBy(F.hash("crn")).head(sections)
+    few = schedule.where((F.col("semester") != "202101") | F.col("crn").isin([section.crn for section in usable]))
+    score = final_seats.score(final_seats.final_seats(polls, few, predictions.WINTER_2021, predictions.AUTUMN_2021)).first()
+    assert score.examples >= 100 and score.model <= score.baseline / 2
+    assert "rule of thumb" not in caplog.text
+
+
+def test_models_answer_even_without_training_terms(spark, caplog):
     schedule = timetable(spark, row(semester="202109"))
     assert enrolment_forecast.forecast(schedule).first().predicted == 0
     assert full_risk.full_risk(schedule).first().probability == 0.5
+    assert caplog.text.count("rule of thumb") == 2
 
 
 def test_suggestions_are_complete_new_and_ordered(spark, data_dir):
