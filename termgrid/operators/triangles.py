@@ -6,13 +6,16 @@ housemates are known to be linked. Only the *bridges*, the links between differe
 * three housemates: these follow from the size of the home;
 * two housemates: these follow from how many bridges the third person has into their home;
 * three different homes: these are listed, each once, from its corner with the fewest bridges.
+
+Instructors with the same courses are interchangeable. One of them stands for all, with their number as its `weight`, so
+large courses that overlap make few bridges too.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators.graph import shared
-from termgrid.operators.skew import join_summary, ordered_pairs, tiled_join
+from termgrid.operators.skew import join_summary, ordered_pairs, set_fingerprint, tiled_join
 from termgrid.sources.scratch import materialise
 
 
@@ -23,25 +26,24 @@ def _bridges(housed: DataFrame) -> DataFrame:
     """
     head_counts = housed.groupBy("code", "home").count()
     commonest = head_counts.groupBy("code").agg(F.expr("max(struct(count, home)).home AS home"))
-    outsiders = join_summary(housed, commonest, ["code", "home"], "left_anti").toDF("code", "guest_home", "guest")
-    return (
-        tiled_join(materialise(outsiders), housed, ["code"])
-        .where("home != guest_home")
-        .selectExpr("stack(2, instructor, home, guest, guest, guest_home, instructor) AS (instructor, home, guest)")
-        .distinct()
-    )
+    outsiders = join_summary(housed, commonest, ["code", "home"], "left_anti")
+    guests = outsiders.selectExpr("code", "home AS guest_home", "instructor AS guest", "weight AS guests")
+    both_ways = """stack(2, instructor, home, weight, guest, guests, guest, guest_home, guests, instructor, weight)
+        AS (instructor, home, weight, guest, guests)"""
+    return tiled_join(materialise(guests), housed, ["code"]).where("home != guest_home").selectExpr(both_ways).distinct()
 
 
 def _with_two_housemates(bridges: DataFrame) -> DataFrame:
     """Rows of `instructor` and `triangles`. A guest's n bridges into a home make n - 1 triangles for each host."""
-    visits = bridges.groupBy("guest", "home").agg(F.count("*").alias("hosts")).where("hosts > 1")
-    as_host = join_summary(bridges, visits, ["guest", "home"]).selectExpr("instructor", "hosts - 1 AS triangles")
-    return as_host.union(visits.selectExpr("guest", "hosts * (hosts - 1) div 2"))
+    visits = bridges.groupBy("guest", "home").agg(F.sum("weight").alias("hosts")).where("hosts > 1")
+    hosting = join_summary(bridges, visits, ["guest", "home"])
+    as_guest = visits.selectExpr("guest AS instructor", "hosts * (hosts - 1) div 2 AS triangles")
+    return as_guest.union(hosting.selectExpr("instructor", "guests * (hosts - 1)"))
 
 
 def _across_three_homes(bridges: DataFrame) -> DataFrame:
     """One row of `instructor` and `triangles` for each corner of each triangle of bridges."""
-    corners = bridges.groupBy("instructor").agg(F.expr("struct(count(*) AS bridges, instructor) AS corner"))
+    corners = bridges.groupBy("instructor").agg(F.expr("struct(count(*), instructor, max(weight) AS weight)"))
     upward = materialise(
         join_summary(bridges, corners.toDF("instructor", "low"), "instructor")
         .transform(join_summary, corners.toDF("guest", "high"), "guest")
@@ -49,26 +51,32 @@ def _across_three_homes(bridges: DataFrame) -> DataFrame:
         .select("low", "high")
     )
     wedges = ordered_pairs(upward, ["low"], "high", ("middle", "high"))
-    closed = wedges.join(upward.toDF("middle", "high"), ["middle", "high"], "left_semi")
-    return closed.selectExpr("explode(array(low, middle, high).instructor) AS instructor", "1L AS triangles")
+    return wedges.join(upward.toDF("middle", "high"), ["middle", "high"], "left_semi").selectExpr(
+        """stack(3, low.instructor, middle.weight * high.weight, middle.instructor, low.weight * high.weight,
+                    high.instructor, low.weight * middle.weight) AS (instructor, triangles)"""
+    )
 
 
 def instructor_triangles(members: DataFrame) -> DataFrame:
     """Each linked instructor's `degree`, the `triangles` through them, and their `clustering` coefficient."""
     links = materialise(shared(members))
-    homes = links.groupBy("instructor").agg(F.expr("max(struct(colleagues, code)).code AS home"))
-    housed = materialise(join_summary(links, homes, "instructor").select("code", "home", "instructor"))
-    bridges = materialise(_bridges(housed))
+    home = F.expr("max(struct(colleagues, code)).code AS home")
+    people = materialise(links.groupBy("instructor").agg(home, set_fingerprint("code").alias("courses")))
+    stand_ins = materialise(
+        people.groupBy("courses", "home").agg(F.min("instructor").alias("instructor"), F.count("*").alias("weight"))
+    )
+    bridges = materialise(_bridges(materialise(links.join(stand_ins, "instructor").drop("courses", "colleagues"))))
 
-    residents = housed.where("code = home")
-    housemates = residents.groupBy("home").agg(F.expr("count(*) - 1 AS degree"))
-    return (
-        join_summary(residents, housemates, "home")
-        .selectExpr("instructor", "degree", "degree * (degree - 1) div 2 AS triangles")
-        .unionByName(bridges.selectExpr("instructor", "1L AS degree"), allowMissingColumns=True)
+    housemates = stand_ins.groupBy("home").agg(F.expr("sum(weight) - 1 AS degree"))
+    counts = (
+        join_summary(stand_ins, housemates, "home")
+        .selectExpr("instructor", "courses", "degree", "degree * (degree - 1) div 2 AS triangles")
+        .unionByName(bridges.selectExpr("instructor", "guests AS degree"), allowMissingColumns=True)
         .unionByName(_with_two_housemates(bridges), allowMissingColumns=True)
         .unionByName(_across_three_homes(bridges), allowMissingColumns=True)
         .groupBy("instructor")
-        .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
-        .withColumn("clustering", F.expr("if(degree > 1, triangles / (degree * (degree - 1) / 2), 0D)"))
+        .agg(F.max("courses").alias("courses"), F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+        .drop("instructor")
     )
+    clustering = "if(degree > 1, triangles / (degree * (degree - 1) / 2), 0D) AS clustering"
+    return join_summary(people, counts, "courses").selectExpr("instructor", "degree", "triangles", clustering)

@@ -1,4 +1,7 @@
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import cycle, product
+from math import comb
 from random import Random
 
 import numpy as np
@@ -19,6 +22,8 @@ def shapes_dir(tmp_path_factory):
     courses += [["hub", f"leaf {n}"] for n in range(40)]
     courses += [[f"crowd {n}" for n in range(60)], ["crowd 1", "crowd 2", "guest"], ["crowd 3", "guest"], ["loner"]]
     courses += [[f"tangle {n}" for n in random.sample(range(80), random.randint(1, 4))] for _ in range(50)]
+    courses += [[f"twin {n}" for n in range(start, start + size)] for start, size in ((0, 9), (6, 8), (12, 7), (2, 3))]
+    courses += [[f"twin {n}" for n in (0, 1, 9, 10, 16, 17)]]
     rows = [row(code=f"ART {n}U", instructor=name) for n, names in enumerate(courses) for name in names]
     return write_tables(tmp_path_factory.mktemp("shapes"), {"class_schedule": rows})
 
@@ -72,24 +77,50 @@ def test_centrality_solves_the_pagerank_equations(spark, graph_dir):
     assert sum(person.score for person in result) == pytest.approx(1, abs=1e-9)
 
 
-@pytest.fixture(scope="module")
-def common_course_dir(tmp_path_factory, sample_dir):
-    """The sample with every third row moved to one course, which nearly everybody has then taught."""
-    rows = read_rows(sample_dir, "class_schedule")
-    rows[::3] = [entry | {"code": "CSCI 1060U"} for entry in rows[::3]]
-    return write_tables(tmp_path_factory.mktemp("common_course"), {"class_schedule": rows})
+def departments(common_courses, most_on_a_course=5):
+    """Twenty departments of twelve people and thirty courses, and courses that all of them have taught."""
+    random, staff = Random(1), [[f"Name {subject} {n}" for n in range(12)] for subject in range(20)]
+    courses = {f"ZZZ {n}U": sum(staff, []) for n in range(common_courses)}
+    for subject, n in product(range(20), range(30)):
+        courses[f"D{subject} {n}U"] = random.sample(staff[subject], most_on_a_course - random.randrange(4))
+    return [row(code=code, instructor=name) for code, names in courses.items() for name in names]
+
+
+def with_common_courses(rows, count):
+    """The rows with a third of them moved to a few courses, which nearly everybody has then taught."""
+    codes = [f"CSCI 106{n}U" for n in range(count)] + [None] * 2 * count
+    return [entry | {"code": code or entry["code"]} for entry, code in zip(rows, cycle(codes))]
+
 
+COMMUNITY_INPUTS = {
+    "sample": lambda sample: sample,
+    "sample_1_common": lambda sample: with_common_courses(sample, 1),
+    "sample_2_common": lambda sample: with_common_courses(sample, 2),
+    "departments_2_common": lambda _: departments(2, most_on_a_course=12),
+    "departments_5_common": lambda _: departments(5),
+}
 
-@pytest.mark.parametrize("tables", ["sample_dir", "common_course_dir"])
-def test_communities_rival_the_grouping_by_subject(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+
+@pytest.fixture(scope="module")
+def found_communities(spark, tmp_path_factory, sample_dir):
+    sample, runs = read_rows(sample_dir, "class_schedule"), {}
+    with ThreadPoolExecutor(len(COMMUNITY_INPUTS)) as pool:
+        for name, rows_of in COMMUNITY_INPUTS.items():
+            folder = write_tables(tmp_path_factory.mktemp(name), {"class_schedule": rows_of(sample)})
+            runs[name] = folder, pool.submit(queries.instructor_communities, spark, folder)
+    return runs
+
+
+@pytest.mark.parametrize("tables", COMMUNITY_INPUTS)
+def test_communities_rival_the_grouping_by_subject(found_communities, tables):
+    data_dir, result = found_communities[tables]
     main_subjects = f"""
         SELECT instructor, first(subject ORDER BY courses DESC, subject)
         FROM (SELECT instructor, subject, count(DISTINCT code) AS courses
               FROM ({plain_sql("described_rows")}) WHERE semester >= '201109' GROUP BY ALL)
         GROUP BY ALL"""
     by_subject, links = dict(connect(data_dir).sql(main_subjects).fetchall()), links_of(data_dir)
-    found = {name: community for name, community, _ in queries.instructor_communities(spark, data_dir).collect()}
+    found = {name: community for name, community, _ in result.result().collect()}
     assert modularity(links, found) >= 0.95 * modularity(links, by_subject) > 0
 
 
@@ -112,3 +143,11 @@ def test_a_course_with_very_many_instructors_is_never_expanded_to_pairs(spark):
     assert triangles.instructor_triangles(members).first().triangles == (heads - 1) * (heads - 2) // 2
     assert communities.instructor_communities(members).first().community_size == heads
     assert centrality.instructor_centrality(members, tolerance=0.1).first().score == pytest.approx(1 / heads)
+
+
+def test_triangles_of_two_large_overlapping_courses_are_counted_without_pairs(spark):
+    people = spark.range(75_000).selectExpr("id", "concat('Name ', id) AS instructor")
+    members = people.selectExpr("instructor", "explode(array(if(id < 50000, 'A', NULL), if(id >= 25000, 'B', NULL))) AS code")
+    counts = triangles.instructor_triangles(members.dropna()).groupBy("degree", "triangles").count()
+    in_both = (74_999, comb(74_999, 2) - 25_000**2, 25_000)
+    assert sorted(counts.collect()) == [(49_999, comb(49_999, 2), 50_000), in_both]
