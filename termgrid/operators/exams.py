@@ -3,9 +3,9 @@
 Courses conflict if they are in a common *circle*: a cohort such as `CSCI 2`, or the courses of one instructor. The
 result is a greedy colouring of that conflict graph, reached in a few passes and without listing its edges.
 
-Courses are packed into blocks of bounded size, by the largest circle that they are in. In each pass a circle gives its
-turn to the least block that still has a course waiting in it, and a course is placed once all its circles have given
-the turn to its block. No circle is therefore used by two blocks at once, and the blocks run in parallel.
+In each pass the waiting courses are packed into blocks of bounded size, by the circle in which they have most waiting
+rivals. A circle gives its turn to the least block that has a course in it, and a course is placed once all its circles
+have given the turn to its block. No circle is therefore used by two blocks at once, and the blocks run in parallel.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from termgrid.functions.labels import is_lecture, is_named_instructor
 from termgrid.operators.first_fit import RESULT_SCHEMA, WORD_BITS, first_fit
 from termgrid.operators.skew import join_summary, set_fingerprint, tiled_join
 from termgrid.session import portable
-from termgrid.sources.scratch import materialise, materialise_counting
+from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 BLOCK_COURSES = 200_000
 
@@ -24,26 +24,26 @@ _COURSE = ["semester", "code"]
 _CIRCLE = ["semester", "circle"]
 
 
-def _memberships(lectures: DataFrame, block_courses: int) -> DataFrame:
-    """One row per course and circle that it shares, with the course's `home`, its largest circle, and its `block`."""
+def _memberships(lectures: DataFrame) -> DataFrame:
+    """One row per course and circle that it shares, with the course's `home`, its largest circle."""
     circles = F.array(
         F.concat(F.lit("cohort "), cohort_of()), F.when(is_named_instructor(), F.concat(F.lit("staff "), "instructor"))
     )
     members = lectures.select(*_COURSE, F.explode(circles).alias("circle")).where("circle IS NOT NULL").distinct()
-    sizes = members.groupBy(*_CIRCLE).agg(F.count("*").alias("size")).where("size > 1")
-    members = materialise(join_summary(members, sizes, _CIRCLE))
+    return materialise(_with_homes(materialise(_with_sizes(members).where("size > 1"))))
+
+
+def _with_sizes(members: DataFrame) -> DataFrame:
+    return join_summary(members, members.groupBy(*_CIRCLE).agg(F.count("*").alias("size")), _CIRCLE)
+
+
+def _with_homes(sized: DataFrame) -> DataFrame:
     courses = (
-        members.groupBy(*_COURSE)
+        sized.groupBy(*_COURSE)
         .agg(F.max(F.struct("size", "circle")).alias("home"), set_fingerprint("circle").alias("profile"))
-        .selectExpr(
-            *_COURSE,
-            "profile",
-            "home.circle AS home",
-            "home.size AS home_size",
-            f"xxhash64(home.circle, pmod(xxhash64(code), ceil(home.size / {block_courses}))) AS block",
-        )
+        .selectExpr(*_COURSE, "profile", "home.circle AS home", "home.size AS home_size")
     )
-    return materialise(join_summary(members.drop("size"), courses, _COURSE))
+    return join_summary(sized.drop("size"), courses, _COURSE)
 
 
 def _conflicts(members: DataFrame) -> DataFrame:
@@ -62,35 +62,44 @@ def _conflicts(members: DataFrame) -> DataFrame:
     return counted.selectExpr(*_COURSE, "home_size - 1 + coalesce(elsewhere, 0) AS conflicts")
 
 
-def _place_ready_courses(waiting: DataFrame, used: DataFrame) -> DataFrame:
+def _place_ready_courses(waiting: DataFrame, used: DataFrame, block_courses: int) -> DataFrame:
     """One pass: give a `period` to the memberships of each course whose block has the turn in all its circles."""
+    block = f"xxhash64(home, pmod(xxhash64(code), ceil(home_size / {block_courses}))) AS block"
+    waiting = waiting.selectExpr(*_COURSE, "circle", block)
     turns = waiting.groupBy(*_CIRCLE).agg(F.min("block").alias("turn"))
     held_back = join_summary(waiting, turns, _CIRCLE).where("block != turn").select(*_COURSE)
     ready = waiting.join(held_back, _COURSE, "left_anti").selectExpr("*", "0L AS word", "0L AS bits")
-    used_periods = (
-        used.groupBy(*_CIRCLE, F.expr(f"(period - 1) div {WORD_BITS} AS word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, (period - 1) % {WORD_BITS})) AS bits"))
-        .join(turns.withColumnRenamed("turn", "block"), _CIRCLE)
-    )
+    used_periods = used.join(turns.withColumnRenamed("turn", "block"), _CIRCLE)
     blocks = ready.unionByName(used_periods, allowMissingColumns=True).repartition("semester", "block")
     in_order = blocks.sortWithinPartitions("semester", "block", "code", "word")
     return in_order.mapInPandas(portable(first_fit), RESULT_SCHEMA)
 
 
+def _period_bits(placed: DataFrame) -> DataFrame:
+    word, bit = (f"(period - 1) {operator} {WORD_BITS}" for operator in ("div", "%"))
+    return placed.selectExpr(*_CIRCLE, f"{word} AS word", f"shiftleft(1L, {bit}) AS bits")
+
+
 def exam_periods(schedule: DataFrame, block_courses: int = BLOCK_COURSES) -> DataFrame:
     """Each lecture course's number of `conflicts` and its exam `period`, from 1. No course could sit earlier."""
     lectures = schedule.where(is_lecture())
-    members = _memberships(lectures, block_courses)
-    waiting, remaining = members.select(*_COURSE, "circle", "block"), True
-    used = members.selectExpr(*_COURSE, "circle", "0 AS period").limit(0)
-    while remaining:
-        placed = materialise(_place_ready_courses(waiting, used))
-        used = used.union(placed)
-        waiting, remaining = materialise_counting(waiting.join(placed, [*_COURSE, "circle"], "left_anti"))
+    waiting = members = _memberships(lectures)
+    periods = members.selectExpr(*_COURSE, "circle", "0 AS period").limit(0)
+    used = _period_bits(periods)
+    while True:
+        placed = materialise(_place_ready_courses(waiting, used, block_courses))
+        periods = periods.union(placed)
+        unplaced = waiting.select(*_COURSE, "circle").join(placed, [*_COURSE, "circle"], "left_anti")
+        sized, remaining = materialise_counting(_with_sizes(unplaced))
+        if not remaining:
+            break
+        still_needed = join_summary(used.union(_period_bits(placed)), sized.select(*_CIRCLE).distinct(), _CIRCLE)
+        merged = still_needed.groupBy(*_CIRCLE, "word").agg(F.bit_or("bits").alias("bits"))
+        waiting, used = materialise_all(_with_homes(sized), merged)
     return (
         lectures.select(*_COURSE)
         .distinct()
         .join(_conflicts(members), _COURSE, "left")
-        .join(used.groupBy(*_COURSE).agg(F.max("period").alias("period")), _COURSE, "left")
+        .join(periods.groupBy(*_COURSE).agg(F.max("period").alias("period")), _COURSE, "left")
         .fillna({"conflicts": 0, "period": 1})
     )

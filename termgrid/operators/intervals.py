@@ -5,10 +5,10 @@ Every window here runs over distinct times within one day, so its size is bounde
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termgrid.functions.clock import end_minute, start_minute
+from termgrid.functions.clock import end_minute, listed_date, start_minute
 from termgrid.operators.skew import tiled_join
 
 SPAN = ("start_minute", "end_minute")
@@ -80,18 +80,29 @@ def not_overlapping(wanted: DataFrame, booked: DataFrame, keys: Sequence[str]) -
     return wanted.join(busy, F.expr(f"{same_keys} AND {overlap}"), "left_anti")
 
 
-def most_that_fit(claims: DataFrame, keys: Sequence[str], claimant: str) -> DataFrame:
-    """The largest set of each group's claims that do not overlap, found by always taking the one that ends first.
+def date_range() -> Column:
+    """A row's `first` and `last` date, in the right order. If either is unreadable, the row may apply on any date."""
+    dates = listed_date("datestart"), listed_date("dateend")
+    is_known = dates[0].isNotNull() & dates[1].isNotNull()
+    first = F.when(is_known, F.unix_date(F.least(*dates))).otherwise(-(2**31))
+    last = F.when(is_known, F.unix_date(F.greatest(*dates))).otherwise(2**31 - 1)
+    return F.struct(first.alias("first"), last.alias("last"))
 
-    Among claims on exactly the same time, the least `claimant` stands for all.
+
+def most_that_fit(claims: DataFrame, keys: Sequence[str], claimant: str, dated: bool = False) -> DataFrame:
+    """A large set of each group's claims that do not overlap, found by always taking the one that ends first.
+
+    `dated` claims have an array `dates` of `date_range`s, and overlap only if those meet too. Without dates the set is
+    the largest possible. Among claims on exactly the same time and dates, the least `claimant` stands for all.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("end_minute", "start_minute", claimant)))
-    keep_if_clear = """aggregate(slice(claims, 2, size(claims)), slice(claims, 1, 1), (kept, claim) ->
-        if(claim.start_minute >= element_at(kept, -1).end_minute, concat(kept, array(claim)), kept))"""
+    when = ["end_minute", "start_minute", *["dates"] * dated]
+    meet = "exists(claim.dates, a -> exists(other.dates, b -> a.first <= b.last AND b.first <= a.last))"
+    overlaps = f"exists(kept, other -> claim.start_minute < other.end_minute AND {meet if dated else 'true'})"
+    keep_if_clear = f"aggregate(claims, slice(claims, 1, 0), (kept, claim) -> if({overlaps}, kept, kept || array(claim)))"
     return (
-        claims.groupBy(*keys, *SPAN)
+        claims.groupBy(*keys, *when)
         .agg(F.min(claimant).alias(claimant))
         .groupBy(*keys)
-        .agg(in_order.alias("claims"))
+        .agg(F.sort_array(F.collect_list(F.struct(*when, claimant))).alias("claims"))
         .selectExpr(*keys, f"inline({keep_if_clear})")
     )

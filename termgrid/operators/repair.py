@@ -1,37 +1,36 @@
 """Repairing a timetable: removing clashes and badly oversized rooms while moving few classes.
 
 A *class* is one weekly meeting in a real room. Sections that sit together under one instructor are one class and move
-together. Its *parties* are its instructors and sections. Dates are ignored, so the result holds in every week.
+together. Its *parties* are its instructors, its sections and, for a lecture, the cohort of its course.
 
-1. Each instructor keeps as many of their classes as fit a day. The others move to a time that suits all their parties.
-2. Each room keeps as many of its classes as fit a day. The others move to a free room on the same campus.
-3. A class that leaves most of a large room empty moves to a snug one, if one is free.
+1. Each instructor and each section keeps as many of its classes as fit a day. The others move to a time that suits all
+   their parties, so a lecture never moves onto that of another course of its cohort.
+2. Each room keeps as many of its classes as fit a day. The others move to the smallest free room on the same campus.
+3. A class that leaves most of its room empty moves to the smallest free one, if that is snug.
 
-Each step keeps the most that it can, but the whole is a heuristic: the exact problem is NP-hard.
+Classes clash only if their dates meet. A class that moves takes a time and room that are free in every week of the term.
+The whole is a heuristic: the exact problem is NP-hard.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.labels import is_named_instructor, is_real_room
+from termgrid.functions.codes import cohort_of
+from termgrid.functions.labels import is_lecture, is_named_instructor, is_real_room
 from termgrid.functions.terms import Terms, in_terms
-from termgrid.operators.intervals import most_that_fit, not_overlapping, timed
+from termgrid.operators.intervals import date_range, most_that_fit, not_overlapping, timed
 from termgrid.operators.room_assignment import ANY_SIZE, allocate_rooms
 from termgrid.operators.room_planning import ROOM_DAY
 from termgrid.operators.skew import spread
-from termgrid.operators.time_assignment import TIME, allocate_times
+from termgrid.operators.time_assignment import TIME, allocate_times, sole_team
 from termgrid.sources.scratch import materialise, materialise_all
 
-# A move for size alone must be worth it: the room is at least this many times too large, by at least this many seats.
+# A move for size alone must be worth it: from a room at least this many times too large, to one at most that many.
 WASTE_FACTOR = 4
-WASTE_SEATS = 200
-
-# The room that such a class moves to is at most this many times its size.
 SNUG_FACTOR = 2
 
 _MEETING = ["semester", "code", "crn", *TIME, "room"]
 _CLASS = ["semester", *TIME, "room", "lead"]
-_PARTY = ["semester", "party"]
 
 
 def _room_catalog(schedule: DataFrame) -> DataFrame:
@@ -47,37 +46,55 @@ def _room_catalog(schedule: DataFrame) -> DataFrame:
 def _meetings(rows: DataFrame) -> DataFrame:
     """The distinct meetings of sections. Those with one time, room and `lead` sit together."""
     lead = F.coalesce(F.min(F.when(is_named_instructor(), F.col("instructor"))), F.concat(F.lit("section "), "crn"))
-    return rows.groupBy(*_MEETING).agg(F.max("capacity").alias("seats"), lead.alias("lead"))
+    dates = F.collect_set(date_range()).alias("dates")
+    return rows.groupBy(*_MEETING).agg(F.max("capacity").alias("seats"), lead.alias("lead"), dates)
 
 
 def _classes(meetings: DataFrame) -> DataFrame:
-    """The classes with their `seats` and a `class_id`, which is the same in every run with the same partitioning."""
-    classes = meetings.groupBy(*_CLASS).agg(F.max("seats").alias("seats"))
+    """The classes with `seats`, `dates` and a `class_id`, which is the same in every run with the same partitioning."""
+    dates = F.expr("sort_array(array_distinct(flatten(collect_set(dates)))) AS dates")
+    classes = meetings.groupBy(*_CLASS).agg(F.max("seats").alias("seats"), dates)
     ordered = spread(classes, F.xxhash64(*_CLASS)).sortWithinPartitions(*_CLASS)
     return ordered.withColumn("class_id", F.monotonically_increasing_id())
 
 
 def _parties(rows: DataFrame, meetings: DataFrame) -> DataFrame:
-    """One row per class and `party`, with the class's time."""
-    staff = rows.where(is_named_instructor()).select(*_MEETING, "instructor").distinct().join(meetings, _MEETING)
-    placed = ["class_id", "semester", *TIME]
-    instructors = staff.selectExpr(*placed, "'staff ' || instructor AS party", "true AS is_staff")
-    return instructors.union(meetings.selectExpr(*placed, "'section ' || crn", "false"))
+    """One row per class and `party`, with its time and the kind of `clash` that the party can have.
+
+    Meetings outside real rooms have no `class_id`. They never move, but nothing is moved onto them.
+    """
+    parties = """stack(3, 'staff ' || instructor, 'instructor_clash', '', 'section ' || crn, 'section_clash', '',
+                          'cohort ' || cohort, NULL, code) AS (party, clash, team)"""
+    return (
+        rows.withColumn("instructor", F.when(is_named_instructor(), F.col("instructor")))
+        .select(*_MEETING, "instructor", F.when(is_lecture(), cohort_of()).alias("cohort"))
+        .distinct()
+        .join(meetings, _MEETING, "left")
+        .selectExpr("class_id", "semester", *TIME, "dates", parties)
+        .where("party IS NOT NULL")
+        .groupBy("class_id", "semester", *TIME, "dates", "party", "clash")
+        .agg(sole_team())
+    )
 
 
 def _fitting(claims: DataFrame, holder: str) -> DataFrame:
-    """The claims, as (`class_id`, `holder`), that fit into the day of their holder: an instructor or a room."""
-    return most_that_fit(claims, ["semester", holder, "weekday"], "class_id").select("class_id", holder)
+    """The claims, as (`class_id`, `holder`), that fit into the day of their holder: a party or a room."""
+    return most_that_fit(claims, ["semester", holder, "weekday"], "class_id", dated=True).select("class_id", holder)
+
+
+def _clashing(parties: DataFrame) -> DataFrame:
+    """The classes that must leave their time, with the kind of `clash`."""
+    claims = parties.where("class_id IS NOT NULL AND clash IS NOT NULL")
+    refused = claims.join(_fitting(claims, "party"), ["class_id", "party"], "left_anti")
+    return refused.groupBy("class_id").agg(F.min("clash").alias("clash"))
 
 
-def _settle_times(classes: DataFrame, parties: DataFrame) -> DataFrame:
-    """The classes at times at which no instructor is due in two, and whether each `keeps_room` then.
+def _settle_times(classes: DataFrame, parties: DataFrame, clashing: DataFrame) -> DataFrame:
+    """The classes at times at which no instructor or section is due in two, and whether each `keeps_room` then.
 
     Classes that stay put have the first claim on their room, so that one move does not cause another.
     """
-    teaching = parties.where("is_staff")
-    clashing = teaching.join(_fitting(teaching, "party"), ["class_id", "party"], "left_anti")
-    clashing = materialise(clashing.select("class_id"))
+    parties = parties.drop("dates", "clash")
     moving, staying = (parties.join(clashing, "class_id", how) for how in ("left_semi", "left_anti"))
     moved = materialise(classes.drop(*TIME).join(allocate_times(moving, staying), "class_id"))
 
@@ -90,9 +107,9 @@ def _settle_times(classes: DataFrame, parties: DataFrame) -> DataFrame:
     return unmoved.unionByName(with_claim(moved, not_overlapping(moved, unmoved.where("keeps_room"), ROOM_DAY)))
 
 
-def _settle_rooms(classes: DataFrame, rooms: DataFrame, waste_factor: float, waste_seats: int) -> DataFrame:
+def _settle_rooms(classes: DataFrame, rooms: DataFrame, waste_factor: float) -> DataFrame:
     """The new time and room of each class. The room is null if the class lost its own and no other is free."""
-    is_wasteful = f"seats > 0 AND size >= {waste_factor}D * seats AND size - seats >= {waste_seats}"
+    is_wasteful = f"seats > 0 AND size >= {waste_factor}D * seats"
     max_size = f"if(keeps_room, {SNUG_FACTOR}L * seats, {ANY_SIZE}) AS max_size"
     seeking = classes.join(rooms, "room").where(f"NOT keeps_room OR {is_wasteful}")
     needs = seeking.selectExpr("class_id", "semester", *TIME, "pool", "seats", max_size)
@@ -104,31 +121,33 @@ def _settle_rooms(classes: DataFrame, rooms: DataFrame, waste_factor: float, was
     )
 
 
-def repair_timetable(
-    schedule: DataFrame, terms: Terms = None, waste_factor: float = WASTE_FACTOR, waste_seats: int = WASTE_SEATS
-) -> DataFrame:
+def repair_timetable(schedule: DataFrame, terms: Terms = None, waste_factor: float = WASTE_FACTOR) -> DataFrame:
     """One row per timed meeting in a real room, with its time and room before and after the repair.
 
     `action` is "kept", "new_time", "new_room", "new_time_and_room", or "unplaced" if the week has no time or the
-    campus no room left for it; the new columns are then null. `reason` is "instructor_clash", "room_clash" or
-    "wasted_seats". Placed classes never need the same instructor or room at once. Room sizes come from all terms.
+    campus no room left for it; the new columns are then null. `reason` is "instructor_clash", "section_clash",
+    "room_clash" or "wasted_seats". Placed classes never need the same instructor, section or room at once. Room sizes
+    come from all terms.
     """
-    rows = timed(schedule.where(is_real_room() & in_terms(terms)))
-    rooms, meetings = materialise_all(_room_catalog(schedule), _meetings(rows))
+    rows = timed(schedule.where(in_terms(terms)))
+    rooms, meetings = materialise_all(_room_catalog(schedule), _meetings(rows.where(is_real_room())))
     classes = materialise(_classes(meetings))
-    meetings = materialise(meetings.join(classes.drop("seats"), _CLASS))
-    retimed = _settle_times(classes, materialise(_parties(rows, meetings)))
+    meetings = materialise(meetings.drop("dates").join(classes.drop("seats"), _CLASS))
+    parties = materialise(_parties(rows, meetings))
+    clashing = materialise(_clashing(parties))
+    retimed = _settle_times(classes, parties, clashing)
 
     same_time = "new_weekday = weekday AND new_start_minute = start_minute"
     action = f"""CASE WHEN new_room IS NULL THEN 'unplaced'
                       WHEN {same_time} THEN if(new_room = room, 'kept', 'new_room')
                       ELSE if(new_room = room, 'new_time', 'new_time_and_room') END AS action"""
-    reason = f"""CASE WHEN ({same_time}) IS NOT TRUE THEN 'instructor_clash'
+    reason = f"""CASE WHEN ({same_time}) IS NOT TRUE THEN clash
                       WHEN NOT keeps_room THEN 'room_clash'
                       WHEN new_room != room THEN 'wasted_seats' END AS reason"""
     new_time = (f"if(new_room IS NULL, NULL, new_{name}) AS new_{name}" for name in TIME)
     return (
-        meetings.join(_settle_rooms(retimed, rooms, waste_factor, waste_seats), "class_id", "left")
+        meetings.join(_settle_rooms(retimed, rooms, waste_factor), "class_id", "left")
+        .join(clashing, "class_id", "left")
         .join(rooms.select("room", "size"), "room")
         .join(rooms.selectExpr("room AS new_room", "size AS new_size"), "new_room", "left")
         .selectExpr(*_MEETING, "class_id", "seats", "size", *new_time, "new_room", "new_size", action, reason)

@@ -3,9 +3,9 @@
 Trying every need against every room would grow with their product. Two things avoid that:
 
 * Needs with the same time, room pool and size limits are interchangeable and form one *demand*. A demand that still
-  misses k rooms deals its eligible rooms into k *lanes*, and each lane proposes its smallest free room.
-* A lane first probes only a few of its rooms, evenly spread over their sizes, and probes more on each pass. A demand
-  gives up only after it has seen every eligible room, so the probing never costs it one.
+  misses k rooms proposes the k smallest that are free.
+* It probes its eligible rooms from the smallest upwards: at first only a few for each missing one, and more on each
+  pass. It gives up only after it has seen them all, so the probing never costs it a room, nor a better fit.
 """
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,8 @@ from termgrid.operators.skew import count_out, join_summary, numbered
 from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 ANY_SIZE = 2**31 - 1
-FIRST_PROBES = 32
-PROBE_GROWTH = 8
+FIRST_PROBES = 8
+PROBE_GROWTH = 4
 
 _DEMAND = ["semester", "weekday", *SPAN, "pool", "seats", "max_size"]
 
@@ -48,26 +48,12 @@ def _demands(needs: DataFrame, rooms: DataFrame) -> DataFrame:
 
 
 def _proposals(demands: DataFrame, rooms: DataFrame, bookings: DataFrame, probes: int) -> DataFrame:
-    """For each lane of each demand, the smallest free `room` among at most `probes` of the lane's rooms."""
-    demand = ", ".join(_DEMAND)
-    planned = demands.selectExpr(
-        "*",
-        "least(missing, eligible) AS lanes",
-        f"ceil(eligible / lanes / {probes}) AS stride",
-        "lanes * ceil(eligible / lanes / stride) AS n_probes",
-    )
-    probed = (
-        count_out(planned, "n_probes", "probe")
-        .withColumn("lane", F.expr("probe % lanes"))
-        .withColumn("step", F.expr(f"probe div lanes * stride + pmod(xxhash64({demand}, lane), stride)"))
-        .where("lane + step * lanes < eligible")
-        .selectExpr(*_DEMAND, "lane", "first + lane + step * lanes AS number")
-        .join(rooms, ["pool", "number"])
-    )
-    free = not_overlapping(probed, bookings, ROOM_DAY)
-    # Equal rooms are told apart by a hash of the demand, so that rival demands seldom propose the same one.
-    smallest = F.expr(f"min_by(number, shiftleft(bigint(size), 32) + hash({demand}, number)) AS number")
-    return free.groupBy(*_DEMAND, "lane").agg(smallest).join(rooms, ["pool", "number"]).select(*_DEMAND, "room")
+    """The smallest free rooms of each demand, up to the number it misses, among its first `probes` for each of them."""
+    planned = demands.withColumn("n_probes", F.expr(f"if(eligible / missing > {probes}, missing * {probes}, eligible)"))
+    probed = count_out(planned, "n_probes", "probe").selectExpr(*_DEMAND, "missing", "first + probe AS number")
+    free = materialise(not_overlapping(probed.join(rooms, ["pool", "number"]), bookings, ROOM_DAY).drop("number"))
+    # Equal rooms are put in an order of the demand's own, so that rival demands seldom propose the same one.
+    return numbered(free, _DEMAND, [*_DEMAND, "room"], by=F.col("size")).where("number < missing").select(*_DEMAND, "room")
 
 
 def _granted(proposals: DataFrame) -> DataFrame:
@@ -79,14 +65,14 @@ def _granted(proposals: DataFrame) -> DataFrame:
 def allocate_rooms(
     needs: DataFrame, pools: DataFrame, bookings: DataFrame, first_probes: int = FIRST_PROBES
 ) -> DataFrame:
-    """Add `new_room` to each need. It is null only if every suitable room is booked or went to an overlapping need.
+    """Add `new_room` to each need: the smallest suitable room that is not booked and went to no overlapping need.
 
     Args:
         needs: Distinct rows with `semester`, `weekday`, `start_minute`, `end_minute`, the `pool` to choose from, and
             the least and greatest acceptable room size as `seats` and `max_size`.
         pools: Distinct rows of `pool`, `room` and the room's `size`.
         bookings: When rooms are already taken: `semester`, `weekday`, `room`, `start_minute` and `end_minute`.
-        first_probes: How many rooms a lane looks at in the first pass.
+        first_probes: How many rooms are looked at for each need in the first pass.
     """
     needs, rooms, bookings = materialise_all(
         numbered(needs, _DEMAND, needs.columns),

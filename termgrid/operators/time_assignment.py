@@ -2,9 +2,11 @@
 
 In each pass every class proposes one free time. Where proposals want the same slot of a party, the least `class_id`
 gets it, and the others try again. Every pass fills slots of a week that has only 120, so few passes are needed.
+
+Classes of one non-empty *team* may use a party together: a cohort's students attend only one section of each course.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions import slots
@@ -15,16 +17,37 @@ from termgrid.sources.scratch import materialise, materialise_counting
 
 TIME = ["weekday", *SPAN]
 _PARTY = ["semester", "party"]
+_CELL = [*_PARTY, "weekday", "i"]
+
+
+def sole_team() -> Column:
+    """The aggregate `team` of a group's rows if they agree, and otherwise none."""
+    return F.expr("if(min(team) = max(team), min(team), '') AS team")
+
+
+def _cells(commitments: DataFrame) -> DataFrame:
+    return expand_slots(commitments.withColumn("slots", slots.overlapped_slots(*SPAN)))
+
+
+def _with_closed_weeks(movers: DataFrame, busy: DataFrame) -> DataFrame:
+    """Add the `week` of slots in which the party is busy with anything but the class's own team."""
+    taken = busy.withColumn("taken", F.expr("shiftleft(1, i)"))
+    own = taken.where("team != ''").groupBy(*_PARTY, "team").agg(week_of().alias("own"))
+    return (
+        join_summary(movers, taken.groupBy(*_PARTY).agg(week_of()), _PARTY, "left")
+        .transform(join_summary, own, [*_PARTY, "team"], "left")
+        .withColumn("week", F.expr("transform(week, (mask, day) -> mask & ~coalesce(own[day], 0))"))
+    )
 
 
 def _proposed_times(movers: DataFrame, busy: DataFrame, attempt: int) -> DataFrame:
-    """For each moving class that has one, a time at which all its parties are free, with the slots `taken` there.
+    """For each moving class that has one, a time at which all its parties are free.
 
     A class keeps its length and its minutes past the half hour. The first attempt takes the nearest time, on the same
     day if possible. Later ones choose by hash, so that rivals stop wanting the same one.
     """
     blocked = (
-        movers.join(busy, _PARTY, "left")
+        _with_closed_weeks(movers, busy)
         .groupBy("class_id", F.col("weekday").alias("old_weekday"), *SPAN)
         .agg(combined_week())
         .selectExpr("*", f"pmod(start_minute, {slots.SLOT_MINUTES}) AS offset", "end_minute - start_minute AS minutes")
@@ -41,27 +64,26 @@ def _proposed_times(movers: DataFrame, busy: DataFrame, attempt: int) -> DataFra
         .agg(F.expr(f"min(array_min(transform(starts, i -> {option}))) AS best"))
         .where("best IS NOT NULL")
         .selectExpr("class_id", "best.weekday", "best.start AS start_minute", "best.start + minutes AS end_minute")
-        .withColumn("taken", slots.overlapped_slots(*SPAN))
     )
 
 
 def allocate_times(moving: DataFrame, staying: DataFrame) -> DataFrame:
     """The new time of each moving class, within the bookable week. A class for which no time is left is missing.
 
-    Both arguments have one row per class and party: `class_id`, `semester`, `party` and the class's present `TIME`.
+    Both arguments have one row per class and party: `class_id`, `semester`, `party`, `team` and the present `TIME`.
     """
     movers, waiting = materialise_counting(moving)
-    commitments = staying.join(movers.select(*_PARTY), _PARTY, "left_semi")
-    busy = commitments.withColumn("taken", slots.overlapped_slots(*SPAN)).groupBy(*_PARTY).agg(week_of())
+    busy = _cells(staying.join(movers.select(*_PARTY), _PARTY, "left_semi")).select(*_CELL, "team")
     new_times, attempt = movers.select("class_id", *TIME).limit(0), 0
     while waiting:
-        busy = materialise(busy)
+        busy = materialise(busy.groupBy(*_CELL).agg(sole_team()))
         proposed = materialise(_proposed_times(movers, busy, attempt).join(movers.drop(*TIME), "class_id"))
-        claims, cell = expand_slots(proposed, "taken"), [*_PARTY, "weekday", "i"]
-        winners = claims.groupBy(*cell).agg(F.min("class_id").alias("winner"))
-        outbid = join_summary(claims, winners, cell).where("class_id != winner").select("class_id")
+        claims = _cells(proposed)
+        winners = claims.groupBy(*_CELL).agg(F.min(F.struct("class_id", "team")).alias("winner"))
+        is_outbid = "class_id != winner.class_id AND (team = '' OR team != winner.team)"
+        outbid = join_summary(claims, winners, _CELL).where(is_outbid).select("class_id")
         movers, waiting = materialise_counting(movers.join(outbid, "class_id", "left_semi"))
         accepted = proposed.join(movers, "class_id", "left_anti")
-        busy = busy.union(accepted.groupBy(*_PARTY).agg(week_of())).groupBy(*_PARTY).agg(combined_week())
+        busy = busy.union(_cells(accepted).select(*_CELL, "team"))
         new_times, attempt = new_times.union(accepted.select("class_id", *TIME)), attempt + 1
     return new_times.distinct()

@@ -1,7 +1,9 @@
 """Room assignment, exam periods and timetable repair have many right answers, so each is checked for being one."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from itertools import combinations, permutations, product
 from random import Random
 
 import pytest
@@ -109,32 +111,97 @@ def test_a_cohort_too_large_for_one_block(spark, crowded_dir):
     assert_exams_are_well_placed(dicts(result), described_rows(crowded_dir))
 
 
-def test_a_repaired_timetable_has_no_clashes(spark, any_dir):
-    rows = [r for r in described_rows(any_dir) if r["in_real_room"] and r["is_timed"]]
-    staff = defaultdict(set)
-    for r in rows:
-        staff[*(r[name] for name in MEETING), r["room"]] |= {r["instructor"]} if r["is_named"] else set()
-    result = dicts(repair.repair_timetable(load_schedule(spark, any_dir)))
+def test_many_cohorts_that_share_an_instructor_take_few_passes(spark, tmp_path, monkeypatch):
+    rows = [
+        row(code=f"S{cohort} 1{n:03}U", instructor="TBA" if n else "Ann Ash") for cohort in range(100) for n in range(101)
+    ]
+    data_dir, place, passes = write_tables(tmp_path, {"class_schedule": rows}), exams._place_ready_courses, []
+    monkeypatch.setattr(exams, "_place_ready_courses", lambda *arguments: passes.append(1) or place(*arguments))
+    assert_exams_are_well_placed(dicts(exams.exam_periods(load_schedule(spark, data_dir))), described_rows(data_dir))
+    assert len(passes) <= 5
+
+
+@pytest.fixture(scope="module")
+def repairs(spark, sample_dir, messy_dir, crowded_dir):
+    def run(data_dir):
+        return dicts(repair.repair_timetable(load_schedule(spark, data_dir)))
+
+    with ThreadPoolExecutor() as pool:
+        return {data_dir: pool.submit(run, data_dir) for data_dir in (sample_dir, messy_dir, crowded_dir)}
+
+
+def meeting_key(r):
+    return *(r[name] for name in MEETING), r["room"]
+
+
+def placed(meeting, prefix):
+    return {name: meeting[prefix + name] for name in ("room", *MEETING[-3:])} | {"id": meeting["class_id"]}
+
+
+def test_a_repaired_timetable_has_no_clashes(repairs, any_dir):
+    staff, dates, result = defaultdict(set), defaultdict(set), repairs[any_dir].result()
+    class_of = {meeting_key(m): m["class_id"] for m in result}
+    for r in (r for r in described_rows(any_dir) if r["in_real_room"] and r["is_timed"]):
+        staff[meeting_key(r)] |= {r["instructor"]} if r["is_named"] else set()
+        ends = r["first_date"], r["last_date"]
+        dates[class_of[meeting_key(r)]].add((min(ends), max(ends)) if all(ends) else (date.min, date.max))
     assert bag(result, *MEETING, "room") == dict.fromkeys(staff, 1)
 
+    def clash(a, b):
+        dates_meet = any(x[0] <= y[1] and y[0] <= x[1] for x, y in product(dates[a["id"]], dates[b["id"]]))
+        return a["id"] != b["id"] and overlap(a, b) and dates_meet
+
     def clashing_classes(prefix):
         days = defaultdict(list)
         for m in (m for m in result if m[f"{prefix}room"]):
-            time = {"id": m["class_id"], **{name: m[prefix + name] for name in MEETING[-2:]}}
-            for holder in [("room", m[f"{prefix}room"]), *staff[*(m[name] for name in MEETING), m["room"]]]:
-                days[m["semester"], m[f"{prefix}weekday"], holder].append(time)
-        pairs = (pair for times in days.values() for pair in combinations(times, 2))
-        return {time["id"] for a, b in pairs if a["id"] != b["id"] and overlap(a, b) for time in (a, b)}
+            for holder in [("room", m[f"{prefix}room"]), ("section", m["crn"]), *staff[meeting_key(m)]]:
+                days[m["semester"], m[f"{prefix}weekday"], holder].append(placed(m, prefix))
+        return {time["id"] for times in days.values() for pair in combinations(times, 2) if clash(*pair) for time in pair}
 
     before = clashing_classes("")
     assert before and not clashing_classes("new_")
-    assert {m["class_id"] for m in result if m["reason"] in ("instructor_clash", "room_clash")} < before
+    assert {m["class_id"] for m in result if m["reason"] not in (None, "wasted_seats")} < before
     for m in (m for m in result if m["action"] != "unplaced"):
         assert m["new_end_minute"] - m["new_start_minute"] == m["end_minute"] - m["start_minute"]
         assert m["new_size"] >= m["seats"]
         assert (m["action"] == "kept") == (m["reason"] is None)
 
 
+def test_no_lecture_is_moved_onto_another_course_of_its_cohort(repairs, any_dir):
+    outcomes, days = {meeting_key(m): placed(m, "new_") for m in repairs[any_dir].result()}, defaultdict(list)
+    for r in (r for r in described_rows(any_dir) if r["is_timed"] and r["cohort"] and r["schtype"] == "Lecture"):
+        after = outcomes.get(meeting_key(r), r | {"id": None})
+        moved = (after["weekday"], after["start_minute"]) != (r["weekday"], r["start_minute"])
+        if after["weekday"] is not None:
+            days[r["semester"], r["cohort"], after["weekday"]].append(after | {"code": r["code"], "moved": moved})
+    for a, b in (pair for lectures in days.values() for pair in permutations(lectures, 2)):
+        assert not (a["moved"] and a["code"] != b["code"] and a["id"] != b["id"] and overlap(a, b))
+
+
+def test_dates_sections_and_the_smallest_of_many_rooms(spark):
+    spare = [row("19:00-20:00", crn=f"s{n}", instructor="TBA", room=f"Spare {n}", capacity=100 + n) for n in range(300)]
+    busy = [entry | row("8:00-10:00", crn=entry["crn"], instructor="TBA", room=entry["room"]) for entry in spare[:70]]
+    schedule = timetable(
+        spark,
+        *spare,
+        *busy,
+        row(crn="autumn", dateend="Oct 15, 2016"),
+        row("8:10-9:00", crn="winter", datestart="Oct 20, 2016"),
+        row("8:40-10:00", crn="all term", instructor="Bo Birch"),
+        row("12:10-13:00", crn="split", instructor="TBA"),
+        row("12:40-14:00", crn="split", instructor="TBA", room="Spare 0"),
+        row("13:00-16:00", crn="rival", code="CSCI 1200U", instructor="TBA", room="Virtual"),
+        row("16:00-17:00", crn="handful", instructor="TBA", room="Spare 100", capacity=10),
+        row("17:00-18:00", crn="cosy", instructor="TBA", room="Den", capacity=12),
+    )
+    moved = [m for m in dicts(repair.repair_timetable(schedule)) if m["action"] != "kept"]
+    assert sorted(bag(moved, "crn", "reason", "new_room", "new_start_minute")) == [
+        ("all term", "room_clash", "Spare 70", 8 * 60 + 40),
+        ("handful", "wasted_seats", "Den", 16 * 60),
+        ("split", "section_clash", "Spare 0", 10 * 60 + 40),
+    ]
+
+
 def test_repair_moves_the_fewest_classes_in_plain_cases(spark):
     schedule = timetable(
         spark,
