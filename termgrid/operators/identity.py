@@ -4,6 +4,9 @@ Names that differ only in case, spacing, accents or punctuation have one *form*
 linked by three rules: a middle initial was added, the first name was cut to its initial, or the words were reordered.
 A link needs support from the data, and an ambiguous one is not made: wrongly merging two people costs more than
 leaving one split. Each rule derives a single key from a form, so names are never compared pairwise.
+
+An address outweighs any likeness of names. Where equal or linked forms would join different addresses, each address is
+a person of its own, and a spelling goes to the only one that has that name, or else stays apart.
 """
 
 import unicodedata
@@ -65,11 +68,22 @@ def _unambiguous(links: DataFrame) -> DataFrame:
     return links.join(ambiguous, ["b", "rule"], "left_anti")
 
 
+def _with_owners(records: DataFrame) -> DataFrame:
+    """Add `owner`, which divides a `label` that holds several addresses among people, and is empty otherwise."""
+    addressed = records.where("address IS NOT NULL")
+    for key in ("label", "form", "name"):
+        sole_address = F.expr(f"if(min(address) = max(address), min(address), '') AS by_{key}")
+        records = records.join(addressed.groupBy(key).agg(sole_address), key, "left")
+    owner = "coalesce(address, nullif(by_name, ''), nullif(by_form, ''), 'unknown ' || form)"
+    return records.withColumn("owner", F.expr(f"if(by_label = '', {owner}, '')"))
+
+
 def resolve_identities(schedule: DataFrame, roster: DataFrame) -> DataFrame:
     """One row per named instructor spelling and per roster entry, with the person that it belongs to.
 
     `source` is "timetable" or "roster", and `n_rows` counts the timetable rows spelt exactly like `name`. `person_id`
-    is the same for all records of one person, and `person_name` is their roster name or else their commonest spelling.
+    is the same for all records of one person, and `person_name` is their roster name or else their commonest spelling,
+    the fullest on a tie.
     """
     named = schedule.where(is_named_instructor())
     taught = materialise(named.groupBy("instructor", subject_of().alias("subject")).count())
@@ -78,18 +92,20 @@ def resolve_identities(schedule: DataFrame, roster: DataFrame) -> DataFrame:
     records = materialise(
         spellings.withColumn("source", F.lit("timetable"))
         .unionByName(entries.withColumn("source", F.lit("roster")), allowMissingColumns=True)
-        .withColumn("form", name_form(F.col("name")))
+        .withColumns({"form": name_form(F.col("name")), "address": F.expr("nullif(lower(trim(email)), '')")})
     )
     subjects = taught.select(name_form(F.col("instructor")), F.lit("subject"), "subject")
-    addresses = records.where("trim(email) != ''").selectExpr("form", "'email'", "lower(trim(email))")
+    addresses = records.where("address IS NOT NULL").selectExpr("form", "'email'", "address")
     evidence = subjects.union(addresses).toDF("form", "kind", "value")
 
     forms = records.select("form").distinct()
     links = _unambiguous(materialise(_supported(materialise(_candidate_links(forms)), evidence)))
     labelled = records.join(connected_components(forms.toDF("node"), links).toDF("form", "label"), "form")
-    people = labelled.groupBy("label").agg(
-        F.min("form").alias("person_id"), F.expr("min(struct(source != 'roster', -n_rows, name)).name AS person_name")
+    owned = materialise(_with_owners(materialise(labelled)))
+    people = owned.groupBy("label", "owner").agg(
+        F.expr("min(form) || if(owner = '', '', ' #' || hex(xxhash64(owner))) AS person_id"),
+        F.expr("min(struct(source != 'roster', -n_rows, -length(form), name)).name AS person_name"),
     )
-    return labelled.join(people, "label").select(
+    return owned.join(people, ["label", "owner"]).select(
         "source", "name", "lastname", "firstname", "n_rows", "person_id", "person_name"
     )
