@@ -45,15 +45,24 @@ def latest_crawls(pages: DataFrame) -> DataFrame:
 
 
 def _split(pages: DataFrame) -> DataFrame:
-    """One row per section of each distinct page, and a row at position `NO_LISTING` for a page without a listing."""
-    distinct = pages.select(*PAGE_COLUMNS, "html").dropDuplicates(list(PAGE_COLUMNS))
-    schema = StructType([distinct.schema[name] for name in PAGE_COLUMNS]).add("section", from_arrow_type(SECTION_TYPE))
-    return distinct.mapInArrow(portable(split_pages), schema).select(*PAGE_COLUMNS, "section.*")
+    """One row per section of each page, and a row at position `NO_LISTING` for a page without a listing.
+
+    Pages are parsed where they are read. A task skips its own repeats; copies from different tasks remain.
+    """
+    schema = StructType([pages.schema[name] for name in PAGE_COLUMNS]).add("section", from_arrow_type(SECTION_TYPE))
+    sections = pages.select(*PAGE_COLUMNS, "html").mapInArrow(portable(split_pages), schema)
+    return sections.select(*PAGE_COLUMNS, "section.*")
+
+
+def _without_copies(sections: DataFrame) -> DataFrame:
+    """Keep each section of a page once. This shares its shuffle and its sort with `carry_forward`."""
+    previous = F.lag("pos").over(Window.partitionBy(*PAGE_COLUMNS).orderBy("pos"))
+    return sections.withColumn("_is_copy", previous.eqNullSafe(F.col("pos"))).where("NOT _is_copy").drop("_is_copy")
 
 
 def page_sections(pages: DataFrame) -> DataFrame:
     """Cut pages into sections: `pos` on the page, `header`, `detail` text, `notes` and the `captioned` tables."""
-    return _split(pages).where(F.col("pos") != NO_LISTING)
+    return _without_copies(_split(pages).where(F.col("pos") != NO_LISTING))
 
 
 def with_header(sections: DataFrame) -> DataFrame:
@@ -151,6 +160,7 @@ def read_sections(pages: DataFrame, campus_prefix: str = CAMPUS_PREFIX) -> DataF
         .transform(with_seats)
         .withColumn("has_detail", F.isnotnull("detail"))
         .drop("header", "detail", "notes")
+        .transform(_without_copies)
         .transform(carry_forward)
         .transform(with_meeting_tables)
         .transform(with_reject_reason)

@@ -160,11 +160,13 @@ def split_page(source: str | None) -> list[dict]:
 
 
 def split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For `mapInArrow`: replace each row's `html` by one `section` per output row, repeating its other columns."""
+    """For `mapInArrow`: replace each distinct page's `html` by one `section` per row, repeating its other columns."""
+    seen = set()
     for batch in batches:
         owners, sections = [], []
-        for index, source in enumerate(batch.column("html")):
-            found = split_page(source.as_py())
+        for index, (page_id, source) in enumerate(zip(batch.column("page_id").to_pylist(), batch.column("html"))):
+            found = [] if page_id in seen else split_page(source.as_py())
+            seen.add(page_id)
             sections += found
             owners += [index] * len(found)
             if len(sections) >= _SECTIONS_PER_BATCH or index == batch.num_rows - 1:

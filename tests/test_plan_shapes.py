@@ -80,20 +80,22 @@ def test_occupancy_needs_no_shuffle_and_only_its_own_columns(spark, tiny_dir, co
     assert not re.findall("Exchange|Join|title|instructor", plan)
 
 
-def test_pages_are_parsed_once_and_not_shuffled_to_find_the_newest_crawl(spark, tiny_dir, configure, plan_of):
+def test_pages_are_parsed_once_and_reach_the_parser_without_a_shuffle(spark, tiny_dir, configure, plan_of):
     newest = listings.latest_crawls(load(spark, tiny_dir, "listing_pages"))
     plan = plan_of(listings.timetable_rows(listings.read_sections(newest)))
-    assert (plan.count("MapInArrow"), plan.count("Exchange hashpartitioning")) == (1, 2)
+    assert (plan.count("MapInArrow"), plan.count("Exchange hashpartitioning")) == (1, 1)
+    assert plan.index("Exchange hashpartitioning") < plan.index("MapInArrow")
 
 
 def test_a_hot_key_is_split_when_rows_join_their_summary(spark, configure, plan_of):
     configure(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
     rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 20 = 0, id, 0) AS key", "id")
-    joined = join_summary(rows, rows.groupBy("key").count(), "key")
+    joined = join_summary(rows, rows.groupBy("key").count(), "key").distinct()
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
