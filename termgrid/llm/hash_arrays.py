@@ -2,9 +2,13 @@
 
 Each shard is an uncompressed Arrow file, so the workers of a machine share one copy of it in the page cache and only
 the pages that lookups touch are read.
+
+Hashes are spread evenly, so equal stretches of a shard's range hold about equally many. An index tells where each such
+*bucket* begins. That stands for a hash's leading bits, and only the bits after them are stored, as its *tail*.
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +19,26 @@ from termgrid.llm.task_files import whole_file
 _KEYS_PER_BUCKET = 8
 
 
-def write_shard(folder_uri: str, shard: int, sums: Tally) -> None:
-    """Store sorted keys with their rows, and an index of where each bucket of leading bits begins."""
-    buckets = _buckets(sums.keys, sums.keys)
+class _Shard(NamedTuple):
+    bounds: np.ndarray
+    bucket_starts: np.ndarray
+    tails: np.ndarray
+    row_numbers: np.ndarray
+    rows: np.ndarray
+
+
+def write_shard(folder_uri: str, number: int, sums: Tally, tail_type: type = np.uint64) -> None:
+    """Store sorted keys with their rows.
+
+    Tails of 64 bits keep the keys whole. With 32 bits, about three lookups in a billion find another key's row.
+    """
+    bounds = sums.keys[[0, -1]]
+    buckets, tails = _split(sums.keys, bounds, len(sums.keys), np.dtype(tail_type))
     rows, numbers = palette(sums.values)
-    arrays = {
-        "keys": sums.keys,
-        "bucket_starts": np.cumulative_sum(np.bincount(buckets), include_initial=True).astype(np.uint32),
-        "row_numbers": numbers.astype(np.min_scalar_type(len(rows))),
-        "rows": rows.ravel(),
-    }
-    batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
-    with whole_file(folder_uri, _file_name(shard)) as file, pa.ipc.new_file(file, batch.schema) as writer:
+    starts = np.cumulative_sum(np.bincount(buckets), include_initial=True).astype(np.uint32)
+    shard = _Shard(bounds, starts, tails, numbers.astype(np.min_scalar_type(len(rows))), rows.ravel())
+    batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(part)], part) for part in shard], shard._fields)
+    with whole_file(folder_uri, _file_name(number)) as file, pa.ipc.new_file(file, batch.schema) as writer:
         writer.write(batch)
 
 
@@ -35,44 +47,46 @@ class MappedTable:
 
     def __init__(self, folder: str, shards: int, written: Collection[int], width: int):
         self.folder, self.shards, self.written, self.width = folder, shards, set(written), width
-        self.mapped: dict[int, list[np.ndarray]] = {}
+        self.mapped: dict[int, _Shard] = {}
 
     def lookup(self, wanted: np.ndarray, where: np.ndarray) -> np.ndarray:
         """The row of each wanted key at the positions that `where` marks. All other rows are zeros."""
         found = np.zeros((len(wanted), self.width))
         positions = np.flatnonzero(where)
-        shard = shard_of(wanted[positions], self.shards)
-        order = np.argsort(shard, kind="stable")
-        starts = run_starts(shard[order])
-        for number, some in zip(shard[order[starts]].tolist(), np.split(positions[order], starts[1:])):
+        numbers = shard_of(wanted[positions], self.shards)
+        order = np.argsort(numbers, kind="stable")
+        starts = run_starts(numbers[order])
+        for number, some in zip(numbers[order[starts]].tolist(), np.split(positions[order], starts[1:])):
             if number in self.written:
-                keys, bucket_starts, row_numbers, rows = self._arrays(number)
-                places = _search(keys, bucket_starts, wanted[some])
-                is_there = keys[places] == wanted[some]
-                found[some[is_there]] = rows.reshape(-1, self.width).take(row_numbers[places[is_there]], axis=0)
+                shard = self._shard(number)
+                is_there, places = _search(shard, wanted[some])
+                found[some[is_there]] = shard.rows.reshape(-1, self.width).take(shard.row_numbers[places], axis=0)
         return found
 
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self.mapped:
-            with pa.memory_map(f"{self.folder}/{_file_name(shard)}") as file:
-                self.mapped[shard] = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0)]
-        return self.mapped[shard]
+    def _shard(self, number: int) -> _Shard:
+        if number not in self.mapped:
+            with pa.memory_map(f"{self.folder}/{_file_name(number)}") as file:
+                self.mapped[number] = _Shard(*(part.values.to_numpy() for part in pa.ipc.open_file(file).get_batch(0)))
+        return self.mapped[number]
 
 
-def _file_name(shard: int) -> str:
-    return f"shard-{shard:07}.arrow"
+def _file_name(number: int) -> str:
+    return f"shard-{number:07}.arrow"
 
 
-def _buckets(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Hashes are spread evenly, so equal stretches of a shard's range hold about equally many of its keys."""
-    stretch_bits = min((int(keys[-1] - keys[0]) * _KEYS_PER_BUCKET // len(keys)).bit_length(), 63)
-    return (wanted.clip(keys[0], keys[-1]) - keys[0] >> stretch_bits).astype(np.int64)
+def _split(keys: np.ndarray, bounds: np.ndarray, n_keys: int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and the tail of each key, in a shard that has `n_keys` within `bounds`."""
+    stretch_bits = min((int(bounds[1] - bounds[0]) * _KEYS_PER_BUCKET // n_keys | 1).bit_length(), 63)
+    distances = keys.clip(*bounds) - bounds[0]
+    tails = distances << 64 - stretch_bits >> 64 - 8 * tail_type.itemsize
+    return (distances >> stretch_bits).astype(np.int64), tails.astype(tail_type)
 
 
-def _search(keys: np.ndarray, bucket_starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Binary search of all wanted keys side by side, each within its bucket."""
-    buckets = _buckets(keys, wanted)
-    places = bucket_starts[buckets].astype(np.int64)
-    for power in reversed(range(int((bucket_starts[buckets + 1] - places).max()).bit_length())):
-        places += (keys.take(places + ((1 << power) - 1), mode="clip") < wanted) * (1 << power)
-    return np.minimum(places, len(keys) - 1)
+def _search(shard: _Shard, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are there, and their places: a binary search of all side by side, each within its bucket."""
+    buckets, tails = _split(wanted, shard.bounds, len(shard.tails), shard.tails.dtype)
+    places, ends = (shard.bucket_starts[buckets + step].astype(np.int64) for step in (0, 1))
+    for power in reversed(range(int((ends - places).max()).bit_length())):
+        places += (shard.tails.take(np.minimum(places + (1 << power), ends) - 1) < tails) * (1 << power)
+    is_there = (places < ends) & (shard.tails.take(places, mode="clip") == tails) & (wanted.clip(*shard.bounds) == wanted)
+    return is_there, places[is_there]

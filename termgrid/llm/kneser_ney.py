@@ -1,7 +1,7 @@
 """An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998), and perplexity under it.
 
 Spark counts the n-grams of each order, longest first, and stores them unpruned as sorted hash arrays. Workers map those
-arrays into memory, so scoring a corpus is one pass without any shuffle. It is fastest while the model, about ten bytes
+arrays into memory, so scoring a corpus is one pass without any shuffle. It is fastest while the model, about six bytes
 per distinct n-gram, fits in a machine's page cache.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end-of-text token.
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from termgrid.llm.hash_arrays import MappedTable, write_shard
 from termgrid.llm.hash_counts import TEXT_BYTES_PER_SHARD, Tally, shard_count, sum_by_hash
-from termgrid.llm.steps import STEP_SETTINGS
+from termgrid.llm.steps import stored
 from termgrid.llm.task_files import locate, new_output_folder
 from termgrid.llm.text_arrays import chunks, hash_spans, ngram_hashes, owners, runs, split_words
-from termgrid.session import configured
 from termgrid.sources import files
 
 # What is stored for an n-gram. COUNT is its Kneser-Ney count: its occurrences at the longest order and at the start of
@@ -77,9 +76,10 @@ def train_ngram_model(
     for length in range(order, 0, -1):
         level_uri = new_output_folder(spark, f"{folder}/{_level_name(model, length)}")
         schema = ", ".join(f"{name} long" for name in ("shard", *_SUMS))
-        shards = sum_by_hash(texts, _Counter(model, length), partial(_store, level_uri), schema, n_shards, np.float64)
-        with configured(spark, STEP_SETTINGS):
-            written, *sums = shards.agg(F.collect_list("shard"), *map(F.sum, _SUMS)).fillna(0).first()
+        # Words keep their whole hash, so that their counts are exact. Longer n-grams are the bulk of a model.
+        store = partial(_store, level_uri, np.uint64 if length == 1 else np.uint32)
+        shards = stored(sum_by_hash(texts, _Counter(model, length), store, schema, n_shards, np.float64))
+        written, *sums = shards.agg(F.collect_list("shard"), *map(F.sum, _SUMS)).fillna(0).first()
         model.levels[length] = _level(sorted(written), *sums)
         _share(spark, level_uri)
     files.create_text(spark, folder, _DESCRIPTION, json.dumps(model._asdict()))
@@ -173,9 +173,9 @@ class _Counter:
         return Tally(grams[length - 1][places >= length - 1], values[places >= length - 1])
 
 
-def _store(level_uri: str, shard: int, sums: Tally) -> pa.Table:
+def _store(level_uri: str, tail_type: type, shard: int, sums: Tally) -> pa.Table:
     np.rint(sums.values, out=sums.values)
-    write_shard(level_uri, shard, sums)
+    write_shard(level_uri, shard, sums, tail_type)
     counts = sums.values[:, COUNT]
     parts = [counts > 0, sums.values[counts > 0, OCCURRENCES], counts, *(counts == k for k in (1, 2, 3, 4))]
     return pa.table({"shard": [shard]} | {name: [int(part.sum())] for name, part in zip(_SUMS, parts)})
