@@ -64,6 +64,11 @@ def slot_list(mask: ColumnOrName) -> Column:
     return F.filter(all_slots(), lambda slot: has_slot(mask, slot))
 
 
+def first_slot(mask: ColumnOrName) -> Column:
+    """The earliest slot of a mask that is not empty: subtracting one sets exactly the bits below it."""
+    return F.bit_count(without(as_column(mask) - 1, mask))
+
+
 def shift_earlier(mask: ColumnOrName, slots: Column) -> Column:
     return F.call_function("shiftright", as_column(mask), slots.cast("int"))
 

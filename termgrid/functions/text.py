@@ -47,12 +47,6 @@ def wildcard_regex(pattern: ColumnOrName) -> Column:
     return F.concat(F.lit(r"(?s)\A"), F.replace(committed, F.lit("%"), F.lit(".*")), F.lit(r"\z"))
 
 
-def longest_literal(pattern: ColumnOrName) -> Column:
-    """The longest wildcard-free piece of a pattern. Every text that matches the pattern contains it."""
-    pieces = F.transform(F.split(pattern, "[%_]"), lambda piece: F.struct(F.length(piece), piece.alias("piece")))
-    return F.array_max(pieces)["piece"]
-
-
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether a whole value matches a pattern, ignoring case. `%` is any text and `_` one character."""
     return F.rlike(F.lower(text), wildcard_regex(F.lower(F.lit(pattern))))

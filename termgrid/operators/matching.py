@@ -3,6 +3,9 @@
 Comparing every pattern with every text grows with the product of the tables. Instead a text is indexed under all its
 fragments of a few fixed lengths, and a pattern looks up one fragment that any match must contain. The whole pattern is
 then checked against the whole text of each candidate, so the result is exact.
+
+A pattern takes the fragment that the fewest other patterns have. Many patterns begin alike, such as with the name of a
+building, and each text that has those words would otherwise meet them all.
 """
 
 from collections.abc import Sequence
@@ -10,28 +13,41 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.text import longest_literal, wildcard_regex
+from termgrid.functions.text import wildcard_regex
+from termgrid.operators.skew import join_summary
 
 # Length 0 lets a pattern without any literal text find every candidate.
 FRAGMENT_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12)
 
 
-def _candidates(needles: DataFrame, literal: str, texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
-    """Pair each needle with the texts that hold a fragment of its `literal` column, each pair once."""
-    longest_fit = f"array_max(filter(array{FRAGMENT_LENGTHS}, n -> n <= length({literal})))"
-    lookups = needles.selectExpr("*", f"left({literal}, {longest_fit}) AS _fragment")
-    lengths_in_use = lookups.agg(F.expr("collect_set(length(_fragment))")).scalar()
-    starts = f"sequence(1, if(n = 0, 1, greatest(length({text}) - n + 1, 1)))"
-    fragments = f"flatten(transform(_lengths, n -> transform({starts}, start -> substring({text}, start, n))))"
-    index = texts.withColumn("_lengths", lengths_in_use).selectExpr(
+def _fragments(text: str, length: str) -> str:
+    """SQL for the array of a text's fragments of one length."""
+    starts = f"sequence(1, if({length} = 0, 1, greatest(length({text}) - {length} + 1, 1)))"
+    return f"transform({starts}, start -> substring({text}, start, {length}))"
+
+
+def _candidates(needles: DataFrame, literals: str, texts: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
+    """Pair each distinct needle with the texts that hold a fragment of one of its `literals`, each pair once."""
+    longest_fit = f"array_max(filter(array{FRAGMENT_LENGTHS}, n -> exists({literals}, piece -> n <= length(piece))))"
+    sized, lookup = needles.selectExpr("*", f"{longest_fit} AS _length"), [*keys, "_fragment"]
+    long_enough = f"filter({literals}, piece -> length(piece) >= _length)"
+    choices = f"flatten(transform({long_enough}, piece -> {_fragments('piece', '_length')}))"
+    options = sized.selectExpr(*needles.columns, f"explode(array_distinct({choices})) AS _fragment")
+    lookups = (
+        join_summary(options, options.groupBy(*lookup).agg(F.count("*").alias("_users")), lookup)
+        .groupBy(*needles.columns)
+        .agg(F.expr("min(struct(_users, _fragment))._fragment AS _fragment"))
+    )
+    fragments = f"flatten(transform(_lengths, n -> {_fragments(text, 'n')}))"
+    index = texts.withColumn("_lengths", sized.agg(F.collect_set("_length")).scalar()).selectExpr(
         *texts.columns, f"explode(array_distinct({fragments})) AS _fragment"
     )
-    return index.join(lookups, [*keys, "_fragment"]).drop("_fragment")
+    return index.join(lookups, lookup).drop("_fragment")
 
 
 def substring_join(needles: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:
     """The pairs of rows in which the `text` column contains the `needle` column."""
-    return _candidates(needles, needle, texts, text, []).where(F.contains(text, needle))
+    return _candidates(needles, f"array({needle})", texts, text, []).where(F.contains(text, needle))
 
 
 def wildcard_join(
@@ -41,7 +57,7 @@ def wildcard_join(
 
     `%` is any text, `_` is one character, and nothing escapes.
     """
-    lowered = F.lower(pattern)
-    needles = patterns.withColumns({"_literal": longest_literal(lowered), "_regex": wildcard_regex(lowered)})
-    pairs = _candidates(needles, "_literal", texts.withColumn("_text", F.lower(text)), "_text", keys)
-    return pairs.where(F.rlike("_text", "_regex")).drop("_literal", "_regex", "_text")
+    needles = patterns.withColumn("_regex", wildcard_regex(F.lower(pattern)))
+    lowered = texts.withColumn("_text", F.lower(text))
+    pairs = _candidates(needles, f"split(lower({pattern}), '[%_]')", lowered, "_text", keys)
+    return pairs.where(F.rlike("_text", "_regex")).drop("_regex", "_text")

@@ -2,13 +2,14 @@
 
 Requests and rooms both grow, and many requests name no room, so a request is never compared with each room:
 
-1. Requests with the same term, room text and campus text share a *scope*, whose rooms are found once.
-2. A scope's rooms are sorted into *bands* by the flex and capacity thresholds that its requests use.
-3. The free runs of those rooms are counted per band, weekday and run. That summary has at most 1,500 rows per band
-   however many rooms there are, and it gives each request its exact total.
+1. Rooms are gathered into *zones*, such that a typed text has few zones and a room is in few (see `room_zones`).
+2. The free runs of a zone's rooms are counted per *kind*: campus, band of flex and capacity, weekday and run.
+3. Requests with the same term, texts and thresholds share a *scope*, which adds up the kinds that suit it. That summary
+   has at most 1,500 rows however many rooms there are, and it gives each request its exact total.
 4. Only requests whose windows fit a reply go back to the rooms, and only to runs that are known to hold a window.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,10 +20,11 @@ from termgrid.functions.clock import typed_minute
 from termgrid.functions.codes import typed_courses
 from termgrid.functions.text import capture_int, is_missing, wildcard_regex
 from termgrid.operators import rooms as room_grid
-from termgrid.operators.matching import wildcard_join
 from termgrid.operators.room_finder import WINDOW_COLUMNS, label_windows, window_order
-from termgrid.operators.skew import join_summary, spread, tiled_join
+from termgrid.operators.room_zones import Zones, room_zones
+from termgrid.operators.skew import join_summary, tiled_join
 from termgrid.operators.weeks import busy_weeks, by_weekday, combined_week, expand_slots
+from termgrid.session import run_together
 from termgrid.sources.scratch import materialise, materialise_all
 from termgrid.sources.tables import term_list
 
@@ -32,8 +34,9 @@ MAX_REPLY_WINDOWS = 1000
 TYPED_HOURS = r"\A *+(?=\.?[0-9])([0-9]*+)\.?([0-9]*+) *+\z"
 TYPED_COUNT = r"\A *([0-9]{1,9}) *\z"
 
-_SCOPE = ["semester", "room_pattern", "campus_pattern"]
-_RUN = [*_SCOPE, "flex_band", "capacity_band", "weekday", "run_first", "run_last"]
+SCOPE = ["semester", "room_pattern", "campus_pattern", "min_flex", "min_capacity"]
+RUN = ["weekday", "run_first", "run_last"]
+KIND = ["semester", "zone", "campus", "flex_band", "capacity_band", *RUN]
 
 
 def duration_slots(hours: Column) -> dict[str, Column]:
@@ -72,30 +75,47 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in arguments})
 
 
-def _scoped_runs(valid: DataFrame, schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFrame:
-    """The free runs of the rooms in each scope, with the highest requested thresholds that the room meets."""
+def _zone_runs(zones: Zones, valid: DataFrame, schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFrame:
+    """The free runs of each zone's rooms in the terms asked for, with the highest asked thresholds that they meet."""
+    # Thresholds that no room meets are left out, which bounds their number by the largest room.
+    steps = (
+        valid.withColumn("most", rooms.selectExpr("struct(max(flex) AS flex, max(capacity) AS capacity)").scalar())
+        .where("min_flex <= most.flex AND min_capacity <= most.capacity")
+        .selectExpr("struct(collect_set(min_flex) AS flex, collect_set(min_capacity) AS capacity)")
+    )
+    bands = {
+        f"{name}_band": F.expr(f"array_max(filter(steps.{name}, step -> step <= {name}))")
+        for name in ("flex", "capacity")
+    }
+    asked = (
+        valid.select("semester", "room_pattern")
+        .distinct()
+        .join(room_grid.observed_terms(schedule), "semester", "left_semi")
+        .join(zones.of_patterns, "room_pattern")
+        .select("semester", "zone")
+        .distinct()
+    )
+    room_terms = (
+        join_summary(zones.of_rooms, asked, "zone")
+        .withColumn("steps", steps.scalar())
+        .withColumns(bands)
+    )
+    runs = room_grid.free_runs(room_grid.free_days(room_terms, schedule, days))
+    return runs.withColumnsRenamed({"i": "run_first", "j": "run_last"}).select(*KIND, "room", "flex", "capacity")
 
-    def band(thresholds: str, value: str) -> Column:
-        return F.array_max(F.filter(thresholds, lambda least: least <= F.col(value)))
 
-    # Thresholds that no room meets are left out, which bounds a scope's lists of them by the largest room.
-    attainable = valid.withColumn("most", rooms.selectExpr("struct(max(flex) AS flex, max(capacity) AS cap)").scalar())
+def _suitable_kinds(valid: DataFrame, zones: Zones, runs: DataFrame) -> DataFrame:
+    """Each scope with the kinds of run that suit it, and their number of `rooms`."""
     scopes = (
-        attainable.where("min_flex <= most.flex AND min_capacity <= most.cap")
-        .groupBy(*_SCOPE)
-        .agg(F.collect_set("min_flex").alias("flex_steps"), F.collect_set("min_capacity").alias("capacity_steps"))
-        .join(room_grid.observed_terms(schedule), "semester", "left_semi")
-    )
-    named_rooms = wildcard_join(valid.select("room_pattern").distinct(), "room_pattern", spread(rooms, "room"), "room")
-    scoped_rooms = (
-        named_rooms.join(scopes.withColumn("campus_regex", wildcard_regex("campus_pattern")), "room_pattern")
-        .where(F.rlike(F.lower("campus"), "campus_regex"))
-        .withColumns({"flex_band": band("flex_steps", "flex"), "capacity_band": band("capacity_steps", "capacity")})
-        .where("flex_band IS NOT NULL AND capacity_band IS NOT NULL")
+        valid.select(*SCOPE)
+        .distinct()
+        .withColumn("campus_regex", wildcard_regex("campus_pattern"))
+        .join(zones.of_patterns, "room_pattern")
     )
-    runs = room_grid.free_runs(room_grid.free_days(scoped_rooms, schedule, days))
-    return runs.withColumnsRenamed({"i": "run_first", "j": "run_last"}).select(
-        *_RUN, "room", "campus", "flex", "capacity"
+    return (
+        tiled_join(*materialise_all(scopes, runs.groupBy(*KIND).agg(F.count("*").alias("rooms"))), ["semester", "zone"])
+        .where("flex_band >= min_flex AND capacity_band >= min_capacity AND rlike(lower(campus), campus_regex)")
+        .drop("campus_regex")
     )
 
 
@@ -114,21 +134,58 @@ def _wanted_days(valid: DataFrame, schedule: DataFrame) -> DataFrame:
         .withColumn("starts", allowed)
         .withColumn("starts", slots.window_starts("starts", F.col("slots")))
         .where("starts != 0")
-        .select("request_id", *_SCOPE, "weekday", "min_flex", "min_capacity", "slots", "starts")
+        .select("request_id", *SCOPE, "weekday", "slots", "starts")
     )
 
 
-def _offers(wanted: DataFrame, supply: DataFrame) -> DataFrame:
-    """The kinds of run that hold a window for each request, with the mask of the windows' `starts`."""
+def _fitting_runs(wanted: DataFrame, supply: DataFrame) -> DataFrame:
+    """The runs that hold a window for each request, with the mask of the windows' `starts`."""
     fitting = slots.slot_range("run_first", F.expr("run_last - slots + 1"))
     return (
-        tiled_join(wanted, supply, [*_SCOPE, "weekday"])
-        .where("flex_band >= min_flex AND capacity_band >= min_capacity")
+        wanted.join(supply, [*SCOPE, "weekday"])
         .withColumn("starts", fitting.bitwiseAND(F.col("starts")))
         .where("starts != 0")
     )
 
 
+class Market(NamedTuple):
+    """Requests and free rooms, matched as far as that can be done without pairing them one by one.
+
+    Attributes:
+        parsed: The distinct requests.
+        fitting: Each valid request with the runs that hold its windows: their `starts`, and in how many `rooms`.
+        kinds: The kinds of run behind each scope.
+        runs: The rooms behind each kind.
+    """
+
+    parsed: DataFrame
+    fitting: DataFrame
+    kinds: DataFrame
+    runs: DataFrame
+
+
+def match_requests(
+    requests: DataFrame, schedule: DataFrame, rooms: DataFrame | None = None, days: DataFrame | None = None
+) -> Market:
+    """With the stored `rooms` and `days` lookups, only the requested terms of the timetable are read."""
+    rooms = room_grid.room_profile(schedule) if rooms is None else rooms
+    days = room_grid.observed_days(schedule) if days is None else days
+    patterns = {f"{name}_pattern": F.expr(f"'%' || lower(coalesce({name}, '')) || '%'") for name in ("room", "campus")}
+    parsed, rooms = materialise_all(parse_requests(requests).withColumns(patterns).drop("room", "campus"), rooms)
+    valid = parsed.where("status = 'ok'")
+    term_rows = schedule.where(F.col("semester").isin(term_list(valid)))
+
+    def supply_side() -> tuple[DataFrame, DataFrame, DataFrame]:
+        zones = room_zones(valid.select("room_pattern").distinct(), rooms)
+        runs = materialise(_zone_runs(zones, valid, term_rows, rooms, days))
+        kinds = _suitable_kinds(valid, zones, runs)
+        return materialise(kinds.groupBy(*SCOPE, *RUN).agg(F.sum("rooms").alias("rooms"))), kinds, runs
+
+    demand_side = partial(materialise, _wanted_days(valid, term_rows))
+    wanted, (supply, kinds, runs) = run_together(requests.sparkSession, demand_side, supply_side)
+    return Market(parsed, _fitting_runs(wanted, supply), kinds, runs)
+
+
 class Answers(NamedTuple):
     """The outcome of a table of requests.
 
@@ -148,30 +205,22 @@ def answer_requests(
     days: DataFrame | None = None,
     max_windows: int = MAX_REPLY_WINDOWS,
 ) -> Answers:
-    """Answer every request. One with more than `max_windows` gets the status "too_many" and its total only.
+    """Answer every request, over the `rooms` and `days` of `match_requests`.
 
-    With the stored `rooms` and `days` lookups, only the requested terms of the timetable are read.
+    A request with more than `max_windows` gets the status "too_many" and its total only.
     """
-    rooms = room_grid.room_profile(schedule) if rooms is None else rooms
-    days = room_grid.observed_days(schedule) if days is None else days
-    patterns = {f"{name}_pattern": F.expr(f"'%' || lower(coalesce({name}, '')) || '%'") for name in ("room", "campus")}
-    parsed, rooms = materialise_all(parse_requests(requests).withColumns(patterns).drop("room", "campus"), rooms)
-    valid = parsed.where("status = 'ok'")
-    term_rows = schedule.where(F.col("semester").isin(term_list(valid)))
-
-    runs, wanted = materialise_all(_scoped_runs(valid, term_rows, rooms, days), _wanted_days(valid, term_rows))
-    supply = materialise(runs.groupBy(*_RUN).agg(F.count("*").alias("rooms")))
-    counted = _offers(wanted, supply).groupBy("request_id").agg(F.expr("sum(rooms * bit_count(starts)) AS total"))
+    market = match_requests(requests, schedule, rooms, days)
+    counted = market.fitting.groupBy("request_id").agg(F.expr("sum(rooms * bit_count(starts)) AS total"))
     replies = materialise(
-        parsed.join(counted, "request_id", "left").selectExpr(
+        market.parsed.join(counted, "request_id", "left").selectExpr(
             "request_id",
             "semester",
             f"if(total > {max_windows}, 'too_many', status) AS status",
             "if(status = 'ok', coalesce(total, 0), NULL) AS total",
         )
     )
-    listable = wanted.join(replies.where("status = 'ok' AND total > 0"), "request_id", "left_semi")
-    return Answers(replies, _offers(listable, supply).join(runs, _RUN))
+    listable = market.fitting.join(replies.where("status = 'ok'"), "request_id", "left_semi").drop("rooms")
+    return Answers(replies, listable.join(market.kinds, [*SCOPE, *RUN]).join(market.runs, KIND))
 
 
 def _windows(answers: Answers) -> DataFrame:
@@ -195,6 +244,11 @@ def replies_with_windows(answers: Answers) -> DataFrame:
 
 def first_offers(answers: Answers) -> DataFrame:
     """The replies with only their earliest window; those columns are null if there is none to offer."""
-    earliest = request_windows(answers).where("place = 1")
+    earliest = (
+        answers.offers.withColumn("i", slots.first_slot("starts"))
+        .groupBy("request_id")
+        .agg(F.min(F.struct(*window_order(), "weekday")).alias("offer"))
+    )
+    start_time = slots.slot_start_label("offer.i").alias("start_time")
     offered = answers.replies.join(earliest, "request_id", "left")
-    return offered.select("request_id", "status", "total", "weekday", "start_time", "room", "campus")
+    return offered.select("request_id", "status", "total", "offer.weekday", start_time, "offer.room", "offer.campus")

@@ -89,17 +89,27 @@ def course_meetings(schedule: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def found_meetings(
-    schedule: DataFrame, semester: str, keywords: str, strict: bool = False, max_courses: int = MAX_COURSES
+    schedule: DataFrame,
+    semester: str,
+    keywords: str,
+    strict: bool = False,
+    max_courses: int | None = MAX_COURSES,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
-    """All the term's meetings, matching or not, of the first `max_courses` courses by code with a matching row."""
+    """All the term's meetings, matching or not, of the first `max_courses` courses by code with a matching row.
+
+    None lifts the limit. `texts` is the stored `search_text` of the timetable, if there is one.
+    """
     if not semester:
         raise ValueError("A term is required")
     if not keywords:
         raise ValueError("Keywords are required")
-    term_rows = schedule.where(F.col("semester") == semester)
-    matching = keyword_match(search_text(term_rows), keywords, strict)
-    courses = matching.select("semester", "code").distinct().orderBy("code").limit(max_courses)
-    return course_meetings(term_rows, courses).drop("semester")
+    in_term = F.col("semester") == semester
+    texts = search_text(schedule) if texts is None else texts
+    courses = keyword_match(texts.where(in_term), keywords, strict).select("semester", "code").distinct()
+    if max_courses is not None:
+        courses = courses.orderBy("code").limit(max_courses)
+    return course_meetings(schedule.where(in_term), courses).drop("semester")
 
 
 def in_weekly_order(meetings: DataFrame) -> DataFrame:
@@ -108,10 +118,15 @@ def in_weekly_order(meetings: DataFrame) -> DataFrame:
 
 
 def search_courses(
-    schedule: DataFrame, semester: str, keywords: str, strict: bool = False, max_courses: int = MAX_COURSES
+    schedule: DataFrame,
+    semester: str,
+    keywords: str,
+    strict: bool = False,
+    max_courses: int | None = MAX_COURSES,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """The `found_meetings` of one search, in weekly order."""
-    return in_weekly_order(found_meetings(schedule, semester, keywords, strict, max_courses))
+    return in_weekly_order(found_meetings(schedule, semester, keywords, strict, max_courses, texts))
 
 
 def _with_status(requests: DataFrame) -> DataFrame:
@@ -123,58 +138,70 @@ def _with_status(requests: DataFrame) -> DataFrame:
     return requests.withColumn("status", status)
 
 
+def _first_codes(found: DataFrame, keys: list[str], max_courses: int | None) -> DataFrame:
+    """The distinct codes of each group, up to the limit."""
+    codes = found.select(*keys, "code").distinct()
+    return codes if max_courses is None else top(codes, keys, ["code"], max_courses).drop("place")
+
+
 def _with_tokens(texts: DataFrame) -> DataFrame:
     """One row per `token` of each lower-case `text`."""
     return texts.selectExpr("*", f"explode(array_append(regexp_extract_all(text, '{WORD}', 0), '{_ANY_ROW}')) AS token")
 
 
-def _vocabulary(schedule: DataFrame) -> DataFrame:
-    """The distinct tokens with their `frequency`. Titles, rooms and names repeat, so each is split only once."""
-    values = schedule.selectExpr(f"stack({len(SEARCHED)}, {', '.join(SEARCHED)}) AS value").groupBy("value").count()
-    tokens = _with_tokens(values.selectExpr("lower(value) AS text", "count"))
-    return tokens.groupBy("token").agg(F.sum("count").alias("frequency"))
-
-
-def _clause_courses(clauses: DataFrame, schedule: DataFrame, max_courses: int) -> DataFrame:
+def _clause_courses(clauses: DataFrame, texts: DataFrame, max_courses: int | None) -> DataFrame:
     """The first matching codes of each distinct (semester, clause).
 
-    Words never span a separator, so a text contains a word exactly when one of its own tokens does. Words are matched
-    with the distinct tokens, and a clause is checked only against the rows that contain its rarest word.
+    Words never span a separator, so a text contains a word exactly when one of its own tokens does. A clause is filed
+    under its rarest word. A text is then visited once per word, however many clauses share that word, and reduced to
+    its *company*: which of those clauses' words it holds. Clauses meet only the distinct companies and their first
+    codes.
     """
-    term_rows = schedule.where(F.col("semester").isin(term_list(clauses)))
+    in_terms = texts.where(F.col("semester").isin(term_list(clauses)))
+    tokens = _with_tokens(materialise(in_terms.selectExpr("semester", "code", "lower(search_text) AS text").distinct()))
     words = clauses.withColumn("word", F.explode_outer("clause")).fillna({"word": _ANY_ROW})
-    word_tokens = materialise(substring_join(words.select("word").distinct(), "word", _vocabulary(term_rows), "token"))
-    rarest = (
+    vocabulary = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
+    word_tokens = materialise(substring_join(words.select("word").distinct(), "word", vocabulary, "token"))
+    filed = materialise(
         join_summary(words, word_tokens.groupBy("word").agg(F.sum("frequency").alias("frequency")), "word", "left")
         .groupBy("semester", "clause")
         .agg(F.expr("min(struct(frequency, word)).word AS word"))
     )
-    lookups = materialise(rarest.join(word_tokens, "word").select("semester", "token", "clause"))
-    texts = search_text(term_rows).selectExpr("semester", "code", "lower(search_text) AS text").distinct()
-    matching = _with_tokens(texts).join(lookups, ["semester", "token"]).where("forall(clause, w -> contains(text, w))")
-    return top(matching.select("semester", "clause", "code").distinct(), ["semester", "clause"], ["code"], max_courses)
+    lookups = (
+        filed.withColumn("other", F.explode_outer("clause"))
+        .groupBy("semester", "word")
+        .agg(F.sort_array(F.collect_set("other")).alias("others"))
+        .join(word_tokens.select("word", "token"), "word")
+    )
+    visits = tokens.join(lookups, ["semester", "token"]).withColumn(
+        "company", F.expr("filter(others, other -> contains(text, other))")
+    )
+    kind = ["semester", "word", "company"]
+    kinds = materialise(_first_codes(visits, kind, max_courses))
+    compared = tiled_join(filed, kinds.select(*kind).distinct(), ["semester", "word"])
+    satisfied = compared.where("size(array_except(clause, company)) = 0")
+    return _first_codes(satisfied.join(kinds, kind), ["semester", "clause"], max_courses)
 
 
 def found_courses(
-    requests: DataFrame, schedule: DataFrame, strict: bool = False, max_courses: int = MAX_COURSES
+    requests: DataFrame, texts: DataFrame, strict: bool = False, max_courses: int | None = MAX_COURSES
 ) -> DataFrame:
-    """The first `max_courses` matching codes, with their `place`, of each distinct valid (semester, keywords).
+    """The first `max_courses` codes, or all for None, whose `search_text` matches each valid (semester, keywords).
 
     A search that many people typed is answered once.
     """
     searches = _with_status(requests).where("status = 'ok'").select(*_SEARCH).distinct()
     clauses = materialise(searches.withColumn("clause", F.explode(keyword_clauses(F.col("keywords"), strict))))
     # A code among a search's first few is among the first few of the clause that found it.
-    found = _clause_courses(clauses.select("semester", "clause").distinct(), schedule, max_courses)
-    codes = join_summary(clauses, found, ["semester", "clause"]).select(*_SEARCH, "code").distinct()
-    return materialise(top(codes, _SEARCH, ["code"], max_courses))
+    found = _clause_courses(clauses.select("semester", "clause").distinct(), texts, max_courses)
+    return materialise(_first_codes(join_summary(clauses, found, ["semester", "clause"]), _SEARCH, max_courses))
 
 
 def request_hits(
     requests: DataFrame, schedule: DataFrame, strict: bool = False, max_courses: int = MAX_COURSES
 ) -> DataFrame:
     """One row per distinct valid request and course found, with the course's `place`."""
-    found = found_courses(requests, schedule, strict, max_courses)
+    found = top(found_courses(requests, search_text(schedule), strict, max_courses), _SEARCH, ["code"], max_courses)
     hits = tiled_join(requests.select("request_id", *_SEARCH).distinct(), found, _SEARCH)
     return hits.select("request_id", "code", "place")
 
