@@ -7,70 +7,117 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators import rooms
+from termgrid.operators.rooms import RoomChoice
 from termgrid.operators.search import search_text
 from termgrid.session import run_together
+from termgrid.sources.scratch import materialise_counting
 from termgrid.sources.snapshots import Draft, publication
-from termgrid.sources.tables import gather_terms
+from termgrid.sources.tables import gather_terms, term_list
 
 LOOKUP_TABLES = ("slots", "days", "rooms", "availability", "search_text", "occupancy")
 
 
-def _write_by_term(
-    draft: Draft, name: str, derive: Callable[[DataFrame], DataFrame], schedule: DataFrame, terms: Sequence[str] | None
-) -> None:
-    """Derive a lookup from the timetable: all of it, or only the given `terms`."""
-    if terms is None:
-        draft.write(name, derive(schedule), by_term=True)
-    else:
-        draft.replace_terms(name, derive(schedule.where(F.col("semester").isin(terms))), terms)
+def _texts(rows: DataFrame) -> DataFrame:
+    return gather_terms(search_text(rows))
+
 
+def _occupancy(rows: DataFrame) -> DataFrame:
+    return rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))
 
-def _grid_axes(draft: Draft) -> DataFrame:
-    """The bookable rooms and days, as one set of rows."""
-    return draft.read("rooms").select("room", "campus").unionByName(draft.read("days"), allowMissingColumns=True)
 
+def _availability(rows: DataFrame, profile: DataFrame, days: DataFrame) -> DataFrame:
+    return rooms.expand_slots(gather_terms(rooms.availability_masks(rows, profile, days)))
 
-def _write_grid(draft: Draft, schedule: DataFrame, changed: Sequence[str] | None) -> None:
-    """Write the four lookups that describe the bookable grid. A room or day that comes or goes affects every term."""
-    earlier_axes = None if changed is None else _grid_axes(draft)
-    _, days, profile = run_together(
+
+def _write_axes(draft: Draft, rows: DataFrame) -> list[DataFrame]:
+    """Write and return the bookable rooms and days."""
+    return run_together(
         draft.spark,
-        partial(draft.write, "slots", rooms.slot_table(draft.spark)),
-        partial(draft.write, "days", rooms.observed_days(schedule)),
-        partial(draft.write, "rooms", rooms.room_profile(schedule)),
+        partial(draft.write, "rooms", rooms.room_profile(rows, *draft.settings.get("rooms", ()))),
+        partial(draft.write, "days", rooms.observed_days(rows)),
     )
-    if earlier_axes is not None:
-        differences = earlier_axes.union(_grid_axes(draft)).groupBy(*earlier_axes.columns).count().where("count = 1")
-        changed = changed if differences.isEmpty() else None
 
-    def availability(rows: DataFrame) -> DataFrame:
-        return rooms.expand_slots(gather_terms(rooms.availability_masks(rows, profile, days)))
 
-    _write_by_term(draft, "availability", availability, schedule, changed)
+def write_lookups(draft: Draft, schedule: DataFrame, choice: RoomChoice = RoomChoice()) -> None:
+    """Build all lookups of `schedule` in the draft. The snapshot remembers the `choice` of rooms for later updates."""
+    draft.settings["rooms"] = choice
+    draft.outputs.pop("room_use", None)
+    run_together(
+        draft.spark,
+        lambda: draft.write("availability", _availability(schedule, *_write_axes(draft, schedule)), by_term=True),
+        partial(draft.write, "slots", rooms.slot_table(draft.spark)),
+        partial(draft.write, "search_text", _texts(schedule), by_term=True),
+        partial(draft.write, "occupancy", _occupancy(schedule), by_term=True),
+    )
+
 
+def update_lookups(draft: Draft, replaced: Sequence[str], added: DataFrame | None = None) -> None:
+    """Make the lookups follow the draft's timetable, in which terms were `replaced` and rows `added` to others.
 
-def write_lookups(draft: Draft, schedule: DataFrame, changed: Sequence[str] | None = None) -> None:
-    """Bring the draft's lookups in line with `schedule`. If only the `changed` terms differ, the others are kept."""
+    Rooms and days are judged over all terms. They come from `room_use`, a summary that the first update makes, so that
+    later ones read only the part of the timetable that changed.
+    """
+    schedule, is_replaced = draft.read("schedule"), F.col("semester").isin(replaced)
+    renewed = schedule.where(is_replaced)
+    added, extended = (schedule.limit(0), []) if added is None else (added, term_list(added))
 
-    def texts(rows: DataFrame) -> DataFrame:
-        return gather_terms(search_text(rows))
+    def follow(name: str, derive: Callable[[DataFrame], DataFrame]) -> None:
+        if replaced:
+            draft.replace_terms(name, derive(renewed), replaced)
+        draft.amend(name, extended, derive(added))
 
-    def occupancy(rows: DataFrame) -> DataFrame:
-        return rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))
+    def follow_grid() -> None:
+        if "room_use" not in draft.outputs:
+            use = draft.write("room_use", gather_terms(rooms.room_use(schedule)), by_term=True)
+            _update_grid(draft, schedule, [*replaced, *extended], added, use)
+            return
+        earlier_use = draft.read("room_use")
+        known = earlier_use.where(F.col("semester").isin(extended))
+        without_grid = set(extended) - set(term_list(known))
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (known, renewed, added))
+        draft.replace_terms("room_use", gather_terms(rooms.room_use(rows)), [*replaced, *extended])
+        _update_grid(draft, schedule, [*replaced, *without_grid], added, earlier_use)
 
-    changed = changed if all(name in draft.outputs for name in LOOKUP_TABLES) else None
-    run_together(
-        draft.spark,
-        partial(_write_grid, draft, schedule, changed),
-        partial(_write_by_term, draft, "search_text", texts, schedule, changed),
-        partial(_write_by_term, draft, "occupancy", occupancy, schedule, changed),
-    )
+    per_row = (partial(follow, "search_text", _texts), partial(follow, "occupancy", _occupancy))
+    run_together(draft.spark, follow_grid, *per_row)
 
 
-def build_lookup_tables(schedule: DataFrame, folder: str) -> dict[str, DataFrame]:
+def _update_grid(
+    draft: Draft, schedule: DataFrame, rebuilt: Sequence[str], added: DataFrame, earlier_use: DataFrame
+) -> None:
+    """Rebuild the availability of some terms. In the others, amend what `added` rows take and rooms that come or go."""
+    earlier_rooms, earlier_days = draft.read("rooms"), draft.read("days")
+    profile, days = _write_axes(draft, draft.read("room_use"))
+    if set(days.collect()) != set(earlier_days.collect()):
+        draft.write("availability", _availability(schedule, profile, days), by_term=True)
+        return
+    is_rebuilt, room = F.col("semester").isin(rebuilt), ["room", "campus"]
+    if rebuilt:
+        draft.replace_terms("availability", _availability(schedule.where(is_rebuilt), profile, days), rebuilt)
+
+    added, use = added.where(~is_rebuilt), earlier_use.where(~is_rebuilt)
+    new = rooms.busy_masks(added, profile.join(earlier_rooms, room, "left_semi"), days)
+    stale, terms = new.withColumn("code", F.lit(None).cast("string")), term_list(added)
+    changes, n_changes = materialise_counting(
+        profile.selectExpr(*room, "true AS came")
+        .join(earlier_rooms.selectExpr(*room, "true AS went"), room, "full")
+        .where("came IS NULL OR went IS NULL")
+    )
+    if n_changes:
+        # Only the terms that had a room of such a name before are read; elsewhere just the added rows can be in it.
+        has_history = F.col("semester").isin(term_list(use.join(changes, "room", "left_semi")))
+        occupants = schedule.where(has_history).unionByName(added.where(~has_history), allowMissingColumns=True)
+        cells = partial(rooms.availability_masks, days=days, terms=rooms.observed_terms(use))
+        new, terms = new.unionByName(cells(occupants, changes.where("came"))), term_list(use)
+        for rows in (occupants, occupants.limit(0)):
+            stale = stale.unionByName(cells(rows, changes.where("went")))
+    draft.amend("availability", terms, rooms.expand_slots(new), removed_keys=rooms.expand_slots(stale))
+
+
+def build_lookup_tables(schedule: DataFrame, folder: str, choice: RoomChoice = RoomChoice()) -> dict[str, DataFrame]:
     """Rebuild all six lookup tables in `folder`, and return them read back."""
     with publication(schedule.sparkSession, folder) as draft:
-        write_lookups(draft, schedule)
+        write_lookups(draft, schedule, choice)
     return {name: draft.read(name) for name in LOOKUP_TABLES}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.jobs.ingest import write_rejects
-from termgrid.jobs.lookups import write_lookups
+from termgrid.jobs.lookups import update_lookups
 from termgrid.operators import listings
 from termgrid.operators.crawls import merge_sections
 from termgrid.operators.seats import apply_polls, usable
@@ -38,7 +38,7 @@ def _rewrite_terms(
     rows = changed.unionByName(stored.where(~is_touched)) if is_new else changed
     draft.replace_terms("schedule", gather_terms(rows), terms)
     if "rooms" in draft.outputs:
-        write_lookups(draft, draft.read("schedule"), terms)
+        update_lookups(draft, terms)
 
 
 def upsert_sections(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from termgrid.operators.skew import broadcast_if_small, join_summary
 
 SECTION = ["semester", "crn"]
+CRAWL = ["semester", "fetched_at"]
 
 # What can change about a section between crawls, and the columns that make it up.
 ASPECTS = {
@@ -74,22 +75,25 @@ def page_deliveries(pages: DataFrame) -> DataFrame:
     return pages.withColumn("n_bytes", F.expr("coalesce(octet_length(html), 0)")).drop("html")
 
 
-def crawl_intake(deliveries: DataFrame) -> DataFrame:
-    """Per crawl: its deliveries, distinct and empty pages, size, and whether a newer crawl began to land before it."""
-    crawl = ["semester", "fetched_at"]
-    newer = Window.partitionBy("semester").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
-    overtaken = F.min("first_landed").over(newer) < F.col("first_landed")
+def crawl_totals(deliveries: DataFrame) -> DataFrame:
+    """Per crawl of a table or a stream: its deliveries, distinct and empty pages, size, and when it landed."""
+    pages = deliveries.select(*CRAWL, "page_id", "n_bytes").distinct()
     return (
-        deliveries.groupBy(*crawl, "page_id", "n_bytes")
-        .agg(F.count("*").alias("copies"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
-        .groupBy(*crawl)
+        pages.unionByName(deliveries.select(*CRAWL, "landed_at"), allowMissingColumns=True)
+        .groupBy(*CRAWL)
         .agg(
-            F.sum("copies").alias("deliveries"),
-            F.count("*").alias("n_pages"),
+            F.count("landed_at").alias("deliveries"),
+            F.count("page_id").alias("n_pages"),
             F.expr("count_if(n_bytes = 0) AS empty_pages"),
             F.sum("n_bytes").alias("n_bytes"),
-            F.min("first").alias("first_landed"),
-            F.max("last").alias("last_landed"),
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
         )
-        .withColumn("arrived_stale", F.coalesce(overtaken, F.lit(False)))
     )
+
+
+def with_staleness(totals: DataFrame) -> DataFrame:
+    """Add `arrived_stale`: whether a newer crawl of the term began to land before this one."""
+    newer = Window.partitionBy("semester").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    overtaken = F.min("first_landed").over(newer) < F.col("first_landed")
+    return totals.withColumn("arrived_stale", F.coalesce(overtaken, F.lit(False)))

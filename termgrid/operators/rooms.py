@@ -4,8 +4,9 @@ The working unit is the room-day: one row per term, room and weekday, with a mas
 Rows are only expanded to single slots after the last shuffle.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,13 @@ from termgrid.operators.weeks import busy_weeks, by_weekday, expand_slots
 MAIN_CAMPUS = "north"
 
 
+class RoomChoice(NamedTuple):
+    """Which rooms can be booked: those whose campus label contains `campus`, minus the name patterns in `exclude`."""
+
+    campus: str = MAIN_CAMPUS
+    exclude: Sequence[str] = ()
+
+
 def slot_table(spark: SparkSession) -> DataFrame:
     """The slots of a day: their number `i` and the clock times at which they start and end."""
     start = f"({slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * id)"
@@ -56,6 +64,16 @@ def room_profile(schedule: DataFrame, campus: str = MAIN_CAMPUS, exclude: Iterab
     )
 
 
+def room_use(schedule: DataFrame) -> DataFrame:
+    """A small summary per term that has the timetable's `room_profile`, `observed_days` and `observed_terms`.
+
+    It can be united with more timetable rows and summarised again.
+    """
+    use, day = ["semester", "room", "campus", "code"], ["semester", "weekday"]
+    prefixes = schedule.withColumn("code", F.substring("code", 1, 4))
+    return prefixes.groupingSets([use, day], *use, "weekday").agg(F.max("capacity").alias("capacity"))
+
+
 def observed_terms(schedule: DataFrame) -> DataFrame:
     return schedule.select("semester").distinct()
 
@@ -109,12 +127,20 @@ def occupancy(schedule: DataFrame) -> DataFrame:
     return expand_slots(occupancy_masks(schedule))
 
 
-def availability_masks(schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFrame:
-    """`availability` before its slots are expanded."""
-    cell = ["semester", "room", "campus", "weekday"]
-    free = room_days(schedule, None, rooms, days).selectExpr(*cell, "free AS slots", "string(NULL) AS code")
+def busy_masks(schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFrame:
+    """The slots that each timetable row takes in bookable rooms on bookable days, once per campus label."""
     on_bookable_days = schedule.where(is_physical_room() & F.array_contains(day_list(days), F.col("weekday")))
-    return free.unionByName(occupancy_masks(on_bookable_days).join(rooms.select("room", "campus"), "room"))
+    return occupancy_masks(on_bookable_days).join(rooms.select("room", "campus"), "room")
+
+
+def availability_masks(
+    schedule: DataFrame, rooms: DataFrame, days: DataFrame, terms: DataFrame | None = None
+) -> DataFrame:
+    """`availability` before its slots are expanded, in the given `terms` or else those of the timetable."""
+    room_terms = in_each_term(spread(rooms, "room"), observed_terms(schedule) if terms is None else terms)
+    free = free_days(room_terms, schedule, days)
+    cells = free.selectExpr("semester", "room", "campus", "weekday", "free AS slots", "string(NULL) AS code")
+    return cells.unionByName(busy_masks(schedule, rooms, days))
 
 
 def availability(schedule: DataFrame) -> DataFrame:

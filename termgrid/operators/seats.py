@@ -15,6 +15,7 @@ from termgrid.functions.terms import first_day
 from termgrid.operators.skew import join_summary
 
 SECTION = ["semester", "crn"]
+SUBJECT_DAY = ["poll_date", "semester", "subject"]
 CHECKPOINT_DAYS = (-42, -28, -14, 0, 14)
 LATE_AFTER_HOURS = 24
 
@@ -129,28 +130,25 @@ def registration_pace(polls: DataFrame, day_offsets: Sequence[int] = CHECKPOINT_
     )
 
 
-def with_poll_day(polls: DataFrame) -> DataFrame:
-    """Add the keys of the daily figures: `poll_date`, in UTC, and `subject`."""
-    return polls.withColumns({"poll_date": utc_date("polled_at"), "subject": subject_of()})
-
-
 def daily_registration(polls: DataFrame) -> DataFrame:
-    """Per day, term and subject: the distinct polls, those that failed or landed late, and sections polled and full."""
-    day = ["poll_date", "semester", "subject"]
-    late = F.unix_micros("landed_at") - F.unix_micros("polled_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
-    per_section = {
-        "polls": F.count("*"),
-        "failed_polls": F.count_if(F.expr("capacity IS NULL OR actual IS NULL")),
-        "late_polls": F.count_if("late"),
-        "sections": F.lit(1),
-        "full_sections": F.least(F.count_if(is_full()), F.lit(1)),
+    """Per UTC day, term and subject: the distinct polls, the failed and the late ones, and sections polled and full.
+
+    Each figure counts distinct ids. They are made distinct in a single step, so this works on a stream too.
+    """
+    is_late = F.unix_micros("landed_at") - F.unix_micros("polled_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR
+    poll, section = F.col("poll_id").cast("string"), F.col("crn")
+    counted = {
+        "polls": poll,
+        "failed_polls": F.when(F.expr("capacity IS NULL OR actual IS NULL"), poll),
+        "late_polls": F.when(is_late, poll),
+        "sections": section,
+        "full_sections": F.when(is_full(), section),
     }
     return (
-        with_poll_day(polls)
-        .select(*day, "crn", "poll_id", "capacity", "actual", late.alias("late"))
+        polls.withColumns({"poll_date": utc_date("polled_at"), "subject": subject_of()})
+        .select(*SUBJECT_DAY, F.posexplode(F.array(*counted.values())).alias("figure", "id"))
+        .where("id IS NOT NULL")
         .distinct()
-        .groupBy(*day, "crn")
-        .agg(*(measure.alias(name) for name, measure in per_section.items()))
-        .groupBy(*day)
-        .agg(*(F.sum(name).alias(name) for name in per_section))
+        .groupBy(*SUBJECT_DAY)
+        .agg(*(F.expr(f"count_if(figure = {number}) AS {name}") for number, name in enumerate(counted)))
     )

@@ -38,15 +38,18 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the actions inside the block. They hold for the whole session, so none may alter results."""
-    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name)) != value}
+    """Apply SQL settings inside the block. They hold for the whole session, so none may alter results."""
+    before = {name: old for name, value in settings.items() if (old := spark.conf.get(name, None)) != value}
     for name in before:
         spark.conf.set(name, settings[name])
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

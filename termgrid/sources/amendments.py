@@ -1,0 +1,36 @@
+"""Changing a large table by writing only the change.
+
+An amendment holds the rows that it adds, and the keys whose earlier rows it removes. Readers apply amendments in order.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+REMOVES = "_removes"
+
+
+def amendment(added: DataFrame, removed_keys: DataFrame | None = None) -> DataFrame:
+    rows = added.withColumn(REMOVES, F.lit(False))
+    if removed_keys is None:
+        return rows
+    return rows.unionByName(removed_keys.distinct().withColumn(REMOVES, F.lit(True)), allowMissingColumns=True)
+
+
+def combined(amendments: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One amendment with the effect of several. Without `keys` they only add rows. Null keys are equal."""
+    rows = reduce(DataFrame.unionByName, (part.withColumn("_turn", F.lit(n)) for n, part in enumerate(amendments)))
+    if not keys:
+        return rows.drop("_turn")
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    removals = keyed.where(REMOVES).groupBy("_key").agg(F.max("_turn").alias("_removed_at"))
+    added = keyed.where(f"NOT {REMOVES}").join(removals, "_key", "left").where("_turn >= coalesce(_removed_at, 0)")
+    return amendment(added.drop("_key", "_turn", "_removed_at"), removals.select("_key.*"))
+
+
+def applied(table: DataFrame, amendments: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    if not amendments:
+        return table
+    return combined([amendment(table), *amendments], keys).where(f"NOT {REMOVES}").drop(REMOVES)

@@ -4,14 +4,15 @@
     <root>/versions/<version>.json    names the current folders of each output; written last
 
 A rerun replaces an output by writing it aside and then naming it, so the earlier one stays readable until then, and a
-job that stops midway changes nothing. A snapshot that replaces a few terms keeps the earlier folders for the rest, so
-its cost follows the change, not the table. A root has one writer at a time.
+job that stops midway changes nothing. A snapshot that replaces a few terms, or amends a few rows, keeps the earlier
+folders for the rest, so its cost follows the change, not the table. A root has one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
@@ -19,17 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termgrid.sources import files
-from termgrid.sources.tables import read_table, write_table
+from termgrid.sources import amendments, files
+from termgrid.sources.tables import gather_terms, read_table, write_table
 
 VERSION_FORMAT = "%Y%m%dT%H%M%S.%fZ"
 
+# This many amendments are merged into one, as many of those into a larger one, and so on. So readers open few folders,
+# and a row is rewritten only a logarithmic number of times.
+AMENDMENTS_PER_MERGE = 32
 
+
+@dataclass
 class Snapshot:
-    """A published set of outputs. `batch_id` is the last stream batch that it reflects, or -1."""
+    """A published set of outputs.
+
+    `batch_id` is the last stream batch that it reflects, or -1. `settings` are arguments that later jobs must keep.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, version: str | None, outputs: dict, batch_id: int = -1):
-        self.spark, self.root, self.version, self.outputs, self.batch_id = spark, root, version, outputs, batch_id
+    spark: SparkSession
+    root: str
+    version: str | None
+    outputs: dict
+    batch_id: int = -1
+    settings: dict = field(default_factory=dict)
 
     def _entry(self, name: str) -> dict:
         if name not in self.outputs:
@@ -38,29 +51,38 @@ class Snapshot:
 
     def path(self, name: str) -> str:
         """The folder of an output that was written in one piece, for tools that read its files directly."""
-        if self._entry(name)["terms"]:
-            raise ValueError(f"Some terms of {name} have been replaced, so it spans several folders")
+        if self._entry(name)["terms"] or self._amendments(name):
+            raise ValueError(f"Parts of {name} have been replaced, so it spans several folders")
         return f"{self.root}/{self.outputs[name]['base']}"
 
     def folders(self) -> set[str]:
         """All folders that the snapshot uses, relative to the root."""
-        return {folder for entry in self.outputs.values() for folder in (entry["base"], *entry["terms"].values())}
+        tables = {folder for entry in self.outputs.values() for folder in (entry["base"], *entry["terms"].values())}
+        return tables | {part["folder"] for name in self.outputs for part in self._amendments(name)}
 
     def read(self, name: str) -> DataFrame:
-        """A table: the terms that were replaced from their own folders, and the rest from its base folder."""
+        """A table: the terms that were replaced from their own folders, the rest from its base, and then amendments."""
         entry = self._entry(name)
         schema, replaced = StructType.fromJson(entry["schema"]), entry["terms"]
 
         def scan(folder: str) -> DataFrame:
             return read_table(self.spark, f"{self.root}/{folder}", schema)
 
-        if not replaced:
-            return scan(entry["base"])
-        parts = [scan(entry["base"]).where(~F.col("semester").isin(list(replaced)))]
+        base = scan(entry["base"])
+        parts = [base.where(~F.col("semester").isin(list(replaced))) if replaced else base]
         for folder in sorted(set(replaced.values())):
             terms = [term for term, holder in replaced.items() if holder == folder]
             parts.append(scan(folder).where(F.col("semester").isin(terms)))
-        return reduce(DataFrame.unionByName, parts)
+        changes = [self._read_amendment(name, part) for part in self._amendments(name)]
+        return amendments.applied(reduce(DataFrame.unionByName, parts), changes, entry.get("keys", []))
+
+    def _amendments(self, name: str) -> list[dict]:
+        return self.outputs[name].get("amendments", [])
+
+    def _read_amendment(self, name: str, part: dict) -> DataFrame:
+        schema = StructType.fromJson(self.outputs[name]["schema"]).add(amendments.REMOVES, "boolean")
+        rows = read_table(self.spark, f"{self.root}/{part['folder']}", schema)
+        return rows.where(F.col("semester").isin(part["terms"]))
 
 
 class Draft(Snapshot):
@@ -69,7 +91,7 @@ class Draft(Snapshot):
     def __init__(self, spark: SparkSession, root: str):
         version = latest_version(spark, root)
         base = open_snapshot(spark, root, version) if version else Snapshot(spark, root, None, {})
-        super().__init__(spark, root, version, base.outputs, base.batch_id)
+        super().__init__(spark, root, version, base.outputs, base.batch_id, base.settings)
 
     def new_path(self, name: str) -> str:
         """Where to write the output `name`, in any format, so that it takes the place of an earlier one."""
@@ -94,13 +116,38 @@ class Draft(Snapshot):
         stored = write_table(f"{self.root}/{folder}", rows, by_term=True)
         self.outputs[name]["schema"] = stored.schema.jsonValue()
         self.outputs[name]["terms"].update(dict.fromkeys(terms, folder))
+        narrowed = (part | {"terms": sorted({*part["terms"]} - {*terms})} for part in self._amendments(name))
+        self.outputs[name]["amendments"] = [part for part in narrowed if part["terms"]]
+
+    def amend(self, name: str, terms: Collection[str], added: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Within `terms`, remove the rows that agree with one of `removed_keys`, and then add rows.
+
+        A table always uses the same key columns. A missing table is created from the added rows.
+        """
+        if name not in self.outputs:
+            self.write(name, gather_terms(added), by_term=True)
+        elif terms:
+            if removed_keys is not None:
+                self.outputs[name]["keys"] = removed_keys.columns
+            self._add_amendment(name, terms, amendments.amendment(added, removed_keys), level=0)
+
+    def _add_amendment(self, name: str, terms: Collection[str], rows: DataFrame, level: int) -> None:
+        entry, folder = self.outputs[name], _new_folder(name)
+        write_table(f"{self.root}/{folder}", rows.hint("rebalance"))
+        parts = entry.setdefault("amendments", [])
+        parts.append({"folder": folder, "terms": sorted(terms), "level": level})
+        peers = [part for part in parts if part["level"] == level]
+        if len(peers) >= AMENDMENTS_PER_MERGE:
+            merged = amendments.combined([self._read_amendment(name, part) for part in peers], entry.get("keys", []))
+            del parts[-len(peers) :]
+            self._add_amendment(name, {term for part in peers for term in part["terms"]}, merged, level + 1)
 
     def publish(self) -> None:
         """Make the draft current in one step, and stamp its `version` with the time."""
         if latest_version(self.spark, self.root) != self.version:
             raise RuntimeError(f"Another job published to {self.root} while this one was running")
         version = _version_after(self.version)
-        listing = json.dumps({"outputs": self.outputs, "batch_id": self.batch_id})
+        listing = json.dumps({"outputs": self.outputs, "batch_id": self.batch_id, "settings": self.settings})
         files.create_text(self.spark, f"{self.root}/versions", f"{version}.json", listing)
         self.version = version
 

@@ -1,5 +1,8 @@
 """Exactly-once building blocks for `foreachBatch`.
 
+What a stream must remember lies in Spark's state store, which looks up only the keys that a batch brings. It has no
+watermark, since no row may be dropped for being late, so it is kept on disk.
+
 Spark may hand over a batch again after a stop. Rows are therefore logged under their batch's id, and each snapshot
 records the last batch that it reflects, so a second delivery changes nothing. The stream's checkpoint is kept in the
 same root as its output: batch ids mean nothing without it.
@@ -9,88 +12,80 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from termgrid.operators.skew import join_summary
+from termgrid.session import configured
 from termgrid.sources import files
+from termgrid.sources.scratch import materialise, temporary_tables
 from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import gather_terms, read_table, term_list
+from termgrid.sources.tables import read_table, term_list
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(
     stream: DataFrame, root: str, process: Callable[[DataFrame, int], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Run `process` on each batch: every `interval`, such as "10 minutes", or else once over what has arrived."""
+    """Run `process` on each batch: every `interval`, such as "10 minutes", or else once over what has arrived.
+
+    A batch of an aggregated stream holds the groups that changed.
+    """
+
+    def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            process(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/checkpoint")
-    return writer.trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(process_and_tidy).trigger(**trigger)
+    with configured(stream.sparkSession, STATE_SETTINGS):
+        return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
-def publishing(root: str, update: Callable[[DataFrame, int, Draft], None]) -> Callable[[DataFrame, int], None]:
+def publishing(root: str, update: Callable[[DataFrame, Draft], None]) -> Callable[[DataFrame, int], None]:
     """A batch function that lets `update` change a draft and publishes it, unless the batch is already published."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        draft = Draft(batch.sparkSession, root)
+        # Even a published batch is computed, as only that brings the state store up to date.
+        changes, draft = materialise(batch), Draft(batch.sparkSession, root)
         if batch_id > draft.batch_id:
-            update(batch, batch_id, draft)
+            update(changes, draft)
             draft.batch_id = batch_id
             draft.publish()
 
     return process
 
 
-def append_to_log(root: str, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-    """Add a batch's rows to a log in one step, unless an earlier attempt did, and return them read back."""
+def keep_table(
+    groups: DataFrame,
+    root: str,
+    name: str,
+    keys: Sequence[str],
+    interval: str | None = None,
+    rows_of: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+) -> StreamingQuery:
+    """Keep the table `name` equal to `rows_of` a stream that is aggregated by `keys`, which include the term."""
+
+    def update(changes: DataFrame, draft: Draft) -> None:
+        draft.amend(name, term_list(changes), rows_of(changes), removed_keys=changes.select(*keys))
+
+    return start(groups, root, publishing(root, update), interval)
+
+
+def append_to_log(root: str, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a log in one step, unless an earlier attempt did."""
     entry, pending = f"{root}/{name}/batch_id={batch_id}", f"{root}/{name}/_pending-{uuid.uuid4().hex}"
     if not files.exists(rows.sparkSession, entry):
         rows.write.parquet(pending)
         files.rename(rows.sparkSession, pending, entry)
-    return read_table(rows.sparkSession, entry, rows.schema)
 
 
-def read_log(spark: SparkSession, root: str, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """The rows of a log, or only those of the batches `before` one."""
+def read_log(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
     if not files.exists(spark, f"{root}/{name}"):
         return spark.createDataFrame([], schema).limit(0)
-    log = read_table(spark, f"{root}/{name}", StructType([*schema]).add("batch_id", "long"))
-    return (log if before is None else log.where(F.col("batch_id") < before)).drop("batch_id")
-
-
-def stored_terms(draft: Draft, name: str, terms: Sequence[str]) -> DataFrame | None:
-    """The rows that a table holds for `terms`; None before its first batch."""
-    return draft.read(name).where(F.col("semester").isin(terms)) if name in draft.outputs else None
-
-
-def keep_summary(
-    stream: DataFrame,
-    root: str,
-    name: str,
-    keys: Sequence[str],
-    summarise: Callable[[DataFrame], DataFrame],
-    interval: str | None = None,
-    time_key: str | None = None,
-) -> StreamingQuery:
-    """Keep the table `name` equal to `summarise` of everything that the stream has delivered.
-
-    The summary of one value of `keys`, which include the term, must depend only on input rows with that value. If one
-    key is a `time_key`, the log files that end before a batch's earliest value are skipped.
-    """
-
-    def update(batch: DataFrame, batch_id: int, draft: Draft) -> None:
-        arrived = append_to_log(root, "log", batch, batch_id)
-        terms = term_list(arrived)
-        stored = stored_terms(draft, name, terms)
-        if stored is None:
-            draft.write(name, gather_terms(summarise(arrived)), by_term=True)
-            return
-        history = read_log(draft.spark, root, "log", arrived.schema, batch_id).where(F.col("semester").isin(terms))
-        if time_key:
-            history = history.where(F.col(time_key) >= arrived.agg(F.min(time_key)).first()[0])
-        touched = arrived.select(*keys).distinct()
-        redone = summarise(arrived.unionByName(join_summary(history, touched, keys, "left_semi")))
-        untouched = join_summary(stored, touched, keys, "left_anti")
-        draft.replace_terms(name, gather_terms(redone.unionByName(untouched)), terms)
-
-    return start(stream, root, publishing(root, update), interval)
+    return read_table(spark, f"{root}/{name}", StructType([*schema]).add("batch_id", "long")).drop("batch_id")

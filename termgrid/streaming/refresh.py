@@ -1,8 +1,9 @@
 """Keeping the published timetable current as crawls land.
 
 A crawl replaces its whole term. Its pages may come in several batches, twice, or after a newer crawl, so each snapshot
-also holds `loaded_pages`: the ids of the pages that its timetable was built from. A page is parsed only if it belongs
-to its term's newest crawl and is not yet listed there.
+also holds `loaded_crawls` and `loaded_pages`: what its timetable was built from. A page is parsed only if it belongs to
+its term's newest crawl and is not yet listed there. The first pages of a crawl restart their term, and later ones are
+appended to it.
 """
 
 from functools import partial
@@ -11,61 +12,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from termgrid.jobs.lookups import write_lookups
+from termgrid.jobs.lookups import update_lookups, write_lookups
 from termgrid.operators import listings
+from termgrid.operators.crawls import CRAWL
+from termgrid.operators.rooms import RoomChoice
+from termgrid.operators.skew import broadcast_if_small
 from termgrid.session import cached, run_together
-from termgrid.sources.scratch import materialise, temporary_tables
+from termgrid.sources.scratch import materialise, materialise_measuring
 from termgrid.sources.snapshots import Draft
 from termgrid.sources.tables import gather_terms, term_list
 from termgrid.streaming.batches import start
 
 
-def _current_pages(draft: Draft, pages: DataFrame) -> DataFrame:
-    """The known pages of each term's newest crawl, with whether each `is_loaded` already."""
-    known = pages.selectExpr(*listings.PAGE_COLUMNS, "false AS is_loaded")
-    if "loaded_pages" in draft.outputs:
-        known = known.unionByName(draft.read("loaded_pages").withColumn("is_loaded", F.lit(True)))
-    distinct = known.groupBy(*listings.PAGE_COLUMNS).agg(F.bool_or("is_loaded").alias("is_loaded"))
-    return listings.latest_crawls(materialise(distinct))
+def _unloaded_pages(draft: Draft, pages: DataFrame) -> DataFrame:
+    """The new pages of each term's newest crawl, with whether each `continues` a crawl that is loaded in part."""
+    id_range = F.expr("array(min(page_id), max(page_id))")
+    arrived, ids = materialise_measuring(pages.select(*listings.PAGE_COLUMNS).distinct(), id_range)
+    crawls = arrived.select(*CRAWL, F.lit(False).alias("continues"))
+    if "loaded_crawls" in draft.outputs:
+        crawls = crawls.union(draft.read("loaded_crawls").select(*CRAWL, F.lit(True)))
+        # Page ids grow with time, so this skips the files of all but the latest batches.
+        arrived = arrived.join(draft.read("loaded_pages").where(F.col("page_id").between(*ids)), "page_id", "left_anti")
+    newest = crawls.groupBy("semester").agg(F.max(F.struct("fetched_at", "continues")).alias("newest"))
+    return materialise(arrived.join(draft.write("loaded_crawls", newest.select("semester", "newest.*")), CRAWL))
 
 
-def _load_pages(
-    draft: Draft, pages: DataFrame, current: DataFrame, changed: list[str], initial: DataFrame, campus_prefix: str
-) -> None:
-    """Replace the `changed` terms of the timetable and its rejects. Earlier pages of the same crawl keep their rows."""
-    is_changed = F.col("semester").isin(changed)
-    continued = term_list(current.where(F.col("is_loaded") & is_changed))
+def _take_in(draft: Draft, pages: DataFrame, initial: DataFrame, campus_prefix: str, rooms: RoomChoice) -> None:
+    """Publish a snapshot that takes in one batch of pages. A batch with nothing new, such as a replay, does nothing."""
+    unloaded = _unloaded_pages(draft, pages)
+    restarted, continued = (term_list(unloaded.where(test)) for test in ("NOT continues", "continues"))
+    if not restarted and not continued and "schedule" in draft.outputs:
+        return
+    is_continued = F.col("semester").isin(continued)
 
     def store(name: str, rows: DataFrame) -> None:
-        if continued:
-            kept = draft.read(name).where(F.col("semester").isin(continued))
-            rows = rows.unionByName(kept, allowMissingColumns=True)
-        draft.replace_terms(name, gather_terms(rows), changed)
+        if restarted or name not in draft.outputs:
+            draft.replace_terms(name, gather_terms(rows.where(~is_continued)), restarted)
+        draft.amend(name, continued, rows.where(is_continued))
 
-    unloaded = current.where("NOT is_loaded").drop("is_loaded")
-    new_pages = pages.join(unloaded, list(listings.PAGE_COLUMNS), "left_semi")
+    new_pages = pages.join(broadcast_if_small(unloaded.select("page_id")), "page_id", "left_semi")
     with cached(listings.read_sections(new_pages, campus_prefix)) as sections:
         rows = listings.timetable_rows(sections)
         if "schedule" not in draft.outputs:
-            rows = rows.unionByName(initial.where(~is_changed))
+            rows = rows.unionByName(initial.where(~F.col("semester").isin(restarted)))
         run_together(
             draft.spark,
             partial(store, "schedule", rows),
             partial(store, "rejects", listings.rejects(sections)),
-            partial(store, "loaded_pages", unloaded),
+            partial(store, "loaded_pages", unloaded.select(*listings.PAGE_COLUMNS)),
         )
-
-
-def refresh(pages: DataFrame, initial: DataFrame, root: str, campus_prefix: str = listings.CAMPUS_PREFIX) -> None:
-    """Publish a snapshot that takes in one batch of pages. A batch with nothing new, such as a replay, does nothing."""
-    draft = Draft(pages.sparkSession, root)
-    with temporary_tables(draft.spark):
-        current = _current_pages(draft, pages)
-        changed = term_list(current.where("NOT is_loaded"))
-        if changed or "schedule" not in draft.outputs:
-            _load_pages(draft, pages, current, changed, initial, campus_prefix)
-            write_lookups(draft, draft.read("schedule"), changed)
-            draft.publish()
+        if "rooms" in draft.outputs:
+            update_lookups(draft, restarted, materialise(rows.where(is_continued)) if continued else None)
+        else:
+            write_lookups(draft, draft.read("schedule"), rooms)
+    draft.publish()
 
 
 def keep_timetable_current(
@@ -74,6 +74,14 @@ def keep_timetable_current(
     root: str,
     interval: str | None = None,
     campus_prefix: str = listings.CAMPUS_PREFIX,
+    rooms: RoomChoice = RoomChoice(),
 ) -> StreamingQuery:
-    """Publish the timetable and its lookups at `root` as pages land. An empty store starts from `initial`."""
-    return start(pages, root, lambda batch, _: refresh(batch, initial, root, campus_prefix), interval)
+    """Publish the timetable and its lookups at `root` as pages land.
+
+    An empty store starts from `initial` and with these `rooms`; one that has lookups keeps its own choice of rooms.
+    """
+
+    def process(batch: DataFrame, _: int) -> None:
+        _take_in(Draft(batch.sparkSession, root), batch, initial, campus_prefix, rooms)
+
+    return start(pages, root, process, interval)

@@ -7,8 +7,8 @@ from pyspark.sql.types import StructType
 
 from termgrid.jobs.replies import error_text
 from termgrid.operators.room_requests import answer_requests, first_offers
-from termgrid.operators.rooms import observed_days, room_profile
-from termgrid.sources.scratch import materialise, materialise_all, temporary_tables
+from termgrid.operators.rooms import RoomChoice, observed_days, room_profile
+from termgrid.sources.scratch import materialise, materialise_all
 from termgrid.streaming.batches import append_to_log, read_log, start
 
 REPLY_SCHEMA = (
@@ -17,25 +17,22 @@ REPLY_SCHEMA = (
 )
 
 
-def read_replies(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+def read_replies(spark: SparkSession, root: str) -> DataFrame:
     """The replies written so far, one per request."""
-    return read_log(spark, root, "replies", StructType.fromDDL(REPLY_SCHEMA), before)
+    return read_log(spark, root, "replies", StructType.fromDDL(REPLY_SCHEMA))
 
 
-def keep_replying(requests: DataFrame, schedule: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def keep_replying(
+    requests: DataFrame, schedule: DataFrame, root: str, interval: str | None = None, rooms: RoomChoice = RoomChoice()
+) -> StreamingQuery:
     """Give each request one reply, however often it arrives: its number of windows and the earliest, or an error.
 
     Offers book nothing, so requests do not affect each other. The rooms are profiled once, when the stream starts.
     """
-    rooms, days = materialise_all(room_profile(schedule), observed_days(schedule))
+    profile, days = materialise_all(room_profile(schedule, *rooms), observed_days(schedule))
 
     def reply(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(batch.sparkSession):
-            arrived = materialise(batch.dropDuplicates(["request_id"]))
-            # Narrowing the log to the batch's ids first spares shuffling all earlier replies for the anti join.
-            repeats = read_replies(batch.sparkSession, root, before=batch_id).join(arrived, "request_id", "left_semi")
-            unanswered = arrived.join(repeats, "request_id", "left_anti")
-            offers = first_offers(answer_requests(unanswered, schedule, rooms, days))
-            append_to_log(root, "replies", offers.select("*", error_text(F.col("total"))), batch_id)
-
-    return start(requests, root, reply, interval)
+        offers = first_offers(answer_requests(materialise(batch), schedule, profile, days))
+        append_to_log(root, "replies", offers.select("*", error_text(F.col("total"))), batch_id)
+
+    return start(requests.dropDuplicates(["request_id"]), root, reply, interval)

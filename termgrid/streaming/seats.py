@@ -1,36 +1,33 @@
 """Live tables fed by seat polls. Read them with `current_snapshot(spark, root).read(<table>)`."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from termgrid.operators import seats
-from termgrid.session import cached
-from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import gather_terms, term_list
-from termgrid.streaming.batches import keep_summary, publishing, start, stored_terms
+from termgrid.streaming.batches import keep_table
 
 
 def keep_latest_seats(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `latest_seats`, with one row per section. A stored row competes with new polls, so no log is needed."""
+    """Keep `latest_seats`, with one row per section."""
+    return keep_table(seats.latest_seats(polls), root, "latest_seats", seats.SECTION, interval)
 
-    def update(batch: DataFrame, _: int, draft: Draft) -> None:
-        with cached(seats.latest_seats(batch)) as arrived:
-            terms = term_list(arrived)
-            stored = stored_terms(draft, "latest_seats", terms)
-            merged = arrived if stored is None else seats.latest_seats(arrived.unionByName(stored))
-            draft.replace_terms("latest_seats", gather_terms(merged), terms)
 
-    return start(polls, root, publishing(root, update), interval)
+def keep_seat_alerts(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+    """Keep `seat_alerts`.
 
+    A late poll can add an alert to its section's past or withdraw one. So the state holds each section's distinct polls
+    of its one term, and a section that is polled again gets all its alerts anew.
+    """
 
-def keep_seat_alerts(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `seat_alerts`. A late poll can add an alert to its section's past or withdraw one."""
-    readings = seats.usable(polls).drop("landed_at", "remaining")
-    return keep_summary(readings, root, "seat_alerts", seats.SECTION, seats.seat_alerts, interval)
+    def alerts(histories: DataFrame) -> DataFrame:
+        return seats.seat_alerts(histories.select(*seats.SECTION, F.inline("polls")))
+
+    reading = F.struct("poll_id", "code", "polled_at", "capacity", "actual")
+    sections = seats.usable(polls).groupBy(*seats.SECTION).agg(F.collect_set(reading).alias("polls"))
+    return keep_table(sections, root, "seat_alerts", seats.SECTION, interval, alerts)
 
 
 def keep_daily_registration(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
     """Keep `daily_registration`. A late poll corrects the figures of the day on which it was read."""
-    dated = seats.with_poll_day(polls).drop("remaining")
-    day = ["poll_date", "semester", "subject"]
-    return keep_summary(dated, root, "daily_registration", day, seats.daily_registration, interval, time_key=day[0])
+    return keep_table(seats.daily_registration(polls), root, "daily_registration", seats.SUBJECT_DAY, interval)

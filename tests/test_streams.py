@@ -38,7 +38,9 @@ class Feed:
         self.folder.mkdir()
 
     def land(self, rows):
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+        """Add a file in one step, as a running stream may look at the folder at any time."""
+        pq.write_table(arrow_table(self.table, rows), self.folder / "_landing")
+        (self.folder / "_landing").rename(self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
 
     def run(self, job, *inputs):
         stream = stream_table(self.spark, str(self.folder), schemas.TABLES[self.table], files_per_batch=1)
@@ -111,8 +113,30 @@ def test_refresh_keeps_timetable_lookups_and_rejects_in_step(spark, messy_dir, t
     feed, pages = Feed(spark, tmp_path, "listing_pages"), read_rows(messy_dir, "listing_pages")
     initial = load_schedule(spark, messy_dir)
     deliver_roughly(feed, pages, monkeypatch, (snapshots.Draft, "publish"), refresh.keep_timetable_current, initial)
+    assert bag(feed.read("schedule")) == bag(refreshed_rows(messy_dir))
+    assert_lookups_follow(feed)
+    rejected = [s for s in plain_listing.read_pages(plain_listing.newest_pages(pages)) if s["reason"]]
+    assert bag(feed.read("rejects"), "page_id", "pos", "reason") == bag(rejected, "page_id", "pos", "reason")
+
+
+def test_lookups_follow_rooms_that_come_go_and_change_campus(spark, tmp_path):
+    def listing(page_id, room, crawl, campus="North Campus"):
+        tables = seats_table() + meeting_table(room=room)
+        return page(page_id, section_html(tables=tables, detail=f"UNI - {campus}"), crawl=crawl)
+
+    feed = Feed(spark, tmp_path, "listing_pages")
+    feed.land([page(1, html=None)])
+    feed.land([listing(2, "Shed", 0), listing(3, "Annex", 0), listing(4, "Hall", 0)])
+    feed.land([listing(5, "Hall", 1), listing(6, "Barn", 1, "Farm")])
+    feed.land([listing(7, "Annex", 1), listing(8, "Hall", 1), listing(9, "Barn", 1), listing(10, "Hall UA1350", 1)])
+    stored = [row(semester="201509"), *(row(semester="201509", room=name, campus="Farm") for name in ("Shed", "Barn"))]
+    feed.run(refresh.keep_timetable_current, timetable(spark, *stored))
+    assert feed.read("schedule").count() == 9
+    assert_lookups_follow(feed)
+
+
+def assert_lookups_follow(feed):
     schedule = feed.read("schedule")
-    assert bag(schedule) == bag(refreshed_rows(messy_dir))
     lookups = {
         "rooms": rooms.room_profile,
         "days": rooms.observed_days,
@@ -123,8 +147,6 @@ def test_refresh_keeps_timetable_lookups_and_rejects_in_step(spark, messy_dir, t
     for name, derive in lookups.items():
         expected = derive(schedule)
         assert bag(feed.read(name), *expected.columns) == bag(expected, *expected.columns), name
-    rejected = [s for s in plain_listing.read_pages(plain_listing.newest_pages(pages)) if s["reason"]]
-    assert bag(feed.read("rejects"), "page_id", "pos", "reason") == bag(rejected, "page_id", "pos", "reason")
 
 
 def test_stale_pages_publish_nothing_and_an_empty_crawl_empties_its_term(spark, tmp_path):
