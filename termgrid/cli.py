@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from termgrid import plans, schemas
 from termgrid.jobs import exports, ingest, lookups, merges, replies, reports
 from termgrid.jobs import roster as roster_jobs
-from termgrid.operators import enrolment, graph, instructors, room_finder, search, staffing
+from termgrid.operators import enrolment, graph, instructors, room_finder, room_planning, rooms, search, staffing
 from termgrid.operators.listings import CAMPUS_PREFIX
+from termgrid.operators.rooms import RoomChoice
 from termgrid.operators.workload import WORKLOAD_SINCE
 from termgrid.session import start_session
 from termgrid.sources import landing, snapshots
@@ -38,6 +39,7 @@ _TABLES = {
     "patterns": schemas.STAFF_PATTERNS,
     "entry_courses": schemas.ENTRY_COURSES,
     "academic_years": schemas.ACADEMIC_YEARS,
+    "inventory": schemas.ROOM_INVENTORY,
 }
 
 _HELP = {
@@ -54,6 +56,8 @@ _HELP = {
     "hours": "how long the room is needed",
     "room": "text in the room's name; %% is any text and _ one character",
     "campus": "text in the campus label",
+    "room_campus": f"text in the campus label of bookable rooms; else that of --campus, else '{rooms.MAIN_CAMPUS}'",
+    "exclude_room": "pattern of room names that cannot be booked, like '61%%'; may be repeated",
     "weekdays": "allowed days, like MWF; R is Thursday",
     "capacity": "least number of seats",
     "after": "earliest start, like 9:30",
@@ -63,7 +67,9 @@ _HELP = {
     "avoid": "comma-separated courses whose meetings to keep clear of, like 'csci3030, chem1010'",
     "flex": "least number of subjects that have used the room",
     "truncate": "drop a part slot from --hours instead of completing it",
-    "lookup_tables": "output folder of lookups or publish, to avoid reading other terms",
+    "lookup_tables": "output folder of lookups or publish, whose tables are used instead of deriving them again",
+    "max_courses": "most courses that one search finds; 0 for all",
+    "first_term": "first term of the reports; from 2015 if left out",
     "strict": "make +words bind all alternatives, not only the first",
     "per_section": "count each section once instead of each weekly meeting",
 }
@@ -103,10 +109,21 @@ def _ingest(
 
 @_command("publish")
 def _publish(
-    pages: DataFrame, store: str, terms: str = "all", subjects: str | None = None, campus_prefix: str = CAMPUS_PREFIX
+    pages: DataFrame,
+    store: str,
+    bookable: RoomChoice,
+    terms: str = "all",
+    subjects: str | None = None,
+    campus_prefix: str = CAMPUS_PREFIX,
 ) -> str:
     """Load pages, build the lookups, and make all of it the current snapshot."""
-    return ingest.publish_snapshot(pages, store, terms, subjects, campus_prefix).version
+    return ingest.publish_snapshot(pages, store, terms, subjects, campus_prefix, bookable).version
+
+
+@_command("publish-timetable")
+def _publish_timetable(schedule: DataFrame, store: str, bookable: RoomChoice) -> str:
+    """Make a loaded timetable and its lookups the current snapshot."""
+    return ingest.publish_timetable(schedule, store, bookable).version
 
 
 @_command("version")
@@ -134,9 +151,9 @@ def _superseded(spark: SparkSession, store: str) -> str:
 
 
 @_command("lookups")
-def _lookups(schedule: DataFrame, out: str) -> None:
+def _lookups(schedule: DataFrame, out: str, bookable: RoomChoice) -> None:
     """Rebuild the six lookup tables."""
-    lookups.build_lookup_tables(schedule, out)
+    lookups.build_lookup_tables(schedule, out, bookable)
 
 
 @_command("export")
@@ -167,6 +184,7 @@ def _apply_polls(schedule: DataFrame, polls: DataFrame, store: str) -> None:
 def _free_rooms(
     schedule: DataFrame,
     term: str,
+    bookable: RoomChoice,
     hours: float = 1.0,
     avoid: str = "",
     room: str = "",
@@ -182,27 +200,62 @@ def _free_rooms(
     """Find rooms that are free for a duration."""
     wanted = room_finder.RoomSearch(term, hours, avoid, room, campus, weekdays, flex, capacity, after, before, truncate)
     if not lookup_tables:
-        return room_finder.free_rooms(schedule, wanted)
+        return room_finder.free_rooms(schedule, wanted, rooms.room_profile(schedule, *bookable))
     stored = snapshots.current_snapshot(schedule.sparkSession, lookup_tables)
     return room_finder.free_rooms(schedule, wanted, stored.read("rooms"), stored.read("days"))
 
 
 @_command("search")
-def _search(schedule: DataFrame, term: str, keywords: str, strict: bool = False) -> DataFrame:
+def _search(
+    schedule: DataFrame,
+    term: str,
+    keywords: str,
+    strict: bool = False,
+    max_courses: int = search.MAX_COURSES,
+    lookup_tables: str = "",
+) -> DataFrame:
     """Find the meetings of the courses that match keywords."""
-    return search.search_courses(schedule, term, keywords, strict)
+    spark = schedule.sparkSession
+    texts = snapshots.current_snapshot(spark, lookup_tables).read("search_text") if lookup_tables else None
+    return search.search_courses(schedule, term, keywords, strict, max_courses or None, texts)
 
 
 @_command("room-replies")
-def _room_replies(room_requests: DataFrame, schedule: DataFrame, out: str) -> None:
+def _room_replies(room_requests: DataFrame, schedule: DataFrame, out: str, bookable: RoomChoice) -> None:
     """Answer a table of free-room requests."""
-    replies.reply_to_room_requests(room_requests, schedule, out)
+    replies.reply_to_room_requests(room_requests, schedule, out, bookable)
 
 
 @_command("search-replies")
-def _search_replies(search_requests: DataFrame, schedule: DataFrame, out: str, strict: bool = False) -> None:
+def _search_replies(
+    search_requests: DataFrame,
+    schedule: DataFrame,
+    out: str,
+    strict: bool = False,
+    max_courses: int = search.MAX_COURSES,
+) -> None:
     """Answer a table of keyword searches."""
-    replies.reply_to_searches(search_requests, schedule, out, strict)
+    replies.reply_to_searches(search_requests, schedule, out, strict, max_courses or None)
+
+
+@_command("serve")
+def _serve(
+    store: str, room_requests: DataFrame, search_requests: DataFrame, out: str, max_courses: int = search.MAX_COURSES
+) -> None:
+    """Answer tables of room requests and searches from the current snapshot alone."""
+    replies.reply_from_snapshot(store, room_requests, search_requests, out, max_courses or None)
+
+
+@_command("book-rooms")
+def _book_rooms(room_requests: DataFrame, schedule: DataFrame, out: str, bookable: RoomChoice) -> None:
+    """Book rooms for a table of requests, earlier ones first."""
+    replies.write_bookings(room_requests, schedule, out, bookable)
+
+
+@_command("audit-rooms")
+def _audit_rooms(schedule: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Check the timetable against the list of real rooms."""
+    return room_planning.inventory_audit(schedule, inventory).orderBy("room")
 
 
 @_command("timetable")
@@ -220,15 +273,25 @@ def _growth(
 
 
 @_command("cohorts")
-def _cohorts(schedule: DataFrame, patterns: DataFrame) -> DataFrame:
+def _cohorts(schedule: DataFrame, patterns: DataFrame, subjects: str | None = None) -> DataFrame:
     """Count the students taught each year by each subject's cohort of instructors."""
-    return staffing.cohort_students(schedule, patterns).orderBy("subject", "calendar_year")
+    return staffing.cohort_students(schedule, patterns, subjects=subjects).orderBy("subject", "calendar_year")
 
 
 @_command("staffing")
-def _staffing(schedule: DataFrame, patterns: DataFrame, after_term: str = enrolment.GROWTH_SINCE) -> DataFrame:
+def _staffing(
+    schedule: DataFrame, patterns: DataFrame, after_term: str = enrolment.GROWTH_SINCE, subjects: str | None = None
+) -> DataFrame:
     """Count the courses taught by core staff and by sessionals."""
-    return staffing.staffing_mix(schedule, patterns, after_term).orderBy("subject", "semester", "staff_class")
+    return staffing.staffing_mix(schedule, patterns, after_term, subjects).orderBy("subject", "semester", "staff_class")
+
+
+@_command("staffing-reports")
+def _staffing_reports(
+    schedule: DataFrame, patterns: DataFrame, out: str, subjects: str | None = None, first_term: str | None = None
+) -> None:
+    """Write the offerings, the reliance of each course on sessionals, the staffing mix and the cohorts."""
+    reports.staffing_reports(schedule, patterns, out, subjects, first_term)
 
 
 @_command("edges")
@@ -264,10 +327,15 @@ def _workload(
 
 @_command("refresh")
 def _refresh(
-    incoming_pages: DataFrame, schedule: DataFrame, store: str, interval: str = "", campus_prefix: str = CAMPUS_PREFIX
+    incoming_pages: DataFrame,
+    schedule: DataFrame,
+    store: str,
+    bookable: RoomChoice,
+    interval: str = "",
+    campus_prefix: str = CAMPUS_PREFIX,
 ) -> StreamingQuery:
     """Keep the published timetable current as crawls land."""
-    return refresh.keep_timetable_current(incoming_pages, schedule, store, interval, campus_prefix)
+    return refresh.keep_timetable_current(incoming_pages, schedule, store, interval, campus_prefix, bookable)
 
 
 @_command("watch-intake")
@@ -296,10 +364,10 @@ def _watch_registration(incoming_polls: DataFrame, store: str, interval: str = "
 
 @_command("watch-requests")
 def _watch_requests(
-    incoming_room_requests: DataFrame, schedule: DataFrame, out: str, interval: str = ""
+    incoming_room_requests: DataFrame, schedule: DataFrame, out: str, bookable: RoomChoice, interval: str = ""
 ) -> StreamingQuery:
     """Answer free-room requests as they arrive."""
-    return room_replies.keep_replying(incoming_room_requests, schedule, out, interval)
+    return room_replies.keep_replying(incoming_room_requests, schedule, out, interval, bookable)
 
 
 @_command("query")
@@ -320,7 +388,10 @@ def _parser() -> argparse.ArgumentParser:
         signature = inspect.signature(function)
         for option, parameter in signature.parameters.items():
             flag, text, default = f"--{option.replace('_', '-')}", _HELP.get(option), parameter.default
-            if default is False:
+            if parameter.annotation is RoomChoice:
+                options.add_argument("--room-campus", help=_HELP["room_campus"])
+                options.add_argument("--exclude-room", action="append", default=[], help=_HELP["exclude_room"])
+            elif default is False:
                 options.add_argument(flag, action="store_true", help=text)
             elif default is not parameter.empty:
                 options.add_argument(flag, type=str if default is None else type(default), default=default, help=text)
@@ -366,6 +437,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     function = _COMMANDS[given["command"]]
     settings = dict(setting.partition("=")[::2] for setting in given["conf"])
     spark = given["spark"] = SparkSession.getActiveSession() or start_session(settings=settings)
+    if "room_campus" in given:
+        campus = given["room_campus"] or given.get("campus") or rooms.MAIN_CAMPUS
+        given["bookable"] = RoomChoice(campus, given["exclude_room"])
     try:
         with temporary_tables(spark):
             arguments = {name: _open(spark, name, given[name]) for name in inspect.signature(function).parameters}

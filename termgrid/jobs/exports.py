@@ -5,9 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
-from termgrid.functions.terms import in_terms
 from termgrid.sources.snapshots import publication
-from termgrid.sources.tables import gather_terms
+from termgrid.sources.tables import gather_terms, select_terms
 from termgrid.sources.text_files import read_export_records, write_export
 
 
@@ -22,6 +21,6 @@ def extract_subjects(
     schedule: DataFrame, folder: str, subjects: Subjects = None, terms: str | Iterable[str] = "all"
 ) -> DataFrame:
     """Write the rows of the chosen subjects and terms as the table `extract`, and return it read back."""
-    chosen = schedule.where(in_terms(terms) & in_subjects(subjects))
+    chosen = select_terms(schedule, terms).where(in_subjects(subjects))
     with publication(schedule.sparkSession, folder) as draft:
         return draft.write("extract", gather_terms(chosen), by_term=True)

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
-from termgrid.functions.terms import Terms, in_terms
+from termgrid.functions.terms import Terms
 from termgrid.jobs.lookups import LOOKUP_TABLES, write_lookups
 from termgrid.operators import listings
+from termgrid.operators.rooms import RoomChoice
 from termgrid.session import cached, run_together
 from termgrid.sources.snapshots import Draft, Snapshot, publication
-from termgrid.sources.tables import gather_terms
+from termgrid.sources.tables import gather_terms, select_terms
 
 
 def write_rejects(draft: Draft, sections: DataFrame) -> DataFrame:
@@ -19,14 +20,16 @@ def write_rejects(draft: Draft, sections: DataFrame) -> DataFrame:
     return draft.write("rejects", listings.rejects(sections).hint("rebalance"))
 
 
-def _load(draft: Draft, pages: DataFrame, terms: Terms, subjects: Subjects, campus_prefix: str) -> DataFrame:
-    """Parse each term's newest crawl once, write its `schedule` and its `rejects`, and return the schedule.
-
-    Tables that describe an earlier timetable in the same folder are left out of the new snapshot.
-    """
-    for derived in (*LOOKUP_TABLES, "loaded_pages"):
+def _forget_timetable(draft: Draft) -> None:
+    """Leave the tables that describe an earlier timetable in the same folder out of the new snapshot."""
+    for derived in (*LOOKUP_TABLES, "room_use", "rejects", "loaded_crawls", "loaded_pages"):
         draft.outputs.pop(derived, None)
-    newest = listings.latest_crawls(pages.where(in_terms(terms)))
+
+
+def _load(draft: Draft, pages: DataFrame, terms: Terms, subjects: Subjects, campus_prefix: str) -> DataFrame:
+    """Parse each term's newest crawl once, write its `schedule` and its `rejects`, and return the schedule."""
+    _forget_timetable(draft)
+    newest = listings.latest_crawls(select_terms(pages, terms))
     with cached(listings.read_sections(newest, campus_prefix)) as sections:
         rows = gather_terms(listings.timetable_rows(sections.where(in_subjects(subjects))))
         schedule, _ = run_together(
@@ -56,10 +59,19 @@ def publish_snapshot(
     terms: str | Iterable[str] = "all",
     subjects: Subjects = None,
     campus_prefix: str = listings.CAMPUS_PREFIX,
+    rooms: RoomChoice = RoomChoice(),
 ) -> Snapshot:
     """Build the timetable, its rejects and its six lookups aside, then make them current together."""
     with publication(pages.sparkSession, root) as draft:
-        write_lookups(draft, _load(draft, pages, terms, subjects, campus_prefix))
+        write_lookups(draft, _load(draft, pages, terms, subjects, campus_prefix), rooms)
+    return draft
+
+
+def publish_timetable(schedule: DataFrame, root: str, rooms: RoomChoice = RoomChoice()) -> Snapshot:
+    """Make a timetable that is already loaded, and its six lookups over the chosen `rooms`, the current snapshot."""
+    with publication(schedule.sparkSession, root) as draft:
+        _forget_timetable(draft)
+        write_lookups(draft, draft.write("schedule", gather_terms(schedule), by_term=True), rooms)
     return draft
 
 

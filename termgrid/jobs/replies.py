@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators import search
-from termgrid.operators.room_requests import answer_requests, replies_with_windows
+from termgrid.operators.room_booking import book_rooms
+from termgrid.operators.room_requests import Answers, answer_requests, replies_with_windows
+from termgrid.operators.rooms import RoomChoice, observed_terms, room_profile
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
-from termgrid.sources.snapshots import publication
+from termgrid.sources.snapshots import Draft, current_snapshot, publication
 from termgrid.sources.text_files import write_json
 
 ERRORS = {
@@ -26,36 +28,104 @@ def error_text(total: Column | None = None) -> Column:
     return (message if total is None else F.printf(message, total)).alias("error")
 
 
-def reply_to_room_requests(requests: DataFrame, schedule: DataFrame, folder: str) -> DataFrame:
+def _write_room_replies(draft: Draft, answers: Answers, *extra: Column) -> DataFrame:
+    complete = replies_with_windows(answers).select("*", error_text(F.col("total")), *extra)
+    write_json(draft.new_path("room_replies"), complete, keep_nulls=False)
+    return answers.replies
+
+
+def _write_search_replies(
+    draft: Draft, requests: DataFrame, found: DataFrame, schedule: DataFrame, *extra: Column
+) -> DataFrame:
+    courses = materialise(found.select("semester", "code").distinct())
+    meetings = materialise(search.course_meetings(schedule, courses))
+    replies = materialise(search.request_replies(requests, found, meetings))
+    complete = replies.select("*", error_text(), *extra)
+    run_together(
+        draft.spark,
+        partial(write_json, draft.new_path("search_replies"), complete, keep_nulls=False),
+        partial(write_json, draft.new_path("course_meetings"), meetings.select("*", *extra)),
+    )
+    return replies
+
+
+def reply_to_room_requests(
+    requests: DataFrame, schedule: DataFrame, folder: str, rooms: RoomChoice = RoomChoice()
+) -> DataFrame:
     """Write `room_replies`: one JSON reply per request, with its total and ordered windows or with an error."""
-    answers = answer_requests(requests, schedule)
-    complete = replies_with_windows(answers).select("*", error_text(F.col("total")))
     with publication(requests.sparkSession, folder) as draft:
-        write_json(draft.new_path("room_replies"), complete, keep_nulls=False)
-    return answers.replies
+        return _write_room_replies(draft, answer_requests(requests, schedule, room_profile(schedule, *rooms)))
 
 
-def reply_to_searches(requests: DataFrame, schedule: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+def reply_to_searches(
+    requests: DataFrame,
+    schedule: DataFrame,
+    folder: str,
+    strict: bool = False,
+    max_courses: int | None = search.MAX_COURSES,
+) -> DataFrame:
     """Write `search_replies`: one JSON reply per search, with its course codes or with an error.
 
     Many searches find the same courses, so their meetings are written once per term, as `course_meetings`.
     """
-    found = search.found_courses(requests, schedule, strict)
-    courses = materialise(found.select("semester", "code").distinct())
-    meetings = materialise(search.course_meetings(schedule, courses))
-    replies = materialise(search.request_replies(requests, found, meetings))
+    found = search.found_courses(requests, search.search_text(schedule), strict, max_courses)
     with publication(requests.sparkSession, folder) as draft:
-        run_together(
-            draft.spark,
-            partial(write_json, draft.new_path("search_replies"), replies.select("*", error_text()), keep_nulls=False),
-            partial(write_json, draft.new_path("course_meetings"), meetings),
-        )
-    return replies
+        return _write_search_replies(draft, requests, found, schedule)
+
+
+def reply_from_snapshot(
+    root: str,
+    room_requests: DataFrame,
+    search_requests: DataFrame,
+    folder: str,
+    max_courses: int | None = search.MAX_COURSES,
+) -> DataFrame:
+    """Write both kinds of replies from the current snapshot at `root` alone, each with that snapshot's `version`.
+
+    The snapshot is opened once, so all replies agree even if a newer one is published meanwhile. The result has one row
+    per `kind` and request, whose `total` counts the windows or the meetings found.
+    """
+    spark = room_requests.sparkSession
+    snapshot = current_snapshot(spark, root)
+    version, texts = F.lit(snapshot.version).alias("version"), snapshot.read("search_text")
+
+    def rooms(draft: Draft) -> DataFrame:
+        # Each taken slot stands in for a meeting, and a blank row for each term, which may have no timed meetings.
+        taken = snapshot.read("occupancy").join(F.broadcast(snapshot.read("slots")), "i")
+        meetings = taken.unionByName(observed_terms(texts), allowMissingColumns=True)
+        answers = answer_requests(room_requests, meetings, snapshot.read("rooms"), snapshot.read("days"))
+        replies = _write_room_replies(draft, answers, version)
+        return replies.selectExpr("'room' AS kind", "request_id", "status", "total")
+
+    def searches(draft: Draft) -> DataFrame:
+        found = search.found_courses(search_requests, texts, max_courses=max_courses)
+        replies = _write_search_replies(draft, search_requests, found, snapshot.read("schedule"), version)
+        return replies.selectExpr("'search'", "request_id", "status", "n_meetings")
+
+    with publication(spark, folder) as output:
+        room_replies, search_replies = run_together(spark, partial(rooms, output), partial(searches, output))
+    return room_replies.union(search_replies).select("*", version)
+
+
+def write_bookings(
+    requests: DataFrame, schedule: DataFrame, folder: str, rooms: RoomChoice = RoomChoice()
+) -> DataFrame:
+    """Book a room for each request that can have one, write the table `bookings`, and return it read back."""
+    with publication(requests.sparkSession, folder) as draft:
+        return draft.write("bookings", book_rooms(requests, schedule, room_profile(schedule, *rooms)))
 
 
-def search_to_json(schedule: DataFrame, semester: str, keywords: str, folder: str, strict: bool = False) -> DataFrame:
+def search_to_json(
+    schedule: DataFrame,
+    semester: str,
+    keywords: str,
+    folder: str,
+    strict: bool = False,
+    max_courses: int | None = search.MAX_COURSES,
+) -> DataFrame:
     """Run one search, write its meetings in weekly order as `search_results`, and return them."""
-    meetings = search.in_weekly_order(materialise(search.found_meetings(schedule, semester, keywords, strict)))
+    found = search.found_meetings(schedule, semester, keywords, strict, max_courses)
+    meetings = search.in_weekly_order(materialise(found))
     with publication(schedule.sparkSession, folder) as draft:
         write_json(draft.new_path("search_results"), meetings)
     return meetings

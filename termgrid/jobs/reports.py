@@ -5,9 +5,12 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termgrid.operators import workload
+from termgrid.functions.codes import Subjects
+from termgrid.operators import staffing, workload
 from termgrid.operators.calendar import dated_classes
+from termgrid.operators.enrolment import GROWTH_SINCE
 from termgrid.operators.sketches import term_summaries
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
@@ -40,6 +43,27 @@ def workload_reports(
     return reports
 
 
+def staffing_reports(
+    schedule: DataFrame, patterns: DataFrame, folder: str, subjects: Subjects = None, first_term: str | None = None
+) -> dict[str, DataFrame]:
+    """Write the CSV reports offerings, sessional_reliance, staffing_mix and cohort_students for the same subjects.
+
+    The first three start at `first_term`, by default with 2015. A cohort is followed through all years.
+    """
+    lectures = staffing.lecture_sections(schedule, "" if first_term else GROWTH_SINCE, subjects)
+    lectures = lectures.where(F.col("semester") >= (first_term or "")).distinct()
+    classified = materialise(staffing.with_staff_class(lectures, patterns))
+    reports = {
+        "offerings": classified.select("subject", "semester", "code", "title", "instructor", "staff_class").distinct(),
+        "sessional_reliance": staffing.sessional_reliance(classified),
+        "staffing_mix": staffing.courses_by_staff_class(classified),
+        "cohort_students": staffing.cohort_students(schedule, patterns, subjects=subjects),
+    }
+    with publication(schedule.sparkSession, folder) as draft:
+        run_together(draft.spark, *(partial(write_csv, draft.new_path(name), rows) for name, rows in reports.items()))
+    return reports
+
+
 def write_class_calendar(schedule: DataFrame, folder: str) -> DataFrame:
     """Write every dated class as the table `calendar`, and return it read back."""
     with publication(schedule.sparkSession, folder) as draft:

@@ -13,7 +13,7 @@ logger = logging.getLogger(__name__)
 # The ridge penalty. Its fixed part keeps the equations solvable when a feature is constant or repeats another. The
 # other part is shared among the examples, so it steadies a fit to few of them and fades as they grow in number.
 _FIXED_RIDGE = 1e-4
-_SHARED_RIDGE = 0.05
+_SHARED_RIDGE = 1.0
 
 
 def fit(

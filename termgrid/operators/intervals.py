@@ -98,11 +98,11 @@ def most_that_fit(claims: DataFrame, keys: Sequence[str], claimant: str, dated:
     when = ["end_minute", "start_minute", *["dates"] * dated]
     meet = "exists(claim.dates, a -> exists(other.dates, b -> a.first <= b.last AND b.first <= a.last))"
     overlaps = f"exists(kept, other -> claim.start_minute < other.end_minute AND {meet if dated else 'true'})"
-    keep_if_clear = f"aggregate(claims, slice(claims, 1, 0), (kept, claim) -> if({overlaps}, kept, kept || array(claim)))"
+    keep_if_clear = f"(kept, claim) -> if({overlaps}, kept, kept || array(claim))"
     return (
         claims.groupBy(*keys, *when)
         .agg(F.min(claimant).alias(claimant))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(*when, claimant))).alias("claims"))
-        .selectExpr(*keys, f"inline({keep_if_clear})")
+        .selectExpr(*keys, f"inline(aggregate(claims, slice(claims, 1, 0), {keep_if_clear}))")
     )

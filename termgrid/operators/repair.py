@@ -8,8 +8,8 @@ together. Its *parties* are its instructors, its sections and, for a lecture, th
 2. Each room keeps as many of its classes as fit a day. The others move to the smallest free room on the same campus.
 3. A class that leaves most of its room empty moves to the smallest free one, if that is snug.
 
-Classes clash only if their dates meet. A class that moves takes a time and room that are free in every week of the term.
-The whole is a heuristic: the exact problem is NP-hard.
+Classes clash only if their dates meet. A class that moves takes a time and room that are free in every week of the
+term. The whole is a heuristic: the exact problem is NP-hard.
 """
 
 from pyspark.sql import DataFrame

@@ -53,7 +53,8 @@ def _proposals(demands: DataFrame, rooms: DataFrame, bookings: DataFrame, probes
     probed = count_out(planned, "n_probes", "probe").selectExpr(*_DEMAND, "missing", "first + probe AS number")
     free = materialise(not_overlapping(probed.join(rooms, ["pool", "number"]), bookings, ROOM_DAY).drop("number"))
     # Equal rooms are put in an order of the demand's own, so that rival demands seldom propose the same one.
-    return numbered(free, _DEMAND, [*_DEMAND, "room"], by=F.col("size")).where("number < missing").select(*_DEMAND, "room")
+    in_order = numbered(free, _DEMAND, [*_DEMAND, "room"], by=F.col("size"))
+    return in_order.where("number < missing").select(*_DEMAND, "room")
 
 
 def _granted(proposals: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Space planning over all real rooms, to the minute: how many are needed at once, and where a full class could move."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions.labels import building_of, is_full, is_real_room
@@ -61,3 +61,35 @@ def larger_room_options(schedule: DataFrame) -> DataFrame:
         .withColumn("best", F.expr("array_min(filter(options, option -> option.size > size))"))
         .selectExpr(*meeting, "best.room AS new_room", "best.size AS new_size")
     )
+
+
+def inventory_audit(schedule: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Check the timetable against the real rooms: each is "used", "unused", or "unlisted" in the inventory.
+
+    `inferred_seats` is the size that the room finder would assume. Of a room's `n_sections`, `oversold` offered more
+    places than it has `seats` and `overcrowded` took more students. `seat_fill` is their mean share of its seats.
+    """
+    sections = (
+        schedule.where(is_real_room())
+        .groupBy("room", "semester", "crn")
+        .agg(F.max("capacity").alias("capacity"), F.max("actual").alias("actual"))
+        .groupBy("room", "capacity", "actual")
+        .agg(F.count("*").alias("n"))
+    )
+
+    def exceeding(count: str) -> Column:
+        return F.expr(f"if(seats IS NULL, NULL, sum(if({count} > seats, n, 0)))")
+
+    status = "CASE WHEN is_listed IS NULL THEN 'unlisted' WHEN n IS NULL THEN 'unused' ELSE 'used' END AS status"
+    return (
+        inventory.selectExpr("room", "seats", "true AS is_listed")
+        .join(sections, "room", "full")
+        .groupBy("room", F.expr(status), "seats")
+        .agg(
+            F.max("capacity").alias("inferred_seats"),
+            F.expr("coalesce(sum(n), 0) AS n_sections"),
+            exceeding("capacity").alias("oversold"),
+            exceeding("actual").alias("overcrowded"),
+            F.expr("if(seats > 0, sum(n * actual) / (seats * sum(n)), NULL) AS seat_fill"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.codes import subject_of
+from termgrid.functions.codes import Subjects, in_subjects, subject_of
 from termgrid.functions.terms import calendar_year
 from termgrid.operators.enrolment import GROWTH_SINCE, undergraduate_lectures
 from termgrid.operators.matching import wildcard_join
@@ -20,9 +20,11 @@ def listed_instructors(rows: DataFrame, patterns: DataFrame, staff_list: str) ->
     return materialise(matched.select(*_PERSON).distinct())
 
 
-def cohort_students(schedule: DataFrame, patterns: DataFrame, staff_list: str = "cohort") -> DataFrame:
+def cohort_students(
+    schedule: DataFrame, patterns: DataFrame, staff_list: str = "cohort", subjects: Subjects = None
+) -> DataFrame:
     """The students taught per subject and year by the listed instructors. A shared section counts for each of them."""
-    rows = schedule.withColumn("subject", subject_of())
+    rows = schedule.where(in_subjects(subjects)).withColumn("subject", subject_of())
     return (
         rows.groupBy(*_PERSON, "semester", "crn")
         .agg(F.max("actual").alias("actual"))
@@ -32,10 +34,15 @@ def cohort_students(schedule: DataFrame, patterns: DataFrame, staff_list: str =
     )
 
 
-def distinct_offerings(schedule: DataFrame, after: str = GROWTH_SINCE) -> DataFrame:
-    """Who lectured which undergraduate course in which term, for terms that sort after `after`."""
-    lectures = undergraduate_lectures(schedule, since=after).where(F.col("semester") != after)
-    return lectures.select(subject_of().alias("subject"), "semester", "code", "instructor").distinct()
+def lecture_sections(schedule: DataFrame, after: str = GROWTH_SINCE, subjects: Subjects = None) -> DataFrame:
+    """The undergraduate lecture rows of the terms that sort after `after`, with just the columns of the reports."""
+    lectures = undergraduate_lectures(schedule, since=after).where((F.col("semester") != after) & in_subjects(subjects))
+    return lectures.select(subject_of().alias("subject"), "semester", "code", "title", "instructor", "crn", "actual")
+
+
+def distinct_offerings(schedule: DataFrame, after: str = GROWTH_SINCE, subjects: Subjects = None) -> DataFrame:
+    """Who lectured which undergraduate course, under which title, in which term."""
+    return lecture_sections(schedule, after, subjects).drop("crn", "actual").distinct()
 
 
 def with_staff_class(offerings: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -44,7 +51,45 @@ def with_staff_class(offerings: DataFrame, patterns: DataFrame) -> DataFrame:
     return offerings.join(core, _PERSON, "left").fillna({"staff_class": "sessional"})
 
 
-def staffing_mix(schedule: DataFrame, patterns: DataFrame, after: str = GROWTH_SINCE) -> DataFrame:
-    """The number of courses lectured by each class of staff, per subject and term. A course can count in both."""
-    classified = with_staff_class(distinct_offerings(schedule, after), patterns)
+def courses_by_staff_class(classified: DataFrame) -> DataFrame:
     return classified.groupBy("subject", "semester", "staff_class").agg(F.countDistinct("code").alias("courses"))
+
+
+def staffing_mix(
+    schedule: DataFrame, patterns: DataFrame, after: str = GROWTH_SINCE, subjects: Subjects = None
+) -> DataFrame:
+    """The number of courses lectured by each class of staff, per subject and term. A course can count in both."""
+    offerings = lecture_sections(schedule, after, subjects).select(*_PERSON, "semester", "code").distinct()
+    return courses_by_staff_class(with_staff_class(offerings, patterns))
+
+
+def sessional_reliance(classified: DataFrame) -> DataFrame:
+    """How far each course depends on sessionals, from `lecture_sections` that have their staff class.
+
+    `terms_since` counts its terms after the `last_core_term`, and `sessional_share` is the share of its `students` who
+    were in sections without any core instructor. The title is the least one of its latest term.
+    """
+    term = ["subject", "code", "semester"]
+    is_core = F.expr("bool_or(staff_class = 'core') AS is_core")
+    students = (
+        classified.groupBy(*term, "crn")
+        .agg(F.max("actual").alias("n"), is_core)
+        .groupBy(*term)
+        .agg(F.sum("n").alias("students"), F.expr("sum(if(is_core, 0, n)) AS with_sessionals"))
+    )
+    return (
+        classified.groupBy(*term)
+        .agg(F.min("title").alias("title"), F.countDistinct("title", "instructor").alias("offerings"), is_core)
+        .join(students, term)
+        .withColumn("last_core_term", F.expr("max(if(is_core, semester, NULL)) OVER (PARTITION BY subject, code)"))
+        .groupBy("subject", "code")
+        .agg(
+            F.max_by("title", "semester").alias("title"),
+            F.sum("offerings").alias("n_offerings"),
+            F.count("*").alias("n_terms"),
+            F.max("last_core_term").alias("last_core_term"),
+            F.expr("count_if(last_core_term IS NULL OR semester > last_core_term) AS terms_since"),
+            F.sum("students").alias("students"),
+            F.try_divide(F.sum("with_sessionals"), F.sum("students")).alias("sessional_share"),
+        )
+    )

@@ -30,7 +30,8 @@ def _bridges(housed: DataFrame) -> DataFrame:
     guests = outsiders.selectExpr("code", "home AS guest_home", "instructor AS guest", "weight AS guests")
     both_ways = """stack(2, instructor, home, weight, guest, guests, guest, guest_home, guests, instructor, weight)
         AS (instructor, home, weight, guest, guests)"""
-    return tiled_join(materialise(guests), housed, ["code"]).where("home != guest_home").selectExpr(both_ways).distinct()
+    pairs = tiled_join(materialise(guests), housed, ["code"]).where("home != guest_home")
+    return pairs.selectExpr(both_ways).distinct()
 
 
 def _with_two_housemates(bridges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.functions.slots import SLOT_MINUTES
-from termgrid.jobs import replies
+from termgrid.jobs import ingest, replies
 from termgrid.operators import room_finder, room_planning, room_requests, rooms
 from termgrid.sources.scratch import new_folder
 from termgrid.sources.tables import load, load_schedule
@@ -99,3 +99,22 @@ def room_request_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that answer each request, in order."""
     requests, schedule = load(spark, data_dir, "room_requests"), load_schedule(spark, data_dir)
     return room_requests.request_windows(room_requests.answer_requests(requests, schedule))
+
+
+def book_room_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book rooms for the competing requests, earlier ones first, so that no room is given out twice."""
+    requests, schedule = load(spark, data_dir, "room_requests"), load_schedule(spark, data_dir)
+    return replies.write_bookings(requests, schedule, new_folder(spark, "bookings"))
+
+
+def room_inventory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable checked against the real rooms: unlisted and unused rooms, wrong sizes and overcrowding."""
+    return room_planning.inventory_audit(load_schedule(spark, data_dir), load(spark, data_dir, "room_inventory"))
+
+
+def serve_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the timetable for all campuses but without the rooms at number 61, then answer all requests from that."""
+    store = new_folder(spark, "store")
+    ingest.publish_timetable(load_schedule(spark, data_dir), store, rooms.RoomChoice("Campus", exclude=["61%"]))
+    requests = (load(spark, data_dir, name) for name in ("room_requests", "search_requests"))
+    return replies.reply_from_snapshot(store, *requests, new_folder(spark, "replies"))

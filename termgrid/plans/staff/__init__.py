@@ -62,7 +62,7 @@ def cohort_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who lectured each undergraduate course in each term since 2015, and whether they are core staff or sessional."""
-    offerings = staffing.distinct_offerings(load_schedule(spark, data_dir))
+    offerings = staffing.distinct_offerings(load_schedule(spark, data_dir)).drop("title").distinct()
     return staffing.with_staff_class(offerings, load(spark, data_dir, "staff_patterns"))
 
 
@@ -71,6 +71,12 @@ def staffing_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return staffing.staffing_mix(load_schedule(spark, data_dir), load(spark, data_dir, "staff_patterns"))
 
 
+def sessional_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the staffing reports of all subjects, and return the one on how far each course depends on sessionals."""
+    schedule, patterns = load_schedule(spark, data_dir), load(spark, data_dir, "staff_patterns")
+    return reports.staffing_reports(schedule, patterns, new_folder(spark, "staffing"))["sessional_reliance"]
+
+
 def instructor_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every instructor's teaching in weekly order."""
     return instructors.instructor_timetable(load_schedule(spark, data_dir))

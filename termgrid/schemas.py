@@ -1,6 +1,7 @@
 """Declared schemas of the input tables. Nothing in the library infers a schema."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     IntegerType,
@@ -87,6 +88,9 @@ STAFF_PATTERNS = _table(subject=_TEXT, staff_list=_TEXT, name_pattern=_TEXT)
 ENTRY_COURSES = _table(subject=_TEXT, code=_TEXT)
 ACADEMIC_YEARS = _table(semester=_TEXT, academic_year=_TEXT)
 
+# The estates office's list of rooms, one row each. `seats` is null where a room has not been surveyed.
+ROOM_INVENTORY = _table(room=_TEXT, building=_TEXT, seats=_INT, equipment=ArrayType(_TEXT))
+
 TABLES = {
     "class_schedule": SCHEDULE,
     "listing_pages": PAGES,
@@ -98,4 +102,5 @@ TABLES = {
     "staff_patterns": STAFF_PATTERNS,
     "entry_courses": ENTRY_COURSES,
     "academic_years": ACADEMIC_YEARS,
+    "room_inventory": ROOM_INVENTORY,
 }

@@ -15,6 +15,7 @@ from termgrid import schemas
 from termgrid.functions.terms import chosen_terms
 from termgrid.session import portable
 from termgrid.sources import files
+from termgrid.sources.tables import report_left_out
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, semester string"
 
@@ -56,6 +57,8 @@ def scan_pages(spark: SparkSession, folder: str, terms: str | Iterable[str] = "a
     A file whose name is not a number gets the hash of its path as `page_id`.
     """
     present = set(files.list_names(spark, folder))
+    if terms == "all":
+        report_left_out(name.removeprefix("semester=") for name in present)
     term_folders = [_term_folder(folder, term) for term in chosen_terms(terms)]
     term_folders = [path for path in term_folders if path.rpartition("/")[2] in present]
     if term_folders:

@@ -1,12 +1,17 @@
 """Typed Parquet tables, flat or with one folder per term."""
 
+import logging
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from termgrid import schemas
-from termgrid.functions.terms import MAX_TERMS
+from termgrid.functions.terms import MAX_TERMS, Terms, in_terms, standard_terms
 from termgrid.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Spark stores the empty string under this folder name and would read it back as null.
 _EMPTY_TERM_FOLDER = "semester=__HIVE_DEFAULT_PARTITION__"
 
@@ -56,6 +61,18 @@ def term_list(df: DataFrame) -> list[str]:
     return sorted(terms)
 
 
+def select_terms(df: DataFrame, terms: Terms) -> DataFrame:
+    """The rows of the chosen terms. "all" means the standard ones only, so any others are reported."""
+    if terms == "all":
+        report_left_out(term_list(df.where(~in_terms(terms))))
+    return df.where(in_terms(terms))
+
+
+def report_left_out(present: Iterable[str]) -> None:
+    if others := sorted(set(present) - set(standard_terms())):
+        logger.warning('"all" covers the standard terms only; name these to include them: %s', ", ".join(others))
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that land in a folder, or one such file, as a stream."""
     reader = spark.readStream.schema(schema)

@@ -157,4 +157,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ],
         "entry_courses": [{"subject": "CSCI", "code": "CSCI 1060U"}, {"subject": "CHEM", "code": "PHY 1010U"}],
         "academic_years": [{"semester": term, "academic_year": "2015-2016"} for term in ("201509", "201601")],
+        "room_inventory": [
+            {"room": room, "building": "Hall", "seats": seats, "equipment": []}
+            for room, seats in zip([*ROOMS[1:], "HALL UA1350", "TBA", "Attic"], [40, None, 0, 60, 20] * 2)
+        ],
     }

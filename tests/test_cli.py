@@ -4,7 +4,7 @@ import pytest
 
 from termgrid.cli import main
 from termgrid.sources.snapshots import current_snapshot
-from tests.builders import output_json
+from tests.builders import output_json, output_table, row, timetable
 
 
 @pytest.fixture
@@ -36,6 +36,17 @@ def test_from_landed_files_to_answers(spark, run, tmp_path):
     assert {(window["weekday"], window["j"] - window["i"]) for window in windows} == {("F", 3)}
 
 
+def test_choosing_rooms_and_lifting_the_course_limit(spark, run, tmp_path):
+    rows = [row(code=f"ART {n}U", room=f"{60 + n % 2} King St", campus="Downtown") for n in range(120)]
+    timetable(spark, *rows).write.parquet(str(tmp_path / "t"))
+    found = run("free-rooms --schedule ./t --term 201609 --campus downtown --exclude-room 61%")
+    assert "60 King St" in found and "61 King St" not in found
+    run("publish-timetable --schedule ./t --store ./store --room-campus town --exclude-room 60%")
+    assert [room.room for room in output_table(spark, tmp_path / "store", "rooms").collect()] == ["61 King St"]
+    run("search --schedule ./store --lookup-tables ./store --term 201609 --keywords art --max-courses 0 --out ./found")
+    assert len(output_json(spark, tmp_path / "found", "search")) == 120
+
+
 @pytest.mark.parametrize(
     ("line", "written"),
     [
@@ -71,6 +82,8 @@ def test_commands_that_write(run, tmp_path, line, written):
         ("growth --schedule @class_schedule --entry-courses @entry_courses --subjects csci --since 2020", "first_year"),
         ("cohorts --schedule @class_schedule --patterns @staff_patterns", "undergrads"),
         ("staffing --schedule @class_schedule --patterns @staff_patterns", "sessional"),
+        ("staffing --schedule @class_schedule --patterns @staff_patterns --subjects phy", "PHY"),
+        ("audit-rooms --schedule @class_schedule --inventory @room_inventory", "unused"),
         ("edges --schedule @class_schedule", "weight"),
     ],
 )

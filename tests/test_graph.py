@@ -147,7 +147,9 @@ def test_a_course_with_very_many_instructors_is_never_expanded_to_pairs(spark):
 
 def test_triangles_of_two_large_overlapping_courses_are_counted_without_pairs(spark):
     people = spark.range(75_000).selectExpr("id", "concat('Name ', id) AS instructor")
-    members = people.selectExpr("instructor", "explode(array(if(id < 50000, 'A', NULL), if(id >= 25000, 'B', NULL))) AS code")
+    members = people.selectExpr(
+        "instructor", "explode(array(if(id < 50000, 'A', NULL), if(id >= 25000, 'B', NULL))) AS code"
+    )
     counts = triangles.instructor_triangles(members.dropna()).groupBy("degree", "triangles").count()
     in_both = (74_999, comb(74_999, 2) - 25_000**2, 25_000)
     assert sorted(counts.collect()) == [(49_999, comb(49_999, 2), 50_000), in_both]

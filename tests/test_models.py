@@ -95,7 +95,8 @@ def test_final_seats_are_learnt_from_few_sections(spark, sample_dir, caplog, sec
     polls, schedule = load(spark, sample_dir, "seat_polls"), load_schedule(spark, sample_dir)
     usable = final_seats._examples(polls, schedule, predictions.WINTER_2021).orderBy(F.hash("crn")).head(sections)
     few = schedule.where((F.col("semester") != "202101") | F.col("crn").isin([section.crn for section in usable]))
-    score = final_seats.score(final_seats.final_seats(polls, few, predictions.WINTER_2021, predictions.AUTUMN_2021)).first()
+    predicted = final_seats.final_seats(polls, few, predictions.WINTER_2021, predictions.AUTUMN_2021)
+    score = final_seats.score(predicted).first()
     assert score.examples >= 100 and score.model <= score.baseline / 2
     assert "rule of thumb" not in caplog.text
 

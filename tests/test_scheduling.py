@@ -113,7 +113,8 @@ def test_a_cohort_too_large_for_one_block(spark, crowded_dir):
 
 def test_many_cohorts_that_share_an_instructor_take_few_passes(spark, tmp_path, monkeypatch):
     rows = [
-        row(code=f"S{cohort} 1{n:03}U", instructor="TBA" if n else "Ann Ash") for cohort in range(100) for n in range(101)
+        row(code=f"S{cohort} 1{n:03}U", instructor="TBA" if n else "Ann Ash")
+        for cohort, n in product(range(100), range(101))
     ]
     data_dir, place, passes = write_tables(tmp_path, {"class_schedule": rows}), exams._place_ready_courses, []
     monkeypatch.setattr(exams, "_place_ready_courses", lambda *arguments: passes.append(1) or place(*arguments))
@@ -156,7 +157,9 @@ def test_a_repaired_timetable_has_no_clashes(repairs, any_dir):
         for m in (m for m in result if m[f"{prefix}room"]):
             for holder in [("room", m[f"{prefix}room"]), ("section", m["crn"]), *staff[meeting_key(m)]]:
                 days[m["semester"], m[f"{prefix}weekday"], holder].append(placed(m, prefix))
-        return {time["id"] for times in days.values() for pair in combinations(times, 2) if clash(*pair) for time in pair}
+        return {
+            time["id"] for times in days.values() for pair in combinations(times, 2) if clash(*pair) for time in pair
+        }
 
     before = clashing_classes("")
     assert before and not clashing_classes("new_")

@@ -2,7 +2,8 @@
 
 import csv
 import io
-from itertools import product
+from itertools import combinations, product
+from random import Random
 
 import pytest
 
@@ -136,7 +137,7 @@ def test_identities_need_a_matching_name_and_supporting_history(spark):
     for record in identity.resolve_identities(schedule, people).collect():
         groups.setdefault((record.person_id, record.person_name), set()).add(record.name)
     assert {name: names for (_, name), names in groups.items() if len(names) > 1} == {
-        "A. Ash": {"Ann Ash", "ANN  ASH", "Ann B. Ash", "Ash Ann", "A. Ash"},
+        "Ann B. Ash": {"Ann Ash", "ANN  ASH", "Ann B. Ash", "Ash Ann", "A. Ash"},
         "Elo DOak": {"Élo D'Oak", "Elo DOak"},
         "Bo J. Birch": {"Bo Birch", "Bo J. Birch"},
         "Yew Eve": {"Yew Eve", "Yew Eve (on leave)"},
@@ -145,6 +146,56 @@ def test_identities_need_a_matching_name_and_supporting_history(spark):
     assert len(groups) == 13
 
 
+def test_different_addresses_veto_a_merge_also_through_a_chain(spark):
+    schedule = timetable(
+        spark, *(row(instructor=name) for name in ("Lee Kim", "KIM LEE", "L. Kim", "Jo Elm", "JO ELM"))
+    )
+    entries = [("Lee", "Kim", "lee@staff.example"), ("Kim", "Lee", "kim@staff.example")]
+    entries += [("Jo A.", "Elm", "a@staff.example"), ("Elm", "Jo", "b@staff.example")]
+    groups = {}
+    for record in identity.resolve_identities(schedule, roster_of(spark, *entries)).collect():
+        groups.setdefault(record.person_id, set()).add(record.name)
+    expected = [{"Lee Kim"}, {"Kim Lee", "KIM LEE"}, {"L. Kim"}, {"Jo A. Elm"}, {"Elm Jo"}, {"Jo Elm", "JO ELM"}]
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected))
+
+
+def test_precision_and_recall_among_namesakes(spark):
+    random, words = Random(2), [
+        first + last for first in ("Ka", "Lo", "Mi", "Nu", "Pe") for last in ("ra", "si", "to", "vu")
+    ]
+    truth, entries, rows = {}, [], []
+    for person, (first, last) in enumerate(random.sample([(a, b) for a, b in product(words, words) if a != b], 150)):
+        entries.append((first, last, f"{person}@staff.example"))
+        spellings = [f"{first} {last}".upper(), f"{first}  {last}", f"{first} Q. {last}", f"{first} {last} (on leave)"]
+        for name in [f"{first} {last}", *random.sample(spellings, 2)]:
+            truth[name] = person
+            rows.append(row(code=f"S{person % 4} 1U", instructor=name))
+    records = identity.resolve_identities(timetable(spark, *rows), roster_of(spark, *entries)).collect()
+    same = {(a, b) for a, b in combinations(records, 2) if truth[a.name] == truth[b.name]}
+    merged = {(a, b) for a, b in combinations(records, 2) if a.person_id == b.person_id}
+    assert merged <= same and len(merged) >= 0.85 * len(same)
+
+
+def test_staffing_reports_cover_the_chosen_subjects_and_terms(spark, week, tmp_path):
+    kinds = product(("CSCI", "MATH"), ("core", "cohort"))
+    lists = [{"subject": subject, "staff_list": kind, "name_pattern": "%birch"} for subject, kind in kinds]
+    schedule = week.union(timetable(spark, *(row(semester=term, code="MATH 1010U") for term in ("201601", "201701"))))
+    reports.staffing_reports(
+        schedule, frame(spark, "staff_patterns", lists), str(tmp_path), "math", first_term="201609"
+    )
+
+    def lines(name):
+        return sorted(line for part in output_files(spark, tmp_path, name) for line in part[1:])
+
+    assert lines("offerings") == [
+        "MATH,201609,MATH 1010U,Calculus,Bo Birch,core",
+        "MATH,201701,MATH 1010U,Programming,Ann Ash,sessional",
+    ]
+    assert lines("sessional_reliance") == ["MATH,MATH 1010U,Programming,2,2,201609,1,200,0.45"]
+    assert lines("staffing_mix") == ["MATH,201609,core,1", "MATH,201701,sessional,1"]
+    assert lines("cohort_students") == ["MATH,2016,110"]
+
+
 def test_identities_on_the_sample_follow_the_words_of_the_name(spark, sample_dir):
     records = dicts(queries.instructor_identity_resolution(spark, sample_dir))
     pairs = {(r["person_id"], frozenset(w for w in r["name"].lower().split() if w[1:] != ".")) for r in records}

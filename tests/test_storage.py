@@ -82,6 +82,36 @@ def test_replacing_terms_keeps_the_others_and_can_empty_one(spark, tmp_path):
     assert sorted(bag(snapshot.read("t"), "semester", "crn").elements()) == [("", "b"), ("1", "a"), ("3", "40001")]
 
 
+def test_amendments_apply_in_order_also_once_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "AMENDMENTS_PER_MERGE", 2)
+
+    def rows(*entries):
+        return spark.createDataFrame(entries, "semester string, key string, value int")
+
+    draft = Draft(spark, str(tmp_path))
+    draft.amend("t", ["1", "2"], rows(("1", "a", 0), ("1", None, 0), ("1", "kept", 0), ("2", "a", 0)))
+    changes = [
+        ([("1", "a", 1), ("1", "b", 1)], [("1", "a")]),
+        ([("1", "a", 2), ("2", "b", 2)], [("1", None)]),
+        ([("1", None, 3)], [("1", "b"), ("2", "a")]),
+        ([("1", "c", 4)], []),
+        ([("1", "c", 5)], [("1", "c")]),
+    ]
+    for added, removed in changes:
+        draft.amend("t", ["1", "2"], rows(*added), rows(*((*key, 0) for key in removed)).drop("value"))
+    draft.replace_terms("t", rows(("2", "a", 9)), ["2"])
+    draft.publish()
+    snapshot = current_snapshot(spark, str(tmp_path))
+    expected = [("1", "kept", 0), ("1", "a", 1), ("1", "a", 2), ("1", None, 3), ("1", "c", 5), ("2", "a", 9)]
+    assert sorted(snapshot.read("t").collect(), key=lambda entry: entry.value) == expected
+    assert len(snapshot.folders()) == 4
+
+
+def test_all_reports_the_terms_that_it_leaves_out(spark, tmp_path, caplog):
+    assert exports.extract_subjects(timetable(spark, row(), row(semester="202105")), str(tmp_path)).count() == 1
+    assert "202105" in caplog.text
+
+
 def test_superseded_files_are_listed_but_never_removed(spark, week, tmp_path):
     root = str(tmp_path)
     exports.extract_subjects(week, root)
