@@ -44,19 +44,25 @@ def article_blocks(page: str, wrapper: Term | None) -> list[str]:
     root = _weigh(own, wrapper or own, own, with_records=False)
     if not any(holder.tag != "h1" and not _is_links(holder, text.known) for holder, text in root.texts()):
         root = _weigh(own, wrapper or own, own, with_records=True)
-    body = [text for part in _body(root) for text in part.texts()]
+    body = list(_body(root).texts())
     if not body:
         return []
     main = max((text for _, text in body), key=lambda text: text.weight).known
     blocks = dict(block for holder, text in body for block in _content(holder, text, main))
     if blocks and not any(holder.tag == "h1" for holder, _ in body):
-        everything = sorted((*block, holder.tag) for holder, text in root.texts() for block in _content(holder, text, main))
-        first = min(blocks)
-        headline = max((place for place, _, tag in everything if tag == "h1" and place < first), default=first)
-        blocks |= {place: text for place, text, _ in everything if headline <= place < first}
+        blocks |= _lead_in(root, main, min(blocks))
     return [blocks[place] for place in sorted(blocks)]
 
 
+def _lead_in(root: _Part, main: Term, body_start: int) -> dict[int, str]:
+    """The blocks from the last headline before the body up to it, or else a heading that stands right before it."""
+    blocks = ((*block, holder.tag) for holder, text in root.texts() for block in _content(holder, text, main))
+    before = sorted(block for block in blocks if block[0] < body_start)
+    headlines = [place for place, _, tag in before if tag == "h1"]
+    openings = headlines or [place for place, _, tag in before[-1:] if tag == "h2"]
+    return {place: text for place, text, _ in before if openings and place >= openings[-1]}
+
+
 def _weigh(term: Term, known: Term, page: Term, with_records: bool) -> _Part:
     """Align a term with what is known of it, leaving out the furniture inside."""
     if term.tag == TEXT:
@@ -89,24 +95,33 @@ def _is_record(known: Term) -> bool:
     """A box that repeats and has a short line, such as a name, that is no heading: a reader comment or a teaser."""
     if known.tag not in ("div", "article") or known.occurrences == known.pages or len(known.children) < 2:
         return False
-    lines = [child for child in known.children if child.occurrences == known.occurrences and child.tag not in ("h2", "h3")]
+    lines = [
+        child for child in known.children if child.occurrences == known.occurrences and child.tag not in ("h2", "h3")
+    ]
     is_signed = any(_chars(line) < MAX_SIGNATURE_CHARS * line.occurrences for line in lines)
     return is_signed and not any(part.tag == "h1" for part in known.walk())
 
 
-def _body(region: _Part) -> list[_Part]:
-    """Descend into the most appealing box, until the region is an article element or has prose of its own."""
+def _body(region: _Part) -> _Part:
+    """Descend into the most appealing box, until the region is marked as a whole article or has prose of its own."""
     while region.parts and region.term.tag != "article":
         best = max(region.parts, key=lambda part: part.appeal() * (part.term.tag != "h1"))
-        prose = sum(part.weight for part in region.parts if part.term.tag in PROSE_TAGS and part.term.tag != "h1")
-        if best.term.tag in PROSE_TAGS or (prose > MIN_PROSE_SHARE * best.appeal() and best.term.tag != "article"):
+        prose = [part for part in region.parts if part.term.tag in PROSE_TAGS and part.term.tag != "h1"]
+        has_prose = sum(part.weight for part in prose) > MIN_PROSE_SHARE * best.appeal()
+        is_titled = region.term.role == ARTICLE and any(part.term.tag == "h1" for part in region.parts)
+        if best.term.tag in PROSE_TAGS or ((has_prose or is_titled) and best.term.tag != "article"):
             break
-        # Boxes of the same class are one body that something, often an advert, has interrupted.
-        alike = [part for part in region.parts if part.term.label == best.term.label]
-        if len(alike) > 1 and "." in best.term.label:
-            return alike
+        # Sections, and boxes of one class, are one body that headings or adverts interrupt.
+        alike = [part for part in region.parts if part is best or _same_kind(part.term, best.term)]
+        if len(alike) > 1 or (best.term.repeated and prose):
+            return region._replace(parts=alike + prose)
         region = best
-    return [region]
+    return region
+
+
+def _same_kind(first: Term, second: Term) -> bool:
+    name, other = (term.label.partition(">")[0] for term in (first, second))
+    return name == other and ("." in name or name == "section")
 
 
 def _is_constant(known: Term) -> bool:
@@ -114,7 +129,8 @@ def _is_constant(known: Term) -> bool:
 
 
 def _is_links(holder: Term, known: Term) -> bool:
-    return known.link_chars > MAX_LINK_SHARE * known.chars and holder.tag != "h1" and holder.label not in ("h2", "h3", "p")
+    is_prose = holder.tag == "h1" or holder.label in ("h2", "h3", "p")
+    return not is_prose and known.link_chars > MAX_LINK_SHARE * known.chars
 
 
 def _content(holder: Term, text: _Part, main: Term) -> list[tuple[int, str]]:
@@ -125,7 +141,7 @@ def _content(holder: Term, text: _Part, main: Term) -> list[tuple[int, str]]:
     known = text.known
     if _is_links(holder, known):
         return []
-    if holder.tag == "h1" or _is_constant(main) or known.pages < max(MIN_AGREEING_PAGES, main.pages / 2):
+    if _is_constant(main) or known.pages < max(MIN_AGREEING_PAGES, main.pages / 2):
         return text.term.blocks
     is_boxed = holder.tag == "div" or holder.label.startswith("p.")
     if is_boxed and known.variety() < MIN_RELATIVE_VARIETY * main.variety():

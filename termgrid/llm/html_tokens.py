@@ -15,8 +15,8 @@ ARTICLE, FURNITURE, PLAIN = "article", "furniture", ""
 
 # Groups of HTML elements, and the open elements that a start tag ends. Any other block ends just a paragraph.
 BLOCKS = frozenset(
-    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer form
-    h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table td th tr ul""".split()
+    """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table td th tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = "script|style|title|textarea|noscript|template|iframe|select|button|svg"
@@ -33,10 +33,11 @@ IMPLIED_ENDS = {
 # A name with a qualifier, like "has-sidebar", marks neither.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies crumbs disqus foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright crumbs discussion disqus foot footer gdpr
+    masthead menu modal nav navbar navigation newsletter notice pager pagination popular popup promo rail recommended
+    related replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
+    topbar trending widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -72,7 +73,7 @@ class Text(NamedTuple):
 
 def tokens(page: str) -> Iterator[Start | Text | None]:
     """The page's starts, texts and ends (as None). Texts are decoded, and their white space is collapsed."""
-    open_blocks, n_open = [], defaultdict(int)
+    open_blocks, in_article, n_open = [], [False], defaultdict(int)
     for text, link_chars, is_end, tag, attributes in _blocks(page):
         if text:
             yield Text(text, min(link_chars, len(text)))
@@ -81,9 +82,11 @@ def tokens(page: str) -> Iterator[Start | Text | None]:
         stay_open, ended = n_open[tag] - 1, IMPLIED_ENDS.get(tag, ("p",))
         while open_blocks and (0 <= stay_open < n_open[tag] if is_end else open_blocks[-1] in ended):
             n_open[open_blocks.pop()] -= 1
+            in_article.pop()
             yield None
         if not is_end:
-            yield _start(tag, attributes, in_article=n_open["article"] + n_open["main"] > 0)
+            yield (start := _start(tag, attributes, in_article[-1]))
+            in_article.append(in_article[-1] or start.role == ARTICLE)
             open_blocks.append(tag)
             n_open[tag] += 1
     yield from [None] * len(open_blocks)
@@ -119,14 +122,17 @@ def _start(tag: str, attribute_text: str, in_article: bool) -> Start:
     if tag not in _TELLING_TAGS and not _TELLING_ATTRIBUTES.search(attribute_text):
         return Start(tag, tag, PLAIN)
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-    names = [name for attribute in ("class", "id", "role", "itemprop") for name in attributes.get(attribute, "").split()]
+    names = [
+        name for attribute in ("class", "id", "role", "itemprop") for name in attributes.get(attribute, "").split()
+    ]
     words = {tag}
     for name in names:
         found = [word.lower() for word in _NAME_WORDS.findall(name)]
         if QUALIFIERS.isdisjoint(found) and not _GENERATED_NAME.search(name):
             words.update(found)
     is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
-    if is_hidden or tag in FURNITURE_TAGS or words & FURNITURE_WORDS or ("header" in words and not in_article):
+    is_site_header = "header" in words and not in_article and not words & (ARTICLE_WORDS - {"main"})
+    if is_hidden or is_site_header or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
         role = FURNITURE
     else:
         role = ARTICLE if words & ARTICLE_WORDS else PLAIN

@@ -31,8 +31,9 @@ EDGE_TEXTS = 4
 class Term:
     """An element with the sequence of terms inside it, or a text, and what the aligned pages showed there.
 
-    A repeated group is a term that is `repeated`, and the terms after it that are `joined` to it. A text keeps the least
-    hashes of its values as a `sample` to tell how varied it is, and as `constants` those that no page contradicted.
+    A repeated group is a term that is `repeated`, and the terms after it that are `joined` to it. A text keeps the
+    least hashes of its values as a `sample` to tell how varied it is, and as `constants` those that no page
+    contradicted.
     """
 
     tag: str
@@ -61,8 +62,8 @@ class Term:
 
     def variety(self) -> float:
         """The share of a text's occurrences that differ, estimated from its least hashes."""
-        distinct = len(self.sample) if len(self.sample) < SAMPLED_TEXTS else SAMPLED_TEXTS * 2**32 / (self.sample[-1] + 1)
-        return min(distinct / self.occurrences, 1)
+        sampled_share = 1 if len(self.sample) < SAMPLED_TEXTS else (self.sample[-1] + 1) / 2**32
+        return min(len(self.sample) / sampled_share / self.occurrences, 1)
 
 
 def text_hash(text: str) -> int:
@@ -70,7 +71,7 @@ def text_hash(text: str) -> int:
 
 
 def page_wrapper(page: str, keep_blocks: bool = False) -> Term:
-    """The wrapper of a single page. With `keep_blocks`, each text also lists its values with their place in the page."""
+    """The wrapper of a single page. With `keep_blocks`, each text also lists its values and their places."""
     path, flattened = [Term("body", "body")], 0
     for place, token in enumerate(tokens(page)):
         if isinstance(token, Text):

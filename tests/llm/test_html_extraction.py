@@ -19,7 +19,7 @@ LAYOUTS = {
     "semantic": """<header><h1>The Daily Example</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1>
         </header>{body}<aside>{advert}</aside>{rest}<footer>Share this</footer></article><section id=comments>{comments}
         </section></main><form><label>Mail</label><button>Go</button></form><footer>&copy; Example</footer>""",
-    "classes": """<div class="wrap has-sidebar"><div class=topMenu>{menu}</div><div class=cookie-bar>We use cookies</div>
+    "classes": """<div class="wrap has-sidebar"><div class=topMenu>{menu}</div><div class=cookie-bar>Cookies!</div>
         <div class=post><h1>{title}</h1><div class=text>{body}</div><div class=ad>{advert}</div><div class=text>{rest}
         </div></div><div class=comments>{comments}</div><div id=sidebar><p>{teaser}</p></div></div>""",
     "opaque": """<div class=k1>{menu}</div><div class=k2><p>This site stores small files on your device, and by reading
@@ -28,10 +28,14 @@ LAYOUTS = {
         {comments}</div></div><div class=k7>{advert}</div>""",
     "remarks_inside": """<div>{menu}</div><div class=a><h1>{title}</h1>{body}{rest}<div class=b><h3>Responses</h3>
         {comments}</div><div class=c><h3>See also</h3><ul><li><a href=x>{teaser}</a></ul></div></div>""",
-    "flat": """<div>{menu}</div><h1>{title}</h1><div class=x>{advert}</div><div>{body}{rest}</div><div>{comments}</div>""",
+    "flat": """<div>{menu}</div><h1>{title}</h1><div class=x>{advert}</div><div>{body}{rest}</div>
+        <div>{comments}</div>""",
+    "sections": """<div id=main-wrap><header><h1>The Daily Example</h1>{menu}</header><div><h2>{title}</h2><section>
+        {body}</section><div class=promo>{advert}</div><section>{rest}</section></div></div>""",
     "table": """<FORM action=x><TABLE><TR><TD colspan=2>The Daily Example<TR><TD>{menu}<TD><H1>{title}</H1>{body}{rest}
         <TD><div>{advert}</div><TR><TD>All rights reserved</TABLE></FORM>""",
 }
+SCRAPS = '< > </ <p> </p> <div> </div> <li> <a <!-- <script> " = a b &'.split()
 
 
 def site_page(layout, seed):
@@ -104,7 +108,7 @@ def test_a_single_page(page, blocks):
     assert article_blocks(page, None) == blocks
 
 
-@given(st.lists(st.lists(st.sampled_from("< > </ <p> </p> <div> </div> <li> <a <!-- <script> \" = a b &".split())), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(SCRAPS)), min_size=1))
 @settings(deadline=None)
 def test_any_soup_of_markup_gives_trimmed_blocks(soups):
     pages = [" ".join(soup) for soup in soups]
@@ -132,7 +136,9 @@ def test_hosts_with_several_templates_and_odd_rows(spark, max_broadcast_bytes):
     long = [prose(seed, 20) for seed in range(20_000)]
     cases += [(None, None, ""), ("::", "", ""), ("https://long.example", "<p>".join(long), "\n".join(long))]
     rows = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
-    pages = with_clashing(table(spark, "pages", [(n, url, page) for n, (url, page, _) in rows]), "text host wrapper n_chars")
+    pages = with_clashing(
+        table(spark, "pages", [(n, url, page) for n, (url, page, _) in rows]), "text host wrapper n_chars"
+    )
     extracted = html_extraction.extract_main_text(pages, max_broadcast_bytes=max_broadcast_bytes).collect()
     expected = Counter((n, url, text, len(text)) for n, (url, _, text) in rows)
     assert [row[:2] for row in expected - Counter(extracted)] == [] and len(extracted) == len(rows)
@@ -141,7 +147,9 @@ def test_hosts_with_several_templates_and_odd_rows(spark, max_broadcast_bytes):
 def test_the_sample_s_articles(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
     expected = {row["page_id"]: article(row["html"]) for row in read_rows(sample_dir, "pages")}
     assert {row.page_id: row.text for row in queries.page_texts(spark, sample_dir).collect()} == expected
