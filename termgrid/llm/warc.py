@@ -20,7 +20,7 @@ from termgrid.llm.task_files import locate, new_output_folder, whole_file
 from termgrid.llm.text_arrays import CHUNK_BYTES, chunks, weighted_ranges
 from termgrid.llm.warc_chains import chain_exits, on_chain, reachable
 from termgrid.llm.warc_format import Split, encode_record
-from termgrid.operators.skew import spread
+from termgrid.operators.skew import join_summary, spread
 from termgrid.sources import files
 
 MIN_REVISIT_BYTES = 1000
@@ -129,10 +129,10 @@ def archived_pages(records: DataFrame) -> DataFrame:
         )
     )
     responses = captures.where("record_type = 'response'")
-    originals = responses.selectExpr("response_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
+    originals = responses.selectExpr("response_id", "payload_bytes", "payload_digest", "page_id AS refers_to")
     revisits = captures.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     return (
-        revisits.join(originals.hint("rebalance"), "response_id", "left")
+        join_summary(revisits, originals.distinct(), "response_id", "left")
         .unionByName(responses, allowMissingColumns=True)
         .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
     )
@@ -198,7 +198,6 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 place = {"file": row["file"], "offset": offset, "length": successor - offset}
                 records.append(place | record._asdict() | {"record_type": record.fields.get("warc-type")})
             yield pa.RecordBatch.from_pylist(records, _RECORDS)
-        chain_end = int(spans[-1, 1]) if len(spans) else row["offset"]
-        if chain_end < row["end"]:
-            rest = {"file": row["file"], "offset": chain_end, "length": row["size"] - chain_end}
+        if not len(spans):
+            rest = {"file": row["file"], "offset": row["offset"], "length": row["size"] - row["offset"]}
             yield pa.RecordBatch.from_pylist([rest | {"record_type": UNREADABLE}], _RECORDS)
