@@ -62,9 +62,9 @@ def expand_conversations(
     that one is an extra row with an empty mask and `has_target` false, so no turn is lost; a trainer filters it out.
 
     A null role or text is empty. Rows are ordered by turn, nulls last, then by role and text; a repeated row is a
-    repeated turn. Rows without `conv_id` form one conversation. Other columns are ignored, and no rows give no examples.
-    Texts are never cut. A conversation must fit in one row, as its last example does; its examples, whose total size
-    grows with the square of its turns, are shared among tasks.
+    repeated turn. Rows without `conv_id` form one conversation. Other columns are ignored, and no rows give no
+    examples. Texts are never cut. A conversation must fit in one row, as its last example does; its examples, whose
+    total size grows with the square of its turns, are shared among tasks.
     """
     turn = F.struct(
         F.isnull("turn"), "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))

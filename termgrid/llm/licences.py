@@ -15,7 +15,7 @@ from termgrid.operators.skew import join_summary
 
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 100_000
 
 # The names of licence files, the words without which a passage states no licence, and the comments of source code.
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?\z"
@@ -36,15 +36,16 @@ def scan_licences(
     is NOASSERTION, and shields its directory from the licences above. Any licence outranks "all rights reserved", which
     many licences contain; then the higher cosine wins, and then the first licence and path in sort order.
 
-    Notices are looked for in the whole text, however long. A null or empty text states nothing. A null path is a file at
-    the top, and the rows without `repo` are one repository. Repeated rows and null ids are returned as they are, other
-    columns are ignored, and an empty table gives an empty result.
+    Notices are looked for in the whole text, however long. A null or empty text states nothing. A null path is a file
+    at the top, and the rows without `repo` are one repository. Repeated rows and null ids are returned as they are,
+    other columns are ignored, and an empty table gives an empty result.
     """
     described = stored(files.select("doc_id", "repo", "path", _directory(), _is_licence_file(), _passages()))
     file = F.struct("doc_id", "repo", "path").alias("file")
     mentions = described.select(file, F.explode("passages").alias("passage"))
     matches = stored(match_templates(mentions.select("passage").distinct(), templates, min_cosine))
-    statements = mentions.join(matches, "passage").groupBy("file").agg(F.min(_statement(F.col("file.path"))).alias("own"))
+    prevailing = F.min(_statement(F.col("file.path"))).alias("own")
+    statements = join_summary(mentions, matches, "passage").groupBy("file").agg(prevailing)
     unrecognised = F.expr(f"named_struct('tier', 2, 'distance', 1D, 'licence', '{UNRECOGNISED}', 'stated_in', path)")
     stated = stored(
         described.select(file, "directory", "is_licence_file", "path")
@@ -52,10 +53,10 @@ def scan_licences(
         .withColumn("own", F.coalesce("own", F.when(F.col("is_licence_file"), unrecognised)))
     )
     applies = F.coalesce("own", "inherited")
-    return stated.join(broadcast_within(stored(_inherited(stated)), BROADCAST_ROWS // 5), "directory", "left").select(
+    return stated.join(broadcast_within(stored(_inherited(stated)), BROADCAST_ROWS), "directory", "left").select(
         "file.*",
         applies["licence"].alias("licence"),
-        F.expr("CASE WHEN own IS NOT NULL THEN 'own' WHEN inherited IS NULL THEN 'none' ELSE 'inherited' END AS origin"),
+        F.when(F.isnotnull("own"), "own").when(F.isnull("inherited"), "none").otherwise("inherited").alias("origin"),
         applies["stated_in"].alias("stated_in"),
         F.round(1 - applies["distance"], 6).alias("score"),
     )
@@ -97,10 +98,10 @@ def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], m
 def _term_frequencies(passages: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of hashed `term` and damped `tf`. Copyright holders are left out, and version 2.0 is version 2."""
     plain = F.regexp_replace(F.regexp_replace(F.lower("passage"), _HOLDER, " "), r"(?<=\d)\.0\b", "")
-    terms = "concat(transform(words, word -> xxhash64(word)), transform(words, (word, at) -> xxhash64(word, get(words, at + 1))))"
+    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
     return (
         passages.select(*keys, F.explode(F.array(F.regexp_extract_all(plain, F.lit(_TERM), 0))).alias("words"))
-        .selectExpr(*keys, f"explode(slice({terms}, 1, greatest(2 * size(words) - 1, 0))) AS term")
+        .selectExpr(*keys, f"explode(transform(words, word -> xxhash64(word)) || {pairs}) AS term")
         .groupBy(*keys, "term")
         .agg((1 + F.ln(F.count("*"))).alias("tf"))
     )
@@ -112,8 +113,8 @@ def _is_licence_file() -> Column:
 
 def _directory() -> Column:
     """The repository and the names of the folders above the file. As a struct it joins on a null repository too."""
-    folders = "filter(split(regexp_replace(coalesce(path, ''), r'(^|/)[^/]*+\\z', ''), '/'), name -> name NOT IN ('', '.'))"
-    return F.struct("repo", F.expr(folders).alias("folders")).alias("directory")
+    folders = F.regexp_extract_all(F.coalesce("path", F.lit("")), F.lit("(?<![^/])([^/]++)/"))
+    return F.struct("repo", F.array_remove(folders, ".").alias("folders")).alias("directory")
 
 
 def _passages() -> Column:
@@ -140,12 +141,13 @@ def _statement(path: Column) -> Column:
 
 
 def _inherited(stated: DataFrame) -> DataFrame:
-    """For each `directory`, the statement of the licence files in its nearest ancestor that has any, itself included."""
-    declared = stated.where("is_licence_file").groupBy(F.col("directory").alias("ancestor")).agg(F.min("own").alias("own"))
+    """For each `directory`, the statement of its nearest ancestor that has licence files, itself included."""
+    declared = stated.where("is_licence_file").groupBy("directory").agg(F.min("own")).toDF("ancestor", "own")
     ancestors = (
         stated.select("directory")
         .distinct()
         .withColumn("depth", F.expr("explode(sequence(0, size(directory.folders)))"))
         .withColumn("ancestor", F.expr("struct(directory.repo AS repo, slice(directory.folders, 1, depth) AS folders)"))
     )
-    return join_summary(ancestors, declared, "ancestor").groupBy("directory").agg(F.max_by("own", "depth").alias("inherited"))
+    nearest = F.max_by("own", "depth").alias("inherited")
+    return join_summary(ancestors, declared, "ancestor").groupBy("directory").agg(nearest)

@@ -34,4 +34,5 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], ranks: Mapping[str, floa
     reached = F.sum("weight").over(group.orderBy("bucket")) / F.sum("weight").over(group)
     middle = F.pow(F.lit(GROWTH), "bucket") * (1 - RELATIVE_ERROR)
     picks = (F.min(F.when(F.col("reached") >= rank, middle)).alias(name) for name, rank in ranks.items())
-    return merge(sketches, keys).withColumn("reached", reached).groupBy(*keys).agg(F.sum("weight").alias("weight"), *picks)
+    ranked = merge(sketches, keys).withColumn("reached", reached)
+    return ranked.groupBy(*keys).agg(F.sum("weight").alias("weight"), *picks)

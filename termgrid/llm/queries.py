@@ -63,7 +63,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures of every document, and whether it passes the thresholds of its language and source."""
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = quality.assess_quality(load(spark, data_dir, "documents"))
-    return verdicts.select("doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    return verdicts.select(
+        "doc_id", *measures, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")
+    )
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

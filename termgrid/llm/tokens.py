@@ -87,7 +87,7 @@ class WordEncoder(TextEncoder):
         return tuple(map(np.concatenate, zip(*encoded)))
 
     def _encode_line(self, line: str) -> tuple[np.ndarray, np.ndarray]:
-        """Words that each end in a space. One call encodes them all, unless one holds the separator put between them."""
+        """Words that each end in a space. One call encodes them all, unless one holds the separator."""
         ids, _ = self._encode_each([line.replace(" ", _SEPARATOR)])
         ends = np.flatnonzero(ids[:, None] == self.separator_ids)
         if len(ends) != line.count(" "):
@@ -103,5 +103,5 @@ def _bare_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     lasts = starts + sizes - 1
     has_mark = _IS_MARK[octets[lasts]] & _IS_LETTER[octets[lasts - 1]]
     after = np.flatnonzero(has_mark) + 1
-    marks_per_text = np.bincount(owners(counts)[has_mark], minlength=len(counts))
-    return octets, np.insert(starts, after, lasts[has_mark]), np.insert(sizes - has_mark, after, 1), counts + marks_per_text
+    counts = counts + np.bincount(owners(counts)[has_mark], minlength=len(counts))
+    return octets, np.insert(starts, after, lasts[has_mark]), np.insert(sizes - has_mark, after, 1), counts

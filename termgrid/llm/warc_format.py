@@ -22,7 +22,7 @@ _READ_AHEAD = 1 << 16
 
 
 class Record(NamedTuple):
-    """A record's header fields by lower-case name, and its block, from which the head of an HTTP message is split off."""
+    """A record's header fields by lower-case name, and its block, split into any HTTP head and the payload."""
 
     fields: dict[str, str]
     http_head: str | None
@@ -31,7 +31,9 @@ class Record(NamedTuple):
 
 def encode_record(fields: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
     """Null fields are left out. Line breaks in a value are percent-encoded, so that it cannot add fields of its own."""
-    lines = (f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None)
+    lines = (
+        f"{name}: {value}" for name, value in {**fields, "Content-Length": len(block)}.items() if value is not None
+    )
     header = "\r\n".join(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)
     record = b"".join([VERSION_LINE, header.encode(), BLANK_LINE, block, BLANK_LINE])
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP)

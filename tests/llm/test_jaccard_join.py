@@ -29,7 +29,8 @@ def tangled_texts():
     texts = [edited(prose(seed, 30 * seed), random.randint(0, 3), random) for seed in (2, 3, 4) for _ in range(14)]
     texts += [" ".join(chain[start : start + random.randint(44, 52)]) for start in range(0, 150, 4)]
     texts += [f"{prose(5, 60)} {prose(10 + extra, extra)}" for extra in range(0, 30, 3)]
-    texts += [" ".join(words[:count]) for count in (4, 5, 6, 7, 8, 10, 12)] + ODD_TEXTS * 2 + [prose(6, 40).upper(), prose(6, 40)]
+    texts += [" ".join(words[:count]) for count in (4, 5, 6, 7, 8, 10, 12)]
+    texts += ODD_TEXTS * 2 + [prose(6, 40).upper(), prose(6, 40)]
     return random.sample(texts, len(texts))
 
 
@@ -44,7 +45,9 @@ def shingles(text, length):
 def all_links(similarity):
     sets = [shingles(text, similarity.shingle_words) for text in TEXTS]
     pairs = combinations([n for n, members in enumerate(sets) if members], 2)
-    return sets, [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])]
+    return sets, [
+        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+    ]
 
 
 @pytest.fixture(scope="module")

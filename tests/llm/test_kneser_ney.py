@@ -61,7 +61,8 @@ class TextbookModel:
 
 def assert_scored_like(expected, scored, texts):
     for row in scored:
-        assert (row.n_tokens, row.n_known, row.base_score, row.score) == pytest.approx(expected.scores(texts[row.doc_id]))
+        found = row.n_tokens, row.n_known, row.base_score, row.score
+        assert found == pytest.approx(expected.scores(texts[row.doc_id]))
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
@@ -70,8 +71,11 @@ def test_scores_equal_the_textbook_model_on_odd_rows(spark, tmp_path, order):
     training = [*ODD_TEXTS, *[prose(1, 30)] * 7, prose(2, 20_000)]
     texts = dict(enumerate([*training, "never seen", prose(3, 200)])) | {None: "one one"}
     rows = [doc(doc_id, text) for doc_id, text in texts.items()] + [doc(4, texts[4])]
-    model = kneser_ney.train_ngram_model(with_clashing(documents(spark, training), "shard block"), f"{tmp_path}/m", order)
-    scored = kneser_ney.score_documents(with_clashing(table(spark, "documents", rows), "score n_tokens"), model).collect()
+    model = kneser_ney.train_ngram_model(
+        with_clashing(documents(spark, training), "shard block"), f"{tmp_path}/m", order
+    )
+    docs = with_clashing(table(spark, "documents", rows), "score n_tokens")
+    scored = kneser_ney.score_documents(docs, model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in rows)
     assert_scored_like(TextbookModel(training, order), scored, texts)
 
@@ -99,7 +103,9 @@ def test_a_stored_model_is_fetched_from_a_store_that_only_spark_can_read(spark,
     kneser_ney.train_ngram_model(documents(spark, texts), f"{tmp_path}/model", order=2)
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.models.link./all", tmp_path.as_uri())
     model = kneser_ney.load_ngram_model(spark, "viewfs://models/all/model")
-    assert_scored_like(TextbookModel(texts, 2), kneser_ney.score_documents(documents(spark, texts), model).collect(), texts)
+    assert_scored_like(
+        TextbookModel(texts, 2), kneser_ney.score_documents(documents(spark, texts), model).collect(), texts
+    )
     with pytest.raises(FileExistsError):
         kneser_ney.train_ngram_model(documents(spark, texts), f"{tmp_path}/model")
 

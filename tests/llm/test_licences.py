@@ -91,7 +91,9 @@ def test_cosines_equal_those_of_plain_vectors(runs):
     expected = {}
     for passage in PASSAGES:
         for name, wording in TEMPLATES:
-            if cosine := sum(weight * unit_vector(wording).get(term, 0) for term, weight in unit_vector(passage).items()):
+            if cosine := sum(
+                weight * unit_vector(wording).get(term, 0) for term, weight in unit_vector(passage).items()
+            ):
                 expected[passage, name] = max(cosine, expected.get((passage, name), 0))
     found = {(row.passage, row.licence): row.cosine for row in runs["cosines"].result()}
     assert found == pytest.approx(expected, abs=1e-6)

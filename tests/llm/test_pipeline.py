@@ -11,7 +11,9 @@ CLEAN += [doc(40, prose(40, 100_000)), doc(41, prose(41, 120), None, None), doc(
 # The rows that each filtering stage should be the one to remove.
 REMOVED = {
     "language_id": [doc(100, None), doc(101, ""), doc(102, "12345 " * 50)],
-    "quality_rules": [doc(110, prose(110, 6)), doc(111, prose(111, 120).replace(" ", "### ")), doc(112, prose(112, 9) * 9)],
+    "quality_rules": [
+        doc(110, prose(110, 6)), doc(111, prose(111, 120).replace(" ", "### ")), doc(112, prose(112, 9) * 9)
+    ],
     "near_duplicates": [CLEAN[0], doc(120, CLEAN[0][1]), doc(121, f"{CLEAN[2][1].upper()} the end")],
     "decontamination": [doc(130, f"{prose(130, 80)} {ITEM}")],
 }

@@ -26,7 +26,9 @@ def test_the_sample_s_junk_goes_and_its_clean_documents_stay(spark, sample_dir):
     verdicts = queries.quality_verdicts(spark, sample_dir).collect()
     assert sorted(row[:7] for row in verdicts) == sql_rows(sample_dir, "text_measures")
     labels = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
-    junk, clean = ([r.kept for r in verdicts if not r.base_failed and labels.get(r.doc_id) == label] for label in (0, 1))
+    junk, clean = (
+        [r.kept for r in verdicts if not r.base_failed and labels.get(r.doc_id) == label] for label in (0, 1)
+    )
     assert np.mean(junk) < 0.1 and np.mean(clean) > 0.99
 
 
