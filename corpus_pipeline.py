@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. Its result is
 written as Parquet to the shared checkpoint folder and read back, so a lost executor only sets back the current stage.
+
+In every stage long texts are read whole and an empty table gives an empty one. The filtering stages hand on all
+columns, whatever their names, and only the third removes a row for being repeated.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +19,42 @@ from termgrid.llm.steps import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+
+    Null, empty and letterless texts go. A null language is filled in, with the first in sort order on a tie.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail the thresholds of their language and source."""
+    """Drop the documents that fail the thresholds of their language and source.
+
+    Null and empty texts go. A null language or source is a group like any other, and a value on a threshold passes.
+    """
     return keep_good_quality(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Repeated rows become one. Null and empty texts and rows without an id resemble nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item.
+
+    Null and empty texts stay, and an empty benchmark drops nothing. Rows with one id, or none, stay or go together.
+    """
     return decontaminate(docs, load(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack related documents into sequences of 4096 tokens."""
+    """Pack related documents into sequences of 4096 tokens.
+
+    A null or empty text is one end token, a repeated row is packed again, and equal texts are in order of id.
+    """
     return pack_documents(docs, standard_packing())
 
 
@@ -50,12 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, and return the packed sequences.
-
-    Null, empty and letterless texts go in the first stage, which also fills in a null language. A null source is a
-    source like any other. Repeated rows become one in the third stage. Long texts stay whole throughout, the filtering
-    stages hand on all columns, and an empty table gives no sequences.
-    """
+    """Apply all stages to the table `documents`, and return the packed sequences."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
