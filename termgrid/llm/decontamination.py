@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.qgram_filter import PassageIndex
-from termgrid.llm.steps import stored, without_ids
+from termgrid.llm.steps import map_batches, stored, without_ids
 from termgrid.llm.text_arrays import GAP, chunks, fold_letters
 
 PASSAGES_PER_BLOCK = 25_000
@@ -48,7 +48,7 @@ def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) ->
     budget = f"least(length(passage) * {matching.edit_percent} div 100, length(passage) div {matching.q} - 1)"
     items = benchmark.select("item_id", "text")
     return (
-        items.mapInArrow(_normalise, items.schema)
+        map_batches(items, _normalise, items.schema)
         .where(F.length("text") >= matching.min_chars)
         .selectExpr("item_id", f"array_distinct(transform({starts}, at -> substring(text, at, {size}))) AS passages")
         .selectExpr("item_id", "bigint(size(passages)) AS n_passages", "explode(passages) AS passage")
@@ -68,7 +68,7 @@ def find_passages(docs: DataFrame, passages: DataFrame, q: int, block_size: int
         block = distinct.where(F.pmod(F.xxhash64("passage"), n_blocks) == number).toArrow()
         if block.num_rows:
             shared = spark.sparkContext.broadcast(block)
-            found.append(stored(texts.mapInArrow(partial(_search, shared, q), _MATCH_SCHEMA)))
+            found.append(stored(map_batches(texts, partial(_search, shared, q), _MATCH_SCHEMA)))
             shared.destroy()
     return reduce(DataFrame.union, found)
 

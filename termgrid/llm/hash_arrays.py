@@ -88,5 +88,6 @@ def _search(shard: _Shard, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     places, ends = (shard.bucket_starts[buckets + step].astype(np.int64) for step in (0, 1))
     for power in reversed(range(int((ends - places).max()).bit_length())):
         places += (shard.tails.take(np.minimum(places + (1 << power), ends) - 1) < tails) * (1 << power)
-    is_there = (places < ends) & (shard.tails.take(places, mode="clip") == tails) & (wanted.clip(*shard.bounds) == wanted)
+    in_range = (places < ends) & (wanted.clip(*shard.bounds) == wanted)
+    is_there = in_range & (shard.tails.take(places, mode="clip") == tails)
     return is_there, places[is_there]

@@ -1,8 +1,8 @@
 """A `groupBy(hash).sum()` for tables with a row per token of the corpus.
 
 As Spark rows, such a table is several times larger than the text. Here tasks add up their own share first and send it
-through the shuffle as compressed blocks, at about seven bytes per distinct hash. A shard is a range of hashes, so shards
-are equally large, and the most frequent word costs a block no more than the rarest.
+through the shuffle as compressed blocks, at about seven bytes per distinct hash. A shard is a range of hashes, so
+shards are equally large, and the most frequent word costs a block no more than the rarest.
 """
 
 import math
@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.llm.steps import map_batches, release_memory
 from termgrid.llm.text_arrays import chunks
 from termgrid.session import shuffle_partitions
 
@@ -53,16 +54,18 @@ def sum_by_hash(
     reached = min(shards, fan_out)
 
     def first_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for total in _buffered(_add_up([tally(chunk)]) for chunk in chunks(batches)):
-            yield _to_blocks(total, min(shards, fan_out))
+        totals = _buffered(_add_up([tally(chunk)]) for chunk in chunks(batches))
+        return map(lambda total: _to_blocks(total, min(shards, fan_out)), totals)
 
     def next_step(finer: int) -> Callable[[pa.Table], pa.Table]:
         return lambda group: pa.table(_to_blocks(_from_blocks(group, value_type), finer))
 
     def last_step(group: pa.Table) -> pa.Table:
-        return finish(group["shard"][0].as_py(), _from_blocks(group, value_type))
+        rows = finish(group["shard"][0].as_py(), _from_blocks(group, value_type))
+        release_memory()
+        return rows
 
-    blocks = texts.mapInArrow(first_step, _BLOCK_SCHEMA)
+    blocks = map_batches(texts, first_step, _BLOCK_SCHEMA)
     while reached < shards:
         salted = blocks.withColumn("salt", F.pmod(F.xxhash64("block"), math.ceil(shards / reached)))
         reached = min(shards, reached * fan_out)
@@ -110,7 +113,7 @@ def _buffered(tallies: Iterable[Tally]) -> Iterator[Tally]:
 
 
 def _to_blocks(total: Tally, shards: int) -> pa.RecordBatch:
-    """One block per shard: the gaps between keys, the palette numbers and the palette, compressed byte plane by plane."""
+    """One block per shard: the gaps between keys, the palette numbers and the palette, compressed in byte planes."""
     shard = shard_of(total.keys, shards)
     starts = run_starts(shard)
     blocks = []

@@ -1,7 +1,7 @@
 """The main text of web pages, through a wrapper inferred for each host.
 
-Tasks infer wrappers from the pages that they hold, like a partial aggregate, and only wrappers are shuffled to be merged.
-So every page takes part, and a host with a third of the crawl costs no task more than any other.
+Tasks infer wrappers from the pages that they hold, like a partial aggregate, and only wrappers are shuffled to be
+merged. So every page takes part, and a host with a third of the crawl costs no task more than any other.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.article_slots import article_blocks
-from termgrid.llm.steps import stored
+from termgrid.llm.steps import map_batches, stored
 from termgrid.llm.text_arrays import chunks
 from termgrid.llm.wrappers import Term, dumps, expression, generalise, loads, page_wrapper
 
@@ -28,10 +28,10 @@ _WRAPPERS = pa.schema({"host": pa.string(), "pages": pa.int64(), "expression": p
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per `host`: its number of `pages`, its `wrapper`, and that wrapper as a readable `expression`."""
     schema = from_arrow_schema(_WRAPPERS)
-    wrappers = pages.select(_host(), _html()).mapInArrow(_infer, schema)
+    wrappers = pages.select(_host(), _html()).transform(map_batches, _infer, schema)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), MERGE_SALTS)], ["host"]):
         gathered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = gathered.mapInArrow(_merge, schema)
+        wrappers = map_batches(gathered, _merge, schema)
     return wrappers
 
 
@@ -53,7 +53,7 @@ def extract_main_text(
     return (
         pages.select(F.col("page_id").cast("long"), "url", _host(), _html())
         .join(F.broadcast(known) if size <= max_broadcast_bytes else known, "host", "left")
-        .mapInArrow(_extract, "page_id long, url string, text string")
+        .transform(map_batches, _extract, "page_id long, url string, text string")
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 

@@ -134,7 +134,7 @@ def _hub_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_rivals(entries: DataFrame, key: str) -> DataFrame:
-    """Keep the lists that hold several groups, adding their `largest` group and each entry's `rivals` in other groups."""
+    """Keep the lists that hold several groups. Add whether an entry is `in_largest`, and its `rivals` in others."""
     lists = (
         entries.groupBy(key, "group")
         .agg(F.count("*").alias("n"), F.min("size").alias("size"))
@@ -143,13 +143,18 @@ def _with_rivals(entries: DataFrame, key: str) -> DataFrame:
         .where("n > top.n")
     )
     return join_summary(entries, lists, key).selectExpr(
-        *entries.columns, "least_size", "group = top.group AS in_largest", "n - if(group = top.group, top.n, 1) AS rivals"
+        *entries.columns,
+        "least_size",
+        "group = top.group AS in_largest",
+        "n - if(group = top.group, top.n, 1) AS rivals",
     )
 
 
 def _signatures(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """The subsets of the small sets and the single shingles of all. `probes` marks those that look for partners."""
-    boundary = cheapest_boundary(postings, similarity.subset_size) if similarity.boundary is None else similarity.boundary
+    boundary = similarity.boundary
+    if boundary is None:
+        boundary = cheapest_boundary(postings, similarity.subset_size)
     # A set so tiny that it can link through fewer shingles than a subset has must scan like a large one.
     is_small = F.expr(f"size <= {boundary} AND {similarity.percent} * size > 100 * {similarity.subset_size - 1}")
     small, owner = postings.where(is_small), ["set_id", "size", "group"]
@@ -192,11 +197,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         needed = with_ids(sets.toDF("doc_id", "shingles"), pairs.selectExpr(f"{name} AS doc_id"))
         return needed.toDF(name, f"shingles_{name}")
 
-    overlap = "bigint(size(array_intersect(shingles_a, shingles_b)))"
+    # As a generator, the intersection is not computed again for the filter.
+    overlap = "explode(array(bigint(size(array_intersect(shingles_a, shingles_b))))) AS overlap"
     return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
-        .selectExpr("a", "b", "size(shingles_a) AS size_a", "size(shingles_b) AS size_b", f"explode(array({overlap})) AS overlap")
+        .selectExpr("a", "b", "size(shingles_a) AS size_a", "size(shingles_b) AS size_b", overlap)
         .where(_can_link("overlap", "size_a", "size_b", similarity))
         .selectExpr("a", "b", "overlap", "overlap / (size_a + size_b - overlap) AS jaccard")
     )

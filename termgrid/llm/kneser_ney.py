@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from termgrid.llm.hash_arrays import MappedTable, write_shard
 from termgrid.llm.hash_counts import TEXT_BYTES_PER_SHARD, Tally, shard_count, sum_by_hash
-from termgrid.llm.steps import stored
+from termgrid.llm.steps import map_batches, stored
 from termgrid.llm.task_files import locate, new_output_folder
 from termgrid.llm.text_arrays import chunks, hash_spans, ngram_hashes, owners, runs, split_words
 from termgrid.sources import files
@@ -43,7 +43,7 @@ _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, sc
 
 
 class Level(NamedTuple):
-    """One order of a model: its non-empty shards, sums over its n-grams, and its discounts for counts of 0, 1, 2, 3+."""
+    """One order of a model: its non-empty shards, sums over its n-grams, and the discounts of 0, 1, 2 and 3+."""
 
     written: list[int]
     grams: int
@@ -67,8 +67,9 @@ def train_ngram_model(
     """Count every n-gram of every whole `text`, and store the model in a new `folder` that all executors reach.
 
     `docs` is read once per order and must give the same rows each time. A task needs about twenty times
-    `text_bytes_per_shard` of memory. A null text is empty, which is just the end token, and a repeated row counts again.
-    Other columns are ignored. An empty table gives a model that knows no word and gives every text probability 1.
+    `text_bytes_per_shard` of memory. A null text is empty, which is just the end token, and a repeated row counts
+    again. Other columns are ignored. An empty table gives a model that knows no word and gives every text probability
+    1.
     """
     spark, texts = docs.sparkSession, docs.select("text")
     n_shards = shard_count(texts, text_bytes_per_shard)
@@ -103,7 +104,7 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     model, to compare with. A null or empty text is scored as the end token alone. Repeated rows and null ids are
     returned as they are, other columns are ignored, and an empty table gives an empty result.
     """
-    scores = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(partial(_score, model), _SCORE_SCHEMA)
+    scores = map_batches(docs.select(F.col("doc_id").cast("long"), "text"), partial(_score, model), _SCORE_SCHEMA)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 

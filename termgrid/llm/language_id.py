@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.hypervectors import GramCounts, Space, bundle, count_grams, unit_length
+from termgrid.llm.steps import map_batches
 from termgrid.llm.text_arrays import chunks
 
 UNDETERMINED = "und"
@@ -39,10 +40,10 @@ def train_language_model(docs: DataFrame, space: Space = Space()) -> LanguageMod
     sums = (
         docs.select("lang", "text")
         .dropna()
-        .mapInArrow(partial(_count_by_language, space), "lang string, gram array<int>, n long")
+        .transform(map_batches, partial(_count_by_language, space), "lang string, gram array<int>, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
-        .mapInArrow(partial(_bundle_by_language, space), "lang string, profile array<double>")
+        .transform(map_batches, partial(_bundle_by_language, space), "lang string, profile array<double>")
         .selectExpr("lang", "posexplode(profile) AS (dimension, value)")
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.hilbert import FEATURES, curve_keys, hashed_vectors, moments, principal_projection
-from termgrid.llm.steps import stored
+from termgrid.llm.steps import map_batches, stored
 from termgrid.llm.text_arrays import chunks, owners, runs
 from termgrid.llm.tokens import TextEncoder, WordEncoder
 from termgrid.sources import files
@@ -65,7 +65,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     largest_id = max(*TextEncoder(definition).tokenizer.get_vocab().values(), packing.end_id)
     id_type = np.min_scalar_type(largest_id)
     segments = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        docs.select(F.col("doc_id").cast("long"), "text").transform(map_batches, 
             partial(_encode, spark.sparkContext.broadcast(definition), packing, id_type),
             "doc_id long, start long, length long, doc_tokens long, vector binary, ids binary",
         )
@@ -82,7 +82,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
         segments.select(curve_key("vector").alias("curve_key"), "doc_id", "start", "doc_tokens", "ids")
         .repartitionByRange(math.ceil(n_tokens / packing.tokens_per_range), *order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_pack_range, packing, id_type), from_arrow_schema(_SEQUENCES))
+        .transform(map_batches, partial(_pack_range, packing, id_type), from_arrow_schema(_SEQUENCES))
     )
 
 
@@ -101,7 +101,7 @@ def _summed_moments(segments: DataFrame) -> np.ndarray:
         total = sum(parts, np.zeros((FEATURES + 1, FEATURES + 1))).ravel()
         yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total > 0]})
 
-    cells = segments.select("vector", "length").mapInArrow(add_up, "cell long, value double")
+    cells = segments.select("vector", "length").transform(map_batches, add_up, "cell long, value double")
     sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     return np.bincount(sums["cell"].to_numpy(), sums["value"].to_numpy(), (FEATURES + 1) ** 2).reshape(FEATURES + 1, -1)
 
@@ -162,6 +162,8 @@ def _pack_range(packing: Packing, id_type: np.dtype, batches: Iterator[pa.Record
         return ids.astype("<u4").tobytes() + packing.pad_id.to_bytes(ID_BYTES, "little") * missing
 
     filled = enumerate(_fill(packing.sequence_length, id_type, batches), TaskContext.get().partitionId() << 32)
-    sequences = (dict(zip(_SEQUENCES.names, (number, len(ids), padded(ids), pieces))) for number, (ids, pieces) in filled)
+    sequences = (
+        dict(zip(_SEQUENCES.names, (number, len(ids), padded(ids), pieces))) for number, (ids, pieces) in filled
+    )
     for some in batched(sequences, math.ceil(_TOKENS_PER_BATCH / packing.sequence_length)):
         yield pa.RecordBatch.from_pylist(list(some), _SEQUENCES)

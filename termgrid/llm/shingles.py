@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.hash_counts import Tally, shard_count, sum_by_hash
-from termgrid.llm.steps import stored, with_ids
+from termgrid.llm.steps import map_batches, stored, with_ids
 from termgrid.llm.text_arrays import chunks, ngram_hashes, owners, split_words
 from termgrid.operators.skew import join_summary
 
+_CENSUS = "is_shared boolean, key long, n long"
+_SETS = "doc_id long, shingles array<long>"
+
 
 class ShingleSets(NamedTuple):
     """What is known of a corpus's sets. Equal sets are one set, named by the least `doc_id` that has it."""
@@ -36,18 +39,16 @@ def shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> ShingleSe
     """Keep the sets of which at least `percent` occurs in other rows too: no other can be that similar to anything."""
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     named = texts.where(F.col("doc_id").isNotNull())
-    sizes = stored(texts.mapInArrow(partial(_sizes, shingle_words), "doc_id long, n_shingles long"))
-    census = stored(
-        sum_by_hash(
-            named, partial(_tally, shingle_words), _census, "is_shared boolean, key long, n long", shard_count(named), np.int64
-        )
-    )
+    sizes = stored(map_batches(texts, partial(_sizes, shingle_words), "doc_id long, n_shingles long"))
+    census = stored(sum_by_hash(named, partial(_tally, shingle_words), _census, _CENSUS, shard_count(named), np.int64))
     own = census.where("NOT is_shared").groupBy(F.col("key").alias("doc_id")).agg(F.sum("n").alias("n_own"))
     hopeful = sizes.join(own, "doc_id", "left").where(
         f"n_shingles > 0 AND 100 * (n_shingles - coalesce(n_own, 0)) >= {percent} * n_shingles"
     )
-    sets = stored(with_ids(named, hopeful).mapInArrow(partial(_sets, shingle_words), "doc_id long, shingles array<long>"))
-    prints = stored(sets.selectExpr("doc_id", "xxhash64(1, shingles) AS high", "xxhash64(2, shingles) AS low").distinct())
+    sets = stored(map_batches(with_ids(named, hopeful), partial(_sets, shingle_words), _SETS))
+    prints = stored(
+        sets.selectExpr("doc_id", "xxhash64(1, shingles) AS high", "xxhash64(2, shingles) AS low").distinct()
+    )
     least = prints.groupBy("high", "low").agg(F.min("doc_id").alias("set_id"))
     members = stored(join_summary(prints, least, ["high", "low"]).select("doc_id", "set_id"))
     distinct = with_ids(sets, members.where("doc_id = set_id")).withColumnRenamed("doc_id", "set_id")
@@ -71,7 +72,8 @@ def distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray,
 
 def _sizes(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": distinct_shingles(chunk["text"], shingle_words)[1]})
+        _, counts = distinct_shingles(chunk["text"], shingle_words)
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "n_shingles": counts})
 
 
 def _sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

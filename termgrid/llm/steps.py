@@ -1,7 +1,12 @@
 """Spark steps that the corpus operators share."""
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from termgrid.session import configured
 from termgrid.sources.scratch import materialise
@@ -12,8 +17,12 @@ STEP_SETTINGS = {
     # Once a step's table is written nothing can need its shuffle files, which are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tasks work on a few megabytes at a time, and larger batches only take up memory on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Write one step's result to the shared folder, where it outlives any executor, and return a scan of it."""
@@ -21,6 +30,23 @@ def stored(df: DataFrame) -> DataFrame:
         return materialise(df, compression="zstd")
 
 
+def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow`, after which each task gives back the memory that it used."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. An idle worker would hold on to it while the executor's JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def broadcast_within(table: DataFrame, max_rows: int) -> DataFrame:
     """Count a stored table of narrow rows: broadcast it if it has at most `max_rows`, else leave it to a shuffle."""
     return F.broadcast(table) if table.count() <= max_rows else table

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from termgrid.llm.steps import broadcast_within, stored
+from termgrid.llm.steps import broadcast_within, map_batches, stored
 from termgrid.llm.task_files import locate, new_output_folder, whole_file
 from termgrid.llm.text_arrays import CHUNK_BYTES, chunks, weighted_ranges
 from termgrid.llm.warc_chains import chain_exits, on_chain, reachable
@@ -77,7 +77,7 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, new_output_folder(spark, folder), gzip_level, date)
     planned = payloads.join(broadcast_within(stored(repeated), BROADCAST_DIGESTS), "digest", "left")
-    written = stored(planned.mapInArrow(write, "records long")).agg(F.sum("records")).first()[0]
+    written = stored(map_batches(planned, write, "records long")).agg(F.sum("records")).first()[0]
     files.create_text(spark, folder, "_SUCCESS", "")
     return written or 0
 
@@ -96,7 +96,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     archives = stored(listing.selectExpr("_metadata.file_path AS file", "length AS size").where("size > 0"))
     splits = archives.selectExpr("file", "size", f"explode(sequence(0L, size - 1, {split_bytes})) AS start")
     splits = splits.selectExpr("file", "start", f"least(start + {split_bytes}, size) AS end")
-    candidates = stored(spread(splits, "file", "start").mapInArrow(_scan_splits, _CANDIDATES))
+    candidates = stored(spread(splits, "file", "start").transform(map_batches, _scan_splits, _CANDIDATES))
 
     starts = archives.selectExpr("file", "0L AS offset")
     jumps = candidates.selectExpr("file", "inline(arrays_zip(offsets, exits)) AS (offset, target)")
@@ -109,7 +109,7 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
         .withColumn("start", F.expr(f"offset - offset % {split_bytes}"))
         .join(candidates.drop("exits"), ["file", "start"])
     )
-    return spread(entered, "file", "offset").mapInArrow(_read_splits, from_arrow_schema(_RECORDS))
+    return spread(entered, "file", "offset").transform(map_batches, _read_splits, from_arrow_schema(_RECORDS))
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
