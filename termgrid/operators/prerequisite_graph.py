@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.operators.skew import tiled_join
 from termgrid.sources.scratch import materialise, materialise_counting
 
 EDGE = ["code", "required_code"]
@@ -18,12 +19,9 @@ def prerequisite_closure(edges: DataFrame) -> DataFrame:
     reach, n_longest = 1, n_edges
     while n_longest:
         stride = reach if n_longest <= n_edges else 1
-        extended = (
-            paths.where(f"hops = {reach}")
-            .selectExpr("code", "required_code AS via")
-            .join(paths.where(f"hops <= {stride}").withColumnRenamed("code", "via"), "via")
-            .selectExpr(*EDGE, f"hops + {reach} AS hops")
-        )
+        longest = paths.where(f"hops = {reach}").selectExpr("code", "required_code AS via")
+        onward = paths.where(f"hops <= {stride}").withColumnRenamed("code", "via")
+        extended = tiled_join(longest, onward, ["via"]).selectExpr(*EDGE, f"hops + {reach} AS hops")
         reach += stride
         shortest = paths.union(extended).groupBy(*EDGE).agg(F.min("hops").alias("hops"))
         paths, n_longest = materialise_counting(shortest, f"hops = {reach}")

@@ -100,7 +100,8 @@ def _zone_runs(zones: Zones, valid: DataFrame, schedule: DataFrame, rooms: DataF
         .withColumn("steps", steps.scalar())
         .withColumns(bands)
     )
-    runs = room_grid.free_runs(room_grid.free_days(room_terms, schedule, days))
+    weeks = materialise(room_grid.with_weeks(room_terms.drop("steps"), schedule))
+    runs = room_grid.free_runs(room_grid.on_bookable_days(weeks, days))
     return runs.withColumnsRenamed({"i": "run_first", "j": "run_last"}).select(*KIND, "room", "flex", "capacity")
 
 
@@ -171,13 +172,14 @@ def match_requests(
     rooms = room_grid.room_profile(schedule) if rooms is None else rooms
     days = room_grid.observed_days(schedule) if days is None else days
     patterns = {f"{name}_pattern": F.expr(f"'%' || lower(coalesce({name}, '')) || '%'") for name in ("room", "campus")}
-    parsed, rooms = materialise_all(parse_requests(requests).withColumns(patterns).drop("room", "campus"), rooms)
+    parsed = parse_requests(requests).withColumns(patterns).drop("room", "campus")
+    parsed, rooms, days = materialise_all(parsed, rooms, days)
     valid = parsed.where("status = 'ok'")
     term_rows = schedule.where(F.col("semester").isin(term_list(valid)))
 
     def supply_side() -> tuple[DataFrame, DataFrame, DataFrame]:
         zones = room_zones(valid.select("room_pattern").distinct(), rooms)
-        runs = materialise(_zone_runs(zones, valid, term_rows, rooms, days))
+        runs = _zone_runs(zones, valid, term_rows, rooms, days)
         kinds = _suitable_kinds(valid, zones, runs)
         return materialise(kinds.groupBy(*SCOPE, *RUN).agg(F.sum("rooms").alias("rooms"))), kinds, runs
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from termgrid.operators.matching import wildcard_join
 from termgrid.operators.skew import join_summary, set_fingerprint, spread
-from termgrid.sources.scratch import materialise
+from termgrid.sources.scratch import materialise, materialise_all
 
 # A piece is common if this many of that many names hold it. This steers the work, and bounds the broad pieces by the
 # substrings of those names; the matches are exact either way.
@@ -59,8 +59,8 @@ def room_zones(patterns: DataFrame, rooms: DataFrame) -> Zones:
 
     A narrow text is a zone of its own. Broad texts share theirs: a zone is then all rooms that match the same ones.
     """
-    classified = materialise(_classified(patterns, rooms))
-    faced = materialise(_with_faces(rooms, classified))
+    classified = _classified(patterns, rooms)
+    classified, faced = materialise_all(classified, _with_faces(rooms, classified))
     sharing = Window.partitionBy(*_FACE, F.when(~F.col("is_broad"), F.col("room_pattern")))
     matches = materialise(
         wildcard_join(classified.drop("pieces"), "room_pattern", faced.select(*_FACE).distinct(), "face", ["is_broad"])

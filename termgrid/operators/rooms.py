@@ -96,12 +96,19 @@ def in_each_term(rooms: DataFrame, terms: DataFrame) -> DataFrame:
     return with_terms.withColumn("semester", F.explode("semester"))
 
 
-def free_days(room_terms: DataFrame, schedule: DataFrame, days: DataFrame) -> DataFrame:
-    """Expand rows of room and term to room-days. A booking blocks its room's name whatever campus it is listed on."""
+def with_weeks(room_terms: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Add the busy `week` to rows of room and term. A booking blocks its room's name on any campus."""
     busy = busy_weeks(schedule.where(is_physical_room()), ["semester", "room"])
-    return by_weekday(room_terms.join(busy, ["semester", "room"], "left")).where(
-        F.array_contains(day_list(days), F.col("weekday"))
-    )
+    return room_terms.join(busy, ["semester", "room"], "left")
+
+
+def on_bookable_days(room_weeks: DataFrame, days: DataFrame) -> DataFrame:
+    return by_weekday(room_weeks).where(F.array_contains(day_list(days), F.col("weekday")))
+
+
+def free_days(room_terms: DataFrame, schedule: DataFrame, days: DataFrame) -> DataFrame:
+    """Expand rows of room and term to room-days."""
+    return on_bookable_days(with_weeks(room_terms, schedule), days)
 
 
 def room_days(
@@ -129,8 +136,8 @@ def occupancy(schedule: DataFrame) -> DataFrame:
 
 def busy_masks(schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFrame:
     """The slots that each timetable row takes in bookable rooms on bookable days, once per campus label."""
-    on_bookable_days = schedule.where(is_physical_room() & F.array_contains(day_list(days), F.col("weekday")))
-    return occupancy_masks(on_bookable_days).join(rooms.select("room", "campus"), "room")
+    bookable = schedule.where(is_physical_room() & F.array_contains(day_list(days), F.col("weekday")))
+    return occupancy_masks(bookable).join(rooms.select("room", "campus"), "room")
 
 
 def availability_masks(

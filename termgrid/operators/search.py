@@ -167,7 +167,7 @@ def _clause_courses(clauses: DataFrame, texts: DataFrame, max_courses: int | Non
         .groupBy("semester", "clause")
         .agg(F.expr("min(struct(frequency, word)).word AS word"))
     )
-    lookups = (
+    lookups = materialise(
         filed.withColumn("other", F.explode_outer("clause"))
         .groupBy("semester", "word")
         .agg(F.sort_array(F.collect_set("other")).alias("others"))
