@@ -67,7 +67,7 @@ def sum_by_hash(
 
     blocks = map_batches(texts, first_step, _BLOCK_SCHEMA)
     while reached < shards:
-        salted = blocks.withColumn("salt", F.pmod(F.xxhash64("block"), math.ceil(shards / reached)))
+        salted = blocks.withColumn("salt", F.spark_partition_id() % math.ceil(shards / reached))
         reached = min(shards, reached * fan_out)
         blocks = salted.groupBy("shard", "salt").applyInArrow(next_step(reached), _BLOCK_SCHEMA)
     return blocks.groupBy("shard").applyInArrow(last_step, schema)

@@ -29,8 +29,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One row per `host`: its number of `pages`, its `wrapper`, and that wrapper as a readable `expression`."""
     schema = from_arrow_schema(_WRAPPERS)
     wrappers = pages.select(_host(), _html()).transform(map_batches, _infer, schema)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), MERGE_SALTS)], ["host"]):
-        gathered = wrappers.select("host", "wrapper").repartition(*keys).sortWithinPartitions("host", "wrapper")
+    for salts in (MERGE_SALTS, 1):
+        salted = wrappers.select("host", "wrapper", (F.spark_partition_id() % salts).alias("salt"))
+        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "wrapper")
         wrappers = map_batches(gathered, _merge, schema)
     return wrappers
 
