@@ -11,16 +11,25 @@ from typing import NamedTuple
 from termgrid.llm.html_tokens import ARTICLE, FURNITURE
 from termgrid.llm.wrappers import PROSE_TAGS, TEXT, Term, align, page_wrapper, text_hash
 
+# How much more a box appeals if it holds the headline, and again if it is marked as an article.
 MARKED_WEIGHT = 4
-MAX_LINK_SHARE = 0.7
-MAX_SIGNATURE_CHARS = 40
+# A region whose own paragraphs have this share of its best box's appeal is the body itself.
 MIN_PROSE_SHARE = 0.15
+# Records with a line this short are comments, unless they outweigh all else this much and so must be the article.
+MAX_SIGNATURE_CHARS = 40
+MAX_RECORD_RATIO = 10
+# A slot is a menu from this share of links, a stock of adverts below this share of the article's variety, and part of
+# the template if this many pages agree on it.
+MAX_LINK_SHARE = 0.7
 MIN_RELATIVE_VARIETY = 0.5
 MIN_AGREEING_PAGES = 3
 
 
 class _Part(NamedTuple):
-    """A term of the page, what is `known` of it from all pages, and its `weight` in changing characters per page."""
+    """A term of the page, what is `known` of it from all pages, and its `weight` in changing characters per page.
+
+    `record_chars` is the size per page of the records inside that were left out.
+    """
 
     term: Term
     known: Term
@@ -28,6 +37,7 @@ class _Part(NamedTuple):
     weight: float
     has_headline: bool = False
     is_marked: bool = False
+    record_chars: float = 0
 
     def appeal(self) -> float:
         return self.weight * MARKED_WEIGHT ** (self.has_headline + self.is_marked)
@@ -42,7 +52,7 @@ def article_blocks(page: str, wrapper: Term | None) -> list[str]:
     """The blocks of the page's article in page order: its body, and what leads from the headline to it."""
     own = page_wrapper(page, keep_blocks=True)
     root = _weigh(own, wrapper or own, own, with_records=False)
-    if not any(holder.tag != "h1" and not _is_links(holder, text.known) for holder, text in root.texts()):
+    if root.record_chars > MAX_RECORD_RATIO * root.weight:
         root = _weigh(own, wrapper or own, own, with_records=True)
     body = list(_body(root).texts())
     if not body:
@@ -67,16 +77,19 @@ def _weigh(term: Term, known: Term, page: Term, with_records: bool) -> _Part:
     """Align a term with what is known of it, leaving out the furniture inside."""
     if term.tag == TEXT:
         return _Part(term, known, [], (known.chars - known.link_chars) / known.pages * known.variety())
-    parts = []
+    parts, record_chars = [], 0
     for child, match in align(term.children, known.children):
         if child and not _is_furniture(child, page):
             match = match or next((other for other in known.children if other.label == child.label), child)
             if with_records or not _is_record(match):
                 parts.append(_weigh(child, match, page, with_records))
+                record_chars += parts[-1].record_chars
+            else:
+                record_chars += _chars(match) / match.pages
     is_headline = term.tag == "h1" and any(not _is_constant(part.known) for part in parts)
     has_headline = is_headline or any(part.has_headline for part in parts)
     is_marked = term.role == ARTICLE or any(part.is_marked for part in parts)
-    return _Part(term, known, parts, sum(part.weight for part in parts), has_headline, is_marked)
+    return _Part(term, known, parts, sum(part.weight for part in parts), has_headline, is_marked, record_chars)
 
 
 def _is_furniture(term: Term, page: Term) -> bool:

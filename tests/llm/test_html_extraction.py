@@ -122,6 +122,15 @@ def test_the_article_of_every_page_of_a_site(layout):
     assert tuple("\n".join(article_blocks(page, wrapper)) for page in pages) == articles
 
 
+def test_an_article_that_is_made_of_records_is_not_taken_for_comments():
+    def interview(seed):
+        return [text for n in range(seed, seed + 50, 10) for text in (prose(n, 2), prose(n + 1, 50))]
+
+    turn = "<div class=turn><div>{}</div><p>{}</p></div>"
+    pages = [f"<div><p>Welcome</p></div><div>{turn * 5}</div>".format(*interview(seed)) for seed in range(0, 900, 100)]
+    assert article_blocks(pages[0], infer(*pages)) == interview(0)
+
+
 @pytest.mark.parametrize("layout", ["semantic", "classes"])
 @pytest.mark.parametrize("copies", [1, 20])
 def test_a_marked_up_page_needs_no_other_and_survives_its_own_copies(layout, copies):
