@@ -66,7 +66,7 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     id_type = np.min_scalar_type(largest_id)
     segments = stored(
         docs.select(F.col("doc_id").cast("long"), "text").transform(map_batches, 
-            partial(_encode, spark.sparkContext.broadcast(definition), packing, id_type),
+            partial(_encode, spark.sparkContext.broadcast({"definition": definition}), packing, id_type),
             "doc_id long, start long, length long, doc_tokens long, vector binary, ids binary",
         )
     )
@@ -111,13 +111,15 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _encode(
-    definition: Broadcast, packing: Packing, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, packing: Packing, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Documents as segments of at most one sequence, so that ranges with equally many rows are similar in size."""
-    encoder = None
+    # A worker keeps its copy of a broadcast from task to task, and with it the words that it has already encoded.
+    worker = shared.value
     for chunk in chunks(batches):
-        encoder = encoder or (WordEncoder if packing.by_word else TextEncoder)(definition.value)
-        ids, counts = encoder.encode(chunk["text"])
+        if "encoder" not in worker:
+            worker["encoder"] = (WordEncoder if packing.by_word else TextEncoder)(worker["definition"])
+        ids, counts = worker["encoder"].encode(chunk["text"])
         ids, counts = np.insert(ids, np.cumsum(counts), packing.end_id).astype(id_type), counts + 1
         segment_counts = -(-counts // packing.sequence_length)
         doc, starts = owners(segment_counts), runs(0, segment_counts) * packing.sequence_length
