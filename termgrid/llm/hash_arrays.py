@@ -8,23 +8,24 @@ Hashes are spread evenly, so equal stretches of a shard's range hold about equal
 """
 
 from collections.abc import Collection
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from termgrid.llm.hash_counts import Tally, palette, run_starts, shard_of
+from termgrid.llm.hash_counts import Tally, palette, shard_of
 from termgrid.llm.task_files import whole_file
 
 _KEYS_PER_BUCKET = 8
+_KEYS_AT_ONCE = 1 << 13
 
-
-class _Shard(NamedTuple):
-    bounds: np.ndarray
-    bucket_starts: np.ndarray
-    tails: np.ndarray
-    row_numbers: np.ndarray
-    rows: np.ndarray
+# What a reader notes of each shard: its range of keys, the width of its buckets and row numbers, and the addresses of
+# its arrays.
+_ARRAYS = ("bucket_starts", "tails", "row_numbers", "rows")
+_LAYOUT = {
+    **dict.fromkeys(("low", "high", "stretch_bits"), np.uint64),
+    **dict.fromkeys(("number_bytes", *_ARRAYS), np.int64),
+}
 
 
 def write_shard(folder_uri: str, number: int, sums: Tally, tail_type: type = np.uint64) -> None:
@@ -33,61 +34,96 @@ def write_shard(folder_uri: str, number: int, sums: Tally, tail_type: type = np.
     Tails of 64 bits keep the keys whole. With 32 bits, about three lookups in a billion find another key's row.
     """
     bounds = sums.keys[[0, -1]]
-    buckets, tails = _split(sums.keys, bounds, len(sums.keys), np.dtype(tail_type))
+    buckets, tails = _split(sums.keys - bounds[0], _stretch_bits(bounds, len(sums.keys)), np.dtype(tail_type))
     rows, numbers = palette(sums.values)
     starts = np.cumulative_sum(np.bincount(buckets), include_initial=True).astype(np.uint32)
-    shard = _Shard(bounds, starts, tails, numbers.astype(np.min_scalar_type(len(rows))), rows.ravel())
-    batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(part)], part) for part in shard], shard._fields)
+    arrays = bounds, starts, tails, numbers.astype(np.min_scalar_type(len(rows))), rows.ravel()
+    batch = pa.record_batch([pa.LargeListArray.from_arrays([0, len(a)], a) for a in arrays], ["bounds", *_ARRAYS])
     with whole_file(folder_uri, _file_name(number)) as file, pa.ipc.new_file(file, batch.schema) as writer:
         writer.write(batch)
 
 
 class MappedTable:
-    """The shards of one table in a folder of this machine's file system, each mapped when it is first needed."""
+    """The shards of one table in a folder of this machine's file system, each mapped when it is first needed.
 
-    def __init__(self, folder: str, shards: int, written: Collection[int], width: int):
-        self.folder, self.shards, self.written, self.width = folder, shards, set(written), width
-        self.mapped: dict[int, _Shard] = {}
+    A loop over shards would make every lookup slower as the table grows. So all mappings are seen through one array
+    that spans their addresses, and keys of all shards are searched side by side. Only places inside a shard are read.
+    """
 
-    def lookup(self, wanted: np.ndarray, where: np.ndarray) -> np.ndarray:
-        """The row of each wanted key at the positions that `where` marks. All other rows are zeros."""
-        found = np.zeros((len(wanted), self.width))
+    def __init__(self, folder: str, shards: int, written: Collection[int], width: int):
+        self.folder, self.width = folder, width
+        self.layout = {name: np.zeros(shards, kind) for name, kind in _LAYOUT.items()}
+        self.is_written = np.isin(np.arange(shards), written)
+        self.is_mapped = np.zeros(shards, bool)
+        self.memory = self.zero_row = pa.py_buffer(np.zeros(width))
+        self.mapped = [self.zero_row]
+
+    def lookup(self, wanted: np.ndarray, where: np.ndarray | bool = True, width: int | None = None) -> np.ndarray:
+        """The first `width` values of each wanted key at the positions that `where` marks. All others are zeros."""
+        shards, width = shard_of(wanted, len(self.is_written)).astype(np.int64), width or self.width
+        where = where & self.is_written[shards]
+        for number in np.unique(shards[where & ~self.is_mapped[shards]]).tolist():
+            self._map(number)
         positions = np.flatnonzero(where)
-        numbers = shard_of(wanted[positions], self.shards)
-        order = np.argsort(numbers, kind="stable")
-        starts = run_starts(numbers[order])
-        for number, some in zip(numbers[order[starts]].tolist(), np.split(positions[order], starts[1:])):
-            if number in self.written:
-                shard = self._shard(number)
-                is_there, places = _search(shard, wanted[some])
-                found[some[is_there]] = shard.rows.reshape(-1, self.width).take(shard.row_numbers[places], axis=0)
-        return found
-
-    def _shard(self, number: int) -> _Shard:
-        if number not in self.mapped:
-            with pa.memory_map(f"{self.folder}/{_file_name(number)}") as file:
-                self.mapped[number] = _Shard(*(part.values.to_numpy() for part in pa.ipc.open_file(file).get_batch(0)))
-        return self.mapped[number]
+        starts = np.full(len(wanted), (self.zero_row.address - self.memory.address) // 8)
+        for some in np.split(positions, range(0, len(positions), _KEYS_AT_ONCE))[1:]:
+            hits, places = self._search(shards[some], wanted[some])
+            starts[some[hits]] = self._row_starts(shards[some[hits]], places)
+        row_at = np.ndarray(self.memory.size // 8 - width + 1, f"V{8 * width}", self.memory, strides=8)
+        return row_at[starts].view(np.float64).reshape(-1, width)
+
+    def _map(self, number: int) -> None:
+        with pa.memory_map(f"{self.folder}/{_file_name(number)}") as file:
+            whole = file.read_buffer()
+        bounds, *arrays = (column.values.to_numpy() for column in pa.ipc.open_file(whole).get_batch(0))
+        _, tails, numbers, _ = arrays
+        addresses = (array.ctypes.data for array in arrays)
+        for name, value in zip(_LAYOUT, (*bounds, _stretch_bits(bounds, len(tails)), numbers.itemsize, *addresses)):
+            self.layout[name][number] = value
+        self.is_mapped[number], self.tail_type = True, tails.dtype
+        start = min(whole.address, self.memory.address)
+        end = max(whole.address + whole.size, self.memory.address + self.memory.size)
+        self.mapped.append(whole)
+        self.memory = pa.foreign_buffer(start, (end - start) // 8 * 8, base=self.mapped)
+
+    def _view(self, name: str, shards: np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+        """All mapped memory as elements of a type, and the index at which the named array of each shard begins."""
+        elements = np.frombuffer(self.memory, dtype)
+        return elements, (self.layout[name][shards] - self.memory.address) >> (elements.itemsize.bit_length() - 1)
+
+    def _search(self, shards: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are in their shards, and their places there, by binary search within their buckets."""
+        low, high, stretch_bits = (self.layout[name][shards] for name in ("low", "high", "stretch_bits"))
+        in_range = np.minimum(np.maximum(keys, low), high)
+        buckets, tails = _split(in_range - low, stretch_bits, self.tail_type)
+        starts, index = self._view("bucket_starts", shards, np.uint32)
+        stored, base = self._view("tails", shards, self.tail_type)
+        below, last = (base + starts[index + buckets + step] - 1 for step in (0, 1))
+        for power in reversed(range(int((last - below).max()).bit_length())):
+            probe = np.minimum(below + (1 << power), last)
+            below += (probe - below) * (stored[probe] < tails)
+        places = np.minimum(below + 1, last)
+        hits = np.flatnonzero((below < last) & (stored[places] == tails) & (in_range == keys))
+        return hits, (places - base)[hits]
+
+    def _row_starts(self, shards: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Shards differ in the size of their row numbers, so those are cut out of whole words."""
+        words, base = self._view("row_numbers", shards, np.int64)
+        bits = 8 * self.layout["number_bytes"][shards]
+        numbers = words[base + (places * bits >> 6)] >> (places * bits & 63) & (1 << bits) - 1
+        _, base = self._view("rows", shards, np.float64)
+        return base + numbers * self.width
 
 
 def _file_name(number: int) -> str:
     return f"shard-{number:07}.arrow"
 
 
-def _split(keys: np.ndarray, bounds: np.ndarray, n_keys: int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the tail of each key, in a shard that has `n_keys` within `bounds`."""
-    stretch_bits = min((int(bounds[1] - bounds[0]) * _KEYS_PER_BUCKET // n_keys | 1).bit_length(), 63)
-    distances = keys.clip(*bounds) - bounds[0]
-    tails = distances << 64 - stretch_bits >> 64 - 8 * tail_type.itemsize
-    return (distances >> stretch_bits).astype(np.int64), tails.astype(tail_type)
+def _stretch_bits(bounds: np.ndarray, n_keys: int) -> int:
+    return min((int(bounds[1] - bounds[0]) * _KEYS_PER_BUCKET // n_keys | 1).bit_length(), 63)
 
 
-def _search(shard: _Shard, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys are there, and their places: a binary search of all side by side, each within its bucket."""
-    buckets, tails = _split(wanted, shard.bounds, len(shard.tails), shard.tails.dtype)
-    places, ends = (shard.bucket_starts[buckets + step].astype(np.int64) for step in (0, 1))
-    for power in reversed(range(int((ends - places).max()).bit_length())):
-        places += (shard.tails.take(np.minimum(places + (1 << power), ends) - 1) < tails) * (1 << power)
-    in_range = (places < ends) & (wanted.clip(*shard.bounds) == wanted)
-    is_there = in_range & (shard.tails.take(places, mode="clip") == tails)
-    return is_there, places[is_there]
+def _split(distances: np.ndarray, stretch_bits: np.ndarray | int, tail_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and the tail of keys, from their distance to the least key of their shard."""
+    tails = distances << 64 - stretch_bits >> 64 - 8 * tail_type.itemsize
+    return (distances >> stretch_bits).astype(np.int64), tails.astype(tail_type)

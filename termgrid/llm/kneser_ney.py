@@ -165,7 +165,7 @@ class _Counter:
         share, context = (places >= length).astype(float), []
         if not is_longest:
             self.longer = self.longer or _mapped(self.model, length + 1)
-            longer = self.longer.lookup(grams[length], places >= length)
+            longer = self.longer.lookup(grams[length], places >= length, width=COUNT + 1)
             share /= np.maximum(longer[:, OCCURRENCES], 1)
             next_share, next_count = np.roll(share, -1), np.roll(longer[:, COUNT], -1)
             context = [next_share * part for part in (next_count, next_count == 1, next_count == 2, next_count > 2)]
@@ -193,7 +193,8 @@ def _score(model: NgramModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     for chunk in chunks(batches):
         tokens, lengths = _tokens(chunk["text"])
         places, grams = runs(0, lengths), ngram_hashes(tokens, model.order)
-        rows = tables[1].lookup(tokens, places >= 0)
+        vocabulary = pa.array(tokens).dictionary_encode()
+        rows = tables[1].lookup(vocabulary.dictionary.to_numpy()).take(vocabulary.indices.to_numpy(), axis=0)
         occurrences = rows[:, OCCURRENCES]
         # What the unigrams give up is shared equally among the known words and one that stands for all unknown ones.
         probability = np.full(len(tokens), 1 / (words.grams + 1))
