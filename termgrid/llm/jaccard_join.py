@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.llm.shingles import ShingleSets, shingle_sets
-from termgrid.llm.steps import stored, with_ids, without_ids
+from termgrid.llm.steps import STEP_SETTINGS, stored, with_ids, without_ids
 from termgrid.operators.graph import connected_components
 from termgrid.operators.skew import join_summary, tiled_join
+from termgrid.session import configured
 
 # A subset is a row that is stored and shuffled, whereas a step along a list is one comparison inside a join.
 STEPS_PER_SUBSET = 100
@@ -54,14 +55,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     """
     corpus = shingle_sets(docs, similarity.shingle_words, similarity.percent)
     postings = _prefix_postings(corpus, similarity)
-    set_ids = corpus.members.where("doc_id = set_id").selectExpr("set_id AS node")
-    spokes = stored(_verified(_hub_pairs(postings, similarity), corpus.sets, similarity))
-    groups = stored(connected_components(set_ids, spokes).toDF("set_id", "group"))
-    links = stored(_verified(_candidates(postings, groups, similarity), corpus.sets, similarity))
+    spokes = _verified(_hub_pairs(postings, similarity), corpus.sets, similarity)
+    groups = stored(_components(corpus, spokes).toDF("set_id", "group"))
+    links = _verified(_candidates(postings, groups, similarity), corpus.sets, similarity)
     edges = links.select("a", "b").union(groups)
-    labelled = stored(corpus.members.join(connected_components(set_ids, edges).toDF("set_id", "label"), "set_id"))
+    labelled = stored(corpus.members.join(_components(corpus, edges).toDF("set_id", "label"), "set_id"))
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("least"))
-    components = stored(join_summary(labelled, least, "label").select("doc_id", "least"))
+    components = join_summary(labelled, least, "label").select("doc_id", "least")
     return corpus.sizes.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
@@ -110,7 +110,8 @@ def _prefix_postings(corpus: ShingleSets, similarity: Similarity) -> DataFrame:
     """
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("frequency"), "shingle")
     prefixes = stored(
-        corpus.sets.selectExpr("set_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+        with_ids(corpus.sets, corpus.members.where("doc_id = set_id"))
+        .selectExpr("doc_id AS set_id", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
         .join(corpus.frequencies, "shingle")
         .select("set_id", "size", "shingle", F.dense_rank().over(commonest_first).cast("long").alias("remaining"))
         .where(f"100 * (remaining + {similarity.subset_size - 1}) >= {similarity.percent} * size")
@@ -121,6 +122,11 @@ def _prefix_postings(corpus: ShingleSets, similarity: Similarity) -> DataFrame:
     return stored(join_summary(prefixes, lists, "shingle"))
 
 
+def _components(corpus: ShingleSets, edges: DataFrame) -> DataFrame:
+    with configured(edges.sparkSession, STEP_SETTINGS):
+        return connected_components(corpus.members.where("doc_id = set_id").selectExpr("set_id AS node"), edges)
+
+
 def _can_link(overlap: str, size_a: str, size_b: str, similarity: Similarity) -> Column:
     return F.expr(f"100 * {overlap} >= {similarity.percent} * ({size_a} + {size_b} - {overlap})")
 
@@ -172,7 +178,7 @@ def _signatures(postings: DataFrame, similarity: Similarity) -> DataFrame:
 def _candidates(postings: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of sets of different groups that may link. The larger set `a` finds the smaller set `b`."""
     grouped = postings.select("set_id", "size", "shingle", "remaining").join(groups, "set_id")
-    signatures = stored(_signatures(stored(_with_rivals(grouped, "shingle")), similarity))
+    signatures = _signatures(stored(_with_rivals(grouped, "shingle")), similarity)
     entries = stored(_with_rivals(signatures, "signature").where(_can_link("reach", "size", "least_size", similarity)))
     # A list is split into its largest group and the rest, and the largest group looks only at the rest.
     probes = entries.where("probes").selectExpr(
@@ -194,8 +200,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     pairs = stored(pairs.distinct())
 
     def side(name: str) -> DataFrame:
-        needed = with_ids(sets.toDF("doc_id", "shingles"), pairs.selectExpr(f"{name} AS doc_id"))
-        return needed.toDF(name, f"shingles_{name}")
+        return with_ids(sets, pairs.selectExpr(f"{name} AS doc_id")).toDF(name, f"shingles_{name}")
 
     # As a generator, the intersection is not computed again for the filter.
     overlap = "explode(array(bigint(size(array_intersect(shingles_a, shingles_b))))) AS overlap"

@@ -173,4 +173,4 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, fence: float
 
 def keep_good_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, fence: float = FENCE) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns. Rows that share a `doc_id` stay or go together."""
-    return without_ids(docs, assess_quality(docs, rules, fence).where("NOT kept"))
+    return without_ids(docs, stored(assess_quality(docs, rules, fence).where("NOT kept").select("doc_id")))

@@ -30,7 +30,7 @@ class ShingleSets(NamedTuple):
     members: DataFrame
     """`doc_id` and `set_id` of the documents that may resemble another."""
     sets: DataFrame
-    """`set_id` and the array of its `shingles`."""
+    """`doc_id` and the array of `shingles` of the same documents."""
     frequencies: DataFrame
     """Each `shingle` that several rows have, and their number as `frequency`."""
 
@@ -45,15 +45,13 @@ def shingle_sets(docs: DataFrame, shingle_words: int, percent: int) -> ShingleSe
     hopeful = sizes.join(own, "doc_id", "left").where(
         f"n_shingles > 0 AND 100 * (n_shingles - coalesce(n_own, 0)) >= {percent} * n_shingles"
     )
-    sets = stored(map_batches(with_ids(named, hopeful), partial(_sets, shingle_words), _SETS))
-    prints = stored(
-        sets.selectExpr("doc_id", "xxhash64(1, shingles) AS high", "xxhash64(2, shingles) AS low").distinct()
-    )
+    candidates = with_ids(named, stored(hopeful.select("doc_id")))
+    sets = stored(map_batches(candidates, partial(_sets, shingle_words), _SETS))
+    prints = sets.selectExpr("doc_id", "xxhash64(1, shingles) AS high", "xxhash64(2, shingles) AS low").distinct()
     least = prints.groupBy("high", "low").agg(F.min("doc_id").alias("set_id"))
     members = stored(join_summary(prints, least, ["high", "low"]).select("doc_id", "set_id"))
-    distinct = with_ids(sets, members.where("doc_id = set_id")).withColumnRenamed("doc_id", "set_id")
     frequencies = census.where("is_shared").selectExpr("key AS shingle", "n AS frequency")
-    return ShingleSets(sizes, members, distinct, frequencies)
+    return ShingleSets(sizes, members, sets, frequencies)
 
 
 def distinct_shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,15 +53,15 @@ def broadcast_within(table: DataFrame, max_rows: int) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, max_broadcast: int = BROADCAST_IDS) -> DataFrame:
-    """The rows whose `doc_id` is among those of `ids`, unchanged. Null counts as one more id."""
+    """The rows whose `doc_id` occurs in the stored table `ids`, unchanged. Null counts as one more id."""
     return _join_ids(docs, ids, "left_semi", max_broadcast)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, max_broadcast: int = BROADCAST_IDS) -> DataFrame:
-    """The rows whose `doc_id` is not among those of `ids`, unchanged. Null counts as one more id."""
+    """The rows whose `doc_id` does not occur in the stored table `ids`, unchanged. Null counts as one more id."""
     return _join_ids(docs, ids, "left_anti", max_broadcast)
 
 
 def _join_ids(docs: DataFrame, ids: DataFrame, how: str, max_broadcast: int) -> DataFrame:
-    listed = broadcast_within(stored(ids.select("doc_id").distinct()), max_broadcast)
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
+    listed = broadcast_within(ids.select("doc_id"), max_broadcast)
+    return docs.alias("docs").join(listed.alias("listed"), F.expr("docs.doc_id <=> listed.doc_id"), how)
