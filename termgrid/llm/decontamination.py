@@ -20,16 +20,17 @@ from termgrid.llm.qgram_filter import PassageIndex
 from termgrid.llm.steps import map_batches, stored, without_ids
 from termgrid.llm.text_arrays import GAP, chunks, fold_letters
 
-PASSAGES_PER_BLOCK = 25_000
+PASSAGES_PER_BLOCK = 50_000
 _MATCH_SCHEMA = "doc_id long, passage string, edits long, start long, end long"
 
 
 class Matching(NamedTuple):
     """What counts as a leak: `passage_chars` characters of an item, with edits in at most `edit_percent` of them.
 
-    Only letters and digits are compared, without case, and anything between them is one space. Passages overlap by
-    half, and a shorter item is a single passage. An item below `min_chars`, such as "yes", would occur everywhere and
-    is no evidence. The lemma needs one q-gram to survive, so m characters allow at most m / q - 1 edits.
+    Only letters and digits are compared, without case, and anything between them is one space. Passages lie so close
+    together that a verbatim stretch of their length is found wherever in the item it begins. A shorter item is a
+    single passage. An item below `min_chars`, such as "yes", would occur everywhere and is no evidence. The lemma needs
+    one q-gram to survive, so m characters allow at most m / q - 1 edits.
     """
 
     passage_chars: int = 80
@@ -37,6 +38,10 @@ class Matching(NamedTuple):
     q: int = 8
     min_chars: int = 24
 
+    def stride(self) -> int:
+        """The widest spacing of passages at which every stretch is within the edit budget of the nearest one."""
+        return 2 * min(self.passage_chars * self.edit_percent // 100, self.passage_chars // self.q - 1) + 1
+
 
 def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Cut items into rows of `item_id`, the normalised `passage`, its edit `budget`, and the item's `n_passages`."""
@@ -44,7 +49,7 @@ def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) ->
         raise ValueError("q, min_chars and passage_chars must be in ascending order")
     size = matching.passage_chars
     last = f"greatest(length(text) - {size} + 1, 1)"
-    starts = f"array_append(sequence(1, {last}, {math.ceil(size / 2)}), {last})"
+    starts = f"array_append(sequence(1, {last}, {matching.stride()}), {last})"
     budget = f"least(length(passage) * {matching.edit_percent} div 100, length(passage) div {matching.q} - 1)"
     items = benchmark.select("item_id", "text")
     return (

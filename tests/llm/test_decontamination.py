@@ -100,3 +100,10 @@ def test_empty_tables(spark, planted):
     docs, benchmark, *_ = planted
     assert decontamination.find_contamination(documents(spark, []), benchmark).collect() == []
     assert decontamination.find_contamination(docs, table(spark, "benchmark", [])).collect() == []
+
+
+def test_a_stretch_of_one_passage_s_length_is_found_wherever_it_begins(spark):
+    item, size = prose(11, 50), decontamination.Matching().passage_chars
+    texts = [f"{'0' * 20}{item[start : start + size]}{'0' * 20}" for start in range(len(item) - size + 1)]
+    leaks = decontamination.find_contamination(documents(spark, texts), table(spark, "benchmark", [(0, item)]))
+    assert sorted(leak.doc_id for leak in leaks.collect()) == list(range(len(texts)))
