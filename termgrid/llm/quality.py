@@ -46,6 +46,7 @@ RULES = (
     Rule("symbols", "try_divide(n_symbols, n_words)", (1,), 0.05),
     Rule("non_letters", "try_divide(n_non_letters, word_chars)", (1,), 0.2),
     Rule("duplicate_lines", "try_divide(n_dup_lines, n_lines)", (1,), 0.4),
+    Rule("doubled_words", "try_divide(n_doubled_words, n_words)", (1,), 0.1),
 )
 
 
@@ -79,6 +80,11 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > REPEAT_WINDOW, _let(hashes, count)).otherwise(0)
 
 
+def _doubled_words(words: Column) -> Column:
+    """How many words equal the word before them. A text that says each word twice repeats no whole window."""
+    return F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1)))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Count the words, symbols, lines and repeats of each whole text, beside `doc_id`, `lang` and `source`."""
     text = F.coalesce("text", F.lit(""))
@@ -96,6 +102,7 @@ def measure(docs: DataFrame) -> DataFrame:
             "n_repeat_words": _repeated_words(part.words),
             "n_lines": F.size(part.lines),
             "n_non_letters": F.regexp_count(text, F.lit(NON_LETTER)),
+            "n_doubled_words": _doubled_words(part.words),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
 

@@ -63,3 +63,16 @@ def test_an_empty_table_and_a_plan_without_python_or_a_shuffle_of_texts(spark, c
     assert quality.assess_quality(documents(spark, [])).collect() == []
     quality.measure(documents(spark, ["word"])).where("n_repeat_words > 0").explain()
     assert not re.search("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_stuttering_fails_unless_it_is_usual_in_the_language(spark):
+    def doubled(seed, words, every):
+        """Prose in which some words are said twice, made up for the test."""
+        said = prose(seed, words).split()
+        return " ".join(word if place % every else f"{word} {word}" for place, word in enumerate(said))
+
+    usual = [doc(n, prose(n, 100)) for n in range(100)] + [doc(100, doubled(100, 100, 40))]
+    usual += [doc(200 + n, doubled(n, 100, 4), lang="id") for n in range(50)]
+    strays = [doc(500, doubled(500, 8, 1)), doc(501, doubled(501, 3000, 1)), doc(502, doubled(502, 100, 4))]
+    rejected = quality.assess_quality(table(spark, "documents", usual + strays)).where("NOT kept").collect()
+    assert {row.doc_id: row.failed_rules for row in rejected} == {row[0]: ["doubled_words"] for row in strays}
