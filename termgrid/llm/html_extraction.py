@@ -20,6 +20,8 @@ from termgrid.llm.wrappers import Term, dumps, expression, generalise, loads, pa
 
 BROADCAST_BYTES = 32 << 20
 MERGE_SALTS = 256
+PAGES_PER_SALT = 2_000
+SALTED_HOSTS = 100_000
 _CHUNKS_PER_WRAPPER = 4
 _WRAPPERS_AT_ONCE = 128
 _WRAPPERS = pa.schema({"host": pa.string(), "pages": pa.int64(), "expression": pa.string(), "wrapper": pa.binary()})
@@ -51,12 +53,31 @@ def extract_main_text(
     """
     known = stored((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
     size = known.agg(F.sum(F.length("wrapper") + F.octet_length("host"))).first()[0] or 0
-    return (
-        pages.select(F.col("page_id").cast("long"), "url", _host(), _html())
-        .join(F.broadcast(known) if size <= max_broadcast_bytes else known, "host", "left")
-        .transform(map_batches, _extract, "page_id long, url string, text string")
-        .withColumn("n_chars", F.length("text").cast("long"))
-    )
+    hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), _html())
+    if size <= max_broadcast_bytes:
+        matched = hosted.join(F.broadcast(known), "host", "left")
+    else:
+        matched = salted_wrapper_join(hosted, known)
+    texts = map_batches(matched, _extract, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def salted_wrapper_join(pages: DataFrame, wrappers: DataFrame, pages_per_salt: int = PAGES_PER_SALT) -> DataFrame:
+    """Give each page the `wrapper` of its `host`, or null, in a shuffle that shares a large host among tasks.
+
+    A host's wrapper is repeated once per `pages_per_salt` pages. Only the `SALTED_HOSTS` largest are listed, which
+    bounds the broadcast; any other holds less than that fraction of the pages, and is joined in one piece.
+    """
+    key = F.xxhash64("host").alias("key")
+    sizes = pages.groupBy(key).agg(F.ceil(F.count("*") / pages_per_salt).alias("salts"))
+    large = F.broadcast(stored(sizes.where("salts > 1").orderBy(F.desc("salts"), "key").limit(SALTED_HOSTS)))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.select("*", key).join(large, "key", "left").fillna(1, "salts")
+        return sized.selectExpr(*side.columns, f"{salt} AS salt")
+
+    copies = salted(wrappers, "explode(sequence(0L, salts - 1))").hint("merge")
+    return salted(pages, "pmod(xxhash64(page_id, url), salts)").join(copies, ["host", "salt"], "left").drop("salt")
 
 
 def _host() -> Column:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from termgrid.llm import html_extraction, queries, wrappers
 from termgrid.llm.article_slots import article_blocks
+from termgrid.session import configured
 from tests.builders import read_rows
 from tests.llm.samples import prose, table, with_clashing
 
@@ -153,6 +154,16 @@ def test_hosts_with_several_templates_and_odd_rows(spark, max_broadcast_bytes):
     assert [row[:2] for row in expected - Counter(extracted)] == [] and len(extracted) == len(rows)
 
 
+def test_a_large_host_meets_its_wrapper_in_many_tasks(spark):
+    pages = spark.range(4000).selectExpr("id AS page_id", "'' AS url", "if(id < 3000, 'large', string(id)) AS host")
+    known = spark.sql("SELECT host, binary(host) AS wrapper FROM VALUES ('large'), ('3000'), ('gone') AS hosts(host)")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = html_extraction.salted_wrapper_join(pages, known, pages_per_salt=50)
+        rows = joined.selectExpr("page_id", "string(wrapper) AS wrapper", "spark_partition_id() AS task").collect()
+    assert [row[:2] for row in sorted(rows)] == list(enumerate(["large"] * 3000 + ["3000"] + [None] * 999))
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
 def test_the_sample_s_articles(spark, sample_dir):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
