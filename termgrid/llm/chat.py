@@ -66,6 +66,18 @@ def expand_conversations(
     examples. Texts are never cut. A conversation must fit in one row, as its last example does; its examples, whose
     total size grows with the square of its turns, are shared among tasks.
     """
+    short, long = expand_by_length(turns, train_on_end_marker, examples_per_task)
+    return short.union(long)
+
+
+def expand_by_length(
+    turns: DataFrame, train_on_end_marker: bool = False, examples_per_task: int = EXAMPLES_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """The examples of `expand_conversations` in two tables: of the conversations that one task expands, and the rest.
+
+    The first is still partitioned by `conv_id`. Spark forgets that in a union, so a step that groups examples by
+    conversation saves a shuffle of their texts if it is applied to each table.
+    """
     turn = F.struct(
         F.isnull("turn"), "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     )
@@ -83,17 +95,18 @@ def expand_conversations(
         .withColumn("ends", F.slice("ends", F.col("first"), examples_per_task))
         .selectExpr("conv_id", "slice(rendered, 1, array_max(ends)) AS rendered", "ends", "last")
     )
-    examples = (
-        conversations.where(~is_long)
-        .union(spread(shares, "conv_id", "ends"))
-        .selectExpr("conv_id", "rendered", "last", "explode(ends) AS n_turns")
-        .selectExpr(
-            "conv_id",
-            "n_turns",
-            "concat_ws('', slice(rendered, 1, n_turns)) AS text",
-            "rendered[n_turns - 1] AS last_turn",
-            "n_turns = last AS is_whole",
-        )
+    short, long = conversations.where(~is_long), spread(shares, "conv_id", "ends")
+    return _examples(short, train_on_end_marker), _examples(long, train_on_end_marker)
+
+
+def _examples(conversations: DataFrame, train_on_end_marker: bool) -> DataFrame:
+    """One example for each of the `ends` of the `rendered` turns."""
+    examples = conversations.selectExpr("conv_id", "rendered", "last", "explode(ends) AS n_turns").selectExpr(
+        "conv_id",
+        "n_turns",
+        "concat_ws('', slice(rendered, 1, n_turns)) AS text",
+        "rendered[n_turns - 1] AS last_turn",
+        "n_turns = last AS is_whole",
     )
     prompt = f"{TURN_START}{TARGET_ROLE}\n"
     untrained_tail = 1 if train_on_end_marker else len(TURN_END) + 1
@@ -110,6 +123,12 @@ def expand_conversations(
     )
 
 
+def round_trip_digests(turns: DataFrame, examples_per_task: int = EXAMPLES_PER_TASK) -> DataFrame:
+    """Expand all conversations and give their `conversation_digests`. Only long ones are shuffled more than once."""
+    short, long = expand_by_length(turns, examples_per_task=examples_per_task)
+    return conversation_digests(short).union(conversation_digests(long))
+
+
 def conversation_digests(examples: DataFrame) -> DataFrame:
     """Read each conversation back from its examples, to prove that formatting lost nothing and masked the right text.
 

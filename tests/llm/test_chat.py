@@ -68,6 +68,14 @@ def test_digests_cover_all_turns_and_each_reply_once(spark):
     assert {row[:5] for row in digests.collect()} == expected
 
 
+def test_short_conversations_are_read_back_where_they_are_expanded(spark, capsys):
+    turns = table(spark, "conversations", hostile_turns())
+    together = chat.conversation_digests(chat.expand_conversations(turns)).collect()
+    assert sorted(chat.round_trip_digests(turns, examples_per_task=2).collect(), key=repr) == sorted(together, key=repr)
+    chat.conversation_digests(chat.expand_by_length(turns)[0]).explain()
+    assert capsys.readouterr().out.count("Exchange") <= 1
+
+
 def test_an_empty_table_and_a_plan_without_python(spark, capsys):
     assert chat.expand_conversations(table(spark, "conversations", [])).collect() == []
     chat.conversation_digests(chat.expand_conversations(table(spark, "conversations", [(1, 0, "user", "")]))).explain()
