@@ -80,6 +80,26 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     return stored(_verified(candidates, corpus.sets, similarity)), corpus.members
 
 
+def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For every row its `doc_id`, and as `n_links` the number of other documents that it links with directly.
+
+    The rules are those of `near_duplicate_classes`: a row without an id or without words has no link, and rows that
+    share an id are one document. Copies are counted without being paired, but the links between different sets are
+    all found, at the cost that `similar_pairs` states.
+    """
+    links, members = similar_pairs(docs, similarity)
+    copies = stored(members.groupBy("set_id").agg(F.count("*").alias("n")))
+    ends = links.selectExpr("a AS linked", "b AS set_id").union(links.select("b", "a"))
+    totals = (
+        copies.selectExpr("set_id", "n - 1 AS n")
+        .union(ends.join(copies, "set_id").select("linked", "n"))
+        .groupBy("set_id")
+        .agg(F.sum("n").alias("n_links"))
+    )
+    counts = stored(join_summary(members, totals, "set_id").select("doc_id", "n_links"))
+    return docs.select(F.col("doc_id").cast("long")).join(counts, "doc_id", "left").fillna(0, "n_links")
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the least `doc_id`, with all its columns. Rows without an id all stay."""
     classes = near_duplicate_classes(docs, similarity).dropna().groupBy("doc_id", "component_id").count()

@@ -67,6 +67,9 @@ def runs(spark, sample_dir):
         odd=partial(classes, odd),
         pairs=lambda: [part.collect() for part in jaccard_join.similar_pairs(docs, Similarity(boundary=46))],
         empty=partial(classes, documents(spark, [])),
+        links=lambda: jaccard_join.link_counts(docs).collect(),
+        odd_links=lambda: jaccard_join.link_counts(odd).collect(),
+        no_links=lambda: jaccard_join.link_counts(documents(spark, [])).collect(),
     )
 
 
@@ -88,6 +91,15 @@ def test_pairs_hold_every_link_between_different_sets(runs):
     assert {(n, sets.index(sets[n])) for link in links for n in link} <= set(map(tuple, members))
 
 
+def test_link_counts_equal_those_of_comparing_all_pairs(runs):
+    degrees = Counter(n for link in all_links(Similarity())[1] for n in link)
+    assert sorted(runs["links"].result()) == [(n, degrees[n]) for n in range(len(TEXTS))]
+
+
+def test_link_counts_of_long_texts_repeated_rows_and_null_ids(runs):
+    assert Counter(runs["odd_links"].result()) == {(5, 1): 1, (-3, 1): 1, (1, 1): 2, (2, 1): 1, (None, 0): 2}
+
+
 def test_the_sample_matches_its_statement(runs, sample_dir):
     assert sorted(runs["sample"].result()) == sql_rows(sample_dir, "near_duplicate_classes")
 
@@ -103,7 +115,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(runs):
 
 
 def test_an_empty_table(runs):
-    assert runs["empty"].result() == []
+    assert runs["empty"].result() == runs["no_links"].result() == []
 
 
 def test_the_boundary_falls_where_subsets_stop_being_cheaper(spark):
