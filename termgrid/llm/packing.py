@@ -65,7 +65,8 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     largest_id = max(*TextEncoder(definition).tokenizer.get_vocab().values(), packing.end_id)
     id_type = np.min_scalar_type(largest_id)
     segments = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").transform(map_batches, 
+        map_batches(
+            docs.select(F.col("doc_id").cast("long"), "text"),
             partial(_encode, spark.sparkContext.broadcast({"definition": definition}), packing, id_type),
             "doc_id long, start long, length long, doc_tokens long, vector binary, ids binary",
         )
