@@ -5,7 +5,8 @@
 
 A rerun replaces an output by writing it aside and then naming it, so the earlier one stays readable until then, and a
 job that stops midway changes nothing. A snapshot that replaces a few terms, or amends a few rows, keeps the earlier
-folders for the rest, so its cost follows the change, not the table. A root has one writer at a time.
+folders for the rest, so its cost follows the change, not the table. Of two jobs that write to one root at the same time,
+at most one succeeds.
 """
 
 import json
@@ -143,12 +144,21 @@ class Draft(Snapshot):
             self._add_amendment(name, {term for part in peers for term in part["terms"]}, merged, level + 1)
 
     def publish(self) -> None:
-        """Make the draft current in one step, and stamp its `version` with the time."""
+        """Make the draft current in one step, and stamp its `version` with the time.
+
+        Two jobs can both find the way clear and then both write. So each looks again afterwards, and one that sees a
+        rival takes back the version file that it has just written.
+        """
+        conflict = RuntimeError(f"Another job published to {self.root} while this one was running")
         if latest_version(self.spark, self.root) != self.version:
-            raise RuntimeError(f"Another job published to {self.root} while this one was running")
+            raise conflict
         version = _version_after(self.version)
         listing = json.dumps({"outputs": self.outputs, "batch_id": self.batch_id, "settings": self.settings})
         files.create_text(self.spark, f"{self.root}/versions", f"{version}.json", listing)
+        if [other for other in versions(self.spark, self.root) if other > (self.version or "")] != [version]:
+            file_system, own_file = files.locate(self.spark, f"{self.root}/versions/{version}.json")
+            file_system.delete(own_file, False)
+            raise conflict
         self.version = version
 
 

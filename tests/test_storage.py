@@ -70,6 +70,28 @@ def test_a_stopped_publication_leaves_the_earlier_snapshot_current(spark, tmp_pa
     assert first.read("occupancy").count() == 3
 
 
+def test_a_writer_that_is_overtaken_after_its_check_does_not_publish(spark, tmp_path, monkeypatch):
+    root, create_text = str(tmp_path), files.create_text
+    slow, fast = Draft(spark, root), Draft(spark, root)
+
+    def overtaken(*arguments):
+        monkeypatch.setattr(files, "create_text", create_text)
+        fast.publish()
+        create_text(*arguments)
+
+    monkeypatch.setattr(files, "create_text", overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        slow.publish()
+    assert snapshots.versions(spark, root) == [fast.version]
+
+
+def test_names_are_listed_as_they_are_written(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "missing")) == []
+    for name in ("b, c", "a %41#?", "_hidden", ".hidden"):
+        (tmp_path / name).touch()
+    assert files.list_names(spark, str(tmp_path)) == ["a %41#?", "b, c"]
+
+
 def test_replacing_terms_keeps_the_others_and_can_empty_one(spark, tmp_path):
     draft = Draft(spark, str(tmp_path))
     draft.write("t", timetable(spark, *(row(semester=term) for term in ("1", "2", "3", ""))), by_term=True)
