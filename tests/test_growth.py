@@ -80,15 +80,15 @@ def pages(batch):
 
 @pytest.fixture(scope="module")
 def batch_costs(spark, tmp_path_factory):
-    def costs(folder, table, deliver, job):
-        """What the third and the sixth batch read and wrote."""
+    def costs(folder, table, deliver, job, batches=20):
+        """What the third, sixth, twelfth and twentieth batch read and wrote, as far as the stream runs."""
         feed, measured = Feed(spark, folder, table), []
         query = job(stream_table(spark, str(feed.folder), schemas.TABLES[table]), root=feed.root, interval="0 seconds")
         try:
-            for batch in range(6):
+            for batch in range(batches):
                 feed.land(deliver(batch))
                 query.processAllAvailable()
-                if batch in (2, 5):
+                if batch in (2, 5, 11, 19):
                     measured.append(rows_of_queries(spark, f"{query.runId}\nbatch = {batch}"))
         finally:
             query.stop()
@@ -96,7 +96,7 @@ def batch_costs(spark, tmp_path_factory):
 
     initial = timetable(spark, *(row(semester="201509", crn=str(n)) for n in range(3000)))
     jobs = {
-        "refresh": ("listing_pages", pages, partial(refresh.keep_timetable_current, initial=initial)),
+        "refresh": ("listing_pages", pages, partial(refresh.keep_timetable_current, initial=initial), 6),
         "intake": ("listing_pages", pages, intake.keep_page_intake),
         "seats": ("seat_polls", polls, seats.keep_latest_seats),
         "alerts": ("seat_polls", polls, seats.keep_seat_alerts),
@@ -108,5 +108,6 @@ def batch_costs(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("stream", ["refresh", "intake", "seats", "alerts", "daily"])
 def test_a_late_batch_costs_no_more_than_an_early_one(batch_costs, stream):
-    early, late = batch_costs[stream].result()
-    assert all(0 < late[kind] <= 1.25 * early[kind] < 5000 for kind in ("read", "wrote")), (early, late)
+    early, *later = batch_costs[stream].result()
+    for late in later:
+        assert all(0 < late[kind] <= 1.25 * early[kind] < 5000 for kind in ("read", "wrote")), (early, later)
