@@ -1,6 +1,6 @@
 """Benchmark decontamination: finding passages of benchmark items in documents, even after small edits.
 
-Items are cut into overlapping passages, and the passages into blocks of a bounded size. Each block is broadcast and
+Items are cut into overlapping segments, and the segments into blocks of a bounded size. Each block is broadcast and
 searched for in all texts with the q-gram filter, so the corpus is never shuffled and only matches leave the tasks.
 """
 
@@ -20,83 +20,100 @@ from termgrid.llm.qgram_filter import PassageIndex
 from termgrid.llm.steps import map_batches, stored, without_ids
 from termgrid.llm.text_arrays import GAP, chunks, fold_letters
 
-PASSAGES_PER_BLOCK = 50_000
-_MATCH_SCHEMA = "doc_id long, passage string, edits long, start long, end long"
+SEGMENTS_PER_BLOCK = 16_000
+# Segments overlap by the longest passage, so their spacing steers the work and never changes which leaks are found.
+SEGMENT_SPACING = 128
+_MATCH_SCHEMA = "doc_id long, segment string, offsets array<long>, edits long, start long, end long"
 
 
 class Matching(NamedTuple):
-    """What counts as a leak: `passage_chars` characters of an item, with edits in at most `edit_percent` of them.
+    """What counts as a leak: `passage_chars` or more characters of an item, with edits in at most `edit_percent`.
 
-    Only letters and digits are compared, without case, and anything between them is one space. Passages lie so close
-    together that a verbatim stretch of their length is found wherever in the item it begins. A shorter item is a
-    single passage. An item below `min_chars`, such as "yes", would occur everywhere and is no evidence. The lemma needs
-    one q-gram to survive, so m characters allow at most m / q - 1 edits.
+    Only letters and digits are compared, without case, and anything between them is one space. A passage can begin at
+    any character of the item. A shorter one counts too if it is the whole item, or if its length less its edits is
+    `intact_chars` or more, so that edits cannot pad a common phrase into a leak. An item below `min_chars`, such as
+    "yes", would occur everywhere and is no evidence. The lemma needs one q-gram to survive, so m characters allow at
+    most m / q - 1 edits.
     """
 
     passage_chars: int = 80
     edit_percent: int = 10
     q: int = 8
     min_chars: int = 24
+    intact_chars: int = 60
 
-    def stride(self) -> int:
-        """The widest spacing of passages at which every stretch is within the edit budget of the nearest one."""
-        return 2 * min(self.passage_chars * self.edit_percent // 100, self.passage_chars // self.q - 1) + 1
+    def budgets(self, sizes: np.ndarray, is_whole: np.ndarray | bool = False) -> np.ndarray:
+        full = np.minimum(sizes * self.edit_percent // 100, sizes // self.q - 1)
+        return np.where(is_whole | (sizes >= self.passage_chars), full, np.minimum(full, sizes - self.intact_chars))
 
+    def sizes(self) -> np.ndarray:
+        """The lengths worth aligning: the least with each budget. Of any longer leak, one half is a leak too."""
+        with_full_budget = min(self.passage_chars, math.ceil(100 * self.intact_chars / max(100 - self.edit_percent, 1)))
+        sizes = np.arange(min(self.passage_chars, self.intact_chars), 2 * with_full_budget)
+        return sizes[np.unique(self.budgets(sizes), return_index=True)[1]]
 
-def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Cut items into rows of `item_id`, the normalised `passage`, its edit `budget`, and the item's `n_passages`."""
+
+def benchmark_segments(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Cut items into rows of `item_id`, the item's `n_passages`, a normalised `segment` and its `place` in the item."""
     if not matching.q <= matching.min_chars <= matching.passage_chars:
         raise ValueError("q, min_chars and passage_chars must be in ascending order")
-    size = matching.passage_chars
-    last = f"greatest(length(text) - {size} + 1, 1)"
-    starts = f"array_append(sequence(1, {last}, {matching.stride()}), {last})"
-    budget = f"least(length(passage) * {matching.edit_percent} div 100, length(passage) div {matching.q} - 1)"
+    if matching.intact_chars < matching.q:
+        raise ValueError("intact_chars must be at least q")
+    shortest, longest = matching.sizes()[[0, -1]]
     items = benchmark.select("item_id", "text")
     return (
         map_batches(items, _normalise, items.schema)
         .where(F.length("text") >= matching.min_chars)
-        .selectExpr("item_id", f"array_distinct(transform({starts}, at -> substring(text, at, {size}))) AS passages")
-        .selectExpr("item_id", "bigint(size(passages)) AS n_passages", "explode(passages) AS passage")
-        .withColumn("budget", F.expr(budget))
+        .selectExpr("*", f"explode(sequence(0, greatest(length(text) - {longest}, 0), {SEGMENT_SPACING})) AS place")
+        .selectExpr(
+            "item_id",
+            f"bigint(greatest(length(text) - {shortest} + 1, 1)) AS n_passages",
+            f"substring(text, place + 1, {SEGMENT_SPACING + longest - 1}) AS segment",
+            "place",
+        )
         .distinct()
     )
 
 
-def find_passages(docs: DataFrame, passages: DataFrame, q: int, block_size: int = PASSAGES_PER_BLOCK) -> DataFrame:
-    """Where each `passage` occurs within its `budget`: `doc_id`, `edits`, and `start` and `end` in code points."""
+def find_passages(
+    docs: DataFrame, segments: DataFrame, matching: Matching, block_size: int = SEGMENTS_PER_BLOCK
+) -> DataFrame:
+    """Per text and `segment`: `doc_id`, the `offsets` of the passages found, their least `edits`, `start` and `end`."""
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    distinct = stored(passages.select("passage", "budget").distinct())
+    distinct = stored(segments.select("segment").distinct())
     n_blocks = math.ceil(distinct.count() / block_size)
     found = [spark.createDataFrame([], _MATCH_SCHEMA).limit(0)]
     for number in range(n_blocks):
-        block = distinct.where(F.pmod(F.xxhash64("passage"), n_blocks) == number).toArrow()
+        block = distinct.where(F.pmod(F.xxhash64("segment"), n_blocks) == number).toArrow()
         if block.num_rows:
             shared = spark.sparkContext.broadcast(block)
-            found.append(stored(map_batches(texts, partial(_search, shared, q), _MATCH_SCHEMA)))
+            found.append(stored(map_batches(texts, partial(_search, shared, matching), _MATCH_SCHEMA)))
             shared.destroy()
     return reduce(DataFrame.union, found)
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_size: int = PASSAGES_PER_BLOCK
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), block_size: int = SEGMENTS_PER_BLOCK
 ) -> DataFrame:
     """One row per `doc_id` and `item_id` that leaked into it. Clean documents have no row.
 
-    `passages_found` of the item's `n_passages` occur in the document, the best with `min_edits` edits, all between the
-    code points `start` and `end`. The filter is lossless, and whole texts are searched however long they are.
+    A passage can begin at `n_passages` places of the item. From `passages_found` of them one occurs in the document,
+    the best with `min_edits` edits, all between the code points `start` and `end`. The filter is lossless, and whole
+    texts are searched however long they are.
 
     Null and empty texts, in either table, match nothing. Repeated rows count once, and null ids count as one more id.
     A passage that several items share is reported for each. Other columns are ignored. If either table is empty, so is
     the result.
     """
-    passages = stored(benchmark_passages(benchmark, matching))
+    segments = stored(benchmark_segments(benchmark, matching))
+    places = F.flatten(F.collect_set(F.transform("offsets", lambda offset: F.col("place") + offset)))
     return (
-        find_passages(docs, passages, matching.q, block_size)
-        .join(passages, "passage")
+        find_passages(docs, segments, matching, block_size)
+        .join(segments, "segment")
         .groupBy("doc_id", "item_id")
         .agg(
-            F.count_distinct("passage").alias("passages_found"),
+            F.size(F.array_distinct(places)).cast("long").alias("passages_found"),
             F.max("n_passages").alias("n_passages"),
             F.min("edits").alias("min_edits"),
             F.min("start").alias("start"),
@@ -107,7 +124,7 @@ def find_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows, with all their columns, for whose `doc_id` `find_contamination` would report nothing."""
-    return without_ids(docs, find_passages(docs, benchmark_passages(benchmark, matching), matching.q))
+    return without_ids(docs, find_passages(docs, benchmark_segments(benchmark, matching), matching))
 
 
 def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,21 +134,29 @@ def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item_id": chunk["item_id"], "text": texts})
 
 
-def _search(block: Broadcast, q: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    passages = block.value["passage"].combine_chunks()
-    index = PassageIndex(passages.to_pylist(), block.value["budget"].to_numpy(), q)
+def _search(block: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    segments = block.value["segment"].combine_chunks()
+    lengths = pc.utf8_length(segments).to_numpy()[:, None]
+    sizes = np.minimum(matching.sizes(), lengths)
+    index = PassageIndex(segments.to_pylist(), matching.budgets(sizes, sizes == lengths), matching.q, sizes)
     for chunk in chunks(batches):
         # No band reaches across a gap of one span, so a match never joins the ends of two texts.
         letters = fold_letters(chunk["text"], str.isalnum, gap=index.span)
-        passage, edits, starts, ends = index.search(letters.symbols).T
-        row = np.searchsorted(letters.text_starts, ends - 1, "right") - 1
+        matches = index.search(letters.symbols)
+        rows = np.searchsorted(letters.text_starts, matches[:, 3] - 1, "right") - 1
+        pairs = rows * len(segments) + index.passage_segments[matches[:, 0]]
+        passages, edits, starts, ends = matches[np.argsort(pairs, kind="stable")].T
+        pairs, firsts = np.unique(np.sort(pairs), return_index=True)
+        row, segment = np.divmod(pairs, len(segments))
+        starts, ends = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
         first_character = letters.origins[letters.text_starts[row]] + 1
         lengths = pc.utf8_length(chunk["text"]).take(row).to_numpy()
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"].take(row),
-                "passage": passages.take(passage),
-                "edits": edits,
+                "segment": segments.take(segment),
+                "offsets": pa.ListArray.from_arrays(np.append(firsts, len(passages)), index.passage_offsets[passages]),
+                "edits": np.minimum.reduceat(edits, firsts),
                 "start": np.clip(letters.origins.take(starts, mode="clip") - first_character, 0, lengths),
                 "end": np.clip(letters.origins.take(ends - 1, mode="clip") + 1 - first_character, 0, lengths),
             }

@@ -1,50 +1,78 @@
-"""Finding short passages in long texts within an edit budget, for use inside tasks.
+"""Finding passages of short segments in long texts within an edit budget, for use inside tasks.
 
 The q-gram lemma (Jokinen and Ukkonen, 1991): a passage of m symbols that occurs with at most k edits shares at least
 m + 1 - q(k + 1) q-grams with that place, all on k + 1 neighbouring diagonals. As in SWIFT (Rasmussen, Stoye and Myers,
-2006), shared q-grams are counted in overlapping bands of diagonals, and only bands that reach the bound are aligned.
+2006), the q-grams of whole segments are counted in overlapping bands of diagonals. In a band that reaches the bound,
+the lemma for shorter grams tells at which offsets a passage can begin, and only those are aligned.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from termgrid.llm.text_arrays import runs, weighted_ranges
+from termgrid.llm.text_arrays import owners, runs, weighted_ranges
 
 HITS_AT_ONCE = 1 << 19
-_REGIONS_AT_ONCE = 1 << 11
+_REGIONS_AT_ONCE = 1 << 10
+_SHORT_GRAM = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_TABLE_BITS = 24
 
 
 class PassageIndex:
-    """The q-grams of some passages, in a hash table. A collision only adds hits, so it never hides a match."""
+    """The q-grams of some segments, in a hash table. A collision only adds hits, so it never hides a match.
+
+    Each segment has a row of ascending `sizes`, by default just its length, and of their edit `budgets`. A passage
+    begins at every offset that leaves room for the least size, and matches if it is within the budget at any size.
+    Passages are numbered in order; `passage_segments` and `passage_offsets` tell where each begins.
+    """
 
-    def __init__(self, passages: list[str], budgets: np.ndarray, q: int):
-        self.q, self.budgets = q, budgets
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.needed = self.lengths + 1 - q * (budgets + 1)
-        self.symbols = np.array(passages).view(np.uint32).reshape(len(passages), -1)
+    def __init__(self, segments: list[str], budgets: np.ndarray, q: int, sizes: np.ndarray | None = None):
+        self.q, self.budgets = q, budgets.reshape(len(segments), -1)
+        self.lengths = np.array([len(segment) for segment in segments])
+        self.sizes = self.lengths[:, None] if sizes is None else sizes
+        self.needed = self._surviving(q).min(axis=1)
+        self.short_gram = min(q, _SHORT_GRAM)
+        self.short_needed = self._surviving(self.short_gram)
+        self.symbols = np.array(segments).view(np.uint32).reshape(len(segments), -1)
+        n_passages = self.lengths - self.sizes[:, 0] + 1
+        self.first_passages = np.cumsum(n_passages) - n_passages
+        self.passage_segments, self.passage_offsets = owners(n_passages), runs(0, n_passages)
         # A band is two strips of diagonals and overlaps the next by one, so any k + 1 diagonals lie in a single band.
-        # The alignment around them can stray by a further strip on either side.
+        # Its first strip holds the lowest hit, from which the alignment can stray by a strip on either side.
         self.strip = max(int(budgets.max()), 1)
-        self.width = 4 * self.strip
+        self.width = 3 * self.strip
         self.span = self.symbols.shape[1] + self.width
 
-        places = runs(np.arange(len(passages)) * self.symbols.shape[1], self.lengths - q + 1)
+        places = runs(np.arange(len(segments)) * self.symbols.shape[1], self.lengths - q + 1)
         self.table_bits = min(len(places).bit_length() + 4, _MAX_TABLE_BITS)
         slots = self._slots(self.symbols.ravel())[places]
-        self.gram_passages, self.gram_offsets = np.divmod(places[np.argsort(slots)], self.symbols.shape[1])
+        self.gram_segments, self.gram_offsets = np.divmod(places[np.argsort(slots)], self.symbols.shape[1])
         self.slot_sizes = np.bincount(slots, minlength=1 << self.table_bits).astype(np.int32)
         self.slot_starts = np.cumsum(self.slot_sizes, dtype=np.int32) - self.slot_sizes
         self.slot_is_used = self.slot_sizes > 0
 
     def search(self, text: np.ndarray, hits_at_once: int = HITS_AT_ONCE) -> np.ndarray:
         """Rows of passage, edits, start and end for the matches in `text`, which has `span` gap symbols at each end."""
-        passages, bands = self._regions(text, hits_at_once)
-        found = [np.empty((0, 4), np.int64)]
+        segments, bands = self._regions(text, hits_at_once)
+        # Comparing only the low byte of each symbol is faster, and can only add shared grams.
+        octets = np.pad(text.astype(np.uint8), (self.strip, self.span))
+        windows = np.lib.stride_tricks.sliding_window_view(octets, self.span)[:: self.strip]
+        candidates = [np.empty((3, 0), np.int64)]
         for first in range(0, len(bands), _REGIONS_AT_ONCE):
             some = slice(first, first + _REGIONS_AT_ONCE)
-            found.append(self._align(text, passages[some], bands[some]))
-        return np.unique(np.concatenate(found), axis=0)
+            regions, offsets = self._beginnings(segments[some], windows[bands[some]])
+            candidates.append(np.stack([segments[some][regions], offsets, bands[some][regions]]))
+        candidates = np.concatenate(candidates, axis=1)
+        found = [np.empty((0, 4), np.int64)]
+        for first in range(0, candidates.shape[1], _REGIONS_AT_ONCE):
+            found += self._align(text, *candidates[:, first : first + _REGIONS_AT_ONCE])
+        return np.concatenate(found)
+
+    def _surviving(self, q: int) -> np.ndarray:
+        """The lemma's bound for each segment and size."""
+        return self.sizes + 1 - q * (self.budgets + 1)
 
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram that starts at each position."""
@@ -55,12 +83,12 @@ class PassageIndex:
         return hashes >> 32 - self.table_bits
 
     def _regions(self, text: np.ndarray, hits_at_once: int) -> tuple[np.ndarray, np.ndarray]:
-        """The passages and bands that share as many q-grams as the lemma demands."""
+        """The segments and bands that share as many q-grams as the lemma demands."""
         slots = self._slots(text)
         positions = np.flatnonzero(self.slot_is_used.take(slots))
         starts, sizes = self.slot_starts.take(slots[positions]), self.slot_sizes.take(slots[positions])
         strips = len(text) // self.strip + 2
-        origins = self.gram_passages * (strips * self.strip) - self.gram_offsets
+        origins = self.gram_segments * (strips * self.strip) - self.gram_offsets
         cell_type = np.min_scalar_type(-len(self.lengths) * strips)
         regions = [np.empty(0, np.int64)]
         for first, last in weighted_ranges(sizes, hits_at_once):
@@ -75,24 +103,55 @@ class PassageIndex:
             regions.append(np.unique(cells[hits[in_band >= self.needed[cells[hits] // strips]]]))
         return np.divmod(np.unique(np.concatenate(regions)), strips)
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Banded alignment of many regions side by side: the whole passage against any stretch of the text.
+    def _beginnings(self, segments: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The regions and offsets from which a passage of some size shares enough short grams with its window."""
+        symbols, windows = self.symbols[segments].astype(np.uint8).T.copy(), windows.T.copy()
+        n_grams = len(symbols) - self.short_gram + 1
+        is_shared = np.zeros((n_grams, len(segments)), bool)
+        for diagonal in range(self.width):
+            equal = symbols == windows[diagonal : diagonal + len(symbols)]
+            whole = equal[:n_grams].copy()
+            for place in range(1, self.short_gram):
+                whole &= equal[place : place + n_grams]
+            is_shared |= whole
+        is_shared &= np.arange(n_grams)[:, None] <= self.lengths[segments] - self.short_gram
+        regions = np.flatnonzero(is_shared.sum(axis=0, dtype=np.int32) >= self.short_needed[segments].min(axis=1))
+        segments, offsets = segments[regions], np.arange(n_grams)[:, None]
+        before = np.cumulative_sum(is_shared[:, regions], axis=0, dtype=np.int32, include_initial=True)
+        can_begin = np.zeros((n_grams, len(regions)), bool)
+        for sizes, needed in zip(self.sizes[segments].T, self.short_needed[segments].T):
+            ends = offsets + sizes
+            shared = np.take_along_axis(before, np.minimum(ends - self.short_gram + 1, n_grams), 0) - before[:-1]
+            can_begin |= (shared >= needed) & (ends <= self.lengths[segments])
+        passed, offsets = np.nonzero(can_begin.T)
+        return regions[passed], offsets
+
+    def _align(
+        self, text: np.ndarray, segments: np.ndarray, offsets: np.ndarray, bands: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Banded alignment of many passages side by side, each up to the first size at which it is within the budget.
 
         A cell holds edits × width + the diagonal on which its path began, so the minimum also tells where it starts.
         """
-        width, lengths = self.width, self.lengths[passages]
-        corners = (bands - 1) * self.strip
-        window = text.take(corners + np.arange(self.span)[:, None], mode="clip")
-        cells = np.repeat(np.arange(width, dtype=np.int32)[:, None], len(bands), axis=1)
-        final = cells.copy()
-        for row, symbols in enumerate(self.symbols[passages].T.copy()):
-            deleted = cells[1:] + width
-            cells += (window[row : row + width] != symbols) * np.int32(width)
-            np.minimum(cells[:-1], deleted, out=cells[:-1])
-            for inserted in (1 << power for power in range(self.strip.bit_length())):
-                np.minimum(cells[inserted:], cells[:-inserted] + inserted * width, out=cells[inserted:])
-            ended = np.flatnonzero(lengths == row + 1)
-            final[:, ended] = cells[:, ended]
-        edits, began = np.divmod(final.min(axis=0), width)
-        matches = np.stack([passages, edits, corners + began, corners + lengths + final.argmin(axis=0)], axis=1)
-        return matches[edits <= self.budgets[passages]]
+        width, corners = self.width, (bands - 1) * self.strip + offsets
+        longest = int(self.sizes[segments].max())
+        number = np.min_scalar_type((longest + width) * width).type
+        window = text.take(corners + np.arange(longest + width)[:, None], mode="clip")
+        cells = np.repeat(np.arange(width, dtype=number)[:, None], len(bands), axis=1)
+        for aligned, size in pairwise([0, *np.unique(self.sizes[segments]).tolist()]):
+            places = segments * self.symbols.shape[1] + offsets
+            for row in range(aligned, size):
+                deleted = cells[1:] + width
+                cells += (window[row : row + width] != self.symbols.take(places + row, mode="clip")) * number(width)
+                np.minimum(cells[:-1], deleted, out=cells[:-1])
+                for inserted in (1 << power for power in range(self.strip.bit_length())):
+                    np.minimum(cells[inserted:], cells[:-inserted] + inserted * width, out=cells[inserted:])
+            edits, began = np.divmod(cells.min(axis=0), width)
+            budgets = np.where(self.sizes[segments] == size, self.budgets[segments], -1).max(axis=1)
+            fits = offsets + size <= self.lengths[segments]
+            passages, ends = self.first_passages[segments] + offsets, corners + size + cells.argmin(axis=0)
+            yield np.stack([passages, edits, corners + began, ends], axis=1)[fits & (edits <= budgets)]
+            goes_on = fits & (budgets < edits) & (edits <= self.budgets[segments, -1])
+            segments, offsets, corners, cells, window = (
+                values.compress(goes_on, axis=-1) for values in (segments, offsets, corners, cells, window)
+            )

@@ -107,3 +107,48 @@ def test_a_stretch_of_one_passage_s_length_is_found_wherever_it_begins(spark):
     texts = [f"{'0' * 20}{item[start : start + size]}{'0' * 20}" for start in range(len(item) - size + 1)]
     leaks = decontamination.find_contamination(documents(spark, texts), table(spark, "benchmark", [(0, item)]))
     assert sorted(leak.doc_id for leak in leaks.collect()) == list(range(len(texts)))
+
+
+def substituted(text, places):
+    """A deliberately damaged copy, made up for the test."""
+    return "".join("7" if place in places else symbol for place, symbol in enumerate(text))
+
+
+@pytest.mark.parametrize(("size", "edits"), [(60, 0), (66, 6), (80, 4), (80, 8), (110, 11), (150, 15)])
+def test_an_edited_stretch_is_found_wherever_it_begins(spark, size, edits):
+    item, random = prose(12, 70), Random(size)
+    middle = range((size - edits) // 2, (size + edits) // 2)
+    texts = [
+        f"{'0' * 20}{substituted(item[start : start + size], places)}{'0' * 20}"
+        for start in range(len(item) - size + 1)
+        for places in (random.sample(range(size), edits), middle)
+    ]
+    leaks = decontamination.find_contamination(documents(spark, texts), table(spark, "benchmark", [(0, item)]))
+    assert sorted(leak.doc_id for leak in leaks.collect()) == list(range(len(texts)))
+
+
+def begins_a_leak(rest, text):
+    """By the full table: whether the text holds a start of `rest` with a tenth of edits and 60 characters besides."""
+    symbols, steps = np.array(list(text)), np.arange(len(text) + 1)
+    row = np.zeros_like(steps)
+    for size, symbol in enumerate(rest, 1):
+        row = np.append(size, np.minimum(row[:-1] + (symbols != symbol), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+        if size - row.min() >= 60 and 10 * row.min() <= size:
+            return True
+        if 10 * row.min() > len(rest):
+            break
+    return False
+
+
+def test_the_passages_found_are_those_of_the_full_table(spark):
+    item, random = prose(13, 50), Random(0)
+    stretches = [item[start : start + random.randint(45, 130)] for start in range(0, len(item) - 60, 6)]
+    texts = [
+        " ".join(f"{prose(n, 3)} {corrupted(stretch, random.randint(0, 20), random)} {prose(n + 50, 3)}".split())
+        for n, stretch in enumerate(stretches, 100)
+    ]
+    counts = [sum(begins_a_leak(item[at:], f" {text} ") for at in range(len(item))) for text in texts]
+    leaks = decontamination.find_contamination(documents(spark, texts), table(spark, "benchmark", [(0, item)]))
+    assert 0 < counts.count(0) < len(counts)
+    assert {leak.doc_id: leak.passages_found for leak in leaks.collect()} == {n: c for n, c in enumerate(counts) if c}
