@@ -1,4 +1,4 @@
-"""The main text of web pages, through a wrapper inferred for each host.
+"""The main text of web pages, through a wrapper inferred for each group of a host's templates.
 
 Tasks infer wrappers from the pages that they hold, like a partial aggregate, and only wrappers are shuffled to be
 merged. So every page takes part, and a host with a third of the crawl costs no task more than any other.
@@ -7,6 +7,7 @@ merged. So every page takes part, and a host with a third of the crawl costs no
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.article_slots import article_blocks
 from termgrid.llm.steps import map_batches, stored
+from termgrid.llm.template_groups import host_groups, signature
 from termgrid.llm.text_arrays import chunks
 from termgrid.llm.wrappers import Term, dumps, expression, generalise, loads, page_wrapper
 
@@ -24,17 +26,21 @@ PAGES_PER_SALT = 2_000
 SALTED_HOSTS = 100_000
 _CHUNKS_PER_WRAPPER = 4
 _WRAPPERS_AT_ONCE = 128
-_WRAPPERS = pa.schema({"host": pa.string(), "pages": pa.int64(), "expression": pa.string(), "wrapper": pa.binary()})
+_SIGNED = "page_id long, url string, host string, html string, signature string"
+_PARTIAL = pa.schema({"host": pa.string(), "template": pa.string(), "wrapper": pa.binary()})
+_WRAPPERS = pa.schema([*_PARTIAL, ("pages", pa.int64()), ("expression", pa.string())])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per `host`: its number of `pages`, its `wrapper`, and that wrapper as a readable `expression`."""
-    schema = from_arrow_schema(_WRAPPERS)
-    wrappers = pages.select(_host(), _html()).transform(map_batches, _infer, schema)
-    for salts in (MERGE_SALTS, 1):
-        salted = wrappers.select("host", "wrapper", (F.spark_partition_id() % salts).alias("salt"))
-        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "wrapper")
-        wrappers = map_batches(gathered, _merge, schema)
+    """Per `host` and `template`: the `wrapper`, the number of `pages` that it has seen, and a readable `expression`.
+
+    A page takes the row whose `template` is the longest beginning of its signature. Every host has an empty one.
+    """
+    wrappers = pages.select(_host(), _html()).transform(map_batches, _infer, from_arrow_schema(_PARTIAL))
+    for salts, step, schema in ((MERGE_SALTS, _merge, _PARTIAL), (1, _group, _WRAPPERS)):
+        salted = wrappers.withColumn("salt", F.spark_partition_id() % salts)
+        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "template", "wrapper")
+        wrappers = map_batches(gathered, step, from_arrow_schema(schema))
     return wrappers
 
 
@@ -51,13 +57,24 @@ def extract_main_text(
     taken. Repeated rows and null ids are returned as they are, other columns are ignored, and an empty table gives an
     empty result.
     """
-    known = stored((infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper"))
-    size = known.agg(F.sum(F.length("wrapper") + F.octet_length("host"))).first()[0] or 0
+    inferred = infer_wrappers(pages) if wrappers is None else wrappers
+    template = F.col("template") if "template" in inferred.columns else F.lit("")
+    known = stored(inferred.select(_key(template), F.length(template).alias("detail"), "wrapper"))
+    sizes = dict(known.groupBy("detail").agg(F.sum(F.length("wrapper") + F.octet_length("host"))).collect())
     hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), _html())
-    if size <= max_broadcast_bytes:
-        matched = hosted.join(F.broadcast(known), "host", "left")
-    else:
-        matched = salted_wrapper_join(hosted, known)
+    # A signature costs a parse, and tells nothing while every host has a single wrapper.
+    signed = map_batches(hosted, _sign, _SIGNED) if any(sizes) else hosted.withColumn("signature", F.lit(""))
+    matched = signed.withColumns({"site": F.col("host"), "wrapper": F.lit(None).cast("binary")})
+    for detail, size in sorted(sizes.items(), reverse=True):
+        level = known.where(F.col("detail") == detail).drop("detail")
+        keyed = matched.withColumnRenamed("wrapper", "closer")
+        keyed = keyed.withColumn("host", _key(F.substring("signature", 1, detail), "site"))
+        if size <= max_broadcast_bytes:
+            joined = keyed.join(F.broadcast(level), "host", "left")
+        else:
+            joined = salted_wrapper_join(keyed, level)
+        matched = joined.withColumn("wrapper", F.coalesce("closer", "wrapper")).drop("closer")
+    matched = matched.select("page_id", "url", "html", "wrapper")
     texts = map_batches(matched, _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -85,33 +102,65 @@ def _host() -> Column:
     return F.coalesce(host, F.lit("")).alias("host")
 
 
+def _key(template: Column, host: str = "host") -> Column:
+    """A template of a host is joined like a host of its own."""
+    return F.concat(host, F.lit("/"), template).alias("host")
+
+
 def _html() -> Column:
     return F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
 
 
 def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(chunks(batches, "html"), _CHUNKS_PER_WRAPPER):
-        rows = pa.Table.from_batches(some).sort_by("host").to_pylist()
-        yield from _generalised((row["host"], page_wrapper(row["html"])) for row in rows)
+    def by_signature() -> Iterator[tuple[str, str, Term]]:
+        for some in batched(chunks(batches, "html"), _CHUNKS_PER_WRAPPER):
+            for host, rows in groupby(pa.Table.from_batches(some).sort_by("host").to_pylist(), itemgetter("host")):
+                wrappers: dict[str, Term] = {}
+                for page in (page_wrapper(row["html"]) for row in rows):
+                    if (wrapper := wrappers.setdefault(signature(page), page)) is not page:
+                        generalise(wrapper, page)
+                yield from ((host, template, wrapper) for template, wrapper in wrappers.items())
+
+    return _partial_batches(by_signature())
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _partial_batches(_generalised(batches))
+
+
+def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for host, entries in groupby(_generalised(batches), itemgetter(0)):
+            for templates, wrapper in host_groups(entry[1:] for entry in entries):
+                fields = dumps(wrapper), wrapper.pages, expression(wrapper)
+                yield from ((host, template, *fields) for template in templates)
+
+    return _batches(rows(), _WRAPPERS)
+
+
+def _generalised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Term]]:
+    """Align the consecutive wrappers of each host and signature one after another."""
     rows = (row for chunk in chunks(batches, "wrapper") for row in chunk.to_pylist())
-    return _generalised((row["host"], loads(row["wrapper"])) for row in rows)
+    for (host, template), alike in groupby(rows, itemgetter("host", "template")):
+        wrapper = loads(next(alike)["wrapper"])
+        for other in alike:
+            generalise(wrapper, loads(other["wrapper"]))
+        yield host, template, wrapper
 
 
-def _generalised(by_host: Iterator[tuple[str, Term]]) -> Iterator[pa.RecordBatch]:
-    """Align the consecutive wrappers of each host one after another."""
+def _partial_batches(entries: Iterator[tuple[str, str, Term]]) -> Iterator[pa.RecordBatch]:
+    return _batches(((host, template, dumps(wrapper)) for host, template, wrapper in entries), _PARTIAL)
 
-    def row(host: str, entries: Iterator[tuple[str, Term]]) -> dict:
-        _, wrapper = next(entries)
-        for _, other in entries:
-            generalise(wrapper, other)
-        return {"host": host, "pages": wrapper.pages, "expression": expression(wrapper), "wrapper": dumps(wrapper)}
 
-    rows = (row(host, entries) for host, entries in groupby(by_host, key=lambda entry: entry[0]))
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     for some in batched(rows, _WRAPPERS_AT_ONCE):
-        yield pa.RecordBatch.from_pylist(list(some), _WRAPPERS)
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "html"):
+        signatures = [signature(page_wrapper(page)) for page in chunk["html"].to_pylist()]
+        yield chunk.append_column("signature", pa.array(signatures))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,0 +1,121 @@
+"""Splitting a host's pages into groups with a wrapper each, for use inside tasks.
+
+One wrapper for a large host would grow with its number of templates. So pages are first aligned with those of the same
+structural signature, and signatures are then gathered into groups. Every page is in a group, and no term is left out.
+
+A signature has three parts: the *spine* of boxes around the headline, which a template's pages share; the *opening*,
+which is the boxes before the headline; and all boxes, which optional parts such as comments change.
+"""
+
+import hashlib
+from collections.abc import Iterable, Iterator
+from copy import deepcopy
+from itertools import groupby, takewhile
+from typing import NamedTuple
+
+from termgrid.llm.html_tokens import FURNITURE
+from termgrid.llm.wrappers import MAX_TERMS, PROSE_TAGS, SAMPLED_TEXTS, Term, generalise
+
+SPINE_CHARS = 16
+# A template with this many pages is judged by itself. Rarer ones share a wrapper, to learn what they have in common.
+ENOUGH_PAGES = SAMPLED_TEXTS
+_LANDMARKS = ("h1", "h2", "p")
+
+
+class Group(NamedTuple):
+    """The `wrapper` for the pages whose signature begins with one of `templates`. The longest beginning decides."""
+
+    templates: list[str]
+    wrapper: Term
+
+
+def signature(page: Term) -> str:
+    def rank(path: tuple[Term, ...]) -> tuple[int, int]:
+        return sum(term.role == FURNITURE for term in path), _LANDMARKS.index(path[-1].tag)
+
+    def boxes(terms: Iterable[Term]) -> list[str]:
+        return sorted({_name(term) for term in terms if term.label not in PROSE_TAGS and term.label != "li"})
+
+    spine = min(_landmark_paths((page,)), key=rank, default=(page,))
+    parts = map(_name, spine), boxes(takewhile(lambda term: term is not spine[-1], page.walk())), boxes(page.walk())
+    spelt = (" ".join(part).encode(errors="replace") for part in parts)
+    return "".join(hashlib.shake_128(part).hexdigest(SPINE_CHARS // 2) for part in spelt)
+
+
+def host_groups(by_signature: Iterable[tuple[str, Term]]) -> Iterator[Group]:
+    """Gather one host's wrappers, in order of signature. The largest group is also that of unknown templates."""
+    largest, rare = None, _Packer()
+
+    def settled(groups: Iterable[Group]) -> Iterator[Group]:
+        nonlocal largest
+        for group in groups:
+            if not largest or group.wrapper.pages > largest.wrapper.pages:
+                group, largest = largest, group
+            if group:
+                yield group
+
+    for group in _spine_groups(by_signature):
+        yield from settled([group] if group.wrapper.pages >= ENOUGH_PAGES else rare.add(group, MAX_TERMS))
+    for group in rare.rest():
+        if largest and group.wrapper.pages < ENOUGH_PAGES:
+            # So few pages cannot tell the host's notices and adverts, but its commonest template can.
+            generalise(group.wrapper, deepcopy(largest.wrapper))
+        yield from settled([group])
+    yield Group(["", *(template for template in largest.templates if len(template) > SPINE_CHARS)], largest.wrapper)
+
+
+def _spine_groups(by_signature: Iterable[tuple[str, Term]]) -> Iterator[Group]:
+    """One group per spine, or several if its pages differ widely. The first stands for the spine as a whole."""
+    for spine, variants in groupby(by_signature, key=lambda entry: entry[0][:SPINE_CHARS]):
+        groups = _packed_variants(variants)
+        yield Group([spine], next(groups).wrapper)
+        yield from groups
+
+
+def _packed_variants(variants: Iterable[tuple[str, Term]]) -> Iterator[Group]:
+    packer = _Packer()
+    for _, alike in groupby(variants, key=lambda entry: entry[0][: 2 * SPINE_CHARS]):
+        for place, (template, wrapper) in enumerate(alike):
+            # Pages that open alike are probably of one template, so they get more room to stay together.
+            yield from packer.add(Group([template], wrapper), 2 * MAX_TERMS if place else MAX_TERMS)
+    yield from packer.rest()
+
+
+class _Packer:
+    """Merges consecutive groups, and begins anew when the merged one has enough pages and has outgrown its room."""
+
+    def __init__(self) -> None:
+        self.held: list[Group] = []
+        self.first_size = 0
+
+    def add(self, group: Group, room: int) -> list[Group]:
+        """Take in a group, and return those that can no longer change."""
+        last = self.held[-1].wrapper if self.held else None
+        if last and (last.pages < ENOUGH_PAGES or _size(last) + _size(group.wrapper) <= max(room, 3 * self.first_size)):
+            _absorb(self.held[-1], group)
+            return []
+        finished, self.held, self.first_size = self.held[:-1], [*self.held[-1:], group], _size(group.wrapper)
+        return finished
+
+    def rest(self) -> list[Group]:
+        if len(self.held) > 1 and self.held[-1].wrapper.pages < ENOUGH_PAGES:
+            _absorb(self.held[0], self.held.pop())
+        return self.held
+
+
+def _absorb(group: Group, other: Group) -> None:
+    group.templates.extend(other.templates)
+    generalise(group.wrapper, other.wrapper)
+
+
+def _size(wrapper: Term) -> int:
+    return 1 + sum(map(_size, wrapper.children))
+
+
+def _name(term: Term) -> str:
+    return term.label.partition(">")[0]
+
+
+def _landmark_paths(path: tuple[Term, ...]) -> Iterator[tuple[Term, ...]]:
+    for child in path[-1].children:
+        yield from [(*path, child)] if child.tag in _LANDMARKS else _landmark_paths((*path, child))

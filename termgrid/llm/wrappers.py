@@ -18,7 +18,7 @@ TEXT = "#text"
 LAYOUT_TAGS = frozenset({"div", "section", "table", "tr", "td"})
 PROSE_TAGS = frozenset(f"{TEXT} address blockquote dl figure h1 h2 h3 h4 h5 h6 ol p pre ul".split())
 
-# These bound the size of a wrapper. None of them limits the text that is extracted.
+# These bound the size of a wrapper. At `MAX_TERMS` no term is left out: further templates get another wrapper.
 MAX_DEPTH = 60
 MAX_GROUP = 4
 MAX_SEQUENCE = 24
@@ -192,13 +192,7 @@ def expression(wrapper: Term) -> str:
 
 
 def dumps(wrapper: Term) -> bytes:
-    """A wrapper as bytes. Beyond `MAX_TERMS`, the terms that the fewest pages have are left out."""
-    kept = set(map(id, sorted(wrapper.walk(), key=lambda term: -term.pages)[:MAX_TERMS]))
-
-    def fields(term: Term) -> dict:
-        return vars(term) | {"children": [child for child in term.children if id(child) in kept]}
-
-    return zlib.compress(json.dumps(wrapper, default=fields).encode(), 1)
+    return zlib.compress(json.dumps(wrapper, default=vars).encode(), 1)
 
 
 def loads(stored: bytes) -> Term:

@@ -82,11 +82,40 @@ def test_mismatches_become_slots_and_optional_and_repeated_groups():
     )
 
 
-def test_a_wrapper_stays_small_however_unlike_the_pages_are():
+def test_a_wrapper_stays_small_however_unlike_the_pages_are(spark):
     pages = [f"<div class={prose(n, 3).replace(' ', '')}><p>{prose(n, 9)}</p></div>" for n in range(1500)]
-    wrapper = infer(*pages)
-    assert sum(1 for _ in wrapper.walk()) <= wrappers.MAX_TERMS
-    assert all(article_blocks(pages[n], wrapper) == [prose(n, 9)] for n in range(0, 1500, 50))
+    host = table(spark, "pages", [(n, "https://unlike.example", page) for n, page in enumerate(pages)])
+    inferred = html_extraction.infer_wrappers(host)
+    for wrapper in {bytes(row.wrapper) for row in inferred.collect()}:
+        assert sum(1 for _ in wrappers.loads(wrapper).walk()) <= wrappers.MAX_TERMS
+    texts = {row.page_id: row.text for row in html_extraction.extract_main_text(host, inferred).collect()}
+    assert texts == {n: prose(n, 9) for n in range(1500)}
+
+
+def link_boxes(seed, count):
+    return "".join(f"<div class=box{seed}x{n % 50}x{n // 50}><a href=/>{prose(n, 2)}</a></div>" for n in range(count))
+
+
+def test_a_template_gives_the_same_text_alone_and_in_a_host_of_many_terms(spark):
+    def common_page(template, seed):
+        title, body = prose(seed, 5), prose(seed + 1, 40)
+        article = f"<h1>{title}</h1><p>{body}</p>"
+        boxed = f"<div class=t{template}>{article}</div>" if template % 2 else article
+        return f"<nav class=n{template}>{link_boxes(template, 50)}</nav>{boxed}", f"{title}\n{body}"
+
+    common = [common_page(template, seed) for template in range(16) for seed in range(50)]
+    hosts = {}
+    for layout in ("opaque", "remarks_inside", "flat", "table"):
+        for count in (20, 40):
+            own = [site_page(layout, seed) for seed in range(count)]
+            hosts |= {f"{layout}-{count}-alone": own, f"{layout}-{count}-large": own + common}
+    menu = f"<nav>{link_boxes(0, wrappers.MAX_TERMS)}</nav>"
+    hosts["long-menu"] = [(menu + page, article) for page, article in hosts["opaque-40-alone"]]
+    cases = [(f"https://{host}.example", *case) for host, pages in hosts.items() for case in pages]
+    pages = table(spark, "pages", [(n, url, page) for n, (url, page, _) in enumerate(cases)])
+    extracted = html_extraction.extract_main_text(pages).collect()
+    assert Counter(row.url for row in extracted if row.text != cases[row.page_id][2]) == {}
+    assert len(extracted) == len(cases)
 
 
 @pytest.mark.parametrize(
