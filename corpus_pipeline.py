@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termgrid.llm.decontamination import decontaminate
 from termgrid.llm.jaccard_join import drop_near_duplicates
-from termgrid.llm.language_id import keep_languages, train_language_model
+from termgrid.llm.language_id import keep_languages, train_calibrated_model
 from termgrid.llm.packing import pack_documents
 from termgrid.llm.quality import keep_good_quality
 from termgrid.llm.queries import load, standard_packing
@@ -23,7 +23,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and letterless texts go. A null language is filled in, with the first in sort order on a tie.
     """
-    return keep_languages(docs, train_language_model(docs))
+    return keep_languages(docs, train_calibrated_model(docs))
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,11 +57,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 @command
 def keep_languages(
-    docs: DataFrame, labelled: DataFrame, languages: str = "", min_score: float = language_id.MIN_SCORE
+    docs: DataFrame,
+    labelled: DataFrame,
+    languages: str = "",
+    min_score: float = language_id.MIN_SCORE,
+    min_share: float = language_id.MIN_SHARE,
 ) -> DataFrame:
     """Learn languages from labelled documents, and keep those in a comma list of them (default: in any)."""
-    model = language_id.train_language_model(labelled)
-    return language_id.keep_languages(docs, model, languages.split(",") if languages else None, min_score)
+    model = language_id.train_calibrated_model(labelled)
+    return language_id.keep_languages(docs, model, languages.split(",") if languages else None, min_score, min_share)
 
 
 @command

@@ -20,14 +20,20 @@ from termgrid.llm.text_arrays import chunks
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 MIN_SCORE = 0.08
+MIN_SHARE = 0.5
+_FOLDS = 5
 
 
 class LanguageModel(NamedTuple):
-    """The sorted `languages` and their `prototypes`, one row of length 1 each."""
+    """The sorted `languages` and their `prototypes`, one row of length 1 each.
+
+    `usual_scores` lists a language, a number of different n-grams, and what its held-out texts of that size score.
+    """
 
     space: Space
     languages: list[str]
     prototypes: np.ndarray
+    usual_scores: tuple[tuple[str, float, float], ...] = ()
 
 
 def train_language_model(docs: DataFrame, space: Space = Space()) -> LanguageModel:
@@ -57,6 +63,23 @@ def train_language_model(docs: DataFrame, space: Space = Space()) -> LanguageMod
     return LanguageModel(space, sums["lang"].unique().to_pylist(), prototypes)
 
 
+def train_calibrated_model(docs: DataFrame, space: Space = Space()) -> LanguageModel:
+    """`train_language_model`, with the usual scores of each language for every doubling of a text's size.
+
+    They are the means over a fifth of the texts, under a model of the others. Copies of a text fall on the same side.
+    """
+    labelled, held_out = docs.select("lang", "text").dropna(), F.pmod(F.xxhash64("text"), _FOLDS) == 0
+    usual = (
+        labelled.where(held_out)
+        .select("lang", _prediction(docs, train_language_model(labelled.where(~held_out), space)))
+        .where("lang = lang_pred AND n_grams > 0")
+        .groupBy("lang", F.floor(F.log2("n_grams")))
+        .agg(F.avg("n_grams").alias("n_grams"), F.round(F.avg("score"), 6).alias("score"))
+        .select("lang", "n_grams", "score")
+    )
+    return train_language_model(docs, space)._replace(usual_scores=tuple(sorted(map(tuple, usual.collect()))))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row its `doc_id`, the nearest language as `lang_pred`, and their cosine as `score`, from 0 to 1.
 
@@ -64,34 +87,42 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     under a model without languages are `und` with score 0. A tie goes to the first language in sort order. Repeated
     rows and null ids are returned as they are, other columns are ignored, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", _prediction(docs, model))
+    return docs.select("doc_id", _prediction(docs, model)).select("doc_id", "lang_pred", "score")
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
     """The rows that `identify_languages` puts in one of `languages` (default: any learnt one), with all their columns.
 
     A null `lang` is filled with the prediction. The default `min_score` is about five times what unrelated texts score
     by chance in the default space, so it rejects unknown scripts and keeps even very short texts.
+
+    Unlearnt languages in a known script score more than that. To reject them, a calibrated model also demands
+    `min_share` of the usual score for the text's language and size. A language without held-out texts has none.
     """
     wanted = F.col("lang_pred").isin(list(model.languages if languages is None else languages))
     return (
         docs.select(F.struct("*").alias("row"), _prediction(docs, model))
-        .where(wanted & (F.col("score") >= min_score))
+        .where(wanted & (F.col("score") >= F.greatest(F.lit(min_score), min_share * F.col("usual_score"))))
         .select(F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred")).alias("row"))
         .select("row.*")
     )
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    """The columns `lang_pred` and `score`. As a generator, it is not evaluated again for a filter on them."""
-    space, languages = model.space, model.languages
+    """`lang_pred`, `score`, `n_grams` and `usual_score`. As a generator, it is not evaluated again for a filter."""
+    space, languages, usual_scores = model.space, model.languages, model.usual_scores
     prototypes = docs.sparkSession.sparkContext.broadcast(model.prototypes)
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, n_grams long, usual_score double")
     def predict(texts: pa.Array) -> pa.Array:
-        shared, parts = LanguageModel(space, languages, prototypes.value), chunks([pa.record_batch({"text": texts})])
+        shared = LanguageModel(space, languages, prototypes.value, usual_scores)
+        parts = chunks([pa.record_batch({"text": texts})])
         return pa.concat_arrays([_nearest_language(shared, part["text"]) for part in parts])
 
     return F.inline(F.array(predict("text")))
@@ -99,13 +130,20 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 
 def _nearest_language(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+    n_grams, usual = np.zeros(len(texts), np.int64), np.zeros(len(texts))
     if model.languages:
         matrix = count_grams(texts, model.space.gram_length)
-        readable = np.bincount(matrix.rows, minlength=len(texts)) > 0
+        n_grams = np.bincount(matrix.rows, minlength=len(texts))
+        readable = n_grams > 0
         cosines = (unit_length(bundle(matrix, len(texts), model.space)) @ model.prototypes.T)[readable]
         names[readable] = np.array(model.languages, object)[cosines.argmax(axis=1)]
         scores[readable] = cosines.max(axis=1).clip(0, 1).round(9)
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    for language, size, score in model.usual_scores:
+        # Scores rise with a text's size, but no faster than its root. So each known size bounds all others from below.
+        rows = np.flatnonzero(names == language)
+        usual[rows] = np.maximum(usual[rows], score * np.sqrt(np.minimum(n_grams[rows] / size, 1)))
+    columns = [pa.array(names, pa.string()), scores, n_grams, usual]
+    return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_grams", "usual_score"])
 
 
 def _count_by_language(space: Space, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,10 @@
+from random import Random
+from string import ascii_lowercase
+
 import pytest
 
 import corpus_pipeline
+from termgrid.llm.queries import load
 from termgrid.llm.steps import stored
 from tests.llm.samples import doc, documents, prose, side_by_side, table, with_clashing, write_folder
 
@@ -58,3 +62,21 @@ def test_exactly_the_clean_documents_are_packed_whole(runs):
 
 def test_an_empty_corpus(runs):
     assert runs["empty"].result() == []
+
+
+def test_unlearnt_languages_in_a_known_script_go(spark, sample_dir):
+    # The Finnish and Italian passages and the random letters are made up for the test.
+    random = Random(0)
+    texts = [
+        "Eilen illalla kävelimme järven rannalla ja katselimme kuinka aurinko laski metsän taakse. Lapset keräsivät "
+        "kiviä ja heittelivät niitä veteen, kunnes tuli pimeää ja kylmää. Kotona joimme kuumaa teetä ja söimme leipää.",
+        "Ieri sera abbiamo camminato lungo il lago e guardato il sole che tramontava dietro il bosco. I bambini "
+        "raccoglievano sassi e li gettavano nell'acqua, finché non è diventato buio e freddo.",
+        " ".join("".join(random.choices(ascii_lowercase, k=random.randint(2, 9))) for _ in range(1000)),
+    ]
+    sample = load(spark, sample_dir, "documents")
+    foreign = table(spark, "documents", [doc(-1, text, lang) for text in texts for lang in (None, "en")])
+    kept = corpus_pipeline.keep_known_languages(spark, sample.union(foreign), sample_dir)
+    ids = {row.doc_id for row in kept.select("doc_id").collect()}
+    assert -1 not in ids
+    assert {row.doc_id for row in sample.collect() if len(set(row.text.split())) >= 10} <= ids
