@@ -38,15 +38,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that readers see whole or not at all: it is written under a hidden name and then renamed."""
     file_system, hidden = locate(spark, f"{folder}/_{name}")
