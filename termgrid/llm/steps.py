@@ -2,8 +2,10 @@
 
 import ctypes
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,6 +14,7 @@ from termgrid.session import configured
 from termgrid.sources.scratch import materialise
 
 BROADCAST_IDS = 2_000_000
+TASK_NUMBER_BITS = 32
 
 STEP_SETTINGS = {
     # Once a step's table is written nothing can need its shuffle files, which are as large as the corpus.
@@ -40,6 +43,11 @@ def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: S
     return df.mapInArrow(run, schema)
 
 
+def task_numbers() -> Iterator[int]:
+    """Ascending numbers that no other task of the stage hands out, and that a retry of this task hands out again."""
+    return count(TaskContext.get().partitionId() << TASK_NUMBER_BITS)
+
+
 def release_memory() -> None:
     """Return freed memory to the system. An idle worker would hold on to it while the executor's JVM needs it."""
     pa.default_memory_pool().release_unused()

@@ -39,6 +39,41 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], text_bytes: int, rows: int) -> Iterator[pa.RecordBatch]:
+    """Join `chunks` until they hold `text_bytes` or `rows`, which they exceed by less than one chunk."""
+    waiting = []
+    for chunk in chunks(batches):
+        waiting.append(chunk)
+        if sum(part["text"].nbytes for part in waiting) >= text_bytes or sum(map(len, waiting)) >= rows:
+            joined, waiting = pa.concat_batches(waiting), []
+            yield joined
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def offsets_of(counts: np.ndarray) -> np.ndarray:
+    """Where each run of the given lengths begins, and where the last one ends."""
+    return np.cumulative_sum(counts, dtype=np.int64, include_initial=True)
+
+
+def cut_bytes(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.LargeBinaryArray:
+    """The stretches of `data` between 64-bit byte offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def join_runs(parts: pa.LargeBinaryArray, counts: np.ndarray) -> pa.LargeBinaryArray:
+    """Concatenate each run of `counts` neighbouring parts, without copying them."""
+    _, offsets, data = parts.buffers()
+    return cut_bytes(data, np.frombuffer(offsets, np.int64)[parts.offset + offsets_of(counts)])
+
+
+def as_numbers(parts: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """Read byte strings as one array of numbers, and tell how many each holds."""
+    whole = join_runs(parts.cast(pa.large_binary()), np.array([len(parts)]))[0].as_buffer()
+    return np.frombuffer(whole, dtype), pc.binary_length(parts).to_numpy() // np.dtype(dtype).itemsize
+
+
 def weighted_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges that weigh at most `limit`, or hold a single element."""
     totals = np.cumsum(weights, dtype=np.int64)
