@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termgrid.llm import (
     chat,
     decontamination,
+    exact_dedup,
     html_extraction,
     jaccard_join,
     kneser_ney,
@@ -20,6 +21,8 @@ from termgrid.llm import (
     licences,
     packing,
     quality,
+    ranked_search,
+    token_alignment,
     warc,
 )
 from termgrid.session import start_session
@@ -29,6 +32,7 @@ from termgrid.sources.scratch import temporary_tables
 _COMMANDS: dict[str, Callable] = {}
 _SIMILARITY = jaccard_join.Similarity()
 _MATCHING = decontamination.Matching()
+_SCORING = ranked_search.Scoring()
 
 
 def command(function: Callable) -> Callable:
@@ -123,6 +127,40 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, pad_id: int = 0, sequence
     return packing.pack_documents(docs, packing.Packing(tokenizer, end_id, pad_id, sequence_length))
 
 
+@command
+def build_search_index(
+    docs: DataFrame, k1_tenths: int = _SCORING.k1_tenths, b_percent: int = _SCORING.b_percent
+) -> DataFrame:
+    """Index all terms of all documents for ranked search."""
+    return ranked_search.build_index(docs, ranked_search.Scoring(k1_tenths, b_percent))
+
+
+@command
+def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """Find the best documents of an index for each query."""
+    return ranked_search.search(index, queries, k)
+
+
+@command
+def drop_exact_duplicates(spark: SparkSession, source: str, state: str) -> DataFrame:
+    """Take in the files of a folder of documents that the state folder does not know yet, and keep one of each text."""
+    exact_dedup.deduplicate_stream(spark, source, state).awaitTermination()
+    return exact_dedup.read_unique(spark, source, state)
+
+
+@command
+def align_tokens(docs: DataFrame, byte_bpe: str, sentencepiece: str) -> DataFrame:
+    """Line up each document's tokens under two tokenizers, and tell how usual its links are."""
+    tokenizers = token_alignment.Tokenizers(byte_bpe, sentencepiece)
+    return token_alignment.document_scores(token_alignment.align_corpus(docs, tokenizers, keep_groups=True))
+
+
+@command
+def map_vocabularies(docs: DataFrame, byte_bpe: str, sentencepiece: str) -> DataFrame:
+    """Count how often, and in how many documents, each token of one tokenizer overlaps each of another."""
+    return token_alignment.align_corpus(docs, token_alignment.Tokenizers(byte_bpe, sentencepiece)).pairs
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("python -m termgrid.llm", description="Prepare text corpora for training.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

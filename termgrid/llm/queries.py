@@ -10,7 +10,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.llm import decontamination, html_extraction, jaccard_join, kneser_ney, language_id, packing, quality, warc
+from termgrid.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    jaccard_join,
+    kneser_ney,
+    language_id,
+    packing,
+    quality,
+    ranked_search,
+    token_alignment,
+    warc,
+)
+from termgrid.llm.steps import stored
 from termgrid.sources.scratch import new_folder
 from termgrid.sources.tables import table_path
 
@@ -35,6 +48,12 @@ def standard_packing(tokenizer_dir: str | None = None) -> packing.Packing:
     return packing.Packing(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2, by_word=True)
 
 
+def standard_tokenizers(tokenizer_dir: str | None = None) -> token_alignment.Tokenizers:
+    """The byte-level and the SentencePiece vocabulary in `tokenizer_dir`, by default the folder TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.Tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model", by_word=True)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
@@ -99,3 +118,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_extraction.extract_main_text(load(spark, data_dir, "pages"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    index = stored(ranked_search.build_index(load(spark, data_dir, "documents")))
+    return ranked_search.search(index, load(spark, data_dir, "benchmark"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all documents through the deduplication, and tell for each which of its equal texts stays."""
+    root = new_folder(spark, "deduplication")
+    exact_dedup.deduplicate_stream(spark, table_path(data_dir, "documents"), root).awaitTermination()
+    verdicts = exact_dedup.read_verdicts(spark, root)
+    return verdicts.selectExpr("doc_id", "keep_id", "group_size", "kept", "digest AS text_sha256")
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens line up between two vocabularies, and how usual its links are in the corpus."""
+    alignment = token_alignment.align_corpus(load(spark, data_dir, "documents"), standard_tokenizers())
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return token_alignment.document_scores(alignment).select("doc_id", *counts, "groups_sha256")

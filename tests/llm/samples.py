@@ -74,7 +74,9 @@ def write_folder(folder: Path, **tables: DataFrame) -> str:
 
 def sql_rows(data_dir: str, statement: str) -> list[tuple]:
     connection = duckdb.connect()
-    connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+    for name in queries.TABLES:
+        if (path := Path(data_dir, f"{name}.parquet")).exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path}'")
     return sorted(connection.sql(queries.plain_sql(statement)).fetchall())
 
 

@@ -12,6 +12,7 @@ from tests.llm.samples import doc, prose, side_by_side, table, write_folder
 
 ITEM = prose(1000, 40)
 ARTICLE = prose(1001, 50)
+TOKENIZERS = "--byte-bpe {vocabularies}/byte_bpe_50k.json --sentencepiece {vocabularies}/piece_bpe_32k.model"
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,12 @@ def outputs(spark, tmp_path_factory):
             "write-archives --pages {data}/pages.parquet", "read-archives --archives {data}/write-archives"
         ),
         licences=last_output("scan-licences --source-files {data}/files.parquet"),
+        best=last_output(
+            "build-search-index {docs}", "search --index {data}/build-search-index --queries {data}/items.parquet --k 1"
+        ),
+        distinct=last_output("drop-exact-duplicates --source {data}/docs.parquet --state {data}/state"),
+        aligned=last_output(f"align-tokens {{docs}} {TOKENIZERS}"),
+        mapped=last_output(f"map-vocabularies {{docs}} {TOKENIZERS}"),
         good=last_output("keep-quality {docs}"),
         english=last_output("keep-languages {docs} --labelled {data}/docs.parquet --languages en --min-score 0"),
         clean=last_output("decontaminate {docs} --benchmark {data}/items.parquet"),
@@ -55,7 +62,9 @@ def outputs(spark, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize(("name", "dropped"), [("english", 20), ("good", 21), ("unique", 22), ("clean", 23)])
+@pytest.mark.parametrize(
+    ("name", "dropped"), [("english", 20), ("good", 21), ("unique", 22), ("clean", 23), ("distinct", 0)]
+)
 def test_each_filter_drops_its_own_case(outputs, name, dropped):
     assert sorted(outputs[name].result()["doc_id"]) == [n for n in range(24) if n != dropped]
 
@@ -76,6 +85,14 @@ def test_licences_examples_and_sequences(outputs):
     assert max(outputs["packed"].result()["n_tokens"]) == 64
 
 
+def test_a_stored_index_finds_the_document_that_quotes_an_item(outputs):
+    assert outputs["best"].result()["doc_id"] == [23]
+
+
+def test_documents_and_token_pairs_hold_the_same_links(outputs):
+    assert sum(outputs["aligned"].result()["n_links"]) == sum(outputs["mapped"].result()["n_links"]) > 0
+
+
 def test_an_existing_folder_is_refused(spark, tmp_path):
     with pytest.raises(SystemExit, match="already exists"):
         cli.main(["keep-quality", "--docs", "unread", "--out", str(tmp_path)])
