@@ -1,5 +1,7 @@
 """Column expressions for timetable values. All are Spark built-ins; a string argument is a column name."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,3 +10,10 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def any_of(tests: Sequence[Column]) -> Column:
+    """A disjunction as a balanced tree, since a chain of thousands would overflow the planner's stack."""
+    if len(tests) < 2:
+        return tests[0] if tests else F.lit(False)
+    return any_of(tests[: len(tests) // 2]) | any_of(tests[len(tests) // 2 :])

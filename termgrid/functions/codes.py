@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from termgrid.functions import ColumnOrName, as_column
+from termgrid.functions import ColumnOrName, any_of, as_column
 from termgrid.functions.text import capture
 
 # A course as people type it (`csci3030`, once upper-cased) and as stored requisite text names it.
@@ -31,11 +31,16 @@ def is_undergraduate(code: ColumnOrName = "code") -> Column:
 
 
 def in_subjects(subjects: Subjects) -> Column:
-    """Whether a row's subject is in a list or comma-separated text, which may be in any case. None means all."""
+    """Whether a row's subject is in a list or comma-separated text, which may be in any case. None means all.
+
+    It is written as tests of the code's beginning, which reach the scan: a table that is stored in order of code is
+    then read only where it holds those subjects.
+    """
     if subjects is None:
         return F.lit(True)
-    items = subjects.split(",") if isinstance(subjects, str) else subjects
-    return subject_of().isin([item.strip().upper() for item in items])
+    items, code = subjects.split(",") if isinstance(subjects, str) else subjects, F.col("code")
+    names = sorted({item.strip().upper() for item in items})
+    return any_of([(code == name) | code.startswith(f"{name} ") for name in names if " " not in name])
 
 
 def typed_courses(text: ColumnOrName) -> Column:

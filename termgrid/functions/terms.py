@@ -30,9 +30,14 @@ def chosen_terms(terms: str | Iterable[str]) -> list[str]:
     return sorted({item.strip() for item in items})
 
 
+def is_among(terms: Iterable[str]) -> Column:
+    """Whether a row's term is exactly one of `terms`."""
+    return F.col("semester").isin(list(terms))
+
+
 def in_terms(terms: Terms) -> Column:
     """Whether a row's term is among the `chosen_terms`. None means every term, standard or not."""
-    return F.lit(True) if terms is None else F.col("semester").isin(chosen_terms(terms))
+    return F.lit(True) if terms is None else is_among(chosen_terms(terms))
 
 
 def calendar_year(semester: ColumnOrName = "semester") -> Column:
