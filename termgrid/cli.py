@@ -19,7 +19,7 @@ from termgrid.operators.listings import CAMPUS_PREFIX
 from termgrid.operators.rooms import RoomChoice
 from termgrid.operators.workload import WORKLOAD_SINCE
 from termgrid.session import start_session
-from termgrid.sources import landing, snapshots
+from termgrid.sources import files, landing, snapshots
 from termgrid.sources.scratch import temporary_tables
 from termgrid.sources.tables import read_table, stream_table
 from termgrid.sources.text_files import write_json
@@ -74,6 +74,10 @@ _HELP = {
     "per_section": "count each section once instead of each weekly meeting",
 }
 
+_LIVE_TABLES = {
+    table.name: table for table in (intake.PAGE_INTAKE, seats.LATEST_SEATS, seats.SEAT_ALERTS, seats.DAILY_REGISTRATION)
+}
+
 _COMMANDS: dict[str, Callable] = {}
 
 
@@ -95,6 +99,12 @@ def _scan(spark: SparkSession, folder: str, out: str, terms: str = "all") -> Non
         draft.write("pages", landing.as_crawl(landing.scan_pages(spark, folder, terms)))
 
 
+@_command("bundle")
+def _bundle(pages: DataFrame, out: str) -> str:
+    """Add pages to an archive of a few large files per term, which other commands take as --pages."""
+    return f"{landing.bundle_pages(pages, out)} pages bundled"
+
+
 @_command("ingest")
 def _ingest(
     pages: DataFrame,
@@ -126,6 +136,12 @@ def _publish_timetable(schedule: DataFrame, store: str, bookable: RoomChoice) ->
     return ingest.publish_timetable(schedule, store, bookable).version
 
 
+@_command("index")
+def _index(spark: SparkSession, store: str) -> str:
+    """Index the current snapshot, and all later ones, for serving tables of requests."""
+    return lookups.index_snapshot(spark, store).version
+
+
 @_command("version")
 def _version(spark: SparkSession, store: str) -> str:
     """Print the stamp of the current snapshot."""
@@ -134,13 +150,15 @@ def _version(spark: SparkSession, store: str) -> str:
 
 @_command("path")
 def _path(spark: SparkSession, store: str, name: str) -> str:
-    """Print the folder that holds the current files of one of a job's outputs."""
-    return snapshots.current_snapshot(spark, store).path(name)
+    """Print the folders that hold the current files of one of a job's outputs."""
+    return "\n".join(snapshots.current_snapshot(spark, store).paths(name))
 
 
 @_command("show")
 def _show(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Read one of a job's output tables."""
+    """Read one of the output tables of a job or a stream."""
+    if name in _LIVE_TABLES and files.exists(spark, f"{store}/{name}"):
+        return _LIVE_TABLES[name].read(spark, store)
     return snapshots.current_snapshot(spark, store).read(name)
 
 
@@ -264,6 +282,12 @@ def _timetable(schedule: DataFrame, subject: str = "", name: str = "") -> DataFr
     return instructors.instructor_timetable(schedule, subject, name)
 
 
+@_command("plan-students")
+def _plan_students(schedule: DataFrame, out: str, terms: str | None = None, subjects: str | None = None) -> None:
+    """Choose the sections with which each subject's students of each year can take the most courses."""
+    reports.write_student_timetables(schedule, out, terms, subjects)
+
+
 @_command("growth")
 def _growth(
     schedule: DataFrame, entry_courses: DataFrame, since: str = enrolment.GROWTH_SINCE, subjects: str | None = None
@@ -341,25 +365,25 @@ def _refresh(
 @_command("watch-intake")
 def _watch_intake(incoming_pages: DataFrame, store: str, interval: str = "") -> StreamingQuery:
     """Track each crawl as its pages land."""
-    return intake.keep_page_intake(incoming_pages, store, interval)
+    return intake.PAGE_INTAKE.keep(incoming_pages, store, interval)
 
 
 @_command("watch-seats")
 def _watch_seats(incoming_polls: DataFrame, store: str, interval: str = "") -> StreamingQuery:
     """Keep the current seats of every section."""
-    return seats.keep_latest_seats(incoming_polls, store, interval)
+    return seats.LATEST_SEATS.keep(incoming_polls, store, interval)
 
 
 @_command("watch-alerts")
 def _watch_alerts(incoming_polls: DataFrame, store: str, interval: str = "") -> StreamingQuery:
     """Record when sections fill up and reopen."""
-    return seats.keep_seat_alerts(incoming_polls, store, interval)
+    return seats.SEAT_ALERTS.keep(incoming_polls, store, interval)
 
 
 @_command("watch-registration")
 def _watch_registration(incoming_polls: DataFrame, store: str, interval: str = "") -> StreamingQuery:
     """Keep daily registration figures per subject."""
-    return seats.keep_daily_registration(incoming_polls, store, interval)
+    return seats.DAILY_REGISTRATION.keep(incoming_polls, store, interval)
 
 
 @_command("watch-requests")
@@ -425,7 +449,7 @@ def _deliver(spark: SparkSession, result: StreamingQuery | DataFrame | str | Non
         result.show(PREVIEW_ROWS, truncate=False)
     elif result is None:
         published = snapshots.current_snapshot(spark, given.get("out") or given["store"])
-        print("\n".join(f"{published.root}/{folder}" for folder in sorted(published.folders())))
+        print("\n".join(path for name in sorted(published.outputs) for path in published.paths(name)))
     else:
         print(result)
 
@@ -444,5 +468,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         with temporary_tables(spark):
             arguments = {name: _open(spark, name, given[name]) for name in inspect.signature(function).parameters}
             _deliver(spark, function(**arguments), given)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, snapshots.PublicationConflict) as error:
         raise SystemExit(f"termgrid: {error}") from error

@@ -1,12 +1,11 @@
 """Copies of the timetable for use elsewhere."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
+from termgrid.functions.terms import Terms
 from termgrid.sources.snapshots import publication
-from termgrid.sources.tables import gather_terms, select_terms
+from termgrid.sources.tables import BY_TERM_AND_CODE, gather_terms, select_terms
 from termgrid.sources.text_files import read_export_records, write_export
 
 
@@ -17,10 +16,8 @@ def export_schedule(schedule: DataFrame, folder: str) -> DataFrame:
     return read_export_records(schedule.sparkSession, draft.path("export"))
 
 
-def extract_subjects(
-    schedule: DataFrame, folder: str, subjects: Subjects = None, terms: str | Iterable[str] = "all"
-) -> DataFrame:
+def extract_subjects(schedule: DataFrame, folder: str, subjects: Subjects = None, terms: Terms = "all") -> DataFrame:
     """Write the rows of the chosen subjects and terms as the table `extract`, and return it read back."""
     chosen = select_terms(schedule, terms).where(in_subjects(subjects))
     with publication(schedule.sparkSession, folder) as draft:
-        return draft.write("extract", gather_terms(chosen), by_term=True)
+        return draft.write("extract", gather_terms(chosen), BY_TERM_AND_CODE)

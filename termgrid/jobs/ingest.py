@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 
 from termgrid.functions.codes import Subjects, in_subjects
 from termgrid.functions.terms import Terms
-from termgrid.jobs.lookups import LOOKUP_TABLES, write_lookups
+from termgrid.jobs.lookups import forget_lookups, write_lookups
 from termgrid.operators import listings
 from termgrid.operators.rooms import RoomChoice
 from termgrid.session import cached, run_together
 from termgrid.sources.snapshots import Draft, Snapshot, publication
-from termgrid.sources.tables import gather_terms, select_terms
+from termgrid.sources.tables import BY_TERM_AND_CODE, gather_terms, select_terms
 
 
 def write_rejects(draft: Draft, sections: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def write_rejects(draft: Draft, sections: DataFrame) -> DataFrame:
 
 def _forget_timetable(draft: Draft) -> None:
     """Leave the tables that describe an earlier timetable in the same folder out of the new snapshot."""
-    for derived in (*LOOKUP_TABLES, "room_use", "rejects", "loaded_crawls", "loaded_pages"):
+    forget_lookups(draft)
+    for derived in ("rejects", "loaded_crawls", "loaded_pages"):
         draft.outputs.pop(derived, None)
 
 
@@ -32,9 +33,8 @@ def _load(draft: Draft, pages: DataFrame, terms: Terms, subjects: Subjects, camp
     newest = listings.latest_crawls(select_terms(pages, terms))
     with cached(listings.read_sections(newest, campus_prefix)) as sections:
         rows = gather_terms(listings.timetable_rows(sections.where(in_subjects(subjects))))
-        schedule, _ = run_together(
-            draft.spark, partial(draft.write, "schedule", rows, by_term=True), partial(write_rejects, draft, sections)
-        )
+        write_schedule = partial(draft.write, "schedule", rows, BY_TERM_AND_CODE)
+        schedule, _ = run_together(draft.spark, write_schedule, partial(write_rejects, draft, sections))
     return schedule
 
 
@@ -68,10 +68,11 @@ def publish_snapshot(
 
 
 def publish_timetable(schedule: DataFrame, root: str, rooms: RoomChoice = RoomChoice()) -> Snapshot:
-    """Make a timetable that is already loaded, and its six lookups over the chosen `rooms`, the current snapshot."""
+    """Make a loaded timetable the current snapshot, with its lookups over the chosen `rooms`, indexed for serving."""
     with publication(schedule.sparkSession, root) as draft:
+        draft.settings["indexed"] = True
         _forget_timetable(draft)
-        write_lookups(draft, draft.write("schedule", gather_terms(schedule), by_term=True), rooms)
+        write_lookups(draft, draft.write("schedule", gather_terms(schedule), BY_TERM_AND_CODE), rooms)
     return draft
 
 

@@ -1,117 +1,93 @@
-"""Building the six lookup tables behind the room finder and the course search."""
+"""Building the lookup tables behind the room finder and the course search, and keeping them in step.
+
+Every store has the six `LOOKUP_TABLES`. One that is *indexed* also has the `INDEX_TABLES`, from which tables of
+requests are answered without going through the timetable's rows or texts.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.operators import rooms
+from termgrid.jobs import room_grid
+from termgrid.operators import rooms, search
 from termgrid.operators.rooms import RoomChoice
-from termgrid.operators.search import search_text
 from termgrid.session import run_together
-from termgrid.sources.scratch import materialise_counting
-from termgrid.sources.snapshots import Draft, publication
-from termgrid.sources.tables import gather_terms, term_list
+from termgrid.sources.snapshots import Draft, Snapshot, publication
+from termgrid.sources.tables import FLAT, Layout, gather_terms
 
 LOOKUP_TABLES = ("slots", "days", "rooms", "availability", "search_text", "occupancy")
+INDEX_TABLES = ("room_weeks", "course_weeks", "search_tokens", "search_postings")
 
+_BY_TERM_AND_TOKEN = Layout(["semester"], ["token"])
 
-def _texts(rows: DataFrame) -> DataFrame:
-    return gather_terms(search_text(rows))
-
-
-def _occupancy(rows: DataFrame) -> DataFrame:
-    return rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))
 
+def is_indexed(snapshot: Snapshot) -> bool:
+    return snapshot.settings.get("indexed", False)
 
-def _availability(rows: DataFrame, profile: DataFrame, days: DataFrame) -> DataFrame:
-    return rooms.expand_slots(gather_terms(rooms.availability_masks(rows, profile, days)))
 
-
-def _write_axes(draft: Draft, rows: DataFrame) -> list[DataFrame]:
-    """Write and return the bookable rooms and days."""
-    return run_together(
-        draft.spark,
-        partial(draft.write, "rooms", rooms.room_profile(rows, *draft.settings.get("rooms", ()))),
-        partial(draft.write, "days", rooms.observed_days(rows)),
-    )
+def forget_lookups(draft: Draft) -> None:
+    for name in (*LOOKUP_TABLES, *INDEX_TABLES, *room_grid.SUMMARIES):
+        draft.outputs.pop(name, None)
 
 
 def write_lookups(draft: Draft, schedule: DataFrame, choice: RoomChoice = RoomChoice()) -> None:
     """Build all lookups of `schedule` in the draft. The snapshot remembers the `choice` of rooms for later updates."""
+    forget_lookups(draft)
     draft.settings["rooms"] = choice
-    draft.outputs.pop("room_use", None)
     run_together(
         draft.spark,
-        lambda: draft.write("availability", _availability(schedule, *_write_axes(draft, schedule)), by_term=True),
-        partial(draft.write, "slots", rooms.slot_table(draft.spark)),
-        partial(draft.write, "search_text", _texts(schedule), by_term=True),
-        partial(draft.write, "occupancy", _occupancy(schedule), by_term=True),
+        partial(room_grid.write_grid, draft, schedule),
+        partial(draft.add, "slots", rooms.slot_table(draft.spark), FLAT),
+        *_row_lookup_steps(draft, schedule),
+        *(_whole_index_steps(draft, schedule) if is_indexed(draft) else []),
     )
 
 
-def update_lookups(draft: Draft, replaced: Sequence[str], added: DataFrame | None = None) -> None:
-    """Make the lookups follow the draft's timetable, in which terms were `replaced` and rows `added` to others.
-
-    Rooms and days are judged over all terms. They come from `room_use`, a summary that the first update makes, so that
-    later ones read only the part of the timetable that changed.
-    """
-    schedule, is_replaced = draft.read("schedule"), F.col("semester").isin(replaced)
-    renewed = schedule.where(is_replaced)
-    added, extended = (schedule.limit(0), []) if added is None else (added, term_list(added))
-
-    def follow(name: str, derive: Callable[[DataFrame], DataFrame]) -> None:
-        if replaced:
-            draft.replace_terms(name, derive(renewed), replaced)
-        draft.amend(name, extended, derive(added))
-
-    def follow_grid() -> None:
-        if "room_use" not in draft.outputs:
-            use = draft.write("room_use", gather_terms(rooms.room_use(schedule)), by_term=True)
-            _update_grid(draft, schedule, [*replaced, *extended], added, use)
-            return
-        earlier_use = draft.read("room_use")
-        known = earlier_use.where(F.col("semester").isin(extended))
-        without_grid = set(extended) - set(term_list(known))
-        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (known, renewed, added))
-        draft.replace_terms("room_use", gather_terms(rooms.room_use(rows)), [*replaced, *extended])
-        _update_grid(draft, schedule, [*replaced, *without_grid], added, earlier_use)
-
-    per_row = (partial(follow, "search_text", _texts), partial(follow, "occupancy", _occupancy))
-    run_together(draft.spark, follow_grid, *per_row)
-
-
-def _update_grid(
-    draft: Draft, schedule: DataFrame, rebuilt: Sequence[str], added: DataFrame, earlier_use: DataFrame
-) -> None:
-    """Rebuild the availability of some terms. In the others, amend what `added` rows take and rooms that come or go."""
-    earlier_rooms, earlier_days = draft.read("rooms"), draft.read("days")
-    profile, days = _write_axes(draft, draft.read("room_use"))
-    if set(days.collect()) != set(earlier_days.collect()):
-        draft.write("availability", _availability(schedule, profile, days), by_term=True)
-        return
-    is_rebuilt, room = F.col("semester").isin(rebuilt), ["room", "campus"]
-    if rebuilt:
-        draft.replace_terms("availability", _availability(schedule.where(is_rebuilt), profile, days), rebuilt)
-
-    added, use = added.where(~is_rebuilt), earlier_use.where(~is_rebuilt)
-    new = rooms.busy_masks(added, profile.join(earlier_rooms, room, "left_semi"), days)
-    stale, terms = new.withColumn("code", F.lit(None).cast("string")), term_list(added)
-    changes, n_changes = materialise_counting(
-        profile.selectExpr(*room, "true AS came")
-        .join(earlier_rooms.selectExpr(*room, "true AS went"), room, "full")
-        .where("came IS NULL OR went IS NULL")
+def update_lookups(draft: Draft, rows: DataFrame, replaced: Sequence[str], extended: Sequence[str] = ()) -> None:
+    """Follow the draft's timetable, whose new `rows` have `replaced` some terms and `extended` others."""
+    run_together(
+        draft.spark,
+        partial(room_grid.update_grid, draft, rows, replaced, extended),
+        *_row_lookup_steps(draft, rows, replaced),
+        *(_row_index_steps(draft, rows, replaced) if is_indexed(draft) else []),
     )
-    if n_changes:
-        # Only the terms that had a room of such a name before are read; elsewhere just the added rows can be in it.
-        has_history = F.col("semester").isin(term_list(use.join(changes, "room", "left_semi")))
-        occupants = schedule.where(has_history).unionByName(added.where(~has_history), allowMissingColumns=True)
-        cells = partial(rooms.availability_masks, days=days, terms=rooms.observed_terms(use))
-        new, terms = new.unionByName(cells(occupants, changes.where("came"))), term_list(use)
-        for rows in (occupants, occupants.limit(0)):
-            stale = stale.unionByName(cells(rows, changes.where("went")))
-    draft.amend("availability", terms, rooms.expand_slots(new), removed_keys=rooms.expand_slots(stale))
+
+
+def _row_lookup_steps(draft: Draft, rows: DataFrame, replaced: Sequence[str] = ()) -> list[Callable]:
+    """The writes of the lookups to which further timetable rows only add."""
+    occupancy = rooms.expand_slots(gather_terms(rooms.occupancy_masks(rows)))
+    return [
+        partial(draft.replace_terms, "search_text", gather_terms(search.search_text(rows)), replaced),
+        partial(draft.replace_terms, "occupancy", occupancy, replaced),
+    ]
+
+
+def _row_index_steps(draft: Draft, rows: DataFrame, replaced: Sequence[str] = ()) -> list[Callable]:
+    """The same for the indexes. Their readers combine the rows that several batches add for one token or course."""
+
+    def index_tokens() -> None:
+        postings = gather_terms(search.token_postings(search.search_text(rows)))
+        folders = draft.replace_terms("search_postings", postings, replaced, _BY_TERM_AND_TOKEN)
+        counts = search.token_counts(draft.read("search_postings", folders))
+        draft.replace_terms("search_tokens", gather_terms(counts), replaced)
+
+    course_weeks = gather_terms(rooms.course_weeks(rows))
+    return [index_tokens, partial(draft.replace_terms, "course_weeks", course_weeks, replaced)]
+
+
+def _whole_index_steps(draft: Draft, schedule: DataFrame) -> list[Callable]:
+    return [*_row_index_steps(draft, schedule), partial(room_grid.write_room_weeks, draft, schedule)]
+
+
+def index_snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """Publish the current snapshot again, indexed. Every later load, merge and stream batch keeps the store so."""
+    with publication(spark, root) as draft:
+        if not is_indexed(draft):
+            run_together(spark, *_whole_index_steps(draft, draft.read("schedule")))
+            draft.settings["indexed"] = True
+    return draft
 
 
 def build_lookup_tables(schedule: DataFrame, folder: str, choice: RoomChoice = RoomChoice()) -> dict[str, DataFrame]:

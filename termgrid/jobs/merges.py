@@ -17,7 +17,7 @@ from termgrid.operators.seats import apply_polls, usable
 from termgrid.session import cached
 from termgrid.sources.scratch import materialise
 from termgrid.sources.snapshots import Draft, publication
-from termgrid.sources.tables import gather_terms, term_list
+from termgrid.sources.tables import BY_TERM_AND_CODE, gather_terms, term_list
 
 # Where a stored row came from: its crawl, and the poll that set its seats. Both are null in the initial rows.
 _ORIGIN = {"fetched_at": "timestamp", "polled_at": "timestamp", "poll_id": "bigint"}
@@ -36,9 +36,9 @@ def _rewrite_terms(
     stored = _with_origin(initial if is_new else draft.read("schedule"))
     changed = change(stored.where(is_touched))
     rows = changed.unionByName(stored.where(~is_touched)) if is_new else changed
-    draft.replace_terms("schedule", gather_terms(rows), terms)
+    written = draft.replace_terms("schedule", gather_terms(rows), terms, BY_TERM_AND_CODE)
     if "rooms" in draft.outputs:
-        update_lookups(draft, terms)
+        update_lookups(draft, draft.read("schedule", written).where(is_touched), terms)
 
 
 def upsert_sections(

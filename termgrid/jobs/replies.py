@@ -5,10 +5,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.jobs.lookups import is_indexed
 from termgrid.operators import search
 from termgrid.operators.room_booking import book_rooms
-from termgrid.operators.room_requests import Answers, answer_requests, replies_with_windows
-from termgrid.operators.rooms import RoomChoice, observed_terms, room_profile
+from termgrid.operators.room_requests import (
+    Answers,
+    BusyWeeks,
+    answer_matched,
+    answer_requests,
+    match_weeks,
+    replies_with_windows,
+)
+from termgrid.operators.rooms import RoomChoice, course_weeks, room_profile, room_weeks
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
 from termgrid.sources.snapshots import Draft, current_snapshot, publication
@@ -84,22 +92,27 @@ def reply_from_snapshot(
 
     The snapshot is opened once, so all replies agree even if a newer one is published meanwhile. The result has one row
     per `kind` and request, whose `total` counts the windows or the meetings found.
+
+    An indexed snapshot serves one stored week per room and term, and the postings of the typed words. Any other has
+    those derived from its tables on every run; see `index_snapshot`.
     """
     spark = room_requests.sparkSession
     snapshot = current_snapshot(spark, root)
-    version, texts = F.lit(snapshot.version).alias("version"), snapshot.read("search_text")
+    version, schedule = F.lit(snapshot.version).alias("version"), snapshot.read("schedule")
+    if is_indexed(snapshot):
+        texts = search.TokenIndex(snapshot.read("search_tokens"), snapshot.read("search_postings"))
+        busy = BusyWeeks(snapshot.read("room_weeks"), courses := snapshot.read("course_weeks"), terms=courses)
+    else:
+        texts, busy = snapshot.read("search_text"), BusyWeeks(room_weeks(schedule), course_weeks(schedule), schedule)
 
     def rooms(draft: Draft) -> DataFrame:
-        # Each taken slot stands in for a meeting, and a blank row for each term, which may have no timed meetings.
-        taken = snapshot.read("occupancy").join(F.broadcast(snapshot.read("slots")), "i")
-        meetings = taken.unionByName(observed_terms(texts), allowMissingColumns=True)
-        answers = answer_requests(room_requests, meetings, snapshot.read("rooms"), snapshot.read("days"))
+        answers = answer_matched(match_weeks(room_requests, busy, snapshot.read("rooms"), snapshot.read("days")))
         replies = _write_room_replies(draft, answers, version)
         return replies.selectExpr("'room' AS kind", "request_id", "status", "total")
 
     def searches(draft: Draft) -> DataFrame:
         found = search.found_courses(search_requests, texts, max_courses=max_courses)
-        replies = _write_search_replies(draft, search_requests, found, snapshot.read("schedule"), version)
+        replies = _write_search_replies(draft, search_requests, found, schedule, version)
         return replies.selectExpr("'search'", "request_id", "status", "n_meetings")
 
     with publication(spark, folder) as output:

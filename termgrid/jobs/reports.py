@@ -7,14 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termgrid.functions.codes import Subjects
+from termgrid.functions.codes import Subjects, in_subjects
+from termgrid.functions.terms import Terms
 from termgrid.operators import staffing, workload
 from termgrid.operators.calendar import dated_classes
 from termgrid.operators.enrolment import GROWTH_SINCE
 from termgrid.operators.sketches import term_summaries
+from termgrid.operators.student_plans import student_timetables
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise
 from termgrid.sources.snapshots import publication
+from termgrid.sources.tables import select_terms
 from termgrid.sources.text_files import write_csv
 
 logger = logging.getLogger(__name__)
@@ -54,7 +57,7 @@ def staffing_reports(
     lectures = lectures.where(F.col("semester") >= (first_term or "")).distinct()
     classified = materialise(staffing.with_staff_class(lectures, patterns))
     reports = {
-        "offerings": classified.select("subject", "semester", "code", "title", "instructor", "staff_class").distinct(),
+        "offerings": staffing.offerings_of(classified.select(*lectures.columns, "staff_class")),
         "sessional_reliance": staffing.sessional_reliance(classified),
         "staffing_mix": staffing.courses_by_staff_class(classified),
         "cohort_students": staffing.cohort_students(schedule, patterns, subjects=subjects),
@@ -70,6 +73,15 @@ def write_class_calendar(schedule: DataFrame, folder: str) -> DataFrame:
         return draft.write("calendar", dated_classes(schedule))
 
 
+def write_student_timetables(
+    schedule: DataFrame, folder: str, terms: Terms = None, subjects: Subjects = None
+) -> DataFrame:
+    """Write the best choice of sections for each cohort as the table `student_timetables`, and return it read back."""
+    with publication(schedule.sparkSession, folder) as draft:
+        chosen = select_terms(schedule, terms).where(in_subjects(subjects))
+        return draft.write("student_timetables", student_timetables(chosen))
+
+
 def write_term_summaries(schedule: DataFrame, folder: str) -> DataFrame:
     """Write the mergeable per-term sketches as the table `term_summaries`, and return it read back."""
     with publication(schedule.sparkSession, folder) as draft:

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from termgrid.functions import slots
 from termgrid.functions.clock import typed_minute
 from termgrid.functions.codes import typed_courses
+from termgrid.functions.terms import is_among
 from termgrid.functions.text import capture_int, is_missing, wildcard_regex
 from termgrid.operators import rooms as room_grid
 from termgrid.operators.room_finder import WINDOW_COLUMNS, label_windows, window_order
 from termgrid.operators.room_zones import Zones, room_zones
 from termgrid.operators.skew import join_summary, tiled_join
-from termgrid.operators.weeks import busy_weeks, by_weekday, combined_week, expand_slots
+from termgrid.operators.weeks import by_weekday, combined_week, expand_slots
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise, materialise_all
 from termgrid.sources.tables import term_list
@@ -39,6 +40,20 @@ RUN = ["weekday", "run_first", "run_last"]
 KIND = ["semester", "zone", "campus", "flex_band", "capacity_band", *RUN]
 
 
+class BusyWeeks(NamedTuple):
+    """All that requests need of a timetable's rows, which is small enough to store beside it.
+
+    Attributes:
+        rooms: One row per term and room, as from `room_weeks`.
+        courses: Rows as from `course_weeks`; a course may have several.
+        terms: Rows in which each term of the timetable occurs.
+    """
+
+    rooms: DataFrame
+    courses: DataFrame
+    terms: DataFrame
+
+
 def duration_slots(hours: Column) -> dict[str, Column]:
     """Typed hours as `slots`, rounded up, and `slots_down`; null if unreadable. Exact for any number of decimals."""
     digits = F.concat(F.lit("0"), F.regexp_extract(hours, TYPED_HOURS, 1))
@@ -75,7 +90,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumns({name: F.expr(f"if(status = 'ok', {name}, NULL)") for name in arguments})
 
 
-def _zone_runs(zones: Zones, valid: DataFrame, schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFrame:
+def _zone_runs(zones: Zones, valid: DataFrame, busy: BusyWeeks, rooms: DataFrame, days: DataFrame) -> DataFrame:
     """The free runs of each zone's rooms in the terms asked for, with the highest asked thresholds that they meet."""
     # Thresholds that no room meets are left out, which bounds their number by the largest room.
     steps = (
@@ -90,7 +105,7 @@ def _zone_runs(zones: Zones, valid: DataFrame, schedule: DataFrame, rooms: DataF
     asked = (
         valid.select("semester", "room_pattern")
         .distinct()
-        .join(room_grid.observed_terms(schedule), "semester", "left_semi")
+        .join(room_grid.observed_terms(busy.terms), "semester", "left_semi")
         .join(zones.of_patterns, "room_pattern")
         .select("semester", "zone")
         .distinct()
@@ -100,7 +115,7 @@ def _zone_runs(zones: Zones, valid: DataFrame, schedule: DataFrame, rooms: DataF
         .withColumn("steps", steps.scalar())
         .withColumns(bands)
     )
-    weeks = materialise(room_grid.with_weeks(room_terms.drop("steps"), schedule))
+    weeks = materialise(room_terms.drop("steps").join(busy.rooms, ["semester", "room"], "left"))
     runs = room_grid.free_runs(room_grid.on_bookable_days(weeks, days))
     return runs.withColumnsRenamed({"i": "run_first", "j": "run_last"}).select(*KIND, "room", "flex", "capacity")
 
@@ -120,11 +135,11 @@ def _suitable_kinds(valid: DataFrame, zones: Zones, runs: DataFrame) -> DataFram
     )
 
 
-def _wanted_days(valid: DataFrame, schedule: DataFrame) -> DataFrame:
+def _wanted_days(valid: DataFrame, course_weeks: DataFrame) -> DataFrame:
     """One row per request and allowed weekday, with the mask of `starts` that suit its bounds and avoided courses."""
     avoided = (
         valid.select("request_id", "semester", F.explode("avoid_codes").alias("code"))
-        .transform(join_summary, busy_weeks(schedule, ["semester", "code"]), ["semester", "code"])
+        .transform(join_summary, course_weeks, ["semester", "code"])
         .groupBy("request_id")
         .agg(combined_week())
     )
@@ -171,19 +186,26 @@ def match_requests(
     """With the stored `rooms` and `days` lookups, only the requested terms of the timetable are read."""
     rooms = room_grid.room_profile(schedule) if rooms is None else rooms
     days = room_grid.observed_days(schedule) if days is None else days
+    busy = BusyWeeks(room_grid.room_weeks(schedule), room_grid.course_weeks(schedule), schedule)
+    return match_weeks(requests, busy, rooms, days)
+
+
+def match_weeks(requests: DataFrame, busy: BusyWeeks, rooms: DataFrame, days: DataFrame) -> Market:
+    """`match_requests` without the timetable. Only the weeks of the requested terms are read."""
     patterns = {f"{name}_pattern": F.expr(f"'%' || lower(coalesce({name}, '')) || '%'") for name in ("room", "campus")}
     parsed = parse_requests(requests).withColumns(patterns).drop("room", "campus")
     parsed, rooms, days = materialise_all(parsed, rooms, days)
     valid = parsed.where("status = 'ok'")
-    term_rows = schedule.where(F.col("semester").isin(term_list(valid)))
+    is_requested = is_among(term_list(valid))
+    busy = BusyWeeks(*(table.where(is_requested) for table in busy))
 
     def supply_side() -> tuple[DataFrame, DataFrame, DataFrame]:
         zones = room_zones(valid.select("room_pattern").distinct(), rooms)
-        runs = _zone_runs(zones, valid, term_rows, rooms, days)
+        runs = _zone_runs(zones, valid, busy, rooms, days)
         kinds = _suitable_kinds(valid, zones, runs)
         return materialise(kinds.groupBy(*SCOPE, *RUN).agg(F.sum("rooms").alias("rooms"))), kinds, runs
 
-    demand_side = partial(materialise, _wanted_days(valid, term_rows))
+    demand_side = partial(materialise, _wanted_days(valid, busy.courses))
     wanted, (supply, kinds, runs) = run_together(requests.sparkSession, demand_side, supply_side)
     return Market(parsed, _fitting_runs(wanted, supply), kinds, runs)
 
@@ -207,11 +229,12 @@ def answer_requests(
     days: DataFrame | None = None,
     max_windows: int = MAX_REPLY_WINDOWS,
 ) -> Answers:
-    """Answer every request, over the `rooms` and `days` of `match_requests`.
+    """Answer every request, over the `rooms` and `days` of `match_requests`."""
+    return answer_matched(match_requests(requests, schedule, rooms, days), max_windows)
 
-    A request with more than `max_windows` gets the status "too_many" and its total only.
-    """
-    market = match_requests(requests, schedule, rooms, days)
+
+def answer_matched(market: Market, max_windows: int = MAX_REPLY_WINDOWS) -> Answers:
+    """A request with more than `max_windows` gets the status "too_many" and its total only."""
     counted = market.fitting.groupBy("request_id").agg(F.expr("sum(rooms * bit_count(starts)) AS total"))
     replies = materialise(
         market.parsed.join(counted, "request_id", "left").selectExpr(

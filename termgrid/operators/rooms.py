@@ -96,10 +96,19 @@ def in_each_term(rooms: DataFrame, terms: DataFrame) -> DataFrame:
     return with_terms.withColumn("semester", F.explode("semester"))
 
 
+def room_weeks(schedule: DataFrame) -> DataFrame:
+    """The busy `week` of each physical room in each term that uses it. A booking blocks the name on any campus."""
+    return busy_weeks(schedule.where(is_physical_room()), ["semester", "room"])
+
+
+def course_weeks(schedule: DataFrame) -> DataFrame:
+    """The `week` in which any section of each course meets, per term."""
+    return busy_weeks(schedule, ["semester", "code"])
+
+
 def with_weeks(room_terms: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Add the busy `week` to rows of room and term. A booking blocks its room's name on any campus."""
-    busy = busy_weeks(schedule.where(is_physical_room()), ["semester", "room"])
-    return room_terms.join(busy, ["semester", "room"], "left")
+    """Add the busy `week` to rows of room and term."""
+    return room_terms.join(room_weeks(schedule), ["semester", "room"], "left")
 
 
 def on_bookable_days(room_weeks: DataFrame, days: DataFrame) -> DataFrame:
@@ -140,14 +149,17 @@ def busy_masks(schedule: DataFrame, rooms: DataFrame, days: DataFrame) -> DataFr
     return occupancy_masks(bookable).join(rooms.select("room", "campus"), "room")
 
 
+def free_masks(days: DataFrame) -> DataFrame:
+    """Room-days in the form of `busy_masks`: their free slots, which no `code` takes."""
+    return days.selectExpr("semester", "room", "campus", "weekday", "free AS slots", "string(NULL) AS code")
+
+
 def availability_masks(
     schedule: DataFrame, rooms: DataFrame, days: DataFrame, terms: DataFrame | None = None
 ) -> DataFrame:
     """`availability` before its slots are expanded, in the given `terms` or else those of the timetable."""
     room_terms = in_each_term(spread(rooms, "room"), observed_terms(schedule) if terms is None else terms)
-    free = free_days(room_terms, schedule, days)
-    cells = free.selectExpr("semester", "room", "campus", "weekday", "free AS slots", "string(NULL) AS code")
-    return cells.unionByName(busy_masks(schedule, rooms, days))
+    return free_masks(free_days(room_terms, schedule, days)).unionByName(busy_masks(schedule, rooms, days))
 
 
 def availability(schedule: DataFrame) -> DataFrame:
@@ -169,11 +181,10 @@ def free_runs(days: DataFrame) -> DataFrame:
 def utilisation(schedule: DataFrame) -> DataFrame:
     """For every term and room, the `busy_slots` of its week and their share of the bookable ones."""
     room_terms = in_each_term(room_profile(schedule).select("room", "campus"), observed_terms(schedule))
-    busy = busy_weeks(schedule.where(is_physical_room()), ["semester", "room"])
     busy_slots = " + ".join(f"bit_count(week[{day}])" for day in range(len(WORKING_DAYS)))
     bookable = F.size(day_list(observed_days(schedule))) * slots.SLOTS_PER_DAY
     return (
-        room_terms.join(busy, ["semester", "room"], "left")
+        with_weeks(room_terms, schedule)
         .selectExpr("semester", "room", "campus", f"coalesce({busy_slots}, 0L) AS busy_slots")
         .withColumn("utilisation", F.try_divide("busy_slots", bookable))
     )

@@ -5,10 +5,15 @@ the required words bind only the first alternative: `+a +b c d` finds rows with
 `strict=True` they bind all of them: `a and b and (c or d)`.
 """
 
+from itertools import batched
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termgrid.functions import any_of
 from termgrid.functions.clock import clock_label, meeting_id, weekday_ordinal
+from termgrid.functions.terms import is_among
 from termgrid.functions.text import is_missing
 from termgrid.operators.matching import substring_join
 from termgrid.operators.skew import join_summary, tiled_join, top
@@ -44,6 +49,18 @@ _ANY_ROW = "*"
 
 _SEARCH = ["semester", "keywords"]
 
+# Up to this many tokens become a filter of the scan of a stored index. More than that are joined to it. Parquet finds
+# the pages of a long list only by its least and greatest value, so the filter has several short ones.
+MAX_PUSHED_TOKENS = 10_000
+_PUSHED_LISTS = 20
+
+
+class TokenIndex(NamedTuple):
+    """The stored `token_counts` and `token_postings` of a `search_text` table."""
+
+    tokens: DataFrame
+    postings: DataFrame
+
 
 def search_text(schedule: DataFrame) -> DataFrame:
     """The `SEARCHED` values of each row, joined by spaces."""
@@ -149,7 +166,50 @@ def _with_tokens(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("*", f"explode(array_append(regexp_extract_all(text, '{WORD}', 0), '{_ANY_ROW}')) AS token")
 
 
-def _clause_courses(clauses: DataFrame, texts: DataFrame, max_courses: int | None) -> DataFrame:
+def _distinct_texts(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("semester", "code", "lower(search_text) AS text").distinct()
+
+
+def token_postings(texts: DataFrame) -> DataFrame:
+    """For each term and `token`, the `code` and a `text_id` of the texts that hold it. Store it in order of token."""
+    return _with_tokens(_distinct_texts(texts)).selectExpr("semester", "token", "code", "xxhash64(text) AS text_id")
+
+
+def token_counts(postings: DataFrame) -> DataFrame:
+    """Each term's vocabulary, in which typed words are looked for as substrings."""
+    return postings.groupBy("semester", "token").agg(F.count("*").alias("frequency"))
+
+
+def _word_tokens(words: DataFrame, tokens: DataFrame, frequency: Column) -> DataFrame:
+    """Each word with the tokens that contain it."""
+    vocabulary = tokens.groupBy("token").agg(frequency.alias("frequency"))
+    return materialise(substring_join(words.select("word").distinct(), "word", vocabulary, "token"))
+
+
+def _abridged_texts(postings: DataFrame, word_tokens: DataFrame) -> DataFrame:
+    """The texts that hold any of the tokens, rebuilt from just those. They hold the same typed words as before."""
+    wanted = word_tokens.select("token").distinct()
+    listed = sorted(f"'{token}'" for (token,) in wanted.limit(MAX_PUSHED_TOKENS + 1).collect())
+    if len(listed) <= MAX_PUSHED_TOKENS:
+        lists = batched(listed, len(listed) // _PUSHED_LISTS + 1)
+        held = postings.where(any_of([F.expr(f"token IN ({', '.join(tokens)})") for tokens in lists]))
+    else:
+        held = postings.join(wanted, "token", "left_semi")
+    text = F.array_join(F.sort_array(F.collect_set("token")), " ").alias("text")
+    return held.groupBy("semester", "code", "text_id").agg(text).drop("text_id").distinct()
+
+
+def _look_up(words: DataFrame, texts: DataFrame | TokenIndex) -> tuple[DataFrame, DataFrame]:
+    """The tokens that contain each word, and the texts of the words' terms with one row per token."""
+    is_asked = is_among(term_list(words))
+    if isinstance(texts, TokenIndex):
+        word_tokens = _word_tokens(words, texts.tokens.where(is_asked), F.sum("frequency"))
+        return word_tokens, _with_tokens(materialise(_abridged_texts(texts.postings.where(is_asked), word_tokens)))
+    tokens = _with_tokens(materialise(_distinct_texts(texts.where(is_asked))))
+    return _word_tokens(words, tokens, F.count("*")), tokens
+
+
+def _clause_courses(clauses: DataFrame, texts: DataFrame | TokenIndex, max_courses: int | None) -> DataFrame:
     """The first matching codes of each distinct (semester, clause).
 
     Words never span a separator, so a text contains a word exactly when one of its own tokens does. A clause is filed
@@ -157,11 +217,8 @@ def _clause_courses(clauses: DataFrame, texts: DataFrame, max_courses: int | Non
     its *company*: which of those clauses' words it holds. Clauses meet only the distinct companies and their first
     codes.
     """
-    in_terms = texts.where(F.col("semester").isin(term_list(clauses)))
-    tokens = _with_tokens(materialise(in_terms.selectExpr("semester", "code", "lower(search_text) AS text").distinct()))
     words = clauses.withColumn("word", F.explode_outer("clause")).fillna({"word": _ANY_ROW})
-    vocabulary = tokens.groupBy("token").agg(F.count("*").alias("frequency"))
-    word_tokens = materialise(substring_join(words.select("word").distinct(), "word", vocabulary, "token"))
+    word_tokens, tokens = _look_up(words, texts)
     filed = materialise(
         join_summary(words, word_tokens.groupBy("word").agg(F.sum("frequency").alias("frequency")), "word", "left")
         .groupBy("semester", "clause")
@@ -184,11 +241,12 @@ def _clause_courses(clauses: DataFrame, texts: DataFrame, max_courses: int | Non
 
 
 def found_courses(
-    requests: DataFrame, texts: DataFrame, strict: bool = False, max_courses: int | None = MAX_COURSES
+    requests: DataFrame, texts: DataFrame | TokenIndex, strict: bool = False, max_courses: int | None = MAX_COURSES
 ) -> DataFrame:
     """The first `max_courses` codes, or all for None, whose `search_text` matches each valid (semester, keywords).
 
-    A search that many people typed is answered once.
+    A search that many people typed is answered once. With a stored index in place of the texts, only its vocabulary and
+    the postings of the tokens that contain a typed word are read.
     """
     searches = _with_status(requests).where("status = 'ok'").select(*_SEARCH).distinct()
     clauses = materialise(searches.withColumn("clause", F.explode(keyword_clauses(F.col("keywords"), strict))))

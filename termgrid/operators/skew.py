@@ -40,14 +40,13 @@ def count_out(df: DataFrame, size: str, name: str, chunk: int = TILE_ROWS) -> Da
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate over the same keys, in a way that lets adaptive execution split a hot key.
 
-    Spark would otherwise join in the stage that finishes the aggregate, and it never splits such a join. Nor would it
-    split one at the price of a further shuffle, so that is switched on for the session; it changes no result.
+    Spark would otherwise join in the stage that finishes the aggregate, and it never splits such a join. To split one
+    even at the price of a further shuffle it needs `SKEW_SETTINGS`, which `start_session` and `materialise` apply.
     """
-    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(summary.hint("rebalance"), keys if isinstance(keys, str) else list(keys), how)
 
 
-def set_fingerprint(member: str, over: WindowSpec | None = None) -> Column:
+def set_fingerprint(member: str | Column, over: WindowSpec | None = None) -> Column:
     """An aggregate that names a set of distinct members in 128 bits, to find equal sets without collecting them."""
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2))
     return F.concat_ws(":", *(F.hex(half.over(over) if over else half) for half in halves))
@@ -107,15 +106,18 @@ def ordered_pairs(members: DataFrame, keys: Sequence[str], member: str, names: t
     return tiled_join(lesser, greater, keys).where(F.col(names[0]) < F.col(names[1]))
 
 
-def numbered(df: DataFrame, keys: Sequence[str], unique: Sequence[str], by: Column | None = None) -> DataFrame:
+def numbered(
+    df: DataFrame, keys: Sequence[str], unique: Sequence[str], by: Column | None = None, shards: int = NUMBERING_SHARDS
+) -> DataFrame:
     """Add `number`, counting from 0 within `keys` in ascending order of `by`, without sorting a group in one task.
 
     Rows are numbered within shards, and each shard is offset by the sizes of those before it. `by` must have few
-    distinct values. Ties fall in an arbitrary but repeatable order, given by the `unique` columns.
+    distinct values. Ties fall in an arbitrary but repeatable order, given by the `unique` columns. If `by` alone
+    splits a group finely enough, a single shard puts them in the order of those columns.
     """
     shard = [*keys, "_rank", "_shard"]
     sharded = df.withColumns(
-        {"_rank": F.lit(0) if by is None else by, "_shard": F.pmod(F.xxhash64(*unique), F.lit(NUMBERING_SHARDS))}
+        {"_rank": F.lit(0) if by is None else by, "_shard": F.pmod(F.xxhash64(*unique), F.lit(shards))}
     )
     running_total = F.sum("count").over(Window.partitionBy(*keys).orderBy("_rank", "_shard"))
     offsets = sharded.groupBy(*shard).count().select(*shard, (running_total - F.col("count")).alias("_offset"))

@@ -42,7 +42,12 @@ def lecture_sections(schedule: DataFrame, after: str = GROWTH_SINCE, subjects: S
 
 def distinct_offerings(schedule: DataFrame, after: str = GROWTH_SINCE, subjects: Subjects = None) -> DataFrame:
     """Who lectured which undergraduate course, under which title, in which term."""
-    return lecture_sections(schedule, after, subjects).drop("crn", "actual").distinct()
+    return offerings_of(lecture_sections(schedule, after, subjects))
+
+
+def offerings_of(lectures: DataFrame) -> DataFrame:
+    """Fold the sections of `lecture_sections` together."""
+    return lectures.drop("crn", "actual").distinct()
 
 
 def with_staff_class(offerings: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -59,7 +64,7 @@ def staffing_mix(
     schedule: DataFrame, patterns: DataFrame, after: str = GROWTH_SINCE, subjects: Subjects = None
 ) -> DataFrame:
     """The number of courses lectured by each class of staff, per subject and term. A course can count in both."""
-    offerings = lecture_sections(schedule, after, subjects).select(*_PERSON, "semester", "code").distinct()
+    offerings = offerings_of(lecture_sections(schedule, after, subjects).drop("title"))
     return courses_by_staff_class(with_staff_class(offerings, patterns))
 
 

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termgrid.jobs import exports
 from termgrid.operators import enrolment, sketches
+from termgrid.sources.scratch import new_folder
 from termgrid.sources.tables import load, load_schedule
 
 
@@ -21,6 +23,12 @@ def subject_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrolment.subject_growth(load_schedule(spark, data_dir), load(spark, data_dir, "entry_courses"))
 
 
+def science_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the timetable in order of code, and compare computing with chemistry from just their parts of it."""
+    stored = exports.extract_subjects(load_schedule(spark, data_dir), new_folder(spark, "store"), terms=None)
+    return enrolment.subject_growth(stored, load(spark, data_dir, "entry_courses"), subjects="CSCI, CHEM")
+
+
 def enrolment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sections, seats and fill rates by year, subject and class type, with subtotals."""
     return enrolment.enrolment_rollup(load_schedule(spark, data_dir))

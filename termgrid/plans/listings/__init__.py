@@ -38,6 +38,13 @@ def landed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.scan_pages(spark, folder).drop("landed_at")
 
 
+def bundled_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the pages in a few large files per term, and load those of the standard terms."""
+    folder = new_folder(spark, "bundles")
+    landing.bundle_pages(_pages(spark, data_dir), folder)
+    return landing.scan_bundles(spark, folder)
+
+
 def page_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections of every page, with their header, detail text, notes and nested tables."""
     sections = listings.page_sections(_pages(spark, data_dir))

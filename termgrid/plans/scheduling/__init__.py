@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termgrid.jobs import reports
 from termgrid.operators import clashes, exams, repair, room_assignment
+from termgrid.sources.scratch import new_folder
 from termgrid.sources.tables import load_schedule
 
 
@@ -44,3 +46,8 @@ def exam_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def timetable_optimisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term's times and rooms, repaired to remove clashes and badly oversized rooms with few moves."""
     return repair.repair_timetable(load_schedule(spark, data_dir))
+
+
+def student_timetables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every term, subject and year of study, the sections with which a student can take the most courses."""
+    return reports.write_student_timetables(load_schedule(spark, data_dir), new_folder(spark, "plans"))

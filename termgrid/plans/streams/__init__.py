@@ -1,52 +1,61 @@
 """The streaming jobs, run once over everything that has arrived. Each returns the table that it maintains."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from termgrid import schemas
+from termgrid.jobs import ingest
 from termgrid.sources.scratch import new_folder
 from termgrid.sources.snapshots import current_snapshot
 from termgrid.sources.tables import load_schedule, stream_table, table_path
 from termgrid.streaming import intake, refresh, room_replies, seats
+from termgrid.streaming.batches import LiveTable
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_table(spark, table_path(data_dir, name), schemas.TABLES[name])
 
 
-def _final_table(name: str, job: Callable[..., StreamingQuery], *inputs: DataFrame) -> DataFrame:
-    spark = inputs[0].sparkSession
-    root = new_folder(spark, name)
-    job(*inputs, root).awaitTermination()
+def _final_rows(table: LiveTable, stream: DataFrame) -> DataFrame:
+    root = new_folder(stream.sparkSession, table.name)
+    table.keep(stream, root).awaitTermination()
+    return table.read(stream.sparkSession, root)
+
+
+def _refreshed(spark: SparkSession, data_dir: str, root: str, name: str) -> DataFrame:
+    pages = _stream(spark, data_dir, "listing_pages")
+    refresh.keep_timetable_current(pages, load_schedule(spark, data_dir), root).awaitTermination()
     return current_snapshot(spark, root).read(name)
 
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published timetable after all crawls have landed; a term's newest crawl replaces that term."""
-    pages = _stream(spark, data_dir, "listing_pages")
-    return _final_table("schedule", refresh.keep_timetable_current, pages, load_schedule(spark, data_dir))
+    return _refreshed(spark, data_dir, new_folder(spark, "store"), "schedule")
+
+
+def stream_room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid of free and busy cells of a published timetable, after a stream of crawls has brought it up to date."""
+    published = ingest.publish_timetable(load_schedule(spark, data_dir), new_folder(spark, "store"))
+    return _refreshed(spark, data_dir, published.root, "availability")
 
 
 def stream_page_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crawl's deliveries, repeats, empty pages and late arrival."""
-    return _final_table("page_intake", intake.keep_page_intake, _stream(spark, data_dir, "listing_pages"))
+    return _final_rows(intake.PAGE_INTAKE, _stream(spark, data_dir, "listing_pages"))
 
 
 def stream_latest_seats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current seats of every section."""
-    return _final_table("latest_seats", seats.keep_latest_seats, _stream(spark, data_dir, "seat_polls"))
+    return _final_rows(seats.LATEST_SEATS, _stream(spark, data_dir, "seat_polls"))
 
 
 def stream_seat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a section filled up or reopened."""
-    return _final_table("seat_alerts", seats.keep_seat_alerts, _stream(spark, data_dir, "seat_polls"))
+    return _final_rows(seats.SEAT_ALERTS, _stream(spark, data_dir, "seat_polls"))
 
 
 def stream_daily_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per subject: sections polled and full, and failed and late polls."""
-    return _final_table("daily_registration", seats.keep_daily_registration, _stream(spark, data_dir, "seat_polls"))
+    return _final_rows(seats.DAILY_REGISTRATION, _stream(spark, data_dir, "seat_polls"))
 
 
 def stream_room_replies(spark: SparkSession, data_dir: str) -> DataFrame:

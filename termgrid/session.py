@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 # None of these changes a result, so the library also runs on a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SKEW_SETTINGS,
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Timetables and listings compress about twentyfold, so Spark's usual minimum sizes would leave cores idle.
     "spark.sql.files.openCostInBytes": "256k",

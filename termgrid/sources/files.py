@@ -1,5 +1,7 @@
 """Small file operations through Hadoop's file system API, so that every path Spark can read works here too."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -20,22 +22,38 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute URI of a path, with the scheme of the file system that Spark would use for it."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """One text crosses from the JVM in a single call, whereas every entry by itself would take several."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return list(filter(None, spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; empty if the folder is missing."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # One text crosses from the JVM in a single call, whereas every entry by itself would take several.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    names = (path.rpartition("/")[2] for path in listing.split("\0"))
-    return sorted(name for name in names if name and not name.startswith(("_", ".")))
+    names = (path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def partition_folders(spark: SparkSession, parent: str, folder: str, depth: int) -> list[str]:
+    """The `column=value` folders that lie `depth` levels below a `folder` of `parent`, relative to `parent`."""
+    if not depth:
+        return [folder]
+    file_system, pattern = locate(spark, f"{parent}/{folder}" + "/*=*" * depth)
+    return sorted("/".join(path.split("/")[-depth - 1 :]) for path in _paths(spark, file_system.globStatus(pattern)))
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -51,19 +69,40 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a file that readers see whole or not at all: it is written under a hidden name and then renamed."""
-    file_system, hidden = locate(spark, f"{folder}/_{name}")
-    stream = file_system.create(hidden)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a finished file or folder its final name, which must still be free."""
-    file_system, location = locate(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
-        raise OSError(f"Could not create {new_path}")
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a file that readers see whole or not at all: it is written under a hidden name and then renamed."""
+    (file_system, hidden), (_, final) = locate(spark, f"{folder}/_{name}"), locate(spark, f"{folder}/{name}")
+    write_text(spark, f"{folder}/_{name}", text)
+    if file_system.exists(final) or not file_system.rename(hidden, final):
+        raise OSError(f"Could not create {folder}/{name}")
+
+
+def pending_folder(parent: str) -> str:
+    """An unused path that readers of `parent` ignore, to be filled and then given its name by `claim`."""
+    return f"{parent}/_pending-{uuid.uuid4().hex}"
+
+
+def claim(spark: SparkSession, pending: str, path: str) -> bool:
+    """Give a filled `pending_folder` the name `path` if that is free, and tell whether it was. If not, discard it.
+
+    Looking first would leave a gap in which a rival could do the same. But a rename never replaces a folder that has
+    content: it fails, or it puts the pending folder inside, where its name still hides it.
+    """
+    (file_system, source), (_, target) = locate(spark, pending), locate(spark, path)
+    _, inside = locate(spark, f"{path}/{source.getName()}")
+    if file_system.rename(source, target) and not file_system.exists(inside):
+        return True
+    if not file_system.exists(target):
+        raise OSError(f"Could not create {path}")
+    for own in (source, inside):
+        file_system.delete(own, True)
+    return False

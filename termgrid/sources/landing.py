@@ -1,4 +1,9 @@
-"""Listing pages as files: `<folder>/semester=<term>/<page_id>.html`, the way a crawler leaves them."""
+"""Listing pages as files in one folder per term, `<folder>/semester=<term>/`.
+
+*Loose* pages are one `<page_id>.html` each, the way a crawler leaves them. Listing and opening those costs more than
+reading them, so an archive of any size should keep its pages in *bundles*: compressed Parquet files of many pages, of
+which each writing task leaves at most one per term.
+"""
 
 import uuid
 from collections.abc import Iterable, Iterator
@@ -8,14 +13,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid import schemas
 from termgrid.functions.terms import chosen_terms
 from termgrid.session import portable
 from termgrid.sources import files
-from termgrid.sources.tables import report_left_out
+from termgrid.sources.tables import folder_values, read_folders, report_left_out, term_list
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary, semester string"
 
@@ -51,16 +56,23 @@ def land_pages(pages: DataFrame, folder: str) -> int:
     return distinct.mapInArrow(write, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+def _chosen_folders(spark: SparkSession, folder: str, terms: str | Iterable[str]) -> list[str]:
+    present = _term_folders(spark, folder)
+    if terms == "all":
+        report_left_out(present)
+    return [present[term] for term in chosen_terms(terms) if term in present]
+
+
+def _term_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    return {folder_values(name)[0]: name for name in files.list_names(spark, folder) if name.startswith("semester=")}
+
+
 def scan_pages(spark: SparkSession, folder: str, terms: str | Iterable[str] = "all") -> DataFrame:
     """One row per landed file of the chosen terms, with its whole text. Other terms' folders are not even listed.
 
     A file whose name is not a number gets the hash of its path as `page_id`.
     """
-    present = set(files.list_names(spark, folder))
-    if terms == "all":
-        report_left_out(name.removeprefix("semester=") for name in present)
-    term_folders = [_term_folder(folder, term) for term in chosen_terms(terms)]
-    term_folders = [path for path in term_folders if path.rpartition("/")[2] in present]
+    term_folders = [f"{folder}/{name}" for name in _chosen_folders(spark, folder, terms)]
     if term_folders:
         reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA)
         found = reader.options(basePath=folder, pathGlobFilter="*.html").load(term_folders)
@@ -78,3 +90,22 @@ def scan_pages(spark: SparkSession, folder: str, terms: str | Iterable[str] = "a
 def as_crawl(scanned: DataFrame) -> DataFrame:
     """Scanned files as a table of pages that all belong to one crawl, stamped with the present time."""
     return scanned.withColumn("fetched_at", F.lit(datetime.now(UTC))).select(*schemas.PAGES.names)
+
+
+def bundle_pages(pages: DataFrame, folder: str) -> int:
+    """Add each distinct page that has content and is not yet there to the bundles in `folder`; return their number.
+
+    The bundles of a run appear when it ends, and a rerun adds nothing. Only one job may write to a folder at a time.
+    """
+    added, terms = Observation(), set(term_list(pages))
+    present = [name for term, name in _term_folders(pages.sparkSession, folder).items() if term in terms]
+    bundled = read_folders(pages.sparkSession, folder, present, schemas.PAGES)
+    distinct = pages.where("html != ''").select(*schemas.PAGES.names).dropDuplicates(["page_id"])
+    new = distinct.join(bundled, "page_id", "left_anti").observe(added, F.count("*").alias("pages"))
+    new.write.parquet(folder, mode="append", partitionBy="semester", compression="zstd")
+    return added.get["pages"]
+
+
+def scan_bundles(spark: SparkSession, folder: str, terms: str | Iterable[str] = "all") -> DataFrame:
+    """The bundled pages of the chosen terms, with the times of their crawls. Other terms' folders are not listed."""
+    return read_folders(spark, folder, _chosen_folders(spark, folder, terms), schemas.PAGES)

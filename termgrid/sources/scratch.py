@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from termgrid.session import run_together
+from termgrid.session import SKEW_SETTINGS, configured, run_together
 from termgrid.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,12 +54,19 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A `new_folder` that goes when the surrounding `temporary_tables` block ends."""
+    path = new_folder(spark, label)
+    _temporary_paths.get([]).append(path)
+    return path
+
+
 def materialise(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `df` once, and return it as a scan of a scratch table."""
-    path = new_folder(df.sparkSession, "step")
-    # Dictionary encoding would make a table with many rows look small enough to broadcast.
-    df.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
-    _temporary_paths.get([]).append(path)
+    path = scratch_folder(df.sparkSession, "step")
+    with configured(df.sparkSession, SKEW_SETTINGS):
+        # Dictionary encoding would make a table with many rows look small enough to broadcast.
+        df.write.option("parquet.enable.dictionary", False).parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,48 +1,47 @@
 """Publishing a job's outputs together, so that readers see all of a change or none of it.
 
-    <root>/<output>/<time and id>/    files that are never changed once written
-    <root>/versions/<version>.json    names the current folders of each output; written last
+    <root>/<output>/write=<time and id>/       plain files that are never changed once written
+    <root>/versions/<number>/snapshot.json     names the folders of each output; written last
 
-A rerun replaces an output by writing it aside and then naming it, so the earlier one stays readable until then, and a
-job that stops midway changes nothing. A snapshot that replaces a few terms, or amends a few rows, keeps the earlier
-folders for the rest, so its cost follows the change, not the table. Of two jobs that write to one root at the same time,
-at most one succeeds.
+A table is all rows of the folders that its snapshot names, and is read in one scan. A job writes aside and then names
+what it wrote, so the earlier snapshot stays current until then, and a job that stops midway changes nothing. A job that
+changes a few terms names the earlier folders of the others again, so its cost follows the change, not the table.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from termgrid.sources import amendments, files
-from termgrid.sources.tables import gather_terms, read_table, write_table
+from termgrid.sources import files
+from termgrid.sources.tables import BUCKET, BY_TERM, FLAT, Layout, folder_values, read_folders, save
 
 VERSION_FORMAT = "%Y%m%dT%H%M%S.%fZ"
+_LISTING = "snapshot.json"
 
-# This many amendments are merged into one, as many of those into a larger one, and so on. So readers open few folders,
-# and a row is rewritten only a logarithmic number of times.
-AMENDMENTS_PER_MERGE = 32
+
+class PublicationConflict(RuntimeError):
+    """Another job published first. Nothing of this one is visible, and it can be run again."""
 
 
 @dataclass
 class Snapshot:
     """A published set of outputs.
 
-    `batch_id` is the last stream batch that it reflects, or -1. `settings` are arguments that later jobs must keep.
+    Snapshots are numbered from 1, and `version` is the time of publishing. `settings` are arguments that later jobs
+    must keep.
     """
 
     spark: SparkSession
     root: str
-    version: str | None
-    outputs: dict
-    batch_id: int = -1
+    number: int = 0
+    version: str | None = None
+    outputs: dict = field(default_factory=dict)
     settings: dict = field(default_factory=dict)
 
     def _entry(self, name: str) -> dict:
@@ -51,115 +50,83 @@ class Snapshot:
         return self.outputs[name]
 
     def path(self, name: str) -> str:
-        """The folder of an output that was written in one piece, for tools that read its files directly."""
-        if self._entry(name)["terms"] or self._amendments(name):
+        """The folder of an output that was written in one piece."""
+        if "whole" not in self._entry(name):
             raise ValueError(f"Parts of {name} have been replaced, so it spans several folders")
-        return f"{self.root}/{self.outputs[name]['base']}"
-
-    def folders(self) -> set[str]:
-        """All folders that the snapshot uses, relative to the root."""
-        tables = {folder for entry in self.outputs.values() for folder in (entry["base"], *entry["terms"].values())}
-        return tables | {part["folder"] for name in self.outputs for part in self._amendments(name)}
+        return f"{self.root}/{name}/{self.outputs[name]['whole']}"
 
-    def read(self, name: str) -> DataFrame:
-        """A table: the terms that were replaced from their own folders, the rest from its base, and then amendments."""
+    def paths(self, name: str) -> list[str]:
+        """The folders of an output. Any tool that reads all their files sees exactly its content."""
         entry = self._entry(name)
-        schema, replaced = StructType.fromJson(entry["schema"]), entry["terms"]
-
-        def scan(folder: str) -> DataFrame:
-            return read_table(self.spark, f"{self.root}/{folder}", schema)
-
-        base = scan(entry["base"])
-        parts = [base.where(~F.col("semester").isin(list(replaced))) if replaced else base]
-        for folder in sorted(set(replaced.values())):
-            terms = [term for term, holder in replaced.items() if holder == folder]
-            parts.append(scan(folder).where(F.col("semester").isin(terms)))
-        changes = [self._read_amendment(name, part) for part in self._amendments(name)]
-        return amendments.applied(reduce(DataFrame.unionByName, parts), changes, entry.get("keys", []))
+        return [self.path(name)] if "whole" in entry else [f"{self.root}/{name}/{part}" for part in entry["folders"]]
 
-    def _amendments(self, name: str) -> list[dict]:
-        return self.outputs[name].get("amendments", [])
+    def terms(self, name: str) -> set[str]:
+        """The terms of a table that is stored by term, from the names of its folders."""
+        return {folder_values(part)[1] for part in self._entry(name)["folders"]}
 
-    def _read_amendment(self, name: str, part: dict) -> DataFrame:
-        schema = StructType.fromJson(self.outputs[name]["schema"]).add(amendments.REMOVES, "boolean")
-        rows = read_table(self.spark, f"{self.root}/{part['folder']}", schema)
-        return rows.where(F.col("semester").isin(part["terms"]))
+    def read(self, name: str, folders: Iterable[str] | None = None) -> DataFrame:
+        """A table, or only the rows in some of its `folders`."""
+        entry = self._entry(name)
+        folders = entry["folders"] if folders is None else folders
+        return read_folders(self.spark, f"{self.root}/{name}", folders, StructType.fromJson(entry["schema"]))
 
 
 class Draft(Snapshot):
     """The next snapshot, invisible to readers until `publish`. It starts with the outputs of the current one."""
 
     def __init__(self, spark: SparkSession, root: str):
-        version = latest_version(spark, root)
-        base = open_snapshot(spark, root, version) if version else Snapshot(spark, root, None, {})
-        super().__init__(spark, root, version, base.outputs, base.batch_id, base.settings)
+        super().__init__(**vars(_latest(spark, root)))
 
     def new_path(self, name: str) -> str:
         """Where to write the output `name`, in any format, so that it takes the place of an earlier one."""
-        self.outputs[name] = {"base": _new_folder(name), "terms": {}}
+        folder = _new_folder()
+        self.outputs[name] = {"whole": folder, "folders": [folder]}
         return self.path(name)
 
-    def write(self, name: str, rows: DataFrame, by_term: bool = False) -> DataFrame:
+    def write(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         """Set a whole table, and return it read back."""
-        stored = write_table(self.new_path(name), rows, by_term)
-        self.outputs[name]["schema"] = stored.schema.jsonValue()
-        return stored
+        self.outputs.pop(name, None)
+        return self.read(name, self.add(name, rows, layout))
 
-    def replace_terms(self, name: str, rows: DataFrame, terms: Collection[str]) -> None:
-        """Make `rows` the whole content of `terms`, even where that is nothing. A missing table is created from them.
+    def add(self, name: str, rows: DataFrame, layout: Layout, replacing: Iterable[tuple[str, ...]] = ()) -> list[str]:
+        """Write rows beside those of a table, which need not exist yet, and return their folders.
 
-        Other terms keep their files, in which a column that `rows` adds reads as null.
-        """
-        if name not in self.outputs:
-            self.write(name, rows, by_term=True)
-            return
-        folder = _new_folder(name)
-        stored = write_table(f"{self.root}/{folder}", rows, by_term=True)
-        self.outputs[name]["schema"] = stored.schema.jsonValue()
-        self.outputs[name]["terms"].update(dict.fromkeys(terms, folder))
-        narrowed = (part | {"terms": sorted({*part["terms"]} - {*terms})} for part in self._amendments(name))
-        self.outputs[name]["amendments"] = [part for part in narrowed if part["terms"]]
-
-    def amend(self, name: str, terms: Collection[str], added: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """Within `terms`, remove the rows that agree with one of `removed_keys`, and then add rows.
-
-        A table always uses the same key columns. A missing table is created from the added rows.
+        Earlier folders whose values begin with one of `replacing` are left out from now on. A table keeps one layout.
+        In the folders that stay, a column that `rows` adds reads as null.
         """
-        if name not in self.outputs:
-            self.write(name, gather_terms(added), by_term=True)
-        elif terms:
-            if removed_keys is not None:
-                self.outputs[name]["keys"] = removed_keys.columns
-            self._add_amendment(name, terms, amendments.amendment(added, removed_keys), level=0)
-
-    def _add_amendment(self, name: str, terms: Collection[str], rows: DataFrame, level: int) -> None:
-        entry, folder = self.outputs[name], _new_folder(name)
-        write_table(f"{self.root}/{folder}", rows.hint("rebalance"))
-        parts = entry.setdefault("amendments", [])
-        parts.append({"folder": folder, "terms": sorted(terms), "level": level})
-        peers = [part for part in parts if part["level"] == level]
-        if len(peers) >= AMENDMENTS_PER_MERGE:
-            merged = amendments.combined([self._read_amendment(name, part) for part in peers], entry.get("keys", []))
-            del parts[-len(peers) :]
-            self._add_amendment(name, {term for part in peers for term in part["terms"]}, merged, level + 1)
+        folder, replaced, earlier = _new_folder(), set(replacing), self.outputs.get(name)
+        save(f"{self.root}/{name}/{folder}", rows, layout)
+        written = files.partition_folders(self.spark, f"{self.root}/{name}", folder, len(layout.folders))
+
+        def stays(part: str) -> bool:
+            values = folder_values(part)[1:]
+            return replaced.isdisjoint(values[: depth + 1] for depth in range(len(values)))
+
+        kept = filter(stays, earlier["folders"] if earlier else [])
+        entry = {"schema": rows.drop(BUCKET).schema.jsonValue(), "folders": [*kept, *written]}
+        self.outputs[name] = entry if earlier else entry | {"whole": folder}
+        return written
+
+    def replace_terms(self, name: str, rows: DataFrame, terms: Iterable[str], layout: Layout = BY_TERM) -> list[str]:
+        """`add` rows in place of all earlier ones of `terms`. Rows of other terms join those that are there."""
+        return self.add(name, rows, layout, [(term,) for term in terms])
 
     def publish(self) -> None:
         """Make the draft current in one step, and stamp its `version` with the time.
 
-        Two jobs can both find the way clear and then both write. So each looks again afterwards, and one that sees a
-        rival takes back the version file that it has just written.
+        That step creates the folder of the next number unless it exists. So of all jobs that start from one snapshot
+        exactly one succeeds, and the others raise `PublicationConflict`.
         """
-        conflict = RuntimeError(f"Another job published to {self.root} while this one was running")
-        if latest_version(self.spark, self.root) != self.version:
-            raise conflict
-        version = _version_after(self.version)
-        listing = json.dumps({"outputs": self.outputs, "batch_id": self.batch_id, "settings": self.settings})
-        files.create_text(self.spark, f"{self.root}/versions", f"{version}.json", listing)
-        if [other for other in versions(self.spark, self.root) if other > (self.version or "")] != [version]:
-            file_system, own_file = files.locate(self.spark, f"{self.root}/versions/{version}.json")
-            file_system.delete(own_file, False)
-            raise conflict
-        self.version = version
+        version, pending = _version_after(self.version), files.pending_folder(f"{self.root}/versions")
+        # If the draft's base has been expired, so may its successor, whose number would then seem to be free.
+        is_current = not self.number or files.exists(self.spark, _version_folder(self.root, self.number))
+        if is_current:
+            listing = {"version": version, "outputs": self.outputs, "settings": self.settings}
+            files.write_text(self.spark, f"{pending}/{_LISTING}", json.dumps(listing))
+            is_current = files.claim(self.spark, pending, _version_folder(self.root, self.number + 1))
+        if not is_current:
+            raise PublicationConflict(f"Another job published to {self.root} while this one was running")
+        self.number, self.version = self.number + 1, version
 
 
 @contextmanager
@@ -170,36 +137,62 @@ def publication(spark: SparkSession, root: str) -> Iterator[Draft]:
     draft.publish()
 
 
-def versions(spark: SparkSession, root: str) -> list[str]:
-    """The stamps of all complete snapshots, oldest first."""
-    return [name.removesuffix(".json") for name in files.list_names(spark, f"{root}/versions")]
+def history(spark: SparkSession, root: str) -> list[Snapshot]:
+    """All snapshots that have not been expired, oldest first."""
+    return [_open(spark, root, number) for number in _numbers(spark, root)]
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    return max(versions(spark, root), default=None)
+def versions(spark: SparkSession, root: str) -> list[str]:
+    return [snapshot.version for snapshot in history(spark, root)]
 
 
-def open_snapshot(spark: SparkSession, root: str, version: str) -> Snapshot:
-    return Snapshot(spark, root, version, **json.loads(files.read_text(spark, f"{root}/versions/{version}.json")))
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    return _latest(spark, root).version
 
 
 def current_snapshot(spark: SparkSession, root: str) -> Snapshot:
-    version = latest_version(spark, root)
-    if version is None:
+    snapshot = _latest(spark, root)
+    if not snapshot.number:
         raise FileNotFoundError(f"Nothing has been published at {root}")
-    return open_snapshot(spark, root, version)
+    return snapshot
 
 
 def superseded_paths(spark: SparkSession, root: str) -> list[str]:
-    """The earlier versions and the folders that only they use. These can be expired once nobody reads them."""
-    snapshots = [open_snapshot(spark, root, version) for version in versions(spark, root)]
-    unused = {folder for earlier in snapshots[:-1] for folder in earlier.folders() - snapshots[-1].folders()}
-    stamps = [f"versions/{earlier.version}.json" for earlier in snapshots[:-1]]
-    return [f"{root}/{path}" for path in (*stamps, *sorted(unused))]
+    """The earlier versions and the folders that only they use. Expire them in this order, once nobody reads them."""
+    *earlier, current = history(spark, root) or [Snapshot(spark, root)]
+
+    def folders(snapshot: Snapshot) -> set[tuple[str, ...]]:
+        entries = snapshot.outputs.items()
+        wholes = {(name, entry["whole"]) for name, entry in entries if "whole" in entry and not entry["folders"]}
+        return wholes | {(name, *part.split("/")) for name, entry in entries for part in entry["folders"]}
+
+    in_use = folders(current)
+    writes_in_use = {folder[:2] for folder in in_use}
+    unused = set().union(*map(folders, earlier)) - in_use
+    paths = {"/".join((root, *(folder if folder[:2] in writes_in_use else folder[:2]))) for folder in unused}
+    return [*(_version_folder(root, snapshot.number) for snapshot in earlier), *sorted(paths)]
+
+
+def _numbers(spark: SparkSession, root: str) -> list[int]:
+    return [int(name) for name in files.list_names(spark, f"{root}/versions")]
+
+
+def _latest(spark: SparkSession, root: str) -> Snapshot:
+    numbers = _numbers(spark, root)
+    return _open(spark, root, numbers[-1]) if numbers else Snapshot(spark, root)
+
+
+def _open(spark: SparkSession, root: str, number: int) -> Snapshot:
+    listing = files.read_text(spark, f"{_version_folder(root, number)}/{_LISTING}")
+    return Snapshot(spark, root, number, **json.loads(listing))
+
+
+def _version_folder(root: str, number: int) -> str:
+    return f"{root}/versions/{number:010}"
 
 
-def _new_folder(name: str) -> str:
-    return f"{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+def _new_folder() -> str:
+    return f"write={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def _version_after(previous: str | None) -> str:

@@ -1,7 +1,9 @@
 """Typed Parquet tables, flat or with one folder per term."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,10 +14,29 @@ from termgrid.sources import files
 
 logger = logging.getLogger(__name__)
 
+# A column of this name only sorts rows into folders, and is not part of their table.
+BUCKET = "bucket"
+
+# Parquet skips whole row groups and pages by their least and greatest values. Timetable rows are so small that its
+# usual limits would make a single group of a file.
+ORDERED_FILE_OPTIONS = {"parquet.block.row.count.limit": 50_000, "parquet.page.row.count.limit": 1_000}
+
 # Spark stores the empty string under this folder name and would read it back as null.
 _EMPTY_TERM_FOLDER = "semester=__HIVE_DEFAULT_PARTITION__"
 
 
+class Layout(NamedTuple):
+    """The columns that name a table's `folders`, and those that `order` its files. Filters on both skip data."""
+
+    folders: Sequence[str] = ()
+    order: Sequence[str] = ()
+
+
+FLAT = Layout()
+BY_TERM = Layout(["semester"])
+BY_TERM_AND_CODE = Layout(["semester"], ["code"])
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
@@ -29,22 +50,49 @@ def load_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "class_schedule")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared types and column order. A missing table is a `FileNotFoundError`."""
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no stored table at {path}")
-    table = spark.read.schema(schema).parquet(path)
-    if not files.is_file(spark, path) and files.exists(spark, f"{path}/{_EMPTY_TERM_FOLDER}"):
-        table = table.fillna({"semester": ""})
+    has_empty_term = not files.is_file(spark, path) and files.exists(spark, f"{path}/{_EMPTY_TERM_FOLDER}")
+    return _as_declared(spark.read.schema(schema).parquet(path), schema, has_empty_term)
+
+
+def read_folders(spark: SparkSession, path: str, folders: Iterable[str], schema: StructType) -> DataFrame:
+    """Read some `column=value` folders below `path` in one scan. The others are not even listed."""
+    paths = [f"{path}/{folder}" for folder in folders]
+    if not paths:
+        return empty_table(spark, schema)
+    table = spark.read.schema(schema).option("basePath", path).parquet(*paths)
+    return _as_declared(table, schema, any(_EMPTY_TERM_FOLDER in folder for folder in paths))
+
+
+def _as_declared(table: DataFrame, schema: StructType, has_empty_term: bool) -> DataFrame:
+    table = table.fillna({"semester": ""}) if has_empty_term else table
     return table if table.columns == schema.names else table.selectExpr(*schema.names)
 
 
-def write_table(path: str, df: DataFrame, by_term: bool = False) -> DataFrame:
-    """Write a new table and return it read back.
+def folder_values(folder: str) -> tuple[str, ...]:
+    """The values in a path like `semester=201609/bucket=3`."""
+    return tuple("" if part == _EMPTY_TERM_FOLDER else unquote(part.partition("=")[2]) for part in folder.split("/"))
+
+
+def save(path: str, df: DataFrame, layout: Layout = FLAT) -> None:
+    """Write a new table."""
+    if layout.order:
+        writer = df.sortWithinPartitions(*layout.folders, *layout.order).write.options(**ORDERED_FILE_OPTIONS)
+    else:
+        writer = df.write
+    writer.parquet(path, partitionBy=list(layout.folders) or None)
+
 
-    With `by_term` there is one folder per term, so that a query about one term reads nothing else.
-    """
-    df.write.parquet(path, partitionBy="semester" if by_term else None)
+def write_table(path: str, df: DataFrame, layout: Layout = FLAT) -> DataFrame:
+    """Write a new table and return it read back."""
+    save(path, df, layout)
     return read_table(df.sparkSession, path, df.schema)
 
 

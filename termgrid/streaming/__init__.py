@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Input may be late by any amount, so nothing here uses a watermark. A batch looks up and rewrites only the keys that it
+Input may be late by any amount, so nothing here uses a watermark. A batch looks up and writes only the keys that it
 brings, so its cost does not grow with the stream's history.
 """

@@ -3,23 +3,23 @@
 What a stream must remember lies in Spark's state store, which looks up only the keys that a batch brings. It has no
 watermark, since no row may be dropped for being late, so it is kept on disk.
 
-Spark may hand over a batch again after a stop. Rows are therefore logged under their batch's id, and each snapshot
-records the last batch that it reflects, so a second delivery changes nothing. The stream's checkpoint is kept in the
-same root as its output: batch ids mean nothing without it.
+A *log* is a plain Parquet table with one folder per batch. Spark may hand over a batch again after a stop; its folder
+is then already there, so a second delivery changes nothing. The stream's checkpoint is kept in the same root as its
+output: batch ids mean nothing without it.
 """
 
-import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termgrid.session import configured
 from termgrid.sources import files
-from termgrid.sources.scratch import materialise, temporary_tables
-from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import read_table, term_list
+from termgrid.sources.scratch import temporary_tables
+from termgrid.sources.tables import empty_table, read_table
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,9 +39,11 @@ def start(
 
     A batch of an aggregated stream holds the groups that changed.
     """
+    # Spark turns this off for a stream that has state. The jobs of `process` have none, and need it to split hot keys.
+    adaptive = {"spark.sql.adaptive.enabled": stream.sparkSession.conf.get("spark.sql.adaptive.enabled")}
 
     def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(batch.sparkSession):
+        with configured(batch.sparkSession, adaptive), temporary_tables(batch.sparkSession):
             process(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -50,45 +52,54 @@ def start(
         return writer.option("checkpointLocation", f"{root}/checkpoint").start()
 
 
-def publishing(root: str, update: Callable[[DataFrame, Draft], None]) -> Callable[[DataFrame, int], None]:
-    """A batch function that lets `update` change a draft and publishes it, unless the batch is already published."""
+def append_to_log(root: str, name: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch's rows to a log in one step, unless an earlier attempt did.
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Even a published batch is computed, as only that brings the state store up to date.
-        changes, draft = materialise(batch), Draft(batch.sparkSession, root)
-        if batch_id > draft.batch_id:
-            update(changes, draft)
-            draft.batch_id = batch_id
-            draft.publish()
+    They are computed in either case, as only that brings the state store up to date.
+    """
+    pending = files.pending_folder(f"{root}/{name}")
+    rows.write.parquet(pending)
+    files.claim(rows.sparkSession, pending, f"{root}/{name}/batch_id={batch_id}")
 
-    return process
 
+def read_log(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """The rows of all complete batches in one scan, each with its `batch_id`."""
+    path, logged = f"{root}/{name}", StructType([*schema]).add("batch_id", "long")
+    return read_table(spark, path, logged) if files.exists(spark, path) else empty_table(spark, logged)
 
-def keep_table(
-    groups: DataFrame,
-    root: str,
-    name: str,
-    keys: Sequence[str],
-    interval: str | None = None,
-    rows_of: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-) -> StreamingQuery:
-    """Keep the table `name` equal to `rows_of` a stream that is aggregated by `keys`, which include the term."""
 
-    def update(changes: DataFrame, draft: Draft) -> None:
-        draft.amend(name, term_list(changes), rows_of(changes), removed_keys=changes.select(*keys))
+class LiveTable(NamedTuple):
+    """A table that follows an aggregate of a stream.
 
-    return start(groups, root, publishing(root, update), interval)
+    A batch logs the groups that it changes, and reading takes the latest row of each. So writing costs what the batch
+    brings, and no file is ever rewritten.
 
+    Attributes:
+        name: The name of the log.
+        source: The schema of the stream.
+        keys: The columns by which `aggregate` groups.
+        aggregate: From the stream to its groups.
+        finish: From the current groups to the table, for what depends on neighbouring groups.
+    """
 
-def append_to_log(root: str, name: str, rows: DataFrame, batch_id: int) -> None:
-    """Add a batch's rows to a log in one step, unless an earlier attempt did."""
-    entry, pending = f"{root}/{name}/batch_id={batch_id}", f"{root}/{name}/_pending-{uuid.uuid4().hex}"
-    if not files.exists(rows.sparkSession, entry):
-        rows.write.parquet(pending)
-        files.rename(rows.sparkSession, pending, entry)
+    name: str
+    source: StructType
+    keys: Sequence[str]
+    aggregate: Callable[[DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
+    def keep(self, stream: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+        """Start the stream that keeps the table at `root`."""
 
-def read_log(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    if not files.exists(spark, f"{root}/{name}"):
-        return spark.createDataFrame([], schema).limit(0)
-    return read_table(spark, f"{root}/{name}", StructType([*schema]).add("batch_id", "long")).drop("batch_id")
+        def log(changes: DataFrame, batch_id: int) -> None:
+            append_to_log(root, self.name, changes.hint("rebalance"), batch_id)
+
+        return start(self.aggregate(stream), root, log, interval)
+
+    def read(self, spark: SparkSession, root: str) -> DataFrame:
+        """The table as of the last complete batch."""
+        schema = self.aggregate(empty_table(spark, self.source)).schema
+        values = F.struct(*(name for name in schema.names if name not in self.keys))
+        latest = read_log(spark, root, self.name, schema).groupBy(*self.keys).agg(F.max_by(values, "batch_id"))
+        groups = latest.toDF(*self.keys, "latest").select(*self.keys, "latest.*").select(*schema.names)
+        return self.finish(groups) if self.finish else groups

@@ -1,23 +1,10 @@
 """Watching crawls arrive."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-
+from termgrid import schemas
 from termgrid.operators.crawls import CRAWL, crawl_totals, page_deliveries, with_staleness
-from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import term_list
-from termgrid.streaming.batches import publishing, start
-
-
-def keep_page_intake(pages: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `page_intake`, with one row per crawl. A term's few rows are all redone, as one can make another stale."""
-
-    def update(totals: DataFrame, draft: Draft) -> None:
-        terms = term_list(totals)
-        if "page_intake" in draft.outputs:
-            stored = draft.read("page_intake").where(F.col("semester").isin(terms)).select(totals.columns)
-            totals = totals.unionByName(stored.join(totals, CRAWL, "left_anti"))
-        draft.replace_terms("page_intake", with_staleness(totals), terms)
+from termgrid.streaming.batches import LiveTable
 
-    return start(crawl_totals(page_deliveries(pages)), root, publishing(root, update), interval)
+# One row per crawl. A later page can make another crawl of its term stale, so that is judged on reading.
+PAGE_INTAKE = LiveTable(
+    "page_intake", schemas.PAGES, CRAWL, lambda pages: crawl_totals(page_deliveries(pages)), with_staleness
+)

@@ -3,7 +3,8 @@
 A crawl replaces its whole term. Its pages may come in several batches, twice, or after a newer crawl, so each snapshot
 also holds `loaded_crawls` and `loaded_pages`: what its timetable was built from. A page is parsed only if it belongs to
 its term's newest crawl and is not yet listed there. The first pages of a crawl restart their term, and later ones are
-appended to it.
+appended to it. Either way a batch writes one plain Parquet folder per table and term, and the next crawl of the term
+takes the place of them all.
 """
 
 from functools import partial
@@ -12,20 +13,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from termgrid.functions.terms import is_among
 from termgrid.jobs.lookups import update_lookups, write_lookups
 from termgrid.operators import listings
 from termgrid.operators.crawls import CRAWL
 from termgrid.operators.rooms import RoomChoice
 from termgrid.operators.skew import broadcast_if_small
 from termgrid.session import cached, run_together
-from termgrid.sources.scratch import materialise, materialise_measuring
+from termgrid.sources.scratch import materialise_measuring
 from termgrid.sources.snapshots import Draft
-from termgrid.sources.tables import gather_terms, term_list
+from termgrid.sources.tables import BY_TERM_AND_CODE, gather_terms
 from termgrid.streaming.batches import start
 
 
-def _unloaded_pages(draft: Draft, pages: DataFrame) -> DataFrame:
-    """The new pages of each term's newest crawl, with whether each `continues` a crawl that is loaded in part."""
+def _unloaded_pages(draft: Draft, pages: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
+    """The new pages of each term's newest crawl, the terms that they restart, and those that they continue."""
     id_range = F.expr("array(min(page_id), max(page_id))")
     arrived, ids = materialise_measuring(pages.select(*listings.PAGE_COLUMNS).distinct(), id_range)
     crawls = arrived.select(*CRAWL, F.lit(False).alias("continues"))
@@ -34,37 +36,33 @@ def _unloaded_pages(draft: Draft, pages: DataFrame) -> DataFrame:
         # Page ids grow with time, so this skips the files of all but the latest batches.
         arrived = arrived.join(draft.read("loaded_pages").where(F.col("page_id").between(*ids)), "page_id", "left_anti")
     newest = crawls.groupBy("semester").agg(F.max(F.struct("fetched_at", "continues")).alias("newest"))
-    return materialise(arrived.join(draft.write("loaded_crawls", newest.select("semester", "newest.*")), CRAWL))
+    current = arrived.join(draft.write("loaded_crawls", newest.select("semester", "newest.*")), CRAWL)
+    terms = F.expr("array(collect_set(if(continues, NULL, semester)), collect_set(if(continues, semester, NULL)))")
+    unloaded, (restarted, continued) = materialise_measuring(current, terms)
+    return unloaded, restarted, continued
 
 
 def _take_in(draft: Draft, pages: DataFrame, initial: DataFrame, campus_prefix: str, rooms: RoomChoice) -> None:
     """Publish a snapshot that takes in one batch of pages. A batch with nothing new, such as a replay, does nothing."""
-    unloaded = _unloaded_pages(draft, pages)
-    restarted, continued = (term_list(unloaded.where(test)) for test in ("NOT continues", "continues"))
-    if not restarted and not continued and "schedule" in draft.outputs:
+    unloaded, restarted, continued = _unloaded_pages(draft, pages)
+    is_new = "schedule" not in draft.outputs
+    if not (restarted or continued or is_new):
         return
-    is_continued = F.col("semester").isin(continued)
-
-    def store(name: str, rows: DataFrame) -> None:
-        if restarted or name not in draft.outputs:
-            draft.replace_terms(name, gather_terms(rows.where(~is_continued)), restarted)
-        draft.amend(name, continued, rows.where(is_continued))
-
     new_pages = pages.join(broadcast_if_small(unloaded.select("page_id")), "page_id", "left_semi")
     with cached(listings.read_sections(new_pages, campus_prefix)) as sections:
         rows = listings.timetable_rows(sections)
-        if "schedule" not in draft.outputs:
-            rows = rows.unionByName(initial.where(~F.col("semester").isin(restarted)))
-        run_together(
+        if is_new:
+            rows = rows.unionByName(initial.where(~is_among(restarted)))
+        written, *_ = run_together(
             draft.spark,
-            partial(store, "schedule", rows),
-            partial(store, "rejects", listings.rejects(sections)),
-            partial(store, "loaded_pages", unloaded.select(*listings.PAGE_COLUMNS)),
+            partial(draft.replace_terms, "schedule", gather_terms(rows), restarted, BY_TERM_AND_CODE),
+            partial(draft.replace_terms, "rejects", gather_terms(listings.rejects(sections)), restarted),
+            partial(draft.replace_terms, "loaded_pages", gather_terms(unloaded.drop("continues")), restarted),
         )
-        if "rooms" in draft.outputs:
-            update_lookups(draft, restarted, materialise(rows.where(is_continued)) if continued else None)
-        else:
-            write_lookups(draft, draft.read("schedule"), rooms)
+    if is_new or "rooms" not in draft.outputs:
+        write_lookups(draft, draft.read("schedule"), rooms)
+    else:
+        update_lookups(draft, draft.read("schedule", written), restarted, continued)
     draft.publish()
 
 

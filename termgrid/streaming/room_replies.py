@@ -19,7 +19,7 @@ REPLY_SCHEMA = (
 
 def read_replies(spark: SparkSession, root: str) -> DataFrame:
     """The replies written so far, one per request."""
-    return read_log(spark, root, "replies", StructType.fromDDL(REPLY_SCHEMA))
+    return read_log(spark, root, "replies", StructType.fromDDL(REPLY_SCHEMA)).drop("batch_id")
 
 
 def keep_replying(

@@ -1,33 +1,43 @@
-"""Live tables fed by seat polls. Read them with `current_snapshot(spark, root).read(<table>)`."""
+"""Live tables fed by seat polls. `keep` starts a table's stream, and `read` returns its current rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from termgrid import schemas
+from termgrid.functions.clock import utc_date
+from termgrid.functions.labels import is_full
 from termgrid.operators import seats
-from termgrid.streaming.batches import keep_table
+from termgrid.streaming.batches import LiveTable
 
+_SECTION_DAY = [*seats.SECTION, "poll_date"]
 
-def keep_latest_seats(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `latest_seats`, with one row per section."""
-    return keep_table(seats.latest_seats(polls), root, "latest_seats", seats.SECTION, interval)
 
+def _daily_turns(polls: DataFrame) -> DataFrame:
+    """Per section and day, the `turns`: its first poll, and each later one at which it filled up or reopened.
 
-def keep_seat_alerts(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `seat_alerts`.
-
-    A late poll can add an alert to its section's past or withdraw one. So the state holds each section's distinct polls
-    of its one term, and a section that is polled again gets all its alerts anew.
+    A late poll can add a turn to its day or withdraw one, so the state holds the day's distinct polls. It never holds
+    more under one key, however long a section is polled.
     """
+    reading = F.struct("polled_at", "poll_id", "code", "capacity", "actual", is_full().alias("full"))
+    return (
+        seats.usable(polls)
+        .withColumn("poll_date", utc_date("polled_at"))
+        .groupBy(*_SECTION_DAY)
+        .agg(F.sort_array(F.collect_set(reading)).alias("polls"))
+        .selectExpr(*_SECTION_DAY, "filter(polls, (poll, at) -> NOT poll.full <=> get(polls, at - 1).full) AS turns")
+    )
+
+
+def _alerts(days: DataFrame) -> DataFrame:
+    """Every turn is an alert, except a day's first poll if it finds the section as the day before left it."""
+    return seats.seat_alerts(days.select(*seats.SECTION, F.inline("turns")))
 
-    def alerts(histories: DataFrame) -> DataFrame:
-        return seats.seat_alerts(histories.select(*seats.SECTION, F.inline("polls")))
 
-    reading = F.struct("poll_id", "code", "polled_at", "capacity", "actual")
-    sections = seats.usable(polls).groupBy(*seats.SECTION).agg(F.collect_set(reading).alias("polls"))
-    return keep_table(sections, root, "seat_alerts", seats.SECTION, interval, alerts)
+# One row per section.
+LATEST_SEATS = LiveTable("latest_seats", schemas.POLLS, seats.SECTION, seats.latest_seats)
 
+# One row for each time that a section filled up or reopened.
+SEAT_ALERTS = LiveTable("seat_alerts", schemas.POLLS, _SECTION_DAY, _daily_turns, _alerts)
 
-def keep_daily_registration(polls: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
-    """Keep `daily_registration`. A late poll corrects the figures of the day on which it was read."""
-    return keep_table(seats.daily_registration(polls), root, "daily_registration", seats.SUBJECT_DAY, interval)
+# One row per day, term and subject. A late poll corrects the figures of the day on which it was read.
+DAILY_REGISTRATION = LiveTable("daily_registration", schemas.POLLS, seats.SUBJECT_DAY, seats.daily_registration)
