@@ -29,6 +29,8 @@ STATE_SETTINGS = {
     # All stores of an executor share this much memory, however many partitions it holds.
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Every partition's store would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
