@@ -39,8 +39,10 @@ def instructor_edges(members: DataFrame) -> DataFrame:
 
 
 def connected_instructors(members: DataFrame) -> DataFrame:
-    """One row with the number of `instructors` who have at least one link."""
-    return shared(members).agg(F.countDistinct("instructor").alias("instructors"))
+    """One row with the number of `instructors` who have at least one link: more courses than they taught alone."""
+    alone = members.groupBy("code").agg(F.count("*").alias("n"), F.min("instructor").alias("instructor")).where("n = 1")
+    courses = members.selectExpr("instructor", "1 AS n").union(alone.selectExpr("instructor", "-1"))
+    return courses.groupBy("instructor").agg(F.sum("n").alias("n")).selectExpr("count_if(n > 0) AS instructors")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -> DataFrame:

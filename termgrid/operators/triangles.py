@@ -1,83 +1,159 @@
-"""Triangles in the instructor graph, counted without listing those inside a course.
+"""Triangles in the instructor graph, counted without listing the links that large courses make.
 
-A course with k instructors holds about k³/6 triangles. So each instructor is given a *home*, their largest course, and
-housemates are known to be linked. Only the *bridges*, the links between different homes, are listed. A triangle has
+A course with k instructors holds about k³/6 triangles. So instructors are gathered into *circles*, whose members are
+known to be linked: those with the same large courses, and of the others those with the same largest course. Two circles
+are *near* if they share a large course, which links all their members too. Only the remaining links, the *bridges*, are
+listed. A triangle has
 
-* three housemates: these follow from the size of the home;
-* two housemates: these follow from how many bridges the third person has into their home;
-* three different homes: these are listed, each once, from its corner with the fewest bridges.
+* no bridge: it is a triangle of the much smaller graph of circles, which is counted in the same way;
+* one bridge: its third corner is anyone in a circle near both ends;
+* two bridges: these follow from how many bridges their common end has into each circle;
+* three bridges: these are listed, each once, from its corner with the fewest bridges.
 
-Instructors with the same courses are interchangeable. One of them stands for all, with their number as its `weight`, so
-large courses that overlap make few bridges too.
+Which courses count as large is chosen by cost, and never changes a result. A `node` stands for `weight` people with the
+same links. `closed` counts the ordered pairs of one such person's neighbours that are linked: twice their triangles.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.operators.graph import shared
-from termgrid.operators.skew import join_summary, ordered_pairs, set_fingerprint, tiled_join
-from termgrid.sources.scratch import materialise
+from termgrid.operators.skew import join_summary, set_fingerprint, tiled_join
+from termgrid.sources.scratch import materialise, materialise_all, materialise_measuring
+
+# A course's scale is the base-2 logarithm of its number of nodes. Below this scale, listing its links is always cheap.
+MIN_LARGE_SCALE = 5
+
+
+def _least_large_scale(members: DataFrame, top_scale: int) -> int | None:
+    """The scale from which to call courses large, or None if no choice halves the pairs to compare.
+
+    A small course compares its nodes. A large one compares circles, and the more large courses the more circles.
+    """
+    if top_scale < MIN_LARGE_SCALE:
+        return None
+    n_courses = members.groupBy("scale").agg(F.countDistinct("code")).collect()
+    n_circles = (
+        members.where(F.col("scale") >= MIN_LARGE_SCALE)
+        .withColumn("least", F.expr(f"explode(sequence({MIN_LARGE_SCALE}, scale))"))
+        .groupBy("least", "node")
+        .agg(set_fingerprint("code").alias("circle"))
+        .groupBy("least")
+        .agg(F.countDistinct("circle"))
+    )
+
+    def pairs(least: int, circles: int) -> int:
+        return sum(n * (2**scale if scale < least else min(2**scale, circles)) ** 2 for scale, n in n_courses)
+
+    best = min(sorted(n_circles.collect(), reverse=True), key=lambda choice: pairs(*choice))
+    return best.least if 2 * pairs(*best) <= pairs(top_scale + 1, 0) else None
 
 
-def _bridges(housed: DataFrame) -> DataFrame:
-    """The links from an `instructor` to a `guest` from another home, in both directions.
+def _pairs_across_circles(ends: DataFrame, key: str) -> DataFrame:
+    """Each pair of a `host` and a `guest` among the values of `end` that share `key` but not their circle, once.
 
-    Every bridge has an end outside the home that is commonest on its course, so only those ends look for partners.
+    Every such pair has an end outside the key's commonest circle, so only those ends look for partners.
     """
-    head_counts = housed.groupBy("code", "home").count()
-    commonest = head_counts.groupBy("code").agg(F.expr("max(struct(count, home)).home AS home"))
-    outsiders = join_summary(housed, commonest, ["code", "home"], "left_anti")
-    guests = outsiders.selectExpr("code", "home AS guest_home", "instructor AS guest", "weight AS guests")
-    both_ways = """stack(2, instructor, home, weight, guest, guests, guest, guest_home, guests, instructor, weight)
-        AS (instructor, home, weight, guest, guests)"""
-    pairs = tiled_join(materialise(guests), housed, ["code"]).where("home != guest_home")
-    return pairs.selectExpr(both_ways).distinct()
-
-
-def _with_two_housemates(bridges: DataFrame) -> DataFrame:
-    """Rows of `instructor` and `triangles`. A guest's n bridges into a home make n - 1 triangles for each host."""
-    visits = bridges.groupBy("guest", "home").agg(F.sum("weight").alias("hosts")).where("hosts > 1")
-    hosting = join_summary(bridges, visits, ["guest", "home"])
-    as_guest = visits.selectExpr("guest AS instructor", "hosts * (hosts - 1) div 2 AS triangles")
-    return as_guest.union(hosting.selectExpr("instructor", "guests * (hosts - 1)"))
-
-
-def _across_three_homes(bridges: DataFrame) -> DataFrame:
-    """One row of `instructor` and `triangles` for each corner of each triangle of bridges."""
-    corners = bridges.groupBy("instructor").agg(F.expr("struct(count(*), instructor, max(weight) AS weight)"))
+    commonest = ends.groupBy(key, "end.circle").count().groupBy(key).agg(F.expr("max(struct(count, circle)) AS top"))
+    placed = materialise(join_summary(ends, commonest, key).selectExpr(key, "end", "end.circle = top.circle AS inside"))
+    guests = placed.where("NOT inside").selectExpr(key, "end AS guest")
+    pairs = tiled_join(guests, placed.withColumnRenamed("end", "host"), [key])
+    return pairs.where("inside OR host.circle < guest.circle").drop("inside")
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, host, guest, guest, host) AS (host, guest)")
+
+
+def _with_one_bridge(bridges: DataFrame, near: DataFrame, people: DataFrame) -> list[DataFrame]:
+    """Rows of `node` and `closed`. The bridges between two circles share their third corners."""
+    keyed = bridges.selectExpr("*", "host.circle AS first", "guest.circle AS second")
+    spans = materialise(keyed.groupBy("first", "second").agg(F.expr("sum(host.weight * guest.weight) AS links")))
+    thirds = materialise(
+        tiled_join(spans, near.toDF("first", "circle", "size"), ["first"])
+        .join(near.selectExpr("circle AS second", "other AS circle"), ["second", "circle"], "left_semi")
+    )
+    corners = thirds.groupBy("first", "second").agg(F.sum("size").alias("size"))
+    as_third = thirds.groupBy("circle").agg(F.sum("links").alias("closed"))
+    return [
+        join_summary(keyed, corners, ["first", "second"]).selectExpr("host.node", "2 * guest.weight * size AS closed"),
+        join_summary(people, as_third, "circle").select("node", "closed"),
+    ]
+
+
+def _with_two_bridges(bridges: DataFrame, near: DataFrame | None) -> list[DataFrame]:
+    """Rows of `node` and `closed`. Each of a guest's hosts makes a triangle with every other host that it knows."""
+    keyed, visit = bridges.selectExpr("*", "guest.node AS visitor", "host.circle"), ["visitor", "circle"]
+    visits = keyed.groupBy(*visit).agg(F.sum("host.weight").alias("hosts")).withColumn("known", F.expr("hosts - 1"))
+    if near is not None:
+        wide = materialise(visits.drop("known").join(near.select("circle").distinct(), "circle", "left_semi"))
+        others = tiled_join(wide, wide.selectExpr("visitor", "circle AS other", "hosts AS known"), ["visitor"])
+        nearby = others.join(near, ["circle", "other"], "left_semi").drop("other")
+        visits = visits.unionByName(nearby).groupBy(*visit, "hosts").agg(F.sum("known").alias("known"))
+    visits = visits.where("known > 0")
+    return [
+        visits.selectExpr("visitor AS node", "hosts * known AS closed"),
+        join_summary(keyed, visits, visit).selectExpr("host.node", "2 * guest.weight * known AS closed"),
+    ]
+
+
+def _with_three_bridges(bridges: DataFrame) -> DataFrame:
+    """One row of `node` and `closed` for each corner of each triangle of bridges."""
+    ranks = bridges.groupBy("host").agg(F.expr("struct(count(*), host.node)"))
     upward = materialise(
-        join_summary(bridges, corners.toDF("instructor", "low"), "instructor")
-        .transform(join_summary, corners.toDF("guest", "high"), "guest")
+        join_summary(bridges, ranks.toDF("host", "low"), "host")
+        .transform(join_summary, ranks.toDF("guest", "high"), "guest")
         .where("low < high")
-        .select("low", "high")
+        .selectExpr("host AS apex", "guest AS end")
     )
-    wedges = ordered_pairs(upward, ["low"], "high", ("middle", "high"))
-    return wedges.join(upward.toDF("middle", "high"), ["middle", "high"], "left_semi").selectExpr(
-        """stack(3, low.instructor, middle.weight * high.weight, middle.instructor, low.weight * high.weight,
-                    high.instructor, low.weight * middle.weight) AS (instructor, triangles)"""
+    corners = _pairs_across_circles(upward, "apex").join(bridges, ["host", "guest"], "left_semi").selectExpr(
+        "inline(array(apex, host, guest))", "apex.weight * host.weight * guest.weight AS copies"
     )
+    return corners.selectExpr("node", "2 * (copies div weight) AS closed")
+
+
+def _counts(members: DataFrame) -> DataFrame:
+    """Each `node` with its `degree` and `closed`, from distinct rows of `node`, `weight` and `code`."""
+    sizes = members.groupBy("code").agg(F.count("*").alias("nodes")).withColumn("scale", F.floor(F.log2("nodes")))
+    members, top_scale = materialise_measuring(join_summary(members, sizes, "code"), F.max("scale"))
+    least = _least_large_scale(members, top_scale or 0)
+    is_large = F.lit(False) if least is None else F.col("scale") >= least
+    largest = members.groupBy("node", "weight").agg(F.expr("max(struct(nodes, code)).code AS code"))
+    defining = largest.unionByName(members.where(is_large).select(*largest.columns)).distinct()
+    people = materialise(defining.groupBy("node", "weight").agg(set_fingerprint("code").alias("circle")))
+    circles = people.groupBy("circle").agg(F.sum("weight").alias("size"), F.min("node").alias("node"))
+    ends = members.where(~is_large).join(people, ["node", "weight"])
+    links = _pairs_across_circles(ends.select("code", F.struct(*people.columns).alias("end")), "code")
+
+    if least is None:
+        near, within = None, circles.selectExpr("circle", "size - 1 AS degree", "(size - 1) * (size - 2) AS closed")
+    else:
+        folded = materialise(circles.join(members.where(is_large), "node").select("circle", "size", "code"))
+        sharing = tiled_join(folded.drop("size"), folded.withColumnRenamed("circle", "other"), ["code"])
+        near, within = materialise_all(
+            sharing.where("circle != other").select("circle", "other", "size").distinct(),
+            _counts(folded.toDF("node", "weight", "code")).withColumnRenamed("node", "circle"),
+        )
+        apart = circles.join(within, "circle", "left_anti")
+        within = within.union(apart.selectExpr("circle", "size - 1", "(size - 1) * (size - 2)"))
+        links = links.join(near, F.expr("host.circle = circle AND guest.circle = other"), "left_anti")
+    bridges = materialise(_both_ways(links).distinct())
+
+    parts = [
+        join_summary(people, within, "circle").select("node", "degree", "closed"),
+        bridges.selectExpr("host.node", "guest.weight AS degree"),
+        *([] if near is None else _with_one_bridge(bridges, near, people)),
+        *_with_two_bridges(bridges, near),
+        _with_three_bridges(bridges),
+    ]
+    united = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return united.groupBy("node").agg(F.sum("degree").alias("degree"), F.sum("closed").alias("closed"))
 
 
 def instructor_triangles(members: DataFrame) -> DataFrame:
     """Each linked instructor's `degree`, the `triangles` through them, and their `clustering` coefficient."""
-    links = materialise(shared(members))
-    home = F.expr("max(struct(colleagues, code)).code AS home")
-    people = materialise(links.groupBy("instructor").agg(home, set_fingerprint("code").alias("courses")))
-    stand_ins = materialise(
-        people.groupBy("courses", "home").agg(F.min("instructor").alias("instructor"), F.count("*").alias("weight"))
-    )
-    bridges = materialise(_bridges(materialise(links.join(stand_ins, "instructor").drop("courses", "colleagues"))))
-
-    housemates = stand_ins.groupBy("home").agg(F.expr("sum(weight) - 1 AS degree"))
-    counts = (
-        join_summary(stand_ins, housemates, "home")
-        .selectExpr("instructor", "courses", "degree", "degree * (degree - 1) div 2 AS triangles")
-        .unionByName(bridges.selectExpr("instructor", "guests AS degree"), allowMissingColumns=True)
-        .unionByName(_with_two_housemates(bridges), allowMissingColumns=True)
-        .unionByName(_across_three_homes(bridges), allowMissingColumns=True)
-        .groupBy("instructor")
-        .agg(F.max("courses").alias("courses"), F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
-        .drop("instructor")
-    )
-    clustering = "if(degree > 1, triangles / (degree * (degree - 1) / 2), 0D) AS clustering"
-    return join_summary(people, counts, "courses").selectExpr("instructor", "degree", "triangles", clustering)
+    links = materialise(shared(members).selectExpr("instructor AS node", "1L AS weight", "code"))
+    clustering = "if(degree > 1, closed / (degree * (degree - 1)), 0D) AS clustering"
+    return _counts(links).selectExpr("node AS instructor", "degree", "closed div 2 AS triangles", clustering)

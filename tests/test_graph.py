@@ -12,6 +12,7 @@ from termgrid.plans import graph as queries
 from termgrid.plans import plain_sql
 from tests.builders import read_rows, row, write_tables
 from tests.comparison import assert_matches_sql, connect
+from tests.metering import rows_made
 
 
 @pytest.fixture(scope="module")
@@ -153,3 +154,25 @@ def test_triangles_of_two_large_overlapping_courses_are_counted_without_pairs(sp
     counts = triangles.instructor_triangles(members.dropna()).groupBy("degree", "triangles").count()
     in_both = (74_999, comb(74_999, 2) - 25_000**2, 25_000)
     assert sorted(counts.collect()) == [(49_999, comb(49_999, 2), 50_000), in_both]
+
+
+def test_large_overlapping_courses_whose_instructors_also_have_seminars_are_counted_without_pairs(spark):
+    """Of 75,000 people a third has course A, a third B and a third both. Seminars pair A with B, and both with both."""
+    courses = "if(id < 50000, 'A', NULL), if(id >= 25000, 'B', NULL), concat('seminar ', least(id, 74999 - id))"
+    members = spark.range(75_000).selectExpr("concat('Name ', id) AS instructor", f"explode(array({courses})) AS code")
+    with rows_made(spark) as made:
+        counts = triangles.instructor_triangles(members.dropna()).groupBy("degree", "triangles").count().collect()
+    in_both = (74_999, comb(74_999, 2) - 25_000**2 + 25_000, 25_000)
+    assert sorted(counts) == [(50_000, comb(49_999, 2) + 25_000, 50_000), in_both]
+    assert made["joined"] < 50 * 75_000
+
+
+@pytest.mark.parametrize("large_scales", [None, [5], [3, 4]])
+def test_triangles_of_courses_of_all_sizes_whichever_count_as_large(spark, tmp_path, monkeypatch, large_scales):
+    random, sizes = Random(5), [130, 120, 70, 40, 35, 20, 12, 12, 9, 9, *[5] * 20, *[3] * 40, *[2] * 60]
+    rows = [row(code=f"C {n}", instructor=f"P{p}") for n, k in enumerate(sizes) for p in random.sample(range(300), k)]
+    data_dir = write_tables(tmp_path, {"class_schedule": rows})
+    if large_scales:
+        per_level = iter(large_scales)
+        monkeypatch.setattr(triangles, "_least_large_scale", lambda *_: next(per_level, None))
+    assert_matches_sql(queries.instructor_triangles(spark, data_dir), data_dir, plain_sql("instructor_triangles"))
