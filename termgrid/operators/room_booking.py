@@ -1,11 +1,16 @@
 """Booking rooms for competing requests, earlier requests first.
 
-Requests are not served one by one. In each pass every request without a room proposes a window that no earlier request
+Requests are not served one by one. In each pass the requests without a room propose windows that no earlier request
 holds, and of overlapping claims the earliest stays; a later holder that is displaced proposes again. This ends when
 nobody can propose, and each request then has a window or finds all its windows held by earlier ones.
 
-A request first probes only a few of its options, spread over all of them, and more on each pass. It gives up only after
-it has seen them all, so just the requests that end without a room ever list theirs.
+Nor is a request ever compared with each room:
+
+* Requests with the same windows are one *demand*, however they were typed. A demand looks for windows once, and its
+  k-th waiting request takes the k-th.
+* A demand probes a few rooms per waiting request, spread over all its options, and more on each pass.
+* Before that, a summary per kind of room strikes out the windows that earlier requests hold in every such room. So a
+  demand that has nothing left to hope for probes no room at all.
 """
 
 from itertools import count
@@ -16,49 +21,103 @@ from pyspark.sql import functions as F
 from termgrid.functions import slots
 from termgrid.operators.room_planning import ROOM_DAY
 from termgrid.operators.room_requests import KIND, RUN, SCOPE, Market, match_requests
-from termgrid.operators.skew import count_out, join_summary, numbered
+from termgrid.operators.skew import NUMBERING_SHARDS, count_out, join_summary, numbered, set_fingerprint
 from termgrid.operators.weeks import expand_slots
-from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
+from termgrid.session import shuffle_partitions
+from termgrid.sources.scratch import materialise, materialise_all, materialise_counting, materialise_measuring
 
 FIRST_PROBES = 16
 PROBE_GROWTH = 8
 
 _HOLD = ["request_id", "turn", *ROOM_DAY, "campus", "i", "j"]
 
+# A turn's leading bits number its block: a range of neighbouring turns that one task can sort.
+_BLOCK_SHIFT = 33
+_NOBODY = 2**62
+
+# The earliest turn among the `held` windows that overlap `slots` slots from `i`.
+_RIVAL = f"coalesce(array_min(filter(held, hold -> hold.i < i + slots AND i <= hold.j).turn), {_NOBODY}L)"
 
-def _probed(waiting: DataFrame, market: Market, probes: int, seed: int) -> DataFrame:
-    """About `probes` of the free runs of rooms in which each request has a window, or all if it has no more."""
+
+def _queue(market: Market) -> DataFrame:
+    """The requests that have windows, each with its `demand`, its number of `options`, and an ascending `turn`."""
+    scopes = market.kinds.groupBy(*SCOPE).agg(set_fingerprint(F.to_json(F.struct(*KIND))).alias("supply"))
+    option = F.struct("supply", "slots", *RUN, "starts")
+    demands = (
+        join_summary(market.fitting, scopes, SCOPE)
+        .groupBy("request_id")
+        .agg(set_fingerprint(option).alias("demand"), F.sum("rooms").alias("options"))
+    )
+    order = ["received_at", "request_id"]
+    timed = materialise(demands.join(market.parsed.select(*order), "request_id"))
+    ordered = timed.repartitionByRange(shuffle_partitions(timed.sparkSession), *order).sortWithinPartitions(*order)
+    return materialise(ordered.withColumn("turn", F.monotonically_increasing_id()).drop("received_at"))
+
+
+def _sampled_kinds(demands: DataFrame, market: Market, probes: int, seed: int) -> DataFrame:
+    """For each demand and kind of run, the `n` rooms to probe: `probes` per waiting request in all, or every one."""
 
     def share(numerator: str, denominator: str, *keys: str) -> str:
         """A quotient, rounded up or down by hash in proportion to its remainder."""
-        return f"({numerator} + pmod(xxhash64({seed}, request_id, {', '.join(keys)}), {denominator})) div {denominator}"
+        return f"({numerator} + pmod(xxhash64({seed}, demand, {', '.join(keys)}), {denominator})) div {denominator}"
 
-    per_kind = (
-        market.fitting.join(waiting, "request_id")
-        .withColumn("n", F.expr(share("rooms", f"ceil(options / {probes})", *RUN)))
+    return (
+        market.fitting.join(demands, "request_id")
+        .withColumn("n", F.expr(share("rooms", f"ceil(options / waiting / {probes})", *RUN)))
         .where("n > 0")
         .join(market.kinds.withColumnRenamed("rooms", "of_kind"), [*SCOPE, *RUN])
         .withColumn("n", F.expr(share("n * of_kind", "rooms", *KIND)))
         .where("n > 0")
+        .select("demand", "turn", "slots", "starts", *KIND, "of_kind", "n")
     )
-    number = F.expr(f"(probe + pmod(xxhash64({seed}, request_id), of_kind)) % of_kind")
-    return count_out(per_kind, "n", "probe").withColumn("number", number).join(market.runs, [*KIND, "number"])
 
 
-def _proposals(probed: DataFrame, holds: DataFrame, seed: int) -> DataFrame:
-    """One window per request that no earlier request holds; if possible one that nobody holds."""
-    held = holds.groupBy(*ROOM_DAY).agg(F.collect_list(F.struct("turn", "i", "j")).alias("held"))
-    window = f"struct(size(rivals) > 0, xxhash64({seed}, request_id, room, weekday, i), room, weekday, campus, i, j)"
-    return (
-        expand_slots(join_summary(probed, held, ROOM_DAY, "left"), "starts")
-        .withColumn("j", F.expr("int(i + slots - 1)"))
-        .withColumn("rivals", F.expr("filter(coalesce(held, array()), hold -> hold.i <= j AND i <= hold.j)"))
-        .where("forall(rivals, hold -> hold.turn > turn)")
-        .groupBy("request_id", "turn", "semester")
-        .agg(F.expr(f"min({window}) AS best"))
-        .select("request_id", "turn", "semester", "best.*")
-        .select(*_HOLD)
+def _still_open(sampled: DataFrame, held_runs: DataFrame) -> DataFrame:
+    """Take off `starts` the windows that requests before a demand's first hold in all rooms of the kind."""
+    length = [*KIND, "slots"]
+    taken = (
+        held_runs.join(sampled.select(*length).distinct(), KIND)
+        .withColumn("i", F.expr("explode(sequence(run_first, int(run_last - slots + 1)))"))
+        .groupBy(*length, "i")
+        .agg(F.count("*").alias("rooms"), F.expr(f"max({_RIVAL}) AS rival"))
+        .groupBy(*length)
+        .agg(F.collect_list(F.struct("i", "rooms", "rival")).alias("taken"))
     )
+    lost = "filter(taken, window -> window.rooms = of_kind AND window.rival < turn)"
+    open_starts = f"coalesce(aggregate({lost}, starts, (mask, window) -> mask & ~shiftleft(1, window.i)), starts)"
+    narrowed = join_summary(sampled, taken, length, "left").withColumn("starts", F.expr(open_starts))
+    return narrowed.where("starts != 0").drop("taken")
+
+
+def _probed(kinds: DataFrame, runs: DataFrame, seed: int) -> DataFrame:
+    """The free runs of `n` rooms of each kind."""
+    number = F.expr(f"(probe + pmod(xxhash64({seed}, demand), of_kind)) % of_kind")
+    return count_out(kinds, "n", "probe").withColumn("number", number).join(runs, [*KIND, "number"]).drop("number")
+
+
+def _windows(probed: DataFrame, held: DataFrame) -> DataFrame:
+    """Windows of each demand that its first request could take and that do not overlap, with their earliest `rival`."""
+    starts = "filter(sequence(run_first, run_last), i -> bit_get(starts, i) = 1)"
+    candidates = f"""array_sort(transform({starts}, i -> struct(
+        -{_RIVAL} AS preference, i, shiftleft(shiftleft(1, int(slots)) - 1, i) AS mask)))"""
+    packed = f"""aggregate(
+        filter({candidates}, window -> -window.preference > turn),
+        struct(0 AS starts, 0 AS mask),
+        (chosen, window) -> if(chosen.mask & window.mask != 0, chosen,
+            struct(chosen.starts | shiftleft(1, window.i) AS starts, chosen.mask | window.mask AS mask))).starts"""
+    # As a generator, the packing is not computed again for each slot.
+    rooms = join_summary(probed, held, ROOM_DAY, "left").selectExpr("*", f"explode(array({packed})) AS packed")
+    windows = expand_slots(rooms, "packed")
+    return windows.selectExpr("demand", *ROOM_DAY, "campus", "i", "int(i + slots - 1) AS j", f"{_RIVAL} AS rival")
+
+
+def _proposals(waiting: DataFrame, windows: DataFrame, seed: int) -> DataFrame:
+    """Give each demand's requests, earliest first, its free windows by lot and then those with the latest rivals."""
+    requests = numbered(waiting, ["demand"], ["turn"], F.shiftright("turn", _BLOCK_SHIFT), shards=1)
+    lotted = windows.selectExpr("*", "-rival AS preference", f"xxhash64({seed}, demand, room, weekday, i) AS lot")
+    block = F.expr(f"shiftright(preference, {_BLOCK_SHIFT}) - if(rival = {_NOBODY}L, pmod(lot, {NUMBERING_SHARDS}), 0)")
+    offers = numbered(lotted, ["demand"], ["preference", "lot", "campus"], block, shards=1)
+    return requests.join(offers, ["demand", "number"]).where("turn < rival").select(*_HOLD)
 
 
 def _prevailing(claims: DataFrame) -> DataFrame:
@@ -69,6 +128,28 @@ def _prevailing(claims: DataFrame) -> DataFrame:
     return claims.join(outbid, "request_id", "left_anti")
 
 
+def _settled_holds(queue: DataFrame, market: Market, first_probes: int) -> DataFrame:
+    blank = (f"'' AS {name}" for name in (*ROOM_DAY, "campus"))
+    holds = queue.selectExpr("request_id", "turn", *blank, "0 AS i", "0 AS j").limit(0)
+    for seed in count():
+        probes, waiting = min(first_probes * PROBE_GROWTH**seed, 2**62), queue.join(holds, "request_id", "left_anti")
+        first = F.min(F.struct("turn", "request_id", "options")).alias("first")
+        demands, most_options = materialise_measuring(
+            waiting.groupBy("demand").agg(first, F.count("*").alias("waiting")).select("demand", "first.*", "waiting"),
+            F.expr("max(options / waiting)"),
+        )
+        if not most_options:
+            return holds
+        held = holds.groupBy(*ROOM_DAY).agg(F.collect_list(F.struct("turn", "i", "j")).alias("held"))
+        sampled = materialise(_sampled_kinds(demands, market, probes, seed))
+        kinds = _still_open(sampled, market.runs.join(held, ROOM_DAY))
+        windows, n_windows = materialise_counting(_windows(_probed(kinds, market.runs, seed), held))
+        if n_windows:
+            holds = materialise(_prevailing(holds.unionByName(materialise(_proposals(waiting, windows, seed)))))
+        elif most_options <= probes:
+            return holds
+
+
 def book_rooms(
     requests: DataFrame, schedule: DataFrame, rooms: DataFrame | None = None, first_probes: int = FIRST_PROBES
 ) -> DataFrame:
@@ -82,22 +163,11 @@ def book_rooms(
     market = Market(
         market.parsed, *materialise_all(market.fitting, market.kinds, numbered(market.runs, KIND, ["room"]))
     )
-    turns = market.parsed.select("request_id", F.struct("received_at", "request_id").alias("turn"))
-    hopeful = materialise(
-        market.fitting.groupBy("request_id").agg(F.sum("rooms").alias("options")).join(turns, "request_id")
-    )
-    holds = turns.selectExpr("*", *(f"'' AS {name}" for name in (*ROOM_DAY, "campus")), "0 AS i", "0 AS j").limit(0)
-    for seed in count():
-        probes, waiting = min(first_probes * PROBE_GROWTH**seed, 2**62), hopeful.join(holds, "request_id", "left_anti")
-        proposals, proposed = materialise_counting(_proposals(_probed(waiting, market, probes, seed), holds, seed))
-        if proposed:
-            holds = materialise(_prevailing(holds.unionByName(proposals)))
-        elif waiting.where(F.col("options") > probes).isEmpty():
-            break
+    queue = _queue(market)
     outcome = """CASE WHEN status != 'ok' THEN status WHEN options IS NULL THEN 'no_window'
                       WHEN room IS NULL THEN 'taken' ELSE 'booked' END AS outcome"""
     return (
-        market.parsed.join(hopeful, "request_id", "left")
-        .join(holds.drop("semester"), "request_id", "left")
+        market.parsed.join(queue, "request_id", "left")
+        .join(_settled_holds(queue, market, first_probes).drop("semester"), "request_id", "left")
         .selectExpr("request_id", "semester", outcome, "weekday", "room", "campus", "i", "j")
     )
