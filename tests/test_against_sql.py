@@ -13,6 +13,7 @@ QUERIES = {name.partition(".")[2]: query for name, query in plans.catalog().item
 STATEMENT_NAMES = {
     "apply_seat_polls": "polled_schedule",
     "build_lookup_tables": "lookup_table_sizes",
+    "bundled_page_scan": "bundled_pages",
     "class_calendar": "section_teaching_time",
     "export_schedule": "export_records",
     "landed_page_scan": "landed_pages",

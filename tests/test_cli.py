@@ -63,10 +63,7 @@ def test_choosing_rooms_and_lifting_the_course_limit(spark, run, tmp_path):
             "labs",
         ),
         ("refresh --incoming-pages @listing_pages --schedule @class_schedule --store ./x", "versions"),
-        ("watch-intake --incoming-pages @listing_pages --store ./x", "versions"),
-        ("watch-seats --incoming-polls @seat_polls --store ./x", "versions"),
-        ("watch-alerts --incoming-polls @seat_polls --store ./x", "versions"),
-        ("watch-registration --incoming-polls @seat_polls --store ./x", "versions"),
+        ("plan-students --schedule @class_schedule --terms 202109 --subjects csci --out ./x", "student_timetables"),
         ("watch-requests --incoming-room-requests @room_requests --schedule @class_schedule --out ./x", "replies"),
     ],
 )
@@ -91,6 +88,26 @@ def test_commands_that_print(run, line, shown):
     assert shown in run(line)
 
 
+@pytest.mark.parametrize(
+    ("line", "table"),
+    [
+        ("watch-intake --incoming-pages @listing_pages", "page_intake"),
+        ("watch-seats --incoming-polls @seat_polls", "latest_seats"),
+        ("watch-alerts --incoming-polls @seat_polls", "seat_alerts"),
+        ("watch-registration --incoming-polls @seat_polls", "daily_registration"),
+    ],
+)
+def test_a_live_table_can_be_shown(run, line, table):
+    run(f"{line} --store ./x")
+    assert "202109" in run(f"show --store ./x --name {table}")
+
+
+def test_from_bundled_pages_to_an_indexed_snapshot(spark, run, tmp_path):
+    assert "pages bundled" in run("bundle --pages @listing_pages --out ./archive")
+    assert run("publish --pages ./archive --store ./store --terms 202109") < run("index --store ./store")
+    assert output_table(spark, tmp_path / "store", "search_tokens").where("token = 'csci1060u'").count() == 1
+
+
 def test_finding_the_current_and_the_superseded_outputs(run):
     first, second = (run("extract --schedule @class_schedule --subjects phy --out ./x") for _ in range(2))
     assert run("path --store ./x --name extract") == second and Path(second.strip()).is_dir()

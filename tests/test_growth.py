@@ -1,5 +1,6 @@
 """Work grows in proportion to the input: with the tables for a job, and with the batch for a stream."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from random import Random
@@ -12,7 +13,7 @@ from termgrid.sources.tables import stream_table
 from termgrid.streaming import intake, refresh, seats
 from tests.builders import day, meeting_table, page, row, seats_table, section_html, timetable, write_tables
 from tests.metering import rows_made, rows_of_queries
-from tests.test_streams import Feed
+from tests.test_streams import Feed, assert_lookups_follow
 
 
 def university(scale):
@@ -79,35 +80,47 @@ def pages(batch):
 
 
 @pytest.fixture(scope="module")
-def batch_costs(spark, tmp_path_factory):
-    def costs(folder, table, deliver, job, batches=20):
-        """What the third, sixth, twelfth and twentieth batch read and wrote, as far as the stream runs."""
+def long_runs(spark, tmp_path_factory):
+    def costs(folder, table, deliver, job):
+        """The feed after twenty batches, and what the third, sixth, twelfth and twentieth read and wrote."""
         feed, measured = Feed(spark, folder, table), []
         query = job(stream_table(spark, str(feed.folder), schemas.TABLES[table]), root=feed.root, interval="0 seconds")
         try:
-            for batch in range(batches):
+            for batch in range(20):
                 feed.land(deliver(batch))
                 query.processAllAvailable()
                 if batch in (2, 5, 11, 19):
                     measured.append(rows_of_queries(spark, f"{query.runId}\nbatch = {batch}"))
         finally:
             query.stop()
-        return measured
+        return feed, measured
 
     initial = timetable(spark, *(row(semester="201509", crn=str(n)) for n in range(3000)))
     jobs = {
-        "refresh": ("listing_pages", pages, partial(refresh.keep_timetable_current, initial=initial), 6),
-        "intake": ("listing_pages", pages, intake.keep_page_intake),
-        "seats": ("seat_polls", polls, seats.keep_latest_seats),
-        "alerts": ("seat_polls", polls, seats.keep_seat_alerts),
-        "daily": ("seat_polls", polls, seats.keep_daily_registration),
+        "refresh": ("listing_pages", pages, partial(refresh.keep_timetable_current, initial=initial)),
+        "intake": ("listing_pages", pages, intake.PAGE_INTAKE.keep),
+        "seats": ("seat_polls", polls, seats.LATEST_SEATS.keep),
+        "alerts": ("seat_polls", polls, seats.SEAT_ALERTS.keep),
+        "daily": ("seat_polls", polls, seats.DAILY_REGISTRATION.keep),
     }
     with ThreadPoolExecutor(len(jobs)) as pool:
         return {name: pool.submit(costs, tmp_path_factory.mktemp(name), *job) for name, job in jobs.items()}
 
 
 @pytest.mark.parametrize("stream", ["refresh", "intake", "seats", "alerts", "daily"])
-def test_a_late_batch_costs_no_more_than_an_early_one(batch_costs, stream):
-    early, *later = batch_costs[stream].result()
+def test_a_late_batch_costs_no_more_than_an_early_one(long_runs, stream):
+    _, (early, *later) = long_runs[stream].result()
     for late in later:
-        assert all(0 < late[kind] <= 1.25 * early[kind] < 5000 for kind in ("read", "wrote")), (early, later)
+        assert all(late[kind] <= 1.25 * early[kind] < 5000 for kind in ("read", "wrote")), (early, later)
+        assert late["wrote"] > 0 and (late["read"] > 0) == (stream == "refresh")
+
+
+@pytest.mark.parametrize("name", ["schedule", "availability", "occupancy", "search_text"])
+def test_after_twenty_batches_a_table_is_still_one_plain_scan(long_runs, capsys, name):
+    feed, _ = long_runs["refresh"].result()
+    feed.read(name).explain()
+    assert re.findall("Scan|Join|Exchange|Union", capsys.readouterr().out) == ["Scan"]
+
+
+def test_after_twenty_batches_the_lookups_equal_a_rebuild(long_runs):
+    assert_lookups_follow(long_runs["refresh"].result()[0])

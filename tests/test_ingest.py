@@ -171,13 +171,13 @@ def test_upserts_in_any_order_or_twice_give_one_table_and_leave_other_terms_alon
     new = page(2, section_html(tables=seats_table(9, 8) + meeting_table() * 2), crawl=2)
     root = str(tmp_path)
     merges.upsert_sections(stored, pages_of(spark, new), root)
-    first_base = current_snapshot(spark, root).outputs["schedule"]["base"]
+    untouched, _ = current_snapshot(spark, root).outputs["schedule"]["folders"]
     merges.upsert_sections(stored, pages_of(spark, old), root)
     merged = merges.upsert_sections(stored, pages_of(spark, new, new), root)
     expected = {("201609", "40001", 8): 2, ("201609", "5", 90): 1, ("201609", "7", 90): 1, ("201509", "40001", 90): 1}
     assert bag(merged, "semester", "crn", "actual") == expected
-    layout = current_snapshot(spark, root).outputs["schedule"]
-    assert (layout["base"], list(layout["terms"])) == (first_base, ["201609"])
+    kept, rewritten = current_snapshot(spark, root).outputs["schedule"]["folders"]
+    assert kept == untouched and rewritten.endswith("semester=201609")
 
 
 def test_landed_files_keep_every_character_and_can_be_loaded(spark, tmp_path):
@@ -200,3 +200,25 @@ def test_files_of_another_crawler_may_share_names_across_terms(spark, tmp_path):
         path.write_text(page(0, section, section)["html"])
     sections = listings.read_sections(landing.as_crawl(landing.scan_pages(spark, str(tmp_path))))
     assert bag(sections, "semester", "reason") == {("201509", None): 2, ("201609", "no_header"): 2, ("201609", None): 2}
+
+
+def test_bundles_keep_every_character_take_no_page_twice_and_can_be_loaded(spark, tmp_path):
+    folder, term = str(tmp_path / "page archive"), "0123/é 50%"
+    odd = page(1, html="\N{ZERO WIDTH NO-BREAK SPACE}é\r\n\0line\r\n\n", semester=term)
+    older, newer = (page(n, section_html(f"Art - {n} - ART 1000U - 001"), semester=term, crawl=n) for n in (2, 3))
+    assert landing.bundle_pages(pages_of(spark, odd, odd, older, page(4, html=""), page(5, html=None)), folder) == 2
+    for added in (1, 0):
+        assert landing.bundle_pages(pages_of(spark, older, newer), folder) == added
+    scanned = landing.scan_bundles(spark, folder, [term, "201609"])
+    assert bag(scanned, *odd) == bag([odd, older, newer], *odd)
+    assert landing.scan_bundles(spark, folder, "all").count() == 0
+    assert bag(ingest.ingest_schedule(scanned, str(tmp_path)), "semester", "crn") == {(term, "3"): 1}
+
+
+def test_the_files_to_list_follow_the_writing_tasks_and_not_the_pages(spark, tmp_path):
+    columns = ["id AS page_id", "string(201609 + id % 2 * 100) AS semester", "repeat(md5(string(id)), 3) AS html"]
+    pages = spark.range(50_000).selectExpr(*columns, "now() AS fetched_at", "now() AS landed_at")
+    assert landing.bundle_pages(pages, str(tmp_path)) == 50_000
+    scanned = landing.scan_bundles(spark, str(tmp_path), "201709")
+    assert scanned.count() == 25_000
+    assert len(scanned.inputFiles()) <= 8 and all("semester=201709" in path for path in scanned.inputFiles())

@@ -2,15 +2,19 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from termgrid import plans
-from termgrid.jobs import lookups
-from termgrid.operators import listings, rooms, search
+from termgrid.functions.codes import in_subjects
+from termgrid.jobs import exports, lookups
+from termgrid.operators import enrolment, listings, rooms, search
 from termgrid.operators.room_finder import RoomSearch, free_rooms
 from termgrid.operators.skew import join_summary
-from termgrid.sources.tables import load, load_schedule, write_table
+from termgrid.sources.tables import BY_TERM, load, load_schedule, write_table
+from tests.builders import bag, row, timetable
+from tests.metering import rows_made
 
 
 @pytest.fixture
@@ -65,7 +69,7 @@ def test_with_nothing_small_enough_to_broadcast_all_joins_have_keys(
 
 
 def test_questions_about_one_term_read_only_its_folder(spark, week, tmp_path, configure, plan_of):
-    schedule = write_table(str(tmp_path / "timetable"), week, by_term=True)
+    schedule = write_table(str(tmp_path / "timetable"), week, BY_TERM)
     stored = lookups.build_lookup_tables(schedule, str(tmp_path / "lookups"))
     for result in (
         free_rooms(schedule, RoomSearch("201609", avoid="csci1060"), stored["rooms"], stored["days"]),
@@ -90,7 +94,6 @@ def test_pages_are_parsed_once_and_reach_the_parser_without_a_shuffle(spark, tin
 def test_a_hot_key_is_split_when_rows_join_their_summary(spark, configure, plan_of):
     configure(
         {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
@@ -99,3 +102,35 @@ def test_a_hot_key_is_split_when_rows_join_their_summary(spark, configure, plan_
     joined = join_summary(rows, rows.groupBy("key").count(), "key").distinct()
     assert len(joined.collect()) == 100_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_no_operator_leaves_a_setting_changed(spark, tiny_dir, configure):
+    configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
+    before = spark.conf.getAll
+    plans.catalog()["graph.instructor_components"](spark, tiny_dir).collect()
+    assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("rows_of", [enrolment.undergraduate_lectures, enrolment.lower_year_non_lectures])
+def test_subject_filters_reach_the_scan(spark, tiny_dir, configure, plan_of, rows_of):
+    plan = plan_of(rows_of(load_schedule(spark, tiny_dir), subjects="csci,phy"))
+    (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert "StringStartsWith(code,CSCI )" in pushed and "StringStartsWith(code,PHY )" in pushed
+
+
+def test_a_subject_is_the_whole_first_word_of_a_code_among_any_number_of_subjects(spark):
+    schedule = timetable(spark, *(row(code=code) for code in ("PHY 1U", "PHY", "PHYS 1U", "phy 1U", " 1U", "A B 1U")))
+    many = ["phy", "A B", *(f"S{n}" for n in range(1500))]
+    assert set(bag(schedule.where(in_subjects(many)), "code")) == {("PHY 1U",), ("PHY",)}
+    assert schedule.where(in_subjects([])).count() == 0
+
+
+@pytest.mark.parametrize("open_writers", ["0", "8"])
+def test_reading_one_subject_of_a_stored_term_skips_nearly_all_of_it(spark, tmp_path, configure, open_writers):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": open_writers})
+    codes = spark.range(300_000).selectExpr("concat('S', pmod(hash(id), 200), ' ', id % 9, 'U') AS code")
+    stored = exports.extract_subjects(codes.selectExpr("*", "'201609' AS semester"), str(tmp_path))
+    with rows_made(spark) as made:
+        found = stored.where(in_subjects("s7")).collect()
+    assert len(found) == codes.where("code LIKE 'S7 %'").count() and len(found) <= made["read"] <= len(found) + 2000
+    assert sum(pq.read_metadata(path).num_row_groups for path in tmp_path.rglob("*.parquet")) >= 6

@@ -1,18 +1,23 @@
+import shutil
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from termgrid import schemas
 from termgrid.jobs import exports, ingest, lookups, merges
 from termgrid.sources import files, scratch, snapshots, text_files
-from termgrid.sources.snapshots import Draft, current_snapshot
-from termgrid.sources.tables import read_table, write_table
+from termgrid.sources.snapshots import Draft, PublicationConflict, current_snapshot
+from termgrid.sources.tables import BY_TERM, Layout, read_table, write_table
 from tests.builders import bag, day, frame, output_files, page, row, section_html, timetable
 
 
 def test_terms_stay_text_through_folder_names(spark, tmp_path):
     rows = [row(semester=term, levels=None, room="") for term in ("201609", "0099", "", "a/b=c %41", "1e3")]
-    assert bag(write_table(str(tmp_path / "t"), timetable(spark, *rows), by_term=True)) == bag(rows)
+    assert bag(write_table(str(tmp_path / "t"), timetable(spark, *rows), BY_TERM)) == bag(rows)
 
 
 def test_a_missing_table_or_store_is_named_in_the_error(spark, tmp_path):
@@ -70,21 +75,55 @@ def test_a_stopped_publication_leaves_the_earlier_snapshot_current(spark, tmp_pa
     assert first.read("occupancy").count() == 3
 
 
-def test_a_writer_that_is_overtaken_after_its_check_does_not_publish(spark, tmp_path, monkeypatch):
-    root, create_text = str(tmp_path), files.create_text
+def test_a_writer_that_is_overtaken_at_the_last_moment_does_not_publish(spark, tmp_path, monkeypatch):
+    root, claim = str(tmp_path), files.claim
     slow, fast = Draft(spark, root), Draft(spark, root)
 
     def overtaken(*arguments):
-        monkeypatch.setattr(files, "create_text", create_text)
+        monkeypatch.setattr(files, "claim", claim)
         fast.publish()
-        create_text(*arguments)
+        return claim(*arguments)
 
-    monkeypatch.setattr(files, "create_text", overtaken)
-    with pytest.raises(RuntimeError, match="Another job"):
+    monkeypatch.setattr(files, "claim", overtaken)
+    with pytest.raises(PublicationConflict, match="Another job"):
         slow.publish()
     assert snapshots.versions(spark, root) == [fast.version]
 
 
+def test_of_writers_that_race_exactly_one_wins_and_readers_never_see_another(spark, tmp_path):
+    root, gate, winners, seen = str(tmp_path), Barrier(6), [], set()
+
+    def compete(name):
+        draft = Draft(spark, root)
+        draft.settings["writer"] = name
+        gate.wait()
+        try:
+            draft.publish()
+            winners.append((draft.number, name))
+        except PublicationConflict:
+            pass
+        current = current_snapshot(spark, root)
+        seen.add((current.number, current.settings["writer"]))
+
+    with ThreadPoolExecutor(gate.parties) as pool:
+        for _ in range(40):
+            list(pool.map(compete, range(gate.parties)))
+    assert winners == [(snapshot.number, snapshot.settings["writer"]) for snapshot in snapshots.history(spark, root)]
+    assert len(winners) == 40 and seen == set(winners) and not list(tmp_path.rglob("_pending*"))
+
+
+def test_a_draft_cannot_take_the_number_of_an_expired_version(spark, tmp_path):
+    root = str(tmp_path)
+    Draft(spark, root).publish()
+    slow = Draft(spark, root)
+    for _ in range(2):
+        Draft(spark, root).publish()
+    for path in snapshots.superseded_paths(spark, root):
+        shutil.rmtree(path)
+    with pytest.raises(PublicationConflict):
+        slow.publish()
+
+
 def test_names_are_listed_as_they_are_written(spark, tmp_path):
     assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "missing")) == []
     for name in ("b, c", "a %41#?", "_hidden", ".hidden"):
@@ -94,7 +133,7 @@ def test_names_are_listed_as_they_are_written(spark, tmp_path):
 
 def test_replacing_terms_keeps_the_others_and_can_empty_one(spark, tmp_path):
     draft = Draft(spark, str(tmp_path))
-    draft.write("t", timetable(spark, *(row(semester=term) for term in ("1", "2", "3", ""))), by_term=True)
+    draft.write("t", timetable(spark, *(row(semester=term) for term in ("1", "2", "3", ""))), BY_TERM)
     draft.publish()
     for terms, rows in ((["1", "2"], [row(semester="1", crn="a")]), ([""], [row(semester="", crn="b")])):
         draft = Draft(spark, str(tmp_path))
@@ -104,29 +143,23 @@ def test_replacing_terms_keeps_the_others_and_can_empty_one(spark, tmp_path):
     assert sorted(bag(snapshot.read("t"), "semester", "crn").elements()) == [("", "b"), ("1", "a"), ("3", "40001")]
 
 
-def test_amendments_apply_in_order_also_once_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "AMENDMENTS_PER_MERGE", 2)
-
-    def rows(*entries):
-        return spark.createDataFrame(entries, "semester string, key string, value int")
+def test_rows_can_be_added_and_buckets_replaced_and_any_reader_sees_the_table(spark, tmp_path):
+    def publish(entries, replacing=()):
+        with snapshots.publication(spark, str(tmp_path)) as draft:
+            rows = spark.createDataFrame(entries, "semester string, bucket string, value int")
+            draft.add("t", rows, Layout(["semester", "bucket"]), replacing)
+        return draft
 
-    draft = Draft(spark, str(tmp_path))
-    draft.amend("t", ["1", "2"], rows(("1", "a", 0), ("1", None, 0), ("1", "kept", 0), ("2", "a", 0)))
-    changes = [
-        ([("1", "a", 1), ("1", "b", 1)], [("1", "a")]),
-        ([("1", "a", 2), ("2", "b", 2)], [("1", None)]),
-        ([("1", None, 3)], [("1", "b"), ("2", "a")]),
-        ([("1", "c", 4)], []),
-        ([("1", "c", 5)], [("1", "c")]),
-    ]
-    for added, removed in changes:
-        draft.amend("t", ["1", "2"], rows(*added), rows(*((*key, 0) for key in removed)).drop("value"))
-    draft.replace_terms("t", rows(("2", "a", 9)), ["2"])
-    draft.publish()
-    snapshot = current_snapshot(spark, str(tmp_path))
-    expected = [("1", "kept", 0), ("1", "a", 1), ("1", "a", 2), ("1", None, 3), ("1", "c", 5), ("2", "a", 9)]
-    assert sorted(snapshot.read("t").collect(), key=lambda entry: entry.value) == expected
-    assert len(snapshot.folders()) == 4
+    odd = "a/b=c %41"
+    first = publish([("1", "x", 1), ("1", "y", 2), (odd, "x", 3), (odd, "y", 4), ("", "x", 5)])
+    publish([("1", "x", 6)])
+    last = publish([("1", "y", 7), ("", "y", 8)], replacing=[("1", "y"), (odd, "x"), ("",)])
+    assert sorted(last.read("t").collect()) == [("", 8), ("1", 1), ("1", 6), ("1", 7), (odd, 4)]
+    plain = [pq.ParquetFile(file).read() for path in last.paths("t") for file in Path(path).glob("*.parquet")]
+    assert sorted(value for part in plain for value in part["value"].to_pylist()) == [1, 4, 6, 7, 8]
+    unused = snapshots.superseded_paths(spark, str(tmp_path))[2:]
+    assert len(unused) == 3 and all(path.startswith(first.path("t")) and Path(path).is_dir() for path in unused)
+    assert not set(unused) & set(last.paths("t"))
 
 
 def test_all_reports_the_terms_that_it_leaves_out(spark, tmp_path, caplog):
@@ -140,7 +173,7 @@ def test_superseded_files_are_listed_but_never_removed(spark, week, tmp_path):
     exports.export_schedule(week, root)
     earlier, earlier_files = current_snapshot(spark, root), set(tmp_path.rglob("*"))
     exports.export_schedule(week, root)
-    stamps = [f"{root}/versions/{version}.json" for version in snapshots.versions(spark, root)[:2]]
+    stamps = [str(path) for path in sorted((tmp_path / "versions").iterdir())[:2]]
     assert snapshots.superseded_paths(spark, root) == [*stamps, earlier.path("export")]
     assert earlier_files < set(tmp_path.rglob("*"))
 
@@ -162,10 +195,11 @@ def test_polls_apply_in_any_order_and_the_lookups_follow(spark, tmp_path):
         polls = frame(spark, "seat_polls", [reading | {"poll_id": poll_id, "capacity": 100 + poll_id, "actual": 7}])
         updated = merges.apply_seat_polls(published, polls, root)
         assert bag(updated, "semester", "capacity", "poll_id") == {("201609", 102, 2): 1, ("201509", 100, None): 1}
-    snapshot = current_snapshot(spark, root)
+    *_, before, snapshot = snapshots.history(spark, root)
     assert snapshot.read("rooms").first().capacity == 102
     for name in ("schedule", "availability", "occupancy", "search_text"):
-        assert list(snapshot.outputs[name]["terms"]) == ["201609"]
+        rewritten = set(snapshot.outputs[name]["folders"]) - set(before.outputs[name]["folders"])
+        assert {folder.split("/")[1] for folder in rewritten} == {"semester=201609"}
     assert bag(snapshot.read("availability"), "semester") == {("201509",): 24, ("201609",): 24}
 
 
@@ -177,8 +211,8 @@ def test_a_draft_that_was_overtaken_is_not_published(spark, tmp_path):
 
 
 def test_versions_increase_even_if_the_clock_is_behind(spark, tmp_path):
-    (tmp_path / "versions").mkdir()
-    (tmp_path / "versions" / "29990101T000000.000000Z.json").write_text('{"outputs": {}, "batch_id": -1}')
+    (tmp_path / "versions" / "0000000001").mkdir(parents=True)
+    (tmp_path / "versions" / "0000000001" / "snapshot.json").write_text('{"version": "29990101T000000.000000Z"}')
     Draft(spark, str(tmp_path)).publish()
     assert snapshots.latest_version(spark, str(tmp_path)) == "29990101T000000.000001Z"
 

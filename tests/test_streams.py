@@ -7,16 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from termgrid import schemas
-from termgrid.jobs import ingest
+from termgrid.jobs import ingest, lookups
 from termgrid.operators import rooms, search
+from termgrid.operators.weeks import combined_week
 from termgrid.plans import plain_sql, streams
-from termgrid.sources import snapshots
+from termgrid.sources import files, snapshots
 from termgrid.sources.tables import load_schedule, stream_table
 from termgrid.streaming import intake, refresh, room_replies, seats
 from tests import plain_listing
 from tests.builders import (
     arrow_table,
     bag,
+    day,
     frame,
     meeting_table,
     page,
@@ -25,6 +27,7 @@ from tests.builders import (
     seats_table,
     section_html,
     timetable,
+    write_tables,
 )
 from tests.comparison import assert_matches_sql
 
@@ -74,19 +77,35 @@ def deliver_roughly(feed, rows, monkeypatch, last_step, job, *inputs):
 
 
 @pytest.mark.parametrize(
-    ("name", "table", "job"),
+    ("live", "table"),
     [
-        ("latest_seats", "seat_polls", seats.keep_latest_seats),
-        ("seat_alerts", "seat_polls", seats.keep_seat_alerts),
-        ("daily_registration", "seat_polls", seats.keep_daily_registration),
-        ("page_intake", "listing_pages", intake.keep_page_intake),
+        (seats.LATEST_SEATS, "seat_polls"),
+        (seats.SEAT_ALERTS, "seat_polls"),
+        (seats.DAILY_REGISTRATION, "seat_polls"),
+        (intake.PAGE_INTAKE, "listing_pages"),
     ],
 )
-def test_live_tables(spark, messy_dir, tmp_path, monkeypatch, name, table, job):
+def test_live_tables(spark, messy_dir, tmp_path, monkeypatch, live, table):
     feed = Feed(spark, tmp_path, table)
-    deliver_roughly(feed, read_rows(messy_dir, table), monkeypatch, (snapshots.Draft, "publish"), job)
-    assert_matches_sql(feed.read(name), messy_dir, plain_sql(name))
-    assert len(snapshots.versions(spark, feed.root)) == 3
+    assert live.read(spark, feed.root).collect() == []
+    deliver_roughly(feed, read_rows(messy_dir, table), monkeypatch, (files, "claim"), live.keep)
+    assert_matches_sql(live.read(spark, feed.root), messy_dir, plain_sql(live.name))
+    assert files.list_names(spark, f"{feed.root}/{live.name}") == [f"batch_id={n}" for n in range(3)]
+
+
+def test_a_section_that_is_polled_without_end_keeps_one_day_per_key_and_late_polls_change_its_alerts(spark, tmp_path):
+    def poll(poll_id, moment, actual):
+        times = {"polled_at": day(moment), "landed_at": day(40)}
+        return {"poll_id": poll_id, "semester": "1", "crn": "1", "code": "A", **times, "capacity": 9, "actual": actual}
+
+    feed = Feed(spark, tmp_path, "seat_polls")
+    feed.land([poll(n, n / 100, 9 * (1000 <= n < 2050)) for n in range(3000)])
+    feed.land([poll(-1, 9.995, 9), poll(-2, 25.005, 9)])
+    feed.run(seats.SEAT_ALERTS.keep)
+    alerts = seats.SEAT_ALERTS.read(spark, feed.root).orderBy("polled_at").select("poll_id", "alert").collect()
+    assert alerts == [(-1, "filled"), (2050, "reopened"), (-2, "filled"), (2501, "reopened")]
+    assert spark.read.format("statestore").load(f"{feed.root}/checkpoint").count() == 30
+    assert spark.read.parquet(f"{feed.root}/seat_alerts/batch_id=1").count() == 2
 
 
 def test_each_room_request_is_answered_once(spark, messy_dir, tmp_path, monkeypatch):
@@ -137,18 +156,44 @@ def test_lookups_follow_rooms_that_come_go_and_change_campus(spark, tmp_path):
 
 def assert_lookups_follow(feed):
     schedule = feed.read("schedule")
-    lookups = {
+    derived = {
         "rooms": rooms.room_profile,
         "days": rooms.observed_days,
         "occupancy": rooms.occupancy,
         "availability": rooms.availability,
         "search_text": search.search_text,
     }
-    for name, derive in lookups.items():
+    for name, derive in derived.items():
         expected = derive(schedule)
         assert bag(feed.read(name), *expected.columns) == bag(expected, *expected.columns), name
 
 
+def test_the_grid_of_a_published_store_follows_the_crawls(spark, sample_dir, tmp_path):
+    refreshed_dir = write_tables(tmp_path, {"class_schedule": refreshed_rows(sample_dir)})
+    grid = streams.stream_room_availability(spark, sample_dir)
+    assert_matches_sql(grid, refreshed_dir, plain_sql("room_availability"))
+
+
+def test_an_indexed_store_stays_indexed_through_new_terms_days_and_pages(spark, tmp_path):
+    def listing(page_id, days, semester="201609"):
+        return page(page_id, section_html(tables=seats_table() + meeting_table(days=days)), semester=semester)
+
+    feed = Feed(spark, tmp_path, "listing_pages")
+    ingest.publish_snapshot(frame(spark, "listing_pages", [listing(1, "M"), listing(2, "W", "201509")]), feed.root)
+    published = lookups.index_snapshot(spark, feed.root).read("schedule")
+    for delivery in ([listing(3, "W")], [listing(4, "F")], [listing(5, "W"), listing(6, "F", "201701")]):
+        feed.land(delivery)
+    feed.run(refresh.keep_timetable_current, published)
+    assert_lookups_follow(feed)
+    schedule = feed.read("schedule")
+    assert sorted(feed.read("room_weeks").collect()) == sorted(rooms.room_weeks(schedule).collect())
+    courses = feed.read("course_weeks").groupBy("semester", "code").agg(combined_week())
+    assert sorted(courses.collect()) == sorted(rooms.course_weeks(schedule).collect())
+    postings = search.token_postings(search.search_text(schedule))
+    assert set(feed.read("search_postings").collect()) == set(postings.collect())
+    assert set(bag(feed.read("search_tokens"), "semester", "token")) == set(bag(postings, "semester", "token"))
+
+
 def test_stale_pages_publish_nothing_and_an_empty_crawl_empties_its_term(spark, tmp_path):
     feed, initial = Feed(spark, tmp_path, "listing_pages"), timetable(spark, row(crn="stored"), row(semester="201509"))
     current = page(1, section_html(), crawl=5)
@@ -174,7 +219,7 @@ def test_refresh_takes_over_a_published_store_and_a_new_room_appears_in_every_te
 
 def test_a_stream_with_an_interval_keeps_running(spark, messy_dir, tmp_path):
     feed, polls = Feed(spark, tmp_path, "seat_polls"), read_rows(messy_dir, "seat_polls")
-    query = seats.keep_latest_seats(stream_table(spark, str(feed.folder), schemas.POLLS), feed.root, "1 second")
+    query = seats.LATEST_SEATS.keep(stream_table(spark, str(feed.folder), schemas.POLLS), feed.root, "1 second")
     try:
         for delivery in (polls[:100], polls[100:]):
             feed.land(delivery)
@@ -182,4 +227,4 @@ def test_a_stream_with_an_interval_keeps_running(spark, messy_dir, tmp_path):
         assert query.isActive
     finally:
         query.stop()
-    assert_matches_sql(feed.read("latest_seats"), messy_dir, plain_sql("latest_seats"))
+    assert_matches_sql(seats.LATEST_SEATS.read(spark, feed.root), messy_dir, plain_sql("latest_seats"))
