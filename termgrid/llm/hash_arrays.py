@@ -11,7 +11,6 @@ from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from termgrid.llm.hash_counts import Tally, palette, shard_of
 from termgrid.llm.task_files import whole_file
@@ -75,8 +74,15 @@ class MappedTable:
     def _map(self, number: int) -> None:
         with pa.memory_map(f"{self.folder}/{_file_name(number)}") as file:
             whole = file.read_buffer()
-        bounds, *arrays = (column.values.to_numpy() for column in pa.ipc.open_file(whole).get_batch(0))
-        _, tails, numbers, _ = arrays
+        batch = pa.ipc.open_file(whole).get_batch(0)
+        batch.validate()
+        bounds, *arrays = (column.values.to_numpy() for column in batch)
+        starts, tails, numbers, rows = arrays
+        # Lookups follow these numbers without any further check, so a damaged shard could lead them out of it.
+        n_buckets = (int(bounds[1] - bounds[0]) >> _stretch_bits(bounds, len(tails))) + 1
+        is_sound = len(starts) == n_buckets + 1 and starts.max() == len(tails) == len(numbers)
+        if not is_sound or (int(numbers.max()) + 1) * self.width > len(rows):
+            raise ValueError(f"{self.folder}/{_file_name(number)} is damaged")
         addresses = (array.ctypes.data for array in arrays)
         for name, value in zip(_LAYOUT, (*bounds, _stretch_bits(bounds, len(tails)), numbers.itemsize, *addresses)):
             self.layout[name][number] = value

@@ -15,14 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termgrid.llm.hash_arrays import MappedTable, write_shard
 from termgrid.llm.hash_counts import TEXT_BYTES_PER_SHARD, Tally, shard_count, sum_by_hash
 from termgrid.llm.steps import map_batches, stored
-from termgrid.llm.task_files import locate, new_output_folder
+from termgrid.llm.task_files import local_folder, new_output_folder, share
 from termgrid.llm.text_arrays import chunks, hash_spans, ngram_hashes, owners, runs, split_words
 from termgrid.sources import files
 
@@ -82,7 +81,7 @@ def train_ngram_model(
         shards = stored(sum_by_hash(texts, _Counter(model, length), store, schema, n_shards, np.float64))
         written, *sums = shards.agg(F.collect_list("shard"), *map(F.sum, _SUMS)).fillna(0).first()
         model.levels[length] = _level(sorted(written), *sums)
-        _share(spark, level_uri)
+        share(spark, level_uri)
     files.create_text(spark, folder, _DESCRIPTION, json.dumps(model._asdict()))
     return model
 
@@ -93,7 +92,7 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     levels = {int(length): Level(*level) for length, level in description["levels"].items()}
     model = NgramModel(**description)._replace(folder_uri=files.qualified(spark, folder), levels=levels)
     for length in levels:
-        _share(spark, f"{model.folder_uri}/{_level_name(model, length)}")
+        share(spark, f"{model.folder_uri}/{_level_name(model, length)}")
     return model
 
 
@@ -124,15 +123,8 @@ def _level_name(model: NgramModel, length: int) -> str:
     return f"order-{length}-{model.name}"
 
 
-def _share(spark: SparkSession, level_uri: str) -> None:
-    """Files on a shared mount are mapped where they are. From any other store, Spark fetches them to each executor."""
-    if not level_uri.startswith("file:"):
-        spark.sparkContext.addFile(level_uri, recursive=True)
-
-
 def _mapped(model: NgramModel, length: int) -> MappedTable:
-    name = _level_name(model, length)
-    folder = f"{locate(model.folder_uri)[1]}/{name}" if model.folder_uri.startswith("file:") else SparkFiles.get(name)
+    folder = local_folder(f"{model.folder_uri}/{_level_name(model, length)}")
     width = COUNT + 1 if length == model.order else FOLLOWERS.stop
     return MappedTable(folder, model.shards, model.levels[length].written, width)
 

@@ -19,7 +19,6 @@ TASK_NUMBER_BITS = 32
 STEP_SETTINGS = {
     # Once a step's table is written nothing can need its shuffle files, which are as large as the corpus.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tasks work on a few megabytes at a time, and larger batches only take up memory on both sides.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }

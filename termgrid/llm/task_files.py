@@ -10,10 +10,13 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from termgrid.sources import files
 
+MAX_SHIPPED_BYTES = 32 << 30
+
 
 def new_output_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder that must not exist yet, and return the URI under which tasks find it."""
@@ -28,6 +31,24 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(uri.replace("s3a://", "s3://"))
 
 
+def share(spark: SparkSession, folder_uri: str, max_bytes: int = MAX_SHIPPED_BYTES) -> None:
+    """Let workers map the files of a folder into memory. Its name must be one that the application uses only once.
+
+    Files on a shared mount are mapped where they are. From any other store, Spark copies them to each executor's disk,
+    which is refused beyond `max_bytes`.
+    """
+    if folder_uri.startswith("file:"):
+        return
+    if (size := files.total_bytes(spark, folder_uri)) > max_bytes:
+        raise ValueError(f"{folder_uri} has {size} bytes, too many to copy to every executor; put it on a shared mount")
+    spark.sparkContext.addFile(folder_uri, recursive=True)
+
+
+def local_folder(folder_uri: str) -> str:
+    """Where a task finds the files of a folder that the application has decided to `share`."""
+    return locate(folder_uri)[1] if folder_uri.startswith("file:") else SparkFiles.get(folder_uri.rpartition("/")[2])
+
+
 @contextmanager
 def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write under a hidden name and rename at the end. A lost task leaves no half file, and its retry no second one."""

@@ -32,7 +32,6 @@ from termgrid.llm.bitmaps import MAX_WORDS, WORD_BITS, Bitmaps
 from termgrid.llm.steps import TASK_NUMBER_BITS, Batches, map_batches, release_memory, stored, task_numbers
 from termgrid.llm.text_arrays import as_numbers, cut_bytes, gathered, offsets_of, owners
 from termgrid.llm.token_links import ID_BITS, Aligned, Aligner
-from termgrid.operators.skew import join_summary
 from termgrid.sources import files
 
 FRAGMENT_BYTES = 3 << 20

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termgrid.llm import hash_arrays, hash_counts, steps, text_arrays
+from termgrid.llm import hash_arrays, hash_counts, steps, task_files, text_arrays
+from termgrid.sources import files
 from tests.llm.samples import documents, prose, words_of
 
 TEXTS = st.lists(st.none() | st.text("aAbÉé\x00\xa0 \t\n\x0b\r", max_size=60), min_size=1, max_size=6)
@@ -65,6 +66,23 @@ def test_mapped_arrays_find_their_keys_and_no_others(tmp_path, size, tail_type):
     assert (found[: len(keys)] == values[::-1]).all() and not found[len(keys) :].any()
 
 
+def test_a_shard_whose_index_points_outside_it_is_refused(tmp_path):
+    keys = np.arange(1, 1001, dtype=np.uint64) << 50
+    hash_arrays.write_shard(tmp_path.as_uri(), 0, hash_counts.Tally(keys, np.ones((1000, 1))))
+    (path,) = tmp_path.iterdir()
+    # The file is deliberately corrupted for the test: its buckets now start far beyond the last key.
+    starts = pa.ipc.open_file(path.read_bytes()).get_batch(0)["bucket_starts"].values.to_numpy()
+    path.write_bytes(path.read_bytes().replace(starts.tobytes(), (starts * 1_000_000).tobytes()))
+    with pytest.raises(ValueError, match="damaged"):
+        hash_arrays.MappedTable(str(tmp_path), 1, [0], 1).lookup(keys)
+
+
+def test_a_folder_that_is_too_large_is_not_copied_to_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(files, "total_bytes", lambda *_: task_files.MAX_SHIPPED_BYTES + 1)
+    with pytest.raises(ValueError, match="shared mount"):
+        task_files.share(spark, "hdfs:///models/large")
+
+
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_id_filters_agree_with_and_without_a_broadcast(spark, max_broadcast):
     rows = spark.sql("VALUES (1, 'a'), (1, 'a'), (2, 'b'), (NULL, 'c') AS rows(doc_id, text)")
