@@ -112,12 +112,17 @@ def read_archives(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYT
     return spread(entered, "file", "offset").transform(map_batches, _read_splits, from_arrow_schema(_RECORDS))
 
 
-def archived_pages(records: DataFrame) -> DataFrame:
+def archived_pages(records: DataFrame, skip_damage: bool = False) -> DataFrame:
     """An index of the responses and revisits: `page_id`, `url`, `record_type`, and the page that one `refers_to`.
 
     `payload_bytes` and the hexadecimal SHA-1 `payload_digest` are computed from the stored payload, which for a revisit
     is that of its response. They are null if that response is not among the records.
+
+    An unreadable stretch of an archive is an error, since pages may be missing, unless `skip_damage` is set.
     """
+    if not skip_damage:
+        damage = F.raise_error(F.format_string("%s is unreadable from byte %d", "file", "offset"))
+        records = records.where(F.when(F.col("record_type") == "unreadable", damage).otherwise(True))
     captures = stored(
         records.where("record_type IN ('response', 'revisit')").selectExpr(
             f"try_cast(fields['{PAGE_ID_FIELD.lower()}'] AS bigint) AS page_id",

@@ -116,3 +116,11 @@ def test_pointer_jumping_equals_walking_the_chain(lengths, entry):
     successors = np.array([offset + lengths[offset] for offset in offsets], np.int64)
     assert warc_chains.chain_exits(offsets, successors).tolist() == [walk(offset)[-1] for offset in offsets]
     assert offsets[warc_chains.on_chain(offsets, successors, entry)].tolist() == walk(entry)[:-1]
+
+
+def test_an_index_of_a_damaged_archive_is_refused_unless_asked_for(spark, tmp_path):
+    (tmp_path / "cut.warc").write_bytes(b"".join(foreign_records(None)[1])[:-300])
+    records = warc.read_archives(spark, str(tmp_path))
+    with pytest.raises(Exception, match="cut.warc is unreadable from byte"):
+        warc.archived_pages(records)
+    assert warc.archived_pages(records, skip_damage=True).collect() == []
