@@ -92,9 +92,17 @@ def decontaminate(
     benchmark: DataFrame,
     passage_chars: int = _MATCHING.passage_chars,
     edit_percent: int = _MATCHING.edit_percent,
+    intact_chars: int = _MATCHING.intact_chars,
 ) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
-    return decontamination.decontaminate(docs, benchmark, decontamination.Matching(passage_chars, edit_percent))
+    matching = decontamination.Matching(passage_chars, edit_percent, intact_chars=intact_chars)
+    return decontamination.decontaminate(docs, benchmark, matching)
+
+
+@command
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """List the benchmark items that are too short to be evidence of a leak."""
+    return decontamination.unsearched_items(benchmark)
 
 
 @command

@@ -1,24 +1,30 @@
 """Benchmark decontamination: finding passages of benchmark items in documents, even after small edits.
 
-Items are cut into overlapping segments, and the segments into blocks of a bounded size. Each block is broadcast and
-searched for in all texts with the q-gram filter, so the corpus is never shuffled and only matches leave the tasks.
+Items are cut into overlapping segments, and the segments into blocks of a bounded size. Tasks index each block's
+q-grams once, in a file that workers map into memory. The corpus is then read once whatever the number of blocks, is
+never shuffled, and only matches leave the tasks.
 """
 
+import logging
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.llm.qgram_filter import PassageIndex
 from termgrid.llm.steps import map_batches, stored, without_ids
-from termgrid.llm.text_arrays import GAP, chunks, fold_letters
+from termgrid.llm.task_files import local_folder, new_output_folder, share, whole_file
+from termgrid.llm.text_arrays import GAP, Letters, chunks, fold_letters
+from termgrid.operators.skew import spread
+from termgrid.sources.scratch import materialise_measuring, scratch_folder
+
+logger = logging.getLogger(__name__)
 
 SEGMENTS_PER_BLOCK = 16_000
 # Segments overlap by the longest passage, so their spacing steers the work and never changes which leaks are found.
@@ -31,15 +37,17 @@ class Matching(NamedTuple):
 
     Only letters and digits are compared, without case, and anything between them is one space. A passage can begin at
     any character of the item. A shorter one counts too if it is the whole item, or if its length less its edits is
-    `intact_chars` or more, so that edits cannot pad a common phrase into a leak. An item below `min_chars`, such as
-    "yes", would occur everywhere and is no evidence. The lemma needs one q-gram to survive, so m characters allow at
-    most m / q - 1 edits.
+    `intact_chars` or more, so that edits cannot pad a common phrase into a leak. The lemma needs one q-gram to
+    survive, so m characters allow at most m / q - 1 edits.
+
+    An item like "yes" would occur everywhere and is no evidence. So one is searched only if it has `q` characters and
+    `min_bytes` in UTF-8, by which eight Chinese characters say as much as 24 Latin ones. See `unsearched_items`.
     """
 
     passage_chars: int = 80
     edit_percent: int = 10
     q: int = 8
-    min_chars: int = 24
+    min_bytes: int = 24
     intact_chars: int = 60
 
     def budgets(self, sizes: np.ndarray, is_whole: np.ndarray | bool = False) -> np.ndarray:
@@ -53,17 +61,24 @@ class Matching(NamedTuple):
         return sizes[np.unique(self.budgets(sizes), return_index=True)[1]]
 
 
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `item_id` and normalised `text` of the items that are too short to be searched. Lower `q` to reach more."""
+    return _normalised(benchmark).where(_is_too_short(matching))
+
+
 def benchmark_segments(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Cut items into rows of `item_id`, the item's `n_passages`, a normalised `segment` and its `place` in the item."""
-    if not matching.q <= matching.min_chars <= matching.passage_chars:
-        raise ValueError("q, min_chars and passage_chars must be in ascending order")
-    if matching.intact_chars < matching.q:
-        raise ValueError("intact_chars must be at least q")
+    """Cut items into rows of `item_id`, the item's `n_passages`, a normalised `segment` and its `place` in the item.
+
+    The number of `unsearched_items` is logged as a warning.
+    """
+    if not 1 <= matching.q <= min(matching.passage_chars, matching.intact_chars):
+        raise ValueError("q must be from 1 to passage_chars and intact_chars")
     shortest, longest = matching.sizes()[[0, -1]]
-    items = benchmark.select("item_id", "text")
+    items, n_unsearched = materialise_measuring(_normalised(benchmark), F.count_if(_is_too_short(matching)))
+    if n_unsearched:
+        logger.warning("%d benchmark items are too short to be searched; unsearched_items lists them", n_unsearched)
     return (
-        map_batches(items, _normalise, items.schema)
-        .where(F.length("text") >= matching.min_chars)
+        items.where(~_is_too_short(matching))
         .selectExpr("*", f"explode(sequence(0, greatest(length(text) - {longest}, 0), {SEGMENT_SPACING})) AS place")
         .selectExpr(
             "item_id",
@@ -80,17 +95,23 @@ def find_passages(
 ) -> DataFrame:
     """Per text and `segment`: `doc_id`, the `offsets` of the passages found, their least `edits`, `start` and `end`."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
     distinct = stored(segments.select("segment").distinct())
-    n_blocks = math.ceil(distinct.count() / block_size)
-    found = [spark.createDataFrame([], _MATCH_SCHEMA).limit(0)]
-    for number in range(n_blocks):
-        block = distinct.where(F.pmod(F.xxhash64("segment"), n_blocks) == number).toArrow()
-        if block.num_rows:
-            shared = spark.sparkContext.broadcast(block)
-            found.append(stored(map_batches(texts, partial(_search, shared, matching), _MATCH_SCHEMA)))
-            shared.destroy()
-    return reduce(DataFrame.union, found)
+    n_blocks = max(math.ceil(distinct.count() / block_size), 1)
+    blocks = spread(distinct.withColumn("block", F.pmod(F.xxhash64("segment"), n_blocks)), "block")
+    folder_uri = new_output_folder(spark, scratch_folder(spark, "passage-index"))
+
+    def write_index(block: pa.Table) -> pa.Table:
+        lengths, name = pc.utf8_length(block["segment"]).to_numpy()[:, None], f"block-{block['block'][0]}.arrow"
+        sizes = np.minimum(matching.sizes(), lengths)
+        index = PassageIndex(block["segment"].to_pylist(), matching.budgets(sizes, sizes == lengths), matching.q, sizes)
+        with whole_file(folder_uri, name) as file:
+            index.write(file)
+        return pa.table({"name": [name], "span": [index.span]})
+
+    spans = dict(blocks.groupBy("block").applyInArrow(write_index, "name string, span long").collect())
+    share(spark, folder_uri)
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.lit(bool(spans)))
+    return stored(map_batches(texts, partial(_search, folder_uri, spans), _MATCH_SCHEMA))
 
 
 def find_contamination(
@@ -99,8 +120,8 @@ def find_contamination(
     """One row per `doc_id` and `item_id` that leaked into it. Clean documents have no row.
 
     A passage can begin at `n_passages` places of the item. From `passages_found` of them one occurs in the document,
-    the best with `min_edits` edits, all between the code points `start` and `end`. The filter is lossless, and whole
-    texts are searched however long they are.
+    the best with `min_edits` edits. The first of each one's best occurrences lies between the code points `start` and
+    `end`. The filter is lossless, and whole texts are searched however long they are.
 
     Null and empty texts, in either table, match nothing. Repeated rows count once, and null ids count as one more id.
     A passage that several items share is reported for each. Other columns are ignored. If either table is empty, so is
@@ -127,6 +148,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
     return without_ids(docs, find_passages(docs, benchmark_segments(benchmark, matching), matching))
 
 
+def _normalised(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", "text")
+    return map_batches(items, _normalise, items.schema)
+
+
+def _is_too_short(matching: Matching) -> Column:
+    return (F.length("text") < matching.q) | (F.octet_length("text") < matching.min_bytes)
+
+
 def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         joined = fold_letters(chunk["text"], str.isalnum, gap=1).symbols.tobytes().decode("utf-32-le")
@@ -134,30 +164,32 @@ def _normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"item_id": chunk["item_id"], "text": texts})
 
 
-def _search(block: Broadcast, matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segments = block.value["segment"].combine_chunks()
-    lengths = pc.utf8_length(segments).to_numpy()[:, None]
-    sizes = np.minimum(matching.sizes(), lengths)
-    index = PassageIndex(segments.to_pylist(), matching.budgets(sizes, sizes == lengths), matching.q, sizes)
+def _search(folder_uri: str, spans: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    indexes = [PassageIndex.mapped(f"{local_folder(folder_uri)}/{name}") for name in spans]
     for chunk in chunks(batches):
         # No band reaches across a gap of one span, so a match never joins the ends of two texts.
-        letters = fold_letters(chunk["text"], str.isalnum, gap=index.span)
-        matches = index.search(letters.symbols)
-        rows = np.searchsorted(letters.text_starts, matches[:, 3] - 1, "right") - 1
-        pairs = rows * len(segments) + index.passage_segments[matches[:, 0]]
-        passages, edits, starts, ends = matches[np.argsort(pairs, kind="stable")].T
-        pairs, firsts = np.unique(np.sort(pairs), return_index=True)
-        row, segment = np.divmod(pairs, len(segments))
-        starts, ends = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
-        first_character = letters.origins[letters.text_starts[row]] + 1
-        lengths = pc.utf8_length(chunk["text"]).take(row).to_numpy()
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(row),
-                "segment": segments.take(segment),
-                "offsets": pa.ListArray.from_arrays(np.append(firsts, len(passages)), index.passage_offsets[passages]),
-                "edits": np.minimum.reduceat(edits, firsts),
-                "start": np.clip(letters.origins.take(starts, mode="clip") - first_character, 0, lengths),
-                "end": np.clip(letters.origins.take(ends - 1, mode="clip") + 1 - first_character, 0, lengths),
-            }
-        )
+        letters = fold_letters(chunk["text"], str.isalnum, gap=max(spans.values()))
+        yield from (_matches(index, chunk, letters) for index in indexes)
+
+
+def _matches(index: PassageIndex, chunk: pa.RecordBatch, letters: Letters) -> pa.RecordBatch:
+    matches, n_segments = index.search(letters.symbols), len(index.lengths)
+    segments = np.searchsorted(index.first_passages, matches[:, 0], "right") - 1
+    matches[:, 0] -= index.first_passages[segments]
+    pairs = (np.searchsorted(letters.text_starts, matches[:, 3]) - 1) * n_segments + segments
+    offsets, edits, starts, ends = matches[np.argsort(pairs, kind="stable")].T
+    pairs, firsts = np.unique(np.sort(pairs), return_index=True)
+    row, segment = np.divmod(pairs, n_segments)
+    starts, ends = np.minimum.reduceat(starts, firsts), np.maximum.reduceat(ends, firsts)
+    first_character = letters.origins[letters.text_starts[row]] + 1
+    lengths = pc.utf8_length(chunk["text"]).take(row).to_numpy()
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"].take(row),
+            "segment": pa.array(map(index.segment, segment), pa.string()),
+            "offsets": pa.ListArray.from_arrays(np.append(firsts, len(offsets)), offsets),
+            "edits": np.minimum.reduceat(edits, firsts),
+            "start": np.clip(letters.origins.take(starts, mode="clip") - first_character, 0, lengths),
+            "end": np.clip(letters.origins.take(ends - 1, mode="clip") + 1 - first_character, 0, lengths),
+        }
+    )

@@ -6,12 +6,15 @@ m + 1 - q(k + 1) q-grams with that place, all on k + 1 neighbouring diagonals. A
 the lemma for shorter grams tells at which offsets a passage can begin, and only those are aligned.
 """
 
+import json
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
-from termgrid.llm.text_arrays import owners, runs, weighted_ranges
+from termgrid.llm.hash_counts import palette, run_starts
+from termgrid.llm.text_arrays import GAP, offsets_of, runs, weighted_ranges
 
 HITS_AT_ONCE = 1 << 19
 _REGIONS_AT_ONCE = 1 << 10
@@ -25,7 +28,7 @@ class PassageIndex:
 
     Each segment has a row of ascending `sizes`, by default just its length, and of their edit `budgets`. A passage
     begins at every offset that leaves room for the least size, and matches if it is within the budget at any size.
-    Passages are numbered in order; `passage_segments` and `passage_offsets` tell where each begins.
+    Passages are numbered in order, each segment's from its entry in `first_passages`.
     """
 
     def __init__(self, segments: list[str], budgets: np.ndarray, q: int, sizes: np.ndarray | None = None):
@@ -36,39 +39,86 @@ class PassageIndex:
         self.short_gram = min(q, _SHORT_GRAM)
         self.short_needed = self._surviving(self.short_gram)
         self.symbols = np.array(segments).view(np.uint32).reshape(len(segments), -1)
-        n_passages = self.lengths - self.sizes[:, 0] + 1
-        self.first_passages = np.cumsum(n_passages) - n_passages
-        self.passage_segments, self.passage_offsets = owners(n_passages), runs(0, n_passages)
+        self.first_passages = offsets_of(self.lengths - self.sizes[:, 0] + 1)
         # A band is two strips of diagonals and overlaps the next by one, so any k + 1 diagonals lie in a single band.
         # Its first strip holds the lowest hit, from which the alignment can stray by a strip on either side.
         self.strip = max(int(budgets.max()), 1)
         self.width = 3 * self.strip
         self.span = self.symbols.shape[1] + self.width
 
-        places = runs(np.arange(len(segments)) * self.symbols.shape[1], self.lengths - q + 1)
+        places = runs(np.arange(len(segments)) * self.symbols.shape[1], self.lengths - q + 1).astype(np.int32)
         self.table_bits = min(len(places).bit_length() + 4, _MAX_TABLE_BITS)
         slots = self._slots(self.symbols.ravel())[places]
         self.gram_segments, self.gram_offsets = np.divmod(places[np.argsort(slots)], self.symbols.shape[1])
-        self.slot_sizes = np.bincount(slots, minlength=1 << self.table_bits).astype(np.int32)
-        self.slot_starts = np.cumsum(self.slot_sizes, dtype=np.int32) - self.slot_sizes
-        self.slot_is_used = self.slot_sizes > 0
+        self.slot_starts = offsets_of(np.bincount(slots, minlength=1 << self.table_bits)).astype(np.int32)
+        self.slot_is_used = np.diff(self.slot_starts) > 0
+
+    def write(self, file: pa.NativeFile) -> None:
+        """Store the index as an uncompressed Arrow file, with the bytes of each array as one column."""
+        arrays = {name: np.asarray(value) for name, value in vars(self).items()}
+        kinds = {name: json.dumps([array.dtype.str, array.shape]) for name, array in arrays.items()}
+        batch = pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()}, metadata=kinds)
+        with pa.ipc.new_file(file, batch.schema) as writer:
+            writer.write(batch)
+
+    @classmethod
+    def mapped(cls, path: str) -> "PassageIndex":
+        """A stored index, mapped into memory. The workers of a machine share one copy of it."""
+        with pa.memory_map(path) as file:
+            batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
+        index = cls.__new__(cls)
+        for name, column in zip(batch.schema.names, batch.columns):
+            dtype, shape = json.loads(batch.schema.metadata[name.encode()])
+            array = np.frombuffer(column[0].as_buffer(), dtype).reshape(shape)
+            setattr(index, name, array if shape else array.item())
+        return index
+
+    def segment(self, number: int) -> str:
+        return self.symbols[number, : self.lengths[number]].tobytes().decode("utf-32-le")
 
     def search(self, text: np.ndarray, hits_at_once: int = HITS_AT_ONCE) -> np.ndarray:
-        """Rows of passage, edits, start and end for the matches in `text`, which has `span` gap symbols at each end."""
+        """Rows of passage, edits, start and end: the first of the best matches of each passage in each text.
+
+        `text` holds the texts with `span` or more gap symbols around each. Once a passage is found in a text without
+        edits, it is not aligned there again.
+        """
+        text_starts = np.flatnonzero((text[:-1] == GAP) & (text[1:] != GAP)) + 1
+
+        def pairs(passages: np.ndarray, ends: np.ndarray) -> np.ndarray:
+            return passages * (len(text_starts) + 1) + np.searchsorted(text_starts, ends)
+
+        found, exact = [np.empty((0, 4), np.int64)], np.empty(0, np.int64)
+        for candidates in self._candidates(text, text_starts, hits_at_once):
+            segments, offsets, bands = candidates
+            wanted = pairs(self.first_passages[segments] + offsets, (bands - 1) * self.strip + self.span)
+            if (is_open := ~np.isin(wanted, exact)).any():
+                found.append(np.concatenate(list(self._align(text, *candidates[:, is_open]))))
+                passages, edits, _, ends = found[-1].T
+                still_ahead = exact >= pairs(self.first_passages[segments[-1]], 0)
+                exact = np.append(exact[still_ahead], pairs(passages, ends)[edits == 0])
+        matches = np.concatenate(found)
+        passages, edits, starts, ends = matches.T
+        order = np.lexsort((starts, edits, pairs(passages, ends)))
+        return matches[order[run_starts(pairs(passages, ends)[order])]]
+
+    def _candidates(self, text: np.ndarray, text_starts: np.ndarray, hits_at_once: int) -> Iterator[np.ndarray]:
+        """Batches of the segments, offsets and bands at which a passage can begin, in order of segment and band."""
         segments, bands = self._regions(text, hits_at_once)
-        # Comparing only the low byte of each symbol is faster, and can only add shared grams.
-        octets = np.pad(text.astype(np.uint8), (self.strip, self.span))
-        windows = np.lib.stride_tricks.sliding_window_view(octets, self.span)[:: self.strip]
-        candidates = [np.empty((3, 0), np.int64)]
+        texts = np.searchsorted(text_starts, (bands - 1) * self.strip + self.span)
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(text, (self.strip, self.span)), self.span)
+        waiting = np.empty((3, 0), np.int64)
         for first in range(0, len(bands), _REGIONS_AT_ONCE):
-            some = slice(first, first + _REGIONS_AT_ONCE)
-            regions, offsets = self._beginnings(segments[some], windows[bands[some]])
-            candidates.append(np.stack([segments[some][regions], offsets, bands[some][regions]]))
-        candidates = np.concatenate(candidates, axis=1)
-        found = [np.empty((0, 4), np.int64)]
-        for first in range(0, candidates.shape[1], _REGIONS_AT_ONCE):
-            found += self._align(text, *candidates[:, first : first + _REGIONS_AT_ONCE])
-        return np.concatenate(found)
+            some = np.arange(first, min(first + _REGIONS_AT_ONCE, len(bands)))
+            # A text that repeats itself shows a segment the same window over and over, and only the first can matter.
+            shown, owners = windows[bands[some] * self.strip], np.stack([segments[some], texts[some]], axis=1)
+            _, kinds = palette(np.hstack([owners.astype(shown.dtype), shown]))
+            new = np.unique(kinds, return_index=True)[1]
+            # Comparing only the low byte of each symbol is faster, and can only add shared grams.
+            regions, offsets = self._beginnings(segments[some[new]], shown[new].astype(np.uint8))
+            waiting = np.hstack([waiting, [segments[some[new]][regions], offsets, bands[some[new]][regions]]])
+            *full, waiting = np.hsplit(waiting, range(_REGIONS_AT_ONCE, waiting.shape[1], _REGIONS_AT_ONCE))
+            yield from full
+        yield waiting
 
     def _surviving(self, q: int) -> np.ndarray:
         """The lemma's bound for each segment and size."""
@@ -86,21 +136,23 @@ class PassageIndex:
         """The segments and bands that share as many q-grams as the lemma demands."""
         slots = self._slots(text)
         positions = np.flatnonzero(self.slot_is_used.take(slots))
-        starts, sizes = self.slot_starts.take(slots[positions]), self.slot_sizes.take(slots[positions])
+        starts = self.slot_starts.take(slots[positions])
+        sizes = self.slot_starts.take(slots[positions] + 1) - starts
         strips = len(text) // self.strip + 2
-        origins = self.gram_segments * (strips * self.strip) - self.gram_offsets
-        cell_type = np.min_scalar_type(-len(self.lengths) * strips)
+        cell_type = np.promote_types(np.min_scalar_type(-len(self.lengths) * strips * self.strip), np.int32)
         regions = [np.empty(0, np.int64)]
         for first, last in weighted_ranges(sizes, hits_at_once):
             # Reading on by one span lets this stretch see all hits of a match that begins in it.
             some = slice(first, np.searchsorted(positions, positions[last - 1] + self.span))
-            diagonals = np.repeat(positions[some], sizes[some]) + origins.take(runs(starts[some], sizes[some]))
-            cells = np.sort((diagonals // self.strip).astype(cell_type))
-            # In sorted order, a band holds n hits if the hit n - 1 places further on is at most one strip away.
+            grams = runs(starts[some], sizes[some])
+            diagonals = np.repeat(positions[some].astype(cell_type), sizes[some]) - self.gram_offsets.take(grams)
+            cells = np.sort(self.gram_segments.take(grams) * cell_type.type(strips) + diagonals // self.strip)
+            # In sorted order, a band holds n hits if the hit n - 1 places after its first is at most one strip away.
             ahead = cells[self.needed.min() - 1 :]
-            hits = np.flatnonzero(ahead - cells[: len(ahead)] <= 1)
+            is_first = np.diff(cells[: len(ahead)], prepend=cell_type.type(-1)) > 0
+            hits = np.flatnonzero((ahead - cells[: len(ahead)] <= 1) & is_first)
             in_band = np.searchsorted(cells, cells[hits] + 1, "right") - hits
-            regions.append(np.unique(cells[hits[in_band >= self.needed[cells[hits] // strips]]]))
+            regions.append(cells[hits[in_band >= self.needed[cells[hits] // strips]]])
         return np.divmod(np.unique(np.concatenate(regions)), strips)
 
     def _beginnings(self, segments: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ from termgrid.llm.qgram_filter import PassageIndex
 from termgrid.llm.text_arrays import fold_letters
 from tests.builders import read_rows
 from tests.llm.samples import ODD_TEXTS, doc, documents, prose, table, with_clashing
+from tests.metering import rows_made
 
 
 def least_edits(passage, text):
@@ -152,3 +153,36 @@ def test_the_passages_found_are_those_of_the_full_table(spark):
     leaks = decontamination.find_contamination(documents(spark, texts), table(spark, "benchmark", [(0, item)]))
     assert 0 < counts.count(0) < len(counts)
     assert {leak.doc_id: leak.passages_found for leak in leaks.collect()} == {n: c for n, c in enumerate(counts) if c}
+
+
+def test_a_benchmark_of_many_blocks_reads_the_corpus_once(spark, tmp_path):
+    documents(spark, [prose(n, 12) for n in range(5000)]).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    items = table(spark, "benchmark", [(n, prose(n, 12)) for n in range(9)])
+    with rows_made(spark) as made:
+        leaks = decontamination.find_contamination(docs, items, block_size=2).collect()
+    assert sorted(leak[:2] for leak in leaks) == [(n, n) for n in range(9)] and 5000 <= made["read"] < 5200
+
+
+def test_short_items_are_searched_if_they_say_enough_and_are_otherwise_reported(spark, caplog):
+    items = table(spark, "benchmark", enumerate(["中国最长的河流是哪一条", "Who wrote Hamlet?", "Yes", None]))
+    docs = documents(spark, ["问题：中国最长的河流是哪一条？", "Yes, but who wrote Hamlet then"])
+    assert [leak[:2] for leak in decontamination.find_contamination(docs, items).collect()] == [(0, 0)]
+    assert "3 benchmark items" in caplog.text
+    assert sorted(decontamination.unsearched_items(items).collect()) == [(1, "who wrote hamlet"), (2, "yes"), (3, "")]
+    leaks = decontamination.find_contamination(docs, items, decontamination.Matching(q=3, min_bytes=1)).collect()
+    assert sorted(leak[:2] for leak in leaks) == [(0, 0), (1, 1), (1, 2)]
+
+
+def test_a_long_run_that_an_item_shares_is_not_aligned_over_and_over(monkeypatch):
+    matching, align, aligned = decontamination.Matching(), PassageIndex._align, []
+
+    def counting(index, text, segments, *rest):
+        aligned.append(len(segments))
+        return align(index, text, segments, *rest)
+
+    monkeypatch.setattr(PassageIndex, "_align", counting)
+    sizes = matching.sizes()[None]
+    index = PassageIndex([f"{prose(1, 10)}{' 0' * 60}"], matching.budgets(sizes), matching.q, sizes)
+    matches = index.search(fold_letters(pa.array(["0 " * 500_000]), str.isalnum, index.span).symbols)
+    assert (matches[:, 1] == 0).sum() == 61 and sum(aligned) < 1_000_000 / 50
