@@ -1,20 +1,33 @@
-"""The standard wordings by which files state common licences, under their SPDX identifiers."""
+"""The standard wordings by which files state common licences, under their SPDX identifiers.
+
+The texts of the long licences lie verbatim in `licence_texts`. Any folder of such files can be added with `read_texts`.
+"""
+
+from pathlib import Path
 
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+UNRECOGNISED = "NOASSERTION"
 
-# The names that one-line notices use.
+# How one-line notices begin, and the names that they go on with.
+OPENINGS = ("This work is licensed under", "Licensed under", "Released under")
 NAMES = {
     "MIT": ["the MIT License"],
     "ISC": ["the ISC License"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "BSD-4-Clause": ["the BSD 4-Clause License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
     "EPL-2.0": ["the Eclipse Public License, version 2.0"],
     "BSL-1.0": ["the Boost Software License, Version 1.0"],
     "Unlicense": ["the Unlicense"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
@@ -23,8 +36,14 @@ NAMES = {
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
+    "CC-BY-NC-SA-4.0": [
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
 }
 
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
@@ -56,19 +75,64 @@ GRANTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
+    "LGPL-2.0": _GNU.format("Library General", "2"),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
     "AGPL-3.0": _GNU.format("Affero General", "3"),
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
+_BSD_ADVERTISING = """All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_MIT_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+
+# The whole texts of the short licences.
+SHORT_TEXTS = {
+    "MIT": f"""{GRANTS["MIT"]} The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software. {_MIT_DISCLAIMER}""",
+    "ISC": f"""{GRANTS["ISC"]} THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO
+        THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE
+        LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
+        OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+        OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "BSD-2-Clause": f"{_BSD} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{GRANTS['BSD-3-Clause']} {_BSD_DISCLAIMER}",
+    "BSD-4-Clause": f"{GRANTS['BSD-3-Clause'].replace('3.', f'3. {_BSD_ADVERTISING} 4.')} {_BSD_DISCLAIMER}",
+    "Unlicense": f"""{GRANTS["Unlicense"]} Anyone is free to copy, modify, publish, use, compile, sell, or distribute
+        this software, either in source code form or as a compiled binary, for any purpose, commercial or
+        non-commercial, and by any means. In jurisdictions that recognize copyright laws, the author or authors of this
+        software dedicate any and all copyright interest in the software to the public domain. We make this dedication
+        for the benefit of the public at large and to the detriment of our heirs and successors. We intend this
+        dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software
+        under copyright law. {_MIT_DISCLAIMER.replace(" OR COPYRIGHT HOLDERS", "")}""",
+}
+
+
+def read_texts(folder: str | Path) -> dict[str, str]:
+    """The licence texts in a folder of `<identifier>.txt` files."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("*.txt"))}
+
+
+WHOLE_TEXTS = SHORT_TEXTS | read_texts(Path(__file__).with_name("licence_texts"))
+
 TEMPLATES = (
     *GRANTS.items(),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
-    *(
-        (licence, f"{opening} {name}")
-        for licence, names in NAMES.items()
-        for name in names
-        for opening in ("This work is licensed under", "Released under", "")
-    ),
+    *WHOLE_TEXTS.items(),
+    # The licence's appendix is its standard header, which many projects use as their licence file.
+    ("Apache-2.0", WHOLE_TEXTS["Apache-2.0"].rpartition("[name of copyright owner]")[2]),
+    *((licence, name.removeprefix("the ")) for licence, names in NAMES.items() for name in names),
+    *((licence, f"{opening} {name}") for licence, names in NAMES.items() for name in names for opening in OPENINGS),
 )

@@ -1,29 +1,37 @@
 """Licence scans: which licence applies to each file of a set of repositories.
 
-Headers, notices and licence files are compared with templates by the cosine of sparse TF-IDF vectors, as a join on
-terms. A file that states no licence inherits that of the nearest directory above it that has a licence file.
+Every comment, paragraph and line of every file, and every file as a whole, is compared with the templates where it is
+read (see `licence_vectors`), so no text is shuffled and none is passed over. A file that states no licence inherits
+that of the nearest directory above it that has a licence file, by joins on paths.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from termgrid.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
-from termgrid.llm.steps import broadcast_within, stored
+from termgrid.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED
+from termgrid.llm.licence_vectors import TemplateVectors
+from termgrid.llm.steps import Batches, broadcast_within, map_batches, stored
 from termgrid.operators.skew import join_summary
 
 MIN_COSINE = 0.6
-UNRECOGNISED = "NOASSERTION"
 BROADCAST_ROWS = 100_000
+MAX_TEMPLATE_CHARS = 50_000_000
 
-# The names of licence files, the words without which a passage states no licence, and the comments of source code.
+# The names of licence files, the comments of source code, a line with an SPDX tag, and a notice of any licence.
 LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|lib))?\z"
-CUE = r"licen[cs]|copyright|rights reserved|public domain|permission|redistribut|creative commons|cc[ -]by|cc0|gpl"
 COMMENT = r"(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))|(?m:^[ \t]*+(?:#|//|--|;|%).*+\R?)++"
+SPDX_TAG = r"(?m)^[^\p{L}\n]*+SPDX-License-Identifier:[ \t]*+(\S.*?)(?:-only|-or-later)?[^\w\n]*$"
+ANY_NOTICE = r"(?:icen[cs]ed|eleased) under (?:the |an? )?\p{Lu}[^.\n]{0,60}Licen[cs]e"
 
-_HOLDER = r"(?m)(copyright\s*(\(c\)|©|\d{4})|©).*?(\.\s|$|(?=all rights|licen[cs]ed|released))"
-_TERM = r"\p{L}+|\d+(?:\.[1-9]\d*)?"
+_MATCHES = pa.list_(pa.struct({"licence": pa.string(), "cosine": pa.float64(), "terms": pa.int64()}))
 
 
 def scan_licences(
@@ -32,29 +40,34 @@ def scan_licences(
     """For every row of `doc_id`, `repo`, `path` and `text`, its `licence` and where that comes from.
 
     `origin` is "own", "inherited" or "none"; `stated_in` is the path of the file that states the licence, and `score`
-    the cosine found there. `templates` are pairs of a licence and one of its wordings. A licence file that matches none
-    is NOASSERTION, and shields its directory from the licences above. Any licence outranks "all rights reserved", which
-    many licences contain; then the higher cosine wins, and then the first licence and path in sort order.
+    the cosine found there. `templates` are pairs of a licence and one of its wordings: its text, a header or a notice.
+
+    A licence file is judged as a whole. NOASSERTION stands for one that matches no template, for a notice of another
+    licence or version or one that fits two licences, and for an SPDX tag that is not exactly one licence of the
+    templates. It shields the file, or the licence file's directory, from the licences above. Of several statements a
+    tag prevails, then a licence, NOASSERTION, and last "all rights reserved"; after that the longer wording, the higher
+    cosine, and the first licence and path in sort order.
 
     Notices are looked for in the whole text, however long. A null or empty text states nothing. A null path is a file
     at the top, and the rows without `repo` are one repository. Repeated rows and null ids are returned as they are,
     other columns are ignored, and an empty table gives an empty result.
     """
-    described = stored(files.select("doc_id", "repo", "path", _directory(), _is_licence_file(), _passages()))
-    file = F.struct("doc_id", "repo", "path").alias("file")
-    mentions = described.select(file, F.explode("passages").alias("passage"))
-    matches = stored(match_templates(mentions.select("passage").distinct(), templates, min_cosine))
-    prevailing = F.min(_statement(F.col("file.path"))).alias("own")
-    statements = join_summary(mentions, matches, "passage").groupBy("file").agg(prevailing)
-    unrecognised = F.expr(f"named_struct('tier', 2, 'distance', 1D, 'licence', '{UNRECOGNISED}', 'stated_in', path)")
+    if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
+        raise ValueError(f"The templates must have from 1 to {MAX_TEMPLATE_CHARS} characters")
+    vectors = files.sparkSession.sparkContext.broadcast(TemplateVectors(templates, min_cosine))
+    has_notice = (F.col("text").contains("ed under ") & F.col("text").rlike(ANY_NOTICE)).alias("has_notice")
+    described = files.select("doc_id", "repo", "path", _is_licence_file(), _tag(templates), has_notice, _passages())
+    schema = described.drop("passages").schema.add("matches", from_arrow_type(_MATCHES))
     stated = stored(
-        described.select(file, "directory", "is_licence_file", "path")
-        .join(statements, "file", "left")
-        .withColumn("own", F.coalesce("own", F.when(F.col("is_licence_file"), unrecognised)))
+        map_batches(described, partial(_match_files, vectors), schema).select(
+            "doc_id", "repo", "path", "is_licence_file", _directory(), _prevailing().alias("own")
+        )
     )
     applies = F.coalesce("own", "inherited")
     return stated.join(broadcast_within(stored(_inherited(stated)), BROADCAST_ROWS), "directory", "left").select(
-        "file.*",
+        "doc_id",
+        "repo",
+        "path",
         applies["licence"].alias("licence"),
         F.when(F.isnotnull("own"), "own").when(F.isnull("inherited"), "none").otherwise("inherited").alias("origin"),
         applies["stated_in"].alias("stated_in"),
@@ -62,49 +75,14 @@ def scan_licences(
     )
 
 
-def match_templates(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """For each distinct `passage`, every `licence` with a wording whose `cosine` is at least `min_cosine`.
-
-    Terms are words and pairs of words. A term weighs more the fewer licences use it, so a passage scores the same in
-    any corpus. A term that no template has weighs least, and only lengthens the passage's vector.
-    """
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    wordings = passages.sparkSession.createDataFrame(numbered, "wording int, licence string, passage string")
-    n_licences = len({licence for licence, _ in templates})
-    users = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
-    weight = F.col("tf") * F.col("idf")
-    known = stored(
-        _term_frequencies(wordings, ["wording", "licence"])
-        .withColumn("idf", 1 + F.ln(n_licences / users))
-        .withColumn("unit", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("wording"))))
-    )
-    idf = broadcast_within(known.select("term", "idf").distinct(), BROADCAST_ROWS)
-    keyed = stored(passages.withColumn("key", F.unhex(F.md5("passage"))))
-    vectors = stored(_term_frequencies(keyed, ["key"]).join(idf, "term", "left").fillna({"idf": 1.0}))
-    lengths = vectors.groupBy("key").agg(F.sqrt(F.sum(weight**2)).alias("length"))
-    return (
-        vectors.join(broadcast_within(known.drop("tf", "idf"), BROADCAST_ROWS), "term")
-        .groupBy("key", "licence", "wording")
-        .agg(F.sum(weight * F.col("unit")).alias("product"))
-        .join(lengths, "key")
-        .groupBy("key", "licence")
-        .agg(F.round(F.max(F.col("product") / F.col("length")), 6).alias("cosine"))
-        .where(F.col("cosine") >= min_cosine)
-        .join(keyed, "key")
-        .drop("key")
-    )
-
-
-def _term_frequencies(passages: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of hashed `term` and damped `tf`. Copyright holders are left out, and version 2.0 is version 2."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower("passage"), _HOLDER, " "), r"(?<=\d)\.0\b", "")
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> xxhash64(words[before], word))"
-    return (
-        passages.select(*keys, F.explode(F.array(F.regexp_extract_all(plain, F.lit(_TERM), 0))).alias("words"))
-        .selectExpr(*keys, f"explode(transform(words, word -> xxhash64(word)) || {pairs}) AS term")
-        .groupBy(*keys, "term")
-        .agg((1 + F.ln(F.count("*"))).alias("tf"))
-    )
+def _match_files(vectors: Broadcast, batches: Batches) -> Batches:
+    for batch in batches:
+        file_of = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["passages"]).fill_null(0))
+        is_licence_file = batch["is_licence_file"].to_numpy(zero_copy_only=False)[file_of]
+        matches = [[] for _ in range(len(batch))]
+        for passage, match in vectors.value.matches(batch["passages"].flatten(), is_licence_file):
+            matches[file_of[passage]].append(match._asdict())
+        yield batch.drop_columns("passages").append_column("matches", pa.array(matches, _MATCHES))
 
 
 def _is_licence_file() -> Column:
@@ -118,25 +96,39 @@ def _directory() -> Column:
 
 
 def _passages() -> Column:
-    """The comments, paragraphs and lines that may state a licence, and the whole text of a licence file."""
-    text = F.col("text")
-    pieces = F.concat(
-        F.regexp_extract_all(text, F.lit(COMMENT), 0),
-        F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"),
-        F.split(text, "\n"),
-        F.array(F.when(_is_licence_file(), text)),
-    )
-    found = F.array_distinct(F.filter(pieces, lambda piece: F.lower(piece).rlike(CUE)))
-    return F.when(F.lower(text).rlike(CUE), found).alias("passages")
-
-
-def _statement(path: Column) -> Column:
-    """A file's statement of a licence, as a struct whose least value is the one that prevails."""
-    return F.struct(
-        (F.col("licence") == RIGHTS_RESERVED).cast("int").alias("tier"),
-        (1 - F.col("cosine")).alias("distance"),
-        "licence",
-        path.alias("stated_in"),
+    """The whole text, and unless it is a licence file also its comments, paragraphs and lines."""
+    text = F.make_valid_utf8("text")
+    parts = F.regexp_extract_all(text, F.lit(COMMENT), 0), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")
+    whole = F.array_compact(F.array(text))
+    return F.when(_is_licence_file(), whole).otherwise(F.array_distinct(F.concat(whole, *parts))).alias("passages")
+
+
+def _tag(templates: Sequence[tuple[str, str]]) -> Column:
+    """The licence of a text's first SPDX tag, or null if it has none. A tag is a name, so it must match exactly."""
+    names = {licence.lower(): licence for licence, _ in templates}
+    named = F.lower(F.regexp_extract("text", SPDX_TAG, 1))
+    known = F.try_element_at(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))), named)
+    is_tagged = F.col("text").contains("SPDX") & (named != "")
+    return F.when(is_tagged, F.coalesce(known, F.lit(UNRECOGNISED))).alias("tag")
+
+
+def _prevailing() -> Column:
+    """A file's own statement of a licence, as a struct whose least value is the one that prevails."""
+
+    def statement(tier: Column | int, licence: Column, terms: Column | int, cosine: Column | int) -> Column:
+        order = F.lit(tier).alias("tier"), (-F.lit(terms)).cast("long").alias("brevity")
+        distance = (1.0 - F.when(licence != UNRECOGNISED, cosine).otherwise(0)).alias("distance")
+        return F.struct(*order, distance, licence.alias("licence"), F.col("path").alias("stated_in"))
+
+    def of_match(match: Column) -> Column:
+        tier = F.when(match.licence == RIGHTS_RESERVED, 3).when(match.licence == UNRECOGNISED, 2).otherwise(1)
+        return statement(tier, match.licence, match.terms, match.cosine)
+
+    unrecognised = statement(2, F.lit(UNRECOGNISED), 0, 0)
+    return F.coalesce(
+        F.when(F.isnotnull("tag"), statement(0, F.col("tag"), 0, 1)),
+        F.least(F.array_min(F.transform("matches", of_match)), F.when(F.col("has_notice"), unrecognised)),
+        F.when(F.col("is_licence_file"), unrecognised),
     )
 
 

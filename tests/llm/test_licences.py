@@ -2,13 +2,19 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
+from functools import cache
 from itertools import pairwise
+from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from termgrid.llm import licences
-from termgrid.llm.licence_templates import GRANTS, RIGHTS_RESERVED
+from termgrid.llm.licence_templates import GRANTS, NAMES, RIGHTS_RESERVED, TEMPLATES, WHOLE_TEXTS
+from termgrid.llm.licence_vectors import TemplateVectors
 from tests.llm.samples import prose, side_by_side, with_clashing
 
 FILES = "doc_id long, repo string, path string, text string"
@@ -40,6 +46,16 @@ CASES = [
     ("a", "book.txt", f"{prose(1, 200_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "book.txt"),
     ("a", "photo.txt", "© 2021 Bo Birch. All rights reserved.", RIGHTS_RESERVED, "photo.txt"),
     ("a", None, "no path", "MIT", "LICENSE"),
+    ("a", "src/later.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0", "src/later.c"),
+    ("a", "src/sold.go", f"// SPDX-License-Identifier: BUSL-1.1\n\n{header('MIT')}", "NOASSERTION", "src/sold.go"),
+    ("a", "src/dual.rs", "// SPDX-License-Identifier: MIT OR SSPL-1.0", "NOASSERTION", "src/dual.rs"),
+    ("a", "src/older.c", header("GPL-2.0").replace("version 2", "version 7"), "NOASSERTION", "src/older.c"),
+    ("a", "src/own.py", "# This work is licensed under the Frobnitz License", "NOASSERTION", "src/own.py"),
+    ("a", "src/paid.py", "# All rights reserved.\n# Licensed under the Pay Us License 2", "NOASSERTION", "src/paid.py"),
+    ("a", "sa.md", f"It is licensed under {NAMES['CC-BY-NC-SA-4.0'][1]}.", "CC-BY-NC-SA-4.0", "sa.md"),
+    ("a", "nd.md", f"It is licensed under {NAMES['CC-BY-NC-ND-4.0'][1]}.", "CC-BY-NC-ND-4.0", "nd.md"),
+    ("a", "docs/terms.txt", WHOLE_TEXTS["MPL-1.1"], "MPL-1.1", "docs/terms.txt"),
+    ("a", "net/COPYING", WHOLE_TEXTS["GPL-3.0"].replace("GNU G", "GNU AFFERO G"), "AGPL-3.0", "net/COPYING"),
     ("b", "src/main.py", "print(1)", None, None),
     ("c", "LICENSE-B", MIT, "MIT", "LICENSE-B"),
     ("c", "LICENSE-A", MIT, "MIT", "LICENSE-A"),
@@ -47,19 +63,33 @@ CASES = [
     (None, "UNLICENSE", GRANTS["Unlicense"], "Unlicense", "UNLICENSE"),
     (None, "x/y", "", "Unlicense", "UNLICENSE"),
 ]
-TEMPLATES = [("A", "free to use and to share"), ("A", "share alike"), ("B", "free to look at only")]
-PASSAGES = ["free to use", "to look to look at nothing new", "share", "unrelated"]
+OWN_TEMPLATES = [(f"L{n % 5}", prose(n, 14)) for n in range(8)]
+
+
+def made_up_files():
+    """Files at random places, whose lines are noise or quote one of `OWN_TEMPLATES` with some words replaced."""
+    random = Random(4)
+
+    def line():
+        words = random.choice(OWN_TEMPLATES)[1].split() if random.random() < 0.3 else [""] * 9
+        kept = random.random()
+        return " ".join(word if word and random.random() < kept + 0.3 else prose(random.random(), 1) for word in words)
+
+    for number in range(300):
+        folders = random.choices("xy", k=random.randint(0, 4))
+        name, n_lines = (f"LICENSE-{number}", 1) if number % 8 == 0 else (f"{number}.txt", 3)
+        yield number, random.choice("ab"), "/".join([*folders, name]), "\n".join(line() for _ in range(n_lines))
 
 
 @pytest.fixture(scope="module")
 def runs(spark):
     rows = [(n, *case[:3]) for n, case in enumerate(CASES)] + [(0, *CASES[0][:3]), (None, *CASES[2][:3])]
     files = with_clashing(spark.createDataFrame(rows, FILES), "licence file directory passages score own")
-    passages = spark.createDataFrame(zip(PASSAGES), "passage string")
+    made_up = spark.createDataFrame(made_up_files(), FILES)
     return side_by_side(
         scan=lambda: licences.scan_licences(files).collect(),
         empty=lambda: licences.scan_licences(files.limit(0)).collect(),
-        cosines=lambda: licences.match_templates(passages, TEMPLATES, 0).collect(),
+        made_up=lambda: licences.scan_licences(made_up, OWN_TEMPLATES).collect(),
     )
 
 
@@ -77,23 +107,59 @@ def test_repeated_rows_null_ids_and_an_empty_table(runs):
     assert runs["empty"].result() == []
 
 
-def test_cosines_equal_those_of_plain_vectors(runs):
+@cache
+def unit_vector(text):
     def terms(text):
         words = re.findall(r"\w+", text)
         return Counter([*words, *pairwise(words)])
 
-    def unit_vector(text):
-        users = {term: {name for name, wording in TEMPLATES if term in terms(wording)} for term in terms(text)}
-        idf = {term: 1 + math.log(2 / len(names)) if names else 1 for term, names in users.items()}
-        weights = {term: (1 + math.log(count)) * idf[term] for term, count in terms(text).items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
+    users = Counter(term for _, term in {(name, term) for name, wording in OWN_TEMPLATES for term in terms(wording)})
+    weights = {term: (1 + math.log(n)) * (1 + math.log(5 / users.get(term, 5))) for term, n in terms(text).items()}
+    return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+
+def plain_statements(path, text):
+    """Compare every passage with every wording. The least statement prevails."""
+    is_licence_file = "LICENSE" in path
+    for vector in map(unit_vector, [text] if is_licence_file else [text, *text.split("\n")]):
+        ranked = sorted(
+            (round(sum(weight * vector.get(term, 0) for term, weight in wording.items()), 6), len(wording), name)
+            for name, wording in ((name, unit_vector(wording)) for name, wording in OWN_TEMPLATES)
+        )
+        cosine, terms, name = ranked[-1]
+        is_clear = all(other == name or cosine >= rival + 0.01 for rival, _, other in ranked)
+        if is_clear and cosine >= (0.8 if is_licence_file else 0.6):
+            yield 1, -terms, -cosine, name, path
+        elif is_licence_file or cosine >= 0.6:
+            yield 2, -terms * (cosine >= 0.6), 0, "NOASSERTION", path
+
+
+def test_a_scan_with_other_templates_equals_plain_vectors_and_walking_up_the_folders(runs):
+    files = [(*file[:3], min(plain_statements(*file[2:]), default=None)) for file in made_up_files()]
     expected = {}
-    for passage in PASSAGES:
-        for name, wording in TEMPLATES:
-            if cosine := sum(
-                weight * unit_vector(wording).get(term, 0) for term, weight in unit_vector(passage).items()
-            ):
-                expected[passage, name] = max(cosine, expected.get((passage, name), 0))
-    found = {(row.passage, row.licence): row.cosine for row in runs["cosines"].result()}
-    assert found == pytest.approx(expected, abs=1e-6)
+    for number, repo, path, statement in files:
+        while not statement and path:
+            path = path.rpartition("/")[0]
+            here = (own for _, r, p, own in files if (r, p.rpartition("/")[0]) == (repo, path) and "LICENSE" in p)
+            statement = min(here, default=None)
+        expected[number] = (*statement[3:], -statement[2]) if statement else (None, None, None)
+    assert {row.doc_id: (row.licence, row.stated_in, row.score) for row in runs["made_up"].result()} == expected
+    assert len({licence for licence, *_ in expected.values()}) >= 6
+
+
+def licence_of(text, templates):
+    matches = TemplateVectors(templates, licences.MIN_COSINE).matches(pa.array([text]), np.array([True]))
+    return next((match.licence for _, match in matches), "NOASSERTION")
+
+
+@pytest.mark.parametrize("licence", WHOLE_TEXTS)
+def test_a_reflowed_text_without_its_appendix_is_its_own_licence(licence):
+    paragraphs = WHOLE_TEXTS[licence].partition("END OF TERMS AND CONDITIONS")[0].split("\n\n")
+    reflowed = (textwrap.fill(" ".join(paragraph.replace('"', "”").split()), 50) for paragraph in paragraphs)
+    assert licence_of("\n\n".join(["Copyright (c) 2020 Ann Ash", *reflowed]), TEMPLATES) == licence
+
+
+@pytest.mark.parametrize("licence", [name for name in WHOLE_TEXTS if not name.startswith("BSD")])
+def test_a_licence_that_the_templates_lack_is_not_taken_for_a_relative(licence):
+    others = [template for template in TEMPLATES if template[0] != licence]
+    assert licence_of(WHOLE_TEXTS[licence], others) == "NOASSERTION"
