@@ -1,118 +1,126 @@
 """Choosing which of a wrapper's slots hold a page's article, for use inside tasks.
 
-An article is the part of a template where the most text changes from page to page. A page is aligned with its host's
-wrapper, so each of its texts is judged by what that slot holds on all pages: a short article is still found beside long
-comments. Where the wrapper has nothing to match, the page's own texts are the evidence.
+An article is the part of a template where the most text changes from page to page. A page is aligned with its
+template's wrapper, so each of its texts is judged by what that slot holds on all pages: a short article is still found
+beside long comments. Where the wrapper has nothing to match, the page's own texts are the evidence.
+
+Inside the article everything is content, unless its markup plainly calls it furniture or the wrapper shows that it is:
+a box in which nothing varies, or signed remarks that follow the text on some pages only.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from termgrid.llm.html_tokens import ARTICLE, FURNITURE
-from termgrid.llm.wrappers import PROSE_TAGS, TEXT, Term, align, page_wrapper, text_hash
+from termgrid.llm.html_tokens import ARTICLE, FURNITURE, HEADINGS, SUSPECT
+from termgrid.llm.wrappers import PROSE_TAGS, TEXT, Term, align, name_of, text_hash
 
-# How much more a box appeals if it holds the headline, and again if it is marked as an article.
+# How much more a box appeals if it holds the headline, and again if it is marked as an article. Records count for that
+# much less, and suspects for that much less twice over.
 MARKED_WEIGHT = 4
 # A region whose own paragraphs have this share of its best box's appeal is the body itself.
 MIN_PROSE_SHARE = 0.15
-# Records with a line this short are comments, unless they outweigh all else this much and so must be the article.
-MAX_SIGNATURE_CHARS = 40
-MAX_RECORD_RATIO = 10
-# A slot is a menu from this share of links, a stock of adverts below this share of the article's variety, and part of
-# the template if this many pages agree on it.
+# A slot is a menu from this share of links, and a stock of adverts below this share of the article's variety.
 MAX_LINK_SHARE = 0.7
 MIN_RELATIVE_VARIETY = 0.5
-MIN_AGREEING_PAGES = 3
-
 
-class _Part(NamedTuple):
-    """A term of the page, what is `known` of it from all pages, and its `weight` in changing characters per page.
 
-    `record_chars` is the size per page of the records inside that were left out.
-    """
+@dataclass(eq=False, repr=False)
+class _Part:
+    """A term of the page, what is `known` of it from all pages, and its `weight` in changing characters per page."""
 
     term: Term
     known: Term
-    parts: list["_Part"]
-    weight: float
+    parts: list["_Part"] = field(default_factory=list)
+    weight: float = 0
     has_headline: bool = False
     is_marked: bool = False
-    record_chars: float = 0
 
     def appeal(self) -> float:
         return self.weight * MARKED_WEIGHT ** (self.has_headline + self.is_marked)
 
-    def texts(self) -> Iterator[tuple[Term, "_Part"]]:
-        """Each text inside, after the element that holds it."""
-        for part in self.parts:
-            yield from [(self.term, part)] if part.term.tag == TEXT else part.texts()
+    def below(self) -> list["_Part"]:
+        """This part and all inside it, each after the one that holds it."""
+        found = [self]
+        for part in found:
+            found += part.parts
+        return found
 
 
-def article_blocks(page: str, wrapper: Term | None) -> list[str]:
-    """The blocks of the page's article in page order: its body, and what leads from the headline to it."""
-    own = page_wrapper(page, keep_blocks=True)
-    root = _weigh(own, wrapper or own, own, with_records=False)
-    if root.record_chars > MAX_RECORD_RATIO * root.weight:
-        root = _weigh(own, wrapper or own, own, with_records=True)
-    body = list(_body(root).texts())
-    if not body:
-        return []
-    main = max((text for _, text in body), key=lambda text: text.weight).known
-    blocks = dict(block for holder, text in body for block in _content(holder, text, main))
-    if blocks and not any(holder.tag == "h1" for holder, _ in body):
-        blocks |= _lead_in(root, main, min(blocks))
-    return [blocks[place] for place in sorted(blocks)]
+class _Block(NamedTuple):
+    place: int
+    text: str
+    tag: str
+    is_constant: bool
+    is_links: bool
 
 
-def _lead_in(root: _Part, main: Term, body_start: int) -> dict[int, str]:
-    """The blocks from the last headline before the body up to it, or else a heading that stands right before it."""
-    blocks = ((*block, holder.tag) for holder, text in root.texts() for block in _content(holder, text, main))
-    before = sorted(block for block in blocks if block[0] < body_start)
-    headlines = [place for place, _, tag in before if tag == "h1"]
-    openings = headlines or [place for place, _, tag in before[-1:] if tag == "h2"]
-    return {place: text for place, text, _ in before if openings and place >= openings[-1]}
-
-
-def _weigh(term: Term, known: Term, page: Term, with_records: bool) -> _Part:
-    """Align a term with what is known of it, leaving out the furniture inside."""
-    if term.tag == TEXT:
-        return _Part(term, known, [], (known.chars - known.link_chars) / known.pages * known.variety())
-    parts, record_chars = [], 0
-    for child, match in align(term.children, known.children):
-        if child and not _is_furniture(child, page):
-            match = match or next((other for other in known.children if other.label == child.label), child)
-            if with_records or not _is_record(match):
-                parts.append(_weigh(child, match, page, with_records))
-                record_chars += parts[-1].record_chars
-            else:
-                record_chars += _chars(match) / match.pages
-    is_headline = term.tag == "h1" and any(not _is_constant(part.known) for part in parts)
-    has_headline = is_headline or any(part.has_headline for part in parts)
-    is_marked = term.role == ARTICLE or any(part.is_marked for part in parts)
-    return _Part(term, known, parts, sum(part.weight for part in parts), has_headline, is_marked, record_chars)
+def article_blocks(page: Term, wrapper: Term | None) -> list[str]:
+    """The blocks of a page's article in page order: its body, and what leads from the headline to it."""
+    root = _weighed(page, wrapper or page)
+    body = _body(root)
+    slots = [part for part in body.below() if part.term.tag == TEXT]
+    if not slots:
+        return []
+    main = max(slots, key=lambda slot: slot.weight).known
+    blocks = sorted(_content(body, main))
+    if body.term.tag != "article":
+        blocks = _trimmed(blocks)
+    if blocks and not any(block.tag == "h1" for block in blocks):
+        blocks = _lead_in(root, main, blocks[0].place) + blocks
+    return [block.text for block in blocks]
+
+
+def _weighed(page: Term, wrapper: Term) -> _Part:
+    """Align a page with its wrapper, leaving out the furniture."""
+    parts = [_Part(page, wrapper)]
+    for part in parts:
+        for child, match in align(part.term.children, part.known.children):
+            if child and not _is_furniture(child, page):
+                match = match or next((other for other in part.known.children if other.label == child.label), child)
+                part.parts.append(_Part(child, match))
+        parts += part.parts
+    for part in reversed(parts):
+        term, known = part.term, part.known
+        if term.tag == TEXT:
+            part.weight = (known.chars - known.link_chars) / known.pages * known.variety()
+            continue
+        is_headline = term.tag == "h1" and not all(_is_fixed(inner.known) for inner in part.parts)
+        part.has_headline = is_headline or any(inner.has_headline for inner in part.parts)
+        part.is_marked = term.role == ARTICLE or any(inner.is_marked for inner in part.parts)
+        part.weight = sum(inner.weight for inner in part.parts)
+        if term.role == SUSPECT and not part.has_headline:
+            part.weight /= MARKED_WEIGHT**2
+        elif not part.has_headline and _signature(known):
+            # However many comments there are, each is a text of its own.
+            part.weight *= known.pages / known.occurrences / MARKED_WEIGHT
+    return parts[0]
 
 
 def _is_furniture(term: Term, page: Term) -> bool:
     """Marked as furniture, and not just a box of that name, or a form, around the headline and most of the page."""
     if term.role != FURNITURE:
         return False
-    tags = {part.tag for part in term.walk()} if term.tag in ("div", "form") else set()
-    return not (("main" in tags or {"h1", "p"} <= tags) and 2 * _chars(term) > _chars(page))
+    tags = {part.tag for part in term.walk()} if term.tag in ("article", "div", "form", "main", "section") else set()
+    return not (("main" in tags or {"h1", "p"} <= tags) and (term.tag == "article" or 2 * _chars(term) > _chars(page)))
 
 
 def _chars(term: Term) -> int:
     return sum(part.chars for part in term.walk())
 
 
-def _is_record(known: Term) -> bool:
-    """A box that repeats and has a short line, such as a name, that is no heading: a reader comment or a teaser."""
-    if known.tag not in ("div", "article") or known.occurrences == known.pages or len(known.children) < 2:
-        return False
-    lines = [
-        child for child in known.children if child.occurrences == known.occurrences and child.tag not in ("h2", "h3")
-    ]
-    is_signed = any(_chars(line) < MAX_SIGNATURE_CHARS * line.occurrences for line in lines)
-    return is_signed and not any(part.tag == "h1" for part in known.walk())
+def _is_fixed(known: Term) -> bool:
+    return known.pages > 1 and known.is_constant()
+
+
+def _signature(known: Term) -> Term | None:
+    """The author's slot, if this box is a *record*: one that repeats, always with a short line and a longer text."""
+    if known.tag not in ("article", "div", "li") or not known.repeated or len(known.children) < 2:
+        return None
+    line = min(known.children, key=lambda child: (child.occurrences != known.occurrences, _chars(child)))
+    if line.occurrences != known.occurrences or line.tag in ("h2", "h3") or 3 * _chars(line) > _chars(known):
+        return None
+    return next(part for part in line.walk() if part.tag == TEXT)
 
 
 def _body(region: _Part) -> _Part:
@@ -127,18 +135,66 @@ def _body(region: _Part) -> _Part:
         # Sections, and boxes of one class, are one body that headings or adverts interrupt.
         alike = [part for part in region.parts if part is best or _same_kind(part.term, best.term)]
         if len(alike) > 1 or (best.term.repeated and prose):
-            return region._replace(parts=alike + prose)
+            return replace(region, parts=[part for part in region.parts if part in alike or part in prose])
         region = best
     return region
 
 
 def _same_kind(first: Term, second: Term) -> bool:
-    name, other = (term.label.partition(">")[0] for term in (first, second))
-    return name == other and ("." in name or name == "section")
+    return first.tag == second.tag == "section" or (name_of(first) == name_of(second) and "." in name_of(first))
 
 
-def _is_constant(known: Term) -> bool:
-    return known.pages >= MIN_AGREEING_PAGES and known.is_constant()
+def _content(region: _Part, main: Term) -> Iterator[_Block]:
+    """The blocks of a region, without the boxes that are static or hold remarks.
+
+    Where the markup says that this is the article, only a suspect can be static.
+    """
+    live, with_text = _with_live_text(region, main)
+    waiting = [region]
+    while waiting:
+        box = waiting.pop()
+        last_prose = max((n for n, part in enumerate(box.parts) if part.term.tag in PROSE_TAGS - HEADINGS), default=-1)
+        for number, part in enumerate(box.parts):
+            term, known = part.term, part.known
+            if term.tag == TEXT:
+                fixed, is_links = set(known.constants) if _is_judged(known, main) else (), _is_links(box.term, known)
+                yield from (_Block(*own, box.term.tag, text_hash(own[1]) in fixed, is_links) for own in term.blocks)
+                continue
+            is_field = box.known.repeated and known.occurrences >= box.known.occurrences
+            is_doubted = term.role == SUSPECT or (region.term.tag != "article" and _is_box(term) and not is_field)
+            is_static = is_doubted and part in with_text and part not in live
+            is_after_text = term.role == SUSPECT or (box is region and number > last_prose)
+            if part.has_headline or not (is_static or (is_after_text and _holds_remarks(known, main))):
+                waiting.append(part)
+
+
+def _with_live_text(region: _Part, main: Term) -> tuple[set[_Part], set[_Part]]:
+    """Headings aside, the parts that hold a text of this page's own, and those that hold any text."""
+    live, with_text = set(), set()
+    for box in reversed(region.below()):
+        for part in box.parts if box.term.tag not in HEADINGS else ():
+            if part.term.tag == TEXT or part in with_text:
+                with_text.add(box)
+            if part in live or (part.term.tag == TEXT and _is_live(box.term, part, main)):
+                live.add(box)
+    return live, with_text
+
+
+def _is_live(holder: Term, slot: _Part, main: Term) -> bool:
+    """Whether a text is more than a list of links, part of the template, or drawn from a small stock."""
+    if _is_links(holder, slot.known):
+        return False
+    is_stock = _is_box(holder) and slot.known.variety() < MIN_RELATIVE_VARIETY * main.variety()
+    return not _is_judged(slot.known, main) or not (is_stock or {*slot.term.constants} <= {*slot.known.constants})
+
+
+def _is_judged(known: Term, main: Term) -> bool:
+    """Sameness tells only in a slot that most pages have, and only if their articles are not all copies."""
+    return not main.is_constant() and 2 * known.pages > main.pages
+
+
+def _is_box(term: Term) -> bool:
+    return term.tag == "div" or term.label.startswith("p.")
 
 
 def _is_links(holder: Term, known: Term) -> bool:
@@ -146,17 +202,25 @@ def _is_links(holder: Term, known: Term) -> bool:
     return not is_prose and known.link_chars > MAX_LINK_SHARE * known.chars
 
 
-def _content(holder: Term, text: _Part, main: Term) -> list[tuple[int, str]]:
-    """A text's blocks, unless they are a list of links, part of the template, or drawn from a small stock.
+def _holds_remarks(known: Term, main: Term) -> bool:
+    """Whether a box is mostly records with ever new signatures, and is suspect or has them on some pages only."""
+    for record in known.walk() if known.tag not in PROSE_TAGS or known.role == SUSPECT else ():
+        if record is not known and (signature := _signature(record)) and 2 * _chars(record) > _chars(known):
+            is_signed = signature.variety() >= MIN_RELATIVE_VARIETY * main.variety() and not _is_fixed(signature)
+            return is_signed and (known.role == SUSPECT or record.optional or (known.optional and known.pages > 1))
+    return False
 
-    Template and stock are judged against the `main` slot, so a host whose pages are all copies keeps its text.
-    """
-    known = text.known
-    if _is_links(holder, known):
-        return []
-    if _is_constant(main) or known.pages < max(MIN_AGREEING_PAGES, main.pages / 2):
-        return text.term.blocks
-    is_boxed = holder.tag == "div" or holder.label.startswith("p.")
-    if is_boxed and known.variety() < MIN_RELATIVE_VARIETY * main.variety():
-        return []
-    return [block for block in text.term.blocks if text_hash(block[1]) not in known.constants]
+
+def _trimmed(blocks: list[_Block]) -> list[_Block]:
+    """Without markup to bound the article, the template's own lines can stand at its ends, and a menu before it."""
+    own = [number for number, block in enumerate(blocks) if not block.is_constant]
+    opens = (n for n, block in enumerate(blocks) if block.tag in HEADINGS or not (block.is_constant or block.is_links))
+    return blocks[next(opens, len(blocks)) : own[-1] + 1] if own else blocks
+
+
+def _lead_in(root: _Part, main: Term, body_start: int) -> list[_Block]:
+    """The blocks from the last headline before the body up to it, or else a heading that stands right before it."""
+    earlier = (block for block in _content(root, main) if block.place < body_start)
+    before = sorted(block for block in earlier if not (block.is_constant or block.is_links))
+    headlines = [number for number, block in enumerate(before) if block.tag == "h1"]
+    return before[headlines[-1] :] if headlines else [block for block in before[-1:] if block.tag == "h2"]

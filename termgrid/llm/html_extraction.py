@@ -1,7 +1,9 @@
-"""The main text of web pages, through a wrapper inferred for each group of a host's templates.
+"""The main text of web pages, through a wrapper inferred for each template of each host.
 
-Tasks infer wrappers from the pages that they hold, like a partial aggregate, and only wrappers are shuffled to be
-merged. So every page takes part, and a host with a third of the crawl costs no task more than any other.
+Every page is parsed once, into its own wrapper and its text blocks. Only the wrappers are shuffled. Those of a template
+are aligned a few hundred at a time, and the results again, so every page takes part and a template with a third of the
+crawl is shared among tasks. Which pages meet, and in what order, follows from their hashes and never from how the table
+is partitioned.
 """
 
 from collections.abc import Iterator
@@ -12,36 +14,27 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.article_slots import article_blocks
-from termgrid.llm.steps import map_batches, stored
-from termgrid.llm.template_groups import host_groups, signature
+from termgrid.llm.steps import Batches, broadcast_within, map_batches, stored
 from termgrid.llm.text_arrays import chunks
-from termgrid.llm.wrappers import Term, dumps, expression, generalise, loads, page_wrapper
+from termgrid.llm.wrappers import dump_blocks, dumps, expression, generalise, loads, page_wrapper, template_of
+from termgrid.operators.skew import spread
 
 BROADCAST_BYTES = 32 << 20
-MERGE_SALTS = 256
+WRAPPERS_PER_MERGE = 256
 PAGES_PER_SALT = 2_000
-SALTED_HOSTS = 100_000
-_CHUNKS_PER_WRAPPER = 4
+SALTED_TEMPLATES = 100_000
 _WRAPPERS_AT_ONCE = 128
-_SIGNED = "page_id long, url string, host string, html string, signature string"
-_PARTIAL = pa.schema({"host": pa.string(), "template": pa.string(), "wrapper": pa.binary()})
-_WRAPPERS = pa.schema([*_PARTIAL, ("pages", pa.int64()), ("expression", pa.string())])
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """Per `host` and `template`: the `wrapper`, the number of `pages` that it has seen, and a readable `expression`.
+def infer_wrappers(pages: DataFrame, per_merge: int = WRAPPERS_PER_MERGE) -> DataFrame:
+    """Per `template`: the `wrapper`, the number of `pages` that it has seen, and a readable `expression`.
 
-    A page takes the row whose `template` is the longest beginning of its signature. Every host has an empty one.
+    A template is a host and the boxes around the headline. One with a single page has no row.
     """
-    wrappers = pages.select(_host(), _html()).transform(map_batches, _infer, from_arrow_schema(_PARTIAL))
-    for salts, step, schema in ((MERGE_SALTS, _merge, _PARTIAL), (1, _group, _WRAPPERS)):
-        salted = wrappers.withColumn("salt", F.spark_partition_id() % salts)
-        gathered = salted.repartition("host", "salt").sortWithinPartitions("host", "template", "wrapper")
-        wrappers = map_batches(gathered, step, from_arrow_schema(schema))
-    return wrappers
+    wrappers = _inferred(_parsed(pages), per_merge)
+    return map_batches(wrappers, _spell, "template string, wrapper string, pages long, expression string")
 
 
 def extract_main_text(
@@ -50,51 +43,40 @@ def extract_main_text(
     """For every row of `page_id`, `url` and `html`, the article as `text` with one line per block, and its `n_chars`.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left out. `wrappers` may
-    come from an earlier crawl; by default they are inferred from these pages. A page whose host has none is its own.
+    come from an earlier crawl; by default they are inferred from these pages. A page that has none is its own.
 
     Null or empty html, and a page without an article, give an empty text. Broken markup is read as far as it goes, and
-    long pages are read whole. Pages without a readable url share one host. Of two equally likely bodies the first is
-    taken. Repeated rows and null ids are returned as they are, other columns are ignored, and an empty table gives an
-    empty result.
+    long or deep pages are read whole. Pages without a readable url share one host. Of two equally likely bodies the
+    first is taken. Repeated rows and null ids are returned as they are, other columns are ignored, and an empty table
+    gives an empty result.
     """
-    inferred = infer_wrappers(pages) if wrappers is None else wrappers
-    template = F.col("template") if "template" in inferred.columns else F.lit("")
-    known = stored(inferred.select(_key(template), F.length(template).alias("detail"), "wrapper"))
-    sizes = dict(known.groupBy("detail").agg(F.sum(F.length("wrapper") + F.octet_length("host"))).collect())
-    hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), _html())
-    # A signature costs a parse, and tells nothing while every host has a single wrapper.
-    signed = map_batches(hosted, _sign, _SIGNED) if any(sizes) else hosted.withColumn("signature", F.lit(""))
-    matched = signed.withColumns({"site": F.col("host"), "wrapper": F.lit(None).cast("binary")})
-    for detail, size in sorted(sizes.items(), reverse=True):
-        level = known.where(F.col("detail") == detail).drop("detail")
-        keyed = matched.withColumnRenamed("wrapper", "closer")
-        keyed = keyed.withColumn("host", _key(F.substring("signature", 1, detail), "site"))
-        if size <= max_broadcast_bytes:
-            joined = keyed.join(F.broadcast(level), "host", "left")
-        else:
-            joined = salted_wrapper_join(keyed, level)
-        matched = joined.withColumn("wrapper", F.coalesce("closer", "wrapper")).drop("closer")
-    matched = matched.select("page_id", "url", "html", "wrapper")
+    parsed = _parsed(pages)
+    known = stored((_inferred(parsed) if wrappers is None else wrappers).select("template", "wrapper"))
+    (n_bytes,) = known.agg(F.sum(F.octet_length("wrapper") + F.octet_length("template"))).first()
+    if (n_bytes or 0) <= max_broadcast_bytes:
+        matched = parsed.join(F.broadcast(known), "template", "left")
+    else:
+        matched = salted_wrapper_join(parsed, known)
     texts = map_batches(matched, _extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def salted_wrapper_join(pages: DataFrame, wrappers: DataFrame, pages_per_salt: int = PAGES_PER_SALT) -> DataFrame:
-    """Give each page the `wrapper` of its `host`, or null, in a shuffle that shares a large host among tasks.
+    """Give each page the `wrapper` of its `template`, or null, in a shuffle that shares a large one among tasks.
 
-    A host's wrapper is repeated once per `pages_per_salt` pages. Only the `SALTED_HOSTS` largest are listed, which
-    bounds the broadcast; any other holds less than that fraction of the pages, and is joined in one piece.
+    A wrapper is repeated once per `pages_per_salt` pages. Only the `SALTED_TEMPLATES` largest are listed, which bounds
+    the broadcast; any other holds less than that fraction of the pages, and is joined in one piece.
     """
-    key = F.xxhash64("host").alias("key")
+    key = F.xxhash64("template").alias("key")
     sizes = pages.groupBy(key).agg(F.ceil(F.count("*") / pages_per_salt).alias("salts"))
-    large = F.broadcast(stored(sizes.where("salts > 1").orderBy(F.desc("salts"), "key").limit(SALTED_HOSTS)))
+    large = F.broadcast(stored(sizes.where("salts > 1").orderBy(F.desc("salts"), "key").limit(SALTED_TEMPLATES)))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         sized = side.select("*", key).join(large, "key", "left").fillna(1, "salts")
         return sized.selectExpr(*side.columns, f"{salt} AS salt")
 
     copies = salted(wrappers, "explode(sequence(0L, salts - 1))").hint("merge")
-    return salted(pages, "pmod(xxhash64(page_id, url), salts)").join(copies, ["host", "salt"], "left").drop("salt")
+    return salted(pages, "pmod(xxhash64(page_id, url), salts)").join(copies, ["template", "salt"], "left").drop("salt")
 
 
 def _host() -> Column:
@@ -102,70 +84,65 @@ def _host() -> Column:
     return F.coalesce(host, F.lit("")).alias("host")
 
 
-def _key(template: Column, host: str = "host") -> Column:
-    """A template of a host is joined like a host of its own."""
-    return F.concat(host, F.lit("/"), template).alias("host")
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each page's `template`, its `own` wrapper, and the `blocks` that fill that."""
+    html = F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
+    hosted = pages.select(F.col("page_id").cast("long"), "url", _host(), html)
+    return stored(map_batches(hosted, _parse, "page_id long, url string, template string, own string, blocks string"))
+
+
+def _inferred(parsed: DataFrame, per_merge: int = WRAPPERS_PER_MERGE) -> DataFrame:
+    """Deal a template's pages into `share`s, and merge each share and then neighbouring ones until one is left."""
+    sizes = parsed.groupBy("template").agg(F.ceil(F.count("*") / per_merge).alias("shares"))
+    large = stored(sizes.where("shares > 1"))
+    wrappers = (
+        parsed.selectExpr("template", "own AS wrapper", "xxhash64(page_id, url, own) AS turn")
+        .join(broadcast_within(large, SALTED_TEMPLATES), "template", "left")
+        .selectExpr("template", "wrapper", "turn", "pmod(turn, coalesce(shares, 1)) AS share")
+    )
+    last_share = (large.agg(F.max("shares")).first()[0] or 1) - 1
+    while True:
+        ordered = spread(wrappers, "template", "share").sortWithinPartitions("template", "share", "turn")
+        merged = map_batches(ordered, _merge, "template string, share long, wrapper string, pages long")
+        if not last_share:
+            return merged.where("pages > 1").drop("share")
+        wrappers = merged.selectExpr("template", "wrapper", "share AS turn", f"share div {per_merge} AS share")
+        last_share //= per_merge
+
+
+def _parse(batches: Batches) -> Batches:
+    def fields(host: str, html: str) -> tuple[str, str, str]:
+        page = page_wrapper(html)
+        return f"{host}/{template_of(page)}", dumps(page), dump_blocks(page)
 
-
-def _html() -> Column:
-    return F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html")
-
-
-def _infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def by_signature() -> Iterator[tuple[str, str, Term]]:
-        for some in batched(chunks(batches, "html"), _CHUNKS_PER_WRAPPER):
-            for host, rows in groupby(pa.Table.from_batches(some).sort_by("host").to_pylist(), itemgetter("host")):
-                wrappers: dict[str, Term] = {}
-                for page in (page_wrapper(row["html"]) for row in rows):
-                    if (wrapper := wrappers.setdefault(signature(page), page)) is not page:
-                        generalise(wrapper, page)
-                yield from ((host, template, wrapper) for template, wrapper in wrappers.items())
-
-    return _partial_batches(by_signature())
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _partial_batches(_generalised(batches))
-
-
-def _group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for host, entries in groupby(_generalised(batches), itemgetter(0)):
-            for templates, wrapper in host_groups(entry[1:] for entry in entries):
-                fields = dumps(wrapper), wrapper.pages, expression(wrapper)
-                yield from ((host, template, *fields) for template in templates)
-
-    return _batches(rows(), _WRAPPERS)
-
-
-def _generalised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Term]]:
-    """Align the consecutive wrappers of each host and signature one after another."""
-    rows = (row for chunk in chunks(batches, "wrapper") for row in chunk.to_pylist())
-    for (host, template), alike in groupby(rows, itemgetter("host", "template")):
-        wrapper = loads(next(alike)["wrapper"])
-        for other in alike:
-            generalise(wrapper, loads(other["wrapper"]))
-        yield host, template, wrapper
+    for chunk in chunks(batches, "html"):
+        columns = map(list, zip(*map(fields, chunk["host"].to_pylist(), chunk["html"].to_pylist())))
+        names = ["page_id", "url", "template", "own", "blocks"]
+        yield pa.record_batch([chunk["page_id"], chunk["url"], *columns], names)
 
 
-def _partial_batches(entries: Iterator[tuple[str, str, Term]]) -> Iterator[pa.RecordBatch]:
-    return _batches(((host, template, dumps(wrapper)) for host, template, wrapper in entries), _PARTIAL)
+def _merge(batches: Batches) -> Batches:
+    """Align the consecutive wrappers of each template and share one after another."""
 
+    def generalised() -> Iterator[dict]:
+        rows = (row for chunk in chunks(batches, "wrapper") for row in chunk.to_pylist())
+        for (template, share), alike in groupby(rows, itemgetter("template", "share")):
+            wrapper = loads(next(alike)["wrapper"])
+            for other in alike:
+                generalise(wrapper, loads(other["wrapper"]))
+            yield {"template": template, "share": share, "wrapper": dumps(wrapper), "pages": wrapper.pages}
 
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for some in batched(rows, _WRAPPERS_AT_ONCE):
-        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+    return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(generalised(), _WRAPPERS_AT_ONCE))
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "html"):
-        signatures = [signature(page_wrapper(page)) for page in chunk["html"].to_pylist()]
-        yield chunk.append_column("signature", pa.array(signatures))
+def _spell(batches: Batches) -> Batches:
+    for chunk in chunks(batches, "wrapper"):
+        yield chunk.append_column("expression", pa.array(map(expression, map(loads, chunk["wrapper"].to_pylist()))))
 
 
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Batches) -> Batches:
     load = lru_cache(_WRAPPERS_AT_ONCE)(loads)
-    for chunk in chunks(batches, "html"):
-        pages = zip(chunk["html"].to_pylist(), chunk["wrapper"].to_pylist())
-        texts = ["\n".join(article_blocks(page, wrapper and load(wrapper))) for page, wrapper in pages]
+    for chunk in chunks(batches, "blocks"):
+        pages = zip(*(chunk[name].to_pylist() for name in ("own", "blocks", "wrapper")))
+        texts = ["\n".join(article_blocks(loads(own, blocks), known and load(known))) for own, blocks, known in pages]
         yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})

@@ -11,13 +11,15 @@ from collections.abc import Iterator
 from itertools import batched
 from typing import NamedTuple
 
-ARTICLE, FURNITURE, PLAIN = "article", "furniture", ""
+# What its markup says of an element. A suspect has a name that may mean furniture, and its wrapper must decide.
+ARTICLE, FURNITURE, SUSPECT, PLAIN = "article", "furniture", "suspect", ""
 
 # Groups of HTML elements, and the open elements that a start tag ends. Any other block ends just a paragraph.
 BLOCKS = frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table td th tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = "script|style|title|textarea|noscript|template|iframe|select|button|svg"
 IMPLIED_ENDS = {
@@ -29,15 +31,23 @@ IMPLIED_ENDS = {
     "tr": ("p", "td", "th", "tr"),
 }
 
-# The tags, and the words in classes, ids and roles, by which authors mark an article and what surrounds it.
-# A name with a qualifier, like "has-sidebar", marks neither.
+# The tags, and the words in classes, ids and roles, by which authors mark an article and what surrounds it. A name
+# marks furniture only if all its words are known, like "cookie-bar"; "market-share" makes a suspect. A name with a
+# qualifier, like "has-sidebar", says nothing.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright crumbs discussion disqus foot footer gdpr
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popular popup promo rail recommended
-    related replies reply respond responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar
-    topbar trending widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
+    crumbs disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    related replies reply respond share sharing sidebar signup sponsor sponsored subscribe toolbar topbar
+    widget""".split()
+)
+DOUBTFUL_WORDS = frozenset(
+    "advertising alert discussion foot popular rail recommended responses side social trending".split()
+)
+LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container form global inner left links list outer page panel posts
+    primary right secondary section site slot stories text top wrap wrapper""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -93,21 +103,26 @@ def tokens(page: str) -> Iterator[Start | Text | None]:
 
 
 def _blocks(page: str) -> Iterator[tuple[str, int, str, str, str]]:
-    """Each block's text and its characters in links, and the tag after it: its slash, name and attributes."""
+    """Each block's text and its characters in links, and the tag after it: its slash, name and attributes.
+
+    A custom element is inline, unless its name gives it a role and it does not interrupt a text.
+    """
     # Splitting gives each stretch of text followed by the four groups of the markup after it.
     pieces = [*_MARKUP.split(page), None, "", "br", ""]
-    parts, link_chars, in_link, muted_tag, muted_depth = [], 0, False, None, 0
+    parts, link_chars, in_link, muted_tag, muted_depth, breaks = [], 0, False, None, 0, {*BLOCKS, "br", "hr"}
     for text, _, is_end, tag, attributes in batched(pieces, 5):
         if text and not muted_depth:
             parts.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             link_chars += len(text) * in_link
         tag = tag.lower() if tag else ""
-        if tag in BLOCKS or tag in ("br", "hr") or "-" in tag:
+        if "-" in tag and not is_end and not any(map(str.strip, parts)) and _name_role(tag) in (ARTICLE, FURNITURE):
+            breaks.add(tag)
+        if tag in breaks:
             yield parts and _collapsed("".join(parts)), link_chars, is_end, tag, attributes
             parts, link_chars, muted_depth, in_link = [], 0, 0, in_link and not is_end
         elif muted_depth:
             muted_depth += (tag == muted_tag) * (-1 if is_end else 1)
-        elif attributes and tag not in _NEVER_MUTED and _start(tag, attributes, in_article=True).role == FURNITURE:
+        elif tag not in _NEVER_MUTED and _is_muted(_attributes(attributes or "")):
             muted_tag, muted_depth = tag, 1
         elif tag == "a":
             in_link = not is_end
@@ -118,22 +133,47 @@ def _collapsed(text: str) -> str:
     return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """The attributes of a tag, if any of them can matter."""
+    found = _ATTRIBUTE.findall(text) if text and _TELLING_ATTRIBUTES.search(text) else []
+    return {name.lower(): "".join(values) for name, *values in found}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
+def _is_muted(attributes: dict[str, str]) -> bool:
+    """Inline elements are words of a sentence, whatever their class, unless they are hidden or plainly an advert."""
+    classes = attributes.get("class", "").lower().split()
+    return bool(attributes) and (_is_hidden(attributes) or not ADVERT_WORDS.isdisjoint(classes))
+
+
+def _words(name: str) -> set[str]:
+    words = {word.lower() for word in _NAME_WORDS.findall(name)}
+    return set() if words & QUALIFIERS or _GENERATED_NAME.search(name) else words
+
+
+def _name_role(name: str, is_anchor: bool = False) -> str:
+    """An anchor inside an article is named after its subject, like "advertising", so it proves little."""
+    words = _words(name)
+    if not words & FURNITURE_WORDS:
+        return SUSPECT if words & DOUBTFUL_WORDS else ARTICLE if words & ARTICLE_WORDS else PLAIN
+    is_plain = bool(words & ADVERT_WORDS) or not words - FURNITURE_WORDS - DOUBTFUL_WORDS - LAYOUT_WORDS - ARTICLE_WORDS
+    return FURNITURE if is_plain and (not is_anchor or "comments" in words) else SUSPECT
+
+
 def _start(tag: str, attribute_text: str, in_article: bool) -> Start:
-    if tag not in _TELLING_TAGS and not _TELLING_ATTRIBUTES.search(attribute_text):
+    attributes = _attributes(attribute_text)
+    if not attributes and tag not in _TELLING_TAGS and "-" not in tag:
         return Start(tag, tag, PLAIN)
-    attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-    names = [
-        name for attribute in ("class", "id", "role", "itemprop") for name in attributes.get(attribute, "").split()
-    ]
-    words = {tag}
-    for name in names:
-        found = [word.lower() for word in _NAME_WORDS.findall(name)]
-        if QUALIFIERS.isdisjoint(found) and not _GENERATED_NAME.search(name):
-            words.update(found)
-    is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
+    # Outside boxes an id is only the target of a link, and differs from page to page.
+    anchor = attributes.pop("id", "") if tag in HEADINGS or (in_article and tag != "div") else ""
+    names = [name for key in ("class", "id", "role", "itemprop") for name in attributes.get(key, "").split()]
+    roles = {*map(_name_role, [tag, *names]), _name_role(anchor, is_anchor=True) if tag not in HEADINGS else PLAIN}
+    words = set().union(*map(_words, [tag, *names]))
     is_site_header = "header" in words and not in_article and not words & (ARTICLE_WORDS - {"main"})
-    if is_hidden or is_site_header or tag in FURNITURE_TAGS or words & FURNITURE_WORDS:
-        role = FURNITURE
-    else:
-        role = ARTICLE if words & ARTICLE_WORDS else PLAIN
-    return Start(tag, f"{tag}.{re.sub(r'[0-9]{3,}|(?<=[-_])[0-9]+', '', names[0])[:40]}" if names else tag, role)
+    if _is_hidden(attributes) or is_site_header or tag in FURNITURE_TAGS:
+        roles.add(FURNITURE)
+    role = next(role for role in (FURNITURE, ARTICLE, SUSPECT, PLAIN) if role in roles)
+    return Start(tag, f"{tag}.{re.sub(r'[0-9]{3,}|(?<=[-_])[0-9]+', '', names[0])}" if names else tag, role)

@@ -9,8 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termgrid.llm import html_extraction, queries, wrappers
-from termgrid.llm.article_slots import article_blocks
+from termgrid.llm import article_slots, html_extraction, queries, wrappers
+from termgrid.llm.steps import stored
 from termgrid.session import configured
 from tests.builders import read_rows
 from tests.llm.samples import prose, table, with_clashing
@@ -64,6 +64,10 @@ def site_page(layout, seed):
     return page, "\n".join([title, *(words for _, words in body + rest)])
 
 
+def article_blocks(page, wrapper):
+    return article_slots.article_blocks(wrappers.page_wrapper(page), wrapper)
+
+
 def infer(*pages):
     wrapper = wrappers.page_wrapper(pages[0])
     for page in pages[1:]:
@@ -82,16 +86,63 @@ def test_mismatches_become_slots_and_optional_and_repeated_groups():
     )
 
 
-def test_a_wrapper_stays_small_however_unlike_the_pages_are(spark):
-    pages = [f"<div class={prose(n, 3).replace(' ', '')}><p>{prose(n, 9)}</p></div>" for n in range(1500)]
+@pytest.mark.parametrize("shape", ["<div class={0}><p>{1}</p></div>", "<main><p>{1}</p></main><aside class={0}>{0}"])
+def test_a_class_name_per_page_neither_grows_a_wrapper_nor_gathers_the_host(spark, shape):
+    pages = [shape.format(prose(n, 6).replace(" ", ""), prose(n, 9)) for n in range(1500)]
     host = table(spark, "pages", [(n, "https://unlike.example", page) for n, page in enumerate(pages)])
-    inferred = html_extraction.infer_wrappers(host)
-    for wrapper in {bytes(row.wrapper) for row in inferred.collect()}:
-        assert sum(1 for _ in wrappers.loads(wrapper).walk()) <= wrappers.MAX_TERMS
+    inferred = stored(html_extraction.infer_wrappers(host))
+    assert [(row.pages, len(row.wrapper) < 2000) for row in inferred.collect()] == [(1500, True)] * ("aside" in shape)
     texts = {row.page_id: row.text for row in html_extraction.extract_main_text(host, inferred).collect()}
     assert texts == {n: prose(n, 9) for n in range(1500)}
 
 
+def test_wrappers_do_not_depend_on_the_partitioning(spark):
+    rows = [(n, "https://mixed.example", site_page(layout, n)[0]) for n, layout in enumerate([*LAYOUTS] * 40)]
+    pages = table(spark, "pages", rows)
+    first, second = (
+        sorted(html_extraction.infer_wrappers(dealt, per_merge=4).collect())
+        for dealt in (pages.coalesce(1), pages.repartition(7).sortWithinPartitions("html"))
+    )
+    assert first == second and sum(row.pages for row in first) == len(rows)
+
+
+# Content that looks like furniture, and its blocks. Each {} is a text that differs from page to page.
+LOOKALIKES = [
+    ("<section id=side-effects><h2>Side effects</h2><p>{}</p></section>", "Side effects\n{}"),
+    ("<section id=related-work><p>{}</p></section><div id=market-share>{}</div>", "{}\n{}"),
+    ("<section id=advertising><h2 id=cookies>Cookies</h2><p>{}</p></section>", "Cookies\n{}"),
+    ("<pre>x = 1 <span class=hljs-comment># {}</span> <i class='token comment'>{}</i></pre>", "x = 1 # {} {}"),
+    ("<p>See <a class=related-link href=x>{}</a> for {}</p>", "See {} for {}"),
+    ("<p>Since <relative-time>{}</relative-time> and {}</p>", "Since {} and {}"),
+    ("<h2>Sources</h2><ul><li><a href=a>{}</a><li><a href=b>{}</a></ul>", "Sources\n{}\n{}"),
+    ("<h2>Ingredients</h2><ul><li>Salt<li>{}</ul><h2>Method</h2><p>{}</p>", "Ingredients\nSalt\n{}\nMethod\n{}"),
+    ("".join(f"<div class=step><div>Step {n}</div><p>{{}}</p></div>" for n in "12"), "Step 1\n{}\nStep 2\n{}"),
+    ("<div class=steps><div class=s><b>1.</b><p>{}</div><div class=s><b>2.</b><p>{}</div></div>", "1.\n{}\n2.\n{}"),
+]
+HOLDERS = ["<article>{}</article>", "<article class='post comments-open'>{}</article>", "<div class=entry>{}</div>"]
+
+
+@pytest.mark.parametrize("n_pages", [1, 2, 3, 40])
+@pytest.mark.parametrize(("content", "blocks"), LOOKALIKES, ids=range(len(LOOKALIKES)))
+def test_content_that_looks_like_furniture_stays_however_many_pages_the_host_has(content, blocks, n_pages):
+    def lookalike(seed, holder, depth):
+        title, intro, remark, *texts = (prose(100 * seed + n, 25) for n in range(5))
+        article = holder.format(f"<h1>{title}</h1><p>{intro}</p>{content.format(*texts)}")
+        page = f"{'<div>' * depth}<nav>Home</nav>{article}<div class=comments><p>{remark}</p></div><footer>Bye</footer>"
+        return page, f"{title}\n{intro}\n{blocks.format(*texts)}"
+
+    for holder, depth in zip(HOLDERS * 2, [0, 0, 0, 60, 1100, 60]):
+        pages, articles = zip(*(lookalike(seed, holder, depth) for seed in range(n_pages)))
+        wrapper = infer(*pages)
+        assert tuple("\n".join(article_blocks(page, wrapper)) for page in pages[:3]) == articles[:3]
+
+
+def test_the_wrapper_decides_what_a_doubtful_name_holds():
+    boxes = "<div class=share-price>{}</div><div class=share-this>Pass it on</div>"
+    pages = [f"<article><p>{prose(n, 30)}</p>{boxes.format(prose(n + 9, 8))}</article>" for n in range(2)]
+    assert article_blocks(pages[0], infer(*pages)) == [prose(0, 30), prose(9, 8)]
+
+
 def link_boxes(seed, count):
     return "".join(f"<div class=box{seed}x{n % 50}x{n // 50}><a href=/>{prose(n, 2)}</a></div>" for n in range(count))
 
@@ -109,7 +160,7 @@ def test_a_template_gives_the_same_text_alone_and_in_a_host_of_many_terms(spark)
         for count in (20, 40):
             own = [site_page(layout, seed) for seed in range(count)]
             hosts |= {f"{layout}-{count}-alone": own, f"{layout}-{count}-large": own + common}
-    menu = f"<nav>{link_boxes(0, wrappers.MAX_TERMS)}</nav>"
+    menu = f"<nav>{link_boxes(0, 600)}</nav>"
     hosts["long-menu"] = [(menu + page, article) for page, article in hosts["opaque-40-alone"]]
     cases = [(f"https://{host}.example", *case) for host, pages in hosts.items() for case in pages]
     pages = table(spark, "pages", [(n, url, page) for n, (url, page, _) in enumerate(cases)])
@@ -184,11 +235,11 @@ def test_hosts_with_several_templates_and_odd_rows(spark, max_broadcast_bytes):
 
 
 def test_a_large_host_meets_its_wrapper_in_many_tasks(spark):
-    pages = spark.range(4000).selectExpr("id AS page_id", "'' AS url", "if(id < 3000, 'large', string(id)) AS host")
-    known = spark.sql("SELECT host, binary(host) AS wrapper FROM VALUES ('large'), ('3000'), ('gone') AS hosts(host)")
+    pages = spark.range(4000).selectExpr("id AS page_id", "'' AS url", "if(id < 3000, 'large', string(id)) AS template")
+    known = spark.sql("SELECT col1 AS template, col1 AS wrapper FROM VALUES ('large'), ('3000'), ('gone')")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = html_extraction.salted_wrapper_join(pages, known, pages_per_salt=50)
-        rows = joined.selectExpr("page_id", "string(wrapper) AS wrapper", "spark_partition_id() AS task").collect()
+        rows = joined.selectExpr("page_id", "wrapper", "spark_partition_id() AS task").collect()
     assert [row[:2] for row in sorted(rows)] == list(enumerate(["large"] * 3000 + ["3000"] + [None] * 999))
     assert max(Counter(row.task for row in rows).values()) < 1000
 
