@@ -10,7 +10,7 @@ is shared, which rules out most candidates before they are verified.
 """
 
 import math
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +20,16 @@ from termgrid.llm.shingles import ShingleSets, shingle_sets
 from termgrid.llm.steps import STEP_SETTINGS, stored, with_ids, without_ids
 from termgrid.operators.graph import connected_components
 from termgrid.operators.skew import join_summary, tiled_join
-from termgrid.session import configured
+from termgrid.session import configured, shuffle_partitions
 
 # A subset is a row that is stored and shuffled, whereas a step along a list is one comparison inside a join.
 STEPS_PER_SUBSET = 100
 _SIZE_CLASSES_PER_DOUBLING = 4
 
+# A round tries each crowded set against this many neighbours. Rounds end when one leaves this share of the groups.
+_NEIGHBOURS = 8
+_STALLED = 0.9
+
 
 class Similarity(NamedTuple):
     """Sets of `shingle_words` consecutive words link if they have `percent` of their union in common.
@@ -49,22 +53,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     that share an id must be copies, and each is returned. A similarity exactly at the threshold links. Long texts are
     compared whole, other columns are ignored, and an empty table gives an empty result.
 
-    The components are exact, yet a large group of copies or near copies is never expanded into its pairs: equal sets
-    are one set, the members of a crowded list are first tried against a single one of them, and the join skips pairs
-    that are already connected.
+    A document that is not alone in its component also has a `linked_id` that it links with directly, and their
+    `jaccard` similarity. That is the closest partner that the join came across; `link_counts` counts them all.
+
+    The components are exact, yet a large group of copies or near copies is not expanded into its pairs. Equal sets are
+    one set. The members of crowded lists are first tried against a few likely partners, in rounds, for as long as that
+    connects them. The join proper then compares only sets that are still in different groups.
     """
     corpus = shingle_sets(docs, similarity.shingle_words, similarity.percent)
-    postings = _prefix_postings(corpus, similarity)
-    spokes = _verified(_hub_pairs(postings, similarity), corpus.sets, similarity)
-    groups = stored(_components(corpus, spokes).toDF("set_id", "group"))
-    links = _verified(_candidates(postings, groups, similarity), corpus.sets, similarity)
-    edges = links.select("a", "b").union(groups)
-    labelled = stored(corpus.members.join(_components(corpus, edges).toDF("set_id", "label"), "set_id"))
-    least = labelled.groupBy("label").agg(F.min("doc_id").alias("least"))
-    components = join_summary(labelled, least, "label").select("doc_id", "least")
-    return corpus.sizes.join(components, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+    links, classes = _connect(corpus, similarity)
+    copies = corpus.members.where("doc_id != set_id").selectExpr("doc_id AS a", "set_id AS b", "1D AS jaccard")
+    closest = (
+        copies.union(links.select(copies.columns))
+        .selectExpr("stack(2, a, b, b, a) AS (doc_id, linked_id)", "jaccard")
+        .groupBy("doc_id")
+        .agg(F.expr("min(struct(-jaccard, linked_id)).linked_id AS linked_id"), F.max("jaccard").alias("jaccard"))
     )
+    return classes.join(closest, "doc_id", "left")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -76,7 +81,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     """
     corpus = shingle_sets(docs, similarity.shingle_words, similarity.percent)
     apart = corpus.members.where("doc_id = set_id").toDF("set_id", "group")
-    candidates = _candidates(_prefix_postings(corpus, similarity), apart, similarity)
+    candidates = _candidates(_contested(_prefix_postings(corpus, similarity), apart), similarity)
     return stored(_verified(candidates, corpus.sets, similarity)), corpus.members
 
 
@@ -102,8 +107,9 @@ def link_counts(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component, that with the least `doc_id`, with all its columns. Rows without an id all stay."""
-    classes = near_duplicate_classes(docs, similarity).dropna().groupBy("doc_id", "component_id").count()
-    surplus = stored(classes.where("doc_id != component_id OR count > 1"))
+    _, classes = _connect(shingle_sets(docs, similarity.shingle_words, similarity.percent), similarity)
+    rows = classes.dropna().groupBy("doc_id", "component_id").count()
+    surplus = stored(rows.where("doc_id != component_id OR count > 1"))
     single = without_ids(docs, surplus)
     repeated = surplus.where("doc_id = component_id")
     return single if repeated.isEmpty() else single.union(with_ids(docs, repeated).dropDuplicates(["doc_id"]))
@@ -122,6 +128,72 @@ def cheapest_boundary(postings: DataFrame, subset_size: int) -> int:
     return min(zip(accumulate(extra_costs), sizes))[1]
 
 
+def _connect(corpus: ShingleSets, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Enough links between sets to connect every component, and each row's `component_id`."""
+    postings = _prefix_postings(corpus, similarity)
+    links = edges = stored(_verified(_hub_pairs(postings, similarity), corpus.sets, similarity))
+    groups_before = math.inf
+    for seed in count():
+        groups = stored(_components(corpus, edges).toDF("set_id", "group"))
+        contested = _contested(postings, groups)
+        crowd = _crowded_sets(contested, similarity, seed)
+        n_sets, n_pairs, groups_left = _crowding(crowd)
+        if n_pairs <= 2 * _NEIGHBOURS * n_sets or groups_left > _STALLED * groups_before:
+            break
+        found = stored(_verified(_neighbour_pairs(stored(crowd), similarity), corpus.sets, similarity))
+        links, edges, groups_before = links.union(found), found.select("a", "b").union(groups), groups_left
+
+    found = stored(_verified(_candidates(contested, similarity), corpus.sets, similarity))
+    labels = _components(corpus, found.select("a", "b").union(groups)).toDF("set_id", "label")
+    labelled = stored(corpus.members.join(labels, "set_id"))
+    least = labelled.groupBy("label").agg(F.min("doc_id").alias("least"))
+    components = join_summary(labelled, least, "label").select("doc_id", "least")
+    return links.union(found), corpus.sizes.join(components, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
+    )
+
+
+def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of the lists that still hold several groups."""
+    grouped = postings.select("set_id", "size", "shingle", "remaining", "length").join(groups, "set_id")
+    return stored(_with_rivals(grouped, "shingle"))
+
+
+def _crowded_sets(contested: DataFrame, similarity: Similarity, seed: int) -> DataFrame:
+    """The sets in crowded lists, with the `rivals` that the join would give them, and a `key` that similar sets share.
+
+    The key lists a set's crowded shingles in a random order, so sets that sort side by side agree on the first of them.
+    """
+    return (
+        contested.where(f"length >= {similarity.crowded}")
+        .where(_can_link("remaining", "size", "least_size", similarity))
+        .groupBy("set_id", "size", "group")
+        .agg(
+            F.expr("max(if(in_largest, 0, rivals)) AS rivals"),
+            F.expr(f"slice(sort_array(collect_list(hash({seed}, shingle))), 1, 64) AS key"),
+        )
+    )
+
+
+def _crowding(crowd: DataFrame) -> tuple[int, int, int]:
+    """The number of crowded sets, about how many pairs the join would verify, and their groups weighted by rivals."""
+    groups = crowd.groupBy("group").agg(F.count("*"), F.sum("rivals"), F.max("rivals"))
+    return groups.drop("group").groupBy().sum().fillna(0).first()
+
+
+def _neighbour_pairs(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set with the next few in order of key, if they are of another group and of a size that can link."""
+    ranged = crowd.repartitionByRange(shuffle_partitions(crowd.sparkSession), "key", "set_id")
+    following = Window.partitionBy("range").orderBy("key", "set_id").rowsBetween(1, _NEIGHBOURS)
+    return (
+        stored(ranged.withColumn("range", F.spark_partition_id()))
+        .withColumn("neighbours", F.collect_list(F.struct("set_id", "size", "group")).over(following))
+        .withColumn("other", F.explode("neighbours"))
+        .where(F.expr("group != other.group") & _can_link("least(size, other.size)", "size", "other.size", similarity))
+        .selectExpr("set_id AS a", "other.set_id AS b")
+    )
+
+
 def _prefix_postings(corpus: ShingleSets, similarity: Similarity) -> DataFrame:
     """The inverted lists of the prefix shingles that several sets have, each with its `length` and its `hub`.
 
@@ -195,10 +267,9 @@ def _signatures(postings: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _candidates(postings: DataFrame, groups: DataFrame, similarity: Similarity) -> DataFrame:
+def _candidates(contested: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of sets of different groups that may link. The larger set `a` finds the smaller set `b`."""
-    grouped = postings.select("set_id", "size", "shingle", "remaining").join(groups, "set_id")
-    signatures = _signatures(stored(_with_rivals(grouped, "shingle")), similarity)
+    signatures = _signatures(contested, similarity)
     entries = stored(_with_rivals(signatures, "signature").where(_can_link("reach", "size", "least_size", similarity)))
     # A list is split into its largest group and the rest, and the largest group looks only at the rest.
     probes = entries.where("probes").selectExpr(

@@ -2,11 +2,13 @@ from collections import Counter
 from functools import partial
 from itertools import combinations
 from random import Random
+from threading import get_ident
 
 import pytest
 
 from termgrid.llm import jaccard_join, queries
 from termgrid.llm.jaccard_join import Similarity
+from termgrid.sources.scratch import materialise_counting
 from tests.llm.samples import ODD_TEXTS, doc, documents, prose, side_by_side, sql_rows, table, with_clashing, words_of
 
 VARIANTS = {
@@ -42,14 +44,26 @@ def shingles(text, length):
     return frozenset(tuple(words[start : start + length]) for start in range(max(len(words) - length, 0) + bool(words)))
 
 
-def all_links(similarity):
-    sets = [shingles(text, similarity.shingle_words) for text in TEXTS]
-    pairs = combinations([n for n, members in enumerate(sets) if members], 2)
+def all_links(similarity, texts=TEXTS):
+    sets = [shingles(text, similarity.shingle_words) for text in texts]
+    bits = {shingle: 1 << bit for bit, shingle in enumerate(frozenset().union(*sets))}
+    masks = [(n, sum(map(bits.get, members))) for n, members in enumerate(sets) if members]
     return sets, [
-        (a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])
+        (a, b)
+        for (a, first), (b, second) in combinations(masks, 2)
+        if 100 * (first & second).bit_count() >= similarity.percent * (first | second).bit_count()
     ]
 
 
+def classes_of(sets, links):
+    least = list(range(len(sets)))
+    for a, b in links:
+        if least[a] != least[b]:
+            lower, higher = sorted((least[a], least[b]))
+            least = [lower if label == higher else label for label in least]
+    return [(n, len(members), least[n]) for n, members in enumerate(sets)]
+
+
 @pytest.fixture(scope="module")
 def runs(spark, sample_dir):
     docs = with_clashing(documents(spark, TEXTS), "n_shingles component_id set_id shingles size count")
@@ -76,11 +90,13 @@ def runs(spark, sample_dir):
 @pytest.mark.parametrize("variant", VARIANTS)
 def test_components_equal_those_of_comparing_all_pairs(runs, variant):
     sets, links = all_links(VARIANTS[variant])
-    reach = [{n} for n in range(len(TEXTS))]
-    for a, b in links:
-        merged = reach[a] | reach[b]
-        reach = [merged if n in merged else own for n, own in enumerate(reach)]
-    assert sorted(runs[variant].result()) == [(n, len(sets[n]), min(reach[n])) for n in range(len(TEXTS))]
+    rows = sorted(runs[variant].result())
+    assert [row[:3] for row in rows] == classes_of(sets, links)
+    linked = [row for row in rows if row.linked_id is not None]
+    assert {row.doc_id for row in linked} == {n for link in links for n in link}
+    for doc_id, *_, linked_id, jaccard in linked:
+        own, other = sets[doc_id], sets[linked_id]
+        assert tuple(sorted((doc_id, linked_id))) in links and jaccard == len(own & other) / len(own | other)
 
 
 def test_pairs_hold_every_link_between_different_sets(runs):
@@ -101,7 +117,7 @@ def test_link_counts_of_long_texts_repeated_rows_and_null_ids(runs):
 
 
 def test_the_sample_matches_its_statement(runs, sample_dir):
-    assert sorted(runs["sample"].result()) == sql_rows(sample_dir, "near_duplicate_classes")
+    assert sorted(row[:3] for row in runs["sample"].result()) == sql_rows(sample_dir, "near_duplicate_classes")
 
 
 def test_long_texts_repeated_rows_and_null_ids(runs):
@@ -138,3 +154,27 @@ def test_a_large_group_is_not_expanded_into_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     sizes = Counter(row.component_id for row in jaccard_join.near_duplicate_classes(documents(spark, texts)).collect())
     assert max(sizes.values()) > 1000 and sum(compared) < 5 * len(texts)
+
+
+def test_four_times_the_filled_in_forms_are_at_most_six_times_the_candidates(spark, monkeypatch):
+    """No form resembles more than a few in a hundred of the others, yet nearly all are one component."""
+    random, verify, compared, blank = Random(3), jaccard_join._verified, Counter(), prose(9, 200).split()
+    forms = [
+        " ".join(random.choice(["yes", "no"]) if place % 10 == 5 else word for place, word in enumerate(blank))
+        for _ in range(1200)
+    ]
+
+    def counting(pairs, *rest):
+        pairs, n_pairs = materialise_counting(pairs.distinct())
+        compared[get_ident()] += n_pairs
+        return verify(pairs, *rest)
+
+    def candidates(texts):
+        rows = jaccard_join.near_duplicate_classes(documents(spark, texts)).collect()
+        assert sorted(row[:3] for row in rows) == classes_of(*all_links(Similarity(), texts))
+        return compared[get_ident()]
+
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
+    sizes = side_by_side(few=partial(candidates, forms[:300]), many=partial(candidates, forms))
+    few, many = (run.result() for run in sizes.values())
+    assert many <= 6 * few and many < 40 * len(forms), (few, many)
