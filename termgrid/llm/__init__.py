@@ -8,8 +8,11 @@
 | `quality` | Quality rules whose thresholds follow each language and source |
 | `kneser_ney` | An n-gram language model and its perplexity |
 | `licences` | The licence that applies to each file of a repository |
+| `exact_dedup` | Exact copies in a stream of documents |
 | `jaccard_join` | Near-duplicate documents |
 | `decontamination` | Benchmark passages inside documents |
+| `ranked_search` | The best documents for a table of queries |
+| `token_alignment` | How the tokens of two tokenizers line up |
 | `chat` | Training examples from conversations |
 | `packing` | Token sequences of a fixed length |
 

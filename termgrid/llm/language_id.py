@@ -67,6 +67,7 @@ def train_calibrated_model(docs: DataFrame, space: Space = Space()) -> LanguageM
     """`train_language_model`, with the usual scores of each language for every doubling of a text's size.
 
     They are the means over a fifth of the texts, under a model of the others. Copies of a text fall on the same side.
+    Rows without a language or a text take no part, and an empty table gives a model without languages or scores.
     """
     labelled, held_out = docs.select("lang", "text").dropna(), F.pmod(F.xxhash64("text"), _FOLDS) == 0
     usual = (

@@ -7,7 +7,7 @@ import pytest
 
 from termgrid.llm import hypervectors, language_id, queries
 from tests.builders import read_rows
-from tests.llm.samples import ODD_TEXTS, SYLLABLES, doc, documents, prose, table, with_clashing
+from tests.llm.samples import ODD_TEXTS, SYLLABLES, doc, documents, prose, table, with_clashing, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -17,12 +17,20 @@ def model(spark):
     return language_id.train_language_model(with_clashing(table(spark, "documents", rows + odd), "gram n profile"))
 
 
-def plain_profile(text, space):
-    """Bind and bundle with vectors of +1 and -1, one n-gram at a time."""
+def plain_grams(text, space):
     spaced = f" {' '.join(''.join(c.lower()[0] if c.isalpha() else ' ' for c in text or '').split())} "
     padded, n = spaced + "\0" * space.gram_length, space.gram_length
+    return Counter(padded[i : i + n] for i in range(len(spaced)) if padded[i : i + n].strip(" \0"))
+
+
+def plain_profile(text, space):
+    return plain_bundle(plain_grams(text, space), space)
+
+
+def plain_bundle(grams, space):
+    """Bind and bundle with vectors of +1 and -1, one n-gram at a time."""
     profile = np.zeros(space.dimensions)
-    for gram, count in Counter(padded[i : i + n] for i in range(len(spaced)) if padded[i : i + n].strip(" \0")).items():
+    for gram, count in grams.items():
         letters = [hypervectors.bind(np.array([[ord(letter)]]), space._replace(gram_length=1)) for letter in gram]
         rotated = [np.roll(1 - 2.0 * np.unpackbits(letter), 8 * place) for place, letter in enumerate(letters)]
         profile += round(4 * count**0.5) * np.prod(rotated, axis=0)
@@ -86,3 +94,23 @@ def test_the_size_of_a_model_is_checked(spark):
     docs = table(spark, "documents", [doc(n, "word", f"l{n}") for n in range(language_id.MAX_LANGUAGES + 1)])
     with pytest.raises(ValueError, match="more than"):
         language_id.train_language_model(docs, hypervectors.Space(dimensions=8))
+
+
+def test_predictions_and_scores_equal_plain_prototypes_and_cosines(spark, tmp_path):
+    rows = [doc(n, prose(n, 3 + n % 9, lang), lang if n % 7 else None) for n, lang in enumerate([*SYLLABLES] * 12)]
+    folder, space = write_folder(tmp_path, documents=table(spark, "documents", rows)), hypervectors.Space()
+    training = [row for row in rows if zlib.crc32(b"%d" % row[0]) % 5]
+    grams = {lang: sum((plain_grams(r[1], space) for r in training if r[2] == lang), Counter()) for lang in SYLLABLES}
+    prototypes = {lang: plain_bundle(counts, space) for lang, counts in grams.items()}
+    predicted = queries.document_languages(spark, folder).collect()
+    assert len(predicted) == len(rows)
+    for doc_id, _, lang_pred, score in predicted:
+        profile = plain_profile(rows[doc_id][1], space)
+        cosines = {lang: profile @ p / np.linalg.norm(profile) / np.linalg.norm(p) for lang, p in prototypes.items()}
+        assert (lang_pred, score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values())))
+
+
+def test_calibration_without_usable_rows(spark):
+    for rows in ([], [doc(1, None), doc(2, "word", None)]):
+        model = language_id.train_calibrated_model(table(spark, "documents", rows))
+        assert (model.languages, model.usual_scores) == ([], ())

@@ -92,3 +92,15 @@ def test_checksums_of_the_sample_are_those_of_its_tokens(spark, tiny_dir, tokeni
     assert len({(piece.doc_id, piece.sequence_id) for piece in pieces}) == len(pieces)
     for piece in pieces:
         assert piece.ids_crc32 == zlib.crc32(np.array(ids[piece.doc_id][piece.start :][: piece.length], "<u4"))
+
+
+def test_documents_are_packed_in_the_order_of_their_keys_on_one_machine(spark, tiny_dir, tokenizer):
+    rows = read_rows(tiny_dir, "documents")
+    ids = [[*tokenizer.encode(row["text"], add_special_tokens=False).ids, 2] for row in rows]
+    counts = np.array([len(own) for own in ids])
+    vectors = np.vstack([hilbert.hashed_vectors(np.array(own, np.uint32), np.array([len(own)])) for own in ids])
+    keys = hilbert.curve_keys(vectors, hilbert.principal_projection(hilbert.moments(vectors, counts), 4))
+    docs, how = queries.load(spark, tiny_dir, "documents"), queries.standard_packing()._replace(tokens_per_range=20_000)
+    pieces = packing.sequence_pieces(packing.pack_documents(docs.repartition(5), how))
+    in_order = [piece.doc_id for piece in pieces.where("start = 0").orderBy("sequence_id", "offset").collect()]
+    assert in_order == [doc_id for _, doc_id in sorted(zip(keys, (row["doc_id"] for row in rows)))]

@@ -1,12 +1,16 @@
 import math
 import re
+import unicodedata
 from collections import Counter
+from functools import cache
+from itertools import pairwise
 from random import Random
 
 import numpy as np
 import pytest
 
 from termgrid.llm import quality, quantile_sketch, queries
+from termgrid.llm.quantile_sketch import GROWTH, RELATIVE_ERROR
 from tests.builders import read_rows
 from tests.llm.samples import ODD_TEXTS, doc, documents, prose, sql_rows, table, with_clashing, write_folder
 
@@ -76,3 +80,50 @@ def test_stuttering_fails_unless_it_is_usual_in_the_language(spark):
     strays = [doc(500, doubled(500, 8, 1)), doc(501, doubled(501, 3000, 1)), doc(502, doubled(502, 100, 4))]
     rejected = quality.assess_quality(table(spark, "documents", usual + strays)).where("NOT kept").collect()
     assert {row.doc_id: row.failed_rules for row in rejected} == {row[0]: ["doubled_words"] for row in strays}
+
+
+def plain_signals(text):
+    words, lines = re.findall(quality.WORD, text), [line for line in text.split("\n") if re.search(quality.WORD, line)]
+    letters = "".join(words)
+    return {
+        "n_words": len(words),
+        "word_length": len(letters) / len(words),
+        "symbols": len(re.findall(quality.SYMBOL, text)) / len(words),
+        "non_letters": sum(unicodedata.category(letter)[0] not in "LM" for letter in letters) / len(letters),
+        "duplicate_lines": 1 - len(set(lines)) / len(lines),
+        "doubled_words": sum(word == following for word, following in pairwise(words)) / len(words),
+    }
+
+
+@pytest.mark.parametrize("has_floors", [True, False])
+def test_verdicts_equal_thresholds_from_sorted_values(spark, sample_dir, has_floors):
+    rules = [rule._replace(least_margin=rule.least_margin * has_floors) for rule in quality.RULES]
+    rows = [row | plain_signals(row["text"]) for row in read_rows(sample_dir, "documents")]
+
+    @cache
+    def quartiles(signal, **group):
+        values = sorted(row[signal] for row in rows if group.items() <= row.items())
+        exact = (values[math.ceil(rank * len(values)) - 1] for rank in (0.25, 0.5, 0.75))
+        rounded = [value and GROWTH ** math.ceil(math.log(value, GROWTH)) * (1 - RELATIVE_ERROR) for value in exact]
+        return np.array(rounded), len(values)
+
+    def blended(signal, row):
+        (own, n), (prior, _) = (quartiles(signal, lang=row["lang"], **more) for more in ({"source": row["source"]}, {}))
+        return (n * own + quality.PRIOR_DOCUMENTS * prior) / (n + quality.PRIOR_DOCUMENTS)
+
+    def passes(row, rule):
+        (lower, median, upper), usual_words = blended(rule.name, row), blended("n_words", row)[1]
+        margin = max(quality.FENCE * (upper - lower), rule.least_margin) * max(1, usual_words / row["n_words"]) ** 0.5
+        return all(way * (row[rule.name] - median) <= margin for way in rule.directions)
+
+    base_failed = {row[0]: row[-1] for row in sql_rows(sample_dir, "text_measures")}
+    expected = {row["doc_id"]: not base_failed[row["doc_id"]] and all(passes(row, r) for r in rules) for row in rows}
+    verdicts = quality.assess_quality(queries.load(spark, sample_dir, "documents"), rules)
+    assert dict(verdicts.select("doc_id", "kept").collect()) == expected
+
+
+def test_a_value_exactly_on_an_adaptive_threshold_passes(spark):
+    limits = "map('symbols', named_struct('median', 0.25D, 'margin', 0.25D)) AS limits"
+    thresholds = spark.sql(f"SELECT 'en' AS lang, 'web' AS source, {limits}")
+    measured = quality.measure(documents(spark, [prose(1, 20) + "#" * n_symbols for n_symbols in (10, 11)]))
+    assert dict(quality.judge(measured, thresholds).select("doc_id", "kept").collect()) == {0: True, 1: False}
