@@ -30,6 +30,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the documents that fail the thresholds of their language and source.
 
     Null and empty texts go. A null language or source is a group like any other, and a value on a threshold passes.
+    Rows with one id, or none, stay or go together.
     """
     return keep_good_quality(docs)
 
