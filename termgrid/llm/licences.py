@@ -11,7 +11,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -54,7 +53,7 @@ def scan_licences(
     """
     if not 0 < sum(len(wording) for _, wording in templates) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates must have from 1 to {MAX_TEMPLATE_CHARS} characters")
-    vectors = files.sparkSession.sparkContext.broadcast(TemplateVectors(templates, min_cosine))
+    vectors = TemplateVectors(templates, min_cosine)
     has_notice = (F.col("text").contains("ed under ") & F.col("text").rlike(ANY_NOTICE)).alias("has_notice")
     described = files.select("doc_id", "repo", "path", _is_licence_file(), _tag(templates), has_notice, _passages())
     schema = described.drop("passages").schema.add("matches", from_arrow_type(_MATCHES))
@@ -75,12 +74,12 @@ def scan_licences(
     )
 
 
-def _match_files(vectors: Broadcast, batches: Batches) -> Batches:
+def _match_files(vectors: TemplateVectors, batches: Batches) -> Batches:
     for batch in batches:
         file_of = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["passages"]).fill_null(0))
         is_licence_file = batch["is_licence_file"].to_numpy(zero_copy_only=False)[file_of]
         matches = [[] for _ in range(len(batch))]
-        for passage, match in vectors.value.matches(batch["passages"].flatten(), is_licence_file):
+        for passage, match in vectors.matches(batch["passages"].flatten(), is_licence_file):
             matches[file_of[passage]].append(match._asdict())
         yield batch.drop_columns("passages").append_column("matches", pa.array(matches, _MATCHES))
 
