@@ -8,7 +8,6 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from termgrid.jobs import room_grid
 from termgrid.operators import rooms, search
@@ -99,9 +98,17 @@ def build_lookup_tables(schedule: DataFrame, folder: str, choice: RoomChoice = R
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with `n_rows` and `n_terms`, which is null for a table without terms."""
+    by_term = {name: "semester" in table.columns for name, table in tables.items()}
+    rows = [
+        table.selectExpr(f"'{name}' AS table_name", f"string({'semester' if by_term[name] else 'NULL'}) AS term")
+        for name, table in tables.items()
+    ]
+    # One aggregate over all tables takes far fewer stages than one for each.
+    terms = reduce(DataFrame.union, rows).groupBy("table_name", "term").count()
 
-    def size(name: str, table: DataFrame) -> DataFrame:
-        terms = F.countDistinct("semester") if "semester" in table.columns else F.lit(None).cast("bigint")
-        return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), terms.alias("n_terms"))
+    def size(name: str) -> str:
+        n_rows = f"coalesce(sum(if(table_name = '{name}', count, 0)), 0)"
+        n_terms = f"count_if(table_name = '{name}' AND term IS NOT NULL)" if by_term[name] else "bigint(NULL)"
+        return f"named_struct('table_name', '{name}', 'n_rows', {n_rows}, 'n_terms', {n_terms})"
 
-    return reduce(DataFrame.union, (size(name, table) for name, table in tables.items()))
+    return terms.selectExpr(f"inline(array({', '.join(map(size, tables))}))")
