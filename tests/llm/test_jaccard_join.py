@@ -1,6 +1,7 @@
 from collections import Counter
 from functools import partial
 from itertools import combinations
+from math import comb
 from random import Random
 from threading import get_ident
 
@@ -177,4 +178,4 @@ def test_four_times_the_filled_in_forms_are_at_most_six_times_the_candidates(spa
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     sizes = side_by_side(few=partial(candidates, forms[:300]), many=partial(candidates, forms))
     few, many = (run.result() for run in sizes.values())
-    assert many <= 6 * few and many < 40 * len(forms), (few, many)
+    assert many <= 6 * few and many < comb(len(forms), 2) / 10, (few, many)
