@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A writing task holds few terms, so it can keep a file open for each instead of sorting its rows by term.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # A table that a stream keeps has hundreds of small folders, and Spark would list each in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # One batch of a stream compiles more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

@@ -103,7 +103,8 @@ class Draft(Snapshot):
             return replaced.isdisjoint(values[: depth + 1] for depth in range(len(values)))
 
         kept = filter(stays, earlier["folders"] if earlier else [])
-        entry = {"schema": rows.drop(BUCKET).schema.jsonValue(), "folders": [*kept, *written]}
+        schema = (rows.drop(BUCKET) if BUCKET in layout.folders else rows).schema
+        entry = {"schema": schema.jsonValue(), "folders": [*kept, *written]}
         self.outputs[name] = entry if earlier else entry | {"whole": folder}
         return written
 

@@ -14,7 +14,7 @@ from termgrid.sources import files
 
 logger = logging.getLogger(__name__)
 
-# A column of this name only sorts rows into folders, and is not part of their table.
+# A folder column of this name only sorts rows into folders, and is not part of their table.
 BUCKET = "bucket"
 
 # Parquet skips whole row groups and pages by their least and greatest values. Timetable rows are so small that its
