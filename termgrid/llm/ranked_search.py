@@ -21,18 +21,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from termgrid.llm.posting_blocks import MAX_IMPACT, Blocking, ShardSearch, posting_lists, split_terms
-from termgrid.llm.steps import Batches, broadcast_within, map_batches, stored, task_numbers
+from termgrid.llm.steps import Batches, map_batches, stored, task_numbers
 from termgrid.llm.text_arrays import chunks, gathered
 from termgrid.operators.skew import join_summary, top
 
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 QUERIES_PER_BATCH = 1024
-BROADCAST_TERMS = 500_000
+BROADCAST_BYTES = 32 << 20
 
 # This share of the shards is searched first. Its k-th best scores let all others skip far more blocks.
 _SCOUTING_SHARE = 1 / 8
 _SHARD_ROWS = 1 << 14
 _ROWS_PER_BATCH = 1 << 14
+_ROW_BYTES = 64
 
 # Every document counts as holding the empty term. A shard's row for it has the `doc_ids` that `members` point to.
 _EVERY_DOCUMENT = ""
@@ -101,13 +102,19 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, queries_per_batch:
     return _ranked(others.unionByName(scouted.drop("rank")), k)
 
 
+def _hinted(side: DataFrame, terms: DataFrame) -> DataFrame:
+    """Broadcast a join side if the stored query `terms` that it is made of are small. Else the index is shuffled."""
+    (n_bytes,) = terms.agg(F.sum(F.octet_length("term") + _ROW_BYTES)).first()
+    return F.broadcast(side) if (n_bytes or 0) <= BROADCAST_BYTES else side
+
+
 def _weighted_terms(index: DataFrame, queries: DataFrame, n_docs: int) -> DataFrame:
     """Each query's distinct terms that can add to a score, with their `weight`."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     term = F.explode(F.regexp_extract_all(lowered, F.lit(TERM), 0)).alias("term")
     terms = stored(queries.select(F.col("item_id").cast("long"), term).distinct())
     weights = (
-        index.join(broadcast_within(terms.select("term"), BROADCAST_TERMS), "term", "left_semi")
+        index.join(_hinted(terms.select("term"), terms), "term", "left_semi")
         .groupBy("term")
         .agg(F.floor(1000 * F.log((2 * n_docs + 2) / (2 * F.sum("n_docs") + 1))).alias("weight"))
     )
@@ -119,7 +126,7 @@ def _hits(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     askers = asked.groupBy("batch", "term", "weight").agg(F.collect_list(F.struct("item_id", "floor")).alias("askers"))
     directories = asked.select("batch", F.lit(_EVERY_DOCUMENT).alias("term")).distinct()
     wanted = askers.unionByName(directories, allowMissingColumns=True)
-    lists = index.join(F.broadcast(wanted) if asked.count() <= BROADCAST_TERMS else wanted, "term")
+    lists = index.join(_hinted(wanted, asked), "term")
 
     def search_shard(group: pa.Table) -> pa.Table:
         group = group.sort_by("rank")

@@ -97,6 +97,11 @@ def test_nothing_to_rank(runs, case):
     assert runs[case].result() == []
 
 
+def test_queries_too_large_to_broadcast_give_the_same_ranking(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(ranked_search, "BROADCAST_BYTES", 0)
+    assert sorted(queries.best_documents(spark, tiny_dir).collect()) == sql_rows(tiny_dir, "best_documents")
+
+
 @pytest.fixture(scope="module")
 def two_topics():
     """The lists of 400 texts that all say "shared". The even ones are about one topic and the odd ones another."""
