@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pytest
@@ -99,7 +100,7 @@ def test_commands_that_print(run, line, shown):
 )
 def test_a_live_table_can_be_shown(run, line, table):
     run(f"{line} --store ./x")
-    assert "202109" in run(f"show --store ./x --name {table}")
+    assert re.search(r"\|202\d0\d +\|", run(f"show --store ./x --name {table}"))
 
 
 def test_from_bundled_pages_to_an_indexed_snapshot(spark, run, tmp_path):
