@@ -24,6 +24,8 @@ MIN_PROSE_SHARE = 0.15
 MAX_LINK_SHARE = 0.7
 MIN_RELATIVE_VARIETY = 0.5
 
+_ITEMS = frozenset({"dd", "li", "td"})
+
 
 @dataclass(eq=False, repr=False)
 class _Part:
@@ -98,11 +100,12 @@ def _weighed(page: Term, wrapper: Term) -> _Part:
 
 
 def _is_furniture(term: Term, page: Term) -> bool:
-    """Marked as furniture, and not just a box of that name, or a form, around the headline and most of the page."""
+    """Marked as furniture, and not just a form or a box of that name around the titled article or most of the page."""
     if term.role != FURNITURE:
         return False
     tags = {part.tag for part in term.walk()} if term.tag in ("article", "div", "form", "main", "section") else set()
-    return not (("main" in tags or {"h1", "p"} <= tags) and (term.tag == "article" or 2 * _chars(term) > _chars(page)))
+    is_page_wide = ("main" in tags or {"h1", "p"} <= tags) and 2 * _chars(term) > _chars(page)
+    return not (is_page_wide or {"article", "h1"} <= tags)
 
 
 def _chars(term: Term) -> int:
@@ -129,8 +132,7 @@ def _body(region: _Part) -> _Part:
         best = max(region.parts, key=lambda part: part.appeal() * (part.term.tag != "h1"))
         prose = [part for part in region.parts if part.term.tag in PROSE_TAGS and part.term.tag != "h1"]
         has_prose = sum(part.weight for part in prose) > MIN_PROSE_SHARE * best.appeal()
-        is_titled = region.term.role == ARTICLE and any(part.term.tag == "h1" for part in region.parts)
-        if best.term.tag in PROSE_TAGS or ((has_prose or is_titled) and best.term.tag != "article"):
+        if best.term.tag in PROSE_TAGS or ((has_prose or _is_titled(region)) and best.term.tag != "article"):
             break
         # Sections, and boxes of one class, are one body that headings or adverts interrupt.
         alike = [part for part in region.parts if part is best or _same_kind(part.term, best.term)]
@@ -140,6 +142,13 @@ def _body(region: _Part) -> _Part:
     return region
 
 
+def _is_titled(region: _Part) -> bool:
+    """Whether a box opens with the headline, or is marked as an article and has the headline as its own child."""
+    if region.term.role == ARTICLE:
+        return any(part.term.tag == "h1" for part in region.parts)
+    return region.term.tag != "body" and region.term.children[0].tag == "h1" and region.parts[0].has_headline
+
+
 def _same_kind(first: Term, second: Term) -> bool:
     return first.tag == second.tag == "section" or (name_of(first) == name_of(second) and "." in name_of(first))
 
@@ -203,17 +212,21 @@ def _is_links(holder: Term, known: Term) -> bool:
 
 
 def _holds_remarks(known: Term, main: Term) -> bool:
-    """Whether a box is mostly records with ever new signatures, and is suspect or has them on some pages only."""
+    """Whether a box is mostly records with ever new signatures, and is suspect or has them on some pages only.
+
+    Articles that are nested in this way are comments by the HTML standard.
+    """
     for record in known.walk() if known.tag not in PROSE_TAGS or known.role == SUSPECT else ():
         if record is not known and (signature := _signature(record)) and 2 * _chars(record) > _chars(known):
             is_signed = signature.variety() >= MIN_RELATIVE_VARIETY * main.variety() and not _is_fixed(signature)
-            return is_signed and (known.role == SUSPECT or record.optional or (known.optional and known.pages > 1))
+            is_occasional = record.optional or (known.optional and known.pages > 1)
+            return is_signed and (is_occasional or known.role == SUSPECT or record.tag == "article")
     return False
 
 
 def _trimmed(blocks: list[_Block]) -> list[_Block]:
     """Without markup to bound the article, the template's own lines can stand at its ends, and a menu before it."""
-    own = [number for number, block in enumerate(blocks) if not block.is_constant]
+    own = [n for n, block in enumerate(blocks) if not block.is_constant or (block.tag in _ITEMS and not block.is_links)]
     opens = (n for n, block in enumerate(blocks) if block.tag in HEADINGS or not (block.is_constant or block.is_links))
     return blocks[next(opens, len(blocks)) : own[-1] + 1] if own else blocks
 

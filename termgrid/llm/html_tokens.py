@@ -32,8 +32,8 @@ IMPLIED_ENDS = {
 }
 
 # The tags, and the words in classes, ids and roles, by which authors mark an article and what surrounds it. A name
-# marks furniture only if all its words are known, like "cookie-bar"; "market-share" makes a suspect. A name with a
-# qualifier, like "has-sidebar", says nothing.
+# marks furniture only if all its words are known, like "cookie-bar"; "market-share" makes a suspect. Only an advert's
+# class may have other words too. A name with a qualifier, like "has-sidebar", says nothing.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts".split())
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
@@ -42,12 +42,15 @@ FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     related replies reply respond share sharing sidebar signup sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
+# These are hardly ever the subject of a section.
+NEVER_SUBJECTS = frozenset("ad ads breadcrumbs comments disqus footer nav navbar newsletter related sidebar".split())
 DOUBTFUL_WORDS = frozenset(
     "advertising alert discussion foot popular rail recommended responses side social trending".split()
 )
 LAYOUT_WORDS = frozenset(
-    """area articles bar block bottom box buttons container form global inner left links list outer page panel posts
-    primary right secondary section site slot stories text top wrap wrapper""".split()
+    """area articles bar block body bottom box buttons container form global inline inner item leaderboard left links
+    list outer page panel posts primary reader rectangle right secondary section site skyscraper slot stories text
+    thread top unit user wrap wrapper""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 QUALIFIERS = frozenset("category has no tag with without".split())
@@ -159,8 +162,8 @@ def _name_role(name: str, is_anchor: bool = False) -> str:
     words = _words(name)
     if not words & FURNITURE_WORDS:
         return SUSPECT if words & DOUBTFUL_WORDS else ARTICLE if words & ARTICLE_WORDS else PLAIN
-    is_plain = bool(words & ADVERT_WORDS) or not words - FURNITURE_WORDS - DOUBTFUL_WORDS - LAYOUT_WORDS - ARTICLE_WORDS
-    return FURNITURE if is_plain and (not is_anchor or "comments" in words) else SUSPECT
+    is_plain = not words - FURNITURE_WORDS - DOUBTFUL_WORDS - LAYOUT_WORDS - ARTICLE_WORDS
+    return FURNITURE if is_plain and (not is_anchor or words & NEVER_SUBJECTS) else SUSPECT
 
 
 def _start(tag: str, attribute_text: str, in_article: bool) -> Start:
@@ -173,7 +176,8 @@ def _start(tag: str, attribute_text: str, in_article: bool) -> Start:
     roles = {*map(_name_role, [tag, *names]), _name_role(anchor, is_anchor=True) if tag not in HEADINGS else PLAIN}
     words = set().union(*map(_words, [tag, *names]))
     is_site_header = "header" in words and not in_article and not words & (ARTICLE_WORDS - {"main"})
-    if _is_hidden(attributes) or is_site_header or tag in FURNITURE_TAGS:
+    is_advert = any(ADVERT_WORDS & _words(name) for name in attributes.get("class", "").split())
+    if _is_hidden(attributes) or is_site_header or is_advert or tag in FURNITURE_TAGS:
         roles.add(FURNITURE)
     role = next(role for role in (FURNITURE, ARTICLE, SUSPECT, PLAIN) if role in roles)
     return Start(tag, f"{tag}.{re.sub(r'[0-9]{3,}|(?<=[-_])[0-9]+', '', names[0])}" if names else tag, role)

@@ -26,7 +26,7 @@ from termgrid.session import configured, shuffle_partitions
 STEPS_PER_SUBSET = 100
 _SIZE_CLASSES_PER_DOUBLING = 4
 
-# A round tries each crowded set against this many neighbours. Rounds end when one leaves this share of the groups.
+# A pass tries each crowded set against this many neighbours. Passes end when one leaves this share of the groups.
 _NEIGHBOURS = 8
 _STALLED = 0.9
 
@@ -57,7 +57,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     `jaccard` similarity. That is the closest partner that the join came across; `link_counts` counts them all.
 
     The components are exact, yet a large group of copies or near copies is not expanded into its pairs. Equal sets are
-    one set. The members of crowded lists are first tried against a few likely partners, in rounds, for as long as that
+    one set. The members of crowded lists are first tried against a few likely partners, in passes, for as long as that
     connects them. The join proper then compares only sets that are still in different groups.
     """
     corpus = shingle_sets(docs, similarity.shingle_words, similarity.percent)

@@ -20,7 +20,7 @@ from operator import attrgetter
 from termgrid.llm.html_tokens import FURNITURE, HEADINGS, PLAIN, SUSPECT, Start, Text, tokens
 
 TEXT = "#text"
-LAYOUT_TAGS = frozenset({"div", "section", "table", "tr", "td"})
+LAYOUT_TAGS = frozenset({"article", "div", "section", "table", "tr", "td"})
 PROSE_TAGS = HEADINGS | frozenset(f"{TEXT} address blockquote dl figure ol p pre ul".split())
 SAMPLED_TEXTS = 32
 

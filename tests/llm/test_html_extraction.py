@@ -110,6 +110,7 @@ def test_wrappers_do_not_depend_on_the_partitioning(spark):
 LOOKALIKES = [
     ("<section id=side-effects><h2>Side effects</h2><p>{}</p></section>", "Side effects\n{}"),
     ("<section id=related-work><p>{}</p></section><div id=market-share>{}</div>", "{}\n{}"),
+    ("<div id=ad-hoc-networks><p>{}</p></div><ul><li>{}<li>Serve warm</ul>", "{}\n{}\nServe warm"),
     ("<section id=advertising><h2 id=cookies>Cookies</h2><p>{}</p></section>", "Cookies\n{}"),
     ("<pre>x = 1 <span class=hljs-comment># {}</span> <i class='token comment'>{}</i></pre>", "x = 1 # {} {}"),
     ("<p>See <a class=related-link href=x>{}</a> for {}</p>", "See {} for {}"),
@@ -182,8 +183,12 @@ def test_a_template_gives_the_same_text_alone_and_in_a_host_of_many_terms(spark)
         ("<p>kept<!-- never closed <p>lost", ["kept"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"<p>&#{'9' * 5000};", ["�"]),
+        ("<div class=content-sidebar-wrap><article><h1>a</h1>b</article></div><footer>longer</footer>", ["a", "b"]),
+        ("<div><h1>a</h1><div class=intro><p>longer</p></div><div class=rest>b</div></div>", ["a", "longer", "b"]),
+        ("<main><article><h1>a</h1>b<div class=dfp-ad-300>buy</div></article><article><h2>c</h2>teaser", ["a", "b"]),
+        ("<article><h1>a</h1><p>b<section><article>Al<p>well put</article><article>Bo<p>not quite so", ["a", "b"]),
     ],
-    ids=range(10),
+    ids=range(14),
 )
 def test_a_single_page(page, blocks):
     assert article_blocks(page, None) == blocks
