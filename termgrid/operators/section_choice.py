@@ -16,11 +16,12 @@ Choice = dict[str, tuple[int, ...]]
 
 def leanest(options: Iterable[int]) -> Part:
     """The options that do not take all the minutes of another one, which would always do as well."""
-    kept: list[int] = []
+    by_last_minute: dict[int, list[int]] = {}
     for option in sorted(set(options)):
-        if all(other & ~option for other in kept):
-            kept.append(option)
-    return tuple(kept)
+        inside = (kept for last, kept in by_last_minute.items() if option & last == last)
+        if all(other & ~option for other in chain.from_iterable(inside)):
+            by_last_minute.setdefault(1 << option.bit_length() >> 1, []).append(option)
+    return tuple(chain.from_iterable(by_last_minute.values()))
 
 
 def best_choice(courses: Courses, solved: dict | None = None) -> Choice:
@@ -48,20 +49,22 @@ def _branch(courses: Courses, solved: dict) -> Choice:
     return best
 
 
-def _ways(parts: tuple[Part, ...], taken: int = 0) -> Iterator[tuple[int, ...]]:
-    """Every choice of one option per part that keeps clear of itself and of `taken`."""
+def _ways(parts: tuple[Part, ...]) -> Iterator[tuple[int, ...]]:
+    """Every choice of one option per part that keeps clear of itself."""
     if not parts:
         yield ()
-        return
-    for option in parts[0]:
-        if not option & taken:
-            yield from ((option, *others) for others in _ways(parts[1:], taken | option))
+    elif all(parts):
+        for option in parts[0]:
+            yield from ((option, *others) for others in _ways(_clear_of(parts[1:], option)))
+
+
+def _clear_of(parts: tuple[Part, ...], taken: int) -> tuple[Part, ...]:
+    return tuple(tuple(option for option in part if not option & taken) for part in parts)
 
 
 def _narrowed(courses: Courses, taken: int) -> Courses:
     """The courses that still have an option for each part, with just those options."""
-    left = {code: tuple(tuple(o for o in part if not o & taken) for part in parts) for code, parts in courses.items()}
-    return {code: parts for code, parts in left.items() if all(parts)}
+    return {code: left for code, parts in courses.items() if all(left := _clear_of(parts, taken))}
 
 
 def _upper_bound(courses: Courses) -> int:

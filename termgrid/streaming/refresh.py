@@ -28,17 +28,18 @@ from termgrid.streaming.batches import start
 
 def _unloaded_pages(draft: Draft, pages: DataFrame) -> tuple[DataFrame, list[str], list[str]]:
     """The new pages of each term's newest crawl, the terms that they restart, and those that they continue."""
-    id_range = F.expr("array(min(page_id), max(page_id))")
-    arrived, ids = materialise_measuring(pages.select(*listings.PAGE_COLUMNS).distinct(), id_range)
+    extent = F.expr("struct(collect_set(semester), min(page_id), max(page_id))")
+    arrived, (terms, *ids) = materialise_measuring(pages.select(*listings.PAGE_COLUMNS).distinct(), extent)
     crawls = arrived.select(*CRAWL, F.lit(False).alias("continues"))
     if "loaded_crawls" in draft.outputs:
         crawls = crawls.union(draft.read("loaded_crawls").select(*CRAWL, F.lit(True)))
         # Page ids grow with time, so this skips the files of all but the latest batches.
-        arrived = arrived.join(draft.read("loaded_pages").where(F.col("page_id").between(*ids)), "page_id", "left_anti")
+        loaded = draft.read("loaded_pages").where(is_among(terms) & F.col("page_id").between(*ids))
+        arrived = arrived.join(loaded, "page_id", "left_anti")
     newest = crawls.groupBy("semester").agg(F.max(F.struct("fetched_at", "continues")).alias("newest"))
     current = arrived.join(draft.write("loaded_crawls", newest.select("semester", "newest.*")), CRAWL)
-    terms = F.expr("array(collect_set(if(continues, NULL, semester)), collect_set(if(continues, semester, NULL)))")
-    unloaded, (restarted, continued) = materialise_measuring(current, terms)
+    changes = F.expr("array(collect_set(if(continues, NULL, semester)), collect_set(if(continues, semester, NULL)))")
+    unloaded, (restarted, continued) = materialise_measuring(current, changes)
     return unloaded, restarted, continued
 
 

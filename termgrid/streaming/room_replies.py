@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from termgrid.jobs.replies import error_text
-from termgrid.operators.room_requests import answer_requests, first_offers
-from termgrid.operators.rooms import RoomChoice, observed_days, room_profile
+from termgrid.operators.room_requests import BusyWeeks, answer_matched, first_offers, match_weeks
+from termgrid.operators.rooms import RoomChoice, course_weeks, observed_days, observed_terms, room_profile, room_weeks
 from termgrid.sources.scratch import materialise, materialise_all
 from termgrid.streaming.batches import append_to_log, read_log, start
 
@@ -27,12 +27,14 @@ def keep_replying(
 ) -> StreamingQuery:
     """Give each request one reply, however often it arrives: its number of windows and the earliest, or an error.
 
-    Offers book nothing, so requests do not affect each other. The rooms are profiled once, when the stream starts.
+    Offers book nothing, so requests do not affect each other. The timetable is read once, when the stream starts,
+    and batches read one week per room and term.
     """
-    profile, days = materialise_all(room_profile(schedule, *rooms), observed_days(schedule))
+    summaries = (summarise(schedule) for summarise in (observed_days, room_weeks, course_weeks, observed_terms))
+    profile, days, *weeks = materialise_all(room_profile(schedule, *rooms), *summaries)
 
     def reply(batch: DataFrame, batch_id: int) -> None:
-        offers = first_offers(answer_requests(materialise(batch), schedule, profile, days))
+        offers = first_offers(answer_matched(match_weeks(materialise(batch), BusyWeeks(*weeks), profile, days)))
         append_to_log(root, "replies", offers.select("*", error_text(F.col("total"))), batch_id)
 
     return start(requests.dropDuplicates(["request_id"]), root, reply, interval)

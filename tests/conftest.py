@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.log.level": "ERROR",
+        # Python workers then cannot import the library from the working folder, as on executors that lack it.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Thousands of small jobs would otherwise crowd the JVM with their history and their compiled code.
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
