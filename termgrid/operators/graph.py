@@ -4,6 +4,7 @@ The graph is kept as *memberships*: distinct rows of instructor and code. A cour
 but k(k-1)/2 links, so links are only spelt out where they are the result or cannot be avoided.
 """
 
+import math
 from functools import partial
 from itertools import count
 
@@ -61,7 +62,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_at_once: int
         if not remaining:
             return labels
         merges = materialise(
-            edges.selectExpr(f"xxhash64({seed}, a) AS rank_a", "a", f"xxhash64({seed}, b) AS rank_b", "b")
+            edges.coalesce(math.ceil(remaining / edges_at_once))
+            .selectExpr(f"xxhash64({seed}, a) AS rank_a", "a", f"xxhash64({seed}, b) AS rank_b", "b")
             .mapInPandas(partial(portable(local_leaders), edges_at_once=edges_at_once), schema)
             .groupBy("label")
             .agg(F.expr("min(struct(rank, leader)).leader AS merged"))
