@@ -21,14 +21,16 @@ from termgrid.llm.steps import STEP_SETTINGS, stored, with_ids, without_ids
 from termgrid.operators.graph import connected_components
 from termgrid.operators.skew import join_summary, tiled_join
 from termgrid.session import configured, shuffle_partitions
+from termgrid.sources.scratch import materialise_measuring
 
 # A subset is a row that is stored and shuffled, whereas a step along a list is one comparison inside a join.
 STEPS_PER_SUBSET = 100
 _SIZE_CLASSES_PER_DOUBLING = 4
 
-# A pass tries each crowded set against this many neighbours. Passes end when one leaves this share of the groups.
+# A pass tries each crowded set against this many neighbours. Passes go on while the sets that they link have this share
+# of the pairs that the join would verify.
 _NEIGHBOURS = 8
-_STALLED = 0.9
+_MIN_GAIN = 0.1
 
 
 class Similarity(NamedTuple):
@@ -131,34 +133,50 @@ def cheapest_boundary(postings: DataFrame, subset_size: int) -> int:
 def _connect(corpus: ShingleSets, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Enough links between sets to connect every component, and each row's `component_id`."""
     postings = _prefix_postings(corpus, similarity)
-    links = edges = stored(_verified(_hub_pairs(postings, similarity), corpus.sets, similarity))
-    groups_before = math.inf
+    links = stored(_verified(_hub_pairs(postings, similarity), corpus.sets, similarity))
+    set_ids = corpus.members.where("doc_id = set_id").select("set_id")
+    groups = stored(_components(set_ids, links).toDF("set_id", "group"))
     for seed in count():
-        groups = stored(_components(corpus, edges).toDF("set_id", "group"))
-        contested = _contested(postings, groups)
-        crowd = _crowded_sets(contested, similarity, seed)
-        n_sets, n_pairs, groups_left = _crowding(crowd)
-        if n_pairs <= 2 * _NEIGHBOURS * n_sets or groups_left > _STALLED * groups_before:
+        postings = _contested(postings, groups)
+        if (found := _neighbour_links(postings, corpus, similarity, seed)) is None:
             break
-        found = stored(_verified(_neighbour_pairs(stored(crowd), similarity), corpus.sets, similarity))
-        links, edges, groups_before = links.union(found), found.select("a", "b").union(groups), groups_left
-
-    found = stored(_verified(_candidates(contested, similarity), corpus.sets, similarity))
-    labels = _components(corpus, found.select("a", "b").union(groups)).toDF("set_id", "label")
-    labelled = stored(corpus.members.join(labels, "set_id"))
-    least = labelled.groupBy("label").agg(F.min("doc_id").alias("least"))
-    components = join_summary(labelled, least, "label").select("doc_id", "least")
+        links, groups = links.union(found), stored(_regrouped(groups, found))
+
+    found = stored(_verified(_candidates(postings, similarity), corpus.sets, similarity))
+    labelled = stored(corpus.members.join(_regrouped(groups, found), "set_id"))
+    least = labelled.groupBy("group").agg(F.min("doc_id").alias("least"))
+    components = join_summary(labelled, least, "group").select("doc_id", "least")
     return links.union(found), corpus.sizes.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
 
 
+def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Each set's `group` once `links` have joined some. Only the groups that they touch take part."""
+    edges = links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+    edges = stored(edges.selectExpr("group_a AS a", "group_b AS b"))
+    merged = stored(_components(edges.selectExpr("explode(array(a, b))").distinct(), edges).toDF("group", "merged"))
+    return groups.join(merged, "group", "left").selectExpr("set_id", "coalesce(merged, group) AS group")
+
+
 def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The postings of the lists that still hold several groups."""
     grouped = postings.select("set_id", "size", "shingle", "remaining", "length").join(groups, "set_id")
     return stored(_with_rivals(grouped, "shingle"))
 
 
+def _neighbour_links(contested: DataFrame, corpus: ShingleSets, similarity: Similarity, seed: int) -> DataFrame | None:
+    """The links that one pass finds among crowded sets, or None if passes would no longer spare the join much."""
+    crowding = F.expr("struct(count(*), coalesce(sum(rivals), 0))")
+    crowd, (n_sets, n_pairs) = materialise_measuring(_crowded_sets(contested, similarity, seed), crowding)
+    if n_pairs <= 2 * _NEIGHBOURS * n_sets:
+        return None
+    found = stored(_verified(_neighbour_pairs(crowd, similarity), corpus.sets, similarity))
+    ends = found.selectExpr("explode(array(a, b)) AS doc_id")
+    linked = with_ids(crowd.selectExpr("set_id AS doc_id", "rivals"), ends)
+    return found if (linked.agg(F.sum("rivals")).first()[0] or 0) >= _MIN_GAIN * n_pairs else None
+
+
 def _crowded_sets(contested: DataFrame, similarity: Similarity, seed: int) -> DataFrame:
     """The sets in crowded lists, with the `rivals` that the join would give them, and a `key` that similar sets share.
 
@@ -175,12 +193,6 @@ def _crowded_sets(contested: DataFrame, similarity: Similarity, seed: int) -> Da
     )
 
 
-def _crowding(crowd: DataFrame) -> tuple[int, int, int]:
-    """The number of crowded sets, about how many pairs the join would verify, and their groups weighted by rivals."""
-    groups = crowd.groupBy("group").agg(F.count("*"), F.sum("rivals"), F.max("rivals"))
-    return groups.drop("group").groupBy().sum().fillna(0).first()
-
-
 def _neighbour_pairs(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set with the next few in order of key, if they are of another group and of a size that can link."""
     ranged = crowd.repartitionByRange(shuffle_partitions(crowd.sparkSession), "key", "set_id")
@@ -214,9 +226,9 @@ def _prefix_postings(corpus: ShingleSets, similarity: Similarity) -> DataFrame:
     return stored(join_summary(prefixes, lists, "shingle"))
 
 
-def _components(corpus: ShingleSets, edges: DataFrame) -> DataFrame:
+def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     with configured(edges.sparkSession, STEP_SETTINGS):
-        return connected_components(corpus.members.where("doc_id = set_id").selectExpr("set_id AS node"), edges)
+        return connected_components(nodes.toDF("node"), edges)
 
 
 def _can_link(overlap: str, size_a: str, size_b: str, similarity: Similarity) -> Column:
