@@ -105,12 +105,13 @@ def _touched_rooms(
 ) -> tuple[DataFrame, list[str], set[tuple[str, str]]]:
     """The rooms that came or went under some campus label, their buckets, and the terms and buckets of new `rows`."""
     labels = profile.union(earlier_profile).select("room", "campus")
+    # A label that is in both lists cancels out, and a room that is in neither gives null.
+    has_moved = F.expr("bit_xor(xxhash64(campus)) FILTER (WHERE campus IS NOT NULL) != 0 AS moved")
     touched = (
         labels.unionByName(rows.select("room", "semester"), allowMissingColumns=True)
         .groupBy("room")
-        .agg(F.collect_list("campus").alias("labels"), F.collect_set("semester").alias("terms"))
-        .where("size(labels) > 0")
-        .withColumn("moved", F.expr("size(labels) != 2 * size(array_distinct(labels))"))
+        .agg(has_moved, F.collect_set("semester").alias("terms"))
+        .where("moved IS NOT NULL")
         .select("room", "moved", _bucket(draft), F.explode_outer("terms").alias("semester"))
         .where("moved OR semester IS NOT NULL")
     )

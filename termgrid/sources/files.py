@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's file system API, so that every path Spark can read works here too."""
 
 import uuid
+from collections.abc import Callable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -86,23 +87,30 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"Could not create {folder}/{name}")
 
 
-def pending_folder(parent: str) -> str:
-    """An unused path that readers of `parent` ignore, to be filled and then given its name by `claim`."""
-    return f"{parent}/_pending-{uuid.uuid4().hex}"
+def create_folder(spark: SparkSession, path: str, fill: Callable[[str], None]) -> bool:
+    """Create a folder with its content in one step if `path` is still free, and tell whether it was.
 
+    `fill` writes at least one file into a hidden folder, which is then renamed, or discarded if a rival was first.
+    """
+    parent, name = path.rpartition("/")[0], f"_pending-{uuid.uuid4().hex}"
+    fill(f"{parent}/{name}")
+    if move_if_absent(spark, f"{parent}/{name}", path):
+        return True
+    for holder in (parent, path):
+        file_system, own_folder = locate(spark, f"{holder}/{name}")
+        file_system.delete(own_folder, True)
+    return False
 
-def claim(spark: SparkSession, pending: str, path: str) -> bool:
-    """Give a filled `pending_folder` the name `path` if that is free, and tell whether it was. If not, discard it.
+
+def move_if_absent(spark: SparkSession, folder: str, path: str) -> bool:
+    """Rename a hidden folder, and tell whether it got the new name.
 
     Looking first would leave a gap in which a rival could do the same. But a rename never replaces a folder that has
-    content: it fails, or it puts the pending folder inside, where its name still hides it.
+    content: it fails, or it puts this folder inside the other, where its name still hides it.
     """
-    (file_system, source), (_, target) = locate(spark, pending), locate(spark, path)
-    _, inside = locate(spark, f"{path}/{source.getName()}")
-    if file_system.rename(source, target) and not file_system.exists(inside):
-        return True
+    (file_system, source), (_, target) = locate(spark, folder), locate(spark, path)
+    if file_system.rename(source, target):
+        return not exists(spark, f"{path}/{source.getName()}")
     if not file_system.exists(target):
         raise OSError(f"Could not create {path}")
-    for own in (source, inside):
-        file_system.delete(own, True)
     return False

@@ -118,14 +118,15 @@ class Draft(Snapshot):
         That step creates the folder of the next number unless it exists. So of all jobs that start from one snapshot
         exactly one succeeds, and the others raise `PublicationConflict`.
         """
-        version, pending = _version_after(self.version), files.pending_folder(f"{self.root}/versions")
-        # If the draft's base has been expired, so may its successor, whose number would then seem to be free.
-        is_current = not self.number or files.exists(self.spark, _version_folder(self.root, self.number))
-        if is_current:
+        version = _version_after(self.version)
+
+        def write_listing(folder: str) -> None:
             listing = {"version": version, "outputs": self.outputs, "settings": self.settings}
-            files.write_text(self.spark, f"{pending}/{_LISTING}", json.dumps(listing))
-            is_current = files.claim(self.spark, pending, _version_folder(self.root, self.number + 1))
-        if not is_current:
+            files.write_text(self.spark, f"{folder}/{_LISTING}", json.dumps(listing))
+
+        # If the draft's base has been expired, so may its successor, whose number would then seem to be free.
+        is_stale = self.number and not files.exists(self.spark, _version_folder(self.root, self.number))
+        if is_stale or not files.create_folder(self.spark, _version_folder(self.root, self.number + 1), write_listing):
             raise PublicationConflict(f"Another job published to {self.root} while this one was running")
         self.number, self.version = self.number + 1, version
 

@@ -59,9 +59,7 @@ def append_to_log(root: str, name: str, rows: DataFrame, batch_id: int) -> None:
 
     They are computed in either case, as only that brings the state store up to date.
     """
-    pending = files.pending_folder(f"{root}/{name}")
-    rows.write.parquet(pending)
-    files.claim(rows.sparkSession, pending, f"{root}/{name}/batch_id={batch_id}")
+    files.create_folder(rows.sparkSession, f"{root}/{name}/batch_id={batch_id}", rows.write.parquet)
 
 
 def read_log(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:

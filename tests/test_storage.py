@@ -76,15 +76,15 @@ def test_a_stopped_publication_leaves_the_earlier_snapshot_current(spark, tmp_pa
 
 
 def test_a_writer_that_is_overtaken_at_the_last_moment_does_not_publish(spark, tmp_path, monkeypatch):
-    root, claim = str(tmp_path), files.claim
+    root, move = str(tmp_path), files.move_if_absent
     slow, fast = Draft(spark, root), Draft(spark, root)
 
     def overtaken(*arguments):
-        monkeypatch.setattr(files, "claim", claim)
+        monkeypatch.setattr(files, "move_if_absent", move)
         fast.publish()
-        return claim(*arguments)
+        return move(*arguments)
 
-    monkeypatch.setattr(files, "claim", overtaken)
+    monkeypatch.setattr(files, "move_if_absent", overtaken)
     with pytest.raises(PublicationConflict, match="Another job"):
         slow.publish()
     assert snapshots.versions(spark, root) == [fast.version]

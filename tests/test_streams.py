@@ -88,7 +88,7 @@ def deliver_roughly(feed, rows, monkeypatch, last_step, job, *inputs):
 def test_live_tables(spark, messy_dir, tmp_path, monkeypatch, live, table):
     feed = Feed(spark, tmp_path, table)
     assert live.read(spark, feed.root).collect() == []
-    deliver_roughly(feed, read_rows(messy_dir, table), monkeypatch, (files, "claim"), live.keep)
+    deliver_roughly(feed, read_rows(messy_dir, table), monkeypatch, (files, "move_if_absent"), live.keep)
     assert_matches_sql(live.read(spark, feed.root), messy_dir, plain_sql(live.name))
     assert files.list_names(spark, f"{feed.root}/{live.name}") == [f"batch_id={n}" for n in range(3)]
 
