@@ -21,7 +21,6 @@ from termgrid.llm.steps import STEP_SETTINGS, stored, with_ids, without_ids
 from termgrid.operators.graph import connected_components
 from termgrid.operators.skew import join_summary, tiled_join
 from termgrid.session import configured, shuffle_partitions
-from termgrid.sources.scratch import materialise_measuring
 
 # A subset is a row that is stored and shuffled, whereas a step along a list is one comparison inside a join.
 STEPS_PER_SUBSET = 100
@@ -152,10 +151,10 @@ def _connect(corpus: ShingleSets, similarity: Similarity) -> tuple[DataFrame, Da
 
 
 def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Each set's `group` once `links` have joined some. Only the groups that they touch take part."""
-    edges = links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
-    edges = stored(edges.selectExpr("group_a AS a", "group_b AS b"))
-    merged = stored(_components(edges.selectExpr("explode(array(a, b))").distinct(), edges).toDF("group", "merged"))
+    """Each set's `group` once `links` have joined some. A group is named after one of its sets."""
+    ends = links.join(groups.toDF("a", "group_a"), "a").join(groups.toDF("b", "group_b"), "b")
+    names, edges = groups.where("set_id = group").select("group"), ends.selectExpr("group_a AS a", "group_b AS b")
+    merged = stored(_components(names, edges).toDF("group", "merged").where("group != merged"))
     return groups.join(merged, "group", "left").selectExpr("set_id", "coalesce(merged, group) AS group")
 
 
@@ -166,11 +165,15 @@ def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _neighbour_links(contested: DataFrame, corpus: ShingleSets, similarity: Similarity, seed: int) -> DataFrame | None:
-    """The links that one pass finds among crowded sets, or None if passes would no longer spare the join much."""
-    crowding = F.expr("struct(count(*), coalesce(sum(rivals), 0))")
-    crowd, (n_sets, n_pairs) = materialise_measuring(_crowded_sets(contested, similarity, seed), crowding)
-    if n_pairs <= 2 * _NEIGHBOURS * n_sets:
+    """The links that one pass finds among crowded sets.
+
+    It is None if the join is down to a few pairs per document of the corpus, or if passes no longer spare it much.
+    """
+    crowd = _crowded_sets(contested, similarity, seed)
+    n_pairs = crowd.agg(F.sum("rivals")).first()[0] or 0
+    if n_pairs <= 2 * _NEIGHBOURS * corpus.sizes.count():
         return None
+    crowd = stored(crowd)
     found = stored(_verified(_neighbour_pairs(crowd, similarity), corpus.sets, similarity))
     ends = found.selectExpr("explode(array(a, b)) AS doc_id")
     linked = with_ids(crowd.selectExpr("set_id AS doc_id", "rivals"), ends)
