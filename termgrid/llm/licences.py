@@ -18,9 +18,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 from termgrid.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES, UNRECOGNISED
 from termgrid.llm.licence_vectors import TemplateVectors
 from termgrid.llm.steps import Batches, broadcast_within, map_batches, stored
+from termgrid.llm.text_arrays import owners, runs
 from termgrid.operators.skew import join_summary
 
 MIN_COSINE = 0.6
+VERBATIM_COSINE = 0.95
 BROADCAST_ROWS = 100_000
 MAX_TEMPLATE_CHARS = 50_000_000
 
@@ -41,11 +43,12 @@ def scan_licences(
     `origin` is "own", "inherited" or "none"; `stated_in` is the path of the file that states the licence, and `score`
     the cosine found there. `templates` are pairs of a licence and one of its wordings: its text, a header or a notice.
 
-    A licence file is judged as a whole. NOASSERTION stands for one that matches no template, for a notice of another
-    licence or version or one that fits two licences, and for an SPDX tag that is not exactly one licence of the
-    templates. It shields the file, or the licence file's directory, from the licences above. Of several statements a
-    tag prevails, then a licence, NOASSERTION, and last "all rights reserved"; after that the longer wording, the higher
-    cosine, and the first licence and path in sort order.
+    A licence file is judged as a whole; only if that resembles no template can a verbatim notice in it count.
+    NOASSERTION stands for a licence file that stays unmatched, for a notice of another licence or version or one that
+    fits two licences, and for an SPDX tag that is not exactly one licence of the templates. It shields the file, or the
+    licence file's directory, from the licences above. Of several statements a tag prevails, then a licence,
+    NOASSERTION, and last "all rights reserved"; after that the longer wording, the higher cosine, and the first licence
+    and path in sort order.
 
     Notices are looked for in the whole text, however long. A null or empty text states nothing. A null path is a file
     at the top, and the rows without `repo` are one repository. Repeated rows and null ids are returned as they are,
@@ -76,10 +79,15 @@ def scan_licences(
 
 def _match_files(vectors: TemplateVectors, batches: Batches) -> Batches:
     for batch in batches:
-        file_of = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["passages"]).fill_null(0))
-        is_licence_file = batch["is_licence_file"].to_numpy(zero_copy_only=False)[file_of]
-        matches = [[] for _ in range(len(batch))]
-        for passage, match in vectors.matches(batch["passages"].flatten(), is_licence_file):
+        counts = pc.list_value_length(batch["passages"]).fill_null(0).to_numpy()
+        file_of, is_whole = owners(counts), runs(0, counts) == 0
+        in_licence_file = batch["is_licence_file"].to_numpy(zero_copy_only=False)[file_of]
+        matches, settled = [[] for _ in range(len(batch))], set()
+        for passage, match in vectors.matches(batch["passages"].flatten(), in_licence_file & is_whole):
+            if is_whole[passage]:
+                settled.add(file_of[passage])
+            elif in_licence_file[passage] and (file_of[passage] in settled or match.cosine < VERBATIM_COSINE):
+                continue
             matches[file_of[passage]].append(match._asdict())
         yield batch.drop_columns("passages").append_column("matches", pa.array(matches, _MATCHES))
 
@@ -95,11 +103,10 @@ def _directory() -> Column:
 
 
 def _passages() -> Column:
-    """The whole text, and unless it is a licence file also its comments, paragraphs and lines."""
+    """The whole text, and then its comments, paragraphs and lines."""
     text = F.make_valid_utf8("text")
     parts = F.regexp_extract_all(text, F.lit(COMMENT), 0), F.split(text, r"\n[^\p{L}\p{N}\n]*+\n"), F.split(text, "\n")
-    whole = F.array_compact(F.array(text))
-    return F.when(_is_licence_file(), whole).otherwise(F.array_distinct(F.concat(whole, *parts))).alias("passages")
+    return F.array_distinct(F.concat(F.array(text), *parts)).alias("passages")
 
 
 def _tag(templates: Sequence[tuple[str, str]]) -> Column:

@@ -56,6 +56,8 @@ CASES = [
     ("a", "nd.md", f"It is licensed under {NAMES['CC-BY-NC-ND-4.0'][1]}.", "CC-BY-NC-ND-4.0", "nd.md"),
     ("a", "docs/terms.txt", WHOLE_TEXTS["MPL-1.1"], "MPL-1.1", "docs/terms.txt"),
     ("a", "net/COPYING", WHOLE_TEXTS["GPL-3.0"].replace("GNU G", "GNU AFFERO G"), "AGPL-3.0", "net/COPYING"),
+    ("a", "art/LICENSE", f"{prose(2, 300)}\nLicensed under CC BY 4.0.", "CC-BY-4.0", "art/LICENSE"),
+    ("a", "biz/LICENSE", f"{prose(3, 300)}\nChange License: Apache License, Version 2.0", "NOASSERTION", "biz/LICENSE"),
     ("b", "src/main.py", "print(1)", None, None),
     ("c", "LICENSE-B", MIT, "MIT", "LICENSE-B"),
     ("c", "LICENSE-A", MIT, "MIT", "LICENSE-A"),
