@@ -23,6 +23,9 @@ WHOLE_TEXT_TERMS = 150
 MIN_WHOLE_COSINE = 0.8
 MARGIN = 0.01
 
+# With fewer terms in common a cosine counts as 0, or a line of just the German word "mit" would name a licence.
+MIN_SHARED_TERMS = 3
+
 _PASSAGE_BITS = 16
 _BYTES_AT_ONCE = 1 << 21
 _PASSAGES_AT_ONCE = 1 << 13
@@ -72,7 +75,9 @@ class TemplateVectors:
         entries, shape = runs(self.list_starts[numbers], sizes), (is_hopeful.sum(), len(self.licences))
         cells = np.repeat(rows[owner] * shape[1], sizes) + self.wordings[entries]
         products = np.bincount(cells, np.repeat(units, sizes) * self.units[entries], shape[0] * shape[1])
-        return np.flatnonzero(is_hopeful), products.reshape(shape).round(6)
+        shared = np.bincount(cells, minlength=len(products)).reshape(shape)
+        is_evidence = shared >= np.minimum(self.sizes, MIN_SHARED_TERMS)
+        return np.flatnonzero(is_hopeful), products.reshape(shape).round(6) * is_evidence
 
     def matches(self, passages: pa.Array, is_licence_file: np.ndarray) -> Iterator[tuple[int, Match]]:
         """The number and the match of each passage that reaches `min_cosine` with any wording."""
@@ -91,7 +96,7 @@ class TemplateVectors:
         best = fitting.argmax()
         licence, rival = str(self.licences[best]), fitting[self.licences != self.licences[best]].max(initial=0)
         if fitting[best] < max(self.min_cosine, MIN_WHOLE_COSINE * is_whole, rival + MARGIN, cosines.max() - MARGIN):
-            licence = UNRECOGNISED
+            licence, best = UNRECOGNISED, cosines.argmax()
         return Match(self._as_titled(passage, licence) if is_whole else licence, fitting[best], int(self.sizes[best]))
 
     def _as_titled(self, text: str, licence: str) -> str:

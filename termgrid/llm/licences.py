@@ -8,7 +8,6 @@ that of the nearest directory above it that has a licence file, by joins on path
 from collections.abc import Sequence
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -43,7 +42,7 @@ def scan_licences(
     `origin` is "own", "inherited" or "none"; `stated_in` is the path of the file that states the licence, and `score`
     the cosine found there. `templates` are pairs of a licence and one of its wordings: its text, a header or a notice.
 
-    A licence file is judged as a whole; only if that resembles no template can a verbatim notice in it count.
+    A licence file is judged as a whole; a verbatim notice in it counts only if the whole resembles no longer wording.
     NOASSERTION stands for a licence file that stays unmatched, for a notice of another licence or version or one that
     fits two licences, and for an SPDX tag that is not exactly one licence of the templates. It shields the file, or the
     licence file's directory, from the licences above. Of several statements a tag prevails, then a licence,
@@ -82,13 +81,14 @@ def _match_files(vectors: TemplateVectors, batches: Batches) -> Batches:
         counts = pc.list_value_length(batch["passages"]).fill_null(0).to_numpy()
         file_of, is_whole = owners(counts), runs(0, counts) == 0
         in_licence_file = batch["is_licence_file"].to_numpy(zero_copy_only=False)[file_of]
-        matches, settled = [[] for _ in range(len(batch))], set()
+        matches, resembled = [[] for _ in range(len(batch))], [0] * len(batch)
         for passage, match in vectors.matches(batch["passages"].flatten(), in_licence_file & is_whole):
+            file = file_of[passage]
             if is_whole[passage]:
-                settled.add(file_of[passage])
-            elif in_licence_file[passage] and (file_of[passage] in settled or match.cosine < VERBATIM_COSINE):
+                resembled[file] = match.terms
+            elif in_licence_file[passage] and (match.terms < resembled[file] or match.cosine < VERBATIM_COSINE):
                 continue
-            matches[file_of[passage]].append(match._asdict())
+            matches[file].append(match._asdict())
         yield batch.drop_columns("passages").append_column("matches", pa.array(matches, _MATCHES))
 
 

@@ -58,6 +58,8 @@ CASES = [
     ("a", "net/COPYING", WHOLE_TEXTS["GPL-3.0"].replace("GNU G", "GNU AFFERO G"), "AGPL-3.0", "net/COPYING"),
     ("a", "art/LICENSE", f"{prose(2, 300)}\nLicensed under CC BY 4.0.", "CC-BY-4.0", "art/LICENSE"),
     ("a", "biz/LICENSE", f"{prose(3, 300)}\nChange License: Apache License, Version 2.0", "NOASSERTION", "biz/LICENSE"),
+    ("a", "tool/LICENSE", f"{prose(4, 20)}\nReleased under the ISC License.", "ISC", "tool/LICENSE"),
+    ("b", "brief.txt", "Komm doch mit.\nMit.", None, None),
     ("b", "src/main.py", "print(1)", None, None),
     ("c", "LICENSE-B", MIT, "MIT", "LICENSE-B"),
     ("c", "LICENSE-A", MIT, "MIT", "LICENSE-A"),
