@@ -18,12 +18,12 @@ from termgrid.llm.task_files import whole_file
 _KEYS_PER_BUCKET = 8
 _KEYS_AT_ONCE = 1 << 13
 
-# What a reader notes of each shard: its range of keys, the width of its buckets and row numbers, and the addresses of
-# its arrays.
+# What a reader notes of each shard: its range of keys, the width of its buckets and row numbers, and the sizes and
+# addresses of its arrays.
 _ARRAYS = ("bucket_starts", "tails", "row_numbers", "rows")
 _LAYOUT = {
     **dict.fromkeys(("low", "high", "stretch_bits"), np.uint64),
-    **dict.fromkeys(("number_bytes", *_ARRAYS), np.int64),
+    **dict.fromkeys(("number_bytes", "n_keys", "n_rows", *_ARRAYS), np.int64),
 }
 
 
@@ -78,13 +78,10 @@ class MappedTable:
         batch.validate()
         bounds, *arrays = (column.values.to_numpy() for column in batch)
         starts, tails, numbers, rows = arrays
-        # Lookups follow these numbers without any further check, so a damaged shard could lead them out of it.
-        n_buckets = (int(bounds[1] - bounds[0]) >> _stretch_bits(bounds, len(tails))) + 1
-        is_sound = len(starts) == n_buckets + 1 and starts.max() == len(tails) == len(numbers)
-        if not is_sound or (int(numbers.max()) + 1) * self.width > len(rows):
-            raise ValueError(f"{self.folder}/{_file_name(number)} is damaged")
-        addresses = (array.ctypes.data for array in arrays)
-        for name, value in zip(_LAYOUT, (*bounds, _stretch_bits(bounds, len(tails)), numbers.itemsize, *addresses)):
+        stretch_bits = _stretch_bits(bounds, len(tails))
+        self._require(len(starts) == (int(bounds[1] - bounds[0]) >> stretch_bits) + 2 and len(numbers) == len(tails))
+        sizes = numbers.itemsize, len(tails), len(rows) // self.width
+        for name, value in zip(_LAYOUT, (*bounds, stretch_bits, *sizes, *(array.ctypes.data for array in arrays))):
             self.layout[name][number] = value
         self.is_mapped[number], self.tail_type = True, tails.dtype
         start = min(whole.address, self.memory.address)
@@ -92,6 +89,11 @@ class MappedTable:
         self.mapped.append(whole)
         self.memory = pa.foreign_buffer(start, (end - start) // 8 * 8, base=self.mapped)
 
+    def _require(self, is_sound: np.ndarray | bool) -> None:
+        """Every stored number is checked before it is followed, as it could lead into the gap between two mappings."""
+        if not np.all(is_sound):
+            raise ValueError(f"A shard in {self.folder} is damaged")
+
     def _view(self, name: str, shards: np.ndarray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
         """All mapped memory as elements of a type, and the index at which the named array of each shard begins."""
         elements = np.frombuffer(self.memory, dtype)
@@ -105,6 +107,7 @@ class MappedTable:
         starts, index = self._view("bucket_starts", shards, np.uint32)
         stored, base = self._view("tails", shards, self.tail_type)
         below, last = (base + starts[index + buckets + step] - 1 for step in (0, 1))
+        self._require((below <= last) & (last - base < self.layout["n_keys"][shards]))
         for power in reversed(range(int((last - below).max()).bit_length())):
             probe = np.minimum(below + (1 << power), last)
             below += (probe - below) * (stored[probe] < tails)
@@ -117,6 +120,7 @@ class MappedTable:
         words, base = self._view("row_numbers", shards, np.int64)
         bits = 8 * self.layout["number_bytes"][shards]
         numbers = words[base + (places * bits >> 6)] >> (places * bits & 63) & (1 << bits) - 1
+        self._require(numbers < self.layout["n_rows"][shards])
         _, base = self._view("rows", shards, np.float64)
         return base + numbers * self.width
 
