@@ -5,7 +5,8 @@ fragments of a few fixed lengths, and a pattern looks up one fragment that any m
 then checked against the whole text of each candidate, so the result is exact.
 
 A pattern takes the fragment that the fewest other patterns have. Many patterns begin alike, such as with the name of a
-building, and each text that has those words would otherwise meet them all.
+building, and each text that has those words would otherwise meet them all. Where many patterns have no other choice,
+such as those without literal text, they and the texts of their fragment are shared among tasks in tiles.
 """
 
 from collections.abc import Sequence
@@ -14,11 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions.text import wildcard_regex
-from termgrid.operators.skew import join_summary
+from termgrid.operators.skew import join_summary, tiled_join
+from termgrid.sources.scratch import materialise, materialise_measuring
 
 # Length 0 lets a pattern without any literal text find every candidate.
 FRAGMENT_LENGTHS = (0, 1, 2, 3, 4, 6, 8, 12)
 
+# While no fragment has more needles than this, work follows the size of the texts, and Spark balances the join itself.
+UNTILED_NEEDLES = 256
+
 
 def _fragments(text: str, length: str) -> str:
     """SQL for the array of a text's fragments of one length."""
@@ -33,16 +38,20 @@ def _candidates(needles: DataFrame, literals: str, texts: DataFrame, text: str,
     long_enough = f"filter({literals}, piece -> length(piece) >= _length)"
     choices = f"flatten(transform({long_enough}, piece -> {_fragments('piece', '_length')}))"
     options = sized.selectExpr(*needles.columns, f"explode(array_distinct({choices})) AS _fragment")
-    lookups = (
+    chosen, (most_users, lengths) = materialise_measuring(
         join_summary(options, options.groupBy(*lookup).agg(F.count("*").alias("_users")), lookup)
         .groupBy(*needles.columns)
-        .agg(F.expr("min(struct(_users, _fragment))._fragment AS _fragment"))
-    )
-    fragments = f"flatten(transform(_lengths, n -> {_fragments(text, 'n')}))"
-    index = texts.withColumn("_lengths", sized.agg(F.collect_set("_length")).scalar()).selectExpr(
-        *texts.columns, f"explode(array_distinct({fragments})) AS _fragment"
+        .agg(F.expr("min(struct(_users, _fragment)) AS _rarest"))
+        .select(*needles.columns, "_rarest.*"),
+        F.expr("struct(coalesce(max(_users), 0), sort_array(collect_set(length(_fragment))))"),
     )
-    return index.join(lookups, lookup).drop("_fragment")
+    fragments = f"flatten(transform(array({', '.join(map(str, lengths or [0]))}), n -> {_fragments(text, 'n')}))"
+    index = texts.selectExpr(*texts.columns, f"explode(array_distinct({fragments})) AS _fragment")
+    lookups = chosen.drop("_users")
+    if most_users <= UNTILED_NEEDLES:
+        return index.join(lookups, lookup).drop("_fragment")
+    wanted = materialise(join_summary(index, lookups.select(*lookup).distinct(), lookup, "left_semi"))
+    return tiled_join(wanted, lookups, lookup, UNTILED_NEEDLES).drop("_fragment")
 
 
 def substring_join(needles: DataFrame, needle: str, texts: DataFrame, text: str) -> DataFrame:

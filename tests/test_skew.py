@@ -52,7 +52,9 @@ def texts_frame(spark, name, values):
     return spark.createDataFrame([(value,) for value in values], f"{name} string")
 
 
-def test_wildcard_join_matches_comparing_every_pair(spark):
+@pytest.mark.parametrize("untiled_needles", [matching.UNTILED_NEEDLES, 8])
+def test_wildcard_join_matches_comparing_every_pair(spark, monkeypatch, untiled_needles):
+    monkeypatch.setattr(matching, "UNTILED_NEEDLES", untiled_needles)
     patterns = ["".join(parts) for size in range(5) for parts in product("aB%_", repeat=size)]
     patterns += ["%\\%", "(a%", "a.b", "%$", "É_", "%abcdefghijklmno%", "%abcdefghijklmnX%", "[ab]"]
     texts = ["".join(parts) for size in range(5) for parts in product("Ab", repeat=size)]
@@ -66,6 +68,15 @@ def test_wildcard_join_matches_comparing_every_pair(spark):
     assert bag(joined, "p", "t") == {pair: 1 for pair in product(patterns, texts) if is_match(*pair)}
 
 
+def test_patterns_without_literal_text_are_shared_among_tasks(spark):
+    patterns = spark.range(1000, numPartitions=1).selectExpr("id AS a", "repeat('_', id % 4) || '%' AS p")
+    texts = spark.range(1000, numPartitions=1).selectExpr("string(id) AS t")
+    joined = matching.wildcard_join(patterns, "p", texts, "t")
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == sum(a % 4 <= len(str(b)) for a, b in product(range(1000), repeat=2))
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_a_hostile_pattern_does_not_backtrack(spark):
     patterns, texts = texts_frame(spark, "p", ["%a" * 200 + "%b"]), texts_frame(spark, "t", ["a" * 2000])
     assert matching.wildcard_join(patterns, "p", texts, "t").count() == 0
