@@ -5,6 +5,7 @@ the required words bind only the first alternative: `+a +b c d` finds rows with
 `strict=True` they bind all of them: `a and b and (c or d)`.
 """
 
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -17,11 +18,16 @@ from termgrid.functions.terms import is_among
 from termgrid.functions.text import is_missing
 from termgrid.operators.matching import substring_join
 from termgrid.operators.skew import join_summary, tiled_join, top
-from termgrid.sources.scratch import materialise
+from termgrid.sources.scratch import materialise, materialise_measuring
 from termgrid.sources.tables import term_list
 
 MAX_COURSES = 100
 
+# A text is checked for about this many words at a time. This steers the work; the matches are exact either way.
+WORDS_PER_SHELF = 4096
+_SHELVES_PER_TILE = 200
+_SHELF = ["semester", "word", "shelf"]
+
 # A word is a run of these characters in lower-cased text.
 WORD = "[a-z0-9+]+"
 
@@ -209,33 +215,53 @@ def _look_up(words: DataFrame, texts: DataFrame | TokenIndex) -> tuple[DataFrame
     return _word_tokens(words, tokens, F.count("*")), tokens
 
 
+def _filed(words: DataFrame, word_tokens: DataFrame) -> DataFrame:
+    """Each clause with its rarest `word`. A clause with a word that no text holds matches nothing, and is left out."""
+    return (
+        join_summary(words, word_tokens.groupBy("word").agg(F.sum("frequency").alias("frequency")), "word", "left")
+        .groupBy("semester", "clause")
+        .agg(F.expr("min(struct(frequency, word)) AS rarest"))
+        .where("rarest.frequency IS NOT NULL")
+        .select("semester", "clause", "rarest.word")
+    )
+
+
+def _shelved(filed: DataFrame) -> tuple[DataFrame, bool]:
+    """Deal each word's clauses to shelves of about `WORDS_PER_SHELF` words, and tell whether any word needs several."""
+    filed, n_companions = materialise_measuring(filed, F.expr("coalesce(sum(greatest(size(clause) - 1, 0)), 0)"))
+    if n_companions < WORDS_PER_SHELF:
+        return filed.withColumn("shelf", F.lit(0)), False
+    n_shelves = F.expr(f"if(count(DISTINCT other) > {WORDS_PER_SHELF}, ceil(count(*) / {WORDS_PER_SHELF}), 1) AS n")
+    shelves = filed.withColumn("other", F.explode_outer("clause")).groupBy("semester", "word").agg(n_shelves)
+    dealt = join_summary(filed, shelves, ["semester", "word"]).withColumn("shelf", F.pmod(F.xxhash64("clause"), "n"))
+    return materialise_measuring(dealt.drop("n"), F.expr("bool_or(shelf > 0)"))
+
+
 def _clause_courses(clauses: DataFrame, texts: DataFrame | TokenIndex, max_courses: int | None) -> DataFrame:
     """The first matching codes of each distinct (semester, clause).
 
     Words never span a separator, so a text contains a word exactly when one of its own tokens does. A clause is filed
     under its rarest word. A text is then visited once per word, however many clauses share that word, and reduced to
     its *company*: which of those clauses' words it holds. Clauses meet only the distinct companies and their first
-    codes.
+    codes. A word that is typed with very many different others has several *shelves* of clauses, so that no row lists
+    them all. Its texts are visited once per shelf, in tiles.
     """
     words = clauses.withColumn("word", F.explode_outer("clause")).fillna({"word": _ANY_ROW})
     word_tokens, tokens = _look_up(words, texts)
-    filed = materialise(
-        join_summary(words, word_tokens.groupBy("word").agg(F.sum("frequency").alias("frequency")), "word", "left")
-        .groupBy("semester", "clause")
-        .agg(F.expr("min(struct(frequency, word)).word AS word"))
-    )
-    lookups = materialise(
+    filed, is_crowded = _shelved(_filed(words, word_tokens))
+    join = partial(tiled_join, tile_rows=_SHELVES_PER_TILE) if is_crowded else DataFrame.join
+    shelves = (
         filed.withColumn("other", F.explode_outer("clause"))
-        .groupBy("semester", "word")
+        .groupBy(*_SHELF)
         .agg(F.sort_array(F.collect_set("other")).alias("others"))
-        .join(word_tokens.select("word", "token"), "word")
     )
-    visits = tokens.join(lookups, ["semester", "token"]).withColumn(
+    lookups = materialise(join(shelves, word_tokens.select("word", "token"), ["word"]))
+    visits = join(tokens, lookups, ["semester", "token"]).withColumn(
         "company", F.expr("filter(others, other -> contains(text, other))")
     )
-    kind = ["semester", "word", "company"]
+    kind = [*_SHELF, "company"]
     kinds = materialise(_first_codes(visits, kind, max_courses))
-    compared = tiled_join(filed, kinds.select(*kind).distinct(), ["semester", "word"])
+    compared = tiled_join(filed, kinds.select(*kind).distinct(), _SHELF)
     satisfied = compared.where("size(array_except(clause, company)) = 0")
     return _first_codes(satisfied.join(kinds, kind), ["semester", "clause"], max_courses)
 

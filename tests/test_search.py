@@ -1,4 +1,7 @@
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
 from termgrid.jobs import replies
 from termgrid.operators import search
@@ -54,6 +57,29 @@ def test_the_first_courses_by_code_are_kept_across_alternatives(spark):
     assert sorted(bag(hits, "place", "code")) == list(enumerate(first, start=1))
 
 
+def test_a_word_with_many_companions_is_split_and_loses_no_course(spark, monkeypatch):
+    random, topics = Random(3), [f"topic{n:03}" for n in range(300)]
+    titles = {f"ART {1000 + n}U": random.sample(topics, 100) + ["rare"] * (n < 12) for n in range(150)}
+    schedule = timetable(spark, *(row(code=code, title=" ".join(words)) for code, words in titles.items()))
+    typed = [["rare", *random.sample(topics, random.randint(0, 2))] for _ in range(400)]
+    typed += [topics[:1], topics[:2], ["rare", "nowhere"], []]
+    longest_rows, materialise = [], search.materialise
+
+    def watched(df):
+        stored = materialise(df)
+        if "others" in stored.columns:
+            longest_rows.extend(stored.agg(F.max(F.size("others"))).first())
+        return stored
+
+    monkeypatch.setattr(search, "WORDS_PER_SHELF", 32)
+    monkeypatch.setattr(search, "materialise", watched)
+    requests = requests_of(spark, [" ".join(f"+{word}" for word in words) or "?" for words in typed])
+    hits = search.request_hits(requests, schedule, max_courses=3)
+    found = ([code for code, title in titles.items() if set(words) <= set(title)][:3] for words in typed)
+    assert bag(hits, "request_id", "code") == {(n, code): 1 for n, codes in enumerate(found) for code in codes}
+    assert max(longest_rows) <= 2 * 32
+
+
 @pytest.mark.parametrize(("semester", "keywords"), [("", "lab"), (None, "lab"), ("201609", ""), ("201609", None)])
 def test_a_missing_argument_is_refused(week, semester, keywords):
     with pytest.raises(ValueError):
