@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from termgrid.functions import slots
 from termgrid.functions.clock import typed_minute
 from termgrid.functions.codes import typed_courses
-from termgrid.functions.terms import is_among
 from termgrid.functions.text import capture_int, is_missing, wildcard_regex
 from termgrid.operators import rooms as room_grid
 from termgrid.operators.room_finder import WINDOW_COLUMNS, label_windows, window_order
@@ -27,7 +26,7 @@ from termgrid.operators.skew import join_summary, tiled_join
 from termgrid.operators.weeks import by_weekday, combined_week, expand_slots
 from termgrid.session import run_together
 from termgrid.sources.scratch import materialise, materialise_all
-from termgrid.sources.tables import term_list
+from termgrid.sources.tables import asked_terms_filter
 
 MAX_REPLY_WINDOWS = 1000
 
@@ -196,7 +195,7 @@ def match_weeks(requests: DataFrame, busy: BusyWeeks, rooms: DataFrame, days: Da
     parsed = parse_requests(requests).withColumns(patterns).drop("room", "campus")
     parsed, rooms, days = materialise_all(parsed, rooms, days)
     valid = parsed.where("status = 'ok'")
-    is_requested = is_among(term_list(valid))
+    is_requested = asked_terms_filter(valid)
     busy = BusyWeeks(*(table.where(is_requested) for table in busy))
 
     def supply_side() -> tuple[DataFrame, DataFrame, DataFrame]:

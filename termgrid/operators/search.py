@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from termgrid.functions import any_of
 from termgrid.functions.clock import clock_label, meeting_id, weekday_ordinal
-from termgrid.functions.terms import is_among
 from termgrid.functions.text import is_missing
 from termgrid.operators.matching import substring_join
 from termgrid.operators.skew import join_summary, tiled_join, top
 from termgrid.sources.scratch import materialise, materialise_measuring
-from termgrid.sources.tables import term_list
+from termgrid.sources.tables import asked_terms_filter
 
 MAX_COURSES = 100
 
@@ -207,7 +206,7 @@ def _abridged_texts(postings: DataFrame, word_tokens: DataFrame) -> DataFrame:
 
 def _look_up(words: DataFrame, texts: DataFrame | TokenIndex) -> tuple[DataFrame, DataFrame]:
     """The tokens that contain each word, and the texts of the words' terms with one row per token."""
-    is_asked = is_among(term_list(words))
+    is_asked = asked_terms_filter(words)
     if isinstance(texts, TokenIndex):
         word_tokens = _word_tokens(words, texts.tokens.where(is_asked), F.sum("frequency"))
         return word_tokens, _with_tokens(materialise(_abridged_texts(texts.postings.where(is_asked), word_tokens)))

@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termgrid import schemas
-from termgrid.functions.terms import MAX_TERMS, Terms, in_terms, standard_terms
+from termgrid.functions.terms import MAX_TERMS, Terms, in_terms, is_among, standard_terms
 from termgrid.sources import files
 
 logger = logging.getLogger(__name__)
@@ -21,6 +22,8 @@ BUCKET = "bucket"
 # usual limits would make a single group of a file.
 ORDERED_FILE_OPTIONS = {"parquet.block.row.count.limit": 50_000, "parquet.page.row.count.limit": 1_000}
 
+MAX_FILTERED_TERMS = 1_000
+
 # Spark stores the empty string under this folder name and would read it back as null.
 _EMPTY_TERM_FOLDER = "semester=__HIVE_DEFAULT_PARTITION__"
 
@@ -109,6 +112,15 @@ def term_list(df: DataFrame) -> list[str]:
     return sorted(terms)
 
 
+def asked_terms_filter(requests: DataFrame) -> Column:
+    """A filter that keeps at least the terms that `requests` name, so that the folders of the others are not read.
+
+    Typed terms can be any text, so nothing bounds their number. Beyond `MAX_FILTERED_TERMS` the filter keeps all rows.
+    """
+    terms = [term for (term,) in requests.select("semester").distinct().limit(MAX_FILTERED_TERMS + 1).collect()]
+    return is_among(terms) if len(terms) <= MAX_FILTERED_TERMS else F.lit(True)
+
+
 def select_terms(df: DataFrame, terms: Terms) -> DataFrame:
     """The rows of the chosen terms. "all" means the standard ones only, so any others are reported."""
     if terms == "all":

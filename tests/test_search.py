@@ -3,6 +3,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from termgrid.functions.terms import MAX_TERMS
 from termgrid.jobs import replies
 from termgrid.operators import search
 from tests.builders import bag, day, frame, output_json, row, timetable
@@ -80,6 +81,12 @@ def test_a_word_with_many_companions_is_split_and_loses_no_course(spark, monkeyp
     assert max(longest_rows) <= 2 * 32
 
 
+def test_more_mistyped_terms_than_there_can_be_real_ones(spark, week):
+    typed = "if(id = 0, '201609', 'term ' || id) AS semester"
+    requests = spark.range(MAX_TERMS + 1).selectExpr("id AS request_id", typed, "'physics' AS keywords")
+    assert bag(search.request_hits(requests, week), "request_id", "code") == {(0, "PHY 1010U"): 1}
+
+
 @pytest.mark.parametrize(("semester", "keywords"), [("", "lab"), (None, "lab"), ("201609", ""), ("201609", None)])
 def test_a_missing_argument_is_refused(week, semester, keywords):
     with pytest.raises(ValueError):
