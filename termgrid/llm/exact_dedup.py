@@ -21,6 +21,9 @@ from termgrid.operators.skew import join_summary, spread
 from termgrid.sources.tables import stream_table
 from termgrid.streaming.batches import append_to_log, read_log, start
 
+# Files are picked for reading by a hash of their path, so the list of wanted ones is never longer than this.
+FILE_SLOTS = 1 << 18
+
 _TEXTS = "doc_id long, text string"
 _DOCUMENT = "struct<doc_id: long, file: string, row: long>"
 
@@ -125,11 +128,16 @@ def _compared(hits: DataFrame, source: str, normalise: Callable[[Column], Column
     )
 
 
+def _file_slot(path: str) -> str:
+    return f"pmod(xxhash64({path}), {FILE_SLOTS})"
+
+
 def _texts_of(wanted: DataFrame, source: str) -> DataFrame:
-    """The `document` and `text` of at least the wanted rows. Only the files that hold them are read."""
-    file_names = [name for (name,) in wanted.select("document.file").distinct().collect()]
+    """The `document` and `text` of at least the wanted rows. Only their files, and any in the same slots, are read."""
+    slots = [str(slot) for (slot,) in wanted.selectExpr(_file_slot("document.file")).distinct().collect()]
+    is_wanted = f"{_file_slot('_metadata.file_path')} IN ({', '.join(slots)})" if slots else "false"
     scan = wanted.sparkSession.read.schema(_TEXTS).parquet(source)
-    texts = scan.where(F.col("_metadata.file_path").isin(file_names)).select(_document(scan), "text")
+    texts = scan.where(is_wanted).select(_document(scan), "text")
     if wanted.count() > BROADCAST_IDS:
         return texts
     keys = wanted.select(F.xxhash64("document").alias("key"))
