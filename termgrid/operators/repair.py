@@ -59,7 +59,7 @@ def _classes(meetings: DataFrame) -> DataFrame:
 
 
 def _parties(rows: DataFrame, meetings: DataFrame) -> DataFrame:
-    """One row per class and `party`, with its time and the kind of `clash` that the party can have.
+    """At least one row per class and `party`, with its time and the kind of `clash` that the party can have.
 
     Meetings outside real rooms have no `class_id`. They never move, but nothing is moved onto them.
     """
@@ -72,8 +72,6 @@ def _parties(rows: DataFrame, meetings: DataFrame) -> DataFrame:
         .join(meetings, _MEETING, "left")
         .selectExpr("class_id", "semester", *TIME, "dates", parties)
         .where("party IS NOT NULL")
-        .groupBy("class_id", "semester", *TIME, "dates", "party", "clash")
-        .agg(sole_team())
     )
 
 
@@ -96,6 +94,7 @@ def _settle_times(classes: DataFrame, parties: DataFrame, clashing: DataFrame) -
     """
     parties = parties.drop("dates", "clash")
     moving, staying = (parties.join(clashing, "class_id", how) for how in ("left_semi", "left_anti"))
+    moving = moving.groupBy("class_id", "semester", *TIME, "party").agg(sole_team())
     moved = materialise(classes.drop(*TIME).join(allocate_times(moving, staying), "class_id"))
 
     def with_claim(all_claims: DataFrame, competing: DataFrame) -> DataFrame:

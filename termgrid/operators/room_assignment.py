@@ -6,22 +6,29 @@ Trying every need against every room would grow with their product. Two things a
   misses k rooms proposes the k smallest that are free.
 * It probes its eligible rooms from the smallest upwards: at first only a few for each missing one, and more on each
   pass. It gives up only after it has seen them all, so the probing never costs it a room, nor a better fit.
+
+In a large pool, rival demands would still probe most rooms in pass after pass. So a large pool that shares no room with
+another, such as a campus, is filled in a single pass instead, each day of each term by itself (see `room_packing`).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termgrid.functions.codes import subject_of
 from termgrid.functions.labels import TO_BE_ANNOUNCED, is_real_room
 from termgrid.operators.intervals import SPAN, most_that_fit, not_overlapping, timed
+from termgrid.operators.room_packing import pack_day
 from termgrid.operators.room_planning import ROOM_DAY, room_sizes
-from termgrid.operators.skew import count_out, join_summary, numbered
+from termgrid.operators.skew import count_out, join_summary, numbered, spread
+from termgrid.session import portable
 from termgrid.sources.scratch import materialise, materialise_all, materialise_counting
 
 ANY_SIZE = 2**31 - 1
 FIRST_PROBES = 8
 PROBE_GROWTH = 4
+MAX_PROBED_ROOMS = 512
 
+_POOL_DAY = ["semester", "weekday", "pool"]
 _DEMAND = ["semester", "weekday", *SPAN, "pool", "seats", "max_size"]
 
 
@@ -63,6 +70,48 @@ def _granted(proposals: DataFrame) -> DataFrame:
     return most_that_fit(claims, ROOM_DAY, "claimant").select("*", "claimant.*").select(*_DEMAND, "room")
 
 
+def _packable(rooms: DataFrame) -> DataFrame:
+    """The pools that are too large to probe and have all their rooms to themselves."""
+    return (
+        rooms.withColumn("n_pools", F.count("*").over(Window.partitionBy("room")))
+        .groupBy("pool")
+        .agg(F.expr(f"count(*) > {MAX_PROBED_ROOMS} AND max(n_pools) = 1 AS is_packable"))
+        .where("is_packable")
+        .select("pool")
+    )
+
+
+def _by_packing(demands: DataFrame, rooms: DataFrame, bookings: DataFrame) -> DataFrame:
+    """The rooms of each demand with their `number`, where no room is in two pools."""
+    booked = bookings.join(rooms, "room").select(*(F.col(name).alias(name) for name in _POOL_DAY), "number", *SPAN)
+    wanted, taken = (spread(side, *_POOL_DAY).groupBy(*_POOL_DAY) for side in (demands, booked))
+    schema = demands.selectExpr("*", "0L AS number", "0L AS room_number").schema.toNullable()
+    packed = wanted.cogroup(taken).applyInArrow(portable(pack_day), schema)
+    names = rooms.selectExpr("pool", "number AS room_number", "room")
+    return materialise(packed.join(names, ["pool", "room_number"]).select(*_DEMAND, "room", "number"))
+
+
+def _by_probing(demands: DataFrame, rooms: DataFrame, bookings: DataFrame, probes: int) -> DataFrame:
+    """The rooms of each demand with their `number`, for any pools."""
+    demands, unmet = materialise_counting(demands)
+    grants = demands.selectExpr(*_DEMAND, "string(NULL) AS room").limit(0)
+    if unmet:
+        bookings = materialise(bookings.join(rooms, "room", "left_semi").distinct())
+    while unmet:
+        proposals = materialise(_proposals(demands, rooms, bookings, probes))
+        granted = materialise(_granted(proposals))
+        grants, bookings = grants.union(granted), bookings.unionByName(granted.select(*ROOM_DAY, *SPAN))
+        outcomes = proposals.withColumn("won", F.lit(0)).unionByName(granted.withColumn("won", F.lit(1)))
+        demands, unmet = materialise_counting(
+            demands.join(outcomes.groupBy(*_DEMAND).agg(F.sum("won").alias("won")), _DEMAND, "left")
+            .where(f"won IS NOT NULL OR eligible / missing > {probes}")
+            .selectExpr(*_DEMAND, "missing - coalesce(won, 0) AS missing", "first", "eligible")
+            .where("missing > 0")
+        )
+        probes = min(probes * PROBE_GROWTH, 2**62)
+    return numbered(grants, _DEMAND, ["room"])
+
+
 def allocate_rooms(
     needs: DataFrame, pools: DataFrame, bookings: DataFrame, first_probes: int = FIRST_PROBES
 ) -> DataFrame:
@@ -75,28 +124,18 @@ def allocate_rooms(
         bookings: When rooms are already taken: `semester`, `weekday`, `room`, `start_minute` and `end_minute`.
         first_probes: How many rooms are looked at for each need in the first pass.
     """
-    needs, rooms, bookings = materialise_all(
-        numbered(needs, _DEMAND, needs.columns),
-        numbered(pools, ["pool"], ["room"], by=F.col("size")),
-        bookings.select(*ROOM_DAY, *SPAN).distinct(),
+    needs, rooms = materialise_all(
+        numbered(needs, _DEMAND, needs.columns), numbered(pools, ["pool"], ["room"], by=F.col("size"))
     )
-    demands, unmet = materialise_counting(_demands(needs, rooms))
-    grants = needs.selectExpr(*_DEMAND, "string(NULL) AS room").limit(0)
-    probes = first_probes
-    while unmet:
-        proposals = materialise(_proposals(demands, rooms, bookings, probes))
-        granted = materialise(_granted(proposals))
-        grants, bookings = grants.union(granted), bookings.union(granted.select(*ROOM_DAY, *SPAN))
-        outcomes = proposals.withColumn("won", F.lit(0)).unionByName(granted.withColumn("won", F.lit(1)))
-        demands, unmet = materialise_counting(
-            demands.join(outcomes.groupBy(*_DEMAND).agg(F.sum("won").alias("won")), _DEMAND, "left")
-            .where(f"won IS NOT NULL OR eligible / missing > {probes}")
-            .selectExpr(*_DEMAND, "missing - coalesce(won, 0) AS missing", "first", "eligible")
-            .where("missing > 0")
-        )
-        probes = min(probes * PROBE_GROWTH, 2**62)
-    given = numbered(grants, _DEMAND, ["room"]).withColumnRenamed("room", "new_room")
-    return needs.join(given, [*_DEMAND, "number"], "left").drop("number")
+    demands, bookings = _demands(needs, rooms), bookings.select(*ROOM_DAY, *SPAN)
+    packable, n_packable = materialise_counting(_packable(rooms))
+    if n_packable:
+        tables = materialise(demands), rooms
+        large, rest = ([table.join(packable, "pool", how) for table in tables] for how in ("left_semi", "left_anti"))
+        given = _by_packing(*large, bookings).unionByName(_by_probing(*rest, bookings, first_probes))
+    else:
+        given = _by_probing(demands, rooms, bookings, first_probes)
+    return needs.join(given.withColumnRenamed("room", "new_room"), [*_DEMAND, "number"], "left").drop("number")
 
 
 def assign_missing_rooms(schedule: DataFrame, first_probes: int = FIRST_PROBES) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termgrid.functions import slots
+from termgrid.functions.clock import WORKING_DAYS
 from termgrid.operators.intervals import SPAN
 from termgrid.operators.skew import join_summary, spread
 from termgrid.operators.weeks import by_weekday, combined_week, expand_slots, week_of
@@ -18,6 +19,7 @@ from termgrid.sources.scratch import materialise, materialise_counting
 TIME = ["weekday", *SPAN]
 _PARTY = ["semester", "party"]
 _CELL = [*_PARTY, "weekday", "i"]
+_MINUTES = 24 * 60
 
 
 def sole_team() -> Column:
@@ -52,18 +54,25 @@ def _proposed_times(movers: DataFrame, busy: DataFrame, attempt: int) -> DataFra
         .agg(combined_week())
         .selectExpr("*", f"pmod(start_minute, {slots.SLOT_MINUTES}) AS offset", "end_minute - start_minute AS minutes")
     )
-    length = F.expr(f"ceil((offset + minutes) / {slots.SLOT_MINUTES})")
-    days = by_weekday(spread(blocked, "class_id")).withColumn("free", slots.window_starts("free", length))
+    length = f"int(least(ceil((offset + minutes) / {slots.SLOT_MINUTES}), {slots.SLOTS_PER_DAY + 1}))"
+    days = by_weekday(spread(blocked, "class_id").withColumn("needed", F.expr(f"shiftleft(1, {length}) - 1")))
     new_start = f"{slots.OPENING_MINUTE} + {slots.SLOT_MINUTES} * i + offset"
-    nearness = f"weekday != old_weekday, abs({new_start} - start_minute)"
+    nearness = f"if(weekday = old_weekday, 0, {2**32}) + abs({new_start} - start_minute)"
     preference = nearness if attempt == 0 else f"hash({attempt}, class_id, weekday, i)"
-    option = f"struct({preference}, weekday, {new_start} AS start)"
+    # An option is one number that sorts by preference, day letter and start, so that the best is found without a sort.
+    letters = "".join(sorted(WORKING_DAYS))
+    option = f"(bigint({preference}) * 8 + instr('{letters}', weekday)) * {_MINUTES} + {new_start}"
     return (
-        days.withColumn("starts", slots.slot_list("free"))
+        days.withColumn("i", F.explode(slots.all_slots()))
+        .where("shiftright(free, i) & needed = needed")
         .groupBy("class_id", "minutes")
-        .agg(F.expr(f"min(array_min(transform(starts, i -> {option}))) AS best"))
-        .where("best IS NOT NULL")
-        .selectExpr("class_id", "best.weekday", "best.start AS start_minute", "best.start + minutes AS end_minute")
+        .agg(F.expr(f"min({option}) AS best"))
+        .selectExpr(
+            "class_id",
+            f"substring('{letters}', int(pmod(best, {8 * _MINUTES}) div {_MINUTES}), 1) AS weekday",
+            f"int(pmod(best, {_MINUTES})) AS start_minute",
+            f"int(pmod(best, {_MINUTES})) + minutes AS end_minute",
+        )
     )
 
 
@@ -71,6 +80,7 @@ def allocate_times(moving: DataFrame, staying: DataFrame) -> DataFrame:
     """The new time of each moving class, within the bookable week. A class for which no time is left is missing.
 
     Both arguments have one row per class and party: `class_id`, `semester`, `party`, `team` and the present `TIME`.
+    `staying` may have several.
     """
     movers, waiting = materialise_counting(moving)
     busy = _cells(staying.join(movers.select(*_PARTY), _PARTY, "left_semi")).select(*_CELL, "team")
@@ -84,6 +94,6 @@ def allocate_times(moving: DataFrame, staying: DataFrame) -> DataFrame:
         outbid = join_summary(claims, winners, _CELL).where(is_outbid).select("class_id")
         movers, waiting = materialise_counting(movers.join(outbid, "class_id", "left_semi"))
         accepted = proposed.join(movers, "class_id", "left_anti")
-        busy = busy.union(_cells(accepted).select(*_CELL, "team"))
+        busy = busy.union(_cells(accepted).select(*_CELL, "team")).join(movers.select(*_PARTY), _PARTY, "left_semi")
         new_times, attempt = new_times.union(accepted.select("class_id", *TIME)), attempt + 1
     return new_times.distinct()

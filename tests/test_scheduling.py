@@ -225,3 +225,16 @@ def test_repair_moves_the_fewest_classes_in_plain_cases(spark):
         ("handful", "new_room", "wasted_seats", "Small", 16 * 60),
         ("long", "new_room", "room_clash", "Spare", 9 * 60),
     ]
+
+
+def test_a_large_pool_is_filled_without_probing(spark, tmp_path, monkeypatch):
+    random, times = Random(5), ["8:10-9:30", "9:00-11:00", "9:30-10:15", "8:00-12:00"]
+    halls = [row(random.choice(times), crn=f"h{n}", room=f"Hall {n}", capacity=10 + n % 40) for n in range(600)]
+    needs = [row(random.choice(times), crn=f"n{n}", room="TBA", capacity=random.randint(5, 55)) for n in range(500)]
+    lone = row(crn="lone", room="TBA", weekday="T", capacity=33)
+    data_dir = write_tables(tmp_path, {"class_schedule": [*halls, *needs, lone]})
+    monkeypatch.setattr(room_assignment, "_proposals", lambda *_: pytest.fail("A large pool was probed"))
+    result = dicts(room_assignment.assign_missing_rooms(load_schedule(spark, data_dir)))
+    assert_rooms_are_well_assigned(result, described_rows(data_dir))
+    sizes = {hall["room"]: hall["capacity"] for hall in halls}
+    assert [sizes[need["new_room"]] for need in result if need["crn"] == "lone"] == [33]
