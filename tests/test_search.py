@@ -7,6 +7,7 @@ from termgrid.functions.terms import MAX_TERMS
 from termgrid.jobs import replies
 from termgrid.operators import search
 from tests.builders import bag, day, frame, output_json, row, timetable
+from tests.metering import rows_made
 
 ALL = ["CSCI 1060U", "MATH 1010U", "PHY 1010U"]
 
@@ -107,3 +108,13 @@ def test_replies_and_the_meetings_that_they_share(spark, week, tmp_path):
     assert blank["error"] and "codes" not in blank
     (meeting,) = output_json(spark, tmp_path, "course_meetings")
     assert (meeting["semester"], meeting["code"], meeting["start_time"]) == ("201609", "PHY 1010U", None)
+
+
+def test_a_short_word_meets_only_the_first_courses_of_its_tokens(spark):
+    codes = F.expr("concat('XYZ ', id, 'U')")
+    many = timetable(spark, row()).withColumn("id", F.expr("explode(sequence(1000, 2999))")).withColumn("code", codes)
+    requests, texts = requests_of(spark, list("aeilnr")), search.search_text(many)
+    with rows_made(spark) as made:
+        found = bag(search.found_courses(requests, texts, max_courses=2), "keywords", "code")
+    assert found == {(word, code): 1 for word in "aeilnr" for code in ("XYZ 1000U", "XYZ 1001U")}
+    assert made["joined"] < search.token_postings(texts).count()
