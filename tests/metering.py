@@ -27,6 +27,30 @@ def rows_made(spark: SparkSession) -> Iterator[Counter]:
     made.update(rows_of_queries(spark, label))
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[list[tuple[str, int]]]]:
+    """After the block, the list holds each of its queries as its operators' names with the rows that they shuffled."""
+    plans, label = [], uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def shuffled(node, values) -> int:
+        ids = [metric.accumulatorId() for metric in _items(node.metrics()) if metric.name() == "shuffle records written"]
+        return sum(int(values.get(str(key), "0").replace(",", "")) for key in ids)
+
+    for query in _items(store.executionsList()):
+        if query.description().endswith(label):
+            values = store.executionMetrics(query.executionId()).toSeq().mkString("\0").split("\0")
+            values = dict(entry[1:-1].split(",", 1) for entry in values if entry)
+            nodes = _items(store.planGraph(query.executionId()).allNodes())
+            plans.append([(node.name(), shuffled(node, values)) for node in nodes])
+
+
 def rows_of_queries(spark: SparkSession, description: str) -> Counter:
     """The rows that the retained queries whose description ends in this text "read", "joined" and "wrote"."""
     kinds = {"Scan parquet": "read", "Join": "joined", "InsertInto": "wrote"}

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from termgrid.functions.terms import MAX_TERMS
 from termgrid.jobs import replies
 from termgrid.operators import search
+from termgrid.session import configured
 from tests.builders import bag, day, frame, output_json, row, timetable
-from tests.metering import rows_made
+from tests.metering import plans_run, rows_made
 
 ALL = ["CSCI 1060U", "MATH 1010U", "PHY 1010U"]
 
@@ -118,3 +119,13 @@ def test_a_short_word_meets_only_the_first_courses_of_its_tokens(spark):
         found = bag(search.found_courses(requests, texts, max_courses=2), "keywords", "code")
     assert found == {(word, code): 1 for word in "aeilnr" for code in ("XYZ 1000U", "XYZ 1001U")}
     assert made["joined"] < search.token_postings(texts).count()
+
+
+def test_replies_shuffle_only_the_tokens_that_were_asked_for(spark, tmp_path):
+    codes = F.expr("concat('XYZ ', id, 'U')")
+    many = timetable(spark, row()).withColumn("id", F.expr("explode(sequence(1000, 1009))")).withColumn("code", codes)
+    many = many.withColumn("title", F.expr("explode(transform(sequence(1, 200), n -> repeat('a ', n) || 'b'))"))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), plans_run(spark) as plans:
+        answered = replies.reply_to_searches(requests_of(spark, ["+xyz1003 +hall"]), many, str(tmp_path))
+    assert answered.first().codes == ["XYZ 1003U"]
+    assert 0 < max(rows for plan in plans for _, rows in plan) <= many.count()
