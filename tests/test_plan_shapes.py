@@ -14,7 +14,7 @@ from termgrid.operators.room_finder import RoomSearch, free_rooms
 from termgrid.operators.skew import join_summary
 from termgrid.sources.tables import BY_TERM, load, load_schedule, write_table
 from tests.builders import bag, row, timetable
-from tests.metering import rows_made
+from tests.metering import plans_run, rows_made
 
 
 @pytest.fixture
@@ -134,3 +134,12 @@ def test_reading_one_subject_of_a_stored_term_skips_nearly_all_of_it(spark, tmp_
         found = stored.where(in_subjects("s7")).collect()
     assert len(found) == codes.where("code LIKE 'S7 %'").count() and len(found) <= made["read"] <= len(found) + 2000
     assert sum(pq.read_metadata(path).num_row_groups for path in tmp_path.rglob("*.parquet")) >= 6
+
+
+def test_slots_are_written_by_term_without_being_sorted(spark, week, tmp_path, configure):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    before, cells = spark.conf.getAll, rooms.occupancy(week)
+    with plans_run(spark) as ran:
+        stored = write_table(str(tmp_path / "cells"), cells, BY_TERM)
+    assert ran and not any(name == "Sort" for plan in ran for name, _ in plan)
+    assert bag(stored, *cells.columns) == bag(cells, *cells.columns) and spark.conf.getAll == before
