@@ -12,6 +12,7 @@ from termgrid.jobs import exports, lookups
 from termgrid.operators import enrolment, listings, rooms, search
 from termgrid.operators.room_finder import RoomSearch, free_rooms
 from termgrid.operators.skew import join_summary
+from termgrid.sources.snapshots import Draft
 from termgrid.sources.tables import BY_TERM, load, load_schedule, write_table
 from tests.builders import bag, row, timetable
 from tests.metering import plans_run, rows_made
@@ -143,3 +144,11 @@ def test_slots_are_written_by_term_without_being_sorted(spark, week, tmp_path, c
         stored = write_table(str(tmp_path / "cells"), cells, BY_TERM)
     assert ran and not any(name == "Sort" for plan in ran for name, _ in plan)
     assert bag(stored, *cells.columns) == bag(cells, *cells.columns) and spark.conf.getAll == before
+
+
+def test_indexing_shuffles_texts_and_not_their_postings(spark, tmp_path):
+    schedule = timetable(spark, *(row(title="word " * n) for n in range(1, 200)))
+    index_tokens, _ = lookups._row_index_steps(Draft(spark, str(tmp_path)), schedule)
+    with plans_run(spark) as ran:
+        index_tokens()
+    assert 0 < max(rows for plan in ran for _, rows in plan) <= schedule.count()
