@@ -12,6 +12,7 @@ from termgrid.plans import graph as queries
 from termgrid.plans import plain_sql
 from tests.builders import read_rows, row, write_tables
 from tests.comparison import assert_matches_sql, connect
+from tests.metering import plans_run
 from tests.metering import rows_made
 
 
@@ -176,3 +177,11 @@ def test_triangles_of_courses_of_all_sizes_whichever_count_as_large(spark, tmp_p
         per_level = iter(large_scales)
         monkeypatch.setattr(triangles, "_least_large_scale", lambda *_: next(per_level, None))
     assert_matches_sql(queries.instructor_triangles(spark, data_dir), data_dir, plain_sql("instructor_triangles"))
+
+
+def test_the_passes_that_form_groups_broadcast_nothing(spark):
+    members = spark.range(6).selectExpr("concat('person ', id) AS instructor", "concat('ART ', id % 2) AS code")
+    with plans_run(spark) as plans:
+        groups = communities.instructor_communities(members)
+    assert {(group.community, group.community_size) for group in groups.collect()} == {("person 0", 3), ("person 1", 3)}
+    assert plans[1:] and not any(name == "BroadcastExchange" for plan in plans[1:] for name, _ in plan)
