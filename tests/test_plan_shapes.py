@@ -8,13 +8,13 @@ from pyspark.sql import DataFrameWriter
 
 from termgrid import plans
 from termgrid.functions.codes import in_subjects
-from termgrid.jobs import exports, lookups
+from termgrid.jobs import exports, ingest, lookups
 from termgrid.operators import enrolment, listings, rooms, search
 from termgrid.operators.room_finder import RoomSearch, free_rooms
 from termgrid.operators.skew import join_summary
 from termgrid.sources.snapshots import Draft
 from termgrid.sources.tables import BY_TERM, load, load_schedule, write_table
-from tests.builders import bag, row, timetable
+from tests.builders import bag, frame, page, row, section_html, timetable
 from tests.metering import plans_run, rows_made
 
 
@@ -152,3 +152,11 @@ def test_indexing_shuffles_texts_and_not_their_postings(spark, tmp_path):
     with plans_run(spark) as ran:
         index_tokens()
     assert 0 < max(rows for plan in ran for _, rows in plan) <= schedule.count()
+
+
+def test_publishing_sorts_no_lookup_table_by_term(spark, tmp_path, configure):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    with plans_run(spark) as ran:
+        ingest.publish_snapshot(frame(spark, "listing_pages", [page(1, section_html())]), str(tmp_path))
+    steps = [[name for name, _ in plan if name in ("Sort", "Generate", "Exchange")] for plan in ran]
+    assert ["Generate", "Exchange"] in steps and not any(names[:2] == ["Sort", "Generate"] for names in steps)
