@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from termgrid import schemas
 from termgrid.functions.terms import chosen_terms
-from termgrid.session import portable
+from termgrid.session import portable, writing_by_term
 from termgrid.sources import files
 from termgrid.sources.tables import folder_values, read_folders, report_left_out, term_list
 
@@ -100,9 +100,11 @@ def bundle_pages(pages: DataFrame, folder: str) -> int:
     added, terms = Observation(), set(term_list(pages))
     present = [name for term, name in _term_folders(pages.sparkSession, folder).items() if term in terms]
     bundled = read_folders(pages.sparkSession, folder, present, schemas.PAGES)
-    distinct = pages.where("html != ''").select(*schemas.PAGES.names).dropDuplicates(["page_id"])
+    # Dropping repeats before the shuffle would sort the HTML of a whole input split, which is far larger unpacked.
+    distinct = pages.where("html != ''").select(*schemas.PAGES.names).repartition("page_id").dropDuplicates(["page_id"])
     new = distinct.join(bundled, "page_id", "left_anti").observe(added, F.count("*").alias("pages"))
-    new.write.parquet(folder, mode="append", partitionBy="semester", compression="zstd")
+    with writing_by_term(pages.sparkSession):
+        new.write.parquet(folder, mode="append", partitionBy="semester", compression="zstd")
     return added.get["pages"]
 
 

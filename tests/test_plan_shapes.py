@@ -12,6 +12,7 @@ from termgrid.jobs import exports, ingest, lookups
 from termgrid.operators import enrolment, listings, rooms, search
 from termgrid.operators.room_finder import RoomSearch, free_rooms
 from termgrid.operators.skew import join_summary
+from termgrid.sources import landing
 from termgrid.sources.snapshots import Draft
 from termgrid.sources.tables import BY_TERM, load, load_schedule, write_table
 from tests.builders import bag, frame, page, row, section_html, timetable
@@ -160,3 +161,10 @@ def test_publishing_sorts_no_lookup_table_by_term(spark, tmp_path, configure):
         ingest.publish_snapshot(frame(spark, "listing_pages", [page(1, section_html())]), str(tmp_path))
     steps = [[name for name, _ in plan if name in ("Sort", "Generate", "Exchange")] for plan in ran]
     assert ["Generate", "Exchange"] in steps and not any(names[:2] == ["Sort", "Generate"] for names in steps)
+
+
+def test_pages_are_bundled_without_sorting_an_input_split(spark, tmp_path):
+    pages = frame(spark, "listing_pages", [page(n % 3, section_html()) for n in range(6)])
+    with plans_run(spark) as ran:
+        assert landing.bundle_pages(pages, str(tmp_path)) == 3
+    assert [name for name, _ in ran[-1] if name in ("Sort", "Exchange")] == ["Sort", "Exchange"]
