@@ -6,7 +6,10 @@ side. The search is exact (see `section_choice`).
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +27,7 @@ CLASS_TYPES = ("Lecture", "Lecture & Lab", "Laboratory", "Tutorial")
 _COHORT = ["semester", "cohort"]
 _PART = [*_COHORT, "code", "schtype"]
 _PLAN = pa.schema(dict.fromkeys([*_PART, "crn"], pa.string()) | dict.fromkeys(["n_courses", "n_taken"], pa.int64()))
+_ROWS_PER_BATCH = 10_000
 
 
 def weekly_patterns(schedule: DataFrame, class_types: tuple[str, ...] = CLASS_TYPES) -> DataFrame:
@@ -48,11 +52,19 @@ def student_timetables(schedule: DataFrame, class_types: tuple[str, ...] = CLASS
     """
     portable(best_choice)
     patterns = spread(weekly_patterns(schedule, class_types), *_COHORT)
-    return patterns.groupBy(*_COHORT).applyInArrow(portable(_plan_cohort), from_arrow_schema(_PLAN))
+    ordered = patterns.sortWithinPartitions(*map(F.asc_nulls_last, [*_PART, "crn"]))
+    return ordered.mapInArrow(portable(_plan_cohorts), from_arrow_schema(_PLAN))
 
 
-def _plan_cohort(patterns: pa.Table) -> pa.Table:
-    rows = patterns.sort_by([(name, "ascending") for name in ("code", "schtype", "crn")]).to_pylist()
+def _plan_cohorts(patterns: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Plan the cohorts of sorted patterns. Most are tiny, and sending each alone costs more than its search."""
+    rows = chain.from_iterable(batch.to_pylist() for batch in patterns)
+    plans = chain.from_iterable(_plan_cohort(list(cohort)) for _, cohort in groupby(rows, itemgetter(*_COHORT)))
+    for plan in batched(plans, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(plan, _PLAN)
+
+
+def _plan_cohort(rows: list[dict]) -> list[dict]:
     meetings = [meeting for row in rows for meeting in row["meetings"]]
     edges = {(meeting["weekday"], meeting[edge]) for meeting in meetings for edge in ("start", "end")}
     minutes = partial(_minutes, {edge: 1 << bit for bit, edge in enumerate(sorted(edges))})
@@ -61,12 +73,11 @@ def _plan_cohort(patterns: pa.Table) -> pa.Table:
         sections[row["code"]][row["schtype"]].setdefault(minutes(row["meetings"]), row["crn"])
     choice = best_choice({code: tuple(map(leanest, parts.values())) for code, parts in sections.items()})
     cohort = {name: rows[0][name] for name in _COHORT} | {"n_courses": len(sections), "n_taken": len(choice)}
-    plan = [
+    return [
         cohort | {"code": code, "schtype": schtype, "crn": crns[choice[code][part]] if code in choice else None}
         for code, parts in sections.items()
         for part, (schtype, crns) in enumerate(parts.items())
     ]
-    return pa.Table.from_pylist(plan, _PLAN)
 
 
 def _minutes(bits: dict[tuple[str, int], int], meetings: list[dict]) -> int:

@@ -2,12 +2,14 @@ from collections import defaultdict
 from itertools import combinations, product
 from random import Random
 
+import pyarrow as pa
 import pytest
 
+from termgrid.operators import student_plans
 from termgrid.operators.section_choice import best_choice, leanest
 from termgrid.operators.student_plans import CLASS_TYPES, student_timetables, weekly_patterns
 from termgrid.plans import scheduling
-from tests.builders import CLOCK, dicts, read_rows, row, timetable
+from tests.builders import CLOCK, bag, dicts, read_rows, row, timetable
 
 
 def most_courses(courses, taken=frozenset()):
@@ -96,3 +98,10 @@ def test_crowded_cohorts_are_solved_without_trying_everything():
     any_hour = tuple(1 << hour for hour in range(30))
     assert len(best_choice({str(n): (any_hour,) for n in range(60)})) == 30
     assert len(best_choice({str(n): ((3 << n,),) for n in range(101)})) == 51
+
+
+def test_cohorts_share_batches_and_one_that_spans_two_is_planned_whole():
+    lecture = {"semester": "201609", "schtype": "Lecture", "meetings": [{"weekday": "M", "start": 500, "end": 560}]}
+    patterns = [lecture | {"cohort": code[:5], "code": code, "crn": code} for code in ("ART 11", "ART 12", "ART 21")]
+    (plan,) = student_plans._plan_cohorts(map(pa.RecordBatch.from_pylist, (patterns[:1], patterns[1:])))
+    assert bag(plan.to_pylist(), "cohort", "n_courses", "n_taken") == {("ART 1", 2, 1): 2, ("ART 2", 1, 1): 1}
