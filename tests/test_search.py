@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from termgrid.functions.terms import MAX_TERMS
 from termgrid.jobs import replies
 from termgrid.operators import search
-from termgrid.session import configured
+from termgrid.session import NO_BROADCASTS, configured
+from termgrid.sources.snapshots import Draft
 from tests.builders import bag, day, frame, output_json, row, timetable
 from tests.metering import plans_run, rows_made
 
@@ -129,3 +130,30 @@ def test_replies_shuffle_only_the_tokens_that_were_asked_for(spark, tmp_path):
         answered = replies.reply_to_searches(requests_of(spark, ["+xyz1003 +hall"]), many, str(tmp_path))
     assert answered.first().codes == ["XYZ 1003U"]
     assert 0 < max(rows for plan in plans for _, rows in plan) <= many.count()
+
+
+def numbered_courses(spark, n_courses):
+    ids = F.expr(f"explode(sequence(1000, {999 + n_courses}))")
+    return timetable(spark, row()).withColumn("id", ids).withColumn("code", F.expr("concat('XYZ ', id, 'U')"))
+
+
+def test_common_words_stop_at_the_earliest_codes_and_rare_ones_are_still_found(spark, monkeypatch):
+    titles = F.expr("concat_ws(' ', 'topic' || id, if(id % 900 = 101, 'sparse', NULL), if(id > 2990, 'late', NULL))")
+    texts = search.search_text(numbered_courses(spark, 2000).withColumn("title", titles))
+    expected = {"sparse": (1001, 1901, 2801), "late": (2991, 2992, 2993), "xyz2999": (2999,), "nowhere": ()}
+    expected |= dict.fromkeys(("xyz", "topic", "late topic", "?"), (1000, 1001, 1002))
+    monkeypatch.setattr(search, "MIN_TEXTS_FOR_OPENING", 1000)
+    with rows_made(spark) as made:
+        found = bag(search.found_courses(requests_of(spark, expected), texts, max_courses=3), "keywords", "code")
+    assert found == {(typed, f"XYZ {n}U"): 1 for typed, numbers in expected.items() for n in numbers}
+    # The texts, and the two tokens of each that hold a typed word, are stored once. Little else may be.
+    assert made["wrote"] < 4 * texts.count()
+
+
+def test_replies_shuffle_only_the_meetings_of_found_courses(spark, tmp_path):
+    schedule, requests = numbered_courses(spark, 2000), requests_of(spark, ["xyz1003"])
+    found = requests.selectExpr("semester", "keywords", "'XYZ 1003U' AS code")
+    with configured(spark, NO_BROADCASTS), plans_run(spark) as plans:
+        answered = replies._write_search_replies(Draft(spark, str(tmp_path)), requests, found, schedule.union(schedule))
+    assert [(reply.codes, reply.n_meetings) for reply in answered.collect()] == [(["XYZ 1003U"], 1)]
+    assert 0 < max(rows for plan in plans for _, rows in plan) < 10
