@@ -11,6 +11,8 @@ Nor is a request ever compared with each room:
 * A demand probes a few rooms per waiting request, spread over all its options, and more on each pass.
 * Before that, a summary per kind of room strikes out the windows that earlier requests hold in every such room. So a
   demand that has nothing left to hope for probes no room at all.
+
+Later passes concern few demands, so the stored market is sieved for what a pass needs before any of it is shuffled.
 """
 
 from itertools import count
@@ -21,7 +23,15 @@ from pyspark.sql import functions as F
 from termgrid.functions import slots
 from termgrid.operators.room_planning import ROOM_DAY
 from termgrid.operators.room_requests import KIND, RUN, SCOPE, Market, match_requests
-from termgrid.operators.skew import NUMBERING_SHARDS, count_out, join_summary, numbered, set_fingerprint
+from termgrid.operators.skew import (
+    NUMBERING_SHARDS,
+    count_out,
+    join_summary,
+    numbered,
+    numbered_by_size,
+    set_fingerprint,
+    sieved,
+)
 from termgrid.operators.weeks import expand_slots
 from termgrid.session import shuffle_partitions
 from termgrid.sources.scratch import materialise, materialise_all, materialise_counting, materialise_measuring
@@ -39,6 +49,14 @@ _NOBODY = 2**62
 _RIVAL = f"coalesce(array_min(filter(held, hold -> hold.i < i + slots AND i <= hold.j).turn), {_NOBODY}L)"
 
 
+def _stored(market: Market) -> Market:
+    """The market in scratch tables, with a `number` for the rooms of each kind that suits some scope."""
+    fitting, kinds = materialise_all(market.fitting, market.kinds)
+    runs = sieved(market.runs.select(*KIND, "room"), kinds, KIND)
+    runs = numbered_by_size(runs, kinds.withColumnRenamed("rooms", "size"), KIND, ["room"])
+    return Market(market.parsed, fitting, kinds, materialise(runs))
+
+
 def _queue(market: Market) -> DataFrame:
     """The requests that have windows, each with its `demand`, its number of `options`, and an ascending `turn`."""
     scopes = market.kinds.groupBy(*SCOPE).agg(set_fingerprint(F.to_json(F.struct(*KIND))).alias("supply"))
@@ -61,11 +79,13 @@ def _sampled_kinds(demands: DataFrame, market: Market, probes: int, seed: int) -
         """A quotient, rounded up or down by hash in proportion to its remainder."""
         return f"({numerator} + pmod(xxhash64({seed}, demand, {', '.join(keys)}), {denominator})) div {denominator}"
 
+    fitting = sieved(market.fitting, demands, ["request_id"])
+    kinds = sieved(market.kinds, fitting, [*SCOPE, "weekday"])
     return (
-        market.fitting.join(demands, "request_id")
+        fitting.join(demands, "request_id")
         .withColumn("n", F.expr(share("rooms", f"ceil(options / waiting / {probes})", *RUN)))
         .where("n > 0")
-        .join(market.kinds.withColumnRenamed("rooms", "of_kind"), [*SCOPE, *RUN])
+        .join(kinds.withColumnRenamed("rooms", "of_kind"), [*SCOPE, *RUN])
         .withColumn("n", F.expr(share("n * of_kind", "rooms", *KIND)))
         .where("n > 0")
         .select("demand", "turn", "slots", "starts", *KIND, "of_kind", "n")
@@ -111,12 +131,12 @@ def _windows(probed: DataFrame, held: DataFrame) -> DataFrame:
     return windows.selectExpr("demand", *ROOM_DAY, "campus", "i", "int(i + slots - 1) AS j", f"{_RIVAL} AS rival")
 
 
-def _proposals(waiting: DataFrame, windows: DataFrame, seed: int) -> DataFrame:
+def _proposals(waiting: DataFrame, windows: DataFrame, sizes: DataFrame, seed: int) -> DataFrame:
     """Give each demand's requests, earliest first, its free windows by lot and then those with the latest rivals."""
     requests = numbered(waiting, ["demand"], ["turn"], F.shiftright("turn", _BLOCK_SHIFT), shards=1)
     lotted = windows.selectExpr("*", "-rival AS preference", f"xxhash64({seed}, demand, room, weekday, i) AS lot")
     block = F.expr(f"shiftright(preference, {_BLOCK_SHIFT}) - if(rival = {_NOBODY}L, pmod(lot, {NUMBERING_SHARDS}), 0)")
-    offers = numbered(lotted, ["demand"], ["preference", "lot", "campus"], block, shards=1)
+    offers = numbered_by_size(lotted, sizes, ["demand"], ["preference", "lot", "campus"], block, shards=1)
     return requests.join(offers, ["demand", "number"]).where("turn < rival").select(*_HOLD)
 
 
@@ -142,10 +162,13 @@ def _settled_holds(queue: DataFrame, market: Market, first_probes: int) -> DataF
             return holds
         held = holds.groupBy(*ROOM_DAY).agg(F.collect_list(F.struct("turn", "i", "j")).alias("held"))
         sampled = materialise(_sampled_kinds(demands, market, probes, seed))
-        kinds = _still_open(sampled, market.runs.join(held, ROOM_DAY))
-        windows, n_windows = materialise_counting(_windows(_probed(kinds, market.runs, seed), held))
+        runs = sieved(market.runs, sampled, KIND)
+        kinds = _still_open(sampled, sieved(runs, holds, ROOM_DAY).join(held, ROOM_DAY))
+        windows, n_windows = materialise_counting(_windows(_probed(kinds, runs, seed), held))
         if n_windows:
-            holds = materialise(_prevailing(holds.unionByName(materialise(_proposals(waiting, windows, seed)))))
+            most_windows = F.least("options", F.col("waiting") * float(probes)) * slots.SLOTS_PER_DAY
+            proposals = _proposals(waiting, windows, demands.withColumn("size", most_windows), seed)
+            holds = materialise(_prevailing(holds.unionByName(materialise(proposals))))
         elif most_options <= probes:
             return holds
 
@@ -159,10 +182,7 @@ def book_rooms(
     booked for an earlier request. Requests are in order of `received_at` and then id. Booked windows never overlap in
     a room of the same name.
     """
-    market = match_requests(requests, schedule, rooms)
-    market = Market(
-        market.parsed, *materialise_all(market.fitting, market.kinds, numbered(market.runs, KIND, ["room"]))
-    )
+    market = _stored(match_requests(requests, schedule, rooms))
     queue = _queue(market)
     outcome = """CASE WHEN status != 'ok' THEN status WHEN options IS NULL THEN 'no_window'
                       WHEN room IS NULL THEN 'taken' ELSE 'booked' END AS outcome"""

@@ -41,6 +41,15 @@ def test_numbering_is_dense_and_follows_the_order(spark):
         assert [entry["size"] for entry in members] == sorted(entry["size"] for entry in members)
 
 
+@pytest.mark.parametrize("by", [None, "rank"])
+def test_numbering_by_size_gives_the_same_numbers_in_small_and_large_groups(spark, monkeypatch, by):
+    monkeypatch.setattr(skew, "UNSHARDED_ROWS", 500)
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, id % 30, 0) AS key", "id", "id * 7 % 5 AS rank")
+    sizes, order = rows.groupBy("key").agg(F.count("*").alias("size")), (["key"], ["id"], F.col(by) if by else None)
+    expected = bag(skew.numbered(rows, *order), "id", "number")
+    assert bag(skew.numbered_by_size(rows, sizes, *order), "id", "number") == expected
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_only_a_side_within_the_bound_is_broadcast(spark, capsys, size, is_broadcast):
     side = skew.broadcast_if_small(spark.range(size), max_rows=10)
